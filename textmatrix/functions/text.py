@@ -34,7 +34,9 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def fold(token: Column | str) -> Column:
     """A token in lower case without surrounding punctuation; empty if nothing is left."""
-    return F.lower(F.regexp_extract(token, UNPUNCTUATED, 1))
+    # lower() ends in the same ICU call, but first spends seconds per JVM on collation tables.
+    icu, bare = F.lit("com.ibm.icu.lang.UCharacter"), F.regexp_extract(token, UNPUNCTUATED, 1)
+    return F.reflect(icu, F.lit("toLowerCase"), bare)
 
 
 def is_hidden(file_name: Column) -> Column:

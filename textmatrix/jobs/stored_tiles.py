@@ -24,9 +24,8 @@ MULTIPLICATIONS_PER_CORE_AND_COMMIT = 2e11
 def store_bands(cells: DataFrame, output_path: str) -> DataFrame:
     """Write the operands cut by their pairs' grids, one row per cell, and return that table."""
     require_absent(cells.sparkSession, output_path)
-    bands = tiles.assign_bands(tiles.with_grid_tiles(cells))
-    key = [*GEOMETRY, "tag", "band", "local_idx", "t"]
-    return write_table(sum_by_key(bands, key, "v").sortWithinPartitions(*key), output_path)
+    bands = tiles.merged_bands(tiles.assign_bands(tiles.with_grid_tiles(cells)))
+    return write_table(bands.sortWithinPartitions(*tiles.BAND_CELL), output_path)
 
 
 def compute_missing_tiles(

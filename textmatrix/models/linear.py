@@ -104,7 +104,7 @@ def _fit_wide(
         def step(w: DataFrame) -> DataFrame:
             return combine((1 - penalty / bound, w), (-1, back(centred(materialize(forward(w))))))
 
-        solution = fixed_point(step, materialize(back(centred(y))), tolerance=1e-9, depth=10)
+        solution = fixed_point(step, materialize(back(centred(y))), 1e-9, depth=10, stride=1)
         weights = combine((1, solution), (0, transpose(x)))
         errors = combine((1, y), (-1, forward(weights)))
     intercept, rmse = errors.selectExpr("avg(v)", "stddev_pop(v)").first()

@@ -1,5 +1,6 @@
 """Dense word vectors from the co-occurrence matrix, and the words that lie closest together."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -70,19 +71,20 @@ def _add_codes(batches, orderings: int, seed: int):
 
 def _search_stretches(batches, k: int):
     for batch in batches:
-        x = to_matrix(batch["vector"])
-        ids = batch["word"].dictionary_encode().indices.to_numpy()
-        for stretch in np.array_split(np.arange(len(x)), -(-len(x) // STRETCH)):
-            cosines = x[stretch] @ x[stretch].T
-            cosines[ids[stretch, None] == ids[stretch]] = -np.inf
-            kept = min(k, len(stretch))
-            rows = np.repeat(np.arange(len(stretch)), kept)
-            columns = np.argpartition(cosines, -kept, axis=1)[:, -kept:].ravel()
-            pairs = pa.record_batch(
-                {
-                    "word": batch["word"].take(stretch[rows]),
-                    "related": batch["word"].take(stretch[columns]),
-                    "cosine": cosines[rows, columns],
-                }
-            )
-            yield pairs.filter(np.isfinite(cosines[rows, columns]))
+        orderings = batch["code"].to_numpy() >> CODE_BITS
+        for ordering in np.unique(orderings):
+            places = np.flatnonzero(orderings == ordering)
+            for stretch in np.array_split(places, math.ceil(len(places) / STRETCH)):
+                yield _nearest_within(batch.take(stretch), k)
+
+
+def _nearest_within(stretch: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    x, words = to_matrix(stretch["vector"]), stretch["word"]
+    cosines = x @ x.T
+    np.fill_diagonal(cosines, -np.inf)
+    kept = min(k, len(x) - 1)
+    rows = np.repeat(np.arange(len(x)), kept)
+    columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
+    return pa.record_batch(
+        {"word": words.take(rows), "related": words.take(columns), "cosine": cosines[rows, columns]}
+    )

@@ -32,7 +32,7 @@ class NotConverged(RuntimeError):
     """An iteration did not reach its tolerance. No unfinished result is ever returned."""
 
 
-def stationary_rank(a: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def stationary_rank(a: DataFrame, damping: float = 0.85, tolerance: float = 5e-7) -> DataFrame:
     """``(i, score)``: the long-run share of a random walk along the positive cells of A.
 
     The walker follows a link, chosen by value, with probability ``damping``; otherwise, and always
@@ -42,7 +42,7 @@ def stationary_rank(a: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
     links = stored(a.where("v > 0"))
     ones = materialize(indices(links).withColumn("v", F.lit(1.0)))
     with multiplying_by(transpose(_scale_rows(links, damping))) as step:
-        visits = materialize(fixed_point(step, ones, tolerance, depth=16))
+        visits = fixed_point(step, ones, tolerance, depth=13)
     return visits.select("i", (F.col("v") / grand_total(visits, "sum(v)")).alias("score"))
 
 
@@ -52,7 +52,7 @@ def solve_damped_average(
     """``(i, b, x)`` with x = b + damping·Px, where P is A with rows of absolute sum 1."""
     a, b = stored(a), stored(b)
     with multiplying_by(_scale_rows(a, damping)) as step:
-        x = fixed_point(step, b, tolerance, depth=10)
+        x = fixed_point(step, b, tolerance, depth=6)
     parts = (
         indices(a)
         .selectExpr("i", "0D AS b", "0D AS x")
@@ -62,30 +62,24 @@ def solve_damped_average(
     return sum_by_key(parts, ["i"], "b", "x")
 
 
-def fixed_point(operator: Operator, b: DataFrame, tolerance: float, depth: int) -> DataFrame:
+def fixed_point(
+    operator: Operator, b: DataFrame, tolerance: float, depth: int, stride: int = 3
+) -> DataFrame:
     """Solve x = b + Mx for a linear contraction M, until no row is off by ``tolerance``·max|b|.
 
-    A cycle of ``depth`` products is one of restarted GMRES (Saad and Schultz, 1986). Should that
-    stall, the remaining cycles are plain iteration, which always converges for a contraction.
+    Only every ``stride``-th product is stored: with s = ``stride``, this solves y = b + Mˢy and
+    then x = y + My + ... + Mˢ⁻¹y, which has the same residual. The result is stored.
     """
-    error = _largest_magnitude(b)
-    limit = tolerance * error
-    residual, corrections, stalled = b, [b.withColumn("v", F.lit(0.0))], False
-    for _ in range(MAX_CYCLES):
-        if error <= limit:
-            return sum_by_key(functools.reduce(DataFrame.union, corrections), ["i"], "v")
-        basis, r = _krylov_basis(operator, residual, depth)
-        weights = np.ones(depth)
-        if not stalled:
-            # Adding basis vector k to x takes vector k minus vector k + 1 off the residual.
-            effects = r[:, :-1] - r[:, 1:]
-            directions, recipe = _orthonormal_part(effects, 1e-10)
-            weights += recipe @ (directions.T @ r[:, -1])
-            stalled = np.linalg.norm(r[:, 0] - effects @ weights) > 0.99 * abs(r[0, 0])
-        corrections.append(_combination(basis, weights))
-        residual = _combination(basis, np.append(1, weights) - np.append(weights, 0))
-        error = _largest_magnitude(residual)
-    raise NotConverged(f"the residual is still {error} after {MAX_CYCLES} cycles")
+
+    def power(x: DataFrame) -> DataFrame:
+        for _ in range(stride):
+            x = operator(x)
+        return x
+
+    x = y = materialize(_minimal_residual(power, b, tolerance, depth))
+    for _ in range(stride - 1):
+        x = sum_by_key(y.union(operator(x)), ["i"], "v")
+    return stored(x)
 
 
 def leading_singular_vectors(a: DataFrame, tolerance: float = 5e-4, depth: int = 6) -> DataFrame:
@@ -113,6 +107,31 @@ def leading_singular_vectors(a: DataFrame, tolerance: float = 5e-4, depth: int =
     return unit("row", left).union(unit("column", right)).toDF("axis", "idx", "weight", "sigma")
 
 
+def _minimal_residual(operator: Operator, b: DataFrame, tolerance: float, depth: int) -> DataFrame:
+    """Restarted GMRES (Saad and Schultz, 1986) with ``depth`` vectors per cycle.
+
+    Should it stall, the remaining cycles are plain iteration, which converges for any contraction.
+    """
+    error = _largest_magnitude(b)
+    limit = tolerance * error
+    residual, corrections, stalled = b, [b.withColumn("v", F.lit(0.0))], False
+    for _ in range(MAX_CYCLES):
+        if error <= limit:
+            return sum_by_key(functools.reduce(DataFrame.union, corrections), ["i"], "v")
+        basis, r = _krylov_basis(operator, residual, depth)
+        weights = np.ones(depth)
+        if not stalled:
+            # Adding basis vector k to x takes vector k minus vector k + 1 off the residual.
+            effects = r[:, :-1] - r[:, 1:]
+            directions, recipe = _orthonormal_part(effects, 1e-12)
+            weights += recipe @ (directions.T @ r[:, -1])
+            stalled = np.linalg.norm(r[:, 0] - effects @ weights) > 0.99 * abs(r[0, 0])
+        corrections.append(_combination(basis, weights))
+        residual = _combination(basis, np.append(1, weights) - np.append(weights, 0))
+        error = _largest_magnitude(residual)
+    raise NotConverged(f"the residual is still {error} after {MAX_CYCLES} cycles")
+
+
 def _leading_eigenpair(
     operator: Operator, vector: DataFrame, tolerance: float, depth: int
 ) -> tuple[float, DataFrame]:

@@ -30,6 +30,7 @@ SLABS_PER_TURN = 8
 MAX_LANES = 1024
 
 TILE_KEY = ["pair_id", "tile_row", "tile_col"]
+BAND_CELL = [*GEOMETRY, "tag", "band", "local_idx", "t"]
 
 
 def with_grid_tiles(df: DataFrame) -> DataFrame:
@@ -57,6 +58,11 @@ def assign_bands(cells: DataFrame) -> DataFrame:
     )
 
 
+def merged_bands(bands: DataFrame) -> DataFrame:
+    """Banded cells with repeats added up."""
+    return sum_by_key(bands, BAND_CELL, "v")
+
+
 def pack_bands(bands: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
     """Pack banded cells into blocks, without a shuffle. Several tasks may add to one block."""
     depth = f"least({SLAB}, n - t + t % {SLAB})"

@@ -67,13 +67,15 @@ def fold_counts(counts: DataFrame) -> DataFrame:
     after counting, so it runs once per spelling instead of once per occurrence.
     """
     forms = counts.select(F.col("word").alias("form"), fold("word").alias("word"), "cnt")
-    folded = forms.groupBy("word").agg(
-        F.sum("cnt").alias("cnt"),
-        F.expr("count_if(word != '') AS n_forms"),
-        F.expr("min_by(form, struct(-cnt, form)) AS top_form"),
+    return (
+        forms.where("word != ''")
+        .groupBy("word")
+        .agg(
+            F.sum("cnt").alias("cnt"),
+            F.count("*").alias("n_forms"),
+            F.expr("min_by(form, struct(-cnt, form)) AS top_form"),
+        )
     )
-    # A filter on the word itself would be pushed below the first count.
-    return folded.where("n_forms > 0")
 
 
 def side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

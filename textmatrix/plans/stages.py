@@ -89,8 +89,8 @@ def sum_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted cell at every tile that needs it."""
     accepted, _ = inputs.cells_and_pairs(spark, data_dir, with_grid=True)
-    paired = tiles.pair_bands(tiles.assign_bands(tiles.with_grid_tiles(accepted)))
-    return paired.select(*tiles.TILE_KEY, "tag", "local_idx", "t", "v")
+    bands = tiles.merged_bands(tiles.assign_bands(tiles.with_grid_tiles(accepted)))
+    return tiles.pair_bands(bands).select(*tiles.TILE_KEY, "tag", "local_idx", "t", "v")
 
 
 def multiply_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
