@@ -58,7 +58,7 @@ def test_heavy_words(spark, data_dir):
 
 
 def test_heavy_words_among_more_words_than_the_sketch_holds(spark):
-    word = "CASE WHEN id % 1000 = 0 THEN 'heavy' WHEN id % 2500 = 1 THEN 'light' ELSE string(id) END"
+    word = "if(id % 1000 = 0, 'heavy', if(id % 2500 = 1, 'light', string(id)))"
     (row,) = sketches.heavy_words(spark.range(500_000).selectExpr(f"{word} AS text")).collect()
     assert (row.word, row.n_tokens) == ("heavy", 500_000)
     assert abs(row.estimate - 500) <= 250

@@ -89,7 +89,7 @@ def test_rows_longer_than_one_strip(spark):
 
 def test_completion_covers_held_out_and_absent_cells(spark, data_dir):
     x = brute_force.cells(data_dir, "tall_cells").unstack().stack(future_stack=True)
-    hidden = x.notna() & [(i + j) % 10 == 0 for i, j in x.index]
+    hidden = x.notna() & np.array([(i + j) % 10 == 0 for i, j in x.index])
     found = estimates.matrix_completion(spark, data_dir).toPandas().set_index(["i", "j"])
     assert sorted(found.held_out.items()) == list(hidden[hidden | x.isna()].items())
     assert np.isfinite(found.estimate).all()

@@ -10,7 +10,7 @@ from tests.brute_force import output_lines, to_cells, write_files
 from tests.comparison import rows
 from tests.conditions import settings, stop_before_commit
 from textmatrix.jobs import exports, multiplication, stored_matrices, stored_tiles
-from textmatrix.operators.matrix import checksums, products, tiles
+from textmatrix.operators.matrix import checksums, products
 from textmatrix.operators.matrix.cells import as_pair
 from textmatrix.operators.matrix.generation import generate_pairs
 from textmatrix.operators.matrix.kernels import Arithmetic
@@ -118,7 +118,8 @@ def test_each_failed_run_is_reported(spark, awkward_dir, tmp_path):
     lines, pairs = inputs.lines_and_pairs(spark, awkward_dir)
     multiplication.multiply_pairs(lines, pairs, str(tmp_path / "out"), tiled=True)
     assert (tmp_path / "out" / "_SUCCESS").exists()
-    assert rows(spark.read.parquet(f"{tmp_path}/out/failures").drop("example")) == [
+    failed = spark.read.parquet(f"{tmp_path}/out/runs").where("reason IS NOT NULL")
+    assert rows(failed.select("pair_id", "reason", "n_bad_lines")) == [
         (3, "malformed", 1),
         (4, "outside", 2),
         (5, "malformed", 6),
@@ -155,6 +156,15 @@ def test_dense_product_over_several_tiles_slabs_and_lanes(spark, shape, grid):
     np.testing.assert_allclose(to_array(product, expected.shape), expected, atol=1e-10)
 
 
+def test_scattered_cells_are_gathered_before_they_are_copied_to_many_tiles(spark):
+    a, b = random_operands(3, 260, 1200, fill=0.3)
+    cells, pair = pair_of(spark, a, b, grid=(1, 10))
+    product = products.multiply_dense(cells.union(cells).repartition(5), pair, use_grid=True)
+    assert "merge_blocks" in product._jdf.queryExecution().analyzed().toString()
+    expected = 4 * np.nan_to_num(a) @ np.nan_to_num(b)
+    np.testing.assert_allclose(to_array(product, expected.shape), expected, atol=1e-10)
+
+
 @pytest.mark.parametrize(("fill", "joined"), [(0.06, False), (0.01, True)])
 def test_tiles_and_join_agree_bit_for_bit_in_single_precision(spark, fill, joined):
     a, b = random_operands(140, 600, 130, fill)
@@ -222,7 +232,9 @@ def test_generated_values_are_even_unrelated_and_fixed_by_the_seed(spark):
     pair = multiplication.single_pair(spark, 110, 100, 3)
     cells = rows(generate_pairs(pair))
     assert [cell[1:4] for cell in cells] == [
-        (tag, *index) for tag, shape in enumerate([(110, 100), (100, 3)]) for index in np.ndindex(shape)
+        (tag, *index)
+        for tag, shape in enumerate([(110, 100), (100, 3)])
+        for index in np.ndindex(shape)
     ]
     a = np.array([cell[4] for cell in cells[:11_000]]).reshape(110, 100)
     shares = Counter(a.ravel().tolist())

@@ -4,7 +4,7 @@ import pytest
 
 from tests.awkward_tables import ROWS, at, to_arrow
 from tests.comparison import assert_same_rows, rows, run_sql
-from tests.conditions import stop_before_commit
+from tests.conditions import settings, stop_before_commit
 from textmatrix.jobs import stored_counts, stored_matrices
 from textmatrix.jobs.stored_counts import COUNTS
 from textmatrix.plans import inputs, matrices_sql, word_jobs_sql
@@ -61,6 +61,17 @@ def test_many_batches_are_folded_into_few_folders(spark, store, monkeypatch):
     assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_changes(spark, store):
+    large = spark.range(50_000).selectExpr("string(id) AS word", "1L AS cnt")
+    few = spark.createDataFrame([("7", 4), ("8", -1), ("new", 2)], COUNTS.schema)
+    stored_counts.merge_counts(store, "large", large)
+    stored_counts.merge_counts(store, "few", few)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"}):
+        table = store.read(COUNTS)
+    assert "LeftAnti" in table._jdf.queryExecution().analyzed().toString()
+    assert (table.count(), rows(table.where("cnt > 1"))) == (50_000, [("7", 5), ("new", 2)])
+
+
 def test_file_changes_in_any_batches_equal_a_recount(spark, awkward_dir, store):
     stored_counts.merge_texts(store, "start", inputs.corpus(spark, awkward_dir))
     files = read_table(spark, awkward_dir, "corpus_files")
@@ -100,4 +111,4 @@ def test_correcting_a_huge_value_leaves_no_residue_and_no_other_cell_is_touched(
     stored_matrices.start_product(store, spark.createDataFrame(to_arrow("sparse_cells", pair)))
     correction = to_arrow("cell_updates", [(1, 0, 0, 0, 0.5, at(0))])
     stored_matrices.refresh_product(store, "correction", spark.createDataFrame(correction))
-    assert rows(store.read(stored_matrices.PRODUCT)) == [(0, 0, 3.5, 1), (5, 0, 6.0, 0)]
+    assert rows(store.read(stored_matrices.PRODUCT)) == [(0, 0, 3.5, 2), (5, 0, 6.0, 1)]

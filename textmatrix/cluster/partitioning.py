@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Stored bytes below which another task costs more than it saves, and above which one is due.
 MIN_TASK_BYTES = 128 * 1024
@@ -36,7 +36,19 @@ def partitions_for(table: DataFrame) -> int:
     return max(1, min(cores, size // MIN_TASK_BYTES), math.ceil(size / MAX_TASK_BYTES))
 
 
-def spread(table: DataFrame, *keys: str) -> DataFrame:
+def loop_partitions(table: DataFrame) -> int:
+    """``partitions_for`` a table that a loop joins to its own aggregates.
+
+    The session's count is preferred where it is reasonable, because an aggregate then arrives
+    already partitioned for the next join.
+    """
+    spark, suited = table.sparkSession, partitions_for(table)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * max(suited, spark.sparkContext.defaultParallelism)
+    return configured if suited <= configured <= most else suited
+
+
+def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash a stored table over all cores if its few files would leave most of them idle.
 
     A table with enough files, or large enough to be split, is returned as it is.

@@ -87,11 +87,15 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` itself if it only filters and projects a table, otherwise its materialized rows."""
-    node = df._jdf.queryExecution().optimizedPlan()
-    while node.nodeName() in ("Project", "Filter"):
-        node = node.child()
-    return df if node.nodeName() in ("LogicalRelation", "LocalRelation") else materialize(df)
+    """``df`` itself if it only filters, projects and stacks tables, else its materialized rows."""
+    return df if _only_scans(df._jdf.queryExecution().optimizedPlan()) else materialize(df)
+
+
+def _only_scans(plan) -> bool:
+    if plan.nodeName() not in ("Project", "Filter", "Union"):
+        return plan.nodeName() in ("LogicalRelation", "LocalRelation")
+    children = plan.children()
+    return all(_only_scans(children.apply(k)) for k in range(children.size()))
 
 
 def local_table(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textmatrix.cluster.filesystem import new_output, require_absent
 from textmatrix.cluster.scratch import local_table, materialize, write_table
-from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import products, validation
 from textmatrix.operators.matrix.cells import split_operands
 from textmatrix.operators.matrix.generation import generate_pairs
@@ -16,7 +15,7 @@ from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic
 from textmatrix.sources.matrix_files import read_pair_lines, write_matrix_text
 from textmatrix.sources.tables import SCHEMAS
 
-PRODUCT_FOLDER, FAILURES_FOLDER = "product", "failures"
+PRODUCT_FOLDER, RUNS_FOLDER = "product", "runs"
 
 Grid = tuple[int, int]
 
@@ -50,13 +49,14 @@ def multiply_pair(
     """
     pair = single_pair(spark, m, n, p, grid)
     require_absent(spark, output_path)
-    lines = _stored_classification(read_pair_lines(spark, input_path, pair_id=0), pair)
-    if failure := validation.failed_runs(lines, pair).first():
+    lines = read_pair_lines(spark, input_path, pair_id=0)
+    run = materialize(validation.assess_runs(lines, pair))
+    if failure := run.where("reason IS NOT NULL").first():
         raise MatrixInputError(
             f"{input_path} has {failure.n_bad_lines} bad line(s), "
             f"such as {failure.example!r} ({failure.reason})"
         )
-    product = _product(validation.accepted(lines), pair, grid is not None, arithmetic)
+    product = _product(lines, run, grid is not None, arithmetic)
     write_matrix_text(product.drop("pair_id"), output_path)
 
 
@@ -69,16 +69,13 @@ def multiply_pairs(
 ) -> None:
     """``multiply_pair`` for any number of pairs in one job; ``tiled`` uses each pair's grid.
 
-    ``product`` gets ``pair_id<TAB>row,col,value`` lines. A pair that fails is listed with its
-    reason in the table ``failures``, gives no lines and affects no other pair.
+    ``product`` gets ``pair_id<TAB>row,col,value`` lines, and the table ``runs`` a row per pair. A
+    pair that fails has its ``reason`` there, gives no lines and affects no other pair.
     """
     with new_output(lines.sparkSession, output_path):
-        lines = _stored_classification(lines, pairs)
-        failed = write_table(
-            validation.failed_runs(lines, pairs, tiled), f"{output_path}/{FAILURES_FOLDER}"
-        ).select("pair_id")
-        cells = attach(validation.accepted(lines), failed, ["pair_id"], "anti")
-        product = _product(cells, pairs.join(failed, "pair_id", "anti"), tiled, arithmetic)
+        runs = validation.assess_runs(lines, pairs, tiled)
+        sound = write_table(runs, f"{output_path}/{RUNS_FOLDER}").where("reason IS NULL")
+        product = _product(lines, sound, tiled, arithmetic)
         write_matrix_text(product, f"{output_path}/{PRODUCT_FOLDER}")
 
 
@@ -90,7 +87,7 @@ def load_operands(
     Every other line goes to the table ``quarantine``, with its pair and a reason.
     """
     with new_output(lines.sparkSession, output_path):
-        lines = _stored_classification(lines, pairs)
+        lines = validation.stored_classification(lines, pairs)
         write_table(validation.rejected(lines), f"{output_path}/quarantine")
         a, b = split_operands(validation.accepted(lines).select("pair_id", "tag", "i", "j", "v"))
         return write_table(a, f"{output_path}/a"), write_table(b, f"{output_path}/b")
@@ -107,11 +104,9 @@ def single_pair(spark: SparkSession, m: int, n: int, p: int, grid: Grid | None =
     return local_table(spark, SCHEMAS["matrix_pairs"], row)
 
 
-def _stored_classification(lines: DataFrame, pairs: DataFrame) -> DataFrame:
-    return materialize(validation.without_accepted_text(validation.classify_lines(lines, pairs)))
-
-
-def _product(cells: DataFrame, pairs: DataFrame, tiled: bool, arithmetic: Arithmetic) -> DataFrame:
+def _product(lines: DataFrame, runs: DataFrame, tiled: bool, arithmetic: Arithmetic) -> DataFrame:
+    """Parsing the lines a second time costs less than storing the cells after the first."""
+    cells = validation.accepted_cells(lines, runs.select(*products.SHAPE, "grid_k", "grid_l"))
     if tiled:
-        return products.multiply_dense(cells, pairs, arithmetic, use_grid=True)
-    return products.multiply(cells, arithmetic)
+        return products.multiply_dense(cells, runs, arithmetic, use_grid=True)
+    return products.multiply(cells, arithmetic, fills=runs)

@@ -1,10 +1,12 @@
 """A stored frequency table that follows new, rewritten and deleted files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.operators.grouping import latest_by_key
-from textmatrix.operators.text.counts import tokenize, total_counts, word_counts
+from textmatrix.operators.grouping import latest_by_key, sum_by_key
+from textmatrix.operators.text.counts import tokenize, word_counts
 from textmatrix.operators.text.lines import visible_files
 from textmatrix.sources.store import Store, Table
 from textmatrix.sources.tables import SCHEMAS
@@ -12,20 +14,26 @@ from textmatrix.sources.tables import SCHEMAS
 CHANGE_ORDER = ["changed_at", "change_id"]
 
 # Batches hold signed differences. A word whose count falls to 0 leaves the table.
-COUNTS = Table("counts", "word string, cnt long", lambda rows: total_counts(rows).where("cnt != 0"))
+COUNTS = Table(
+    "counts",
+    "word string, cnt long",
+    ["word"],
+    lambda rows, key: sum_by_key(rows, key, "cnt").where("cnt != 0"),
+)
 # The change in force for each file that has had one.
 APPLIED_CHANGES = Table(
     "applied_changes",
     SCHEMAS["file_changes"],
-    lambda rows: latest_by_key(rows, ["file_id"], CHANGE_ORDER),
+    ["file_id"],
+    partial(latest_by_key, order=CHANGE_ORDER),
 )
 
 
 def merge_counts(store: Store, batch: str, counts: DataFrame) -> None:
     """Add ``(word, cnt)`` records to the table, unless a batch of this name is already in."""
     if not store.has(batch):
-        with store.commit(batch) as write:
-            write(COUNTS, counts.select("word", "cnt"))
+        with store.commit(batch) as commit:
+            commit.write(COUNTS, counts.select("word", "cnt"))
 
 
 def merge_texts(store: Store, batch: str, texts: DataFrame) -> None:
@@ -50,8 +58,8 @@ def apply_file_changes(store: Store, batch: str, files: DataFrame, changes: Data
         .where(F.isnull("stamp") | (F.struct(*CHANGE_ORDER) > F.col("stamp")))
         .drop("stamp")
     )
-    with store.commit(batch) as write:
-        after = write(APPLIED_CHANGES, newer)
+    with store.commit(batch) as commit:
+        after = commit.write(APPLIED_CHANGES, newer)
         versions = files.select("file_id", "file_name", "body").unionByName(
             in_force, allowMissingColumns=True
         )
@@ -59,4 +67,4 @@ def apply_file_changes(store: Store, batch: str, files: DataFrame, changes: Data
         signed = before.selectExpr("file_name", "body", "-1L AS cnt").union(
             after.selectExpr("file_name", "body", "1L")
         )
-        write(COUNTS, tokenize(visible_files(signed), keep=["cnt"]))
+        commit.write(COUNTS, tokenize(visible_files(signed), keep=["cnt"]))

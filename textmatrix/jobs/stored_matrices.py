@@ -1,5 +1,7 @@
 """A stored sparse matrix pair and its product, kept right under a log of cell updates."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,24 +10,25 @@ from textmatrix.cluster.scratch import materialize, write_table
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.grouping import latest_by_key, sum_by_key
+from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.cells import is_usable, merged_cells, split_operands
 from textmatrix.operators.matrix.sparse import join_inner_index, masked_product, sparse_product
 from textmatrix.sources.reports import write_report
-from textmatrix.sources.store import Store, Table, Writer
+from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
 
 CELL, UPDATE_ORDER = ["tag", "i", "j"], ["changed_at", "update_id"]
 
 # A removed cell stays as a row with a null value, so that a late older update cannot revive it.
 # Cells that were never updated have a null update_id.
-CELLS = Table("cells", SCHEMAS["cell_updates"], lambda rows: latest_by_key(rows, CELL, UPDATE_ORDER))
+CELLS = Table("cells", SCHEMAS["cell_updates"], CELL, partial(latest_by_key, order=UPDATE_ORDER))
 SKIPPED_UPDATES = Table("skipped_updates", f"{SCHEMAS['cell_updates']}, reason string")
+# A cell's revision is the version of the store that computed it.
 PRODUCT = Table(
     "product",
     "i long, j long, v double, revision long",
-    lambda rows: rows.groupBy("i", "j").agg(
-        F.max_by("v", "revision").alias("v"), F.max("revision").alias("revision")
-    ),
+    ["i", "j"],
+    partial(latest_by_key, order=["revision"]),
 )
 
 
@@ -45,23 +48,23 @@ def multiply_sparse_pair(pair: DataFrame, output_path: str) -> DataFrame:
 def start_cells(store: Store, pair: DataFrame) -> None:
     """Put the starting cells of a pair into the store, unless they are there already."""
     if not store.has("start"):
-        with store.commit("start") as write:
-            write_starting_cells(write, pair)
+        with store.commit("start") as commit:
+            write_starting_cells(commit, pair)
 
 
 def start_product(store: Store, pair: DataFrame) -> None:
     """``start_cells``, together with the product of the pair."""
     if not store.has("start"):
-        with store.commit("start") as write:
-            a, b = split_operands(write_starting_cells(write, pair))
-            write(PRODUCT, sparse_product(a, b).selectExpr("*", "0L AS revision"))
+        with store.commit("start") as commit:
+            a, b = split_operands(write_starting_cells(commit, pair))
+            _write_product(commit, sparse_product(a, b))
 
 
 def upsert_cells(store: Store, batch: str, updates: DataFrame) -> None:
     """Replace, insert and remove cells. The latest update wins, whichever batch brings it."""
     if not store.has(batch):
-        with store.commit(batch) as write:
-            write_updates(write, updates)
+        with store.commit(batch) as commit:
+            write_updates(commit, updates)
 
 
 def refresh_product(store: Store, batch: str, updates: DataFrame) -> None:
@@ -72,16 +75,15 @@ def refresh_product(store: Store, batch: str, updates: DataFrame) -> None:
     """
     if store.has(batch):
         return
-    revision = store.version()
-    with store.commit(batch) as write:
-        updated = write_updates(write, updates)
-        cells = materialize(CELLS.merge(store.read(CELLS).unionByName(updated)))
+    with store.commit(batch) as commit:
+        updated = write_updates(commit, updates)
+        cells = materialize(commit.read(CELLS).select(*CELL, "v"))
         (a, b), (updated_a, updated_b) = split_operands(cells), split_operands(updated)
         terms = join_inner_index(updated_a, b).union(join_inner_index(a, updated_b))
         values = masked_product(
             terms.select("i", "j").distinct(), a.dropna(subset="v"), b.dropna(subset="v")
         )
-        write(PRODUCT, values.selectExpr("i", "j", "v", f"{revision}L AS revision"))
+        _write_product(commit, values)
 
 
 def current_cells(store: Store) -> DataFrame:
@@ -91,25 +93,30 @@ def current_cells(store: Store) -> DataFrame:
 
 def product_changes(store: Store, since: int, tolerance: float = 1e-6) -> DataFrame:
     """``(i, j, old_v, new_v)`` where the product has moved since version ``since`` of the store."""
-    old, new = store.read(PRODUCT, since), store.read(PRODUCT)
+    new = store.read_since(PRODUCT, since)
+    old = attach(store.read(PRODUCT, since), new.select("i", "j"), ["i", "j"], "semi")
     both = old.selectExpr("i", "j", "v AS old_v", "0D AS new_v").union(
         new.selectExpr("i", "j", "0D", "v")
     )
-    moved = F.expr("abs(new_v - old_v)") > tolerance
-    return sum_by_key(both, ["i", "j"], "old_v", "new_v").where(moved)
+    return sum_by_key(both, ["i", "j"]).where(F.expr("abs(new_v - old_v)") > tolerance)
 
 
-def write_starting_cells(write: Writer, pair: DataFrame) -> DataFrame:
+def write_starting_cells(commit: Commit, pair: DataFrame) -> DataFrame:
     """Within a commit, store raw tagged cells as older than any update, and return them."""
     unstamped = ["bigint(NULL) AS update_id", *CELL, "v", "timestamp(NULL) AS changed_at"]
-    return write(CELLS, merged_cells(pair).selectExpr(*unstamped))
+    return commit.write(CELLS, merged_cells(pair).selectExpr(*unstamped), merged=True)
 
 
-def write_updates(write: Writer, updates: DataFrame) -> DataFrame:
+def write_updates(commit: Commit, updates: DataFrame) -> DataFrame:
     """Within a commit, set unusable updates aside, and store and return the latest of each cell."""
     checked = updates.withColumn("reason", _reason_to_skip())
-    write(SKIPPED_UPDATES, checked.where("reason IS NOT NULL"))
-    return write(CELLS, checked.where("reason IS NULL").drop("reason"))
+    commit.write(SKIPPED_UPDATES, checked.where("reason IS NOT NULL"))
+    return commit.write(CELLS, checked.where("reason IS NULL").drop("reason"))
+
+
+def _write_product(commit: Commit, cells: DataFrame) -> None:
+    revised = cells.selectExpr("i", "j", "v", f"{commit.version}L AS revision")
+    commit.write(PRODUCT, revised, merged=True)
 
 
 def _reason_to_skip() -> Column:

@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
 from textmatrix.cluster.scratch import materialize, write_table
-from textmatrix.operators.grouping import sum_by_key
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import tiles
-from textmatrix.operators.matrix.kernels import GEOMETRY
 from textmatrix.operators.matrix.tiles import TILE_KEY
 from textmatrix.sources.store import Store, Table
 
@@ -36,7 +34,8 @@ def compute_missing_tiles(
     The tiles are committed in portions, by default as many as the amount of arithmetic calls for.
     After a stop, the same call computes only what is still missing.
     """
-    wanted = tiles.list_tiles(tiles.with_grid_tiles(pairs))
+    shapes = tiles.with_grid_tiles(pairs)
+    wanted = tiles.list_tiles(shapes)
     missing = materialize(wanted.join(store.read(TILES).select(*TILE_KEY), TILE_KEY, "anti"))
     n_missing, work = missing.selectExpr("count(*)", "sum(double(h) * w * n)").first()
     if not n_missing:
@@ -44,14 +43,15 @@ def compute_missing_tiles(
     if commits is None:
         cores = store.spark.sparkContext.defaultParallelism
         commits = min(n_missing, 1 + int(work / cores / MULTIPLICATIONS_PER_CORE_AND_COMMIT))
-    blocks = tiles.pack_bands(bands)
-    paired = tiles.pair_bands(materialize(blocks) if commits > 1 else blocks)
+    blocks = tiles.pack_bands(bands, shapes)
+    paired = tiles.pair_bands(materialize(tiles.gather_blocks(blocks)) if commits > 1 else blocks)
     if store.version():
         paired = attach(paired, missing.select(*TILE_KEY), TILE_KEY, "semi")
     for portion in range(commits):
         is_due = F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion
-        with store.commit("tiles", store.version()) as write:
-            write(TILES, tiles.multiply_tiles(paired.where(is_due), wanted=missing.where(is_due)))
+        finished = tiles.multiply_tiles(paired.where(is_due), wanted=missing.where(is_due))
+        with store.commit("tiles", store.version()) as commit:
+            commit.write(TILES, finished)
 
 
 def stored_product(store: Store) -> DataFrame:

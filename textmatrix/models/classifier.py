@@ -22,7 +22,8 @@ class Classifier(NamedTuple):
 
     def save(self, path: str) -> "Classifier":
         """Write the model's tables under ``path`` and return the stored model."""
-        return Classifier(*(write_table(df, f"{path}/{name}") for name, df in self._asdict().items()))
+        tables = self._asdict().items()
+        return Classifier(*(write_table(table, f"{path}/{name}") for name, table in tables))
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Classifier":

@@ -3,7 +3,6 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +15,9 @@ from textmatrix.operators.ordering import index_values
 
 COLUMN_FACTORS = "j long, offset double, vector array<double>"
 MAX_PASSES = 50
-# Fitting stops once a pass lowers the noise variance by less than this share.
-MIN_GAIN = 0.02
+# Fitting stops once a pass moves the noise variance by less than these shares of itself and of
+# the data's variance.
+MIN_RELATIVE_GAIN, MIN_GAIN = 0.02, 1e-4
 # The noise variance is kept above this share of the data's, so that every system stays solvable.
 NOISE_FLOOR = 1e-9
 
@@ -51,10 +51,11 @@ def fit_low_rank(cells: DataFrame, rank: int = 8) -> LowRankModel:
         return LowRankModel(no_rows, local_table(spark, COLUMN_FACTORS))
 
     rows = materialize(vectors.row_vectors(cells, columns, absent="NULL"))
-    model, floor = _first_guess(rows, len(columns), rank)
+    model, variance = _first_guess(rows, len(columns), rank)
     for _ in range(MAX_PASSES):
-        previous, model = model, _improve(rows, model, floor)
-        if abs(previous.noise - model.noise) <= MIN_GAIN * previous.noise:
+        previous, model = model, _improve(rows, model, NOISE_FLOOR * variance)
+        gain = abs(previous.noise - model.noise)
+        if gain <= max(MIN_RELATIVE_GAIN * previous.noise, MIN_GAIN * variance):
             break
     fitted = {"j": columns, "offset": model.offsets, "vector": from_matrix(model.factors)}
     return LowRankModel(
@@ -73,7 +74,7 @@ def estimate_cells(model: LowRankModel, positions: DataFrame) -> DataFrame:
 
 
 def _first_guess(rows: DataFrame, width: int, rank: int) -> tuple[_Columns, float]:
-    """The leading eigenvectors of the pairwise covariances, and the floor for the noise."""
+    """The leading eigenvectors of the pairwise covariances, and the mean variance."""
 
     def measure(x: np.ndarray):
         known, values = (~np.isnan(x)).astype(float), np.nan_to_num(x)
@@ -85,9 +86,9 @@ def _first_guess(rows: DataFrame, width: int, rank: int) -> tuple[_Columns, floa
     variances, axes = variances[::-1].clip(0), axes[:, ::-1]
     factors = np.zeros((width, rank))
     factors[:, :width] = (axes * np.sqrt(variances))[:, :rank]
-    floor = NOISE_FLOOR * (variances.mean() or 1.0)
+    variance = variances.mean() or 1.0
     noise = variances[rank:].mean() if width > rank else variances[-1]
-    return _Columns(means.diagonal().copy(), factors, max(noise, floor)), floor
+    return _Columns(means.diagonal(), factors, max(noise, NOISE_FLOOR * variance)), variance
 
 
 def _posterior(x: np.ndarray, model: _Columns) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,7 @@ from textmatrix.operators.text.weights import unit_rows
 
 # Added to every word's count in every theme, so that no theme rules a word out.
 SMOOTHING = 0.1
-STEPS_PER_FILE = 30
+STEPS_PER_FILE = 20
 
 
 class Themes(NamedTuple):
@@ -92,12 +92,12 @@ def _file_shares(counts: DataFrame, weights: DataFrame) -> DataFrame:
 def _fit_shares(batches):
     for batch in batches:
         words = to_matrix(batch["words"].flatten())
-        likelihoods, counts = words[:, :-1], words[:, -1:]
+        likelihoods, counts = words[:, :-1], words[:, -1]
         lengths = batch["words"].value_lengths().to_numpy()
-        shares = np.ones((len(lengths), likelihoods.shape[1]))
-        for _ in range(STEPS_PER_FILE):
-            joint = np.repeat(shares, lengths, axis=0) * likelihoods
-            joint *= counts / joint.sum(axis=1, keepdims=True)
-            shares = np.add.reduceat(joint, lengths.cumsum() - lengths)
-            shares /= shares.sum(axis=1, keepdims=True)
+        shares = np.full((len(lengths), likelihoods.shape[1]), 1 / likelihoods.shape[1])
+        for mixture, length, end in zip(shares, lengths, lengths.cumsum()):
+            own = slice(end - length, end)
+            by_theme, frequencies = likelihoods[own], counts[own] / counts[own].sum()
+            for _ in range(STEPS_PER_FILE):
+                mixture *= (frequencies / (by_theme @ mixture)) @ by_theme
         yield pa.record_batch({"file_id": batch["file_id"], "shares": from_matrix(shares)})

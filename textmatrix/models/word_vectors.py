@@ -35,7 +35,8 @@ def fit_word_vectors(
         "word_a AS i", "word_b AS j", f"ln(lift / {2 * reach}) AS v"
     )
     upper = materialize(attraction.where("v > 0"))
-    left, _, strengths = truncated_svd(upper.union(transpose(upper).where("i != j")), size, seed=seed)
+    symmetric = upper.union(transpose(upper).where("i != j"))
+    left, _, strengths = truncated_svd(symmetric, size, seed=seed)
     return map_vectors(left, lambda u: unit_length(u * np.sqrt(strengths))).toDF("word", "vector")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 
 def sum_by_key(df: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
-    """One row per key with the sum of each of ``values``, under the same names."""
+    """One row per key with the sum of each of ``values``, by default of all other columns."""
+    values = values or [name for name in df.columns if name not in keys]
     return df.groupBy(*keys).agg(*[F.sum(value).alias(value) for value in values])
 
 

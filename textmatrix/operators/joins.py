@@ -5,21 +5,27 @@ bytes, not by the rows it will produce. These joins find the hot keys first and
 pieces, by giving its rows a salt and copying the other side's rows to every salt.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.partitioning import fits_broadcast, partitions_for, shuffle_width, spread
+from textmatrix.cluster.partitioning import fits_broadcast, loop_partitions, shuffle_width, spread
 from textmatrix.cluster.scratch import cached, stored
 
 # A key that would give more joined rows than this is cut into pieces of about this size.
 PIECE_ROWS = 50_000
-# Bounds the broadcast list of cut keys. Any other key has under a thousandth of the load.
+# Bounds the list of cut keys. Any other key has under a thousandth of the load.
 MAX_HOT_KEYS = 1000
 # Hot keys of a lookup are spotted in a sample that holds about this many rows of a piece.
 SAMPLED_PIECE_ROWS = 100
+# Under a broadcast, a hot key unbalances the tasks only if its rows have more matches than this.
+MAX_BROADCAST_MATCHES = 64
+
+# The hash of each hot key, with the number of pieces that it is cut into.
+Pieces = dict[int, int]
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,14 +36,16 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     ``semi`` or ``anti``.
     """
     on = list(on)
+    _check_key_types(rows, lookup, on)
     lookup = stored(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = stored(rows)
-    hot = _frequent_keys(rows, on)
-    if hot is None:
+    if not (hot := _frequent_keys(rows, on)):
         return rows.join(lookup, on, how)
-    return _salted(rows, hot, on).join(_copied(lookup, hot, on), [*on, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", _salt(rows, on, hot))
+    copied = lookup.withColumn("_salt", _every_salt(on, hot))
+    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager
@@ -51,16 +59,18 @@ def repeated_attach(
     """
     on = list(on)
     rows = stored(rows)
-    hot = _frequent_keys(rows, on)
-    keys = on if hot is None else [*on, "_salt"]
-    keyed = rows if hot is None else _salted(rows, hot, on)
-    with cached(keyed.repartition(partitions_for(rows), *keys).sortWithinPartitions(*keys)) as kept:
+    partitions, keys = loop_partitions(rows), on
+    if hot := _frequent_keys(rows, on):
+        rows, keys = rows.withColumn("_salt", _salt(rows, on, hot)), [*on, "_salt"]
+    with cached(rows.repartition(partitions, *keys).sortWithinPartitions(*keys)) as kept:
         # The planner learns a cache's partitioning only once it is filled.
         kept.count()
 
         def join(lookup: DataFrame) -> DataFrame:
-            partner = lookup if hot is None else _copied(lookup, hot, on)
-            return kept.join(partner, keys).drop("_salt")
+            _check_key_types(kept, lookup, on)
+            copied = lookup.withColumn("_salt", _every_salt(on, hot)) if hot else lookup
+            # Left to itself, Spark may broadcast the rows and so undo their salting.
+            return kept.join(copied.hint("merge"), keys).drop("_salt")
 
         yield join
 
@@ -72,25 +82,30 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     the fewest rows for a given piece size.
     """
     on = list(on)
+    _check_key_types(left, right, on)
     left, right = stored(left), stored(right)
-    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
-    sizes = sides.groupBy(*on).agg(
-        F.expr("double(count_if(_is_left)) AS _left"),
-        F.expr("double(count_if(NOT _is_left)) AS _right"),
+    sides = left.select(F.xxhash64(*on), F.lit(True)).union(
+        right.select(F.xxhash64(*on), F.lit(False))
+    )
+    sizes = (
+        sides.toDF("key", "is_left")
+        .groupBy("key")
+        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
     )
-    hot = _cut(sizes.withColumn("_load", F.expr("_left * _right")))
-    if hot is None and fits_broadcast(right):
-        return spread(left, *on).join(F.broadcast(right), on)
+    hot = _heaviest(sizes.withColumn("load", F.expr("double(n_left) * n_right")))
+    if fits_broadcast(right) and all(row.n_right <= MAX_BROADCAST_MATCHES for row in hot):
+        return spread(left, *left.columns).join(F.broadcast(right), on)
 
     keys = on
-    if hot is not None:
-        down = "int(least(_pieces, ceil(sqrt(_pieces * _left / _right))))"
-        grid = hot.selectExpr(*on, f"{down} AS _down", f"int(ceil(_pieces / {down})) AS _across")
-        left = left.join(F.broadcast(grid), on, "left").select(
-            *left.columns, _salt(left, "_down").alias("_row"), _salts("_across").alias("_column")
-        )
-        right = right.join(F.broadcast(grid), on, "left").select(
-            *right.columns, _salts("_down").alias("_row"), _salt(right, "_across").alias("_column")
+    if hot:
+        down = {
+            row.key: min(row.pieces, math.ceil(math.sqrt(row.pieces * row.n_left / row.n_right)))
+            for row in hot
+        }
+        across = {row.key: math.ceil(row.pieces / down[row.key]) for row in hot}
+        left = left.withColumns({"_row": _salt(left, on, down), "_column": _every_salt(on, across)})
+        right = right.withColumns(
+            {"_row": _every_salt(on, down), "_column": _salt(right, on, across)}
         )
         keys = [*on, "_row", "_column"]
     width = shuffle_width(left.sparkSession)
@@ -98,38 +113,45 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     return joined.drop("_row", "_column")
 
 
-def _frequent_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
+def _frequent_keys(rows: DataFrame, on: list[str]) -> Pieces:
     """The keys with many rows. The sample only steers the salting; every row is joined."""
     share = min(1.0, SAMPLED_PIECE_ROWS / PIECE_ROWS)
-    keys = rows.select(*on).sample(share, seed=0)
-    return _cut(keys.groupBy(*on).agg((F.count("*") / share).alias("_load")))
+    keys = rows.select(F.xxhash64(*on).alias("key")).sample(share, seed=0)
+    loads = keys.groupBy("key").agg((F.count("*") / share).alias("load"))
+    return {row.key: row.pieces for row in _heaviest(loads)}
+
+
+def _heaviest(loads: DataFrame) -> list[Row]:
+    """The keys whose ``load`` is more than one piece, heaviest first, with their ``pieces``."""
+    most = 4 * shuffle_width(loads.sparkSession)
+    heavy = loads.where(F.col("load") > PIECE_ROWS).withColumn(
+        "pieces", F.expr(f"least(ceil(load / {PIECE_ROWS}), {most})")
+    )
+    return heavy.orderBy(F.desc("load")).take(MAX_HOT_KEYS)
 
 
-def _cut(loads: DataFrame) -> DataFrame | None:
-    """The heaviest keys with the number of ``_pieces`` for each, or None if no key is heavy."""
-    spark = loads.sparkSession
-    pieces = F.expr(f"int(least(ceil(_load / {PIECE_ROWS}), {4 * shuffle_width(spark)}))")
-    heavy = loads.where(F.col("_load") > PIECE_ROWS).withColumn("_pieces", pieces)
-    hot = heavy.orderBy(F.desc("_load")).limit(MAX_HOT_KEYS).toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+def _pieces(on: list[str], hot: Pieces) -> Column:
+    """The number of pieces of a row's key. The set test spares other keys a search of the map."""
+    key = f"xxhash64({', '.join(on)})"
+    entries = ", ".join(f"{hashed}L, {pieces}" for hashed, pieces in hot.items())
+    members = ", ".join(f"{hashed}L" for hashed in hot)
+    return F.expr(f"if({key} IN ({members}), map({entries})[{key}], 1)")
 
 
-def _salt(rows: DataFrame, pieces: str) -> Column:
-    """One of ``pieces`` salts. A retried task gives each row the same salt as before."""
+def _salt(rows: DataFrame, on: list[str], hot: Pieces) -> Column:
+    """One salt per row. A retried task gives each row the same salt as before."""
     # The partition id separates rows that are exact copies of each other.
     mixed = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    return F.when(F.isnull(pieces), 0).otherwise(F.pmod(mixed, F.col(pieces))).cast("int")
-
-
-def _salts(pieces: str) -> Column:
-    return F.expr(f"explode(sequence(0, coalesce({pieces}, 1) - 1))")
+    return F.pmod(mixed, _pieces(on, hot)).cast("int")
 
 
-def _salted(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), on, "left")
-    return marked.select(*rows.columns, _salt(rows, "_pieces").alias("_salt"))
+def _every_salt(on: list[str], hot: Pieces) -> Column:
+    return F.explode(F.sequence(F.lit(0), _pieces(on, hot) - 1))
 
 
-def _copied(lookup: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
-    marked = lookup.join(F.broadcast(hot), on, "left")
-    return marked.select(*lookup.columns, _salts("_pieces").alias("_salt"))
+def _check_key_types(left: DataFrame, right: DataFrame, on: list[str]) -> None:
+    """Equal keys of different types would hash differently, and so miss each other's salts."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    for key in on:
+        if left_types[key] != right_types[key]:
+            raise TypeError(f"join key {key} is {left_types[key]} and {right_types[key]}")

@@ -25,6 +25,19 @@ def outer_index() -> Column:
     return F.expr(f"if(tag = {TAG_A}, i, j)")
 
 
+def fill_measures(counted: str = "true") -> list[Column]:
+    """Aggregates over tagged cells: ``a_lines``, ``b_lines`` and the ``depth`` of inner indices.
+
+    Only rows that meet the SQL condition ``counted`` are measured.
+    """
+    t = F.when(F.expr(counted), inner_index())
+    return [
+        F.expr(f"count_if({counted} AND tag = {TAG_A}) AS a_lines"),
+        F.expr(f"count_if({counted} AND tag = {TAG_B}) AS b_lines"),
+        (F.max(t) - F.min(t) + 1).alias("depth"),
+    ]
+
+
 def is_usable(cells: DataFrame) -> Column:
     """Whether a row has all its fields, a finite value and, if it is tagged, a known tag."""
     checks = [*map(F.isnotnull, cells.columns), is_finite("v")]

@@ -39,14 +39,14 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
 def independent_blocks(a: DataFrame) -> DataFrame:
     """``(i, block_id, block_size)``: the connected components of A's non-zero cells.
 
-    A block is named by its smallest index. In each pass every node joins the neighbour with the
-    least hash, which shrinks the graph by a constant factor whatever its diameter (Bögeholz, Brand
-    and Todor, 2020). The labels of the last pass are then handed back down.
+    A block is named by its smallest index. Each pass merges nodes around randomly chosen ones,
+    which shrinks the graph by a constant factor whatever its diameter (after Bögeholz, Brand and
+    Todor, 2020). The labels of the last pass are then handed back down.
     """
     a = stored(a)
     edges, passes = a.where("v != 0 AND i != j").select("i", "j"), []
     while not edges.isEmpty():
-        passes.append(_least_neighbours(edges, seed=len(passes)))
+        passes.append(_group_labels(edges, seed=len(passes)))
         edges = _contract(edges, passes[-1])
 
     labels = None
@@ -59,13 +59,18 @@ def independent_blocks(a: DataFrame) -> DataFrame:
     return attach(labels, blocks, ["label"]).select("i", "block_id", "block_size")
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """``(i, label)``: of each node and its neighbours, the one with the least hash."""
-    offers = edges.selectExpr(
-        f"if(xxhash64({seed}, i) < xxhash64({seed}, j), i, j) AS label", "explode(array(i, j)) AS i"
+def _group_labels(edges: DataFrame, seed: int) -> DataFrame:
+    """``(i, label)``: of a node's least neighbour by hash and that one's own, the lesser.
+
+    The second step lets a hub and all its leaves agree on one label in a single pass.
+    """
+    both_ways = edges.selectExpr("inline(array(struct(i, j), struct(j AS i, i AS j)))")
+    least = materialize(both_ways.groupBy("i").agg(F.expr(f"min_by(j, xxhash64({seed}, j)) AS j")))
+    return materialize(
+        attach(least, least.toDF("j", "k"), ["j"]).selectExpr(
+            "i", f"if(xxhash64({seed}, j) < xxhash64({seed}, k), j, k) AS label"
+        )
     )
-    least = F.expr(f"min_by(label, xxhash64({seed}, label)) AS label")
-    return materialize(offers.groupBy("i").agg(least))
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
 SLAB = 256
-PACK_ROWS = 500_000
+PACK_ROWS = 200_000
 # A pair, its shape, and the height and width of its tiles.
 GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
 TILE = [*GEOMETRY, "tile_row", "tile_col"]
+BLOCK = ["pair_id", "tag", "band", "slab"]
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -42,13 +43,26 @@ STANDARD = Arithmetic()
 
 def pack_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
     """Gather a task's cells into one row of ``places`` and ``values`` per block, repeats merged."""
-    block = [*GEOMETRY, "tag", "band", "slab"]
     merge = "product" if arithmetic.missing_as_one else "sum"
     for cells in in_chunks(batches, PACK_ROWS):
-        merged = cells.group_by([*block, "place"], use_threads=False).aggregate([("v", merge)])
+        merged = cells.group_by([*BLOCK, "place"], use_threads=False).aggregate([("v", merge)])
         lists = [("place", "list"), (f"v_{merge}", "list")]
-        packed = merged.group_by(block, use_threads=False).aggregate(lists)
-        yield from packed.rename_columns([*block, "places", "values"]).to_batches()
+        packed = merged.group_by(BLOCK, use_threads=False).aggregate(lists)
+        yield from packed.rename_columns([*BLOCK, "places", "values"]).to_batches()
+
+
+def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
+    """One row from each run of rows that hold parts of the same block."""
+
+    def merged(block: dict, parts: Iterable[dict]) -> dict:
+        size = max(block["h"], block["w"]) * min(SLAB, block["n"])
+        values, present = _scatter(parts, {block["tag"]: size}, arithmetic)[block["tag"]]
+        places = np.flatnonzero(present).astype(np.int32)
+        return {**block, "tag": np.int32(block["tag"]), "places": places, "values": values[places]}
+
+    names = [*GEOMETRY, *BLOCK[1:]]
+    runs = groupby(iter_rows(batches), itemgetter(*names))
+    return to_batches(merged(dict(zip(names, key)), parts) for key, parts in runs)
 
 
 def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
@@ -107,19 +121,30 @@ def _partial_tile(tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic) ->
     return {**tile, "covered": covered, "cells": cells, "reached": reached.ravel()}
 
 
+def _scatter(
+    parts: Iterable[dict], sizes: dict[int, int], arithmetic: Arithmetic
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each tag, the dense values of its block and the mask of the cells that are present."""
+    merge = np.multiply if arithmetic.missing_as_one else np.add
+    blocks = {
+        tag: (np.full(size, float(merge.identity)), np.zeros(size, bool))
+        for tag, size in sizes.items()
+    }
+    for part in parts:
+        values, present = blocks[part["tag"]]
+        merge.at(values, part["places"], part["values"])
+        present[part["places"]] = True
+    return blocks
+
+
 def _add_slab(
     sums: np.ndarray, reached: np.ndarray, depth: int, parts: Iterable[dict], arithmetic: Arithmetic
 ) -> None:
-    merge = np.multiply if arithmetic.missing_as_one else np.add
-    sides = {TAG_A: sums.shape[0], TAG_B: sums.shape[1]}
-    values = {tag: np.full(side * depth, float(merge.identity)) for tag, side in sides.items()}
-    present = {tag: np.zeros(side * depth, bool) for tag, side in sides.items()}
-    for part in parts:
-        merge.at(values[part["tag"]], part["places"], part["values"])
-        present[part["tag"]][part["places"]] = True
+    height, width = sums.shape
+    blocks = _scatter(parts, {TAG_A: height * depth, TAG_B: width * depth}, arithmetic).values()
     # Both blocks have a row per outer index and a column per inner index.
-    a, b = (values[tag].reshape(-1, depth).astype(sums.dtype, copy=False) for tag in sides)
-    in_a, in_b = (present[tag].reshape(-1, depth) for tag in sides)
+    a, b = (values.reshape(-1, depth).astype(sums.dtype, copy=False) for values, _ in blocks)
+    in_a, in_b = (present.reshape(-1, depth) for _, present in blocks)
 
     if arithmetic.missing_as_one:
         reached |= in_a.any(axis=1)[:, None] | in_b.any(axis=1)
@@ -158,7 +183,7 @@ def _finished_tile(tile: dict, partials: Iterable[dict], arithmetic: Arithmetic)
 
 
 def _add_ones(sums: np.ndarray, count: int) -> None:
-    """Add the terms of inner indices that neither operand has; float32 rounds after each."""
+    """Add the terms of inner indices that neither operand has; in float32, one at a time."""
     if sums.dtype == np.float64:
         sums += count
         return

@@ -16,7 +16,13 @@ from textmatrix.functions.numeric import ceil_div, uniform_hash
 from textmatrix.operators.grouping import sum_by_key
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import tiles
-from textmatrix.operators.matrix.cells import as_pair, inner_index, operand, split_operands
+from textmatrix.operators.matrix.cells import (
+    as_pair,
+    fill_measures,
+    inner_index,
+    operand,
+    split_operands,
+)
 from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic, add_sorted_terms
 from textmatrix.operators.matrix.sparse import join_inner_index, sparse_product
 
@@ -24,27 +30,36 @@ SHAPE = ["pair_id", "m", "n", "p"]
 # Smaller tiles only add copies of the operands; larger ones no longer fit a task comfortably.
 MIN_TILE_SIDE, MAX_TILE_SIDE = 128, 1024
 DEFAULT_GRID = 4
+# Blocks that go to more tiles than this are first gathered from their parts.
+MAX_COPIES_OF_PARTS = 8
 # What one joined term costs, in multiplications of a dense block and in cells of a dense tile.
 MULTIPLICATIONS_PER_TERM, TILE_CELLS_PER_TERM = 1024, 4
 
+# A pair of several tiles whose expected terms cost less than its dense blocks would.
+_IS_SPARSE = f"""coalesce(
+    greatest(m, p) > {MIN_TILE_SIDE} AND double(a_lines) * b_lines / depth
+    < double(m) * p * (depth / {MULTIPLICATIONS_PER_TERM} + 1 / {TILE_CELLS_PER_TERM}), false)"""
 
-def multiply(cells: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
+
+def multiply(
+    cells: DataFrame, arithmetic: Arithmetic = STANDARD, fills: DataFrame | None = None
+) -> DataFrame:
     """The cells of each pair's product that have a term.
 
     Each pair goes the cheaper way: through tiles if it is small or dense, through a join if it is
     large and sparse. With ``missing_as_one`` every pair is dense, and a cell is in the result if
     its row of A or its column of B has any cell.
+
+    ``fills`` lists the pairs with their shapes and ``fill_measures``, if the caller has them.
     """
-    if arithmetic.missing_as_one:
-        return _by_tiles(cells, arithmetic)
-    cells = stored(cells)
-    sparse = _sparse_pairs(cells)
-    if sparse.isEmpty():
-        return _by_tiles(cells, arithmetic)
-    sparse = materialize(sparse)
-    return _by_tiles(attach(cells, sparse, ["pair_id"], "anti"), arithmetic).union(
-        _by_join(attach(cells, sparse, ["pair_id"], "semi"), arithmetic)
+    fills = stored(cells.groupBy(*SHAPE).agg(*fill_measures()) if fills is None else fills)
+    sparse, dense = fills.where(_IS_SPARSE), fills.where(f"NOT {_IS_SPARSE}")
+    if arithmetic.missing_as_one or sparse.isEmpty():
+        return _by_tiles(cells, fills, arithmetic)
+    sparse_cells, dense_cells = (
+        attach(cells, pairs.select("pair_id"), ["pair_id"], "semi") for pairs in (sparse, dense)
     )
+    return _by_tiles(dense_cells, dense, arithmetic).union(_by_join(sparse_cells, arithmetic))
 
 
 def multiply_dense(
@@ -55,7 +70,7 @@ def multiply_dense(
     With ``use_grid``, the columns ``grid_k`` and ``grid_l`` of both inputs choose the tile size,
     within the limits above. The grid never changes the result.
     """
-    return _by_tiles(cells, arithmetic, pairs, use_grid)
+    return _by_tiles(cells, pairs, arithmetic, in_full=True, use_grid=use_grid)
 
 
 def matrix_power(cells: DataFrame, pairs: DataFrame, exponent: int) -> DataFrame:
@@ -70,7 +85,7 @@ def matrix_power(cells: DataFrame, pairs: DataFrame, exponent: int) -> DataFrame
     base = power = base.select(*SHAPE, "i", "j", "v")
 
     def product(pair: DataFrame) -> DataFrame:
-        return _by_tiles(pair.where("v != 0"), STANDARD, shapes, keep=SHAPE)
+        return _by_tiles(pair.where("v != 0"), shapes, STANDARD, in_full=True, keep=SHAPE)
 
     for bit in f"{exponent:b}"[1:]:
         power = product(power.withColumn("tag", F.explode(F.lit([TAG_A, TAG_B]))))
@@ -120,14 +135,19 @@ def _with_work_tiles(df: DataFrame, use_grid: bool = False) -> DataFrame:
 
 def _by_tiles(
     cells: DataFrame,
+    pairs: DataFrame,
     arithmetic: Arithmetic,
-    in_full: DataFrame | None = None,
+    in_full: bool = False,
     use_grid: bool = False,
     keep: Sequence[str] = ("pair_id",),
 ) -> DataFrame:
-    """All cells of the pairs ``in_full``, or without those the cells that have a term."""
-    blocks = tiles.pack_bands(tiles.assign_bands(_with_work_tiles(cells, use_grid)), arithmetic)
-    wanted = None if in_full is None else tiles.list_tiles(_with_work_tiles(in_full, use_grid))
+    """The cells that have a term, or ``in_full`` all cells."""
+    shapes = stored(_with_work_tiles(pairs, use_grid))
+    bands = tiles.assign_bands(_with_work_tiles(cells, use_grid))
+    blocks = tiles.pack_bands(bands, shapes, arithmetic)
+    if not shapes.where(f"greatest(m / h, p / w) > {MAX_COPIES_OF_PARTS}").isEmpty():
+        blocks = tiles.gather_blocks(blocks, arithmetic)
+    wanted = tiles.list_tiles(shapes) if in_full else None
     finished = tiles.multiply_tiles(tiles.pair_bands(blocks), arithmetic, wanted)
     product = tiles.flatten_tiles(finished, keep)
     return product.withColumn("v", F.expr("float(v)")) if arithmetic.single_precision else product
@@ -146,17 +166,3 @@ def _by_join(cells: DataFrame, arithmetic: Arithmetic) -> DataFrame:
         .drop("t")
         .mapInArrow(add_sorted_terms, "pair_id long, i long, j long, v float")
     )
-
-
-def _sparse_pairs(cells: DataFrame) -> DataFrame:
-    """The pairs of several tiles whose expected terms cost less than their dense blocks."""
-    sizes = (
-        cells.where(F.greatest("m", "p") > MIN_TILE_SIDE)
-        .groupBy("pair_id", F.expr("double(m) * p AS area"))
-        .agg(
-            F.expr(f"double(count_if(tag = {TAG_A})) * count_if(tag = {TAG_B}) AS combinations"),
-            (F.max(inner_index()) - F.min(inner_index()) + 1).alias("depth"),
-        )
-    )
-    tile_cost = f"area * (depth / {MULTIPLICATIONS_PER_TERM} + 1 / {TILE_CELLS_PER_TERM})"
-    return sizes.where(f"combinations / depth < {tile_cost}").select("pair_id")

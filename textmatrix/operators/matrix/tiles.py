@@ -4,7 +4,7 @@ The product is cut into tiles of ``h`` rows and ``w`` columns. A tile needs one
 and one band of B's columns, so a cell is copied once per tile of its band rather than once per
 output cell. Cells travel packed in blocks, and NumPy multiplies the blocks where they meet.
 
-Every row carries its pair's geometry ``(pair_id, m, n, p, h, w)``, so no stage needs a join.
+Rows carry their pair's geometry ``(pair_id, m, n, p, h, w)`` from stage to stage.
 """
 
 from collections.abc import Sequence
@@ -18,9 +18,10 @@ from textmatrix.cluster.scratch import materialize
 from textmatrix.functions.matrix_text import TAG_A
 from textmatrix.functions.numeric import ceil_div
 from textmatrix.operators.grouping import sum_by_key
+from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import kernels
 from textmatrix.operators.matrix.cells import inner_index, split_operands
-from textmatrix.operators.matrix.kernels import GEOMETRY, SLAB, STANDARD, TILE, Arithmetic
+from textmatrix.operators.matrix.kernels import BLOCK, GEOMETRY, SLAB, STANDARD, TILE, Arithmetic
 from textmatrix.operators.matrix.sparse import term_products
 from textmatrix.operators.ranges import expand_range
 
@@ -31,6 +32,7 @@ MAX_LANES = 1024
 
 TILE_KEY = ["pair_id", "tile_row", "tile_col"]
 BAND_CELL = [*GEOMETRY, "tag", "band", "local_idx", "t"]
+_BLOCK_SCHEMA = "tag int, band long, slab long, places array<int>, values array<double>"
 
 
 def with_grid_tiles(df: DataFrame) -> DataFrame:
@@ -63,21 +65,35 @@ def merged_bands(bands: DataFrame) -> DataFrame:
     return sum_by_key(bands, BAND_CELL, "v")
 
 
-def pack_bands(bands: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
-    """Pack banded cells into blocks, without a shuffle. Several tasks may add to one block."""
+def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
+    """Pack the banded cells of the pairs in ``shapes`` into blocks, without shuffling them.
+
+    Each task packs the cells that it has, so a block may come in several parts.
+    """
     depth = f"least({SLAB}, n - t + t % {SLAB})"
     cells = bands.selectExpr(
-        *GEOMETRY,
+        "pair_id",
         "tag",
         "band",
         f"t div {SLAB} AS slab",
         f"int(local_idx * {depth} + t % {SLAB}) AS place",
         "double(v) AS v",
     )
-    return cells.mapInArrow(
-        partial(kernels.pack_blocks, arithmetic=arithmetic),
-        f"{_longs(GEOMETRY)}, tag int, band long, slab long, "
-        "places array<int>, values array<double>",
+    blocks = cells.mapInArrow(
+        partial(kernels.pack_blocks, arithmetic=arithmetic), f"pair_id long, {_BLOCK_SCHEMA}"
+    )
+    return attach(blocks, shapes.select(*GEOMETRY), ["pair_id"])
+
+
+def gather_blocks(blocks: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
+    """Merge the parts of each block, which is worth a shuffle before making many copies."""
+    return (
+        blocks.repartition(*BLOCK)
+        .sortWithinPartitions(*BLOCK)
+        .mapInArrow(
+            partial(kernels.merge_blocks, arithmetic=arithmetic),
+            f"{_longs(GEOMETRY)}, {_BLOCK_SCHEMA}",
+        )
     )
 
 

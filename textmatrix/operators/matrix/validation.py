@@ -7,9 +7,11 @@ per multiplication of an m×n matrix A by an n×p matrix B.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmatrix.cluster.scratch import materialize
 from textmatrix.functions.matrix_text import TAG_A, parse_cell
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.joins import attach
+from textmatrix.operators.matrix.cells import fill_measures
 
 HAS_SHAPE = "coalesce(m > 0 AND n > 0 AND p > 0, false)"
 HAS_GRID = "coalesce(grid_k > 0 AND grid_l > 0, false)"
@@ -57,35 +59,43 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 def accepted_cells(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """The cells among raw lines; every other line is skipped."""
-    return accepted(classify_lines(lines, pairs))
+    # The shape filter is applied before parsing, so lines of other pairs are not even parsed.
+    return accepted(classify_lines(lines, pairs).where(HAS_SHAPE))
 
 
-def without_accepted_text(classified: DataFrame) -> DataFrame:
-    """Classified lines made small for storage: only rejected ones keep their ``line``."""
-    return classified.withColumn("line", F.when(F.isnotnull("problem"), F.col("line")))
+def stored_classification(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``classify_lines`` stored for several readers. Only rejected lines keep their text."""
+    classified = classify_lines(lines, pairs.select("pair_id", "m", "n", "p"))
+    return materialize(classified.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
 
 
-def failed_runs(classified: DataFrame, pairs: DataFrame, with_grid: bool = False) -> DataFrame:
-    """``(pair_id, reason, n_bad_lines, example)`` for each pair that must not be multiplied.
+def assess_runs(lines: DataFrame, pairs: DataFrame, with_grid: bool = False) -> DataFrame:
+    """``pairs`` with their ``fill_measures`` and the ``reason``, if any, not to multiply them.
 
     Untagged lines are harmless. A single malformed or misplaced cell fails its pair, because the
-    product would silently be wrong without it.
+    product would silently be wrong without it; ``n_bad_lines`` and an ``example`` describe those.
     """
-    bad_lines = (
-        classified.where("problem IN ('malformed', 'outside')")
+    is_bad = "problem IN ('malformed', 'outside')"
+    findings = (
+        classify_lines(lines, pairs)
+        .groupBy("pair_id", "problem", F.expr(f"if({is_bad}, line, NULL) AS bad_line"))
+        .agg(F.count("*").alias("copies"), *fill_measures("problem IS NULL"))
         .groupBy("pair_id")
-        .agg(F.count("*").alias("n_bad_lines"), F.min(F.struct("problem", "line")).alias("first"))
+        .agg(
+            *[F.max(name).alias(name) for name in ("a_lines", "b_lines", "depth")],
+            F.expr(f"sum(if({is_bad}, copies, 0)) AS n_bad_lines"),
+            F.expr("min(bad_line) AS example"),
+            F.expr("min_by(problem, bad_line) AS reason"),
+        )
     )
     reason = F.when(~F.expr(HAS_SHAPE), "bad_shape")
     if with_grid:
         reason = reason.when(~F.expr(HAS_GRID), "bad_grid")
-    verdicts = pairs.join(bad_lines, "pair_id", "left").select(
-        "pair_id",
-        reason.otherwise(F.col("first.problem")).alias("reason"),
-        F.zeroifnull("n_bad_lines").alias("n_bad_lines"),
-        F.col("first.line").alias("example"),
+    return (
+        pairs.join(findings, "pair_id", "left")
+        .fillna(0, ["a_lines", "b_lines", "n_bad_lines"])
+        .withColumn("reason", reason.otherwise(F.col("reason")))
     )
-    return verdicts.where("reason IS NOT NULL")
 
 
 def audit_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The tables of a data folder in the form that the operators take."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import spread
 from textmatrix.cluster.scratch import materialize
@@ -33,7 +34,9 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw lines and the declared shapes of many multiplications."""
-    lines = spread(read_table(spark, data_dir, "matrix_lines"), "pair_id", "line")
+    # Runs of consecutive lines stay together, so that they pack into few blocks.
+    run = F.expr("_metadata.row_index div 4096")
+    lines = spread(read_table(spark, data_dir, "matrix_lines"), run)
     return lines, read_table(spark, data_dir, "matrix_pairs")
 
 

@@ -17,7 +17,7 @@ def _corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _grid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, pairs = map(tiles.with_grid_tiles, inputs.cells_and_pairs(spark, data_dir, True))
-    blocks = tiles.pair_bands(tiles.pack_bands(tiles.assign_bands(accepted)))
+    blocks = tiles.pair_bands(tiles.pack_bands(tiles.assign_bands(accepted), pairs))
     return tiles.multiply_tiles(blocks, wanted=tiles.list_tiles(pairs))
 
 

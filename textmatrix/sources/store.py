@@ -15,8 +15,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textmatrix.cluster import filesystem
+from textmatrix.cluster.partitioning import fits_broadcast
 from textmatrix.cluster.scratch import local_table, write_table
 
 # A table with more folders than this is rewritten as one, which bounds the cost of a read.
@@ -27,16 +29,43 @@ MAX_FOLDERS = 16
 class Table:
     """A table of a store.
 
-    ``merge`` reduces rows to one per key, and must give the same result however the rows are
-    grouped into batches. Without it the table is a log that only grows.
+    ``reduce(rows, key)`` leaves at most one row per ``key``, and must give the same result however
+    the rows are grouped into batches. Without a key the table is a log that only grows.
     """
 
     name: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    key: Sequence[str] = ()
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """The given rows as this table would hold them."""
+        return self.reduce(rows, self.key) if self.key else rows
 
-Writer = Callable[[Table, DataFrame], DataFrame]
+
+class Commit:
+    """The changes of one batch, which no reader sees until ``Store.commit`` publishes them."""
+
+    def __init__(self, store: "Store", version: int, folders: dict[str, list[str]]):
+        self.version = version
+        self._store = store
+        self._folders = folders
+
+    def write(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """Add rows to a table and return them as stored. ``merged`` says their keys are unique."""
+        folders = self._folders.setdefault(table.name, [])
+        if table.key and len(folders) >= MAX_FOLDERS:
+            whole = self.read(table)
+            folders.clear()
+            self.write(table, whole, merged=True)
+        folder = f"{table.name}/{uuid.uuid4().hex}"
+        written = write_table(rows if merged else table.merge(rows), f"{self._store.path}/{folder}")
+        folders.append(folder)
+        return written
+
+    def read(self, table: Table) -> DataFrame:
+        """A table including what this commit has written to it so far."""
+        return _read_folders(self._store, table, self._folders.get(table.name, []))
 
 
 class Store:
@@ -65,29 +94,21 @@ class Store:
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """A table as it is now, or as it was after commit number ``version``."""
-        state = self._state(self.version() if version is None else version)
-        return self._merged(table, state["tables"].get(table.name, []))
+        return _read_folders(self, table, self._folders(table, version))
 
-    @contextmanager
-    def commit(self, batch: str, number: int = 0) -> Iterator[Writer]:
-        """Yield ``write(table, rows)``; all writes become visible together when the block ends.
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The rows written after commit number ``version``; all, if the table was rewritten."""
+        earlier = set(self._folders(table, version))
+        return _read_folders(self, table, [f for f in self._folders(table) if f not in earlier])
 
-        ``write`` returns the rows that it stored, for use in the rest of the batch.
-        """
-        if self.has(batch, number):
-            raise ValueError(f"batch {batch!r} is already in {self.path}")
+    @contextmanager
+    def commit(self, batch: str, number: int = 0) -> Iterator[Commit]:
+        """Yield a ``Commit``, whose writes become visible together when the block ends."""
         version = self.version()
         state = self._state(version)
-
-        def write(table: Table, rows: DataFrame) -> DataFrame:
-            folders = state["tables"].setdefault(table.name, [])
-            if table.merge and len(folders) >= MAX_FOLDERS:
-                folders[:] = [self._add_folder(table, self._merged(table, folders))[0]]
-            folder, written = self._add_folder(table, table.merge(rows) if table.merge else rows)
-            folders.append(folder)
-            return written
-
-        yield write
+        if state["batches"].get(batch, -1) >= number:
+            raise ValueError(f"batch {batch!r} is already in {self.path}")
+        yield Commit(self, version + 1, state["tables"])
         state["batches"][batch] = number
         with filesystem.publishing(self.spark, self._version_path(version + 1)) as attempt:
             filesystem.create_file(self.spark, attempt, json.dumps(state))
@@ -100,13 +121,23 @@ class Store:
             return {"batches": {}, "tables": {}}
         return json.loads(filesystem.read_file(self.spark, self._version_path(version)))
 
-    def _add_folder(self, table: Table, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        return folder, write_table(rows, f"{self.path}/{folder}")
-
-    def _merged(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return local_table(self.spark, table.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return table.merge(rows) if table.merge and len(folders) > 1 else rows
+    def _folders(self, table: Table, version: int | None = None) -> list[str]:
+        state = self._state(self.version() if version is None else version)
+        return state["tables"].get(table.name, [])
+
+
+def _read_folders(store: Store, table: Table, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return local_table(store.spark, table.schema)
+    first, *later = (f"{store.path}/{folder}" for folder in folders)
+    base = store.spark.read.schema(table.schema).parquet(first)
+    if not later:
+        return base
+    changes = store.spark.read.schema(table.schema).parquet(*later)
+    if not table.key or fits_broadcast(base) or not fits_broadcast(changes):
+        return table.merge(base.union(changes))
+    # Few changes to a large table: its other rows need no shuffle.
+    key = list(table.key)
+    changed = F.broadcast(changes.select(*key))
+    merged = table.merge(changes.unionByName(base.join(changed, key, "semi")))
+    return merged.unionByName(base.join(changed, key, "anti"))

@@ -1,5 +1,7 @@
 """Matrix results that follow a stream of cells or of cell updates."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from textmatrix.operators.matrix import validation
 from textmatrix.operators.matrix.cells import as_pair, inner_index, split_operands
 from textmatrix.operators.matrix.products import SHAPE, multiply
 from textmatrix.operators.matrix.sparse import matrix_vector_product
-from textmatrix.sources.store import Store, Table, Writer
+from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.streaming.runner import maintain
 
 _SHAPE_SCHEMA = "pair_id long, m long, n long, p long"
@@ -21,26 +23,27 @@ _SHAPE_SCHEMA = "pair_id long, m long, n long, p long"
 RECEIVED_CELLS = Table("received_cells", f"{_SHAPE_SCHEMA}, tag int, i long, j long, v double")
 QUARANTINE = Table("quarantine", "pair_id long, line string, reason string")
 PRODUCTS = Table(
-    "products",
-    "pair_id long, i long, j long, v double",
-    lambda rows: sum_by_key(rows, ["pair_id", "i", "j"], "v"),
+    "products", "pair_id long, i long, j long, v double", ["pair_id", "i", "j"], sum_by_key
 )
 # One bit per cell, 64 columns to a row. Setting a bit twice changes nothing.
 SEEN_CELLS = Table(
     "seen_cells",
     f"{_SHAPE_SCHEMA}, tag int, i long, stretch long, bits long",
-    lambda rows: rows.groupBy(*SHAPE, "tag", "i", "stretch").agg(F.bit_or("bits").alias("bits")),
+    [*SHAPE, "tag", "i", "stretch"],
+    lambda rows, key: rows.groupBy(*key).agg(F.bit_or("bits").alias("bits")),
 )
 READINESS = Table(
     "readiness",
     "pair_id long, a_cells long, b_cells long, ready boolean",
-    lambda rows: latest_by_key(rows, ["pair_id"], ["a_cells", "b_cells"]),
+    ["pair_id"],
+    partial(latest_by_key, order=["a_cells", "b_cells"]),
 )
 # A row that has lost all its cells is written with n_cells 0, which hides its earlier revisions.
 ROW_PRODUCTS = Table(
     "row_products",
     "i long, n_cells long, v double, revision long",
-    lambda rows: latest_by_key(rows, ["i"], ["revision"]),
+    ["i"],
+    partial(latest_by_key, order=["revision"]),
 )
 
 
@@ -52,16 +55,15 @@ def multiply_arriving(
     New cells ΔA and ΔB add ΔA·(B + ΔB) + A·ΔB to the product, so every term is computed once.
     """
 
-    def update(batch: DataFrame, write: Writer) -> None:
-        classified = validation.classify_lines(batch, pairs)
-        classified = materialize(validation.without_accepted_text(classified))
-        write(QUARANTINE, validation.rejected(classified))
+    def update(batch: DataFrame, commit: Commit) -> None:
+        classified = validation.stored_classification(batch, pairs)
+        commit.write(QUARANTINE, validation.rejected(classified))
         cells = validation.accepted(classified).select(*SHAPE, "tag", "i", "j", "v")
-        new = write(RECEIVED_CELLS, cells)
+        new = commit.write(RECEIVED_CELLS, cells)
         if store.version():
-            write(PRODUCTS, _added_terms(store.read(RECEIVED_CELLS), new))
+            commit.write(PRODUCTS, _added_terms(store.read(RECEIVED_CELLS), new))
         else:
-            write(PRODUCTS, multiply(new))
+            commit.write(PRODUCTS, multiply(new), merged=True)
 
     return maintain(lines, store, update, interval)
 
@@ -71,11 +73,11 @@ def track_readiness(
 ) -> StreamingQuery:
     """Keep ``READINESS``: the distinct cells received for each pair, and whether that is all."""
 
-    def update(batch: DataFrame, write: Writer) -> None:
+    def update(batch: DataFrame, commit: Commit) -> None:
         bits = validation.accepted_cells(batch, pairs).selectExpr(
             *SHAPE, "tag", "i", "j div 64 AS stretch", "shiftleft(1L, int(j % 64)) AS bits"
         )
-        seen = write(SEEN_CELLS, bits)
+        seen = commit.write(SEEN_CELLS, bits)
         if store.version():
             touched = seen.select("pair_id").distinct()
             earlier = attach(store.read(SEEN_CELLS), touched, ["pair_id"], "semi")
@@ -85,7 +87,7 @@ def track_readiness(
             F.expr(f"sum(if(tag = {TAG_B}, bit_count(bits), 0)) AS b_cells"),
         )
         ready = "a_cells <=> try_multiply(m, n) AND b_cells <=> try_multiply(n, p) AS ready"
-        write(READINESS, counts.selectExpr("pair_id", "a_cells", "b_cells", ready))
+        commit.write(READINESS, counts.selectExpr("pair_id", "a_cells", "b_cells", ready))
 
     return maintain(lines, store, update, interval)
 
@@ -99,18 +101,20 @@ def follow_matrix_vector_product(
     """
     is_a = F.col("tag") == TAG_A
 
-    def write_rows(write: Writer, cells: DataFrame) -> None:
-        rows = matrix_vector_product(cells, x)
-        write(ROW_PRODUCTS, rows.selectExpr("i", "n_cells", "v", f"{store.version()}L AS revision"))
+    def write_rows(commit: Commit, cells: DataFrame) -> None:
+        rows = matrix_vector_product(cells, x).selectExpr(
+            "i", "n_cells", "v", f"{commit.version}L AS revision"
+        )
+        commit.write(ROW_PRODUCTS, rows, merged=True)
 
-    def update(batch: DataFrame, write: Writer) -> None:
-        updated = write_updates(write, batch)
+    def update(batch: DataFrame, commit: Commit) -> None:
+        updated = write_updates(commit, batch)
         earlier = attach(store.read(CELLS), updated.select("i").distinct(), ["i"], "semi")
-        write_rows(write, CELLS.merge(updated.unionByName(earlier)))
+        write_rows(commit, CELLS.merge(updated.unionByName(earlier)))
 
     if not store.has("start"):
-        with store.commit("start") as write:
-            write_rows(write, write_starting_cells(write, pair.where(is_a)))
+        with store.commit("start") as commit:
+            write_rows(commit, write_starting_cells(commit, pair.where(is_a)))
     return maintain(updates.where(is_a), store, update, interval)
 
 

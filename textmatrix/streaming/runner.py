@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from textmatrix.cluster.filesystem import is_file
 from textmatrix.cluster.scratch import temporary_scratch
-from textmatrix.sources.store import Store, Writer
+from textmatrix.sources.store import Commit, Store
 
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
@@ -49,30 +49,36 @@ def watch_text_files(spark: SparkSession, path: str, **options: str) -> DataFram
 def maintain(
     stream: DataFrame,
     store: Store,
-    update: Callable[[DataFrame, Writer], None],
+    update: Callable[[DataFrame, Commit], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that calls ``update(rows, write)`` in one commit per micro-batch.
+    """Start a query that calls ``update(rows, commit)`` in one commit per micro-batch.
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped; without, it ends once it has
     caught up. Spark replays an interrupted batch under its old number, by which the store knows
     whether it is already in. The checkpoint lies inside the store, so the two stay together.
     """
 
-    def commit(rows: DataFrame, number: int) -> None:
+    def process(rows: DataFrame, number: int) -> None:
         if store.has(BATCH_NAME, number):
             # Stateful operators upstream save their state only if the batch is consumed.
             rows.count()
             return
-        with temporary_scratch(store.spark), store.commit(BATCH_NAME, number) as write:
-            update(rows, write)
+        with temporary_scratch(store.spark), store.commit(BATCH_NAME, number) as commit:
+            update(_over_all_cores(rows), commit)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
     with _defaults(stream.sparkSession, STATE_SETTINGS):
         return writer.option("checkpointLocation", f"{store.path}/checkpoint").start()
 
 
+def _over_all_cores(rows: DataFrame) -> DataFrame:
+    """A batch of one or two small files would otherwise be parsed by as many cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for the block; a query keeps those that it was started with."""

@@ -5,54 +5,54 @@ be delivered more than once. No job here has a watermark unless it is given one:
 not depend on the order of arrival, so no line can be too late.
 """
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from textmatrix.cluster.scratch import cached
+from textmatrix.cluster.scratch import cached, materialize
 from textmatrix.operators.grouping import earliest_by_key, latest_by_key, sum_by_key, top_k
 from textmatrix.operators.joins import attach
 from textmatrix.operators.ordering import by_frequency
 from textmatrix.operators.text.counts import tokenize, word_and_text_counts, word_counts
 from textmatrix.operators.text.lines import line_token_counts, lines_with_offsets, visible_files
-from textmatrix.sources.store import Store, Table, Writer
+from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
 from textmatrix.streaming.runner import maintain
 
 WINDOW = ["window_start", "channel"]
 
-WORD_COUNTS = Table(
-    "word_counts",
-    "word string, cnt long, n_lines long",
-    lambda rows: sum_by_key(rows, ["word"], "cnt", "n_lines"),
-)
+WORD_COUNTS = Table("word_counts", "word string, cnt long, n_lines long", ["word"], sum_by_key)
 HOURLY_COUNTS = Table(
     "hourly_counts",
     "hour_start timestamp, word string, cnt long",
-    lambda rows: sum_by_key(rows, ["hour_start", "word"], "cnt"),
+    ["hour_start", "word"],
+    sum_by_key,
 )
 SET_ASIDE = Table("set_aside", f"{SCHEMAS['feed_lines']}, reason string")
 SLIDE_COUNTS = Table(
     "slide_counts",
     "slide_start timestamp, channel string, word string, cnt long",
-    lambda rows: sum_by_key(rows, ["slide_start", "channel", "word"], "cnt"),
+    ["slide_start", "channel", "word"],
+    sum_by_key,
 )
 # Counts only grow, so a revised ranking has every place that the one before it had.
 TOP_WORDS = Table(
     "top_words",
     "window_start timestamp, channel string, pos int, word string, cnt long, revision long",
-    lambda rows: latest_by_key(rows, [*WINDOW, "pos"], ["revision"]),
+    [*WINDOW, "pos"],
+    partial(latest_by_key, order=["revision"]),
 )
 NEW_WORDS = Table(
     "new_words",
     "word string, line_id long, channel string, received_at timestamp",
-    lambda rows: earliest_by_key(rows, ["word"], ["received_at", "line_id"]),
+    ["word"],
+    partial(earliest_by_key, order=["received_at", "line_id"]),
 )
 OFFSET_TOTALS = Table(
-    "offset_totals",
-    "byte_offset long, n_files long, n_tokens long",
-    lambda rows: sum_by_key(rows, ["byte_offset"], "n_files", "n_tokens"),
+    "offset_totals", "byte_offset long, n_files long, n_tokens long", ["byte_offset"], sum_by_key
 )
 
 
@@ -75,8 +75,9 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def count_words(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``WORD_COUNTS``: each word's occurrences and the lines that hold it."""
 
-    def update(lines: DataFrame, write: Writer) -> None:
-        write(WORD_COUNTS, word_and_text_counts(lines, "line").toDF("word", "cnt", "n_lines"))
+    def update(lines: DataFrame, commit: Commit) -> None:
+        counts = word_and_text_counts(lines, "line").withColumnRenamed("n_texts", "n_lines")
+        commit.write(WORD_COUNTS, counts, merged=True)
 
     return maintain(first_deliveries(feed), store, update, interval)
 
@@ -91,13 +92,13 @@ def count_words_hourly(
     is_late = F.expr(f"received_at > written_at + INTERVAL '{max_delay}'")
     reason = F.when(F.isnull("written_at"), "undated").when(is_late, "late")
 
-    def update(lines: DataFrame, write: Writer) -> None:
+    def update(lines: DataFrame, commit: Commit) -> None:
         with cached(lines.withColumn("reason", reason)) as judged:
-            write(SET_ASIDE, judged.where("reason IS NOT NULL"))
+            commit.write(SET_ASIDE, judged.where("reason IS NOT NULL"))
             timely = judged.where("reason IS NULL").withColumn(
                 "hour_start", F.window("written_at", "1 hour").start
             )
-            write(HOURLY_COUNTS, word_counts(timely, "line", by=["hour_start"]))
+            commit.write(HOURLY_COUNTS, word_counts(timely, "line", by=["hour_start"]), merged=True)
 
     return maintain(first_deliveries(feed), store, update, interval)
 
@@ -116,19 +117,24 @@ def rank_words(
     just the windows that it touches, however old they are.
     """
 
-    def in_windows(counts: DataFrame) -> DataFrame:
-        return counts.withColumn("window_start", F.window("slide_start", length, slide).start)
+    window = F.window("slide_start", length, slide)
 
-    def update(lines: DataFrame, write: Writer) -> None:
+    def update(lines: DataFrame, commit: Commit) -> None:
         dated = lines.withColumn("slide_start", F.window("written_at", slide).start)
-        added = write(SLIDE_COUNTS, word_counts(dated, "line", by=["slide_start", "channel"]))
-        counts = in_windows(added)
-        if revision := store.version():
-            touched = counts.select(*WINDOW).distinct()
-            earlier = attach(in_windows(store.read(SLIDE_COUNTS)), touched, WINDOW, "semi")
-            counts = counts.unionByName(earlier)
-        top = top_k(sum_by_key(counts, [*WINDOW, "word"], "cnt"), k, WINDOW, by_frequency())
-        write(TOP_WORDS, top.selectExpr("*", f"{revision}L AS revision"))
+        counts = word_counts(dated, "line", by=["slide_start", "channel"])
+        added = commit.write(SLIDE_COUNTS, counts, merged=True).select("slide_start", "channel")
+        touched = materialize(added.distinct().select(window, "channel").distinct())
+        first, last = touched.selectExpr(
+            "unix_micros(min(window.start))", "unix_micros(max(window.end))"
+        ).first()
+        # This range reaches the scan, so the counts of other periods are not merged at all.
+        span = F.col("slide_start").between(*(F.timestamp_micros(F.lit(t)) for t in (first, last)))
+        slides = commit.read(SLIDE_COUNTS).where(span).select(window, "channel", "word", "cnt")
+        revised = attach(slides, touched, ["window", "channel"], "semi").selectExpr(
+            "window.start AS window_start", "channel", "word", "cnt"
+        )
+        top = top_k(sum_by_key(revised, [*WINDOW, "word"]), k, WINDOW, by_frequency())
+        commit.write(TOP_WORDS, top.selectExpr("*", f"{commit.version}L AS revision"), merged=True)
 
     return maintain(first_deliveries(feed.where("written_at IS NOT NULL")), store, update, interval)
 
@@ -141,10 +147,10 @@ def report_new_words(
     Taking the earliest line is unaffected by copies, so this job needs no state.
     """
 
-    def update(lines: DataFrame, write: Writer) -> None:
+    def update(lines: DataFrame, commit: Commit) -> None:
         sightings = tokenize(lines, "line", keep=["line_id", "channel", "received_at"]).drop("pos")
         unknown = NEW_WORDS.merge(sightings).join(known.select("word").distinct(), "word", "anti")
-        write(NEW_WORDS, unknown)
+        commit.write(NEW_WORDS, unknown, merged=True)
 
     return maintain(feed, store, update, interval)
 
@@ -154,8 +160,8 @@ def count_tokens_per_offset(
 ) -> StreamingQuery:
     """Keep ``OFFSET_TOTALS`` over a stream of whole files ``(file_name, body)``."""
 
-    def update(lines: DataFrame, write: Writer) -> None:
-        write(OFFSET_TOTALS, lines.selectExpr("byte_offset", "1L AS n_files", "n_tokens"))
+    def update(batch: DataFrame, commit: Commit) -> None:
+        lines = line_token_counts(lines_with_offsets(visible_files(batch), "body"))
+        commit.write(OFFSET_TOTALS, lines.selectExpr("byte_offset", "1L AS n_files", "n_tokens"))
 
-    counted = line_token_counts(lines_with_offsets(visible_files(files), "body"))
-    return maintain(counted, store, update, interval)
+    return maintain(files, store, update, interval)
