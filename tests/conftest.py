@@ -11,9 +11,13 @@ from textmatrix.operators.matrix import vectors
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# Short jobs on a few rows run best on a JVM that compiles quickly rather than well.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def session(tmp_path_factory):
+    os.environ.setdefault("JDK_JAVA_OPTIONS", QUICK_JVM)
     settings = {
         **DEFAULTS,
         "spark.sql.shuffle.partitions": "8",

@@ -53,12 +53,14 @@ def test_a_writer_that_was_overtaken_is_refused(spark, store):
 
 
 def test_many_batches_are_folded_into_few_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     for batch in range(5):
         stored_counts.merge_texts(store, str(batch), texts(spark, f"a w{batch % 2}"))
     table = store.read(COUNTS)
     assert rows(table) == [("a", 5), ("w0", 3), ("w1", 2)]
-    assert len({file.rpartition("/")[0] for file in table.inputFiles()}) == 2
+    in_use = {file.removeprefix("file://").rpartition("/")[0] for file in table.inputFiles()}
+    unused = store.unused_folders(COUNTS)
+    assert len(in_use) == len(unused) == 3 and in_use.isdisjoint(unused)
 
 
 def test_a_large_table_is_not_shuffled_for_a_few_changes(spark, store):

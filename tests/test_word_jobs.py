@@ -6,6 +6,7 @@ import pytest
 
 from tests.brute_force import output_lines, part_files, write_files
 from tests.comparison import rows
+from textmatrix.functions.text import PASSAGE_LENGTH
 from textmatrix.jobs import word_counts, word_index
 from textmatrix.sources.text_files import read_lines_with_offsets
 
@@ -35,6 +36,15 @@ def test_word_count_is_in_byte_order(spark, as_if_large, corpus, out):
     assert output_lines(out) == ["Z\t1", "a\t1", "b\t2", "c\t3", "d\t4", "e\t5"]
 
 
+def test_one_very_long_line_is_counted_whole(spark, tmp_path, out):
+    long_word = "😀" * (PASSAGE_LENGTH + 5)
+    folder = write_files(tmp_path / "in", {"a": "abc é " * 150_000 + long_word + " abc"})
+    word_counts.word_count(spark, folder, str(out))
+    assert output_lines(out) == ["abc\t150001", "é\t150000", f"{long_word}\t1"]
+    word_counts.tokens_per_offset(spark, folder, str(tmp_path / "offsets"))
+    assert output_lines(tmp_path / "offsets") == ["0\t300002"]
+
+
 def test_inverted_counts_stay_in_word_order(spark, corpus, out):
     word_counts.word_count_inverted(spark, corpus, str(out))
     assert output_lines(out) == ["1\tZ", "1\ta", "2\tb", "3\tc", "4\td", "5\te"]

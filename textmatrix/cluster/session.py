@@ -10,6 +10,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops repeat the same stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 WORD = r"[^ \t\n\r\f]+"
 # A line with its terminator (CRLF, CR or LF), or a non-empty remainder.
 LINE = r"[^\r\n]*+(?:\r\n|\r|\n)|[^\r\n]++"
+# Very long texts are split into words a passage at a time. A passage ends where a word does.
+PASSAGE_LENGTH = 1 << 18
+PASSAGE = rf"(?s).{{1,{PASSAGE_LENGTH}}}+(?:{WORD})?"
 # Everything from a token's first to its last character that is not punctuation.
 UNPUNCTUATED = r"(?s)\A\p{P}*+(.*\P{P})"
 BYTE_ORDER_MARK = "\ufeff"
@@ -17,6 +20,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def passages(text: str) -> Column:
+    """A text cut between words into pieces whose arrays of words take little memory."""
+    is_long = F.octet_length(text) > PASSAGE_LENGTH
+    return F.when(is_long, F.regexp_extract_all(text, F.lit(PASSAGE), 0)).otherwise(F.array(text))
+
+
 def count_words(text: Column | str) -> Column:
     """The number of words in a text."""
     return F.regexp_count(text, F.lit(WORD)).cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.operators.grouping import latest_by_key, sum_by_key
-from textmatrix.operators.text.counts import tokenize, word_counts
+from textmatrix.operators.text.counts import occurrences, word_counts
 from textmatrix.operators.text.lines import visible_files
 from textmatrix.sources.store import Store, Table
 from textmatrix.sources.tables import SCHEMAS
@@ -67,4 +67,4 @@ def apply_file_changes(store: Store, batch: str, files: DataFrame, changes: Data
         signed = before.selectExpr("file_name", "body", "-1L AS cnt").union(
             after.selectExpr("file_name", "body", "1L")
         )
-        commit.write(COUNTS, tokenize(visible_files(signed), keep=["cnt"]))
+        commit.write(COUNTS, occurrences(visible_files(signed), keep=["cnt"]))

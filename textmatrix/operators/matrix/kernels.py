@@ -187,5 +187,6 @@ def _add_ones(sums: np.ndarray, count: int) -> None:
     if sums.dtype == np.float64:
         sums += count
         return
-    for _ in range(count):
+    # Any 32-bit float stops growing by ones long before this many.
+    for _ in range(min(count, 2**26)):
         sums += 1

@@ -7,7 +7,7 @@ output cell. Cells travel packed in blocks, and NumPy multiplies the blocks wher
 Rows carry their pair's geometry ``(pair_id, m, n, p, h, w)`` from stage to stage.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -80,7 +80,7 @@ def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STA
         "double(v) AS v",
     )
     blocks = cells.mapInArrow(
-        partial(kernels.pack_blocks, arithmetic=arithmetic), f"pair_id long, {_BLOCK_SCHEMA}"
+        _task(kernels.pack_blocks, arithmetic), f"pair_id long, {_BLOCK_SCHEMA}"
     )
     return attach(blocks, shapes.select(*GEOMETRY), ["pair_id"])
 
@@ -91,7 +91,7 @@ def gather_blocks(blocks: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataF
         blocks.repartition(*BLOCK)
         .sortWithinPartitions(*BLOCK)
         .mapInArrow(
-            partial(kernels.merge_blocks, arithmetic=arithmetic),
+            _task(kernels.merge_blocks, arithmetic),
             f"{_longs(GEOMETRY)}, {_BLOCK_SCHEMA}",
         )
     )
@@ -113,28 +113,19 @@ def multiply_tiles(
     ``wanted`` appear even if no block reaches them. Without ``wanted``, a further array
     ``reached`` tells which cells have a term.
     """
-    width = shuffle_width(blocks.sparkSession)
     # A rounded sum depends on its order, so single precision keeps each tile in one lane.
     lanes = 1 if arithmetic.single_precision else MAX_LANES
     arrays = "cells array<double>, reached array<boolean>"
-    partials = (
-        blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {lanes}"))
-        .repartition(width, *TILE_KEY, "lane")
-        .sortWithinPartitions(*TILE_KEY, "lane", "slab")
-        .mapInArrow(
-            partial(kernels.multiply_blocks, arithmetic=arithmetic),
-            f"{_longs(TILE)}, covered long, {arrays}",
-        )
+    in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {lanes}"))
+    partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
+        _task(kernels.multiply_blocks, arithmetic),
+        f"{_longs(TILE)}, covered long, {arrays}",
     )
     if wanted is not None:
         partials = partials.union(wanted.selectExpr(*TILE, "0L", "array()", "array()"))
-    tiles = (
-        partials.repartition(width, *TILE_KEY)
-        .sortWithinPartitions(*TILE_KEY)
-        .mapInArrow(
-            partial(kernels.add_partial_tiles, arithmetic=arithmetic),
-            f"{_longs(TILE)}, height long, width long, {arrays}",
-        )
+    tiles = _deal_out(partials).mapInArrow(
+        _task(kernels.add_partial_tiles, arithmetic),
+        f"{_longs(TILE)}, height long, width long, {arrays}",
     )
     return tiles if wanted is None else tiles.drop("reached")
 
@@ -185,6 +176,25 @@ def tile_loads(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     return sum_by_key(loads.toDF(*TILE_KEY, *measures), TILE_KEY, *measures)
 
 
+def _task(kernel: Callable, arithmetic: Arithmetic) -> Callable:
+    """A kernel with its arithmetic, under the name that query plans will show."""
+    task = partial(kernel, arithmetic=arithmetic)
+    task.__name__ = kernel.__name__
+    return task
+
+
+def _deal_out(rows: DataFrame, lane: str = "0", order: Sequence[str] = ()) -> DataFrame:
+    """Shuffle and sort rows by tile.
+
+    A pair's tiles and lanes go to consecutive partitions. Hashing them would leave some tasks
+    with several of these large pieces of work and others with none.
+    """
+    width = shuffle_width(rows.sparkSession)
+    piece = f"({lane} * ceil(m / h) + tile_row) * ceil(p / w) + tile_col"
+    partition = F.expr(f"int(pmod(hash(pair_id) + {piece}, {width}))")
+    return rows.repartitionById(width, partition).sortWithinPartitions(*TILE_KEY, *order)
+
+
 def _copy_to_tiles(bands: DataFrame) -> DataFrame:
     """Send each row of A's band along its tile row and each of B's down its tile column."""
     copied = bands.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
-from textmatrix.functions.text import fold, words
+from textmatrix.functions.text import fold, passages, words
 from textmatrix.operators.grouping import grand_total, sum_by_key
 from textmatrix.operators.joins import attach
 
@@ -17,9 +17,15 @@ def tokenize(df: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> Dat
     return tokens.withColumn("pos", F.expr("pos + 1L"))
 
 
+def occurrences(df: DataFrame, text: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """``tokenize`` without the places, which lets it take a huge text one passage at a time."""
+    cut = df.select(*keep, F.explode(passages(text)).alias("_passage"))
+    return cut.select(*keep, F.explode(words("_passage")).alias("word"))
+
+
 def word_counts(df: DataFrame, text: str = "text", by: Sequence[str] = ()) -> DataFrame:
     """``(*by, word, cnt)``. Tasks count their own words first, so common words shuffle little."""
-    return tokenize(df, text, by).groupBy(*by, "word").agg(F.count("*").alias("cnt"))
+    return occurrences(df, text, by).groupBy(*by, "word").agg(F.count("*").alias("cnt"))
 
 
 def word_and_text_counts(df: DataFrame, text: str = "text", by: Sequence[str] = ()) -> DataFrame:

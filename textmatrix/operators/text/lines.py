@@ -10,6 +10,7 @@ from textmatrix.functions.text import (
     BYTE_ORDER_MARK,
     count_words,
     is_hidden,
+    passages,
     terminated_lines,
     without_byte_order_mark,
     words,
@@ -61,7 +62,8 @@ def line_token_counts(lines: DataFrame) -> DataFrame:
 
 def tokens_per_offset(lines: DataFrame) -> DataFrame:
     """``(byte_offset, n_tokens)``: the words of all lines that start there, in whatever file."""
-    return sum_by_key(line_token_counts(lines), ["byte_offset"], "n_tokens")
+    pieces = lines.select("byte_offset", F.explode(passages("line")).alias("line"))
+    return sum_by_key(line_token_counts(pieces), ["byte_offset"], "n_tokens")
 
 
 def file_statistics(files: DataFrame) -> DataFrame:

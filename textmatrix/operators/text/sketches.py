@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from textmatrix.functions.text import count_words, terminated_lines
 from textmatrix.operators.joins import attach
-from textmatrix.operators.text.counts import tokenize
+from textmatrix.operators.text.counts import occurrences
 from textmatrix.operators.text.vocabulary import in_scopes
 
 # 2^14 HyperLogLog registers take 16 KiB and give a standard error of 0.8%.
@@ -23,7 +23,7 @@ MERGE_GROUPS = 256
 def vocabulary_sketches(files: DataFrame) -> DataFrame:
     """``(folder, n_tokens, sketch)``: one HyperLogLog summary of the words of each folder."""
     return (
-        tokenize(files, keep=["folder"])
+        occurrences(files, keep=["folder"])
         .groupBy("folder")
         .agg(
             F.count("*").alias("n_tokens"), F.hll_sketch_agg("word", REGISTER_BITS).alias("sketch")
@@ -49,7 +49,7 @@ def heavy_words(df: DataFrame, share: float = 0.001, text: str = "text") -> Data
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
     partial = (
-        tokenize(df, text)
+        occurrences(df, text)
         .groupBy(F.spark_partition_id() % MERGE_GROUPS)
         .agg(
             F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"),
@@ -77,7 +77,7 @@ def _counters() -> Column:
 
 def count_summary(df: DataFrame, text: str = "text") -> DataFrame:
     """``(counter, cnt)``: a count-min summary, whose size the vocabulary does not affect."""
-    counters = tokenize(df, text).select(_counters())
+    counters = occurrences(df, text).select(_counters())
     return counters.groupBy("counter").agg(F.count("*").alias("cnt"))
 
 

@@ -63,7 +63,7 @@ grids AS (
     SELECT *, (m - 1) // grid_k + 1 AS h, (p - 1) // grid_l + 1 AS w
     FROM shapes WHERE grid_k > 0 AND grid_l > 0),
 parsed AS (
-    SELECT pair_id,
+    SELECT pair_id, line,
            coalesce(f[1] IN ('0', '1'), false) AS tagged,
            try_cast(f[1] AS INT) AS tag,
            try_cast(f[2] AS BIGINT) AS i,
@@ -74,7 +74,7 @@ parsed AS (
                AND regexp_full_match(f[4], ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
                AND isfinite(v), false) AS sound,
            coalesce(i < if(tag = 0, m, n) AND j < if(tag = 0, n, p), false) AS inside
-    FROM (SELECT pair_id, string_split(line, ',') AS f FROM matrix_lines)
+    FROM (SELECT *, string_split(line, ',') AS f FROM matrix_lines)
     LEFT JOIN shapes USING (pair_id)),
 accepted AS (SELECT pair_id, tag, i, j, v FROM parsed WHERE sound AND inside),
 spoilt AS (SELECT DISTINCT pair_id FROM parsed WHERE tagged AND NOT (sound AND inside)),

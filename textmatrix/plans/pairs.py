@@ -8,7 +8,7 @@ from textmatrix.operators.matrix import checksums, products, tiles
 from textmatrix.operators.matrix.cells import as_pair
 from textmatrix.operators.matrix.generation import generate_pairs
 from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic
-from textmatrix.operators.matrix.validation import audit_lines
+from textmatrix.operators.matrix.validation import assess_runs, audit_lines
 from textmatrix.plans import inputs
 from textmatrix.sources.matrix_files import read_matrix_text, write_matrix_text
 from textmatrix.sources.store import Store
@@ -47,6 +47,18 @@ def matmul_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     return _multiply(spark, data_dir, arithmetic=Arithmetic(single_precision=True))
 
 
+def matmul_missing_as_one_float32(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``matmul`` with both departures at once, for results that were computed with both."""
+    both = Arithmetic(missing_as_one=True, single_precision=True)
+    return _multiply(spark, data_dir, arithmetic=both)
+
+
+def matmul_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that ``matmul_tiled`` refuses, each with the reason and a line to look at."""
+    runs = assess_runs(*inputs.lines_and_pairs(spark, data_dir), with_grid=True)
+    return runs.where("reason IS NOT NULL").select("pair_id", "reason", "n_bad_lines", "example")
+
+
 def generate_matrix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random dense operands for each declared shape, written as input for ``matmul``."""
     output = scratch_path(spark, "generated_pairs")

@@ -24,6 +24,36 @@ SELECT pair_id, i, j,
        list_reduce(list(av::FLOAT * bv::FLOAT ORDER BY t), lambda total, term: total + term) AS v
 FROM terms ANTI JOIN spoilt USING (pair_id) GROUP BY pair_id, i, j"""
 
+MATMUL_MISSING_AS_ONE_FLOAT32 = f"""WITH {PAIRS},
+factors AS (
+    SELECT pair_id, tag, if(tag = 0, i, j) AS idx, if(tag = 0, j, i) AS t, product(v)::FLOAT AS v
+    FROM accepted GROUP BY ALL),
+slots AS (
+    SELECT pair_id, i, j, unnest(range(n)) AS t
+    FROM positions JOIN shapes USING (pair_id) ANTI JOIN spoilt USING (pair_id)
+    WHERE (pair_id, i) IN (SELECT (pair_id, idx) FROM factors WHERE tag = 0)
+       OR (pair_id, j) IN (SELECT (pair_id, idx) FROM factors WHERE tag = 1))
+SELECT s.pair_id, i, j,
+       list_reduce(list(coalesce(a.v, 1) * coalesce(b.v, 1) ORDER BY s.t),
+                   lambda total, term: total + term) AS v
+FROM slots s
+LEFT JOIN factors a ON a.tag = 0 AND a.pair_id = s.pair_id AND a.idx = i AND a.t = s.t
+LEFT JOIN factors b ON b.tag = 1 AND b.pair_id = s.pair_id AND b.idx = j AND b.t = s.t
+GROUP BY s.pair_id, i, j"""
+
+MATMUL_FAILURES = f"""WITH {PAIRS}
+SELECT pair_id,
+       CASE WHEN pair_id NOT IN (SELECT pair_id FROM shapes) THEN 'bad_shape'
+            WHEN pair_id NOT IN (SELECT pair_id FROM grids) THEN 'bad_grid'
+            ELSE arg_min(if(sound, 'outside', 'malformed'), line) END AS reason,
+       count(line) AS n_bad_lines, min(line) AS example
+FROM matrix_pairs
+LEFT JOIN (
+    SELECT * FROM parsed
+    WHERE tagged AND (NOT sound OR NOT inside AND pair_id IN (SELECT pair_id FROM shapes)))
+USING (pair_id)
+GROUP BY pair_id HAVING reason IS NOT NULL"""
+
 READ_MATRIX_CELLS = f"WITH {PAIRS} SELECT * FROM accepted"
 
 AUDIT_MATRIX_INPUT = f"""WITH {PAIRS},

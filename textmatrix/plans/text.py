@@ -77,7 +77,7 @@ def word_count_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which words are new, gone, rising or falling since the saved counts."""
     saved = counts.usable_records(read_table(spark, data_dir, "saved_counts"))
-    current = counts.tokenize(inputs.corpus(spark, data_dir)).selectExpr("word", "1L AS cnt")
+    current = counts.occurrences(inputs.corpus(spark, data_dir)).selectExpr("word", "1L AS cnt")
     return counts.compare_counts(saved, current)
 
 

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmatrix.cluster import filesystem
-from textmatrix.cluster.partitioning import fits_broadcast
+from textmatrix.cluster.partitioning import fits_broadcast, stored_bytes
 from textmatrix.cluster.scratch import local_table, write_table
 
-# A table with more folders than this is rewritten as one, which bounds the cost of a read.
+# A table with more folders than this is compacted, which bounds the cost of a read.
 MAX_FOLDERS = 16
 
 
@@ -55,9 +55,7 @@ class Commit:
         """Add rows to a table and return them as stored. ``merged`` says their keys are unique."""
         folders = self._folders.setdefault(table.name, [])
         if table.key and len(folders) >= MAX_FOLDERS:
-            whole = self.read(table)
-            folders.clear()
-            self.write(table, whole, merged=True)
+            self._compact(table, folders)
         folder = f"{table.name}/{uuid.uuid4().hex}"
         written = write_table(rows if merged else table.merge(rows), f"{self._store.path}/{folder}")
         folders.append(folder)
@@ -67,6 +65,14 @@ class Commit:
         """A table including what this commit has written to it so far."""
         return _read_folders(self._store, table, self._folders.get(table.name, []))
 
+    def _compact(self, table: Table, folders: list[str]) -> None:
+        """Rewrite the later folders as one, and the first with them once they outweigh it."""
+        first, *later = (stored_bytes(_read_folders(self._store, table, [f])) for f in folders)
+        kept = 1 if first > sum(later) else 0
+        rows = _read_folders(self._store, table, folders[kept:])
+        del folders[kept:]
+        self.write(table, rows, merged=True)
+
 
 class Store:
     """A folder of tables that change together."""
@@ -97,10 +103,19 @@ class Store:
         return _read_folders(self, table, self._folders(table, version))
 
     def read_since(self, table: Table, version: int) -> DataFrame:
-        """The rows written after commit number ``version``; all, if the table was rewritten."""
+        """The rows written after commit number ``version``; after a compaction, more."""
         earlier = set(self._folders(table, version))
         return _read_folders(self, table, [f for f in self._folders(table) if f not in earlier])
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders that only earlier versions or failed commits have, for a cleanup job.
+
+        List them while no writer is running.
+        """
+        names = filesystem.list_names(self.spark, f"{self.path}/{table.name}")
+        unused = {f"{table.name}/{name}" for name in names} - set(self._folders(table))
+        return sorted(f"{self.path}/{folder}" for folder in unused)
+
     @contextmanager
     def commit(self, batch: str, number: int = 0) -> Iterator[Commit]:
         """Yield a ``Commit``, whose writes become visible together when the block ends."""

@@ -16,7 +16,7 @@ from textmatrix.cluster.scratch import cached, materialize
 from textmatrix.operators.grouping import earliest_by_key, latest_by_key, sum_by_key, top_k
 from textmatrix.operators.joins import attach
 from textmatrix.operators.ordering import by_frequency
-from textmatrix.operators.text.counts import tokenize, word_and_text_counts, word_counts
+from textmatrix.operators.text.counts import occurrences, word_and_text_counts, word_counts
 from textmatrix.operators.text.lines import line_token_counts, lines_with_offsets, visible_files
 from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
@@ -148,7 +148,7 @@ def report_new_words(
     """
 
     def update(lines: DataFrame, commit: Commit) -> None:
-        sightings = tokenize(lines, "line", keep=["line_id", "channel", "received_at"]).drop("pos")
+        sightings = occurrences(lines, "line", keep=["line_id", "channel", "received_at"])
         unknown = NEW_WORDS.merge(sightings).join(known.select("word").distinct(), "word", "anti")
         commit.write(NEW_WORDS, unknown, merged=True)
 
