@@ -57,6 +57,11 @@ def test_balanced_join_spreads_a_key_that_is_hot_on_either_side(
         assert largest_share(joined) < 0.2
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="bigint and int"):
+        joins.attach(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_rows_are_numbered_and_summed_across_files(spark, as_if_large):
     df = spark.range(1000).selectExpr("id * 7 % 1000 AS x")
     with settings(spark, {"spark.sql.files.maxRecordsPerFile": "100"}):

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from textmatrix.cluster.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ROW_GROUP_VALUES = 1 << 22
 
 _RUN_FOLDER = f"textmatrix-{uuid.uuid4().hex}"
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -75,15 +76,23 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return a DataFrame that reads it."""
-    df.write.parquet(path)
+def write_table(df: DataFrame, path: str, row_values: int | None = None) -> DataFrame:
+    """Write a new Parquet table and return a DataFrame that reads it.
+
+    For rows with long arrays, ``row_values`` is their greatest length. Row groups are then kept
+    short, because a reader unpacks thousands of rows at once however well they were compressed.
+    """
+    writer = df.write
+    if row_values:
+        rows = max(1, ROW_GROUP_VALUES // row_values)
+        writer = writer.option("parquet.block.row.count.limit", rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, row_values: int | None = None) -> DataFrame:
     """Compute ``df`` now and return a DataFrame that reads the stored rows."""
-    return write_table(df, scratch_path(df.sparkSession, "table"))
+    return write_table(df, scratch_path(df.sparkSession, "table"), row_values)
 
 
 def stored(df: DataFrame) -> DataFrame:

@@ -19,6 +19,16 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def as_bytes(arrays: pa.ListArray) -> pa.BinaryArray:
+    """Each array of numbers as its raw bytes, which ``numpy.frombuffer`` reads back.
+
+    The JVM moves a byte string with one copy, but an array element by element.
+    """
+    numbers, offsets = arrays.flatten().to_numpy(), arrays.offsets.to_numpy()
+    buffers = [None, pa.py_buffer((offsets - offsets[0]) * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(arrays), buffers)
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
     """Gather consecutive batches until they hold at least ``n_rows`` rows."""
     pending, size = [], 0
@@ -47,13 +57,13 @@ def _python_values(column: pa.Array) -> list:
     return [flat[start:end] for start, end in zip(offsets, offsets[1:])]
 
 
-def to_batches(rows: Iterable[dict], max_values: int = 1 << 20) -> Iterator[pa.RecordBatch]:
-    """The reverse of ``iter_rows``. A batch ends once its arrays hold ``max_values`` values."""
+def to_batches(rows: Iterable[dict], max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The reverse of ``iter_rows``. A batch ends once it holds ``max_bytes``."""
     pending, size = [], 0
     for row in rows:
         pending.append(row)
-        size += sum(getattr(value, "size", 1) for value in row.values())
-        if size >= max_values:
+        size += sum(len(x) if type(x) is bytes else getattr(x, "nbytes", 8) for x in row.values())
+        if size >= max_bytes:
             yield pa.RecordBatch.from_pylist(pending)
             pending, size = [], 0
     if pending:

@@ -11,21 +11,25 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 CELL_LINE = rf"\A[01],[0-9]++,[0-9]++, *+{DECIMAL} *+(?:,|\z)"
 
 
-def parse_cell(line: str) -> Column:
-    """A struct ``(tag, i, j, v, readable)`` for a column of lines.
+def is_cell_line(line: str) -> Column:
+    """Whether a line has the form of a cell."""
+    return F.col(line).rlike(CELL_LINE)
+
+
+def cell_fields(line: str) -> list[Column]:
+    """The columns ``tag, i, j, v`` of a column of lines.
 
     ``tag`` is null unless the first field is exactly ``0`` or ``1``. The numbers mean something
-    only where ``readable`` is true; there, a null index is one that exceeds 64 bits.
+    only where ``is_cell_line`` holds; there, a null index is one that exceeds 64 bits.
     """
 
     def field(place: int) -> Column:
         return F.substring_index(F.substring_index(line, ",", place), ",", -1)
 
     tag = F.substring_index(line, ",", 1)
-    return F.struct(
+    return [
         F.when(tag == str(TAG_A), TAG_A).when(tag == str(TAG_B), TAG_B).alias("tag"),
         field(2).try_cast("long").alias("i"),
         field(3).try_cast("long").alias("j"),
         field(4).try_cast("double").alias("v"),
-        F.col(line).rlike(CELL_LINE).alias("readable"),
-    )
+    ]

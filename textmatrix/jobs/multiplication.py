@@ -106,7 +106,7 @@ def single_pair(spark: SparkSession, m: int, n: int, p: int, grid: Grid | None =
 
 def _product(lines: DataFrame, runs: DataFrame, tiled: bool, arithmetic: Arithmetic) -> DataFrame:
     """Parsing the lines a second time costs less than storing the cells after the first."""
-    cells = validation.accepted_cells(lines, runs.select(*products.SHAPE, "grid_k", "grid_l"))
+    cells = validation.trusted_cells(lines, runs.select(*products.SHAPE, "grid_k", "grid_l"))
     if tiled:
         return products.multiply_dense(cells, runs, arithmetic, use_grid=True)
     return products.multiply(cells, arithmetic, fills=runs)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
 from textmatrix.cluster.scratch import materialize, write_table
-from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import tiles
+from textmatrix.operators.matrix.kernels import SLAB
 from textmatrix.operators.matrix.tiles import TILE_KEY
 from textmatrix.sources.store import Store, Table
 
@@ -37,21 +37,25 @@ def compute_missing_tiles(
     shapes = tiles.with_grid_tiles(pairs)
     wanted = tiles.list_tiles(shapes)
     missing = materialize(wanted.join(store.read(TILES).select(*TILE_KEY), TILE_KEY, "anti"))
-    n_missing, work = missing.selectExpr("count(*)", "sum(double(h) * w * n)").first()
+    n_missing, work, tile_cells, block_cells = missing.selectExpr(
+        "count(*)", "sum(double(h) * w * n)", "max(h * w)", f"max(greatest(h, w)) * {SLAB}"
+    ).first()
     if not n_missing:
         return
     if commits is None:
         cores = store.spark.sparkContext.defaultParallelism
         commits = min(n_missing, 1 + int(work / cores / MULTIPLICATIONS_PER_CORE_AND_COMMIT))
     blocks = tiles.pack_bands(bands, shapes)
-    paired = tiles.pair_bands(materialize(tiles.gather_blocks(blocks)) if commits > 1 else blocks)
+    if commits > 1:
+        blocks = materialize(tiles.gather_blocks(blocks), row_values=block_cells)
+    paired = tiles.pair_bands(blocks)
     if store.version():
-        paired = attach(paired, missing.select(*TILE_KEY), TILE_KEY, "semi")
+        paired = paired.join(missing.select(*TILE_KEY), TILE_KEY, "semi")
     for portion in range(commits):
         is_due = F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion
         finished = tiles.multiply_tiles(paired.where(is_due), wanted=missing.where(is_due))
         with store.commit("tiles", store.version()) as commit:
-            commit.write(TILES, finished)
+            commit.write(TILES, finished, row_values=tile_cells)
 
 
 def stored_product(store: Store) -> DataFrame:

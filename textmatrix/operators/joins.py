@@ -87,10 +87,14 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     sides = left.select(F.xxhash64(*on), F.lit(True)).union(
         right.select(F.xxhash64(*on), F.lit(False))
     )
+    # A key without any match still has to be shuffled, so an empty side counts as one row.
     sizes = (
         sides.toDF("key", "is_left")
         .groupBy("key")
-        .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
+        .agg(
+            F.expr("greatest(count_if(is_left), 1) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
+        )
     )
     hot = _heaviest(sizes.withColumn("load", F.expr("double(n_left) * n_right")))
     if fits_broadcast(right) and all(row.n_right <= MAX_BROADCAST_MATCHES for row in hot):

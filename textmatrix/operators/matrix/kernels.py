@@ -1,7 +1,8 @@
 """The NumPy steps that run inside the tasks of a tiled product.
 
 Spark routes, shuffles and sorts; each step here streams through its sorted rows and holds one
-output tile and two operand blocks at a time, however long the inner dimension is.
+output tile and two operand blocks at a time, however long the inner dimension is. Between the
+steps, arrays travel as raw bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.functions.arrow import in_chunks, iter_rows, to_batches
+from textmatrix.functions.arrow import as_bytes, in_chunks, iter_rows, to_batches
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
@@ -48,7 +49,10 @@ def pack_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordB
         merged = cells.group_by([*BLOCK, "place"], use_threads=False).aggregate([("v", merge)])
         lists = [("place", "list"), (f"v_{merge}", "list")]
         packed = merged.group_by(BLOCK, use_threads=False).aggregate(lists)
-        yield from packed.rename_columns([*BLOCK, "places", "values"]).to_batches()
+        for batch in packed.to_batches():
+            *key, places, values = batch.columns
+            columns = [*key, as_bytes(places), as_bytes(values)]
+            yield pa.record_batch(columns, names=[*BLOCK, "places", "values"])
 
 
 def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
@@ -58,7 +62,8 @@ def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.Record
         size = max(block["h"], block["w"]) * min(SLAB, block["n"])
         values, present = _scatter(parts, {block["tag"]: size}, arithmetic)[block["tag"]]
         places = np.flatnonzero(present).astype(np.int32)
-        return {**block, "tag": np.int32(block["tag"]), "places": places, "values": values[places]}
+        content = {"places": places.tobytes(), "values": values[places].tobytes()}
+        return {**block, "tag": np.int32(block["tag"]), **content}
 
     names = [*GEOMETRY, *BLOCK[1:]]
     runs = groupby(iter_rows(batches), itemgetter(*names))
@@ -117,8 +122,7 @@ def _partial_tile(tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic) ->
         with np.errstate(over="ignore", invalid="ignore"):
             _add_slab(sums, reached, depth, parts, arithmetic)
         covered += depth
-    cells = sums.ravel().astype(np.float64, copy=False)
-    return {**tile, "covered": covered, "cells": cells, "reached": reached.ravel()}
+    return {**tile, "covered": covered, "sums": sums.tobytes(), "reached": reached.tobytes()}
 
 
 def _scatter(
@@ -132,8 +136,9 @@ def _scatter(
     }
     for part in parts:
         values, present = blocks[part["tag"]]
-        merge.at(values, part["places"], part["values"])
-        present[part["places"]] = True
+        places = np.frombuffer(part["places"], np.int32)
+        merge.at(values, places, np.frombuffer(part["values"], np.float64))
+        present[places] = True
     return blocks
 
 
@@ -172,8 +177,8 @@ def _finished_tile(tile: dict, partials: Iterable[dict], arithmetic: Arithmetic)
     covered = 0
     for partial in partials:
         if partial["covered"]:
-            sums += partial["cells"].reshape(sums.shape)
-            reached |= partial["reached"].reshape(sums.shape)
+            sums += np.frombuffer(partial["sums"], sums.dtype).reshape(sums.shape)
+            reached |= np.frombuffer(partial["reached"], bool).reshape(sums.shape)
             covered += partial["covered"]
     if arithmetic.missing_as_one:
         _add_ones(sums, tile["n"] - covered)

@@ -13,12 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.partitioning import shuffle_width
-from textmatrix.cluster.scratch import materialize
+from textmatrix.cluster.partitioning import fits_broadcast, shuffle_width
+from textmatrix.cluster.scratch import materialize, stored
 from textmatrix.functions.matrix_text import TAG_A
 from textmatrix.functions.numeric import ceil_div
 from textmatrix.operators.grouping import sum_by_key
-from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import kernels
 from textmatrix.operators.matrix.cells import inner_index, split_operands
 from textmatrix.operators.matrix.kernels import BLOCK, GEOMETRY, SLAB, STANDARD, TILE, Arithmetic
@@ -32,7 +31,7 @@ MAX_LANES = 1024
 
 TILE_KEY = ["pair_id", "tile_row", "tile_col"]
 BAND_CELL = [*GEOMETRY, "tag", "band", "local_idx", "t"]
-_BLOCK_SCHEMA = "tag int, band long, slab long, places array<int>, values array<double>"
+_BLOCK_SCHEMA = "tag int, band long, slab long, places binary, values binary"
 
 
 def with_grid_tiles(df: DataFrame) -> DataFrame:
@@ -82,7 +81,10 @@ def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STA
     blocks = cells.mapInArrow(
         _task(kernels.pack_blocks, arithmetic), f"pair_id long, {_BLOCK_SCHEMA}"
     )
-    return attach(blocks, shapes.select(*GEOMETRY), ["pair_id"])
+    # Beyond a broadcast, adaptive execution splits a large pair, whose bytes measure its work.
+    geometry = stored(shapes.select(*GEOMETRY))
+    strategy = "broadcast" if fits_broadcast(geometry) else "merge"
+    return blocks.join(geometry.hint(strategy), "pair_id")
 
 
 def gather_blocks(blocks: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
@@ -115,17 +117,16 @@ def multiply_tiles(
     """
     # A rounded sum depends on its order, so single precision keeps each tile in one lane.
     lanes = 1 if arithmetic.single_precision else MAX_LANES
-    arrays = "cells array<double>, reached array<boolean>"
     in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {lanes}"))
     partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
         _task(kernels.multiply_blocks, arithmetic),
-        f"{_longs(TILE)}, covered long, {arrays}",
+        f"{_longs(TILE)}, covered long, sums binary, reached binary",
     )
     if wanted is not None:
-        partials = partials.union(wanted.selectExpr(*TILE, "0L", "array()", "array()"))
+        partials = partials.union(wanted.selectExpr(*TILE, "0L", "NULL", "NULL"))
     tiles = _deal_out(partials).mapInArrow(
         _task(kernels.add_partial_tiles, arithmetic),
-        f"{_longs(TILE)}, height long, width long, {arrays}",
+        f"{_longs(TILE)}, height long, width long, cells array<double>, reached array<boolean>",
     )
     return tiles if wanted is None else tiles.drop("reached")
 

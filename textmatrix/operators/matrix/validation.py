@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
-from textmatrix.functions.matrix_text import TAG_A, parse_cell
+from textmatrix.functions.matrix_text import TAG_A, cell_fields, is_cell_line
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.cells import fill_measures
@@ -34,8 +34,9 @@ def classify_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     - ``outside``: an index lies beyond the shape.
     """
     listed = attach(lines, pairs.withColumn("listed", F.lit(True)), ["pair_id"], "left")
+    cell = F.struct(*cell_fields("line"), is_cell_line("line").alias("readable"))
     # A generator parses each line once, however many later filters look at the result.
-    parsed = listed.select("*", F.inline(F.array(parse_cell("line"))))
+    parsed = listed.select("*", F.inline(F.array(cell)))
     inside = f"coalesce(if(tag = {TAG_A}, i < m AND j < n, i < n AND j < p), false)"
     problem = (
         F.when(F.isnull("tag"), "untagged")
@@ -63,6 +64,12 @@ def accepted_cells(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     return accepted(classify_lines(lines, pairs).where(HAS_SHAPE))
 
 
+def trusted_cells(lines: DataFrame, sound_pairs: DataFrame) -> DataFrame:
+    """``accepted_cells`` without the checks, for pairs that ``assess_runs`` has found sound."""
+    listed = attach(lines, sound_pairs, ["pair_id"])
+    return listed.select(*sound_pairs.columns, *cell_fields("line")).where("tag IS NOT NULL")
+
+
 def stored_classification(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     """``classify_lines`` stored for several readers. Only rejected lines keep their text."""
     classified = classify_lines(lines, pairs.select("pair_id", "m", "n", "p"))

@@ -51,13 +51,19 @@ class Commit:
         self._store = store
         self._folders = folders
 
-    def write(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
-        """Add rows to a table and return them as stored. ``merged`` says their keys are unique."""
+    def write(
+        self, table: Table, rows: DataFrame, merged: bool = False, row_values: int | None = None
+    ) -> DataFrame:
+        """Add rows to a table and return them as stored.
+
+        ``merged`` says that their keys are unique already. ``row_values`` is for ``write_table``.
+        """
         folders = self._folders.setdefault(table.name, [])
         if table.key and len(folders) >= MAX_FOLDERS:
             self._compact(table, folders)
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        written = write_table(rows if merged else table.merge(rows), f"{self._store.path}/{folder}")
+        rows = rows if merged else table.merge(rows)
+        written = write_table(rows, f"{self._store.path}/{folder}", row_values)
         folders.append(folder)
         return written
 
