@@ -12,7 +12,10 @@ from textmatrix.operators.matrix import vectors
 pytest.register_assert_rewrite("tests.comparison")
 
 # Short jobs on a few rows run best on a JVM that compiles quickly rather than well.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC "
+    "-XX:MetaspaceSize=512m"
+)
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,11 @@ import numpy as np
 import pytest
 
 from tests.brute_force import output_lines, write_files
+from tests.comparison import rows
 from textmatrix.cli import main
+from textmatrix.sources.store import Store
+from textmatrix.sources.tables import table_path
+from textmatrix.streaming.words import OFFSET_TOTALS
 
 
 def test_generate_then_multiply(spark, tmp_path):
@@ -18,6 +22,21 @@ def test_generate_then_multiply(spark, tmp_path):
     ]
 
 
+def test_many_pairs_from_text(spark, awkward_dir, tmp_path):
+    lines = write_files(tmp_path / "in", {"a": "7\t0,1,0,3\n7\t1,0,2,4\n0\t0,0,0,x\nstray\n"})
+    pairs, out = table_path(awkward_dir, "matrix_pairs"), tmp_path / "out"
+    assert main(["multiply-pairs", lines, pairs, str(out), "--single-precision"]) == 0
+    assert output_lines(out / "product") == ["7\t1,2,12.0"]
+
+
+def test_following_a_folder_goes_on_where_it_stopped(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for name in "ab":
+        folder = write_files(tmp_path / "in", {name: "x y\nz"})
+        assert main(["follow", "tokens-per-offset", folder, store]) == 0
+    assert rows(Store(spark, store).read(OFFSET_TOTALS)) == [(0, 2, 4), (4, 2, 2)]
+
+
 def test_a_second_run_is_refused_with_exit_code_1(spark, tmp_path, capsys):
     command = ["word-count", write_files(tmp_path / "in", {"a": "x y x"}), str(tmp_path / "out")]
     assert (main(command), main(command)) == (0, 1)

@@ -118,6 +118,17 @@ def test_text_files_are_picked_up_as_they_land(spark, store, inbox):
     assert rows(store.read(words.OFFSET_TOTALS)) == [(0, 2, 3), (7, 2, 4)]
 
 
+def test_a_watermark_bounds_the_remembered_lines(spark, store, inbox):
+    for day in range(3):
+        line = (day, "north", "a", at(24 * day), at(24 * day))
+        pq.write_table(to_arrow("feed_lines", [line, line]), inbox / f"{day}.parquet")
+    feed = watch(spark, str(inbox), SCHEMAS["feed_lines"]).withWatermark("received_at", "1 hour")
+    query = words.count_words(feed, store)
+    query.awaitTermination()
+    assert rows(store.read(words.WORD_COUNTS)) == [("a", 3, 3)]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
 def test_a_batch_that_spark_replays_after_its_commit_counts_once(spark, store, inbox, tmp_path):
     def deliver(name, *ids):
         lines = [(line_id, "north", "a", at(0), at(0)) for line_id in ids]

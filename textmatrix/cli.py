@@ -13,7 +13,17 @@ from textmatrix.cluster.session import build_session
 from textmatrix.jobs import multiplication, word_counts
 from textmatrix.operators.matrix.kernels import Arithmetic
 from textmatrix.plans.catalog import named_queries
+from textmatrix.sources.store import Store
+from textmatrix.sources.tables import SCHEMAS
 from textmatrix.sources.text_files import INPUT_FORMATS
+from textmatrix.streaming import words
+from textmatrix.streaming.runner import watch, watch_text_files
+
+FEED_JOBS = {
+    "word-count": words.count_words,
+    "hourly-word-count": words.count_words_hourly,
+    "top-words": words.rank_words,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -70,8 +80,17 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("p", type=positive_integer, help="columns of B")
     generate.add_argument("--seed", type=int, default=0)
     multiply.add_argument("--grid", type=positive_integer, nargs=2, metavar=("K", "L"))
-    multiply.add_argument("--missing-as-one", action="store_true")
-    multiply.add_argument("--single-precision", action="store_true")
+    many = command("multiply-pairs", _multiply_pairs, "input_path", "pairs_path", "output_path")
+    many.add_argument("--tiled", action="store_true", help="write every cell, by each pair's grid")
+    for sub in (multiply, many):
+        sub.add_argument("--missing-as-one", action="store_true")
+        sub.add_argument("--single-precision", action="store_true")
+
+    follow = command("follow", _follow)
+    follow.add_argument("name", choices=[*FEED_JOBS, "tokens-per-offset"])
+    follow.add_argument("input_path")
+    follow.add_argument("store_path")
+    follow.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
 
     queries = named_queries()
     query = command("query", _run_query)
@@ -104,6 +123,29 @@ def _multiply(spark: SparkSession, missing_as_one: bool, single_precision: bool,
     multiplication.multiply_pair(spark, arithmetic=arithmetic, **pair)
 
 
+def _multiply_pairs(
+    spark: SparkSession, missing_as_one: bool, single_precision: bool, **pairs
+) -> None:
+    """Multiply many pairs, whose lines start with a pair id and a tab, by a table of shapes."""
+    arithmetic = Arithmetic(missing_as_one, single_precision)
+    multiplication.multiply_pair_files(spark, arithmetic=arithmetic, **pairs)
+
+
+def _follow(
+    spark: SparkSession, name: str, input_path: str, store_path: str, interval: str | None
+) -> None:
+    """Watch a folder and keep word statistics of its files up to date in a store.
+
+    tokens-per-offset reads text files, and the other jobs Parquet files of feed lines.
+    """
+    store = Store(spark, store_path)
+    if name in FEED_JOBS:
+        job, stream = FEED_JOBS[name], watch(spark, input_path, SCHEMAS["feed_lines"])
+    else:
+        job, stream = words.count_tokens_per_offset, watch_text_files(spark, input_path)
+    job(stream, store, interval=interval).awaitTermination()
+
+
 def _run_query(spark: SparkSession, name: str, data_dir: str, output_path: str) -> None:
     """Run a named query over a folder of tables and write its result as Parquet."""
     require_absent(spark, output_path)

@@ -4,6 +4,8 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+ADAPTIVE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Stored bytes below which another task costs more than it saves, and above which one is due.
 MIN_TASK_BYTES = 128 * 1024
 MAX_TASK_BYTES = 64 * 1024 * 1024
@@ -24,9 +26,10 @@ def shuffle_width(spark: SparkSession) -> int:
     """The partition count for a shuffle whose next stage does far more than read its input.
 
     Naming a count keeps adaptive execution from merging such partitions by their byte size.
+    It is the count that the session was given, and at least one per core.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    chosen = (int(spark.conf.get(key, None) or 0) for key in (SHUFFLE_SETTING, ADAPTIVE_SETTING))
+    return max(*chosen, spark.sparkContext.defaultParallelism)
 
 
 def partitions_for(table: DataFrame) -> int:
@@ -43,7 +46,7 @@ def loop_partitions(table: DataFrame) -> int:
     already partitioned for the next join.
     """
     spark, suited = table.sparkSession, partitions_for(table)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get(SHUFFLE_SETTING))
     most = 4 * max(suited, spark.sparkContext.defaultParallelism)
     return configured if suited <= configured <= most else suited
 

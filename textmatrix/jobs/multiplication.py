@@ -79,6 +79,19 @@ def multiply_pairs(
         write_matrix_text(product, f"{output_path}/{PRODUCT_FOLDER}")
 
 
+def multiply_pair_files(
+    spark: SparkSession,
+    input_path: str,
+    pairs_path: str,
+    output_path: str,
+    tiled: bool = False,
+    arithmetic: Arithmetic = STANDARD,
+) -> None:
+    """``multiply_pairs`` for ``pair_id<TAB>tag,row,col,value`` text and a table of pairs."""
+    pairs = spark.read.schema(SCHEMAS["matrix_pairs"]).parquet(pairs_path)
+    multiply_pairs(read_pair_lines(spark, input_path), pairs, output_path, tiled, arithmetic)
+
+
 def load_operands(
     lines: DataFrame, pairs: DataFrame, output_path: str
 ) -> tuple[DataFrame, DataFrame]:

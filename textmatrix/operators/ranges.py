@@ -14,11 +14,11 @@ def expand_range(df: DataFrame, size: Column | str, name: str) -> DataFrame:
     A long range is first cut into stretches, which are shuffled, so that one row with a huge
     ``size`` is expanded by the whole cluster.
     """
+    starts = "explode(if(_size > 0, sequence(0L, _size - 1, _step), NULL))"
     stretches = (
         df.withColumn("_size", F.col(size) if isinstance(size, str) else size)
-        .where("_size > 0")
         .withColumn("_step", F.expr(f"greatest({MIN_STRETCH}, ceil(sqrt(_size)))"))
-        .withColumn("_start", F.expr("explode(sequence(0L, greatest(_size - 1, 0), _step))"))
+        .withColumn("_start", F.expr(starts))
     )
     indices = F.expr("explode(sequence(_start, _start + least(_step, _size - _start) - 1))")
     shuffled = stretches.repartition(shuffle_width(df.sparkSession), *df.columns, "_start")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from textmatrix.cluster.filesystem import is_file
+from textmatrix.cluster.partitioning import SHUFFLE_SETTING, shuffle_width
 from textmatrix.cluster.scratch import temporary_scratch
 from textmatrix.sources.store import Commit, Store
 
@@ -69,7 +70,9 @@ def maintain(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    with _defaults(stream.sparkSession, STATE_SETTINGS):
+    # Partitions that hold state are never merged, and each costs a store of its own.
+    partitions = {SHUFFLE_SETTING: str(shuffle_width(store.spark))}
+    with _defaults(stream.sparkSession, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", f"{store.path}/checkpoint").start()
 
 
