@@ -17,9 +17,12 @@ COLUMN_FACTORS = "j long, offset double, vector array<double>"
 MAX_PASSES = 50
 # Fitting stops once a pass moves the noise variance by less than these shares of itself and of
 # the data's variance.
-MIN_RELATIVE_GAIN, MIN_GAIN = 0.02, 1e-4
+MIN_RELATIVE_GAIN, MIN_GAIN = 0.05, 1e-4
 # The noise variance is kept above this share of the data's, so that every system stays solvable.
 NOISE_FLOOR = 1e-9
+# The noise follows Student's t distribution, whose heavy tails allow for grossly wrong cells.
+DEGREES_OF_FREEDOM = 3
+REWEIGHTINGS = 4
 
 
 class LowRankModel(NamedTuple):
@@ -91,14 +94,24 @@ def _first_guess(rows: DataFrame, width: int, rank: int) -> tuple[_Columns, floa
     return _Columns(means.diagonal(), factors, max(noise, NOISE_FLOOR * variance)), variance
 
 
-def _posterior(x: np.ndarray, model: _Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and covariance of each row's factors, given its known cells."""
+def _posterior(x: np.ndarray, model: _Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The mean and covariance of each row's factors, and the weight of each of its cells.
+
+    Unknown cells weigh 0. A cell far from its row's fit, such as one that was added twice, weighs
+    little, so the fit and the weights are found by turns.
+    """
     width, rank = model.factors.shape
     outer = np.einsum("jk,jl->jkl", model.factors, model.factors).reshape(width, -1)
-    precision = (~np.isnan(x) @ outer).reshape(-1, rank, rank) + model.noise * np.eye(rank)
-    inverse = np.linalg.inv(precision)
-    pull = np.nan_to_num(x - model.offsets) @ model.factors
-    return np.einsum("ikl,il->ik", inverse, pull), model.noise * inverse
+    targets = np.nan_to_num(x - model.offsets)
+    weights = known = ~np.isnan(x)
+    for _ in range(REWEIGHTINGS):
+        precision = (weights @ outer).reshape(-1, rank, rank) + model.noise * np.eye(rank)
+        inverse = np.linalg.inv(precision)
+        means = np.einsum("ikl,il->ik", inverse, (weights * targets) @ model.factors)
+        misfit = np.square(targets - means @ model.factors.T) / model.noise
+        misfit += inverse.reshape(len(x), -1) @ outer.T
+        weights = known * (DEGREES_OF_FREEDOM + 1) / (DEGREES_OF_FREEDOM + misfit)
+    return means, model.noise * inverse, weights
 
 
 def _improve(rows: DataFrame, model: _Columns, floor: float) -> _Columns:
@@ -106,13 +119,13 @@ def _improve(rows: DataFrame, model: _Columns, floor: float) -> _Columns:
     width, rank = model.factors.shape
 
     def measure(x: np.ndarray):
-        means, covariances = _posterior(x, model)
+        means, covariances, weights = _posterior(x, model)
         design = np.column_stack([means, np.ones(len(x))])
         second = np.einsum("ik,il->ikl", design, design)
         second[:, :rank, :rank] += covariances
-        known, targets = (~np.isnan(x)).astype(float), np.nan_to_num(x - model.offsets)
-        normal = known.T @ second.reshape(len(x), -1)
-        return normal, targets.T @ design, np.square(targets).sum(), known.sum()
+        targets = np.nan_to_num(x - model.offsets)
+        normal, pull = weights.T @ second.reshape(len(x), -1), (weights * targets).T @ design
+        return normal, pull, (weights * np.square(targets)).sum(), np.count_nonzero(weights)
 
     normal, pull, squares, n_known = vectors.sum_over_rows(
         rows, measure, (width, rank + 1, rank + 1), (width, rank + 1), (), ()

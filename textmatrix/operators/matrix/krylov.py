@@ -108,27 +108,31 @@ def leading_singular_vectors(a: DataFrame, tolerance: float = 5e-4, depth: int =
 
 
 def _minimal_residual(operator: Operator, b: DataFrame, tolerance: float, depth: int) -> DataFrame:
-    """Restarted GMRES (Saad and Schultz, 1986) with ``depth`` vectors per cycle.
+    """Restarted GMRES (Saad and Schultz, 1986) with up to ``depth`` vectors per cycle.
 
     Should it stall, the remaining cycles are plain iteration, which converges for any contraction.
     """
     error = _largest_magnitude(b)
     limit = tolerance * error
-    residual, corrections, stalled = b, [b.withColumn("v", F.lit(0.0))], False
+    residual, corrections, steps, stalled = b, [b.withColumn("v", F.lit(0.0))], depth, False
     for _ in range(MAX_CYCLES):
         if error <= limit:
             return sum_by_key(functools.reduce(DataFrame.union, corrections), ["i"], "v")
-        basis, r = _krylov_basis(operator, residual, depth)
-        weights = np.ones(depth)
+        basis, r = _krylov_basis(operator, residual, steps)
+        weights = np.ones(steps)
         if not stalled:
             # Adding basis vector k to x takes vector k minus vector k + 1 off the residual.
             effects = r[:, :-1] - r[:, 1:]
             directions, recipe = _orthonormal_part(effects, 1e-12)
             weights += recipe @ (directions.T @ r[:, -1])
-            stalled = np.linalg.norm(r[:, 0] - effects @ weights) > 0.99 * abs(r[0, 0])
+            left_over = np.linalg.norm(r[:, 0] - effects @ weights)
+            stalled = steps == depth and left_over > 0.99 * abs(r[0, 0])
         corrections.append(_combination(basis, weights))
         residual = _combination(basis, np.append(1, weights) - np.append(weights, 0))
-        error = _largest_magnitude(residual)
+        before, error = error, _largest_magnitude(residual)
+        # If half of a full cycle's progress would be enough, try half a cycle.
+        nearly_done = steps == depth and error * (error / before) ** 0.5 <= limit
+        steps = (depth + 1) // 2 if nearly_done else depth
     raise NotConverged(f"the residual is still {error} after {MAX_CYCLES} cycles")
 
 
