@@ -185,6 +185,16 @@ def test_words_with_the_same_neighbours_are_related(spark):
     assert all(row.word[0] == row.related[0] and row.word != row.related for row in related)
 
 
+def test_a_small_vocabulary_gets_its_exact_nearest_words(spark, awkward_dir):
+    found = {row.word: row for row in estimates.word_vectors(spark, awkward_dir).collect()}
+    totals = brute_force.count_matrix(awkward_dir).sum()
+    assert found and all(totals[word] >= 5 for word in found)
+    for word, row in found.items():
+        cosines = {w: np.dot(row.vector, found[w].vector) for w in found.keys() - {word}}
+        best = sorted(cosines.values(), reverse=True)[:5]
+        assert [cosines[other] for other in row.related] == pytest.approx(best)
+
+
 def test_related_words_are_nearly_the_nearest(spark):
     x = np.random.default_rng(0).normal(size=(3000, 16))
     x /= np.linalg.norm(x, axis=1, keepdims=True)

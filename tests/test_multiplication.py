@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import output_lines, to_cells, write_files
-from tests.comparison import rows
+from tests.comparison import assert_same_rows, rows, run_sql
 from tests.conditions import settings, stop_before_commit
 from textmatrix.jobs import exports, multiplication, stored_matrices, stored_tiles
 from textmatrix.operators.matrix import checksums, products
 from textmatrix.operators.matrix.cells import as_pair
 from textmatrix.operators.matrix.generation import generate_pairs
 from textmatrix.operators.matrix.kernels import Arithmetic
-from textmatrix.plans import inputs
+from textmatrix.plans import inputs, stages
+from textmatrix.plans.inputs_sql import PAIRS
+from textmatrix.plans.pairs import approx_matmul, generate_matrix_pairs
 from textmatrix.sources.matrix_files import read_pair_lines, write_matrix_text
 from textmatrix.sources.reports import read_report
 from textmatrix.sources.store import Store
@@ -203,6 +205,20 @@ def test_approximate_product_samples_repeatably_within_its_bound(spark):
     np.testing.assert_allclose(first, second)
 
 
+def test_approximate_products_with_few_inner_indices_are_exact(spark, awkward_dir):
+    exact = run_sql(f"WITH {PAIRS} SELECT * FROM dense", awkward_dir)
+    assert_same_rows(approx_matmul(spark, awkward_dir).toArrow(), exact)
+
+
+def test_a_product_is_the_same_after_all_shuffle_output_is_lost(spark, as_if_large):
+    a, b = random_operands(140, 20, 3, fill=0.9)
+    product = products.multiply(pair_of(spark, a, b)[0])
+    before = rows(product)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows(product) == before
+
+
 def test_checksums_locate_a_wrong_cell(spark):
     sums = checksums.product_checksums(*pair_of(spark, A, B))
     product = to_cells(spark, A @ B).selectExpr("0L AS pair_id", "*")
@@ -245,6 +261,19 @@ def test_generated_values_are_even_unrelated_and_fixed_by_the_seed(spark):
         assert rows(generate_pairs(pair)) == cells != rows(generate_pairs(pair, seed=1))
 
 
+def test_generated_pairs_come_back_from_their_text(spark, awkward_dir):
+    shapes = read_table(spark, awkward_dir, "matrix_pairs")
+    expected = generate_pairs(shapes).withColumn("v", F.expr("double(v)")).toArrow()
+    assert set(expected["pair_id"].to_pylist()) == {*range(10), 12, 13}
+    assert_same_rows(generate_matrix_pairs(spark, awkward_dir).toArrow(), expected)
+
+
+def test_product_lines_hold_the_product(spark, awkward_dir):
+    fields = (line.split(",") for (line,) in stages.write_matrix_text(spark, awkward_dir).collect())
+    written = sorted((int(i), int(j), float(v)) for i, j, v in fields)
+    assert written == rows(stages.sum_terms(spark, awkward_dir))
+
+
 def test_matrix_text_names_its_pair(spark, tmp_path):
     cells = spark.createDataFrame([(7, 1, 2, 1e7)], "pair_id long, i long, j long, v float")
     write_matrix_text(cells, str(tmp_path / "out"))

@@ -14,7 +14,7 @@ from textmatrix.plans import inputs, streams_sql
 from textmatrix.sources.store import Store
 from textmatrix.sources.tables import SCHEMAS, read_table
 from textmatrix.streaming import matrices, words
-from textmatrix.streaming.runner import watch, watch_text_files
+from textmatrix.streaming.runner import BATCH_NAME, watch, watch_text_files
 
 
 @pytest.fixture
@@ -129,6 +129,13 @@ def test_a_watermark_bounds_the_remembered_lines(spark, store, inbox):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_store_that_has_lost_its_checkpoint_is_refused(spark, store, inbox):
+    with store.commit(BATCH_NAME):
+        pass
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        words.count_words(watch(spark, str(inbox), SCHEMAS["feed_lines"]), store)
+
+
 def test_a_batch_that_spark_replays_after_its_commit_counts_once(spark, store, inbox, tmp_path):
     def deliver(name, *ids):
         lines = [(line_id, "north", "a", at(0), at(0)) for line_id in ids]

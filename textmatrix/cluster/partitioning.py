@@ -9,6 +9,8 @@ ADAPTIVE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Stored bytes below which another task costs more than it saves, and above which one is due.
 MIN_TASK_BYTES = 128 * 1024
 MAX_TASK_BYTES = 64 * 1024 * 1024
+# By default Spark does not cut files any finer than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -52,12 +54,16 @@ def loop_partitions(table: DataFrame) -> int:
 
 
 def spread(table: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash a stored table over all cores if its few files would leave most of them idle.
+    """Hash a stored table over all cores if its few row groups would leave most of them idle.
 
-    A table with enough files, or large enough to be split, is returned as it is.
+    Any other table, and every table of more than one task's worth per core, is returned as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     wanted = partitions_for(table)
-    if wanted > cores or 2 * len(table.inputFiles()) > wanted:
+    if not 1 < wanted <= cores or 2 * len(table.inputFiles()) > wanted:
         return table
+    if 2 * stored_bytes(table) > wanted * MIN_SPLIT_BYTES:
+        # There are enough splits, but each row group falls to just one of them.
+        if 2 * table.selectExpr("spark_partition_id()").distinct().count() > wanted:
+            return table
     return table.repartition(wanted, *keys)

@@ -15,8 +15,8 @@ from textmatrix.operators.ordering import index_values
 
 COLUMN_FACTORS = "j long, offset double, vector array<double>"
 MAX_PASSES = 50
-# Fitting stops once a pass moves the noise variance by less than these shares of itself and of
-# the data's variance.
+# Fitting stops once a pass moves each of the model's variances by less than these shares of itself
+# and of the data's variance.
 MIN_RELATIVE_GAIN, MIN_GAIN = 0.05, 1e-4
 # The noise variance is kept above this share of the data's, so that every system stays solvable.
 NOISE_FLOOR = 1e-9
@@ -37,6 +37,10 @@ class _Columns(NamedTuple):
     factors: np.ndarray
     noise: float
 
+    def variances(self) -> np.ndarray:
+        """The modelled variance along each factor's direction, and in all other directions."""
+        return np.append(np.linalg.svd(self.factors, compute_uv=False) ** 2, 0) + self.noise
+
 
 def fit_low_rank(cells: DataFrame, rank: int = 8) -> LowRankModel:
     """Fit distinct stored cells ``(i, j, v)``. A null ``v`` only names a row and a column.
@@ -56,9 +60,8 @@ def fit_low_rank(cells: DataFrame, rank: int = 8) -> LowRankModel:
     rows = materialize(vectors.row_vectors(cells, columns, absent="NULL"))
     model, variance = _first_guess(rows, len(columns), rank)
     for _ in range(MAX_PASSES):
-        previous, model = model, _improve(rows, model, NOISE_FLOOR * variance)
-        gain = abs(previous.noise - model.noise)
-        if gain <= max(MIN_RELATIVE_GAIN * previous.noise, MIN_GAIN * variance):
+        before, model = model.variances(), _improve(rows, model, NOISE_FLOOR * variance)
+        if np.allclose(model.variances(), before, MIN_RELATIVE_GAIN, MIN_GAIN * variance):
             break
     fitted = {"j": columns, "offset": model.offsets, "vector": from_matrix(model.factors)}
     return LowRankModel(
@@ -125,14 +128,22 @@ def _improve(rows: DataFrame, model: _Columns, floor: float) -> _Columns:
         second[:, :rank, :rank] += covariances
         targets = np.nan_to_num(x - model.offsets)
         normal, pull = weights.T @ second.reshape(len(x), -1), (weights * targets).T @ design
-        return normal, pull, (weights * np.square(targets)).sum(), np.count_nonzero(weights)
+        squares = (weights * np.square(targets)).sum()
+        return normal, pull, second.sum(axis=0), squares, np.count_nonzero(weights)
 
-    normal, pull, squares, n_known = vectors.sum_over_rows(
-        rows, measure, (width, rank + 1, rank + 1), (width, rank + 1), (), ()
+    square = (rank + 1, rank + 1)
+    normal, pull, second, squares, n_known = vectors.sum_over_rows(
+        rows, measure, (width, *square), (width, rank + 1), square, (), ()
     )
     solution = np.einsum("jkl,jl->jk", np.linalg.pinv(normal, hermitian=True), pull)
     noise = (squares - (solution * pull).sum()) / max(n_known, 1)
-    return _Columns(model.offsets + solution[:, rank], solution[:, :rank], max(noise, floor))
+    factors, offsets = solution[:, :rank], model.offsets + solution[:, rank]
+    # Plain EM barely shrinks a factor that the rows do not use. Moving the mean and spread of
+    # their factors into the columns does so at once (Liu, Rubin and Wu, 1998).
+    second = second / second[rank, rank]
+    mean = second[rank, :rank]
+    spread = np.linalg.cholesky(second[:rank, :rank] - np.outer(mean, mean))
+    return _Columns(offsets + factors @ mean, factors @ spread, max(noise, floor))
 
 
 def _fit_wide(cells: DataFrame, rank: int) -> LowRankModel:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from textmatrix.cluster.filesystem import is_file
+from textmatrix.cluster.filesystem import exists, is_file
 from textmatrix.cluster.partitioning import SHUFFLE_SETTING, shuffle_width
 from textmatrix.cluster.scratch import temporary_scratch
 from textmatrix.sources.store import Commit, Store
@@ -59,6 +59,10 @@ def maintain(
     caught up. Spark replays an interrupted batch under its old number, by which the store knows
     whether it is already in. The checkpoint lies inside the store, so the two stay together.
     """
+    checkpoint = f"{store.path}/checkpoint"
+    if store.has(BATCH_NAME) and not exists(store.spark, checkpoint):
+        # Numbering would start again, and new batches would be taken for replays.
+        raise FileNotFoundError(f"{store.path} holds streamed batches but no checkpoint")
 
     def process(rows: DataFrame, number: int) -> None:
         if store.has(BATCH_NAME, number):
@@ -73,7 +77,7 @@ def maintain(
     # Partitions that hold state are never merged, and each costs a store of its own.
     partitions = {SHUFFLE_SETTING: str(shuffle_width(store.spark))}
     with _defaults(stream.sparkSession, STATE_SETTINGS | partitions):
-        return writer.option("checkpointLocation", f"{store.path}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def _over_all_cores(rows: DataFrame) -> DataFrame:
