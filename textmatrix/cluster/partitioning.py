@@ -3,6 +3,8 @@
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 ADAPTIVE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -11,6 +13,10 @@ MIN_TASK_BYTES = 128 * 1024
 MAX_TASK_BYTES = 64 * 1024 * 1024
 # By default Spark does not cut files any finer than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
+# Unpacked, a broadcast table may take this many times the threshold that its files must keep.
+MAX_BROADCAST_EXPANSION = 8
+# What a row costs in a hash table besides its values.
+ROW_OVERHEAD_BYTES = 32
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -19,9 +25,33 @@ def stored_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    conf = table.sparkSession._jsparkSession.sessionState().conf()
-    return stored_bytes(table) <= conf.autoBroadcastJoinThreshold()
+    """Whether a stored table suits ``spark.sql.autoBroadcastJoinThreshold``, packed and unpacked.
+
+    File sizes alone prove nothing: tens of millions of regular keys compress to a few megabytes.
+    So a table with small files is also read once, to add up the size of its rows in memory.
+    """
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if stored_bytes(table) > threshold:
+        return False
+    values = (_unpacked_bytes(table[field.name], field.dataType) for field in table.schema)
+    row_bytes = sum(values, F.lit(ROW_OVERHEAD_BYTES).cast("long"))
+    unpacked = table.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0
+    return unpacked <= MAX_BROADCAST_EXPANSION * threshold
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_unpacked_bytes(value[part.name], part.dataType) for part in kind), slot)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = slot * F.array_size(value)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, slot, lambda n, x: n + _unpacked_bytes(x, kind.elementType))
+    else:
+        return slot
+    return slot + F.coalesce(content, F.lit(0))
 
 
 def shuffle_width(spark: SparkSession) -> int:

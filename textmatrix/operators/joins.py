@@ -41,11 +41,12 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     rows = stored(rows)
+    # Without a hint, Spark would judge the lookup by its compressed size and might broadcast it.
     if not (hot := _frequent_keys(rows, on)):
-        return rows.join(lookup, on, how)
+        return rows.join(lookup.hint("merge"), on, how)
     salted = rows.withColumn("_salt", _salt(rows, on, hot))
     copied = lookup.withColumn("_salt", _every_salt(on, hot))
-    return salted.join(copied, [*on, "_salt"], how).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 @contextmanager
