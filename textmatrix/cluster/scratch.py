@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from textmatrix.cluster.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 ROW_GROUP_VALUES = 1 << 22
 
 _RUN_FOLDER = f"textmatrix-{uuid.uuid4().hex}"
@@ -67,6 +68,43 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         fs.delete(location, True)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when the query ends, for the block.
+
+    Otherwise they stay until a garbage collection, and consecutive steps need the sum of their
+    shuffles on disk instead of the largest.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
+class Passes:
+    """Scratch space for a loop in which each pass reads only what the pass before it wrote."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: str | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Keep the block's tables in a new folder; once it succeeds, remove the last pass's."""
+        folder = scratch_path(self._spark, "pass")
+        token = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
+        if self._previous:
+            fs, location = locate(self._spark, self._previous)
+            fs.delete(location, True)
+        self._previous = folder
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` on the executors for the block. Lost parts are computed again."""
