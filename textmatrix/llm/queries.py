@@ -2,14 +2,27 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmatrix.llm import decontamination, exact_dedup, language_id, packing, simhash
+from textmatrix.cluster.scratch import scratch_path
+from textmatrix.llm import (
+    decontamination,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    language_model,
+    line_dedup,
+    packing,
+    pii,
+    simhash,
+    warc,
+)
 from textmatrix.llm.corpus import held_out
+from textmatrix.llm.pii_patterns import PATTERN_KINDS
 from textmatrix.sources.tables import table_path
 
-LANGUAGE_FOLDS = 5
+LANGUAGE_FOLDS, SCORING_FOLDS = 5, 10
 TOKENIZER_FILE, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
 
@@ -18,12 +31,42 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those from patterns."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    return pii.find(read(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(pii.listing(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        pii.listing(F.col("spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.main_text(read(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "n_template_words"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the benchmark items that it repeats, exactly or with words replaced."""
     docs, benchmark = (read(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.contamination(docs, benchmark)
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, written to WARC archives and read back through their index."""
+    pages, folder = read(spark, data_dir, "pages"), scratch_path(spark, "warc")
+    warc.write_collection(pages, folder, min_revisit_bytes=0)
+    return warc.fetch(pages, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with its ids and their CRC-32.
 
@@ -42,6 +85,11 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read(spark, data_dir, "documents")).drop("ids")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat or resemble an earlier line of the corpus."""
+    return line_dedup.drop_similar_lines(read(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen the ``held_out`` fifth of them."""
     docs = read(spark, data_dir, "documents")
@@ -55,6 +103,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under trigrams counted from all but the ``held_out`` tenth."""
+    docs = read(spark, data_dir, "documents")
+    model = language_model.train(docs.where(~held_out(SCORING_FOLDS)), order=3)
+    return language_model.score(docs, model).select(
+        "doc_id",
+        held_out(SCORING_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint of 3-word shingles, and its group within 2 differing bits."""
     docs = read(spark, data_dir, "documents")
