@@ -49,7 +49,7 @@ _INTRODUCTIONS = {
     ),
 }
 _REPEATS = {
-    "name": ("[name:{last}]", "[name:{last}]", "[name:{last}]'s", "[name:{shouted}]"),
+    "name": (*["[name:{last}]"] * 2, "[name:{last}]'s", "[name:{shouted}]", "{word} {homonym}"),
     "secret": ("[secret:{secret}]", '"[secret:{secret}]"'),
     "account": ("[account:{account}]",),
 }
@@ -63,15 +63,15 @@ _LOOK_ALIKES = (
     *(f"<{kind}>. {{first}}" for kind in ("greeting", "naming", "speech", "credential", "account")),
     *(f"<{kind}> {{first}}" for kind in ("credential", "account", "number")),
 )
-_GAPS = (" ",) * 12 + (", ", ". ", ". ", ".\n")
-_JUNK_GAPS = (" | ", "!! ", "*** ", ".### ")
+_GAPS = (" ",) * 36 + (", ", ". ", ". ", ".\n") * 3 + ("\n", ": ", ' "')
+_JUNK_GAPS = (" | ", "!! ", ",*** ", ".### ", "\n")
 
 
 def starter_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """``n`` texts, each with its ``(kind, start, end)`` spans."""
     rng = random.Random(seed)
     for _ in range(n):
-        phrases = [_word(rng) for _ in range(25)]
+        phrases = [_word(rng) for _ in range(40)]
         phrases += [phrase.format(**_values(rng)) for phrase in rng.sample(_LOOK_ALIKES, 6)]
         for kind in rng.choices(("name", "name", "secret", "account"), k=2):
             mentions = [rng.choice(_INTRODUCTIONS[kind])]
@@ -79,7 +79,9 @@ def starter_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
             values = _values(rng)
             phrases += [mention.format(**values) for mention in mentions]
         rng.shuffle(phrases)
-        yield _annotated(_joined(phrases, rng))
+        is_junk = rng.random() < 0.15
+        text, spans = _annotated(_joined(phrases, _JUNK_GAPS if is_junk else _GAPS, rng))
+        yield text.upper() if rng.random() < (0.5 if is_junk else 0.03) else text, spans
 
 
 def _word(rng: random.Random, shortest: int = 1) -> str:
@@ -99,17 +101,17 @@ def _values(rng: random.Random) -> dict[str, str]:
         "first": _word(rng, 3).title(),
         "last": last,
         "shouted": last.upper(),
+        "homonym": last.lower(),
         "secret": f"a{code}{rng.randrange(10)}",
         "account": rng.choice((*numbers, f"{_word(rng, 3)}{rng.randrange(100)}")),
     }
 
 
-def _joined(phrases: list[str], rng: random.Random) -> str:
+def _joined(phrases: list[str], gaps: tuple[str, ...], rng: random.Random) -> str:
     def cue(placeholder: re.Match) -> str:
         word = rng.choice(CUE_WORDS[placeholder[1]])
         return rng.choice((word, word, word.title(), word.title(), word.upper()))
 
-    gaps = _JUNK_GAPS if rng.random() < 0.1 else _GAPS
     text, gap = "", "."
     for phrase in phrases:
         text += phrase[0].upper() + phrase[1:] if "." in gap else phrase

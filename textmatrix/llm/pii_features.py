@@ -34,7 +34,10 @@ CUES = {
     "account": "user username login account handle ssn passport iban konto compte cuenta",
 }
 CUE_WORDS = {kind: words.split() for kind, words in CUES.items()}
-_CUE_NUMBERS = {word: k for k, words in enumerate(CUE_WORDS.values(), 1) for word in words}
+_CUE_KINDS = {kind: number for number, kind in enumerate(CUES, 1)}
+_CUE_NUMBERS = {word: _CUE_KINDS[kind] for kind, words in CUE_WORDS.items() for word in words}
+# These everyday words are cues only after one of the others, as in "name is" and "passport no".
+_LINKING_CUES = _CUE_KINDS["copula"], _CUE_KINDS["number"]
 
 # A character's bit. The first four make up tokens, and a space has none.
 _LOWER, _UPPER, _DIGIT, _JOINER, _QUOTE, _OTHER, _COMMA, _STOP, _COLON, _EQUALS, _NEWLINE = (
@@ -48,23 +51,23 @@ _PUNCTUATION |= dict.fromkeys("_-", _JOINER) | dict.fromkeys("\"'`‘’“”",
 SPACE_GAP, _COLON_GAP, _EQUALS_GAP, _NEWLINE_GAP = 0, 5, 6, 7
 _SMALL, _CAPITALIZED, _CAPITALS, _MIXED_CASE, _DIGITS, _ALPHANUMERIC = range(6)
 _LENGTH_CLASS = np.array([0] * 2 + [1] * 4 + [2] * 14 + [3])
-_N_GAPS, _N_SHAPES, _N_CUES = 8, 6 * 4, len(CUES) + 1
 
 # Each feature combines attributes of the tokens at some distances from the one that it describes.
 _TEMPLATES = (
     (("cue", 0),),
     (("shape", 0), ("cue", 0)),
-    (("shape", 0), ("gap", 0), ("shape", -1)),
-    (("shape", 0), ("gap", 0), ("cue", -1)),
-    (("shape", 0), ("gap", 1), ("cue", 1)),
-    (("shape", 0), ("cue", -1)),
-    (("shape", 0), ("cue", -1), ("cue", -2)),
-    (("gap", 0), ("shape", -1), ("cue", -2)),
+    (("form", 0), ("gap", 0), ("form", -1)),
+    (("form", 0), ("gap", 0), ("cue", -1)),
+    (("form", 0), ("gap", 1), ("cue", 1)),
+    (("form", 0), ("cue", -1), ("cue", -2)),
+    (("gap", 0), ("cue", -1)),
+    (("gap", 0), ("cue", -2)),
+    (("gap", 0), ("form", 0)),
 )
-_VALUES = {"shape": _N_SHAPES, "gap": _N_GAPS, "cue": _N_CUES}
+_VALUES = {"form": 6, "shape": 6 * 4, "gap": 8, "cue": len(CUES) + 1}
 _FIRST_FEATURE = offsets_of([math.prod(_VALUES[name] for name, _ in each) for each in _TEMPLATES])
 N_FEATURES = int(_FIRST_FEATURE[-1])
-# Edges join neighbours, repeats of a token, and repeats in another case.
+# Edges join neighbours, repeats of a token, and repeats that have lost their capitals.
 N_EDGE_KINDS = 3
 
 
@@ -79,6 +82,11 @@ class Tokens(NamedTuple):
     gap: np.ndarray
     cue: np.ndarray
 
+    @property
+    def form(self) -> np.ndarray:
+        """The shape without its length."""
+        return self.shape >> 2
+
     def at(self, name: str, distance: int) -> np.ndarray:
         """An attribute of the token so many places on. Beyond a document, a new line begins."""
         values = np.roll(getattr(self, name), -distance)
@@ -113,6 +121,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     shape = 4 * forms[contents[1::2], bits[start]] + _LENGTH_CLASS.take(size, mode="clip")
     gap = np.frexp(contents[:-1:2] >> 4)[1]
     cue = np.array([*_CUE_NUMBERS.values(), 0])[listed][word]
+    linking = np.isin(cue, _LINKING_CUES)
+    cue[linking & np.roll(linking | (cue == 0), 1)] = 0
     start = start - offsets[doc] - 1
     return Tokens(doc, start, start + size, word, *(a.astype(np.int16) for a in (shape, gap, cue)))
 
@@ -134,14 +144,17 @@ def edges(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
     however distant. So there are fewer of them than tokens.
     """
     follows = np.flatnonzero(tokens.doc[1:] == tokens.doc[:-1])
-    stands_out = (tokens.shape // 4 != _SMALL) | np.isin(tokens.gap, (_COLON_GAP, _EQUALS_GAP))
-    near_cue = np.any([tokens.at("cue", distance) for distance in range(-3, 2)], axis=0)
+    small = tokens.form == _SMALL
+    stands_out = ~small | np.isin(tokens.gap, (_COLON_GAP, _EQUALS_GAP))
+    near_cue = (tokens.cue == _CUE_KINDS["given"]) | (tokens.at("cue", -1) > 0)
+    near_cue |= (tokens.at("cue", -2) > 0) & (tokens.gap == SPACE_GAP) & ~np.roll(small, 1)
+    near_cue |= tokens.at("cue", 1) == _CUE_KINDS["speech"]
     identity = tokens.doc << 32 | tokens.word
     cued = np.flatnonzero(stands_out & near_cue)
     known, first = np.unique(identity[cued], return_index=True)
     repeat = np.flatnonzero(np.isin(identity, known))
     anchor = cued[first][np.searchsorted(known, identity[repeat])]
-    alike = tokens.shape[anchor] == tokens.shape[repeat]
+    alike = small[anchor] | ~small[repeat]
     same = alike & (anchor != repeat)
     return [(follows, follows + 1), (anchor[same], repeat[same]), (anchor[~alike], repeat[~alike])]
 
