@@ -10,7 +10,7 @@ BENCHMARK = "item_id long, text string"
 
 def overlap_by_sliding(doc: list[str], item: list[str]) -> bool:
     for shift in range(-len(item), len(doc)):
-        equal = [0 <= k + shift < len(doc) and doc[k + shift] == word for k, word in enumerate(item)]
+        equal = [0 <= k < len(doc) and doc[k] == word for k, word in enumerate(item, shift)]
         if any(sum(equal[k : k + 13]) >= min(10, len(item)) for k in range(len(item))):
             return len(item) >= 8
     return False
@@ -31,7 +31,7 @@ def test_overlaps_equal_brute_force(spark, block_bytes):
     for k in range(150):
         quoted = [w if rng.random() < 0.8 else "other" for w in items[k % 10][rng.randint(0, 1) :]]
         docs.append(words(rng.randint(0, 3), 1000 + k) + quoted + words(rng.randint(0, 3), -k - 99))
-    pairs = [(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if {*doc} & {*item}]
+    pairs = [(d, i) for d in range(150) for i in range(10) if {*docs[d]} & {*items[i]}]
     expected = {(d, i) for d, i in pairs if overlap_by_sliding(docs[d], items[i])}
     found = overlaps(
         table(spark, list(enumerate(map(" ".join, docs)))),
@@ -60,4 +60,5 @@ def test_odd_rows_case_and_punctuation(spark):
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     assert contamination(table(spark, []), table(spark, rows, BENCHMARK)).count() == 0
-    assert tuples(contamination(table(spark, rows), table(spark, [], BENCHMARK))) == [(1, False, [], 0)]
+    no_items = table(spark, [], BENCHMARK)
+    assert tuples(contamination(table(spark, rows), no_items)) == [(1, False, [], 0)]

@@ -13,8 +13,8 @@ MARKUP = {
     "<title>t</title><script>x='</p><p>y'</script><style>p{}</style><!-- <p>z -->a": "a",
     "<nav>n</nav><div class=ad>x</div><article><h1>T</h1><p><b>a<br><p>b</article>f": "T\n\na\n\nb",
     "<header>h</header><main><p>a<form>f</form><aside>s</aside><p>b</main><p>c": "a\n\nb",
-    "<article><header><h1>T</h1></header>a<div id='user-comments'><article>c</article></div>": "T\n\na",
-    "<div class='has-sidebar'>a <span class=share>x</span>b<i>c</i><button>y</button></div>": "a bc",
+    "<article><header><h1>T</h1></header>a<div id='user-comments'><article>c": "T\n\na",
+    "<div class='has-sidebar'>a <span class=share>x</span>b<i>c</i><button>y</button>": "a bc",
     "<p class=cookie-notice>n<p>a<p hidden>h<ul><li><a href='/>'>menu</a><li>b</ul>": "a\n\nb",
     "<form><article>a</article></form>": "a",
     "1 < 2 <svg/> ok <p title='unclosed": "1 < 2 ok",
@@ -48,7 +48,8 @@ def test_markup_and_odd_rows(spark):
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 20_000])
 def test_repetition_alone_reveals_the_template(spark, shard_bytes):
-    rows = [(k, f"https://{'www.' * (k % 2)}News.example/{k}", unmarked_page(k)) for k in range(120)]
+    hosts = ["News.example", "www.news.example"] * 60
+    rows = [(k, f"https://{host}/{k}", unmarked_page(k)) for k, host in enumerate(hosts)]
     expected = [(k, f"The {prose(30, 100 + k)}\n\n{prose(20, 300 + k)}") for k in range(120)]
     elsewhere = (999, "https://other.example/", f"<div>{prose(12, -1)}</div>")
     found = texts(spark, [*rows, elsewhere], shard_bytes=shard_bytes)
@@ -66,7 +67,9 @@ def test_copies_and_quotations_are_not_template(spark):
     assert texts(spark, rows) == in_order((copies | articles).items())
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 4))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 4)
+)
 def test_suffix_array_and_repeats_equal_brute_force(pages, length):
     pages = [[*page, -1 - k] for k, page in enumerate(pages)]
     tokens, owner = sum(pages, []), [k for k, page in enumerate(pages) for _ in page]

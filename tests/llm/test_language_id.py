@@ -20,11 +20,12 @@ def model():
 
 def test_forward_backward_equals_enumeration():
     rng, lengths = np.random.default_rng(0), np.array([3, 0, 5, 1, 5, 2])
-    evidence, moves = potentials(rng.normal(size=(3, 16))), potentials(rng.normal(size=(3, 3)), None)
+    evidence = potentials(rng.normal(size=(3, 16)))
+    moves = potentials(rng.normal(size=(3, 3)), None)
     marginals, pairs = np.zeros((3, 16)), np.zeros((3, 3))
     for places in np.split(np.arange(16), np.cumsum(lengths)):
         paths = np.array(list(itertools.product(range(3), repeat=len(places))), int)
-        weights = evidence[paths, places].prod(axis=1) * moves[paths[:, :-1], paths[:, 1:]].prod(axis=1)
+        weights = np.hstack([evidence[paths, places], moves[paths[:, :-1], paths[:, 1:]]]).prod(1)
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[path, places] += weight
             np.add.at(pairs, (path[:-1], path[1:]), weight)
@@ -34,7 +35,8 @@ def test_forward_backward_equals_enumeration():
 
 def test_switches_are_found_and_shared_words_follow_their_context(spark, model):
     a, b = (f"{prose(10, -1, ALPHABETS[x])} ae {prose(10, -2, ALPHABETS[x])}" for x in ("aa", "bb"))
-    row = language_id.identify(table(spark, [(1, f"{a} kilm 42 trus {b} vurs milk {a}")]), model).first()
+    docs = table(spark, [(1, f"{a} kilm 42 trus {b} vurs milk {a}")])
+    row = language_id.identify(docs, model).first()
     assert list(map(tuple, row.segments)) == [(0, 22, "aa"), (22, 45, "bb"), (45, 67, "aa")]
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(44 / 67, abs=0.02))
 

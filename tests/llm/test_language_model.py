@@ -33,10 +33,10 @@ class TextbookKneserNey:
             self.after[gram[:-1]][gram[-1]] = count
             spectra[len(gram) - 1][count] += 1
         self.discounts = {depth: self._discounts(n) for depth, n in spectra.items()}
-        self.totals = {
-            context: (seen.total(), sum(self.discounts[len(context)][min(n, 3)] for n in seen.values()))
-            for context, seen in self.after.items()
-        }
+        self.totals = {}
+        for context, seen in self.after.items():
+            taken = self.discounts[len(context)]
+            self.totals[context] = seen.total(), sum(taken[min(n, 3)] for n in seen.values())
 
     @staticmethod
     def _discounts(n):
@@ -95,7 +95,8 @@ def test_the_formulas_give_a_distribution():
 def test_training_without_words(spark, training):
     model = language_model.train(table(spark, training), order=2)
     expected = TextbookKneserNey([text for _, text in training], 2).row("a b")
-    assert language_model.score(table(spark, [(1, "a b")]), model).first()[1:5] == pytest.approx(expected)
+    found = language_model.score(table(spark, [(1, "a b")]), model).first()
+    assert found[1:5] == pytest.approx(expected)
     assert language_model.score(table(spark, []), model).count() == 0
 
 
@@ -107,7 +108,8 @@ def test_hash_arrays_round_trip(tmp_path, n):
         int(k): hash_arrays.write_shard(folder, 2, hashes[shard == k], rows[shard == k])
         for k in np.unique(shard)
     }
-    stored = hash_arrays.HashArrays(folder, 2, 2, files, offsets_of(np.bincount(shard, minlength=4)))
+    first_ranks = offsets_of(np.bincount(shard, minlength=4))
+    stored = hash_arrays.HashArrays(folder, 2, 2, files, first_ranks)
     ranks, found = stored.look_up(np.concatenate([hashes, mix(np.arange(n, n + 999))]))
     assert ranks.tolist() == [*range(n), *[-1] * 999]
     assert np.array_equal(found[:n], rows) and not found[n:].any()

@@ -32,7 +32,8 @@ def by_comparing_all(rows):
             if not (key := group.get(line.strip(), line.strip())) or key not in seen:
                 kept.append(line)
             seen.add(key)
-        results[doc_id] = (doc_id, "\n".join(kept), len(lines[doc_id]), len(lines[doc_id]) - len(kept))
+        n_lines = len(lines[doc_id])
+        results[doc_id] = (doc_id, "\n".join(kept), n_lines, n_lines - len(kept))
     return in_order(results[doc_id] for doc_id, _ in rows)
 
 

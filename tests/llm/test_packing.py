@@ -28,7 +28,8 @@ def test_pieces_give_back_every_document_and_fill_the_sequences(spark, tokenizer
 
     content = defaultdict(bytes)
     for piece in rows:
-        assert (4 * piece.offset, 4 * piece.length) == (len(content[piece.sequence_id]), len(piece.ids))
+        assert 4 * piece.offset == len(content[piece.sequence_id])
+        assert 4 * piece.length == len(piece.ids)
         content[piece.sequence_id] += piece.ids
     mixed = [len(content[key]) // 4 for key in {p.sequence_id for p in rows if p.length < CAPACITY}]
     assert max(mixed) <= CAPACITY and sum(mixed) > 0.93 * CAPACITY * len(mixed)

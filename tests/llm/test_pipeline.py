@@ -20,7 +20,8 @@ TEXTS = [
 def write_folder(spark, folder, texts):
     rows = [(k, text, "xx" if k % 7 else None, None, None) for k, text in texts]
     table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(0, ITEM)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

@@ -49,11 +49,12 @@ def test_the_index_loses_no_link(spark, monkeypatch, max_distance):
     prints = list(enumerate(set(values)))
     signed = [(node, bits - (bits >> 63 << 64)) for node, bits in prints]
     links = simhash.close_links(spark.createDataFrame(signed, "node long, bits long"), max_distance)
-    assert smallest_reachable(tuples(links)) == smallest_reachable(close_pairs(prints, max_distance))
+    expected = smallest_reachable(close_pairs(prints, max_distance))
+    assert smallest_reachable(tuples(links)) == expected
 
 
 def test_one_document_of_each_group_stays(spark):
-    docs = table(spark, [(2, "a b c d"), (1, "A B C D"), (3, "other words here"), (None, "a b c d")])
+    docs = table(spark, [(2, "a b c d"), (1, "A B C D"), (3, "other words"), (None, "a b c d")])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept.select("doc_id")) == [(1,), (3,), (None,)]

@@ -11,7 +11,7 @@ from textmatrix.llm import urls, warc, warc_records
 
 PAGES = "page_id long, url string, html string"
 ROWS = [
-    *((k, f"https://{'blog.' * (k % 2)}site{k % 5}.example/{k}", f"<p>é{k % 70}") for k in range(100)),
+    *((k, f"https://{'m.' * (k % 2)}site{k % 5}.example/{k}", f"<p>é{k % 70}") for k in range(100)),
     *((200 + k, "http://hot.example/", f"capture {k}") for k in range(60)),
     (300, None, None),
     (301, "", ""),
@@ -25,7 +25,8 @@ ROWS = [
 @pytest.fixture(scope="module")
 def collection(session, tmp_path_factory):
     folder = tmp_path_factory.mktemp("warc") / "a collection"
-    warc.write_collection(table(session, ROWS, PAGES), str(folder), archive_bytes=9000, block_lines=4)
+    pages = table(session, ROWS, PAGES)
+    warc.write_collection(pages, str(folder), archive_bytes=9000, block_lines=4)
     return folder
 
 
@@ -41,7 +42,8 @@ def test_round_trip(spark, collection):
         first = min(k for k, _, other in ROWS if k is not None and (other or "") == (html or ""))
         kind = ("response", None) if page_id == first else ("revisit", first)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        expected.append((page_id, *kind, len(payload), digest, payload if page_id == first else None))
+        stored = payload if page_id == first else None
+        expected.append((page_id, *kind, len(payload), digest, stored))
     found = warc.fetch(table(spark, ROWS, PAGES), str(collection))
     assert tuples(found.drop("url")) == in_order(expected)
 
@@ -65,7 +67,8 @@ def test_archives_are_readable_without_the_index(collection):
 
 def test_lookups(spark, collection):
     assert fetch_ids(spark, collection, "https://WWW.hot.example:443#top") == list(range(200, 260))
-    assert fetch_ids(spark, collection, "site2.example/12", "a.aaa/", "z.zzz/", "hot.example/1") == [12]
+    absent = "a.aaa/", "z.zzz/", "hot.example/1"
+    assert fetch_ids(spark, collection, "site2.example/12", *absent) == [12]
     domain = warc.fetch_domain(spark, str(collection), "site3.example")
     assert sorted(row.page_id for row in domain.collect()) == list(range(3, 100, 5))
 
@@ -74,7 +77,7 @@ def test_the_directory_points_at_sorted_blocks(collection):
     directories = [path.read_bytes().split(b"\n")[:-1] for path in collection.glob("index/*.idx")]
     assert len(ROWS) / 4 <= sum(map(len, directories)) < len(ROWS) / 2
     for path in collection.glob("index/*.cdx.gz"):
-        keys = [line.split(b" ")[0] for line in gzip.decompress(path.read_bytes()).split(b"\n")[:-1]]
+        keys = [line.split(b" ")[0] for line in gzip.decompress(path.read_bytes()).splitlines()]
         assert keys == sorted(keys)
         assert keys[::4] in [[line.split(b" ")[0] for line in lines] for lines in directories]
 
@@ -86,21 +89,23 @@ def test_url_keys(spark):
         "example.org/a b": "org,example)/a%20b",
         None: ")/",
     }
-    found = table(spark, [(url,) for url in keys], "url string").select("url", urls.url_key(F.col("url")))
+    wanted = table(spark, [(url,) for url in keys], "url string")
+    found = wanted.select("url", urls.url_key(F.col("url")))
     assert dict(tuples(found)) == keys
 
 
 def test_small_payloads_empty_tables_and_existing_folders(spark, tmp_path):
-    for name, rows in {"empty": [], "small": [(1, "a.example", "x"), (2, "b.example", "x")]}.items():
+    for name, rows in {"empty": [], "small": [(1, "a.test", "x"), (2, "b.test", "x")]}.items():
         pages, folder = table(spark, rows, PAGES), str(tmp_path / name)
         warc.write_collection(pages, folder, min_revisit_bytes=2)
-        assert tuples(warc.fetch(pages, folder).select("record_type")) == [("response",)] * len(rows)
+        kinds = [row.record_type for row in warc.fetch(pages, folder).collect()]
+        assert kinds == ["response"] * len(rows)
     with pytest.raises(FileExistsError):
         warc.write_collection(pages, folder)
 
 
 def test_a_changed_payload_is_noticed():
-    record = gzip.decompress(warc_records.page_record(1, "a.example", b"right", "2024-01-01T00:00:00Z"))
+    record = gzip.decompress(warc_records.page_record(1, "a.test", b"right", "2024-01-01"))
     # Corrupted on purpose for the test.
     with pytest.raises(ValueError, match="digest"):
         warc_records.parse_page_record(gzip.compress(record.replace(b"right", b"wrong")))

@@ -64,7 +64,8 @@ def look_up(keys: DataFrame, folder: str, as_prefix: bool = False) -> DataFrame:
             low, high = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
             start = np.searchsorted(lasts, low, "left")
             n_ranges = np.searchsorted(firsts, high, "right") - start
-            yield batch.take(owners(n_ranges)).append_column("range", pa.array(ranges(start, n_ranges)))
+            copies = batch.take(owners(n_ranges))
+            yield copies.append_column("range", pa.array(ranges(start, n_ranges)))
 
     def search(batches):
         asked = (row for batch in batches for row in batch.to_pylist())

@@ -220,14 +220,16 @@ def _search(
 def _verify(
     stream: _Stream, in_docs: np.ndarray, index: _Index, in_items: np.ndarray, window: int
 ) -> pa.Table:
-    """The item words that are equal in the best window around a hit, if that one has enough."""
+    """The item words that are equal in those windows around a hit that have enough such."""
     around = np.arange(1 - window, window)
-    equal = stream.words[in_docs[:, None] + around] == index.stream.words[in_items[:, None] + around]
+    quoted = index.stream.words[in_items[:, None] + around]
+    equal = stream.words[in_docs[:, None] + around] == quoted
     totals = np.lib.stride_tricks.sliding_window_view(equal, window, axis=1).sum(axis=2)
     item = index.stream.text_at(in_items)
-    confirmed = totals.max(axis=1) >= index.needed[item]
-    into_best = np.arange(len(around)) - totals.argmax(axis=1)[:, None]
-    hit, step = np.nonzero(equal & confirmed[:, None] & (into_best >= 0) & (into_best < window))
+    confirmed = np.zeros_like(equal)
+    for start in range(window):
+        confirmed[totals[:, start] >= index.needed[item], start : start + window] = True
+    hit, step = np.nonzero(equal & confirmed)
     doc = stream.text_at(in_docs)[hit]
     word = in_docs[hit] + around[step] - stream.starts[doc]
     words = {"doc": doc, "item": item[hit], "item_word": in_items[hit] + around[step], "word": word}

@@ -142,7 +142,7 @@ def _own(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Recor
                 unanswered[row] = False
                 while trie.root.n_bytes > max_bytes and trie.root.n_strings > 1:
                     spilled.append(trie.spill())
-        yield batch.filter(unanswered)
+        yield batch.filter(unanswered).cast(_ARROW_ROWS)
         yield from _in_batches(
             {"doc_id": doc_id, "text_sha256": _sha256(text), "copies": copies, "text": text}
             for text, node in itertools.chain(*spilled)

@@ -126,6 +126,7 @@ def _search(
     place, last = buckets[bucket], buckets[bucket + 1] - 1
     for power in reversed(range(int((last - place).max(initial=0)).bit_length())):
         ahead = place + (1 << power)
-        place += ((ahead <= last) & (keys.take(ahead, mode="clip") <= wanted)) * np.int32(1 << power)
+        advances = (ahead <= last) & (keys.take(ahead, mode="clip") <= wanted)
+        place += advances * np.int32(1 << power)
     found = np.flatnonzero((place <= last) & (keys.take(place, mode="clip") == wanted))
     return found, place[found]

@@ -15,7 +15,9 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".split()
 # Those that end where the next of their kind starts, and those that show no running text.
 SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
@@ -119,7 +121,8 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
     _, block, rank, frame, hidden = parent
     roles = {tag}
     if attributes and tag not in ("html", "body"):
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
+        pairs = _ATTRIBUTE.findall(attributes.lower())
+        values = {name: value.strip("\"'") for name, value in pairs}
         hidden |= "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
         roles.update(values.get("role", "").split())
         for name in f"{values.get('class', '')} {values.get('id', '')}".split():
@@ -134,4 +137,5 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
     if not (FRAME_TAGS.isdisjoint(roles) and FRAME_WORDS.isdisjoint(roles)):
         frame, hidden = (frame or tag, hidden) if tag in BLOCK_TAGS else (frame, True)
     rank = max(rank, IN_ARTICLE * ("article" in roles), IN_MAIN * ("main" in roles))
-    return _Element(tag, tag if tag in BLOCK_TAGS else block, rank, frame, hidden or tag in HIDDEN_TAGS)
+    block = tag if tag in BLOCK_TAGS else block
+    return _Element(tag, block, rank, frame, hidden or tag in HIDDEN_TAGS)

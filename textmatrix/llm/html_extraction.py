@@ -70,14 +70,16 @@ def main_text(
         whole_text("html"),
         urls.host(F.col("url")).alias("host"),
     )
-    by_size, by_count = f"ceil(sum(octet_length(html)) / {shard_bytes})", f"count(*) div {MIN_SHARD_PAGES}"
+    by_size = f"ceil(sum(octet_length(html)) / {shard_bytes})"
+    by_count = f"count(*) div {MIN_SHARD_PAGES}"
     large = pages.groupBy("host").agg(F.expr(f"least({by_size}, {by_count}) AS shards"))
     dealt = attach(pages, large.where("shards > 1"), ["host"], "left").selectExpr(
         "page_id",
         "url",
         "html",
         "host",
-        "if(host = '', xxhash64(page_id, html), pmod(xxhash64(page_id, url), nvl(shards, 1))) shard",
+        "if(host = '', xxhash64(page_id, html), pmod(xxhash64(page_id, url), coalesce(shards, 1)))"
+        " AS shard",
     )
 
     def extract(shard: pa.Table) -> pa.Table:
@@ -98,11 +100,9 @@ def main_text(
 def _candidates(page: tuple[Block, ...]) -> tuple[list[bool], bool]:
     """Which blocks the markup allows to be main text, and whether it declares them to be."""
     best = max((block.rank for block in page if not block.in_frame), default=UNMARKED)
-    declared = best != UNMARKED
-    return [
-        not block.in_frame and block.rank == best and (declared or block.link_share <= MAX_LINK_SHARE)
-        for block in page
-    ], declared
+    max_links = MAX_LINK_SHARE if best == UNMARKED else np.inf
+    allowed = [not b.in_frame and b.rank == best and b.link_share <= max_links for b in page]
+    return allowed, best != UNMARKED
 
 
 def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list[tuple[str, int]]:
@@ -130,7 +130,8 @@ def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list
         return is_word & (whole[block] | words & np.repeat(lengths >= template.min_tokens, lengths))
 
     declared, candidate = np.array(declared), np.concatenate(allowed)[block] & is_word
-    needed = np.bincount(page, candidate) * np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
+    least_share = np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
+    needed = least_share * np.bincount(page, candidate)
 
     def leaves_enough(removed: np.ndarray) -> np.ndarray:
         return np.bincount(page, candidate & ~removed) >= needed

@@ -165,7 +165,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows.
     """
     predicted = id_and_text(docs).withColumn("found", prediction(model))
-    return predicted.selectExpr("doc_id", "found.lang AS lang_pred", "found.score", "found.segments")
+    return predicted.select("doc_id", "found.*").withColumnRenamed("lang", "lang_pred")
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

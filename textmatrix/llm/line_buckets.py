@@ -1,7 +1,7 @@
 """Groups of similar lines: MinHash buckets, exact verification, then a distributed union-find.
 
-A bucket is verified in blocks of bounded size. Where the blocks of a large bucket leave its lines in
-several components, the lines outside the largest are then compared with every block. So each two
+A bucket is verified in blocks of bounded size. Where the blocks of a large bucket leave its lines
+in several components, the lines outside the largest are then compared with every block. So each two
 lines of a bucket are either compared or already united, and a bucket of near copies costs work in
 proportion to its size.
 """

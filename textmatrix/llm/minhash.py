@@ -46,7 +46,7 @@ class MinHash:
         return code_points(pc.utf8_rpad(lines, self.shingle_chars, "\n"))
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
-        """``keys[line, band]``: a 64-bit hash of the band's number and its part of the signature."""
+        """``keys[line, band]``: a hash of the band's number and its part of the signature."""
         parts = [self._minima(lines[rows]) for rows in text_stretches(lines, SIGNED_BYTES)]
         rows = _densify(np.concatenate(parts)).reshape(-1, self.band_rows)
         return hash_rows([np.arange(len(rows)) % self.bands, *rows.T]).reshape(-1, self.bands)

@@ -69,7 +69,7 @@ class Tokens(NamedTuple):
 
 
 def tokenize(texts: pa.Array, vocabulary: HashArrays) -> Tokens:
-    """The numbers of the words, with A-Z in lower case. ``START`` and ``END`` are their own codes."""
+    """The words' numbers, with A-Z in lower case. ``START`` and ``END`` are their own codes."""
     words, hashes = _hashed_words(texts)
     ranks, counts = vocabulary.look_up(hashes)
     offsets = offsets_of(words.lengths + 2)
@@ -97,7 +97,8 @@ def count_words(texts: DataFrame, folder: str, shard_bits: int) -> Counts:
         return _description(blobs, name, len(hashes), counts)
 
     dealt = texts.mapInArrow(count_batches, BLOBS)
-    return _counts(materialize(dealt.groupBy("part").applyInArrow(store, _RESULT)), folder, shard_bits, 1)
+    result = materialize(dealt.groupBy("part").applyInArrow(store, _RESULT))
+    return _counts(result, folder, shard_bits, 1)
 
 
 def count_ngrams(

@@ -2,8 +2,8 @@
 
 Patterns find what has a fixed form. A skip-chain conditional random field adds names, secrets and
 account identifiers: a cue such as "Dr." or "password:" gives one occurrence away, and skip edges
-carry that to the others, however far away in the document. Each row is handled by itself, so nothing
-is shuffled.
+carry that to the others, however far away in the document. Each row is handled by itself, so
+nothing is shuffled.
 """
 
 import functools
@@ -33,7 +33,7 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
 
 def fit(examples: Sequence[tuple[str, Iterable[Span]]]) -> SkipChain:
-    """Learn from texts with their ``(kind, start, end)`` spans; other kinds than ``LABELS`` pass."""
+    """Learn from texts with their ``(kind, start, end)`` spans. Only ``LABELS`` are learned."""
     k = len(LABELS)
     model = SkipChain(np.zeros((N_FEATURES, k), np.float32), np.zeros((N_EDGE_KINDS, k, k), "f4"))
     batches = []
@@ -82,7 +82,7 @@ def find(docs: DataFrame, model: SkipChain | None = None) -> DataFrame:
 
 
 def redact(found: DataFrame) -> DataFrame:
-    """``(doc_id, text)`` from ``find``, with ``[KIND]`` for each span or overlapping run of them."""
+    """``(doc_id, text)`` from ``find``, with ``[KIND]`` for each run of overlapping spans."""
 
     @F.udf("string", useArrow=True)
     def masked(text: str, spans: list) -> str:

@@ -1,7 +1,7 @@
 """Annotated texts to train on where no hand-labelled ones exist. All values in them are made up.
 
-A text is filler in which a name, secret or account is introduced by a cue and comes up again without
-one, among look-alikes that are harmless: places, checksums, and cue words in their everyday sense.
+A text is filler in which a name, secret or account is introduced by a cue and comes up again
+without one. Around it are harmless look-alikes: places, checksums, and cue words in everyday use.
 """
 
 import random
@@ -92,7 +92,8 @@ def _values(rng: random.Random) -> dict[str, str]:
     last, given = _word(rng, 3).title(), rng.choice(CUE_WORDS["given"]).title()
     alphabet = rng.choice((string.hexdigits.lower(), string.ascii_letters + string.digits))
     code = "".join(rng.choices(alphabet, k=rng.choice((5, 10, 30, 38))))
-    numbers = str(rng.randrange(10**6, 10**10)), f"{rng.randrange(100, 999)}-00-{rng.randrange(9999)}"
+    digits = str(rng.randrange(10**6, 10**10))
+    numbers = digits, f"{digits[:3]}-00-{digits[-4:]}"
     return {
         "word": _word(rng),
         "short": _word(rng)[:3].title(),

@@ -52,7 +52,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links ``(a, b)`` that connect all ``(node, bits)`` within ``max_distance`` bits of each other.
+    """Links ``(a, b)`` that connect every two ``(node, bits)`` within ``max_distance`` bits.
 
     Each value of ``bits`` must occur once. Links that others already imply are left out.
     """
