@@ -6,7 +6,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import ODD_DOCUMENTS, in_order, prose, table, tuples
+from textmatrix.llm import queries
 from textmatrix.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from textmatrix.llm.patricia import PatriciaTrie
 
@@ -32,6 +34,11 @@ def test_groups_equal_those_of_a_dictionary(spark):
     assert tuples(exact_duplicates(table(spark, ROWS))) == in_order(by_grouping(ROWS))
 
 
+def test_the_query_equals_its_sql(spark, small_dir):
+    found = queries.exact_copies(spark, small_dir).toArrow()
+    assert_same_rows(found, run_sql(queries.EXACT_COPIES, small_dir))
+
+
 def test_spilling_and_salting_change_nothing(spark, as_if_large):
     found = exact_duplicates(table(spark, ROWS), max_trie_bytes=3000)
     assert tuples(found) == in_order(by_grouping(ROWS))

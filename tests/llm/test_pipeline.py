@@ -1,7 +1,7 @@
 import corpus_pipeline
 import pytest
 
-from tests.llm.samples import prose, table, words
+from tests.llm.samples import ODD_DOCUMENTS, prose, table, words
 from textmatrix.cluster.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -38,6 +38,21 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in pack(spark, docs, folder).collect()} == set(remaining)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", [9001, 9002, 9003]),
+        ("exact_dedup", [9002, 9004]),
+        ("simhash_near_dedup", [9002, 9003]),
+        ("decontamination", []),
+    ],
+)
+def test_each_filter_takes_odd_rows_by_itself(spark, tmp_path, name, dropped):
+    docs = table(spark, [(*row, None, None, None) for row in ODD_DOCUMENTS], DOCUMENTS)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, write_folder(spark, tmp_path, []))
+    assert sorted(row.doc_id for row in docs.exceptAll(kept).collect()) == dropped
+
+
 @pytest.mark.parametrize("texts, kept", [(TEXTS, set(range(21))), ([], set())])
 def test_whole_run(spark, tmp_path, texts, kept):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, texts))

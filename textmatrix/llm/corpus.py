@@ -14,7 +14,10 @@ def whole_text(name: str = "text") -> Column:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """``(doc_id, text)`` alone, in enough partitions to occupy the cores."""
-    return spread(docs.select(F.col("doc_id").cast("long"), whole_text()), "doc_id")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
+    dealt = spread(texts, "doc_id")
+    # A shuffle delivers rows in any order, but a task that is run again must see the same batches.
+    return texts if dealt is texts else dealt.sortWithinPartitions("doc_id", "text")
 
 
 def held_out(folds: int) -> Column:

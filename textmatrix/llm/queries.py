@@ -25,6 +25,17 @@ from textmatrix.sources.tables import table_path
 LANGUAGE_FOLDS, SCORING_FOLDS = 5, 10
 TOKENIZER_FILE, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
 
+# What `exact_copies` returns, in DuckDB's SQL.
+EXACT_COPIES = r"""
+WITH normalized AS (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text
+    FROM documents
+)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       row_number() OVER (copies ORDER BY doc_id) = 1 AS kept, sha256(text) AS text_sha256
+FROM normalized WINDOW copies AS (PARTITION BY text)
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
