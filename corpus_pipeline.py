@@ -2,6 +2,11 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but
 the last return the documents that they keep, with their columns unchanged.
+
+Every stage takes any rows. A null text counts as empty: the first stage drops it, the two
+deduplications keep the first such document, and packing makes it one token. A row with a null id is
+never dropped as a copy of another id, and repeated rows share their fate except in ``exact_dedup``,
+which keeps one. Ties go to the smallest id, and an empty table gives no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,8 +53,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table.
 
     Each result is written as Parquet under ``spark.checkpoint.dir`` and read by the next stage, so
-    a lost executor costs part of one stage at most. Null and empty texts go in the first stage,
-    repeated rows in the second, and an empty table gives no rows.
+    a lost executor costs part of one stage at most.
     """
     docs, passes = queries.read(spark, sf_dir, "documents"), Passes(spark)
     for _, stage in STAGES:
