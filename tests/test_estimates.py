@@ -7,6 +7,8 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import rows
+from textmatrix.cluster.scratch import materialize
+from textmatrix.operators.matrix import nearest
 from textmatrix.operators.text import similarity, sketches
 from textmatrix.operators.text.weights import file_word_counts
 from textmatrix.plans import estimates, inputs, matrices
@@ -120,7 +122,10 @@ def test_similar_files(spark, data_dir):
     check_similar_files(estimates.approx_similar_files(spark, data_dir), data_dir, share=0.75)
 
 
-def test_an_unattainable_quality_ends_in_the_exact_search(spark, tiny_dir, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_LEADERS", 6)
-    counts = file_word_counts(inputs.corpus(spark, tiny_dir))
-    check_similar_files(similarity.similar_files(counts, quality=2), tiny_dir, share=1 - 1e-9)
+def test_the_audit_measures_a_search_over_many_stretches(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(nearest, "STRETCH", 32)
+    counts = file_word_counts(inputs.corpus(spark, small_dir))
+    found = materialize(similarity.similar_files(counts))
+    quality = similarity.search_quality(counts, found, n_files=10_000)
+    assert 0.75 <= quality < 1
+    check_similar_files(found, small_dir, share=quality - 1e-9)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import to_cells
 from tests.comparison import rows
+from tests.conditions import settings
 from textmatrix.jobs import training
-from textmatrix.models import linear
+from textmatrix.models import completion, linear, themes
 from textmatrix.models.classifier import Classifier, classify
 from textmatrix.models.svd import truncated_svd
-from textmatrix.models.themes import fit_themes
 from textmatrix.models.word_vectors import fit_word_vectors, related_words
+from textmatrix.operators.matrix.krylov import NotConverged
 from textmatrix.operators.matrix.tall import tall_product
 from textmatrix.operators.text.weights import file_word_counts
 from textmatrix.plans import estimates, inputs
@@ -59,7 +60,7 @@ def test_least_squares(spark, data_dir):
     check_least_squares(spark, data_dir)
 
 
-def test_least_squares_by_iteration(spark, awkward_dir, as_if_wide):
+def test_least_squares_over_tiles(spark, awkward_dir, as_if_wide):
     check_least_squares(spark, awkward_dir)
 
 
@@ -111,7 +112,16 @@ def test_completion_never_sees_the_held_out_values(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/first/columns").count() == 20
 
 
-def test_completion_of_a_wide_matrix(spark, tmp_path, as_if_wide):
+def test_a_fit_that_runs_out_of_passes_is_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(completion, "MAX_PASSES", 1)
+    monkeypatch.setattr(themes, "MAX_PASSES", 1)
+    with pytest.raises(NotConverged):
+        completion.fit_low_rank(to_cells(spark, low_rank_matrix(30, 12, rank=2)))
+    with pytest.raises(NotConverged):
+        themes.fit_themes(file_word_counts(inputs.corpus(spark, awkward_dir)))
+
+
+def test_completion_of_a_square_matrix(spark, tmp_path):
     x, out = to_cells(spark, low_rank_matrix(40, 40, rank=2)), str(tmp_path / "out")
     training.complete_matrix(x, F.expr("(i + j) % 10 = 0"), out)
     assert read_report(spark, out)["rmse"] < 0.2
@@ -160,13 +170,13 @@ def test_unknown_words_get_the_commonest_topic_if_any(spark, tmp_path, topics, e
 
 
 def test_themes_are_mixtures_that_follow_the_topics(spark, data_dir):
-    themes = fit_themes(file_word_counts(inputs.corpus(spark, data_dir)))
-    ids, strongest, shares = zip(*rows(themes.files))
+    fitted = themes.fit_themes(file_word_counts(inputs.corpus(spark, data_dir)))
+    ids, strongest, shares = zip(*rows(fitted.files))
     assert list(ids) == list(brute_force.count_matrix(data_dir).index)
     assert np.shape(shares) == (len(ids), 8) and np.min(shares) >= 0
     np.testing.assert_allclose(np.sum(shares, axis=1), 1)
     np.testing.assert_array_equal(strongest, np.argmax(shares, axis=1))
-    np.testing.assert_allclose(themes.words.toPandas().groupby("theme").weight.sum(), np.ones(8))
+    np.testing.assert_allclose(fitted.words.toPandas().groupby("theme").weight.sum(), np.ones(8))
     table = pd.crosstab(np.array(strongest), brute_force.corpus(data_dir).topic[list(ids)])
     assert table.max(axis=1).sum() / table.to_numpy().sum() >= 0.55
 
@@ -176,31 +186,37 @@ def test_words_with_the_same_neighbours_are_related(spark):
     lines = [
         " ".join(f"{group}{k}" for k in random.integers(8, size=10)) for group in "abcd" * 100
     ]
-    files = spark.createDataFrame([("\n".join([*lines, "a1 rare"]),)], "text string")
+    files = spark.createDataFrame([("\n".join([*lines, "a1 a9 a2 a3", "alone"]),)], "text string")
     vectors = fit_word_vectors(files)
     lengths = {word: np.linalg.norm(vector) for word, vector in vectors.collect()}
-    assert len(lengths) == 32 and list(lengths.values()) == pytest.approx([1] * 32)
+    assert lengths.pop("alone") == 0 and list(lengths.values()) == pytest.approx([1] * 33)
     related = related_words(vectors).collect()
-    assert len(related) == 32 * 5
+    assert len(related) == 33 * 5
     assert all(row.word[0] == row.related[0] and row.word != row.related for row in related)
 
 
 def test_a_small_vocabulary_gets_its_exact_nearest_words(spark, awkward_dir):
     found = {row.word: row for row in estimates.word_vectors(spark, awkward_dir).collect()}
-    totals = brute_force.count_matrix(awkward_dir).sum()
-    assert found and all(totals[word] >= 5 for word in found)
+    assert set(found) == set(brute_force.count_matrix(awkward_dir))
+    found = {word: row for word, row in found.items() if any(row.vector) or row.related}
     for word, row in found.items():
         cosines = {w: np.dot(row.vector, found[w].vector) for w in found.keys() - {word}}
         best = sorted(cosines.values(), reverse=True)[:5]
         assert [cosines[other] for other in row.related] == pytest.approx(best)
 
 
-def test_related_words_are_nearly_the_nearest(spark):
+def test_related_words_are_nearly_the_nearest_under_any_partitioning(spark):
     x = np.random.default_rng(0).normal(size=(3000, 16))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     vectors = spark.createDataFrame(
         [(str(k), vector) for k, vector in enumerate(x.tolist())],
         "word string, vector array<double>",
     )
-    found = related_words(vectors).agg(F.sum("cosine")).first()[0]
-    assert 0.97 <= found / np.sort(x @ x.T)[:, -6:-1].sum() <= 1 + 1e-9
+    found = rows(related_words(vectors))
+    assert 0.97 <= sum(row[-1] for row in found) / np.sort(x @ x.T)[:, -6:-1].sum() <= 1 + 1e-9
+    other = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "99",
+    }
+    with settings(spark, other):
+        assert rows(related_words(vectors.repartition(5))) == found

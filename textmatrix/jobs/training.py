@@ -8,7 +8,7 @@ from textmatrix.cluster.scratch import materialize, write_table
 from textmatrix.functions.text import WORD
 from textmatrix.models.classifier import classify, train_classifier
 from textmatrix.models.completion import LowRankModel, estimate_cells, fit_low_rank
-from textmatrix.operators.matrix.cells import merged_cells
+from textmatrix.operators.matrix.cells import usable_cells
 from textmatrix.operators.matrix.tall import dense_positions
 from textmatrix.sources.reports import write_report
 
@@ -38,11 +38,12 @@ def complete_matrix(x: DataFrame, held_out: Column, output_path: str, rank: int
     """``(i, j, held_out, estimate)`` for the absent and the ``held_out`` cells of a raw matrix.
 
     The output has the factors ``rows`` and ``columns``, the ``estimates``, and a report of the
-    root mean squared error on the held-out cells.
+    root mean squared error on those held-out cells that are not sums of repeated rows.
     """
     spark = x.sparkSession
     with new_output(spark, output_path):
-        cells = materialize(merged_cells(x).withColumn("hidden", held_out))
+        merged = usable_cells(x).groupBy("i", "j").agg(F.expr("sum(v) v"), F.expr("count(*) n"))
+        cells = materialize(merged.withColumn("hidden", held_out))
         fitted = fit_low_rank(cells.selectExpr("i", "j", "if(hidden, NULL, v) AS v"), rank)
         model = LowRankModel(
             write_table(fitted.rows, f"{output_path}/rows"),
@@ -52,7 +53,7 @@ def complete_matrix(x: DataFrame, held_out: Column, output_path: str, rank: int
             dense_positions(cells, cells)
             .join(cells, ["i", "j"], "left")
             .where("hidden IS NOT FALSE")
-            .selectExpr("i", "j", "hidden IS NOT NULL AS held_out", "v AS actual")
+            .selectExpr("i", "j", "hidden IS NOT NULL AS held_out", "if(n = 1, v, NULL) AS actual")
         )
         estimates = write_table(estimate_cells(model, wanted), f"{output_path}/estimates")
         figures = estimates.selectExpr(

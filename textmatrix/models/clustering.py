@@ -1,5 +1,8 @@
 """Spherical k-means whose result depends on the rows alone, not on how they are partitioned."""
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,43 +10,63 @@ from pyspark.sql import functions as F
 from textmatrix.functions.arrow import to_matrix
 from textmatrix.operators.matrix.vectors import sum_over_rows, unit_length
 
-SEED_ROWS = 1024
-SEEDING_TRIALS, SEEDING_PASSES = 16, 20
+FINE_CLUSTERS = 1024
+SEEDING_TRIALS = 16
 
 
-def cluster_centres(rows: DataFrame, k: int, passes: int = 2, seed: int = 0) -> np.ndarray:
+def cluster_centres(rows: DataFrame, k: int, min_gain: float = 1e-3, seed: int = 0) -> np.ndarray:
     """``k`` unit centres for the directions of non-empty stored ``(i, vector)`` rows.
 
-    The best of several trials on a fixed-size sample gives the start, and each of the ``passes``
-    then refines it over all rows. A centre that no row needs is zero.
+    One pass sums all rows into many fine clusters, and the best of several trials on those gives
+    the start. Passes over all rows then refine it, until one adds less than ``min_gain`` to the sum
+    of their cosines with their centres. A centre that no row needs is zero.
     """
-    sample = rows.orderBy(F.xxhash64(F.lit(seed), "i")).limit(SEED_ROWS).toArrow()
-    points, random = unit_length(to_matrix(sample["vector"])), np.random.default_rng(seed)
-    trials = [_trial(points, k, random) for _ in range(SEEDING_TRIALS)]
-    centres = max(trials, key=lambda trial: (points @ trial.T).max(axis=1).sum().round(6))
-    for _ in range(passes):
-        centres = _refine(rows, centres)
-    return centres
+    spread = rows.orderBy(F.xxhash64(F.lit(seed), "i")).limit(FINE_CLUSTERS).toArrow()
+
+    def sums_of_all(centres: np.ndarray) -> np.ndarray:
+        return sum_over_rows(rows, lambda x: [_sums(unit_length(x), centres)], centres.shape)[0]
+
+    fine = sums_of_all(unit_length(to_matrix(spread["vector"])))
+    random = np.random.default_rng(seed)
+    trials = [
+        _refine(partial(_sums, fine), _far_apart(fine, k, random), min_gain)
+        for _ in range(SEEDING_TRIALS)
+    ]
+    start = max(trials, key=lambda trial: (fine @ trial.T).max(axis=1).sum().round(6))
+    return _refine(sums_of_all, start, min_gain)
 
 
 def memberships(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """One row per point, with a 1 at its nearest centre."""
-    return np.eye(len(centres))[(unit_length(points) @ centres.T).round(9).argmax(axis=1)]
+    return np.eye(len(centres))[_nearest(points, centres)]
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (unit_length(points) @ centres.T).round(9).argmax(axis=1)
+
+
+def _sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre, the sum of the points that are nearest to it."""
+    sums = np.zeros_like(centres)
+    np.add.at(sums, _nearest(points, centres), points)
+    return sums
 
 
-def _refine(rows: DataFrame, centres: np.ndarray) -> np.ndarray:
-    (sums,) = sum_over_rows(
-        rows, lambda x: [memberships(x, centres).T @ unit_length(x)], centres.shape
-    )
-    return unit_length(sums)
+def _refine(
+    sums_by_centre: Callable[[np.ndarray], np.ndarray], centres: np.ndarray, min_gain: float
+) -> np.ndarray:
+    """Lloyd's iteration. It ends, because the sum of cosines only grows and is bounded."""
+    while True:
+        sums = sums_by_centre(centres)
+        before, centres = (sums * centres).sum(), unit_length(sums)
+        if not before < (1 - min_gain) * (sums * centres).sum():
+            return centres
 
 
-def _trial(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres drawn far from each other (Arthur and Vassilvitskii, 2007), then refined."""
-    centres = np.zeros((k, points.shape[1]))
+def _far_apart(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Centres drawn by their points' lengths and distances (Arthur and Vassilvitskii, 2007)."""
+    centres, lengths = np.zeros((k, points.shape[1])), np.linalg.norm(points, axis=1)
     for place in range(k):
-        distances = (1 - (points @ centres.T).max(axis=1)).clip(1e-9)
-        centres[place] = random.choice(points, p=distances / distances.sum())
-    for _ in range(SEEDING_PASSES):
-        centres = unit_length(memberships(points, centres).T @ points)
+        distances = (lengths - (points @ centres.T).max(axis=1)).clip(1e-9)
+        centres[place] = random.choice(unit_length(points), p=distances / distances.sum())
     return centres

@@ -3,23 +3,24 @@
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import local_table, materialize
 from textmatrix.functions.arrow import from_matrix
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import vectors
-from textmatrix.operators.ordering import index_values
+from textmatrix.operators.matrix.eigen import leading_eigenpairs
+from textmatrix.operators.matrix.krylov import NotConverged
 
 COLUMN_FACTORS = "j long, offset double, vector array<double>"
-MAX_PASSES = 50
+MAX_PASSES = 200
 # Fitting stops once a pass moves each of the model's variances by less than these shares of itself
 # and of the data's variance.
 MIN_RELATIVE_GAIN, MIN_GAIN = 0.05, 1e-4
 # The noise variance is kept above this share of the data's, so that every system stays solvable.
 NOISE_FLOOR = 1e-9
+# It starts from at least this share, because EM barely moves factors that it takes to be exact.
+FIRST_NOISE = 0.01
 # The noise follows Student's t distribution, whose heavy tails allow for grossly wrong cells.
 DEGREES_OF_FREEDOM = 3
 REWEIGHTINGS = 4
@@ -45,24 +46,23 @@ class _Columns(NamedTuple):
 def fit_low_rank(cells: DataFrame, rank: int = 8) -> LowRankModel:
     """Fit distinct stored cells ``(i, j, v)``. A null ``v`` only names a row and a column.
 
-    A narrow matrix is fitted as probabilistic PCA (Tipping and Bishop, 1999), in which every task
-    sums over its own rows. Alternating least squares, used for wide ones, would instead bring each
-    of the few very long columns to a single task.
+    The model is probabilistic PCA (Tipping and Bishop, 1999), in which every task sums over its
+    own rows, so no column is ever brought together. Raises ``NotConverged`` if it does not settle.
     """
-    columns = vectors.narrow_columns(cells)
-    if columns is None:
-        return _fit_wide(cells, rank)
+    columns = vectors.all_columns(cells)
     spark = cells.sparkSession
     if not len(columns):
         no_rows = local_table(spark, "i long, vector array<double>")
         return LowRankModel(no_rows, local_table(spark, COLUMN_FACTORS))
 
-    rows = materialize(vectors.row_vectors(cells, columns, absent="NULL"))
+    rows = materialize(vectors.row_vectors(cells, columns, absent="NULL"), len(columns))
     model, variance = _first_guess(rows, len(columns), rank)
     for _ in range(MAX_PASSES):
         before, model = model.variances(), _improve(rows, model, NOISE_FLOOR * variance)
         if np.allclose(model.variances(), before, MIN_RELATIVE_GAIN, MIN_GAIN * variance):
             break
+    else:
+        raise NotConverged(f"the variances still move after {MAX_PASSES} passes")
     fitted = {"j": columns, "offset": model.offsets, "vector": from_matrix(model.factors)}
     return LowRankModel(
         vectors.map_vectors(rows, lambda x: _posterior(x, model)[0]),
@@ -80,21 +80,31 @@ def estimate_cells(model: LowRankModel, positions: DataFrame) -> DataFrame:
 
 
 def _first_guess(rows: DataFrame, width: int, rank: int) -> tuple[_Columns, float]:
-    """The leading eigenvectors of the pairwise covariances, and the mean variance."""
+    """The leading eigenvectors of the known cells' covariances, and the mean variance."""
+    n_rows, counts, sums = vectors.sum_over_rows(
+        rows, lambda x: (len(x), (~np.isnan(x)).sum(0), np.nansum(x, 0)), (), (width,), (width,)
+    )
+    means, fill = sums / counts.clip(1), counts.clip(1) / n_rows
 
-    def measure(x: np.ndarray):
-        known, values = (~np.isnan(x)).astype(float), np.nan_to_num(x)
-        return known.T @ known, values.T @ known, values.T @ values
+    def deviations(x: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(x - means) / fill
+
+    (squares,) = vectors.sum_over_rows(rows, lambda x: [np.square(deviations(x)).sum(0)], (width,))
+
+    def covariance_times(block: np.ndarray) -> np.ndarray:
+        (product,) = vectors.sum_over_rows(
+            rows, lambda x: [deviations(x).T @ (deviations(x) @ block)], block.shape
+        )
+        # A cell meets itself whenever it is known, so the diagonal was scaled up once too often.
+        return (product - (squares * (1 - fill))[:, None] * block) / n_rows
 
-    counts, sums, products = vectors.sum_over_rows(rows, measure, *[(width, width)] * 3)
-    means = sums / counts.clip(1)
-    variances, axes = np.linalg.eigh(products / counts.clip(1) - means * means.T)
-    variances, axes = variances[::-1].clip(0), axes[:, ::-1]
+    variances, axes = leading_eigenpairs(covariance_times, width, rank, tolerance=0.05)
+    variances, total = variances.clip(0), squares @ fill / n_rows
     factors = np.zeros((width, rank))
-    factors[:, :width] = (axes * np.sqrt(variances))[:, :rank]
-    variance = variances.mean() or 1.0
-    noise = variances[rank:].mean() if width > rank else variances[-1]
-    return _Columns(means.diagonal(), factors, max(noise, NOISE_FLOOR * variance)), variance
+    factors[:, :width] = axes * np.sqrt(variances)
+    variance = total / width or 1.0
+    noise = (total - variances.sum()) / (width - rank) if width > rank else variances[-1]
+    return _Columns(means, factors, max(noise, FIRST_NOISE * variance)), variance
 
 
 def _posterior(x: np.ndarray, model: _Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """Ridge regression and principal components of a tall matrix X, given as raw cells.
 
-Absent cells are 0. For a narrow X one pass gives its moments, and the rest is a small dense
-problem. An X with too many columns for that is solved by distributed iteration.
+Absent cells are 0. Both start from the scatter matrix of X's columns. For a narrow X that is a
+small array; otherwise it stays on the cluster, and so does the work on it.
 """
 
 from typing import NamedTuple
@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import local_table, materialize
-from textmatrix.models.svd import truncated_svd
-from textmatrix.operators.grouping import grand_total, sum_by_key
+from textmatrix.functions.arrow import from_matrix, to_matrix
+from textmatrix.functions.matrix_text import TAG_A, TAG_B
+from textmatrix.operators.grouping import sum_by_key
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import vectors
-from textmatrix.operators.matrix.cells import merged_cells, transpose, usable_cells
-from textmatrix.operators.matrix.gram import moments
-from textmatrix.operators.matrix.krylov import fixed_point, multiplying_by
+from textmatrix.operators.matrix.cells import merged_cells, usable_cells
+from textmatrix.operators.matrix.division import divide
+from textmatrix.operators.matrix.eigen import leading_eigenpairs
+from textmatrix.operators.matrix.gram import moments, shifted
 
 WEIGHTS = "j long, weight double"
 FIT = f"{WEIGHTS}, intercept double, rmse double, n_rows long"
@@ -85,30 +87,41 @@ def _fit_wide(
     x: DataFrame, y: DataFrame, penalty: float
 ) -> tuple[DataFrame, float, float, int] | None:
     y = materialize(y.join(x.select("i").distinct(), "i", "semi"))
-    n_rows = y.count()
-    if not n_rows:
+    if y.isEmpty():
         return None
-    training = materialize(attach(merged_cells(x), y.select("i"), ["i"], "semi"))
-    # No eigenvalue of the normal equations exceeds this, which makes the step below a contraction.
-    bound = training.selectExpr("sum(v * v)").first()[0] + penalty
-
-    def combine(*terms: tuple[float, DataFrame]) -> DataFrame:
-        first, second = (v.select("i", (factor * F.col("v")).alias("v")) for factor, v in terms)
-        return materialize(sum_by_key(first.union(second), ["i"], "v"))
-
-    def centred(vector: DataFrame) -> DataFrame:
-        return vector.withColumn("v", (F.col("v") - grand_total(vector, "avg(v)")) / bound)
-
-    with multiplying_by(training) as forward, multiplying_by(transpose(training)) as back:
-
-        def step(w: DataFrame) -> DataFrame:
-            return combine((1 - penalty / bound, w), (-1, back(centred(materialize(forward(w))))))
-
-        solution = fixed_point(step, materialize(back(centred(y))), 1e-9, depth=10, stride=1)
-        weights = combine((1, solution), (0, transpose(x)))
-        errors = combine((1, y), (-1, forward(weights)))
-    intercept, rmse = errors.selectExpr("avg(v)", "stddev_pop(v)").first()
-    return weights.toDF("j", "weight"), intercept, rmse, n_rows
+    # y is one more column, which sorts last.
+    labels = y.selectExpr("i", "struct(true AS is_label, 0L AS j) AS j", "v")
+    training = attach(x, y.select("i"), ["i"], "semi")
+    xy = shifted(labels.union(training.selectExpr("i", "struct(false AS is_label, j)", "v")))
+    solution = _solve_normal_equations(xy.scatter(), xy.width - 1, penalty)
+    terms = materialize(
+        attach(xy.columns, solution, ["column"], "left").selectExpr(
+            "j.*", "column", "shift", "if(j.is_label, 1, -weight) AS factor"
+        )
+    )
+    errors = attach(xy.cells, terms, ["column"]).selectExpr("row", "v * factor AS v")
+    errors = sum_by_key(errors.union(xy.rows.selectExpr("row", "0D")), ["row"])
+    mean_error, rmse = errors.selectExpr("avg(v)", "stddev_pop(v)").first()
+    intercept = mean_error + terms.selectExpr("sum(shift * factor)").first()[0]
+    weights = terms.where("NOT is_label").selectExpr("j", "-factor AS weight")
+    return sum_by_key(weights.union(x.selectExpr("j", "0D")), ["j"]), intercept, rmse, xy.n_rows
+
+
+def _solve_normal_equations(scatter: DataFrame, width: int, penalty: float) -> DataFrame:
+    """``(column, weight)``, given the scatter of X's ``width`` columns followed by y."""
+    system = scatter.where(f"i < {width}").selectExpr(
+        "0L AS pair_id",
+        f"if(j < {width}, {TAG_A}, {TAG_B}) AS tag",
+        "i",
+        f"j % {width} AS j",
+        f"v + if(i = j, {penalty!r}D, 0) AS v",
+    )
+    shape = {"pair_id": [0], "m": [width], "n": [width], "p": [1]}
+    pair = local_table(scatter.sparkSession, "pair_id long, m long, n long, p long", shape)
+    weights, unsolved = divide(system, pair, max_condition=np.inf)
+    if not unsolved.isEmpty():
+        raise np.linalg.LinAlgError("Singular matrix")
+    return weights.selectExpr("i AS column", "v AS weight")
 
 
 def _components_narrow(x: DataFrame, columns: pa.Array, count: int) -> Components | None:
@@ -117,36 +130,50 @@ def _components_narrow(x: DataFrame, columns: pa.Array, count: int) -> Component
     if sums is None or sums.n_rows < 2:
         return None
     variances, axes = np.linalg.eigh(sums.scatter / (sums.n_rows - 1))
-    variances, axes = variances[::-1][:count].clip(0), axes[:, ::-1][:, :count]
-    largest = np.abs(axes).round(SIGN_DECIMALS).argmax(axis=0)
-    axes, mean = axes * np.sign(axes[largest, np.arange(len(variances))]), sums.mean
-    place, component = np.indices(axes.shape).reshape(2, -1)
-    loadings = {
-        "component": component + 1,
-        "j": columns.take(place),
-        "loading": axes.ravel(),
-        "variance": variances[component],
-    }
+    variances, axes, mean = variances[::-1][:count], _signed(axes[:, ::-1][:, :count]), sums.mean
     return Components(
-        local_table(x.sparkSession, LOADINGS, loadings),
+        local_table(x.sparkSession, LOADINGS, _loadings(columns, variances, axes)),
         vectors.map_vectors(rows, lambda batch: (batch - mean) @ axes),
     )
 
 
 def _components_wide(x: DataFrame, count: int) -> Components | None:
-    """Directions without any variance are left out, as the data does not determine them."""
-    n_rows = x.select("i").distinct().count()
-    if n_rows < 2:
+    columns, spark = vectors.all_columns(x), x.sparkSession
+    if not len(columns) or (x := shifted(x)).n_rows < 2:
         return None
-    left, right, lengths = truncated_svd(x, count, min_gain=1e-13, centred=True)
-    entries = materialize(right.selectExpr("j", "posexplode(vector) AS (place, v)"))
-    largest = entries.groupBy("place").agg(F.expr("min_by(v, struct(-abs(v), j)) AS v"))
-    signed = lengths * np.sign(largest.orderBy("place").toArrow()["v"].to_numpy())
-    scaled = entries.withColumn("length", F.lit(signed.tolist())[F.col("place")])
-    loadings = scaled.where("length != 0").selectExpr(
-        "place + 1 AS component",
-        "j",
-        "v / length AS loading",
-        f"length * length / {n_rows - 1} AS variance",
+    by_row = x.scatter().groupBy("i").agg(F.expr("sort_array(collect_list(struct(j, v))).v vector"))
+    scatter = materialize(by_row, x.width)
+
+    def covariance_times(block: np.ndarray) -> np.ndarray:
+        product = vectors.map_vectors(scatter, lambda rows: rows @ block).toArrow().sort_by("i")
+        return to_matrix(product["vector"]) / (x.n_rows - 1)
+
+    variances, axes = leading_eigenpairs(covariance_times, x.width, count)
+    axes = _signed(axes)
+    centre = x.totals.toArrow().sort_by("column")["total"].to_numpy() / x.n_rows @ axes
+    by_column = {"column": np.arange(x.width), "vector": from_matrix(axes)}
+    terms = attach(
+        x.cells.union(x.rows.selectExpr("row", "0L", "0D")),
+        local_table(spark, "column long, vector array<double>", by_column),
+        ["column"],
     )
-    return Components(loadings, vectors.map_vectors(left, lambda batch: batch * signed))
+    rows = attach(vectors.weighted_sums(terms, "row", len(variances)), x.rows, ["row"])
+    return Components(
+        local_table(spark, LOADINGS, _loadings(columns, variances, axes)),
+        vectors.map_vectors(rows.select("i", "vector"), lambda batch: batch - centre),
+    )
+
+
+def _signed(axes: np.ndarray) -> np.ndarray:
+    largest = np.abs(axes).round(SIGN_DECIMALS).argmax(axis=0)
+    return axes * np.sign(axes[largest, np.arange(axes.shape[1])])
+
+
+def _loadings(columns: pa.Array, variances: np.ndarray, axes: np.ndarray) -> dict:
+    place, component = np.indices(axes.shape).reshape(2, -1)
+    return {
+        "component": component + 1,
+        "j": columns.take(place),
+        "loading": axes.ravel(),
+        "variance": variances.clip(0)[component],
+    }

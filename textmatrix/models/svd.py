@@ -5,15 +5,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from textmatrix.cluster.scratch import materialize, stored
+from textmatrix.cluster.scratch import Passes, materialize, stored
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.krylov import NotConverged
-from textmatrix.operators.matrix.vectors import (
-    gram_of_rows,
-    map_vectors,
-    sum_over_rows,
-    weighted_sums,
-)
+from textmatrix.operators.matrix.vectors import gram_of_rows, map_vectors, weighted_sums
 
 # Directions tracked beyond the wanted rank, which speeds up convergence.
 EXTRA_DIRECTIONS = 16
@@ -30,21 +25,21 @@ class Factors(NamedTuple):
     singular_values: np.ndarray
 
 
-def truncated_svd(
-    cells: DataFrame, rank: int, min_gain: float = 0.02, centred: bool = False, seed: int = 0
-) -> Factors:
+def truncated_svd(cells: DataFrame, rank: int, min_gain: float = 0.02, seed: int = 0) -> Factors:
     """The ``rank`` strongest directions of cells ``(i, j, v)``, whose indices may be of any type.
 
     This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It stops once a pass
     adds less than ``min_gain`` to the captured sum of squares. Both factors stay distributed; only
-    their small Gram matrices are collected. ``centred`` first takes the mean off every column.
+    their small Gram matrices are collected.
     """
     cells, width = stored(cells), rank + EXTRA_DIRECTIONS
     basis, captured = weighted_sums(_with_random_vectors(cells, width, seed), "i", width), 0.0
+    passes = Passes(cells.sparkSession)
     for _ in range(MAX_PASSES):
-        basis = materialize(_centre(basis, width) if centred else basis)
+        with passes.next():
+            basis = materialize(basis)
+            image = materialize(weighted_sums(attach(cells, basis, ["i"]), "j", width))
         whitening = _whitening(gram_of_rows(basis, width))
-        image = materialize(weighted_sums(attach(cells, basis, ["i"]), "j", width))
         squares, axes = np.linalg.eigh(whitening.T @ gram_of_rows(image, width) @ whitening)
         squares, axes = squares[::-1][:rank].clip(0), axes[:, ::-1][:, :rank]
         if squares.sum() - captured <= min_gain * squares.sum():
@@ -62,12 +57,6 @@ def _with_random_vectors(cells: DataFrame, width: int, seed: int) -> DataFrame:
     return hashed.selectExpr("i", "v", f"array({entries}) AS vector")
 
 
-def _centre(rows: DataFrame, width: int) -> DataFrame:
-    rows = materialize(rows)
-    n_rows, total = sum_over_rows(rows, lambda x: (len(x), x.sum(axis=0)), (), (width,))
-    return map_vectors(rows, lambda x: x - total / n_rows)
-
-
 def _whitening(gram: np.ndarray) -> np.ndarray:
     """The matrix that makes vectors with this Gram matrix orthonormal."""
     squares, axes = np.linalg.eigh(gram)

@@ -12,18 +12,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import local_table, materialize
+from textmatrix.cluster.scratch import Passes, local_table, materialize
 from textmatrix.functions.arrow import from_matrix, to_matrix
 from textmatrix.models.clustering import cluster_centres, memberships
 from textmatrix.models.svd import truncated_svd
 from textmatrix.operators.grouping import grand_total
 from textmatrix.operators.joins import attach
+from textmatrix.operators.matrix.krylov import NotConverged
 from textmatrix.operators.matrix.vectors import map_vectors, weighted_sums
 from textmatrix.operators.text.weights import unit_rows
 
 # Added to every word's count in every theme, so that no theme rules a word out.
 SMOOTHING = 0.1
-STEPS_PER_FILE = 20
+# A file's mixture is final once a step moves none of its shares by this much.
+SHARE_TOLERANCE = 1e-3
+MAX_PASSES = 200
 
 
 class Themes(NamedTuple):
@@ -33,18 +36,33 @@ class Themes(NamedTuple):
     words: DataFrame  # (theme, word, weight); the weights of a theme sum to 1
 
 
-def fit_themes(counts: DataFrame, n_themes: int = 8, passes: int = 2, seed: int = 0) -> Themes:
-    """Fit stored ``(file_id, word, cnt)`` counts with ``passes`` EM passes after the clustering."""
+def fit_themes(
+    counts: DataFrame, n_themes: int = 8, min_gain: float = 1e-3, seed: int = 0
+) -> Themes:
+    """Fit stored ``(file_id, word, cnt)`` counts by EM, or raise ``NotConverged``.
+
+    It stops once a pass improves the log-likelihood by less than ``min_gain`` of itself.
+    """
     if counts.isEmpty():
         return Themes(
             local_table(counts.sparkSession, "file_id long, theme int, shares array<double>"),
             local_table(counts.sparkSession, "theme int, word string, weight double"),
         )
     terms = attach(counts, _clusters(counts, n_themes, seed), ["file_id"])
-    weights = _word_weights(terms.withColumnRenamed("cnt", "v"), n_themes)
-    for _ in range(passes - 1):
-        weights = _word_weights(_split_counts(counts, weights, n_themes), n_themes)
-    files = _file_shares(counts, weights).selectExpr(
+    terms, passes, before = terms.withColumnRenamed("cnt", "v"), Passes(counts.sparkSession), None
+    for _ in range(MAX_PASSES):
+        with passes.next():
+            weights = _word_weights(terms, n_themes)
+            shares = materialize(_file_shares(counts, weights))
+            (likelihood,) = shares.selectExpr("sum(likelihood)").first()
+            if before is not None and likelihood - before <= min_gain * abs(likelihood):
+                return _as_themes(shares, weights)
+            before, terms = likelihood, _split_counts(counts, weights, shares, n_themes)
+    raise NotConverged(f"the themes still improve after {MAX_PASSES} passes")
+
+
+def _as_themes(shares: DataFrame, weights: DataFrame) -> Themes:
+    files = shares.selectExpr(
         "file_id", "int(array_position(shares, array_max(shares)) - 1) AS theme", "shares"
     )
     words = weights.selectExpr("word", "posexplode(vector) AS (theme, weight)")
@@ -60,9 +78,11 @@ def _clusters(counts: DataFrame, n_themes: int, seed: int) -> DataFrame:
     return map_vectors(coordinates, lambda x: memberships(x, centres)).toDF("file_id", "vector")
 
 
-def _split_counts(counts: DataFrame, weights: DataFrame, n_themes: int) -> DataFrame:
+def _split_counts(
+    counts: DataFrame, weights: DataFrame, shares: DataFrame, n_themes: int
+) -> DataFrame:
     """``(word, v, vector)``, where ``v * vector`` shares a count out among the themes."""
-    both = attach(attach(counts, weights, ["word"]), _file_shares(counts, weights), ["file_id"])
+    both = attach(attach(counts, weights, ["word"]), shares, ["file_id"])
     parts = [f"shares[{k}] * vector[{k}]" for k in range(n_themes)]
     return both.selectExpr(
         "word", f"cnt / ({' + '.join(parts)}) AS v", f"array({', '.join(parts)}) AS vector"
@@ -79,25 +99,39 @@ def _word_weights(terms: DataFrame, n_themes: int) -> DataFrame:
 
 
 def _file_shares(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(file_id, shares)``: the mixture of the given themes that best explains each file."""
+    """``(file_id, shares, likelihood)``: the mixture of themes that best explains each file."""
     # A list holds the distinct words of one file, which came out of a single row.
     per_file = (
         attach(counts, weights, ["word"])
         .groupBy("file_id")
         .agg(F.expr("collect_list(array_append(vector, double(cnt))) AS words"))
     )
-    return per_file.mapInArrow(_fit_shares, "file_id long, shares array<double>")
+    return per_file.mapInArrow(_fit_shares, "file_id long, shares array<double>, likelihood double")
 
 
 def _fit_shares(batches):
     for batch in batches:
         words = to_matrix(batch["words"].flatten())
-        likelihoods, counts = words[:, :-1], words[:, -1]
+        by_theme, counts = words[:, :-1], words[:, -1]
         lengths = batch["words"].value_lengths().to_numpy()
-        shares = np.full((len(lengths), likelihoods.shape[1]), 1 / likelihoods.shape[1])
-        for mixture, length, end in zip(shares, lengths, lengths.cumsum()):
-            own = slice(end - length, end)
-            by_theme, frequencies = likelihoods[own], counts[own] / counts[own].sum()
-            for _ in range(STEPS_PER_FILE):
-                mixture *= (frequencies / (by_theme @ mixture)) @ by_theme
-        yield pa.record_batch({"file_id": batch["file_id"], "shares": from_matrix(shares)})
+        shares = _best_mixtures(by_theme, counts, lengths)
+        chances = np.einsum("wk,wk->w", by_theme, shares.repeat(lengths, axis=0))
+        likelihood = np.add.reduceat(counts * np.log(chances), lengths.cumsum() - lengths)
+        fitted = {"shares": from_matrix(shares), "likelihood": likelihood}
+        yield pa.record_batch({"file_id": batch["file_id"], **fitted})
+
+
+def _best_mixtures(by_theme: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """EM for many files at once. Each drops out when it is final, so none depends on another."""
+    shares = np.full((len(lengths), by_theme.shape[1]), 1 / by_theme.shape[1])
+    files = np.arange(len(lengths))
+    while len(files):
+        joint = by_theme * shares[files].repeat(lengths, axis=0)
+        joint *= (counts / np.einsum("wk->w", joint))[:, None]
+        updated = np.add.reduceat(joint, lengths.cumsum() - lengths)
+        updated /= updated.sum(axis=1, keepdims=True)
+        moving = np.abs(updated - shares[files]).max(axis=1) >= SHARE_TOLERANCE
+        shares[files], kept = updated, moving.repeat(lengths)
+        by_theme, counts = by_theme[kept], counts[kept]
+        files, lengths = files[moving], lengths[moving]
+    return shares

@@ -1,91 +1,46 @@
 """Dense word vectors from the co-occurrence matrix, and the words that lie closest together."""
 
-import math
-from functools import partial
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
-from textmatrix.functions.arrow import to_matrix
 from textmatrix.models.svd import truncated_svd
-from textmatrix.operators.grouping import top_k
 from textmatrix.operators.matrix.cells import transpose
+from textmatrix.operators.matrix.nearest import nearest_vectors
 from textmatrix.operators.matrix.vectors import map_vectors, unit_length
+from textmatrix.operators.text.counts import word_counts
 from textmatrix.operators.text.neighbours import word_cooccurrence
 
-# Vectors are sorted by their sides of this many random planes (Charikar, 2002) ...
-CODE_BITS = 48
-# ... and compared with those in the same stretch of about this many.
-STRETCH = 2048
+# Rounding keeps the order in which sums were added from deciding between equally near words.
+DECIMALS = 7
 
 
-def fit_word_vectors(
-    files: DataFrame, size: int = 16, reach: int = 3, min_count: int = 5, seed: int = 0
-) -> DataFrame:
-    """``(word, vector)`` of unit length for words that occur at least ``min_count`` times.
+def fit_word_vectors(files: DataFrame, size: int = 16, reach: int = 3, seed: int = 0) -> DataFrame:
+    """``(word, vector)`` for every word of the files.
 
     The vectors factor the matrix of positive pointwise mutual information (Levy and Goldberg,
-    2014), so words with like neighbours get like vectors. Rarer words have too few neighbours.
+    2014), so words with like neighbours get like vectors. They have unit length, except that a word
+    which attracts no other, such as one that always stands alone, gets the zero vector.
     """
     # An occurrence has up to 2·reach neighbours, which is the lift of two unrelated words.
-    attraction = word_cooccurrence(files, reach, min_count=min_count).selectExpr(
+    attraction = word_cooccurrence(files, reach).selectExpr(
         "word_a AS i", "word_b AS j", f"ln(lift / {2 * reach}) AS v"
     )
     upper = materialize(attraction.where("v > 0"))
     symmetric = upper.union(transpose(upper).where("i != j"))
     left, _, strengths = truncated_svd(symmetric, size, seed=seed)
-    return map_vectors(left, lambda u: unit_length(u * np.sqrt(strengths))).toDF("word", "vector")
+    fitted = map_vectors(left, lambda u: unit_length(u * np.sqrt(strengths)).round(DECIMALS))
+    return (
+        word_counts(files)
+        .join(fitted.toDF("word", "vector").hint("merge"), "word", "left")
+        .selectExpr("word", f"coalesce(vector, array_repeat(0D, {size})) AS vector")
+    )
 
 
 def related_words(vectors: DataFrame, k: int = 5, orderings: int = 6, seed: int = 0) -> DataFrame:
-    """``(word, pos, related, cosine)``: about the ``k`` nearest words of each stored word vector.
+    """``(word, pos, related, cosine)``: about the ``k`` nearest words of each word vector.
 
-    Close vectors tend to stand close in each random ordering, so more ``orderings`` miss fewer of
-    the true neighbours. The work is linear in the vocabulary, even if many vectors are equal.
+    A zero vector has no direction, so its word is related to none.
     """
-    coded = vectors.select("word", "vector").mapInArrow(
-        partial(_add_codes, orderings=orderings, seed=seed),
-        "word string, vector array<double>, code long",
-    )
-    found = (
-        materialize(coded)
-        .orderBy("code", "word")
-        .mapInArrow(partial(_search_stretches, k=k), "word string, related string, cosine double")
-    )
-    distinct = found.groupBy("word", "related").agg(F.max("cosine").alias("cosine"))
-    nearest = top_k(distinct, k, ["word"], [F.desc("cosine"), "related"])
-    return nearest.select("word", "pos", "related", "cosine")
-
-
-def _add_codes(batches, orderings: int, seed: int):
-    """Repeat each row per ordering, with the ordering's number above the bits of its code."""
-    for batch in batches:
-        x = to_matrix(batch["vector"])
-        for ordering in range(orderings):
-            planes = np.random.default_rng([seed, ordering]).normal(size=(x.shape[1], CODE_BITS))
-            codes = (x @ planes > 0) @ (1 << np.arange(CODE_BITS)) + (ordering << CODE_BITS)
-            yield batch.append_column("code", pa.array(codes))
-
-
-def _search_stretches(batches, k: int):
-    for batch in batches:
-        orderings = batch["code"].to_numpy() >> CODE_BITS
-        for ordering in np.unique(orderings):
-            places = np.flatnonzero(orderings == ordering)
-            for stretch in np.array_split(places, math.ceil(len(places) / STRETCH)):
-                yield _nearest_within(batch.take(stretch), k)
-
-
-def _nearest_within(stretch: pa.RecordBatch, k: int) -> pa.RecordBatch:
-    x, words = to_matrix(stretch["vector"]), stretch["word"]
-    cosines = x @ x.T
-    np.fill_diagonal(cosines, -np.inf)
-    kept = min(k, len(x) - 1)
-    rows = np.repeat(np.arange(len(x)), kept)
-    columns = np.argpartition(-cosines, kept, axis=1)[:, :kept].ravel()
-    return pa.record_batch(
-        {"word": words.take(rows), "related": words.take(columns), "cosine": cosines[rows, columns]}
-    )
+    directed = vectors.where("exists(vector, x -> x != 0)").selectExpr("word AS i", "vector")
+    return nearest_vectors(directed, k, orderings, seed).toDF("word", "pos", "related", "cosine")

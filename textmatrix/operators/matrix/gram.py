@@ -1,5 +1,6 @@
 """A matrix's transpose times itself, and the column statistics that follow from it."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize, stored
+from textmatrix.operators.grouping import sum_by_key
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.cells import as_pair, merged_cells, transpose, usable_cells
 from textmatrix.operators.matrix.products import multiply_dense
+from textmatrix.operators.matrix.tall import dense_positions
 from textmatrix.operators.matrix.vectors import narrow_columns, row_vectors, sum_over_rows
 from textmatrix.operators.ordering import index_values
 
@@ -25,6 +28,59 @@ class Moments(NamedTuple):
     shared: np.ndarray  # the rows in which both columns have a cell
 
 
+class Shifted(NamedTuple):
+    """A matrix of any width, with rows and columns numbered from 0 and its means made harmless.
+
+    Scatter is a difference of sums, which cancels where a column's mean dwarfs its spread. That
+    takes a column that is mostly filled, so those have a ``shift`` taken off; the rest stay sparse.
+    """
+
+    n_rows: int
+    width: int
+    rows: DataFrame  # (i, row)
+    columns: DataFrame  # (j, column, shift)
+    original: DataFrame  # (row, column, v)
+    cells: DataFrame  # the same, less the shifts
+    totals: DataFrame  # (column, total) of those cells
+
+    def scatter(self) -> DataFrame:
+        """Every cell ``(i, j, v)`` of XᵀX for X with centred columns."""
+        products = self.products(self.cells)
+        for index in "ij":
+            products = attach(products, self.totals.toDF(index, f"total_{index}"), [index])
+        return products.selectExpr("i", "j", f"v - total_i * total_j / {self.n_rows} AS v")
+
+    def products(self, *matrices: DataFrame) -> DataFrame:
+        """``(pair_id, i, j, v)``: MᵀM by tiles for each matrix M of this shape, counted from 0."""
+        shape = [f"{self.width}L AS m", f"{self.n_rows}L AS n", f"{self.width}L AS p"]
+        numbered = (
+            matrix.selectExpr(f"{k}L AS pair_id", *shape, "row AS i", "column AS j", "v")
+            for k, matrix in enumerate(matrices)
+        )
+        x = reduce(DataFrame.union, numbered)
+        shapes = x.sparkSession.range(len(matrices)).selectExpr("id AS pair_id", *shape)
+        return multiply_dense(as_pair(transpose(x), x), shapes.where("m > 0"))
+
+
+def shifted(cells: DataFrame) -> Shifted:
+    """Raw cells, whose indices may be of any type, as a ``Shifted`` matrix."""
+    merged = materialize(merged_cells(cells))
+    rows = materialize(index_values(merged, "i", "row"))
+    n_rows = rows.count()
+    # Clipped to the column's range, the mean of a constant column is exactly its value.
+    mean = "greatest(min(v), least(max(v), avg(v)))"
+    shifts = merged.groupBy("j").agg(F.expr(f"if(2 * count(*) > {n_rows}, {mean}, 0) AS shift"))
+    columns = materialize(index_values(merged, "j", "column").join(shifts.hint("merge"), "j"))
+    original = attach(attach(merged, rows, ["i"]), columns, ["j"]).select("row", "column", "v")
+    original = materialize(original)
+
+    moved = columns.where("shift != 0").selectExpr("column AS j", "-shift AS v")
+    offsets = attach(dense_positions(rows.selectExpr("row AS i"), moved), moved, ["j"])
+    cells = materialize(sum_by_key(original.union(offsets.select(*"ijv")), ["row", "column"]))
+    totals = materialize(cells.groupBy("column").agg(F.sum("v").alias("total")))
+    return Shifted(n_rows, columns.count(), rows, columns, original, cells, totals)
+
+
 def moments(rows: DataFrame) -> Moments | None:
     """The moments of stored row vectors, in one pass; None without rows.
 
@@ -86,38 +142,28 @@ def _from_row_vectors(cells: DataFrame, columns: pa.Array) -> DataFrame:
 
 
 def _from_tiles(cells: DataFrame) -> DataFrame:
-    """For many columns: two tiled products, pair 0 of the values and pair 1 of their presence."""
-    merged = materialize(merged_cells(cells))
-    rows = materialize(index_values(merged, "i", "row"))
-    columns = materialize(index_values(merged, "j", "column"))
-    n_rows, width = rows.count(), columns.count()
-    placed = materialize(attach(attach(merged, rows, ["i"]), columns, ["j"]))
-
-    shape = [f"{width}L AS m", f"{n_rows}L AS n", f"{width}L AS p"]
-    x = placed.selectExpr(
-        *shape, "row AS i", "column AS j", "explode(map(0L, v, 1L, 1D)) AS (pair_id, v)"
-    )
-    shapes = cells.sparkSession.range(2).selectExpr("id AS pair_id", *shape).where("m > 0")
-    pairs = (
-        multiply_dense(as_pair(transpose(x), x), shapes)
+    """For many columns: tiled products of the values, the shifted values and their presence."""
+    x = shifted(cells)
+    sums = materialize(
+        x.products(x.original, x.cells, x.original.withColumn("v", F.lit(1.0)))
         .where("i <= j")
         .groupBy(F.col("i").alias("column_a"), F.col("j").alias("column_b"))
         .agg(
-            F.expr("sum(v) FILTER (WHERE pair_id = 0) AS v"),
-            F.expr("sum(v) FILTER (WHERE pair_id = 1) AS n_shared"),
+            *(
+                F.expr(f"sum(v) FILTER (WHERE pair_id = {k}) AS {name}")
+                for k, name in enumerate(["v", "moved", "n_shared"])
+            )
         )
     )
-    constant = f"min(v) = max(v) AND (count(*) = {n_rows} OR max(v) = 0)"
+    diagonal = sums.where("column_a = column_b").withColumnRenamed("column_a", "column")
     per_column = materialize(
-        placed.groupBy("column", "j").agg(
-            F.expr("sum(v) AS total"),
-            F.expr(f"if({constant}, 0, sum(v * v) - sum(v) * sum(v) / {n_rows}) AS scatter"),
-            F.expr("sum(v * v) AS v"),
+        attach(attach(diagonal, x.columns, ["column"]), x.totals, ["column"]).selectExpr(
+            "column", "j", "total", "v", f"moved - total * total / {x.n_rows} AS scatter"
         )
     )
     for side in "ab":
         renamed = per_column.toDF(*[f"{name}_{side}" for name in per_column.columns])
-        pairs = attach(pairs, renamed, [f"column_{side}"])
-    return pairs.selectExpr(
-        "*", f"v - total_a * total_b / {n_rows} AS scatter", f"{n_rows}L AS n_rows"
+        sums = attach(sums, renamed, [f"column_{side}"])
+    return sums.selectExpr(
+        "*", f"moved - total_a * total_b / {x.n_rows} AS scatter", f"{x.n_rows}L AS n_rows"
     )

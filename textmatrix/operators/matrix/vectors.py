@@ -17,14 +17,27 @@ from textmatrix.operators.joins import attach
 
 # A matrix is narrow if a square matrix over its columns, 8 MiB here, may be collected or broadcast.
 MAX_COLUMNS = 1024
+# A few dozen vectors over the columns may be, up to this many columns.
+MAX_VECTOR_LENGTH = 1 << 17
 # Rows are assembled in strips of this many columns, which keeps the generated code small.
 STRIP = 32
 
 
 def narrow_columns(cells: DataFrame) -> pa.Array | None:
     """The distinct ``j`` in ascending order, or None if there are more than ``MAX_COLUMNS``."""
-    columns = cells.select("j").distinct().orderBy("j").limit(MAX_COLUMNS + 1).toArrow()["j"]
-    return columns.combine_chunks() if len(columns) <= MAX_COLUMNS else None
+    columns = _first_columns(cells, MAX_COLUMNS + 1)
+    return columns if len(columns) <= MAX_COLUMNS else None
+
+
+def all_columns(cells: DataFrame, limit: int = MAX_VECTOR_LENGTH) -> pa.Array:
+    """The distinct ``j`` in ascending order. Raises ``ValueError`` for more than ``limit``."""
+    if len(columns := _first_columns(cells, limit + 1)) > limit:
+        raise ValueError(f"a tall matrix may have at most {limit} columns here")
+    return columns
+
+
+def _first_columns(cells: DataFrame, n: int) -> pa.Array:
+    return cells.select("j").distinct().orderBy("j").limit(n).toArrow()["j"].combine_chunks()
 
 
 def row_vectors(cells: DataFrame, columns: pa.Array, absent: str = "0D") -> DataFrame:

@@ -34,13 +34,10 @@ def word_pair_counts(df: DataFrame, text: str = "text") -> DataFrame:
     return with_share(pairs.agg(F.count("*").alias("cnt")), ["word"], "prob")
 
 
-def word_cooccurrence(
-    df: DataFrame, reach: int = 3, text: str = "text", min_count: int = 1
-) -> DataFrame:
+def word_cooccurrence(df: DataFrame, reach: int = 3, text: str = "text") -> DataFrame:
     """``(word_a, word_b, cnt, lift)`` for unordered pairs that meet within ``reach`` places.
 
-    ``lift`` divides the meetings by what the two words' own frequencies would suggest. Only words
-    that occur at least ``min_count`` times are reported.
+    ``lift`` divides the meetings by what the two words' own frequencies would suggest.
     """
     meetings = (
         following_words(df, reach, text)
@@ -51,8 +48,7 @@ def word_cooccurrence(
         .agg(F.count("*").alias("cnt"))
     )
     counts = materialize(word_counts(df, text))
-    reported = counts.where(F.col("cnt") >= min_count)
     for side in "ab":
-        meetings = attach(meetings, reported.toDF(f"word_{side}", side), [f"word_{side}"])
+        meetings = attach(meetings, counts.toDF(f"word_{side}", side), [f"word_{side}"])
     lift = F.col("cnt") * grand_total(counts, "double(sum(cnt))") / F.expr("double(a) * b")
     return meetings.select("word_a", "word_b", "cnt", lift.alias("lift"))
