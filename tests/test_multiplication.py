@@ -1,6 +1,7 @@
 """The multiplication jobs from files to files, and the tiled product against NumPy."""
 
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.brute_force import output_lines, to_cells, write_files
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.conditions import settings, stop_before_commit
 from textmatrix.jobs import exports, multiplication, stored_matrices, stored_tiles
-from textmatrix.operators.matrix import checksums, products
+from textmatrix.operators.matrix import checksums, kernels, products, tiles
 from textmatrix.operators.matrix.cells import as_pair
 from textmatrix.operators.matrix.generation import generate_pairs
 from textmatrix.operators.matrix.kernels import Arithmetic
@@ -187,6 +188,55 @@ def test_missing_as_one_in_single_precision_adds_the_gaps_in_order(spark):
     np.testing.assert_array_equal(found, expected)
 
 
+@pytest.mark.parametrize(
+    "changes",
+    [{"n": "64000L"}, {"m": "1000000000L", "n": "64000L", "p": "1000000000L"}],
+    ids=["one far cell", "corner of a huge shape"],
+)
+def test_a_dense_cluster_is_tiled_whatever_lies_around_it(spark, changes):
+    a, b = random_operands(150, 20, 140, fill=1)
+    cells = pair_of(spark, a, b)[0].withColumns({name: F.expr(v) for name, v in changes.items()})
+    cells = cells.withColumn("i", F.expr("if(tag = 0, m - 1 - i, i)"))
+    far = cells.where("tag = 0").limit(1).withColumn("j", F.lit(63_999))
+    with mock.patch.object(products, "_by_join", wraps=products._by_join) as by_join:
+        product = products.multiply(cells.union(far), SINGLE)
+    assert by_join.call_args.args[0].isEmpty()
+    product = product.withColumn("i", cells.first().m - 1 - F.col("i"))
+    np.testing.assert_array_equal(to_array(product, (150, 140)), in_single_precision(a, b))
+
+
+def test_a_long_narrow_pair_spreads_in_single_precision(spark, monkeypatch):
+    monkeypatch.setattr(products, "MULTIPLICATIONS_PER_SERIAL_TILE", 2000)
+    a, b = random_operands(12, 2000, 12, fill=1)
+    product = products.multiply(pair_of(spark, a, b)[0], SINGLE)
+    assert product.select(F.spark_partition_id()).distinct().count() >= 8
+    np.testing.assert_array_equal(to_array(product, (12, 12)), in_single_precision(a, b))
+
+
+def test_ones_are_added_in_strides_exactly_as_one_by_one():
+    edges = [0, -0.3, 1e-9, 2**24 - 5, 2**24 + 2, -(2**24) - 2, -(2**25), 2**23 - 0.5]
+    scattered = np.random.default_rng(0).normal(size=300) * np.geomspace(1, 1e8, 300)
+    start = np.float32([*edges, np.inf, np.nan, *scattered])
+    expected = start.copy()
+    for count in range(3000):
+        if count < 20 or count % 97 == 0:
+            kernels._add_ones(sums := start.copy(), count)
+            np.testing.assert_array_equal(sums, expected)
+        expected += 1
+    kernels._add_ones(sums := start[:3].copy(), 10**15)
+    assert sums.tolist() == [2**24] * 3
+
+
+def test_a_stored_tile_too_large_for_a_task_is_computed_in_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(products, "MAX_TILE_SIDE", 3)
+    a, b = random_operands(13, 4, 5, fill=1)
+    cells, pair = pair_of(spark, a, b, grid=(2, 1))
+    store, bands = Store(spark, str(tmp_path)), tiles.assign_bands(tiles.with_grid_tiles(cells))
+    stored_tiles.compute_missing_tiles(store, bands, pair, commits=2)
+    assert rows(store.read(stored_tiles.TILES).select("height", "width")) == [(6, 5), (7, 5)]
+    np.testing.assert_allclose(to_array(stored_tiles.stored_product(store), (13, 5)), a @ b)
+
+
 def test_an_odd_power(spark):
     a = np.arange(9.0).reshape(3, 3) - 4
     power = products.matrix_power(*pair_of(spark, a, B), exponent=5)

@@ -1,12 +1,17 @@
 """Tiled products with stored operands and results, for runs too long to risk repeating."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
 from textmatrix.cluster.scratch import materialize, write_table
-from textmatrix.operators.matrix import tiles
-from textmatrix.operators.matrix.kernels import SLAB
+from textmatrix.functions.arrow import iter_rows
+from textmatrix.functions.matrix_text import TAG_A
+from textmatrix.functions.numeric import ceil_div
+from textmatrix.operators.matrix import products, tiles
+from textmatrix.operators.matrix.kernels import SLAB, TILE
 from textmatrix.operators.matrix.tiles import TILE_KEY
 from textmatrix.sources.store import Store, Table
 
@@ -32,28 +37,32 @@ def compute_missing_tiles(
     """Add to the store those tiles of the pairs' products that it does not have yet.
 
     The tiles are committed in portions, by default as many as the amount of arithmetic calls for.
-    After a stop, the same call computes only what is still missing.
+    After a stop, the same call computes only what is still missing. A tile too large for one task
+    is computed in parts, which meet only to form its row.
     """
     shapes = tiles.with_grid_tiles(pairs)
     wanted = tiles.list_tiles(shapes)
     missing = materialize(wanted.join(store.read(TILES).select(*TILE_KEY), TILE_KEY, "anti"))
-    n_missing, work, tile_cells, block_cells = missing.selectExpr(
-        "count(*)", "sum(double(h) * w * n)", "max(h * w)", f"max(greatest(h, w)) * {SLAB}"
+    n_missing, work, tile_cells, longest_side = missing.selectExpr(
+        "count(*)", "sum(double(h) * w * n)", "max(h * w)", "max(greatest(h, w))"
     ).first()
     if not n_missing:
         return
     if commits is None:
         cores = store.spark.sparkContext.defaultParallelism
         commits = min(n_missing, 1 + int(work / cores / MULTIPLICATIONS_PER_CORE_AND_COMMIT))
-    blocks = tiles.pack_bands(bands, shapes)
+    blocks = tiles.pack_bands(_cut_bands(bands), _cut_geometry(shapes))
     if commits > 1:
-        blocks = materialize(tiles.gather_blocks(blocks), row_values=block_cells)
-    paired = tiles.pair_bands(blocks)
-    if store.version():
-        paired = paired.join(missing.select(*TILE_KEY), TILE_KEY, "semi")
+        blocks = materialize(tiles.gather_blocks(blocks), row_values=products.MAX_TILE_SIDE * SLAB)
     for portion in range(commits):
-        is_due = F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion
-        finished = tiles.multiply_tiles(paired.where(is_due), wanted=missing.where(is_due))
+        parts = _cut_tiles(missing.where(F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion))
+        paired = tiles.pair_bands(blocks)
+        if commits > 1 or store.version():
+            paired = paired.join(parts.select(*TILE_KEY), TILE_KEY, "semi")
+        finished = tiles.multiply_tiles(paired, wanted=parts)
+        if longest_side > products.MAX_TILE_SIDE:
+            placed = finished.join(parts.select(*TILE_KEY, "whole", "top", "left"), TILE_KEY)
+            finished = placed.groupBy("whole").applyInArrow(_join_parts, TILES.schema)
         with store.commit("tiles", store.version()) as commit:
             commit.write(TILES, finished, row_values=tile_cells)
 
@@ -61,3 +70,46 @@ def compute_missing_tiles(
 def stored_product(store: Store) -> DataFrame:
     """The finished tiles as ``(pair_id, i, j, v)`` cells."""
     return tiles.flatten_tiles(store.read(TILES))
+
+
+def _cut_geometry(df: DataFrame) -> DataFrame:
+    """The geometry in which each tile is ``down`` by ``across`` parts, padded where it is cut."""
+    for length, side, cuts in (("m", "h", "down"), ("p", "w", "across")):
+        df = df.withColumn(cuts, ceil_div(side, str(products.MAX_TILE_SIDE)))
+        padded = ceil_div(length, side) * F.col(cuts) * ceil_div(side, cuts)
+        in_all = F.when(F.col(cuts) > 1, padded).otherwise(F.col(length))
+        df = df.withColumns({length: in_all, side: ceil_div(side, cuts)})
+    return df
+
+
+def _cut_bands(bands: DataFrame) -> DataFrame:
+    cuts, side = f"if(tag = {TAG_A}, down, across)", f"if(tag = {TAG_A}, h, w)"
+    band, local_idx = f"band * {cuts} + local_idx div {side}", f"local_idx % {side}"
+    return _cut_geometry(bands).withColumns({"band": F.expr(band), "local_idx": F.expr(local_idx)})
+
+
+def _cut_tiles(listed: DataFrame) -> DataFrame:
+    """The parts of tiles, each with its ``whole`` tile and its ``top`` and ``left`` in that."""
+    places = {
+        "tile_row": "tile_row * down + part div across",
+        "tile_col": "tile_col * across + part % across",
+        "top": "part div across * h",
+        "left": "part % across * w",
+    }
+    return (
+        _cut_geometry(listed.withColumn("whole", F.struct(*TILE)))
+        .withColumn("part", F.expr("explode(sequence(0L, down * across - 1))"))
+        .withColumns({name: F.expr(place) for name, place in places.items()})
+    )
+
+
+def _join_parts(parts: pa.Table) -> pa.Table:
+    tile = parts["whole"][0].as_py()
+    height = min(tile["h"], tile["m"] - tile["tile_row"] * tile["h"])
+    width = min(tile["w"], tile["p"] - tile["tile_col"] * tile["w"])
+    cells = np.zeros((height, width))
+    for part in iter_rows(parts.to_batches()):
+        target = cells[part["top"] :, part["left"] :][: part["height"], : part["width"]]
+        target[:] = part["cells"].reshape(-1, part["width"])[: len(target), : target.shape[1]]
+    whole = {**tile, "height": height, "width": width, "cells": cells.ravel()}
+    return pa.Table.from_pylist([whole])

@@ -188,10 +188,21 @@ def _finished_tile(tile: dict, partials: Iterable[dict], arithmetic: Arithmetic)
 
 
 def _add_ones(sums: np.ndarray, count: int) -> None:
-    """Add the terms of inner indices that neither operand has; in float32, one at a time."""
-    if sums.dtype == np.float64:
+    """Add the terms of inner indices that neither operand has; in float32, as if one at a time.
+
+    Adding 1 is exact until a sum passes zero or a power of two, so each such stretch is one step.
+    """
+    if sums.dtype == np.float64 or not count:
         sums += count
         return
-    # Any 32-bit float stops growing by ones long before this many.
-    for _ in range(min(count, 2**26)):
-        sums += 1
+    remaining = np.full(sums.shape, float(count))
+    while remaining.any():
+        moves = np.abs(sums) <= 2**24
+        exact = np.where(moves, sums, 0).astype(np.float64)
+        limit = np.where(exact < 0, 0, np.minimum(np.ldexp(1.0, np.frexp(exact)[1]), 2**24))
+        stride = np.minimum(np.floor(limit - exact) * moves, remaining)
+        sums += stride.astype(np.float32)
+        remaining -= stride
+        rounded = sums + (remaining > 0).astype(np.float32)
+        remaining = np.where(rounded > sums, remaining - 1, 0)
+        sums[:] = rounded

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize, stored
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.functions.numeric import ceil_div, uniform_hash
@@ -21,10 +22,12 @@ from textmatrix.operators.matrix.cells import (
     fill_measures,
     inner_index,
     operand,
+    outer_index,
     split_operands,
 )
 from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic, add_sorted_terms
 from textmatrix.operators.matrix.sparse import join_inner_index, sparse_product
+from textmatrix.operators.ordering import number_rows
 
 SHAPE = ["pair_id", "m", "n", "p"]
 # Smaller tiles only add copies of the operands; larger ones no longer fit a task comfortably.
@@ -34,11 +37,15 @@ DEFAULT_GRID = 4
 MAX_COPIES_OF_PARTS = 8
 # What one joined term costs, in multiplications of a dense block and in cells of a dense tile.
 MULTIPLICATIONS_PER_TERM, TILE_CELLS_PER_TERM = 1024, 4
+# Fewer terms than this are joined sooner than their pair's indices are renumbered.
+MIN_TILED_TERMS = 1 << 17
+# In single precision one task does all the work of a tile, so tiles shrink to about this much.
+MULTIPLICATIONS_PER_SERIAL_TILE = 1 << 22
 
-# A pair of several tiles whose expected terms cost less than its dense blocks would.
-_IS_SPARSE = f"""coalesce(
-    greatest(m, p) > {MIN_TILE_SIDE} AND double(a_lines) * b_lines / depth
-    < double(m) * p * (depth / {MULTIPLICATIONS_PER_TERM} + 1 / {TILE_CELLS_PER_TERM}), false)"""
+_TILE_COST = f"double(m) * p * (depth / {MULTIPLICATIONS_PER_TERM} + 1 / {TILE_CELLS_PER_TERM})"
+# A pair of several tiles whose terms would cost less than those, if its cells were evenly spread.
+_LOOKS_SPARSE = f"""coalesce(
+    greatest(m, p) > {MIN_TILE_SIDE} AND double(a_lines) * b_lines / depth < {_TILE_COST}, false)"""
 
 
 def multiply(
@@ -46,20 +53,21 @@ def multiply(
 ) -> DataFrame:
     """The cells of each pair's product that have a term.
 
-    Each pair goes the cheaper way: through tiles if it is small or dense, through a join if it is
-    large and sparse. With ``missing_as_one`` every pair is dense, and a cell is in the result if
-    its row of A or its column of B has any cell.
+    Each pair goes the cheaper way. A small or full one goes through tiles. Any other has its terms
+    counted, and is joined only if they cost less than tiles over the rows and columns that it uses.
+    With ``missing_as_one`` every pair is full, and a cell is in the result if its row of A or its
+    column of B has any cell.
 
     ``fills`` lists the pairs with their shapes and ``fill_measures``, if the caller has them.
     """
     fills = stored(cells.groupBy(*SHAPE).agg(*fill_measures()) if fills is None else fills)
-    sparse, dense = fills.where(_IS_SPARSE), fills.where(f"NOT {_IS_SPARSE}")
+    sparse, dense = fills.where(_LOOKS_SPARSE), fills.where(f"NOT {_LOOKS_SPARSE}")
     if arithmetic.missing_as_one or sparse.isEmpty():
         return _by_tiles(cells, fills, arithmetic)
     sparse_cells, dense_cells = (
         attach(cells, pairs.select("pair_id"), ["pair_id"], "semi") for pairs in (sparse, dense)
     )
-    return _by_tiles(dense_cells, dense, arithmetic).union(_by_join(sparse_cells, arithmetic))
+    return _by_tiles(dense_cells, dense, arithmetic).union(_by_term_count(sparse_cells, arithmetic))
 
 
 def multiply_dense(
@@ -125,10 +133,17 @@ def approximate_product(
     return multiply_dense(cells.where(~is_long).select(*cell, "v").union(sample), pairs)
 
 
-def _with_work_tiles(df: DataFrame, use_grid: bool = False) -> DataFrame:
+def _with_work_tiles(df: DataFrame, arithmetic: Arithmetic, use_grid: bool = False) -> DataFrame:
+    # Operands are copied for every cut, so a pair gets no more cuts than occupy the cluster.
+    most_cuts = math.ceil(math.sqrt(2 * shuffle_width(df.sparkSession)))
+    serial_side = F.expr(f"ceil(sqrt({MULTIPLICATIONS_PER_SERIAL_TILE} / greatest(n, 1)))")
+
     def side(length: str, grid: str) -> Column:
         asked = ceil_div(length, grid if use_grid else str(DEFAULT_GRID))
-        return F.least(F.greatest(asked, F.lit(MIN_TILE_SIDE)), F.lit(MAX_TILE_SIDE))
+        usual = F.least(F.greatest(asked, F.lit(MIN_TILE_SIDE)), F.lit(MAX_TILE_SIDE))
+        if not arithmetic.single_precision:
+            return usual
+        return F.least(usual, F.greatest(serial_side, ceil_div(length, str(most_cuts))))
 
     return df.withColumns({"h": side("m", "grid_k"), "w": side("p", "grid_l")})
 
@@ -142,8 +157,8 @@ def _by_tiles(
     keep: Sequence[str] = ("pair_id",),
 ) -> DataFrame:
     """The cells that have a term, or ``in_full`` all cells."""
-    shapes = stored(_with_work_tiles(pairs, use_grid))
-    bands = tiles.assign_bands(_with_work_tiles(cells, use_grid))
+    shapes = stored(_with_work_tiles(pairs, arithmetic, use_grid))
+    bands = tiles.assign_bands(_with_work_tiles(cells, arithmetic, use_grid))
     blocks = tiles.pack_bands(bands, shapes, arithmetic)
     if not shapes.where(f"greatest(m / h, p / w) > {MAX_COPIES_OF_PARTS}").isEmpty():
         blocks = tiles.gather_blocks(blocks, arithmetic)
@@ -153,8 +168,54 @@ def _by_tiles(
     return product.withColumn("v", F.expr("float(v)")) if arithmetic.single_precision else product
 
 
+def _by_term_count(cells: DataFrame, arithmetic: Arithmetic) -> DataFrame:
+    """Join the pairs whose cells are scattered, and tile those whose cells are clustered."""
+    cells = materialize(sum_by_key(cells, ["pair_id", "tag", "i", "j"], "v"))
+    is_clustered = f"n_terms >= greatest({_TILE_COST}, {MIN_TILED_TERMS})"
+    clustered = materialize(_occupied_shapes(cells).where(is_clustered))
+    if not clustered.count():
+        return _by_join(cells, arithmetic)
+    scattered = attach(cells, clustered, ["pair_id"], "anti")
+    return _by_join(scattered, arithmetic).union(_by_gapless_tiles(cells, clustered, arithmetic))
+
+
+def _occupied_shapes(cells: DataFrame) -> DataFrame:
+    """Each pair's ``n_terms``, and the rows ``m``, columns ``p`` and ``depth`` that it uses."""
+    index = F.explode(F.create_map(F.lit(True), inner_index(), F.lit(False), outer_index()))
+    return (
+        cells.select("pair_id", "tag", index.alias("is_inner", "idx"))
+        .groupBy("pair_id", "is_inner", "idx")
+        .agg(F.expr(f"count_if(tag = {TAG_A}) AS a"), F.expr(f"count_if(tag = {TAG_B}) AS b"))
+        .groupBy("pair_id")
+        .agg(
+            F.expr("count_if(NOT is_inner AND a > 0) AS m"),
+            F.expr("max(if(is_inner, idx, 0)) + 1 AS n"),
+            F.expr("count_if(NOT is_inner AND b > 0) AS p"),
+            F.expr("count_if(is_inner AND a > 0 AND b > 0) AS depth"),
+            F.expr("sum(if(is_inner, double(a) * b, 0)) AS n_terms"),
+        )
+    )
+
+
+def _by_gapless_tiles(cells: DataFrame, shapes: DataFrame, arithmetic: Arithmetic) -> DataFrame:
+    """Number the occupied rows of A and columns of B from 0, multiply, and restore the indices."""
+    side = ["pair_id", "tag"]
+    cells = materialize(attach(cells, shapes, ["pair_id"]).withColumn("idx", outer_index()))
+    ranked = materialize(number_rows(cells.select(*side, "idx").distinct(), [*side, "idx"]))
+    starts = ranked.groupBy(*side).agg(F.min("pos").alias("start"))
+    places = materialize(attach(ranked, starts, side).selectExpr(*side, "idx", "pos - start place"))
+    moved = attach(cells, places, [*side, "idx"]).selectExpr(
+        *SHAPE, "tag", f"if(tag = {TAG_A}, place, i) i", f"if(tag = {TAG_A}, j, place) j", "v"
+    )
+    product = _by_tiles(moved, shapes, arithmetic)
+    for index, names in zip("ij", split_operands(places)):
+        product = attach(product, names.withColumnRenamed("place", index), ["pair_id", index])
+        product = product.withColumn(index, F.col("idx")).drop("idx")
+    return product.select("pair_id", "i", "j", "v")
+
+
 def _by_join(cells: DataFrame, arithmetic: Arithmetic) -> DataFrame:
-    a, b = split_operands(materialize(sum_by_key(cells, ["pair_id", "tag", "i", "j"], "v")))
+    a, b = split_operands(cells)
     if not arithmetic.single_precision:
         return sparse_product(a, b, by=["pair_id"])
     cell = ["pair_id", "i", "j"]

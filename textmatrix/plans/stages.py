@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from textmatrix.cluster.scratch import scratch_path
 from textmatrix.operators import grouping, ordering
-from textmatrix.operators.matrix import cells, sparse, tiles
+from textmatrix.operators.joins import attach
+from textmatrix.operators.matrix import cells, products, sparse, tiles
 from textmatrix.operators.text import counts, lines
 from textmatrix.plans import inputs
 from textmatrix.sources import hadoop_formats, matrix_files, text_files
@@ -15,12 +16,6 @@ def _corpus_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.word_counts(inputs.corpus(spark, data_dir))
 
 
-def _grid_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    accepted, pairs = map(tiles.with_grid_tiles, inputs.cells_and_pairs(spark, data_dir, True))
-    blocks = tiles.pair_bands(tiles.pack_bands(tiles.assign_bands(accepted), pairs))
-    return tiles.multiply_tiles(blocks, wanted=tiles.list_tiles(pairs))
-
-
 def invert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus's word counts with the count as the key."""
     return counts.invert_counts(_corpus_counts(spark, data_dir))
@@ -95,12 +90,14 @@ def pair_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multiply_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every product by tile, at row ``r`` and column ``c`` within it."""
-    entries = _grid_tiles(spark, data_dir).selectExpr(
-        *tiles.TILE_KEY, "width", "posexplode(cells) AS (place, v)"
+    accepted, pairs = inputs.cells_and_pairs(spark, data_dir, with_grid=True)
+    product = products.multiply_dense(accepted, pairs, use_grid=True)
+    return attach(product, tiles.with_grid_tiles(pairs), ["pair_id"]).selectExpr(
+        "pair_id", "i div h AS tile_row", "j div w AS tile_col", "i % h AS r", "j % w AS c", "v"
     )
-    return entries.selectExpr(*tiles.TILE_KEY, "place div width AS r", "place % width AS c", "v")
 
 
 def flatten_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiles of every product turned back into cells."""
-    return tiles.flatten_tiles(_grid_tiles(spark, data_dir))
+    accepted, pairs = inputs.cells_and_pairs(spark, data_dir, with_grid=True)
+    return products.multiply_dense(accepted, pairs, use_grid=True)
