@@ -36,6 +36,13 @@ def test_lines_and_words_of_any_text(session, texts):
     ]
 
 
+def test_offsets_carry_across_the_pages_of_a_long_body(spark):
+    endings = ["\n", "\r\n", "\r", "\n\n"] * 2000
+    body = MARK + "".join(f"é{k}{ending}" for k, ending in enumerate(endings)) + "end"
+    found = lines_with_offsets(spark.createDataFrame([(body,)], "text string"), "text")
+    assert rows(found) == split_lines(body.encode())
+
+
 def test_read_lines_skips_hidden_files_and_subfolders(spark, tmp_path):
     folder = write_files(tmp_path, {"a": f"{MARK}x\r\ny\rz\n\n", **HIDDEN})
     write_files(tmp_path / "inner", {"b": "nested"})
@@ -46,6 +53,7 @@ def test_read_lines_skips_hidden_files_and_subfolders(spark, tmp_path):
 def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, split_bytes):
     packed = b"one\r\ntwo three\n"
     folder = write_files(tmp_path, {**FILES, **HIDDEN, "packed.gz": gzip.compress(packed)})
+    write_files(tmp_path / "inner", {"nested": "is not read"})
     lines = text_files.read_lines_with_offsets(spark, folder, split_bytes=split_bytes).collect()
     assert sorted((unquote(file.rpartition("/")[2]), *line) for file, *line in lines) == sorted(
         (name, *line)

@@ -6,7 +6,8 @@ import pytest
 
 from tests.brute_force import output_lines, part_files, write_files
 from tests.comparison import rows
-from textmatrix.functions.text import PASSAGE_LENGTH
+from tests.conditions import settings
+from textmatrix.functions.text import PASSAGE_LENGTH, fold
 from textmatrix.jobs import word_counts, word_index
 from textmatrix.sources.text_files import read_lines_with_offsets
 
@@ -92,6 +93,27 @@ def test_each_bucket_gets_one_file_even_if_empty(spark, corpus, out, buckets, ex
     assert part_files(out / "out2") == expected
 
 
+def test_a_bucket_is_sorted_by_many_tasks_into_one_file(spark, as_if_large, tmp_path, out):
+    counts = {f"w{k}": 1 + (k % 7 if k < 40 else 0) for k in range(300)}
+    folder = write_files(tmp_path / "in", {"a": "".join(f"{w} " * n for w, n in counts.items())})
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        word_counts.words_by_frequency_bucketed(spark, folder, str(out))
+    ranking = sorted(counts.items(), key=lambda item: (-item[1], item[0]))
+    expected = [[f"{n}\t{word}" for word, n in ranking if n % 3 == bucket] for bucket in range(3)]
+    assert part_files(out / "out2") == expected
+
+
+def test_folding_ignores_the_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        tokens = spark.sql("SELECT explode(array('TITLE!', 'title')) AS token")
+        assert rows(tokens.select(fold("token"))) == [("title",), ("title",)]
+    finally:
+        locale.setDefault(before)
+
+
 def test_offsets_add_up_across_files_and_sort_as_text(spark, tmp_path, out):
     folder = write_files(tmp_path / "in", {"a": "1 2 3\n4 5 6\n7 8 9\n", "b": "10 20\n     \n3 4"})
     word_counts.tokens_per_offset(spark, folder, str(out))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 WORD = r"[^ \t\n\r\f]+"
 # A line with its terminator (CRLF, CR or LF), or a non-empty remainder.
 LINE = r"[^\r\n]*+(?:\r\n|\r|\n)|[^\r\n]++"
+# Long texts are split into lines a page at a time.
+PAGE = rf"(?:{LINE}){{1,63}}+"
 # Very long texts are split into words a passage at a time. A passage ends where a word does.
 PASSAGE_LENGTH = 1 << 18
 PASSAGE = rf"(?s).{{1,{PASSAGE_LENGTH}}}+(?:{WORD})?"
@@ -43,9 +45,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def fold(token: Column | str) -> Column:
     """A token in lower case without surrounding punctuation; empty if nothing is left."""
-    # lower() ends in the same ICU call, but first spends seconds per JVM on collation tables.
-    icu, bare = F.lit("com.ibm.icu.lang.UCharacter"), F.regexp_extract(token, UNPUNCTUATED, 1)
-    return F.reflect(icu, F.lit("toLowerCase"), bare)
+    return F.lower(F.regexp_extract(token, UNPUNCTUATED, 1))
 
 
 def is_hidden(file_name: Column) -> Column:

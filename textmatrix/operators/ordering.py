@@ -25,18 +25,14 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
 
 
 def sort_by_count_bucketed(counts: DataFrame, buckets: int = 3) -> DataFrame:
-    """``(bucket, cnt, word)``, where partition number ``cnt % buckets`` is sorted by frequency.
+    """``(bucket, cnt, word)`` sorted by the bucket ``cnt % buckets``, and within it by frequency.
 
-    This layout fixes one task per bucket, and all words that occur once share a bucket. The sort
-    spills to disk, but ``sort_by_count`` is the one that gets faster with a larger cluster.
+    The sort is cut into ranges, so the bucket of all words that occur once has many tasks.
     """
     if buckets < 1:
         raise ValueError(f"buckets must be positive, not {buckets}")
-    return (
-        counts.select(F.pmod("cnt", F.lit(buckets)).cast("int").alias("bucket"), "cnt", "word")
-        .repartitionById(buckets, "bucket")
-        .sortWithinPartitions(*by_frequency())
-    )
+    bucket = F.pmod("cnt", F.lit(buckets)).cast("int").alias("bucket")
+    return counts.select(bucket, "cnt", "word").orderBy("bucket", *by_frequency())
 
 
 def number_rows(

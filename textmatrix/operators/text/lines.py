@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.functions.numeric import running_sums
 from textmatrix.functions.text import (
     BYTE_ORDER_MARK,
+    PAGE,
     count_words,
     is_hidden,
     passages,
@@ -17,6 +18,9 @@ from textmatrix.functions.text import (
 )
 from textmatrix.operators.grouping import sum_by_key
 
+# A longer body is first cut into pages, because prefix sums in an array cost n·log(n).
+UNPAGED_BYTES = 1 << 14
+
 
 def visible_files(files: DataFrame) -> DataFrame:
     """Drop files with a hidden ``file_name`` and add ``text``, the readable part of ``body``.
@@ -33,18 +37,18 @@ def lines_with_offsets(files: DataFrame, body: str, keep: Sequence[str] = ()) ->
     LF, CRLF and CR end a line. A leading byte-order mark is not part of the first line, but its
     three bytes count towards later offsets.
     """
+    is_paged = (F.octet_length(body) > UNPAGED_BYTES) & F.is_valid_utf8(body)
+    cut = F.when(is_paged, F.regexp_extract_all(body, F.lit(PAGE), 0)).otherwise(F.array(body))
+    start = files.select(*keep, body, F.lit(0).cast("long").alias("byte_offset"))
+    pages = _pieces(start, keep, cut, F.transform("_raw", F.octet_length))
+
     # Matching decodes a broken byte as three, so broken files are measured byte by byte.
-    bytewise = terminated_lines(F.decode(F.col(body).cast("binary"), "ISO-8859-1"))
-    sizes = F.when(F.is_valid_utf8(body), F.transform("_raw", F.octet_length)).otherwise(
+    bytewise = terminated_lines(F.decode(F.col("_page").cast("binary"), "ISO-8859-1"))
+    sizes = F.when(F.is_valid_utf8("_page"), F.transform("_raw", F.octet_length)).otherwise(
         F.transform(bytewise, F.length)
     )
-    lines = (
-        files.select(*keep, body, terminated_lines(body).alias("_raw"))
-        .select(*keep, "_raw", sizes.alias("_size"))
-        .withColumn("_end", running_sums("_size"))
-        .select(*keep, F.inline(F.arrays_zip("_raw", "_size", "_end")))
-        .withColumn("byte_offset", F.expr("bigint(_end - _size)"))
-    )
+    pages = pages.withColumnRenamed("_raw", "_page")
+    lines = _pieces(pages, keep, terminated_lines("_page"), sizes)
     is_first, line = F.col("byte_offset") == 0, F.rtrim("_raw", F.lit("\r\n"))
     return lines.where(~is_first | (F.col("_raw") != BYTE_ORDER_MARK)).select(
         *keep,
@@ -53,6 +57,17 @@ def lines_with_offsets(files: DataFrame, body: str, keep: Sequence[str] = ()) ->
     )
 
 
+def _pieces(texts: DataFrame, keep: Sequence[str], pieces: Column, sizes: Column) -> DataFrame:
+    """One row ``_raw`` for each of a text's ``pieces``, with its own ``byte_offset``."""
+    return (
+        texts.withColumn("_raw", pieces)
+        .select(*keep, "byte_offset", "_raw", sizes.alias("_size"))
+        .withColumn("_end", running_sums("_size"))
+        .select(*keep, "byte_offset", F.inline(F.arrays_zip("_raw", "_size", "_end")))
+        .selectExpr(*keep, "byte_offset + _end - _size AS byte_offset", "_raw")
+    )
+
+
 def line_token_counts(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``n_tokens``, its number of words. Lines without words give no row."""
     # As a generator the count is matched once; a plain filter on it would match every line twice.

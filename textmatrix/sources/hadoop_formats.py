@@ -55,12 +55,14 @@ def read_counts_seqfile(spark: SparkSession, path: str) -> DataFrame:
     return _to_dataframe(spark, pairs, "cnt", "word")
 
 
-def read_split_lines(spark: SparkSession, files: Sequence[str], split_bytes: int) -> DataFrame:
-    """``(file, byte_offset, line)`` of large files, each read by many tasks in one pass."""
+def read_split_lines(spark: SparkSession, paths: Sequence[str], split_bytes: int) -> DataFrame:
+    """``(file, byte_offset, line)`` of files, folders or globs. Many tasks share a large file."""
     conf = jvm_class(spark, "org.apache.hadoop.conf.Configuration")(
         spark._jsc.hadoopConfiguration()
     )
-    conf.set("mapreduce.input.fileinputformat.inputdir", ",".join(map(_escape, files)))
+    escaped = (re.sub(r"[\\,]", r"\\\g<0>", path) for path in paths)
+    conf.set("mapreduce.input.fileinputformat.inputdir", ",".join(escaped))
+    conf.setBoolean("mapreduce.input.fileinputformat.input.dir.nonrecursive.ignore.subdirs", True)
     conf.setLong("mapreduce.input.fileinputformat.split.maxsize", split_bytes)
     records = spark._jsc.sc().newAPIHadoopRDD(
         conf,
@@ -74,9 +76,3 @@ def read_split_lines(spark: SparkSession, files: Sequence[str], split_bytes: int
     )
     lines = _to_dataframe(spark, pairs, "byte_offset", "line")
     return lines.select(F.input_file_name().alias("file"), "byte_offset", "line")
-
-
-def _escape(path: str) -> str:
-    """Protect a file name from glob expansion, and then from the splitting of a path list."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-    return re.sub(r"[\\,]", r"\\\g<0>", literal)

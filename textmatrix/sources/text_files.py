@@ -5,7 +5,12 @@ a table with one row ``(file_id, file_name, body)`` per file. In both, hidden fi
 and a leading byte-order mark is not part of the text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
@@ -18,7 +23,8 @@ from textmatrix.sources.hadoop_formats import read_split_lines
 from textmatrix.sources.tables import SCHEMAS
 
 INPUT_FORMATS = ("text", "parquet")
-# Files up to this size are read whole, many to a task; larger ones in splits of this size.
+# If no file is larger than this, they are read whole, many to a task; otherwise all in splits.
+TINY_FILE_BYTES = 512 * 1024
 SPLIT_BYTES = 32 * 1024 * 1024
 # The stored size of these files says little about the size of their text.
 COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
@@ -66,16 +72,19 @@ def read_lines_with_offsets(
     check_input_format(input_format)
     if input_format == "parquet":
         return lines_with_offsets(read_file_table(spark, path), "body", keep=["file_id"])
+    return read_positioned_lines(spark, [path], split_bytes)
 
-    is_large = F.col("_metadata.file_size") > split_bytes
-    in_splits = is_large | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-    small = skip_hidden(spark.read.text(path, wholetext=True)).where(~in_splits)
-    lines = lines_with_offsets(
-        small.select(F.col("_metadata.file_path").alias("file"), "value"), "value", keep=["file"]
-    )
-    listing = skip_hidden(spark.read.format("binaryFile").load(path)).where(in_splits)
-    large = [row.path for row in listing.select("path").collect()]
-    return lines.unionByName(read_split_lines(spark, large, split_bytes)) if large else lines
+
+def read_positioned_lines(
+    spark: SparkSession, paths: Sequence[str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """``(file, byte_offset, line)`` of the text files that some paths or globs name."""
+    is_large = F.col("_metadata.file_size") > min(split_bytes, TINY_FILE_BYTES)
+    listing = skip_hidden(spark.read.format("binaryFile").load(list(paths))).select("_metadata")
+    if listing.where(is_large | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)).count():
+        return read_split_lines(spark, paths, split_bytes)
+    files = skip_hidden(spark.read.text(list(paths), wholetext=True))
+    return lines_with_offsets(files.selectExpr("_metadata.file_path file", "*"), "value", ["file"])
 
 
 def write_kv_text(df: DataFrame, path: str) -> None:
@@ -84,6 +93,28 @@ def write_kv_text(df: DataFrame, path: str) -> None:
     df.select(F.concat_ws("\t", *df.columns)).write.text(path)
 
 
+def write_kv_files(
+    df: DataFrame, path: str, file: str, n_files: int, order: Sequence[Column]
+) -> None:
+    """``write_kv_text`` for rows sorted by ``file`` and ``order``, with one part for each ``file``.
+
+    The tasks of the sort join their lines into long chunks. A file's own task only has to put those
+    in the order of their first rows.
+    """
+    require_absent(df.sparkSession, path)
+
+    def join_lines(batches):
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch[file].to_numpy(), prepend=-1))
+            chunks = pa.ListArray.from_arrays([*starts, len(batch)], batch["_text"])
+            firsts = batch.drop_columns("_text").take(starts)
+            yield firsts.append_column("_text", pc.binary_join(chunks, "\n"))
+
+    lines = df.withColumn("_text", F.concat_ws("\t", *df.drop(file).columns))
+    chunks = lines.mapInArrow(join_lines, lines.schema.toNullable())
+    chunks.repartitionById(n_files, file).sortWithinPartitions(*order)[["_text"]].write.text(path)
+
+
 def read_kv_text(spark: SparkSession, path: str, **types: str) -> DataFrame:
     """Read what ``write_kv_text`` wrote, together with the place of every line.
 
