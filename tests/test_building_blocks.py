@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows
 from tests.conditions import settings
 from textmatrix.cluster import scratch
+from textmatrix.cluster.partitioning import stored_bytes
 from textmatrix.operators import joins
 from textmatrix.operators.ordering import number_rows
 from textmatrix.operators.ranges import expand_range, split_by_range
@@ -38,6 +39,29 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     assert sorted(found.collect(), key=repr) == sorted(expected.collect(), key=repr)
 
 
+@pytest.mark.parametrize(
+    ("n_rows", "payload"), [(300_000, "0"), (200, "array(struct(repeat('x', 50000)))")]
+)
+def test_a_highly_compressed_lookup_is_shuffled(spark, n_rows, payload):
+    keys = spark.range(n_rows, numPartitions=1).selectExpr("id div 500 AS i", "id % 500 AS j")
+    lookup = scratch.materialize(keys.withColumn("payload", F.expr(payload)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert stored_bytes(lookup) < 1 << 20
+        joined = joins.attach(keys.limit(3), lookup, ["i", "j"])
+        assert len(joined.collect()) == 3
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    passes, table, files = scratch.Passes(spark), spark.range(3), []
+    for _ in range(3):
+        with passes.next():
+            table = scratch.materialize(table.selectExpr("id + 1 AS id"))
+        files.append(Path(table.inputFiles()[0].removeprefix("file:")))
+    assert [file.exists() for file in files] == [False, False, True]
+    assert rows(table) == [(3,), (4,), (5,)]
+
+
 def test_lookup_spreads_a_hot_key(spark, monkeypatch):
     monkeypatch.setattr(joins, "PIECE_ROWS", 200)
     with settings(spark, NO_BROADCAST):

@@ -98,7 +98,8 @@ def test_shortest_paths(spark, data_dir, a):
     assert rows(matrices.shortest_paths(spark, data_dir)) == reachable
 
 
-def test_a_long_detour_can_be_shorter_than_a_direct_link(spark):
+def test_a_long_detour_can_be_shorter_than_a_direct_link(spark, monkeypatch):
+    monkeypatch.setattr(graph, "HOPS_PER_FOLD", 5)
     chain = [(k, k + 1, 0.5) for k in range(12)]
     links = spark.createDataFrame([*chain, (0, 11, 50.0)], "i long, j long, v double")
     found = rows(graph.shortest_paths(links, graph.busiest_row(links)))

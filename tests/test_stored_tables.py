@@ -1,16 +1,21 @@
 """Stored results under replays, stops and any batching of their changes."""
 
+from unittest import mock
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import ROWS, at, to_arrow
 from tests.comparison import assert_same_rows, rows, run_sql
 from tests.conditions import settings, stop_before_commit
+from textmatrix.cluster import scratch
 from textmatrix.jobs import stored_counts, stored_matrices
 from textmatrix.jobs.stored_counts import COUNTS
 from textmatrix.plans import inputs, matrices_sql, word_jobs_sql
 from textmatrix.sources import store as store_module
 from textmatrix.sources.store import Store
 from textmatrix.sources.tables import read_table
+from textmatrix.streaming.matrices import RECEIVED_CELLS, ROW_PRODUCTS
 
 
 @pytest.fixture
@@ -63,6 +68,39 @@ def test_many_batches_are_folded_into_few_folders(spark, store, monkeypatch):
     assert len(in_use) == len(unused) == 3 and in_use.isdisjoint(unused)
 
 
+def folders_of(table):
+    return {file.rpartition("/")[0] for file in table.inputFiles()}
+
+
+def test_a_log_keeps_few_folders_and_its_large_start_is_never_rewritten(spark, store):
+    cell = ["0L pair_id", "9L m", "9L n", "9L p", "0 tag", "id i", "id j", "rand(0) v", "id t"]
+    for batch, n_rows in enumerate([20_000, *[1] * 19]):
+        with store.commit("cells", batch) as commit:
+            commit.write(RECEIVED_CELLS, spark.range(n_rows, numPartitions=1).selectExpr(*cell))
+    folders = [folders_of(store.read(RECEIVED_CELLS, version)) for version in range(1, 21)]
+    assert max(map(len, folders)) == store_module.MAX_FOLDERS and folders[0] < folders[-1]
+    assert store.read(RECEIVED_CELLS).count() == 20_019
+
+
+def test_a_full_compaction_deletes_rows_that_only_hid_others(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    for revision, batch in enumerate([[(1, 1)], [(1, 0), (2, 3), (4, 5)], [(3, 1)]]):
+        changed = [(*row, 0.0, revision) for row in batch]
+        with store.commit("rows", revision) as commit:
+            commit.write(ROW_PRODUCTS, spark.createDataFrame(changed, ROW_PRODUCTS.schema))
+    assert rows(store.read(ROW_PRODUCTS).select("i")) == [(2,), (3,), (4,)]
+
+
+def test_a_refresh_copies_only_the_lines_that_it_needs(spark, store):
+    diagonals = spark.range(2000).selectExpr("int(id % 2) tag", "id div 2 i", "id div 2 j", "2D v")
+    stored_matrices.start_product(store, diagonals)
+    update = spark.createDataFrame(to_arrow("cell_updates", [(1, 0, 7, 9, 5.0, at(0))]))
+    with mock.patch.object(scratch, "write_table", wraps=scratch.write_table) as write:
+        stored_matrices.refresh_product(store, "update", update)
+    assert max(pq.read_table(call.args[1]).num_rows for call in write.call_args_list) <= 3
+    assert rows(stored_matrices.product_changes(store, since=1)) == [(7, 9, 0.0, 10.0)]
+
+
 def test_a_large_table_is_not_shuffled_for_a_few_changes(spark, store):
     large = spark.range(50_000).selectExpr("string(id) AS word", "1L AS cnt")
     few = spark.createDataFrame([("7", 4), ("8", -1), ("new", 2)], COUNTS.schema)

@@ -106,7 +106,7 @@ def test_matrix_vector_product(spark, awkward_dir, rough_run, store, expect):
 
 def test_text_files_are_picked_up_as_they_land(spark, store, inbox):
     files = watch_text_files(spark, str(inbox))
-    query = words.count_tokens_per_offset(files, store, interval="100 milliseconds")
+    query = words.count_tokens_in_files(files, store, interval="100 milliseconds")
     try:
         for name, body in {"a": f"{MARK}x y\nz", "b": "123456\nu v w", "_c=d": "x"}.items():
             write_files(inbox, {".arriving": body})
@@ -118,6 +118,24 @@ def test_text_files_are_picked_up_as_they_land(spark, store, inbox):
     assert rows(store.read(words.OFFSET_TOTALS)) == [(0, 2, 3), (7, 2, 4)]
 
 
+def test_a_large_arriving_file_is_read_line_by_line(spark, store, inbox):
+    write_files(inbox, {"large, [1] *%": ("word " * 19 + "last\n") * 6000, "{small}": "x"})
+    words.count_tokens_in_files(watch_text_files(spark, str(inbox)), store).awaitTermination()
+    later = [(100 * line, 1, 20) for line in range(1, 6000)]
+    assert rows(store.read(words.OFFSET_TOTALS)) == [(0, 2, 21), *later]
+
+
+def test_a_stored_word_is_written_again_only_for_an_earlier_line(spark, store, inbox):
+    known, written = spark.createDataFrame([("old",)], "word string"), []
+    for hour, line in [(5, "old a b"), (6, "a c"), (1, "b")]:
+        batch = to_arrow("feed_lines", [(hour, "north", line, None, at(hour))])
+        pq.write_table(batch, inbox / f"{hour}.parquet")
+        feed = watch(spark, str(inbox), SCHEMAS["feed_lines"])
+        words.report_new_words(feed, known, store).awaitTermination()
+        written.append(rows(store.read_since(words.NEW_WORDS, store.version() - 1).select("word")))
+    assert written == [[("a",), ("b",)], [("c",)], [("b",)]]
+
+
 def test_a_watermark_bounds_the_remembered_lines(spark, store, inbox):
     for day in range(3):
         line = (day, "north", "a", at(24 * day), at(24 * day))

@@ -11,7 +11,13 @@ from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.grouping import latest_by_key, sum_by_key
 from textmatrix.operators.joins import attach
-from textmatrix.operators.matrix.cells import is_usable, merged_cells, split_operands
+from textmatrix.operators.matrix.cells import (
+    inner_index,
+    is_usable,
+    merged_cells,
+    outer_index,
+    split_operands,
+)
 from textmatrix.operators.matrix.sparse import join_inner_index, masked_product, sparse_product
 from textmatrix.sources.reports import write_report
 from textmatrix.sources.store import Commit, Store, Table
@@ -71,19 +77,21 @@ def refresh_product(store: Store, batch: str, updates: DataFrame) -> None:
     """``upsert_cells`` for a store with a product, whose affected cells are computed again.
 
     Affected are the cells with a term from an updated cell. Adding differences instead would let
-    rounding errors pile up, and leave a residue where a huge wrong value is corrected.
+    rounding errors pile up, and leave a residue where a huge wrong value is corrected. Only
+    the rows and columns that those cells need are taken from the stored operands.
     """
     if store.has(batch):
         return
     with store.commit(batch) as commit:
         updated = write_updates(commit, updates)
-        cells = materialize(commit.read(CELLS).select(*CELL, "v"))
-        (a, b), (updated_a, updated_b) = split_operands(cells), split_operands(updated)
+        other_tag = F.expr(f"if(tag = {TAG_A}, {TAG_B}, {TAG_A})")
+        a, b = _stored_lines(commit, inner_index(), updated.select(other_tag, inner_index()))
+        updated_a, updated_b = split_operands(updated)
         terms = join_inner_index(updated_a, b).union(join_inner_index(a, updated_b))
-        values = masked_product(
-            terms.select("i", "j").distinct(), a.dropna(subset="v"), b.dropna(subset="v")
-        )
-        _write_product(commit, values)
+        affected = materialize(terms.select("i", "j").distinct())
+        needed = affected.selectExpr(f"explode(map({TAG_A}, i, {TAG_B}, j))")
+        a, b = (cells.dropna(subset="v") for cells in _stored_lines(commit, outer_index(), needed))
+        _write_product(commit, masked_product(affected, a, b))
 
 
 def current_cells(store: Store) -> DataFrame:
@@ -114,6 +122,14 @@ def write_updates(commit: Commit, updates: DataFrame) -> DataFrame:
     return commit.write(CELLS, checked.where("reason IS NULL").drop("reason"))
 
 
+def _stored_lines(commit: Commit, index: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of A and B, removed ones included, whose tag and ``index`` are ``wanted``."""
+    key = ["tag", "line"]
+    lines = commit.read_revisions(CELLS).withColumn("line", index)
+    found = attach(lines, wanted.toDF(*key).distinct(), key, "semi")
+    return split_operands(materialize(CELLS.merge(found).select(*CELL, "v")))
+
+
 def _write_product(commit: Commit, cells: DataFrame) -> None:
     revised = cells.selectExpr("i", "j", "v", f"{commit.version}L AS revision")
     commit.write(PRODUCT, revised, merged=True)

@@ -1,12 +1,17 @@
 """A sparse square matrix read as a graph, in which cell ``(i, j)`` links index i to index j."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import materialize, stored
+from textmatrix.cluster.scratch import Passes, materialize, stored
 from textmatrix.operators.joins import attach, repeated_attach
 from textmatrix.operators.matrix.cells import indices
 
+# The improvements of this many hops are kept apart before they are folded into the distances.
+HOPS_PER_FOLD = 16
+
 
 def busiest_row(links: DataFrame) -> DataFrame:
     """The ``i`` with the most links; of several, the smallest."""
@@ -17,23 +22,43 @@ def shortest_paths(links: DataFrame, sources: DataFrame) -> DataFrame:
     """``(i, distance, hops)`` of every index reachable from ``sources`` over positive lengths.
 
     ``hops`` is the fewest links on any path, shortest or not. Each pass is a matrix-vector product
-    with minimum and plus, restricted to the indices that the last pass improved.
+    with minimum and plus. It starts from the indices that the last pass improved, and writes only
+    those that it improves itself.
     """
-    best = materialize(sources.selectExpr("i", "0D AS distance", "0 AS hops", "true AS improved"))
+    log = [materialize(sources.selectExpr("i", "0D AS distance", "0 AS hops"))]
+    passes = Passes(links.sparkSession)
     with repeated_attach(links, ["i"]) as follow:
-        while not (frontier := best.where("improved")).isEmpty():
-            offers = follow(frontier).selectExpr("j", "distance + v", "hops + 1", "false")
-            best = materialize(
-                best.selectExpr("i", "distance", "hops", "true AS known")
-                .union(offers)
-                .groupBy("i")
-                .agg(
-                    F.expr("min(distance) AS distance"),
-                    F.expr("min(hops) AS hops"),
-                    F.expr("NOT min(distance) <=> min(if(known, distance, NULL)) AS improved"),
-                )
-            )
-    return best.drop("improved")
+        while True:
+            with passes.next():
+                if len(log) > 1:
+                    log = [materialize(_least(log)), materialize(log[-1])]
+                for _ in range(HOPS_PER_FOLD):
+                    if log[-1].isEmpty():
+                        return _least(log)
+                    steps = follow(log[-1]).selectExpr("j", "distance + v", "hops + 1")
+                    offers = materialize(_least([steps.toDF("i", "distance", "hops")]))
+                    log.append(materialize(_improvements(offers, reduce(DataFrame.union, log))))
+
+
+def _least(tables: list[DataFrame]) -> DataFrame:
+    rows = reduce(DataFrame.union, tables).groupBy("i")
+    return rows.agg(F.min("distance").alias("distance"), F.min("hops").alias("hops"))
+
+
+def _improvements(offers: DataFrame, reached: DataFrame) -> DataFrame:
+    """The offers that are shorter than all earlier ones, with the fewest hops seen so far."""
+    known = attach(reached, offers.select("i"), ["i"], "semi").withColumn("known", F.lit(True))
+    return (
+        known.union(offers.selectExpr("*", "false"))
+        .groupBy("i")
+        .agg(
+            F.expr("min(distance) AS distance"),
+            F.expr("min(hops) AS hops"),
+            F.expr("min(if(known, distance, NULL)) AS before"),
+        )
+        .where("NOT distance <=> before")
+        .drop("before")
+    )
 
 
 def independent_blocks(a: DataFrame) -> DataFrame:

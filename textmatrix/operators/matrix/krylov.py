@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import materialize, stored
+from textmatrix.cluster.scratch import Passes, materialize, stored
 from textmatrix.functions.arrow import from_matrix, to_matrix
 from textmatrix.functions.numeric import uniform_hash
 from textmatrix.operators.grouping import grand_total, sum_by_key
@@ -114,11 +114,14 @@ def _minimal_residual(operator: Operator, b: DataFrame, tolerance: float, depth:
     """
     error = _largest_magnitude(b)
     limit = tolerance * error
-    residual, corrections, steps, stalled = b, [b.withColumn("v", F.lit(0.0))], depth, False
+    residual, solution, steps, stalled = b, b.withColumn("v", F.lit(0.0)), depth, False
+    passes = Passes(b.sparkSession)
     for _ in range(MAX_CYCLES):
         if error <= limit:
-            return sum_by_key(functools.reduce(DataFrame.union, corrections), ["i"], "v")
-        basis, r = _krylov_basis(operator, residual, steps)
+            return solution
+        with passes.next():
+            basis, r = _krylov_basis(operator, residual, steps)
+            solution = stored(solution)
         weights = np.ones(steps)
         if not stalled:
             # Adding basis vector k to x takes vector k minus vector k + 1 off the residual.
@@ -127,7 +130,7 @@ def _minimal_residual(operator: Operator, b: DataFrame, tolerance: float, depth:
             weights += recipe @ (directions.T @ r[:, -1])
             left_over = np.linalg.norm(r[:, 0] - effects @ weights)
             stalled = steps == depth and left_over > 0.99 * abs(r[0, 0])
-        corrections.append(_combination(basis, weights))
+        solution = sum_by_key(solution.union(_combination(basis, weights)), ["i"], "v")
         residual = _combination(basis, np.append(1, weights) - np.append(weights, 0))
         before, error = error, _largest_magnitude(residual)
         # If half of a full cycle's progress would be enough, try half a cycle.
@@ -140,8 +143,10 @@ def _leading_eigenpair(
     operator: Operator, vector: DataFrame, tolerance: float, depth: int
 ) -> tuple[float, DataFrame]:
     """Restarted Rayleigh-Ritz for a symmetric operator without negative eigenvalues."""
+    passes = Passes(vector.sparkSession)
     for _ in range(MAX_CYCLES):
-        basis, r = _krylov_basis(operator, vector, depth)
+        with passes.next():
+            basis, r = _krylov_basis(operator, vector, depth)
         directions, recipe = _orthonormal_part(r[:, :-1], 1e-9)
         projected = directions.T @ r[:, 1:] @ recipe
         values, eigenvectors = np.linalg.eigh((projected + projected.T) / 2)

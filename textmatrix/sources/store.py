@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +31,17 @@ class Table:
 
     ``reduce(rows, key)`` leaves at most one row per ``key``, and must give the same result however
     the rows are grouped into batches. Without a key the table is a log that only grows.
+
+    Files are sorted by ``order``, so that a filter on those columns skips most of them. Rows that
+    fail the SQL condition ``live`` only hide earlier ones, and go when all folders are compacted.
     """
 
     name: str
     schema: str
     key: Sequence[str] = ()
     reduce: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    order: Sequence[str] = ()
+    live: str = "true"
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """The given rows as this table would hold them."""
@@ -59,10 +64,11 @@ class Commit:
         ``merged`` says that their keys are unique already. ``row_values`` is for ``write_table``.
         """
         folders = self._folders.setdefault(table.name, [])
-        if table.key and len(folders) >= MAX_FOLDERS:
-            self._compact(table, folders)
+        if len(folders) >= MAX_FOLDERS:
+            self._compact(table, folders, row_values)
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows = rows if merged else table.merge(rows)
+        rows = rows.sortWithinPartitions(*table.order) if table.order else rows
         written = write_table(rows, f"{self._store.path}/{folder}", row_values)
         folders.append(folder)
         return written
@@ -71,13 +77,23 @@ class Commit:
         """A table including what this commit has written to it so far."""
         return _read_folders(self._store, table, self._folders.get(table.name, []))
 
-    def _compact(self, table: Table, folders: list[str]) -> None:
-        """Rewrite the later folders as one, and the first with them once they outweigh it."""
-        first, *later = (stored_bytes(_read_folders(self._store, table, [f])) for f in folders)
-        kept = 1 if first > sum(later) else 0
+    def read_revisions(self, table: Table) -> DataFrame:
+        """``read`` without merging, so that a join can pick its few keys before they are merged."""
+        return self.read(replace(table, key=()))
+
+    def _compact(self, table: Table, folders: list[str], row_values: int | None) -> None:
+        """Rewrite as one all folders from the first that is no larger than those after it.
+
+        A large folder is thus rewritten only once as much again has been added.
+        """
+        sizes = [stored_bytes(_read_folders(self._store, table, [f])) for f in folders]
+        outweighed = (k for k, size in enumerate(sizes[:-1]) if size <= sum(sizes[k + 1 :]))
+        kept = next(outweighed, len(folders) - 2)
         rows = _read_folders(self._store, table, folders[kept:])
+        rows = rows if kept else rows.where(table.live)
+        rows = rows.repartitionByRange(*table.order) if table.order else rows
         del folders[kept:]
-        self.write(table, rows, merged=True)
+        self.write(table, rows, merged=True, row_values=row_values)
 
 
 class Store:

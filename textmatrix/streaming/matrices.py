@@ -20,7 +20,11 @@ from textmatrix.streaming.runner import maintain
 
 _SHAPE_SCHEMA = "pair_id long, m long, n long, p long"
 
-RECEIVED_CELLS = Table("received_cells", f"{_SHAPE_SCHEMA}, tag int, i long, j long, v double")
+RECEIVED_CELLS = Table(
+    "received_cells",
+    f"{_SHAPE_SCHEMA}, tag int, i long, j long, v double, t long",
+    order=["pair_id", "t"],
+)
 QUARANTINE = Table("quarantine", "pair_id long, line string, reason string")
 PRODUCTS = Table(
     "products", "pair_id long, i long, j long, v double", ["pair_id", "i", "j"], sum_by_key
@@ -44,6 +48,7 @@ ROW_PRODUCTS = Table(
     "i long, n_cells long, v double, revision long",
     ["i"],
     partial(latest_by_key, order=["revision"]),
+    live="n_cells > 0",
 )
 
 
@@ -59,7 +64,7 @@ def multiply_arriving(
         classified = validation.stored_classification(batch, pairs)
         commit.write(QUARANTINE, validation.rejected(classified))
         cells = validation.accepted(classified).select(*SHAPE, "tag", "i", "j", "v")
-        new = commit.write(RECEIVED_CELLS, cells)
+        new = commit.write(RECEIVED_CELLS, cells.withColumn("t", inner_index()))
         if store.version():
             commit.write(PRODUCTS, _added_terms(store.read(RECEIVED_CELLS), new))
         else:
@@ -125,11 +130,10 @@ def current_row_products(store: Store) -> DataFrame:
 
 def _added_terms(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """What new cells add to the products. Only earlier cells that meet a new one take part."""
-    partners = new.select(
-        "pair_id",
-        F.expr(f"if(tag = {TAG_A}, {TAG_B}, {TAG_A}) AS tag"),
-        inner_index().alias("t"),
-    ).distinct()
-    met = attach(earlier.withColumn("t", inner_index()), partners, partners.columns, "semi")
-    (a, b), (new_a, new_b) = split_operands(materialize(met.drop("t"))), split_operands(new)
+    # These ranges reach the scan, which then skips the sorted files of other pairs and indices.
+    bounds = new.selectExpr("min(pair_id)", "max(pair_id)", "min(t)", "max(t)").first()
+    earlier = earlier.where(F.col("pair_id").between(*bounds[:2]) & F.col("t").between(*bounds[2:]))
+    partners = new.selectExpr("pair_id", f"if(tag = {TAG_A}, {TAG_B}, {TAG_A}) AS tag", "t")
+    met = attach(earlier, partners.distinct(), partners.columns, "semi")
+    (a, b), (new_a, new_b) = split_operands(materialize(met)), split_operands(new)
     return multiply(as_pair(new_a, b.unionByName(new_b))).union(multiply(as_pair(a, new_b)))

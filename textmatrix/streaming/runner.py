@@ -10,9 +10,12 @@ from textmatrix.cluster.filesystem import exists, is_file
 from textmatrix.cluster.partitioning import SHUFFLE_SETTING, shuffle_width
 from textmatrix.cluster.scratch import temporary_scratch
 from textmatrix.sources.store import Commit, Store
+from textmatrix.sources.text_files import skip_hidden
 
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+# A micro-batch of text files has at most this many, so that their paths can be listed.
+MAX_BATCH_FILES = 10_000
 # Unless the session says otherwise, operator state lives on disk rather than on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,10 +44,11 @@ def watch(
     return reader.load(path, file_format)
 
 
-def watch_text_files(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """``(file_name, body)`` for each text file that is in a folder or arrives there."""
-    files = watch(spark, path, "value string", "text", wholetext="true", **options)
-    return files.selectExpr("_metadata.file_name AS file_name", "value AS body")
+def watch_text_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each visible file that is in a folder or arrives there; none is read yet."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    files = watch(spark, path, schema, "binaryFile", maxFilesPerTrigger=str(MAX_BATCH_FILES))
+    return skip_hidden(files).select("path")
 
 
 def maintain(

@@ -5,6 +5,7 @@ be delivered more than once. No job here has a watermark unless it is given one:
 not depend on the order of arrival, so no line can be too late.
 """
 
+import re
 from functools import partial
 
 import numpy as np
@@ -20,6 +21,7 @@ from textmatrix.operators.text.counts import occurrences, word_and_text_counts,
 from textmatrix.operators.text.lines import line_token_counts, lines_with_offsets, visible_files
 from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
+from textmatrix.sources.text_files import read_positioned_lines
 from textmatrix.streaming.runner import maintain
 
 WINDOW = ["window_start", "channel"]
@@ -144,12 +146,20 @@ def report_new_words(
 ) -> StreamingQuery:
     """Keep ``NEW_WORDS``: each word that is not ``known``, with the first line received with it.
 
-    Taking the earliest line is unaffected by copies, so this job needs no state.
+    Taking the earliest line is unaffected by copies, so this job needs no state. A stored word is
+    written again only if an earlier line with it turns up.
     """
 
     def update(lines: DataFrame, commit: Commit) -> None:
         sightings = occurrences(lines, "line", keep=["line_id", "channel", "received_at"])
         unknown = NEW_WORDS.merge(sightings).join(known.select("word").distinct(), "word", "anti")
+        if store.version():
+            unknown = materialize(unknown)
+            reported = attach(store.read(NEW_WORDS), unknown.select("word"), ["word"], "semi")
+            reported = materialize(reported)
+            unknown = NEW_WORDS.merge(unknown.unionByName(reported)).join(
+                reported.hint("merge"), ["word", "line_id"], "anti"
+            )
         commit.write(NEW_WORDS, unknown, merged=True)
 
     return maintain(feed, store, update, interval)
@@ -161,7 +171,25 @@ def count_tokens_per_offset(
     """Keep ``OFFSET_TOTALS`` over a stream of whole files ``(file_name, body)``."""
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        lines = line_token_counts(lines_with_offsets(visible_files(batch), "body"))
-        commit.write(OFFSET_TOTALS, lines.selectExpr("byte_offset", "1L AS n_files", "n_tokens"))
+        _add_offset_totals(commit, lines_with_offsets(visible_files(batch), "body"))
 
     return maintain(files, store, update, interval)
+
+
+def count_tokens_in_files(
+    paths: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``OFFSET_TOTALS`` over ``watch_text_files``. Large files are read in splits."""
+
+    def update(batch: DataFrame, commit: Commit) -> None:
+        # Spark repeats a batch's files if one name looks like a glob, and readers expand globs.
+        if files := sorted({row.path for row in batch.collect()}):
+            literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files]
+            _add_offset_totals(commit, read_positioned_lines(store.spark, literal))
+
+    return maintain(paths, store, update, interval)
+
+
+def _add_offset_totals(commit: Commit, lines: DataFrame) -> None:
+    counts = line_token_counts(lines).selectExpr("byte_offset", "1L AS n_files", "n_tokens")
+    commit.write(OFFSET_TOTALS, counts)
