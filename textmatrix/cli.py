@@ -86,6 +86,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--missing-as-one", action="store_true")
         sub.add_argument("--single-precision", action="store_true")
 
+    paths = "input_path", "pairs_path", "output_path"
+    command("divide-pairs", multiplication.divide_pair_files, *paths)
+
     follow = command("follow", _follow)
     follow.add_argument("name", choices=[*FEED_JOBS, "tokens-per-offset"])
     follow.add_argument("input_path")
@@ -142,7 +145,7 @@ def _follow(
     if name in FEED_JOBS:
         job, stream = FEED_JOBS[name], watch(spark, input_path, SCHEMAS["feed_lines"])
     else:
-        job, stream = words.count_tokens_per_offset, watch_text_files(spark, input_path)
+        job, stream = words.count_tokens_in_files, watch_text_files(spark, input_path)
     job(stream, store, interval=interval).awaitTermination()
 
 

@@ -1,4 +1,4 @@
-"""Jobs that generate, load and multiply matrix pairs held as text lines.
+"""Jobs that generate, load, multiply and divide matrix pairs held as text lines.
 
 Every job refuses an output path that exists, and leaves ``_SUCCESS`` there only once it has
 finished.
@@ -10,12 +10,14 @@ from textmatrix.cluster.filesystem import new_output, require_absent
 from textmatrix.cluster.scratch import local_table, materialize, write_table
 from textmatrix.operators.matrix import products, validation
 from textmatrix.operators.matrix.cells import split_operands
+from textmatrix.operators.matrix.division import divide
 from textmatrix.operators.matrix.generation import generate_pairs
 from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic
 from textmatrix.sources.matrix_files import read_pair_lines, write_matrix_text
 from textmatrix.sources.tables import SCHEMAS
 
 PRODUCT_FOLDER, RUNS_FOLDER = "product", "runs"
+QUOTIENT_FOLDER, UNSOLVED_FOLDER = "quotient", "unsolved"
 
 Grid = tuple[int, int]
 
@@ -92,6 +94,27 @@ def multiply_pair_files(
     multiply_pairs(read_pair_lines(spark, input_path), pairs, output_path, tiled, arithmetic)
 
 
+def divide_pairs(lines: DataFrame, pairs: DataFrame, output_path: str) -> None:
+    """For each pair with a square A, write the X with A·X = B. Unusable lines are skipped.
+
+    ``quotient`` gets every cell of X as a ``pair_id<TAB>row,col,value`` line, and the table
+    ``unsolved`` a row for each square pair that is singular or too nearly so.
+    """
+    pairs = validation.valid_pairs(pairs).where("m = n")
+    with new_output(lines.sparkSession, output_path):
+        cells, unsolved = divide(validation.accepted_cells(lines, pairs), pairs)
+        write_table(unsolved, f"{output_path}/{UNSOLVED_FOLDER}")
+        write_matrix_text(cells, f"{output_path}/{QUOTIENT_FOLDER}")
+
+
+def divide_pair_files(
+    spark: SparkSession, input_path: str, pairs_path: str, output_path: str
+) -> None:
+    """Solve A·X = B for ``pair_id<TAB>tag,row,col,value`` text and a table of pairs."""
+    pairs = spark.read.schema(SCHEMAS["matrix_pairs"]).parquet(pairs_path)
+    divide_pairs(read_pair_lines(spark, input_path), pairs, output_path)
+
+
 def load_operands(
     lines: DataFrame, pairs: DataFrame, output_path: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.scratch import materialize, scratch_path
 from textmatrix.functions.matrix_text import TAG_A
 from textmatrix.jobs import exports, stored_matrices
-from textmatrix.operators.matrix import cells, graph, krylov, sparse, tall
+from textmatrix.operators.matrix import cells, graph, krylov, qr, sparse, tall
 from textmatrix.operators.matrix.gram import column_products
 from textmatrix.operators.ranges import split_by_range
 from textmatrix.plans import inputs
@@ -93,6 +93,12 @@ def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("j_a", "j_b", "v", "covariance", "correlation")
 
 
+def tall_qr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tall matrix as orthonormal columns Q times a triangle R, whatever its rank."""
+    q, r = qr.tall_qr(read_table(spark, data_dir, "tall_cells"))
+    return q.selectExpr("'Q' AS factor", "i AS idx", "k", "v").union(r.selectExpr("'R'", *"jkv"))
+
+
 def stationary_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of each index under a random walk over A's links."""
     return krylov.stationary_rank(inputs.sparse_matrix(spark, data_dir))

@@ -59,6 +59,14 @@ def matmul_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.where("reason IS NOT NULL").select("pair_id", "reason", "n_bad_lines", "example")
 
 
+def matrix_divide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The X with A·X = B for each pair whose A is square and far enough from singular."""
+    output = scratch_path(spark, "quotients")
+    multiplication.divide_pairs(*inputs.lines_and_pairs(spark, data_dir), output)
+    folder = f"{output}/{multiplication.QUOTIENT_FOLDER}"
+    return read_matrix_text(spark, folder, "pair_id long, i long, j long, v double")
+
+
 def generate_matrix_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random dense operands for each declared shape, written as input for ``matmul``."""
     output = scratch_path(spark, "generated_pairs")
