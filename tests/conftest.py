@@ -52,13 +52,19 @@ def as_if_wide(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_root():
+    hint = "set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01"
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail(hint, pytrace=False)
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def tiny_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
