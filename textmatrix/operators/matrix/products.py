@@ -67,7 +67,8 @@ def multiply(
     sparse_cells, dense_cells = (
         attach(cells, pairs.select("pair_id"), ["pair_id"], "semi") for pairs in (sparse, dense)
     )
-    return _by_tiles(dense_cells, dense, arithmetic).union(_by_term_count(sparse_cells, arithmetic))
+    counted = _by_term_count(sparse_cells, sparse, arithmetic)
+    return _by_tiles(dense_cells, dense, arithmetic).union(counted)
 
 
 def multiply_dense(
@@ -168,15 +169,24 @@ def _by_tiles(
     return product.withColumn("v", F.expr("float(v)")) if arithmetic.single_precision else product
 
 
-def _by_term_count(cells: DataFrame, arithmetic: Arithmetic) -> DataFrame:
-    """Join the pairs whose cells are scattered, and tile those whose cells are clustered."""
+def _by_term_count(cells: DataFrame, pairs: DataFrame, arithmetic: Arithmetic) -> DataFrame:
+    """Join the pairs whose cells are scattered, and tile those whose cells are clustered.
+
+    A cluster in under a quarter of its product's shape is first rid of the gaps.
+    """
     cells = materialize(sum_by_key(cells, ["pair_id", "tag", "i", "j"], "v"))
     is_clustered = f"n_terms >= greatest({_TILE_COST}, {MIN_TILED_TERMS})"
     clustered = materialize(_occupied_shapes(cells).where(is_clustered))
     if not clustered.count():
         return _by_join(cells, arithmetic)
-    scattered = attach(cells, clustered, ["pair_id"], "anti")
-    return _by_join(scattered, arithmetic).union(_by_gapless_tiles(cells, clustered, arithmetic))
+    product = _by_join(attach(cells, clustered, ["pair_id"], "anti"), arithmetic)
+    areas = clustered.selectExpr("pair_id", "double(m) * p AS occupied")
+    filled = attach(pairs.select(*SHAPE), areas, ["pair_id"]).where("occupied >= m / 4 * p")
+    if (filled := materialize(filled.drop("occupied"))).count():
+        product = product.union(_by_tiles(attach(cells, filled, ["pair_id"]), filled, arithmetic))
+    if (gappy := materialize(attach(clustered, filled, ["pair_id"], "anti"))).count():
+        product = product.union(_by_gapless_tiles(cells, gappy, arithmetic))
+    return product
 
 
 def _occupied_shapes(cells: DataFrame) -> DataFrame:

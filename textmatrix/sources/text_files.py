@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
-from textmatrix.cluster.partitioning import spread
+from textmatrix.cluster.partitioning import MIN_SPLIT_BYTES, spread
 from textmatrix.cluster.scratch import local_table, materialize
 from textmatrix.functions.text import BYTE_ORDER_MARK, is_hidden
 from textmatrix.operators.joins import attach
@@ -79,10 +79,13 @@ def read_positioned_lines(
     spark: SparkSession, paths: Sequence[str], split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
     """``(file, byte_offset, line)`` of the text files that some paths or globs name."""
-    is_large = F.col("_metadata.file_size") > min(split_bytes, TINY_FILE_BYTES)
-    listing = skip_hidden(spark.read.format("binaryFile").load(list(paths))).select("_metadata")
-    if listing.where(is_large | F.col("_metadata.file_name").rlike(COMPRESSED_NAME)).count():
-        return read_split_lines(spark, paths, split_bytes)
+    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
+    is_large = (size > min(split_bytes, TINY_FILE_BYTES)) | name.rlike(COMPRESSED_NAME)
+    listing = skip_hidden(spark.read.format("binaryFile").load(list(paths)))
+    any_large, n_bytes = listing.select(F.bool_or(is_large), F.sum(size)).first()
+    if any_large:
+        per_core = max(MIN_SPLIT_BYTES, n_bytes // spark.sparkContext.defaultParallelism)
+        return read_split_lines(spark, paths, min(split_bytes, per_core))
     files = skip_hidden(spark.read.text(list(paths), wholetext=True))
     return lines_with_offsets(files.selectExpr("_metadata.file_path file", "*"), "value", ["file"])
 
