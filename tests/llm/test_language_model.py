@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, table, words
 from textmatrix.llm import hash_arrays, language_model
-from textmatrix.llm.arrays import mix, offsets_of
+from textmatrix.llm.arrays import mix
 
 START, END = object(), object()
 
@@ -104,12 +104,9 @@ def test_training_without_words(spark, training):
 def test_hash_arrays_round_trip(tmp_path, n):
     folder, hashes = (tmp_path / "a model").as_uri(), np.sort(mix(np.arange(n)))
     rows, shard = np.arange(2 * n).reshape(n, 2) % 700, hash_arrays.leading_bits(hashes, 2)
-    files = {
-        int(k): hash_arrays.write_shard(folder, 2, hashes[shard == k], rows[shard == k])
-        for k in np.unique(shard)
-    }
-    first_ranks = offsets_of(np.bincount(shard, minlength=4))
-    stored = hash_arrays.HashArrays(folder, 2, 2, files, first_ranks)
-    ranks, found = stored.look_up(np.concatenate([hashes, mix(np.arange(n, n + 999))]))
-    assert ranks.tolist() == [*range(n), *[-1] * 999]
+    stored = hash_arrays.HashArrays(folder, "pairs", shard_bits=2, n_fields=2)
+    for k in range(4):
+        stored.write_shard(k, hashes[shard == k], rows[shard == k])
+    numbers, found = stored.look_up(np.concatenate([hashes, mix(np.arange(n, n + 999))]))
+    assert len(set(numbers[:n]) - {-1}) == n and set(numbers[n:]) == {-1}
     assert np.array_equal(found[:n], rows) and not found[n:].any()

@@ -32,7 +32,8 @@ def deal(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
 
 
 def gather(blobs: pa.Table, dtype: type, n_fields: int) -> np.ndarray:
-    """The records of ``BLOBS`` rows, as one matrix."""
+    """The records of ``BLOBS`` rows, as one matrix. A null blob holds none."""
+    blobs = blobs.drop_null()
     width, sizes = n_fields * np.dtype(dtype).itemsize, blobs["n_bytes"].to_pylist()
     raw, start = np.empty((sum(sizes) // width, width), np.uint8), 0
     for size, blob in zip(sizes, blobs["blob"]):

@@ -29,41 +29,11 @@ def leading_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes >> np.uint64(1) >> np.uint64(63 - n_bits)).view(np.int64)
 
 
-def write_shard(
-    folder: str, shard_bits: int, hashes: np.ndarray, rows: np.ndarray, key_type: type = np.uint32
-) -> str:
-    """Store ascending ``hashes`` that share their first ``shard_bits``; return the file's name.
-
-    With 64-bit keys nothing of a hash is left out, and no lookup is ever mistaken.
-    """
-    bucket_bits = (len(hashes) // (2 * BUCKET_ENTRIES)).bit_length()
-    bucket, keys = _split(hashes, shard_bits, bucket_bits, np.dtype(key_type))
-    encoded = pa.array(hash_rows(rows.T)).dictionary_encode()
-    codes = encoded.indices.to_numpy()
-    distinct = np.zeros((len(encoded.dictionary), rows.shape[1]), np.int64)
-    distinct[codes] = rows
-    arrays = {
-        "buckets": offsets_of(np.bincount(bucket, minlength=1 << bucket_bits)).astype(np.int32),
-        "keys": keys,
-        "codes": codes.astype(np.min_scalar_type(len(distinct))),
-        "rows": distinct.ravel(),
-    }
-    batch = pa.record_batch({name: list_array([len(a)], a) for name, a in arrays.items()})
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, batch.schema) as writer:
-        writer.write(batch)
-    file = NewFile(folder)
-    file.write(content.getvalue())
-    return file.publish(".arrow")
-
-
 def make_mappable(spark: SparkSession, folder: str) -> None:
     """Have Spark copy the folder at this URI to the executors, unless they have it mounted."""
     if urlparse(folder).scheme == "file":
         return
     fs, location = locate(spark, folder)
-    if not fs.exists(location):
-        return
     if fs.getContentSummary(location).getLength() > MAX_COPIED_BYTES:
         raise ValueError(f"{folder} is too large to copy; keep it on a mounted file system")
     spark.sparkContext.addFile(folder, recursive=True)
@@ -71,31 +41,57 @@ def make_mappable(spark: SparkSession, folder: str) -> None:
 
 @dataclass(frozen=True)
 class HashArrays:
-    """``files`` names the file of each shard that has entries; ``first_rank`` counts them up."""
+    """The table ``name`` in the folder at a URI, with one file for each of its shards.
+
+    This is all that a task needs to know, however many shards there are. With 64-bit keys nothing
+    of a hash is left out, and no lookup is ever mistaken.
+    """
 
     folder: str
+    name: str
     shard_bits: int
     n_fields: int
-    files: dict[int, str]
-    first_rank: np.ndarray
-    _mapped: dict[int, list[np.ndarray]] = field(default_factory=dict, compare=False, repr=False)
-
-    def __len__(self) -> int:
-        return int(self.first_rank[-1])
+    key_type: type = np.uint32
+    _mapped: dict = field(default_factory=dict, init=False, compare=False, repr=False)
+
+    def write_shard(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
+        """Store the ascending ``hashes`` of a shard. An empty one must be written too."""
+        bucket_bits = (len(hashes) // (2 * BUCKET_ENTRIES)).bit_length()
+        bucket, keys = _split(hashes, self.shard_bits, bucket_bits, np.dtype(self.key_type))
+        encoded = pa.array(hash_rows(rows.T)).dictionary_encode()
+        codes = encoded.indices.to_numpy()
+        distinct = np.zeros((len(encoded.dictionary), self.n_fields), np.int64)
+        distinct[codes] = rows
+        arrays = {
+            "buckets": offsets_of(np.bincount(bucket, minlength=1 << bucket_bits)).astype(np.int32),
+            "keys": keys,
+            "codes": codes.astype(np.min_scalar_type(len(distinct))),
+            "rows": distinct.ravel(),
+        }
+        batch = pa.record_batch({name: list_array([len(a)], a) for name, a in arrays.items()})
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_file(content, batch.schema) as writer:
+            writer.write(batch)
+        file = NewFile(self.folder)
+        file.write(content.getvalue())
+        file.publish(".arrow", f"{self.name}-{shard}")
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's rank among all stored ones, and its row; -1 and zeros if it is absent."""
-        shard = leading_bits(hashes, self.shard_bits)
-        order = np.argsort(shard.astype(np.min_scalar_type(1 << self.shard_bits)), kind="stable")
-        ranks, rows = np.full(len(hashes), -1), np.zeros((len(hashes), self.n_fields), np.int64)
-        for start, length in zip(*runs(shard[order])):
-            asked = order[start : start + length]
-            if (number := int(shard[asked[0]])) in self.files:
-                buckets, keys, codes, values = self._arrays(number)
+        """Each hash's own number and its row; -1 and zeros if it is absent.
+
+        The numbers lie below the number of shards times the entries of the largest.
+        """
+        shards = leading_bits(hashes, self.shard_bits)
+        order = np.argsort(shards.astype(np.min_scalar_type(1 << self.shard_bits)), kind="stable")
+        numbers, rows = np.full(len(hashes), -1), np.zeros((len(hashes), self.n_fields), np.int64)
+        for start, length in zip(*runs(shards[order])):
+            asked, shard = order[start : start + length], int(shards[order[start]])
+            buckets, keys, codes, values = self._arrays(shard)
+            if len(keys):
                 found, place = _search(hashes[asked], self.shard_bits, buckets, keys)
-                ranks[asked[found]] = self.first_rank[number] + place
+                numbers[asked[found]] = place.astype(np.int64) << self.shard_bits | shard
                 rows[asked[found]] = values.reshape(-1, self.n_fields).take(codes[place], axis=0)
-        return ranks, rows
+        return numbers, rows
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
@@ -104,7 +100,7 @@ class HashArrays:
             uri = urlparse(self.folder)
             path = unquote(uri.path)
             folder = path if uri.scheme == "file" else SparkFiles.get(os.path.basename(path))
-            with pa.memory_map(os.path.join(folder, self.files[shard])) as file:
+            with pa.memory_map(os.path.join(folder, f"{self.name}-{shard}.arrow")) as file:
                 batch = pa.ipc.open_file(file).get_batch(0)
             self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
         return self._mapped[shard]

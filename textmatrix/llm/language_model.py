@@ -60,7 +60,7 @@ class NgramModel:
     @property
     def n_outcomes(self) -> int:
         """The distinct training tokens, and one more for all unknown words together."""
-        return len(self.vocabulary.table) + (self.n_texts > 0) + 1
+        return sum(self.vocabulary.spectrum) + (self.n_texts > 0) + 1
 
 
 def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
@@ -84,7 +84,7 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramMo
         vocabulary = count_words(texts, folder, shard_bits)
         for n in range(order, 0, -1):
             with passes.next():
-                counts, corrections = count_ngrams(texts, n, vocabulary.table, corrections)
+                counts, corrections = count_ngrams(texts, n, vocabulary, corrections)
             orders.insert(0, counts)
     make_mappable(spark, folder)
     return NgramModel(n_texts, vocabulary, tuple(orders))

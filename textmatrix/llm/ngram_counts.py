@@ -10,7 +10,7 @@ repeat send corrections down to their prefix and their suffix.
 """
 
 import functools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import by_text_size, hash_rows, offsets_of, ranges, runs
 from textmatrix.llm.blobs import BLOBS, deal, gather
-from textmatrix.llm.hash_arrays import HashArrays, leading_bits, write_shard
+from textmatrix.llm.hash_arrays import HashArrays, leading_bits
 from textmatrix.llm.words import Words, split_words
 
 BATCH_BYTES = 3 << 20
-# Token numbers. A word's is FIRST_WORD plus its rank in the vocabulary.
+# Token numbers. A word's is FIRST_WORD plus its number in the vocabulary.
 START, END, UNKNOWN, FIRST_WORD = range(4)
 # The fields of an n-gram: its count; then, as a context, the sum of its continuations' counts and
 # how many of those are 1, 2, and 3 or more. The highest order has the first field only.
@@ -35,13 +35,12 @@ COUNT, TOTAL, ONCE, TWICE, OFTEN = range(5)
 N_FIELDS = 5
 
 # A shard's task returns one row that describes its file, and its corrections as blobs.
-_RESULT = f"{BLOBS}, file string, n_entries long, spectrum array<long>"
+_RESULT = f"{BLOBS}, n_entries long, spectrum array<long>"
 _ARROW_RESULT = pa.schema(
     {
         "part": pa.int64(),
         "n_bytes": pa.int64(),
         "blob": pa.binary(),
-        "file": pa.string(),
         "n_entries": pa.int64(),
         "spectrum": pa.list_(pa.int64()),
     }
@@ -52,6 +51,7 @@ class Counts(NamedTuple):
     """A table with the sum of its counts, and how many are 1, 2, 3, 4, and 5 or more."""
 
     table: HashArrays
+    largest_shard: int
     total: int
     spectrum: tuple[int, ...]
 
@@ -71,17 +71,18 @@ class Tokens(NamedTuple):
 def tokenize(texts: pa.Array, vocabulary: HashArrays) -> Tokens:
     """The words' numbers, with A-Z in lower case. ``START`` and ``END`` are their own codes."""
     words, hashes = _hashed_words(texts)
-    ranks, counts = vocabulary.look_up(hashes)
+    listed, counts = vocabulary.look_up(hashes)
     offsets = offsets_of(words.lengths + 2)
     codes = np.full(offsets[-1], END, np.int32)
     codes[offsets[:-1]] = START
     codes[ranges(offsets[:-1] + 1, words.lengths)] = words.codes + 2
-    numbers = np.where(ranks < 0, UNKNOWN, FIRST_WORD + ranks)
+    numbers = np.where(listed < 0, UNKNOWN, FIRST_WORD + listed)
     return Tokens(np.r_[START, END, numbers], np.r_[0, 0, counts[:, 0]], codes, words.lengths + 2)
 
 
 def count_words(texts: DataFrame, folder: str, shard_bits: int) -> Counts:
     """The vocabulary of the ``text`` column: each word's full hash and its occurrences."""
+    table = HashArrays(folder, "words", shard_bits, 1, np.uint64)
 
     def count_batches(batches):
         for batch in by_text_size(batches, BATCH_BYTES):
@@ -93,34 +94,40 @@ def count_words(texts: DataFrame, folder: str, shard_bits: int) -> Counts:
 
     def store(blobs: pa.Table) -> pa.Table:
         hashes, _, counts = _sum_by_hash(*gather(blobs, np.uint64, 2).T)
-        name = write_shard(folder, shard_bits, hashes, counts[:, None], np.uint64)
-        return _description(blobs, name, len(hashes), counts)
+        return _write(table, blobs, hashes, counts[:, None], counts)
 
-    dealt = texts.mapInArrow(count_batches, BLOBS)
-    result = materialize(dealt.groupBy("part").applyInArrow(store, _RESULT))
-    return _counts(result, folder, shard_bits, 1)
+    return _store_shards(texts.mapInArrow(count_batches, BLOBS), table, store)[0]
 
 
 def count_ngrams(
-    texts: DataFrame, n: int, vocabulary: HashArrays, corrections: DataFrame | None
+    texts: DataFrame, n: int, vocabulary: Counts, corrections: DataFrame | None
 ) -> tuple[Counts, DataFrame]:
     """The table of order ``n``, and its corrections for the order below.
 
     ``corrections`` are those of the order above; there are none for the highest.
     """
-    folder, shard_bits, highest = vocabulary.folder, vocabulary.shard_bits, corrections is None
-    number_type = np.uint32 if FIRST_WORD + len(vocabulary) < 2**32 else np.uint64
-    count = functools.partial(_count_batches, n=n, vocabulary=vocabulary, number_type=number_type)
+    words, highest = vocabulary.table, corrections is None
+    table = HashArrays(words.folder, f"order{n}", words.shard_bits, 1 if highest else N_FIELDS)
+    fits = FIRST_WORD + (vocabulary.largest_shard << words.shard_bits) < 2**32
+    number_type = np.uint32 if fits else np.uint64
+    count = functools.partial(_count_batches, n=n, vocabulary=words, number_type=number_type)
     dealt = texts.mapInArrow(count, BLOBS).withColumn("corrects", F.lit(False))
     if not highest:
         dealt = dealt.union(corrections.withColumn("corrects", F.lit(True)))
+    return _store_shards(dealt, table, lambda blobs: _store_ngrams(blobs, n, table, number_type))
 
-    def store(blobs: pa.Table) -> pa.Table:
-        return _store_ngrams(blobs, n, highest, number_type, folder, shard_bits)
 
-    result = materialize(dealt.groupBy("part").applyInArrow(store, _RESULT))
-    counts = _counts(result, folder, shard_bits, 1 if highest else N_FIELDS)
-    return counts, result.where("file IS NULL").select("part", "n_bytes", "blob")
+def _store_shards(
+    dealt: DataFrame, table: HashArrays, store: Callable[[pa.Table], pa.Table]
+) -> tuple[Counts, DataFrame]:
+    """Call ``store`` with each shard's blobs, if only none, and add up what the shards report."""
+    shards = dealt.sparkSession.range(1 << table.shard_bits).toDF("part")
+    by_shard = dealt.unionByName(shards, allowMissingColumns=True).groupBy("part")
+    result = materialize(by_shard.applyInArrow(store, _RESULT))
+    sums = (f"sum(spectrum[{k}])" for k in range(6))
+    largest, total, *spectrum = result.selectExpr("max(n_entries)", *sums).first()
+    corrections = result.where("n_entries IS NULL").select("part", "n_bytes", "blob")
+    return Counts(table, largest, total, tuple(spectrum)), corrections
 
 
 def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -155,25 +162,22 @@ def _count_batches(
         yield deal(records, leading_bits(hashes, vocabulary.shard_bits))
 
 
-def _store_ngrams(
-    blobs: pa.Table, n: int, highest: bool, number_type: type, folder: str, shard_bits: int
-) -> pa.Table:
+def _store_ngrams(blobs: pa.Table, n: int, table: HashArrays, number_type: type) -> pa.Table:
     records = gather(blobs.filter(pc.invert(blobs["corrects"])), number_type, n + 1)
     hashes, places, plain = _sum_by_hash(hash_rows(records.T[:n]), records[:, n])
     grams = records.take(places, axis=0)[:, :n]
     fields = plain[:, None]
-    if not highest:
+    if table.n_fields > 1:
         fields = np.zeros((len(plain), N_FIELDS), np.int64)
         fields[:, [COUNT, TOTAL, ONCE]] = plain[:, None]
         corrections = gather(blobs.filter(blobs["corrects"]), np.int64, n + N_FIELDS)
         np.add.at(fields, np.searchsorted(hashes, hash_rows(corrections.T[:n])), corrections[:, n:])
 
-    name = write_shard(folder, shard_bits, hashes, fields)
-    result = _description(blobs, name, len(hashes), fields[grams[:, -1] != START, COUNT])
+    result = _write(table, blobs, hashes, fields, fields[grams[:, -1] != START, COUNT])
     if n == 1:
         return result
-    repeated = plain > 1
-    below = _corrections(grams[repeated], plain[repeated], fields[repeated, COUNT], shard_bits)
+    repeats = plain > 1
+    below = _corrections(grams[repeats], plain[repeats], fields[repeats, COUNT], table.shard_bits)
     return pa.concat_tables([result, pa.table(below)], promote_options="default")
 
 
@@ -198,20 +202,11 @@ def _corrections(
     return deal(np.hstack([shorter[places], summed]), leading_bits(hashes[places], shard_bits))
 
 
-def _description(blobs: pa.Table, name: str, n_entries: int, counts: np.ndarray) -> pa.Table:
+def _write(
+    table: HashArrays, blobs: pa.Table, hashes: np.ndarray, rows: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """Write the blobs' shard, and report the sum of ``counts`` followed by their spectrum."""
+    table.write_shard(blobs["part"][0].as_py(), hashes, rows)
     spectrum = np.bincount(np.minimum(counts, 5), minlength=6)
     spectrum[0] = counts.sum()
-    row = {"part": blobs["part"][0], "file": name, "n_entries": n_entries, "spectrum": spectrum}
-    return pa.Table.from_pylist([row], _ARROW_RESULT)
-
-
-def _counts(result: DataFrame, folder: str, shard_bits: int, n_fields: int) -> Counts:
-    """A table's list of files, from the one short row that each shard has reported."""
-    shards = result.where("file IS NOT NULL").drop("n_bytes", "blob").collect()
-    sizes, spectrum = np.zeros(1 << shard_bits, np.int64), np.zeros(6, np.int64)
-    for shard in shards:
-        sizes[shard.part] = shard.n_entries
-        spectrum += shard.spectrum
-    files = {shard.part: shard.file for shard in shards}
-    table = HashArrays(folder, shard_bits, n_fields, files, offsets_of(sizes))
-    return Counts(table, int(spectrum[0]), tuple(spectrum[1:].tolist()))
+    return pa.Table.from_pylist([{"n_entries": len(hashes), "spectrum": spectrum}], _ARROW_RESULT)

@@ -44,9 +44,9 @@ class NewFile:
         self.size += len(data)
         return self.size - len(data)
 
-    def publish(self, suffix: str) -> str:
-        """Close the file and return its name."""
+    def publish(self, suffix: str, stem: str = "") -> str:
+        """Close the file and return its name. Give a ``stem`` only if all attempts write alike."""
         self._stream.close()
-        name = self._digest.hexdigest() + suffix
+        name = (stem or self._digest.hexdigest()) + suffix
         self._fs.move(self._attempt, f"{self._folder}/{name}")
         return name
