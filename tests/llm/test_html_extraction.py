@@ -56,6 +56,15 @@ def test_repetition_alone_reveals_the_template(spark, shard_bytes):
     assert found == in_order([*expected, (999, prose(12, -1))])
 
 
+def test_unmarked_comments_lie_outside_the_main_container(spark):
+    parts = [prose(40, 1), prose(40, 2), "an item"]
+    html = (
+        "<div class=a><p>We use cookies</div><div class=b><div><h1>Title</h1></div><div><p>Lead"
+        "</div><div class=c><p>{}</div><div class=c><p>{}<ul><li>{}</ul></div></div>"
+    ).format(*parts) + "".join(f"<div class=d><p>{prose(15, k)}</div>" for k in (3, 4))
+    assert texts(spark, [(1, "a.example", html)]) == [(1, "\n\n".join(["Title", "Lead", *parts]))]
+
+
 def test_copies_and_quotations_are_not_template(spark):
     story, quoted, notice = prose(200, 1), prose(20, 2), prose(10, 3)
     copies = {k: f"{story} {k // 2}" for k in range(20)}

@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 # How surely markup declares a block to be the main text.
@@ -44,13 +44,20 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """Text with single spaces, its element, and the share of it that is in links."""
+    """Text with single spaces, its element, and the share of it that is in links.
+
+    ``container`` is equal for blocks whose parents have the same tags and classes all the way up.
+    The parent lies at ``depth``, and ``shared_depth`` elements also enclose the block before.
+    """
 
     text: str
     tag: str
     rank: int
     in_frame: bool
-    link_share: float
+    link_share: float = 0.0
+    container: int = 0
+    depth: int = 0
+    shared_depth: int = 0
 
 
 class _Element(NamedTuple):
@@ -61,27 +68,34 @@ class _Element(NamedTuple):
     rank: int = UNMARKED
     frame: str = ""
     hidden: bool = False
+    path: int = 0
+    container: int = 0
+    depth: int = 0
 
 
 def blocks(page: str) -> list[Block]:
     """The non-empty blocks in page order. Any string is accepted, in time linear in its length."""
-    found, parts, link_chars = [], [], 0
+    found, parts, link_chars, shared_depth = [], [], 0, 0
     stack, n_open = [_Element()], Counter()
 
     def end_block() -> None:
-        nonlocal link_chars
+        nonlocal link_chars, shared_depth
         if text := " ".join("".join(parts).split()):
             top = stack[-1]
-            found.append(Block(text, top.block, top.rank, bool(top.frame), link_chars / len(text)))
+            markup = top.block, top.rank, bool(top.frame), link_chars / len(text)
+            found.append(Block(text, *markup, top.container, top.depth - 1, shared_depth))
+            shared_depth = top.depth
         parts.clear()
         link_chars = 0
 
     def close(tag: str) -> None:
+        nonlocal shared_depth
         remaining = n_open[tag] - 1
         while n_open[tag] > remaining >= 0:
             if stack[-1].tag in BLOCK_TAGS:
                 end_block()
             n_open[stack.pop().tag] -= 1
+            shared_depth = min(shared_depth, stack[-1].depth)
 
     for text, closing, tag, attributes in _scan(page):
         if text and not stack[-1].hidden:
@@ -104,6 +118,27 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def main_stretch(page: Sequence[Block], n_words: Sequence[float]) -> range:
+    """The blocks of the container that has most of a page's words, from the title before it.
+
+    This sets an article apart from unmarked comments. Without such a container, it is all blocks.
+    """
+    weights = Counter()
+    for block, n in zip(page, n_words):
+        weights[block.container] += n
+    container, weight = weights.most_common(1)[0]
+    title = next((k for k, block in enumerate(page) if block.tag == "h1" and n_words[k]), None)
+    inside = [k for k, block in enumerate(page) if block.container == container]
+    if 2 * weight <= weights.total():
+        return range(len(page))
+    first, end, depth = inside[0], inside[-1] + 1, page[inside[0]].depth
+    while first and page[first].shared_depth >= depth:
+        first -= 1
+    while end < len(page) and page[end].shared_depth >= depth:
+        end += 1
+    return range(first if title is None else min(first, title), end)
+
+
 def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
     """Each tag as ``(text before, slash, name, attributes)``; a comment is a nameless end tag."""
     at = 0
@@ -118,8 +153,8 @@ def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
-    _, block, rank, frame, hidden = parent
-    roles = {tag}
+    _, block, rank, frame, hidden, path, container, depth = parent
+    roles, values = {tag}, {}
     if attributes and tag not in ("html", "body"):
         pairs = _ATTRIBUTE.findall(attributes.lower())
         values = {name: value.strip("\"'") for name, value in pairs}
@@ -137,5 +172,6 @@ def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
     if not (FRAME_TAGS.isdisjoint(roles) and FRAME_WORDS.isdisjoint(roles)):
         frame, hidden = (frame or tag, hidden) if tag in BLOCK_TAGS else (frame, True)
     rank = max(rank, IN_ARTICLE * ("article" in roles), IN_MAIN * ("main" in roles))
-    block = tag if tag in BLOCK_TAGS else block
-    return _Element(tag, block, rank, frame, hidden or tag in HIDDEN_TAGS)
+    if tag in BLOCK_TAGS:
+        block, path, container, depth = tag, hash((path, tag, values.get("class"))), path, depth + 1
+    return _Element(tag, block, rank, frame, hidden or tag in HIDDEN_TAGS, path, container, depth)

@@ -21,7 +21,7 @@ from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.llm import urls
 from textmatrix.llm.arrays import offsets_of, owners, runs
 from textmatrix.llm.corpus import whole_text
-from textmatrix.llm.html_blocks import UNMARKED, Block, blocks
+from textmatrix.llm.html_blocks import UNMARKED, Block, blocks, main_stretch
 from textmatrix.llm.suffix_array import covered, pages_sharing
 from textmatrix.llm.words import split_words
 from textmatrix.operators.joins import attach
@@ -35,7 +35,7 @@ MAX_LINK_SHARE = 0.5
 # A page that would keep less of its text is a near copy of other pages, not an empty template.
 MIN_KEPT_SHARE, MIN_KEPT_ARTICLE_SHARE = 0.1, 0.5
 
-_PAGE_END = Block("", "end", UNMARKED, in_frame=True, link_share=0.0)
+_PAGE_END = Block("", "end", UNMARKED, in_frame=True)
 
 
 @dataclass(frozen=True)
@@ -113,9 +113,9 @@ def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list
     stream = split_words(pa.array([f"<{block.tag}> {block.text}" for block in flat]))
     n_blocks = np.array([len(page) for page in pages])
     page_of_block, block = owners(n_blocks), owners(stream.lengths)
-    page = page_of_block[block]
+    page, first_block = page_of_block[block], offsets_of(n_blocks)
     tokens = stream.codes.copy()
-    tokens[stream.offsets[offsets_of(n_blocks)[1:]] - 1] = -1 - np.arange(len(pages))
+    tokens[stream.offsets[first_block[1:]] - 1] = -1 - np.arange(len(pages))
     is_word = np.ones(len(tokens), bool)
     is_word[stream.offsets[:-1]] = False
 
@@ -143,6 +143,10 @@ def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list
 
     kept = candidate & ~removed
     n_kept, texts = np.bincount(block, kept), [[] for _ in pages]
+    for number in np.flatnonzero(~declared):
+        own = n_kept[first_block[number] : first_block[number + 1]]
+        stretch = main_stretch(pages[number], own.tolist())
+        own[: stretch.start] = own[stretch.stop :] = 0
     for number in np.flatnonzero(n_kept).tolist():
         start, end, text = *stream.offsets[number : number + 2], flat[number].text
         if n_kept[number] < end - start - 1:
