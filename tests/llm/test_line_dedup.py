@@ -83,7 +83,8 @@ def test_banding_finds_pairs_at_the_threshold(length):
 
 def test_verification_is_exact_in_any_script():
     lines = sorted({line.replace("a", "🙂") for line in drifting_lines(80, 3)} | {"ab", "abc"})
-    characters, lengths = MinHash().characters(pa.array(lines))
-    links = MinHash().similar_groups(characters, lengths, np.arange(len(lines)))
-    found = smallest_reachable((lines[a], lines[b]) for a, b in links)
-    assert found == smallest_reachable(similar_pairs(lines))
+    buckets = [lines[:2], lines[2:4], lines[4:5], lines[5:]]
+    sizes = np.array([len(bucket) for bucket in buckets])
+    links = MinHash().similar_groups(pa.array(lines), np.arange(len(lines)), sizes)
+    found = smallest_reachable((lines[a], lines[b]) for ends in links for a, b in zip(*ends))
+    assert found == smallest_reachable(itertools.chain(*map(similar_pairs, buckets)))

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize
-from textmatrix.llm.arrays import mix, offsets_of, runs, whole_groups
+from textmatrix.llm.arrays import mix, runs, stretches, whole_groups
 from textmatrix.llm.blobs import BLOBS, deal, gather
-from textmatrix.llm.minhash import MinHash
+from textmatrix.llm.minhash import SHINGLED_BYTES, MinHash
 from textmatrix.llm.union_find import components, spanning_links
 from textmatrix.operators.joins import attach
 
@@ -153,13 +153,13 @@ def _verify(tiles: DataFrame, minhash: MinHash) -> DataFrame:
 
     def task(batches):
         for table in whole_groups(batches, ["tile"]):
-            characters, lengths = minhash.characters(table["line"].combine_chunks())
-            offsets, groups, links = offsets_of(lengths), table["component"].to_numpy(), []
-            for start, size in zip(*runs(table["tile"].to_numpy())):
-                rows = slice(start, start + size)
-                text = characters[offsets[rows.start] : offsets[rows.stop]]
-                links.extend(minhash.similar_groups(text, lengths[rows], groups[rows]))
-            yield spanning_links(*np.array(links, np.int64).reshape(-1, 2).T)
+            lines, groups = table["line"].combine_chunks(), table["component"].to_numpy()
+            starts, sizes = runs(table["tile"].to_numpy())
+            n_bytes, links = np.add.reduceat(pc.binary_length(lines).to_numpy(), starts), []
+            for part in stretches(n_bytes, SHINGLED_BYTES):
+                rows = slice(starts[part.start], starts[part.start] + sizes[part].sum())
+                links.extend(minhash.similar_groups(lines[rows], groups[rows], sizes[part]))
+            yield spanning_links(*map(np.concatenate, zip(*links)))
 
     return (
         tiles.select("tile", "component", "line")

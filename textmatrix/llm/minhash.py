@@ -7,20 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from textmatrix.llm.arrays import (
-    GOLDEN,
-    hash_rows,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    runs,
-    text_stretches,
-)
+from textmatrix.llm.arrays import GOLDEN, hash_rows, mix, offsets_of, owners, runs, text_stretches
 from textmatrix.llm.words import code_points
 
-# Signatures are made for this much text at a time, which keeps the arrays in the CPU's cache.
-SIGNED_BYTES = 1 << 16
+# Shingles are made for this much text at a time, which keeps the arrays in the CPU's cache.
+SHINGLED_BYTES = 1 << 16
 _EMPTY = np.uint32(2**32 - 1)
 
 
@@ -47,31 +38,49 @@ class MinHash:
 
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """``keys[line, band]``: a hash of the band's number and its part of the signature."""
-        parts = [self._minima(lines[rows]) for rows in text_stretches(lines, SIGNED_BYTES)]
+        parts = [self._minima(lines[rows]) for rows in text_stretches(lines, SHINGLED_BYTES)]
         rows = _densify(np.concatenate(parts)).reshape(-1, self.band_rows)
         return hash_rows([np.arange(len(rows)) % self.bands, *rows.T]).reshape(-1, self.bands)
 
     def similar_groups(
-        self, characters: np.ndarray, lengths: np.ndarray, groups: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """Pairs of ``groups`` that unite every two lines which are similar, by exact Jaccard.
+        self, lines: pa.Array, groups: np.ndarray, bucket_sizes: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Links between ``groups`` that unite all similar lines of each bucket, by exact Jaccard.
 
-        Lines that are already in one group are not compared, so a bucket of near copies costs one
-        comparison for each line.
+        The lines form consecutive buckets. All are first compared with the first of their bucket,
+        which settles a bucket of two lines or of near copies; only the others are searched further.
         """
-        sets, sizes = self._bit_sets(characters, lengths)
+        bucket, bounds = owners(bucket_sizes), offsets_of(bucket_sizes)
+        line, n_holders = self._holders(lines, bucket)
+        sizes, starts, first = np.bincount(line), offsets_of(n_holders), bounds[bucket]
+        lowest = line[starts[:-1]]
+        shared = np.bincount(line, np.repeat(lowest == first[lowest], n_holders))
+        close = shared / (sizes + sizes[first] - shared) >= self.threshold
+        yield groups[first[close]], groups[close]
+
+        groups = np.where(close, groups[first], groups)
+        shingle_bounds = offsets_of(np.bincount(bucket[lowest]))
+        for number in np.unique(bucket[(groups != groups[first]) & (bucket_sizes[bucket] > 2)]):
+            rows, (low, high) = slice(*bounds[number:][:2]), shingle_bounds[number:][:2]
+            sets = _bit_sets(line[starts[low] : starts[high]] - rows.start, n_holders[low:high])
+            yield from self._search(sets[1:], sizes[rows][1:], groups[rows][1:])
+
+    def _search(
+        self, sets: np.ndarray, sizes: np.ndarray, groups: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Compare each line with the later ones outside its group. The largest group comes last."""
         _, member, counts = np.unique(groups, return_inverse=True, return_counts=True)
         order = np.argsort(counts[member], kind="stable")
         sets, sizes, groups = sets[order], sizes[order], groups[order]
         for line in range(len(groups) - 1):
-            others = line + np.flatnonzero(groups[line:] != groups[line])
+            others = line + (groups[line:] != groups[line]).nonzero()[0]
             if not len(others):
                 return
-            shared = np.bitwise_count(sets[others] & sets[line]).sum(axis=1, dtype=np.int64)
-            similar = shared / (sizes[line] + sizes[others] - shared) >= self.threshold
-            for group in set(groups[others[similar]].tolist()):
-                yield int(groups[line]), group
-                groups[groups == group] = groups[line]
+            shared = np.bitwise_count(sets.take(others, axis=0) & sets[line]).sum(1, np.int64)
+            similar = others[shared / (sizes[line] + sizes[others] - shared) >= self.threshold]
+            if len(similar):
+                yield np.full(len(similar), groups[line]), groups[similar]
+                groups[np.isin(groups, groups[similar], kind="sort")] = groups[line]
 
     def _minima(self, lines: pa.Array) -> np.ndarray:
         """One-permutation hashing: each shingle falls into one bin, which keeps its least value."""
@@ -91,25 +100,31 @@ class MinHash:
         np.minimum.at(minima, cells, values)
         return minima.reshape(-1, bins)
 
-    def _bit_sets(self, characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each line's shingles that another line has too, as bits, and how many it has in all."""
-        n_shingles = lengths - self.shingle_chars + 1
-        starts, line = ranges(offsets_of(lengths)[:-1], n_shingles), owners(n_shingles)
-        # Shingles and lines are numbered exactly, as digits, and renumbered before they overflow.
-        base, codes, limit = int(characters.max()) + 1, np.zeros(len(starts), np.int64), 1
-        digits = [(characters[shift:][starts], base) for shift in range(self.shingle_chars)]
-        for digit, radix in [*digits, (line, len(lengths))]:
+    def _holders(self, lines: pa.Array, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each shingle of each bucket in turn, the ascending lines with it and their number."""
+        characters, lengths = self.characters(lines)
+        line, n = owners(lengths), len(characters) - self.shingle_chars + 1
+        # Bucket, shingle and line are exact digits of a number, renumbered before it overflows.
+        digits = [(characters[k:], int(characters.max()) + 1) for k in range(self.shingle_chars)]
+        codes, limit, line_bits = bucket[line[:n]], int(bucket[-1]) + 1, len(lines).bit_length()
+        for digit, radix in [*digits, (line, 1 << line_bits)]:
             if limit * radix >= 2**63:
-                codes, limit = np.unique(codes, return_inverse=True)[1], len(codes)
-            codes, limit = codes * radix + digit, limit * radix
-        codes.sort()
-        shingle, line = np.divmod(codes[runs(codes)[0]], len(lengths))
-        _, n_lines = runs(shingle)
-        bit, holder = owners(n_lines[n_lines > 1]), line[np.repeat(n_lines > 1, n_lines)]
-        sets = np.zeros((len(lengths), bit.max(initial=0) // 64 + 1), np.uint64)
-        cells = holder * sets.shape[1] + (bit >> 6)
-        np.add.at(sets.ravel(), cells, np.uint64(1) << (bit & 63).view(np.uint64))
-        return sets, np.bincount(line)
+                codes, limit = np.unique(codes, return_inverse=True)[1], n
+            codes *= radix
+            codes += digit[:n]
+            limit *= radix
+        codes = np.sort(codes[line[:n] == line[-n:]])
+        codes = codes[np.append(True, codes[1:] != codes[:-1])]
+        return codes & (1 << line_bits) - 1, runs(codes >> line_bits)[1]
+
+
+def _bit_sets(line: np.ndarray, n_holders: np.ndarray) -> np.ndarray:
+    """For each line, those of its shingles that another line has too, as a row of bits."""
+    bit, holder = owners(n_holders[n_holders > 1]), line[np.repeat(n_holders > 1, n_holders)]
+    sets = np.zeros((line.max() + 1, bit.max(initial=0) // 64 + 1), np.uint64)
+    cells = holder * sets.shape[1] + (bit >> 6)
+    np.add.at(sets.ravel(), cells, np.uint64(1) << (bit & 63).view(np.uint64))
+    return sets
 
 
 def _densify(minima: np.ndarray) -> np.ndarray:
