@@ -1,9 +1,11 @@
 """Connected components by a distributed union-find.
 
-Nodes are hashed to parts. In each pass a part unites all links that touch its nodes and replaces
-them by shorter ones. A node is then linked to the smallest node of its set *in its own part*, and
-only that one to the smallest of all, so a huge component stays spread over every part (after Kim,
-Han and Park, "UniCon", 2022).
+Nodes are hashed to parts. A part unites the links that it gets and replaces them by shorter ones. A
+node is then linked to the smallest node of its set *in its own part*, and only that one to the
+smallest of all, so a huge component stays spread over every part (after Kim, Han and Park, 2022).
+
+In each pass, links go first to the part of their larger end, which reduces all those that lead from
+there to one root to a single link. Only then do they go to the parts of both ends.
 """
 
 import math
@@ -19,6 +21,7 @@ from textmatrix.llm.arrays import mix
 
 LINKS_PER_PART = 500_000
 _FOREST = "node long, parent long, node_part int, parent_part int"
+_UNITED = f"{_FOREST}, component long, own boolean, settled boolean"
 
 
 def unite(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,20 +61,15 @@ def components(links: DataFrame) -> DataFrame:
             nodes, root = unite(chunk["a"].to_numpy(), chunk["b"].to_numpy())
             yield pa.record_batch(_forest(nodes, root, parts))
 
-    def shorten(table: pa.Table) -> pa.Table:
-        return _shorten(table, parts)
+    def shorten(forest: DataFrame, part: str) -> DataFrame:
+        dealt = forest.where("node != parent").selectExpr(f"{part} AS part", "node", "parent")
+        return dealt.groupBy("part").applyInArrow(lambda table: _shorten(table, parts), _UNITED)
 
     forest, passes = links.mapInArrow(start, _FOREST), Passes(spark)
+    both_ends = "explode(array_distinct(array(node_part, parent_part)))"
     while True:
-        at_both_ends = forest.where("node != parent").selectExpr(
-            "explode(array_distinct(array(node_part, parent_part))) AS part", "node", "parent"
-        )
         with passes.next():
-            forest = materialize(
-                at_both_ends.groupBy("part").applyInArrow(
-                    shorten, f"{_FOREST}, component long, own boolean, settled boolean"
-                )
-            )
+            forest = materialize(shorten(shorten(forest, "node_part"), both_ends))
         if not forest.where("NOT settled").count():
             return forest.where("own").select("node", "component")
 
