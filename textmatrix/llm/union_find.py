@@ -68,8 +68,10 @@ def components(links: DataFrame) -> DataFrame:
     forest, passes = links.mapInArrow(start, _FOREST), Passes(spark)
     both_ends = "explode(array_distinct(array(node_part, parent_part)))"
     while True:
+        # Many parts learn of the same two roots, and would each send the same link to the smaller.
+        merged = shorten(forest, "node_part").drop("component", "own", "settled").distinct()
         with passes.next():
-            forest = materialize(shorten(shorten(forest, "node_part"), both_ends))
+            forest = materialize(shorten(merged, both_ends))
         if not forest.where("NOT settled").count():
             return forest.where("own").select("node", "component")
 
