@@ -9,7 +9,7 @@ import re
 import string
 from collections.abc import Iterator
 
-from textmatrix.llm.pii_features import CUE_WORDS
+from textmatrix.llm.pii_features import CUE_WORDS, KEY_PREFIXES
 
 Span = tuple[str, int, int]
 
@@ -38,6 +38,7 @@ _INTRODUCTIONS = {
         '"<credential>": "[secret:{secret}]"',
         "<credential> <copula> [secret:{secret}]",
         "<credential> [secret:{secret}]",
+        "[secret:{issued}]",
     ),
     "account": (
         "<account>: [account:{account}]",
@@ -104,6 +105,7 @@ def _values(rng: random.Random) -> dict[str, str]:
         "shouted": last.upper(),
         "homonym": last.lower(),
         "secret": f"a{code}{rng.randrange(10)}",
+        "issued": rng.choice(KEY_PREFIXES) + f"{code:0>16}7",
         "account": rng.choice((*numbers, f"{_word(rng, 3)}{rng.randrange(100)}")),
     }
 

@@ -5,7 +5,7 @@ word nearby. So a model carries over to names and secrets that it has not seen.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,9 @@ CUES = {
     ),
     "account": "user username login account handle ssn passport iban konto compte cuenta",
 }
+# The first four characters of some well-known issuers' access keys, which are their own cue.
+KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "gho_", "sk_l", "xoxb", "xoxp")
+_KEY_CUE = len(CUES) + 1
 CUE_WORDS = {kind: words.split() for kind, words in CUES.items()}
 _CUE_KINDS = {kind: number for number, kind in enumerate(CUES, 1)}
 _CUE_NUMBERS = {word: _CUE_KINDS[kind] for kind, words in CUE_WORDS.items() for word in words}
@@ -64,7 +67,7 @@ _TEMPLATES = (
     (("gap", 0), ("cue", -2)),
     (("gap", 0), ("form", 0)),
 )
-_VALUES = {"form": 6, "shape": 6 * 4, "gap": 8, "cue": len(CUES) + 1}
+_VALUES = {"form": 6, "shape": 6 * 4, "gap": 8, "cue": _KEY_CUE + 1}
 _FIRST_FEATURE = offsets_of([math.prod(_VALUES[name] for name, _ in each) for each in _TEMPLATES])
 N_FEATURES = int(_FIRST_FEATURE[-1])
 # Edges join neighbours, repeats of a token, and repeats that have lost their capitals.
@@ -112,8 +115,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(folded)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
     words = pieces.take(np.arange(1, len(edges), 2)).dictionary_encode()
-    cue_words = pa.array([word.encode("utf-32-le") for word in _CUE_NUMBERS], pa.large_binary())
-    listed = pc.index_in(words.dictionary, cue_words).fill_null(-1).to_numpy()
+    listed = pc.index_in(words.dictionary, _folded(_CUE_NUMBERS)).fill_null(-1).to_numpy()
 
     offsets = offsets_of(lengths)
     doc, word = owners(np.diff(np.searchsorted(start, offsets))), words.indices.to_numpy()
@@ -123,6 +125,9 @@ def tokenize(texts: pa.Array) -> Tokens:
     cue = np.array([*_CUE_NUMBERS.values(), 0])[listed][word]
     linking = np.isin(cue, _LINKING_CUES)
     cue[linking & np.roll(linking | (cue == 0), 1)] = 0
+    long = np.flatnonzero(size >= len(_LENGTH_CLASS) - 1)
+    prefixes = pc.binary_slice(words.dictionary.take(word[long]), 0, 4 * folded.itemsize)
+    cue[long[np.flatnonzero(pc.is_in(prefixes, _folded(KEY_PREFIXES)))]] = _KEY_CUE
     start = start - offsets[doc] - 1
     return Tokens(doc, start, start + size, word, *(a.astype(np.int16) for a in (shape, gap, cue)))
 
@@ -159,6 +164,10 @@ def edges(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
     return [(follows, follows + 1), (anchor[same], repeat[same]), (anchor[~alike], repeat[~alike])]
 
 
+def _folded(words: Iterable[str]) -> pa.Array:
+    return pa.array([word.lower().encode("utf-32-le") for word in words], pa.large_binary())
+
+
 def _character_bit(character: str) -> int:
     if character.isalnum():
         return _DIGIT if character.isdigit() else _UPPER if character.isupper() else _LOWER
