@@ -11,6 +11,7 @@ shard's pages, so a template shows in every shard as it would in the whole host.
 
 import itertools
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.llm import urls
-from textmatrix.llm.arrays import offsets_of, owners, runs
+from textmatrix.llm.arrays import owners, runs
 from textmatrix.llm.corpus import whole_text
 from textmatrix.llm.html_blocks import UNMARKED, Block, blocks, main_stretch
 from textmatrix.llm.suffix_array import covered, pages_sharing
@@ -53,6 +54,15 @@ class Template:
     article_share: float = 0.8
 
 
+class _Stream(NamedTuple):
+    """The tokens of a shard: each block's tag and words, and a unique token after each page."""
+
+    tokens: np.ndarray
+    is_word: np.ndarray
+    block: np.ndarray
+    page: np.ndarray
+
+
 def main_text(
     pages: DataFrame, template: Template = Template(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -108,48 +118,59 @@ def _candidates(page: tuple[Block, ...]) -> tuple[list[bool], bool]:
 def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list[tuple[str, int]]:
     """The text of each of a shard's distinct pages, and the number of its template words."""
     pages = [(*page, _PAGE_END) for page in pages]
-    flat = list(itertools.chain(*pages))
+    stream = _concatenate(pages)
     allowed, declared = zip(*map(_candidates, pages))
-    stream = split_words(pa.array([f"<{block.tag}> {block.text}" for block in flat]))
-    n_blocks = np.array([len(page) for page in pages])
-    page_of_block, block = owners(n_blocks), owners(stream.lengths)
-    page, first_block = page_of_block[block], offsets_of(n_blocks)
-    tokens = stream.codes.copy()
-    tokens[stream.offsets[first_block[1:]] - 1] = -1 - np.arange(len(pages))
-    is_word = np.ones(len(tokens), bool)
-    is_word[stream.offsets[:-1]] = False
+    candidate = np.concatenate(allowed)[stream.block] & stream.is_word
+    removed = _template_words(stream, candidate, np.array(declared), template)
+
+    kept_by_block = iter(np.split(candidate & ~removed, runs(stream.block)[0][1:]))
+    texts = (
+        _join_runs(page, [next(kept_by_block)[1:] for _ in page], is_declared)
+        for page, is_declared in zip(pages, declared)
+    )
+    return list(zip(texts, np.bincount(stream.page, removed).astype(int).tolist()))
+
+
+def _concatenate(pages: list[tuple[Block, ...]]) -> _Stream:
+    words = split_words(pa.array([f"<{b.tag}> {b.text}" for b in itertools.chain(*pages)]))
+    n_blocks, block = np.array([len(page) for page in pages]), owners(words.lengths)
+    tokens, is_word = words.codes.copy(), np.ones(len(block), bool)
+    tokens[words.offsets[n_blocks.cumsum()] - 1] = -1 - np.arange(len(pages))
+    is_word[words.offsets[:-1]] = False
+    return _Stream(tokens, is_word, block, owners(n_blocks)[block])
 
+
+def _template_words(
+    stream: _Stream, candidate: np.ndarray, declared: np.ndarray, template: Template
+) -> np.ndarray:
+    """Which tokens go, given those that may be main text and the pages that declare theirs."""
+    tokens, is_word, block, page = stream
     sharing = pages_sharing(tokens, page, template.min_tokens)
+    least_share = np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
 
     def repeated(min_pages: int, min_share: float) -> np.ndarray:
-        often = sharing >= max(min_pages, min_share * len(pages))
+        often = sharing >= max(min_pages, min_share * len(declared))
         words = covered(often, template.min_tokens) & is_word
-        whole = np.bincount(block, words) >= WHOLE_BLOCK_SHARE * (stream.lengths - 1)
+        whole = np.bincount(block, words) >= WHOLE_BLOCK_SHARE * np.bincount(block, is_word)
         # A repeat that only reaches a few words into a block has met them by chance.
         _, lengths = runs(words)
         return is_word & (whole[block] | words & np.repeat(lengths >= template.min_tokens, lengths))
 
-    declared, candidate = np.array(declared), np.concatenate(allowed)[block] & is_word
-    least_share = np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
-    needed = least_share * np.bincount(page, candidate)
-
     def leaves_enough(removed: np.ndarray) -> np.ndarray:
-        return np.bincount(page, candidate & ~removed) >= needed
+        return np.bincount(page, candidate & ~removed) >= least_share * np.bincount(page, candidate)
 
     common = repeated(template.min_pages, template.min_share)
     everywhere = repeated(template.article_pages, template.article_share)
     use_common = ~candidate | (leaves_enough(common) & ~declared)[page]
-    removed = np.where(use_common, common, everywhere & leaves_enough(everywhere)[page])
-
-    kept = candidate & ~removed
-    n_kept, texts = np.bincount(block, kept), [[] for _ in pages]
-    for number in np.flatnonzero(~declared):
-        own = n_kept[first_block[number] : first_block[number + 1]]
-        stretch = main_stretch(pages[number], own.tolist())
-        own[: stretch.start] = own[stretch.stop :] = 0
-    for number in np.flatnonzero(n_kept).tolist():
-        start, end, text = *stream.offsets[number : number + 2], flat[number].text
-        if n_kept[number] < end - start - 1:
-            text = " ".join(itertools.compress(text.split(" "), kept[start + 1 : end]))
-        texts[page_of_block[number]].append(text)
-    return list(zip(map("\n\n".join, texts), np.bincount(page, removed).astype(int).tolist()))
+    return np.where(use_common, common, everywhere & leaves_enough(everywhere)[page])
+
+
+def _join_runs(page: tuple[Block, ...], kept: list[np.ndarray], declared: bool) -> str:
+    """A page's text, given which words of each block are kept."""
+    n_kept = list(map(np.count_nonzero, kept))
+    stretch = range(len(page)) if declared else main_stretch(page, n_kept)
+    return "\n\n".join(
+        " ".join(itertools.compress(page[k].text.split(" "), kept[k].tolist()))
+        for k in stretch
+        if n_kept[k]
+    )
