@@ -76,6 +76,8 @@ def text_stretches(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
 def by_text_size(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The batches, cut by ``text_stretches`` of their ``text`` column."""
     for batch in batches:
+        # Workers are reused, and Arrow would keep what earlier batches and tasks have freed.
+        pa.default_memory_pool().release_unused()
         for rows in text_stretches(batch["text"], max_bytes):
             yield batch[rows]
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.partitioning import fits_broadcast, spread
 from textmatrix.cluster.scratch import materialize, releasing_shuffles
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """The string column ``name`` as valid UTF-8, with null as the empty string."""
@@ -20,6 +22,22 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return texts if dealt is texts else dealt.sortWithinPartitions("doc_id", "text")
 
 
+def materialize_in_batches(
+    df: DataFrame, max_bytes: int, row_values: int | None = None
+) -> DataFrame:
+    """``materialize``, with Arrow batches of about ``max_bytes`` on their way to Python.
+
+    By default a batch has 10,000 rows, which for whole documents is tens of megabytes on each side.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(ARROW_BATCH_SETTING)
+    conf.set(ARROW_BATCH_SETTING, max_bytes)
+    try:
+        return materialize(df, row_values)
+    finally:
+        conf.set(ARROW_BATCH_SETTING, before)
+
+
 def held_out(folds: int) -> Column:
     """Whether a document is in the one of ``folds`` that no model learns from; false for null."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import GOLDEN, by_text_size, mix, offsets_of, ranges, stretches
-from textmatrix.llm.corpus import id_and_text, whole_text, without
+from textmatrix.llm.corpus import id_and_text, materialize_in_batches, whole_text, without
 from textmatrix.llm.words import Words, split_words
 from textmatrix.operators.joins import attach
 
@@ -104,7 +104,7 @@ def overlaps(
     texts, found = id_and_text(docs), []
     for items in _blocks(benchmark, block_bytes):
         search = functools.partial(_search, index=_build_index(items, seeds), seeds=seeds)
-        found.append(materialize(texts.mapInArrow(search, _OVERLAPS)))
+        found.append(materialize_in_batches(texts.mapInArrow(search, _OVERLAPS), BATCH_BYTES))
     return functools.reduce(DataFrame.union, found)
 
 
@@ -200,7 +200,7 @@ def _search(
     leading = np.uint64(64 - FILTER_BITS)
     occupied = np.zeros(1 << FILTER_BITS, bool)
     occupied[index.hashes >> leading] = True
-    for batch in by_text_size(batches, BATCH_BYTES):
+    for batch in by_text_size(batches, 2 * BATCH_BYTES):
         words = _plain_words(batch["text"])
         stream = _stream(words, index.vocabulary, _NOT_IN_BENCHMARK, seeds.window)
         matches = []

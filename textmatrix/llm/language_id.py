@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from textmatrix.llm.arrays import (
     GOLDEN,
+    by_text_size,
     list_array,
     offsets_of,
     owners,
     ranges,
     runs,
     struct_array,
-    text_stretches,
 )
 from textmatrix.llm.chain_crf import Adagrad, forward_backward, potentials
 from textmatrix.llm.corpus import id_and_text, whole_text
@@ -38,7 +38,7 @@ FEATURE_BITS = 17
 LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 LEXICON_WORDS = 500
 # Bytes of text times languages that a task labels at a time.
-BATCH_CELLS = 20 << 20
+BATCH_CELLS = 10 << 20
 
 EPOCHS, LEARNING_RATE = 4, 0.1
 # A training sequence joins this many passages, and a gradient step takes this many sequences.
@@ -152,8 +152,8 @@ def prediction(model: LanguageModel) -> Column:
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
-        parts = text_stretches(texts, max_bytes)
-        return pa.concat_arrays([_predict(model, texts[rows]) for rows in parts])
+        parts = by_text_size([pa.record_batch({"text": texts})], max_bytes)
+        return pa.concat_arrays([_predict(model, part["text"]) for part in parts])
 
     return predict(whole_text())
 

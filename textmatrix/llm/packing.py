@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import stored_bytes
-from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import by_text_size
-from textmatrix.llm.corpus import id_and_text
+from textmatrix.llm.corpus import id_and_text, materialize_in_batches
 from textmatrix.llm.tokenizing import Encoder
 
 ID_BYTES = 4
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 5 << 20
 # Stored bytes for each task. Long tasks reuse their encoded words and leave fewer windows open.
 TASK_BYTES = 128 << 20
 # The leftover windows that one task merges.
@@ -78,9 +77,8 @@ def pack(
 
     texts = id_and_text(docs)
     tasks = max(context.defaultParallelism, math.ceil(stored_bytes(docs) / TASK_BYTES))
-    placed = materialize(
-        texts.coalesce(min(tasks, 2**31 - 1)).mapInArrow(pack_partition, _PLACED), capacity
-    )
+    placed = texts.coalesce(min(tasks, 2**31 - 1)).mapInArrow(pack_partition, _PLACED)
+    placed = materialize_in_batches(placed, BATCH_BYTES, row_values=capacity)
     leftovers = placed.where("leftover")
     mergers = max(1, math.ceil(leftovers.where("offset = 0").count() / MERGED_WINDOWS))
     merged = (
@@ -136,7 +134,7 @@ def _cut(
     batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int
 ) -> Iterator[Piece]:
     ending = end_id.to_bytes(ID_BYTES, "little")
-    for batch in by_text_size(batches, BATCH_BYTES):
+    for batch in by_text_size(batches, 2 * BATCH_BYTES):
         ids, offsets = encoder.encode(batch["text"])
         for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), itertools.pairwise(offsets)):
             document = ids[first:last].astype("<u4", copy=False).tobytes() + ending

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import owners, ranges, runs, stretches, whole_groups
-from textmatrix.llm.corpus import id_and_text, without
+from textmatrix.llm.corpus import id_and_text, materialize_in_batches, without
 from textmatrix.llm.union_find import components, spanning_links
 from textmatrix.operators.joins import attach
 
 HASH_SEED = 42
+BATCH_BYTES = 4 << 20
 # With more differing bits, a close pair need not share any byte besides those of its shard.
 MAX_DISTANCE = 3
 # A task unpacks this many shingle hashes, and tallies this many co-occurrences, at a time.
@@ -76,7 +77,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     search, so copies and repeated rows cost nothing there. A row with a null id joins a component
     only through an equal fingerprint, and otherwise has none. An empty table gives no rows.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    prints = materialize_in_batches(fingerprints(docs, shingle_words), BATCH_BYTES)
     distinct = materialize(
         prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("node"))
     )

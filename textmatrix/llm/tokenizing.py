@@ -14,6 +14,7 @@ MAX_CACHE_BYTES = 64 << 20
 # The tokenizer takes new words in calls of this many bytes.
 CALL_BYTES = 8 << 10
 _IDS = pa.list_(pa.uint32())
+_CACHED = pa.schema({"word": pa.string(), "ids": _IDS})
 _PROBE = "It's  a\ttest,\n\n12 - b\x0bc\x0cd\r\né ."
 
 
@@ -28,7 +29,7 @@ class Encoder:
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._cache: list[pa.RecordBatch] = []
         added = self._tokenizer.get_added_tokens_decoder().values()
         word_by_word = itertools.chain(*map(self._encode_text, _PROBE.split()))
         self._by_word = self._encode_text(_PROBE) == list(word_by_word) and all(
@@ -49,18 +50,18 @@ class Encoder:
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
         """The ids of each word. A full cache stays as it is; frequent words have come by then."""
-        # The hash table is built over the batch's words, which are far fewer than the cache's.
-        in_batch = pc.index_in(self._words, distinct)
-        place = np.full(len(distinct), -1)
-        place[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
-        unknown = np.flatnonzero(place < 0)
-        place[unknown] = len(self._words) + np.arange(len(unknown))
+        # The cache is never copied, and the hash table is built over the batch's far fewer words.
+        cache = pa.Table.from_batches(self._cache, _CACHED)
+        in_batch = pc.index_in(cache["word"], distinct)
+        known = in_batch.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), known)
         new = distinct.take(unknown)
-        encoded = (self._encode_words(new[rows]) for rows in text_stretches(new, CALL_BYTES))
-        ids = pa.concat_arrays([self._ids, *encoded])
-        if self._words.nbytes + new.nbytes + ids.nbytes <= MAX_CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(place)
+        parts = [self._encode_words(new[rows]) for rows in text_stretches(new, CALL_BYTES)]
+        encoded = pa.chunked_array(parts, _IDS).combine_chunks()
+        if len(new) and cache.nbytes + new.nbytes + encoded.nbytes <= MAX_CACHE_BYTES:
+            self._cache.append(pa.record_batch([new, encoded], schema=_CACHED))
+        ids = pa.concat_arrays([*cache["ids"].filter(in_batch.is_valid()).chunks, encoded])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         encoding = self._tokenizer.encode(
