@@ -26,8 +26,6 @@ LABELS = ("other", "name", "secret", "account")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
 BATCH_BYTES = 1 << 20
 STARTER_EXAMPLES, STEP_EXAMPLES, MIN_STEPS = 2000, 20, 200
-# Messages are passed in every document where some token has at least these log-odds by itself.
-MIN_LOG_ODDS = -3.0
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
@@ -117,16 +115,12 @@ def _find(model: SkipChain, texts: pa.Array) -> list[list[Span]]:
     scores = model.scores(pii_features.features(tokens))
     for _, inside in _tokens_in(tokens, spans):
         scores[1:, inside] = -np.inf
-
-    chain = model.couplings[0]
-    between_others = (chain[0] + chain[:, 0] - 2 * chain[0, 0])[1:, None]
-    suspect = (scores[1:] + between_others).max(axis=0) - scores[0] >= MIN_LOG_ODDS
-    wanted = np.flatnonzero(np.isin(tokens.doc, tokens.doc[suspect]))
-    tokens = Tokens(*(values[wanted] for values in tokens))
-    marginals, _ = model.beliefs(scores.take(wanted, axis=1), pii_features.edges(tokens))
+    marginals, _ = model.beliefs(scores, pii_features.edges(tokens))
 
     labels = marginals.argmax(axis=0)
-    starts, lengths = runs(labels, np.cumsum(tokens.gap != SPACE_GAP))
+    # Punctuation ends a mention, and the same word twice in a row is two of them.
+    begins = (tokens.gap != SPACE_GAP) | (tokens.word == np.roll(tokens.word, 1))
+    starts, lengths = runs(labels, np.cumsum(begins))
     for first, length in zip(starts[labels[starts] > 0], lengths[labels[starts] > 0]):
         start, end = int(tokens.start[first]), int(tokens.end[first + length - 1])
         spans[tokens.doc[first]].append((LABELS[labels[first]], start, end))

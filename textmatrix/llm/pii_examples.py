@@ -2,6 +2,7 @@
 
 A text is filler in which a name, secret or account is introduced by a cue and comes up again
 without one. Around it are harmless look-alikes: places, checksums, and cue words in everyday use.
+Those come up again too, so that repetition alone teaches nothing.
 """
 
 import random
@@ -54,6 +55,8 @@ _REPEATS = {
     "secret": ("[secret:{secret}]", '"[secret:{secret}]"'),
     "account": ("[account:{account}]",),
 }
+_HARMLESS_REPEATS = ("{first}", "{word} {everyday}", "{word} {everyday}")
+_N_REPEATS = (0, 0, 1, 2, 4)
 _LOOK_ALIKES = (
     *("{first}", "{first} {last}", "{last} {last} {last}", "{shouted}", "{word}: {first}") * 2,
     *("{secret}", '{word} = "{secret}"', "{word}: {account}", "{account}", "{word} {count}.0"),
@@ -73,24 +76,28 @@ def starter_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     rng = random.Random(seed)
     for _ in range(n):
         phrases = [_word(rng) for _ in range(40)]
-        phrases += [phrase.format(**_values(rng)) for phrase in rng.sample(_LOOK_ALIKES, 6)]
+        for phrase in rng.sample(_LOOK_ALIKES, 6):
+            phrases += _mentions(phrase, _HARMLESS_REPEATS if "<" in phrase else ("{word}",), rng)
         for kind in rng.choices(("name", "name", "secret", "account"), k=2):
-            mentions = [rng.choice(_INTRODUCTIONS[kind])]
-            mentions += rng.choices(_REPEATS[kind], k=rng.choice((0, 0, 1, 2, 4)))
-            values = _values(rng)
-            phrases += [mention.format(**values) for mention in mentions]
+            phrases += _mentions(rng.choice(_INTRODUCTIONS[kind]), _REPEATS[kind], rng)
         rng.shuffle(phrases)
         is_junk = rng.random() < 0.15
         text, spans = _annotated(_joined(phrases, _JUNK_GAPS if is_junk else _GAPS, rng))
         yield text.upper() if rng.random() < (0.5 if is_junk else 0.03) else text, spans
 
 
+def _mentions(first: str, repeats: tuple[str, ...], rng: random.Random) -> list[str]:
+    """The phrase ``first`` and a few of ``repeats``, all filled in with the same values."""
+    values, phrases = _values(rng), [first, *rng.choices(repeats, k=rng.choice(_N_REPEATS))]
+    return [phrase.format(**values) for phrase in phrases]
+
+
 def _word(rng: random.Random, shortest: int = 1) -> str:
     return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(shortest, 10)))
 
 
 def _values(rng: random.Random) -> dict[str, str]:
-    last, given = _word(rng, 3).title(), rng.choice(CUE_WORDS["given"]).title()
+    first, last = _word(rng, 3).title(), _word(rng, 3).title()
     alphabet = rng.choice((string.hexdigits.lower(), string.ascii_letters + string.digits))
     code = "".join(rng.choices(alphabet, k=rng.choice((5, 10, 30, 38))))
     digits = str(rng.randrange(10**6, 10**10))
@@ -99,8 +106,9 @@ def _values(rng: random.Random) -> dict[str, str]:
         "word": _word(rng),
         "short": _word(rng)[:3].title(),
         "count": str(rng.randrange(3000)),
-        "given": given,
-        "first": _word(rng, 3).title(),
+        "given": rng.choice(CUE_WORDS["given"]).title(),
+        "first": first,
+        "everyday": first.lower(),
         "last": last,
         "shouted": last.upper(),
         "homonym": last.lower(),

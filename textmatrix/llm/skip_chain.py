@@ -2,6 +2,9 @@
 
 Besides the chain between neighbours, edges join distant occurrences of a token. The graph then has
 loops, so beliefs are found by passing messages along all edges until they settle.
+
+Repeats of a token are not independent witnesses. So a token with several edges of one kind hears
+the mean of their messages, not the sum, and no word gets a label merely by being frequent.
 """
 
 from collections.abc import Iterable, Sequence
@@ -37,6 +40,7 @@ class SkipChain:
         tables = [potentials(coupling, None) for coupling in self.couplings]
         # messages[kind][end] holds the logarithms of what arrives at that end of each edge.
         messages = [np.zeros((2, len(scores), len(a)), np.float32) for a, _ in edges]
+        shares = [[np.float32(1 / np.bincount(end)[end]) for end in ends] for ends in edges]
         totals = scores.copy()
 
         def without_edge(kind: int, end: int) -> np.ndarray:
@@ -47,7 +51,7 @@ class SkipChain:
             for kind, table in enumerate(tables):
                 for end, passing in enumerate((table, table.T)):
                     arriving = np.log(passing @ without_edge(kind, 1 - end))
-                    change = arriving - arriving[0] - messages[kind][end]
+                    change = shares[kind][end] * (arriving - arriving[0]) - messages[kind][end]
                     change *= 1 if sweep < DAMPED_FROM else 0.5
                     messages[kind][end] += change
                     for total, moved in zip(totals, change):
