@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from textmatrix.jobs.multiplication import single_pair
+from textmatrix.operators.matrix.kernels import STANDARD, Arithmetic
+from textmatrix.operators.matrix.products import multiply_dense
 from textmatrix.operators.matrix.sparse import top_cells
 from textmatrix.operators.text import counts, lines
 from textmatrix.plans import estimates, inputs, matrices, text
@@ -52,6 +55,19 @@ def test_a_matrix_line_is_parsed_once(spark, awkward_dir):
     assert plan(inputs.cells_and_pairs(spark, awkward_dir)[0]).count("RLIKE") == 1
 
 
+@pytest.mark.parametrize(
+    ("n", "arithmetic", "n_shuffles"),
+    [(2048, STANDARD, 1), (2049, STANDARD, 2), (2049, Arithmetic(single_precision=True), 1)],
+)
+def test_tiles_are_shuffled_again_only_to_add_up_their_lanes(spark, n, arithmetic, n_shuffles):
+    pair = single_pair(spark, 200, n, 1)
+    ends = "(0, 0L, 0L, 2D), (1, 0L, 0L, 3D), (0, 0L, n - 1, 4D), (1, n - 1, 0L, 5D)"
+    cells = pair.selectExpr("*", f"inline(array({ends})) AS (tag, i, j, v)")
+    product = multiply_dense(cells, pair, arithmetic)
+    assert shuffles(product).count("shufflepartitionidpassthrough") == n_shuffles
+    assert {row.i: row.v for row in product.collect()} == dict.fromkeys(range(200), 0) | {0: 26}
+
+
 def test_top_k_is_cut_before_the_shuffle(spark, awkward_dir):
     top = top_cells(read_table(spark, awkward_dir, "tall_cells"))
     assert re.search(r"WindowGroupLimit .* Partial", plan(top))

@@ -43,8 +43,8 @@ def compute_missing_tiles(
     shapes = tiles.with_grid_tiles(pairs)
     wanted = tiles.list_tiles(shapes)
     missing = materialize(wanted.join(store.read(TILES).select(*TILE_KEY), TILE_KEY, "anti"))
-    n_missing, work, tile_cells, longest_side = missing.selectExpr(
-        "count(*)", "sum(double(h) * w * n)", "max(h * w)", "max(greatest(h, w))"
+    n_missing, work, tile_cells, longest_side, longest_n = missing.selectExpr(
+        "count(*)", "sum(double(h) * w * n)", "max(h * w)", "max(greatest(h, w))", "max(n)"
     ).first()
     if not n_missing:
         return
@@ -59,7 +59,7 @@ def compute_missing_tiles(
         paired = tiles.pair_bands(blocks)
         if commits > 1 or store.version():
             paired = paired.join(parts.select(*TILE_KEY), TILE_KEY, "semi")
-        finished = tiles.multiply_tiles(paired, wanted=parts)
+        finished = tiles.multiply_tiles(paired, longest_n, wanted=parts)
         if longest_side > products.MAX_TILE_SIDE:
             placed = finished.join(parts.select(*TILE_KEY, "whole", "top", "left"), TILE_KEY)
             finished = placed.groupBy("whole").applyInArrow(_join_parts, TILES.schema)

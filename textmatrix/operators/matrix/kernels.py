@@ -18,6 +18,7 @@ from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
 SLAB = 256
+NO_SLAB = -1
 PACK_ROWS = 200_000
 # A pair, its shape, and the height and width of its tiles.
 GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
@@ -86,6 +87,17 @@ def add_partial_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.R
     )
 
 
+def multiply_blocks_to_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
+    """One finished tile from all its blocks, sorted by slab. A ``NO_SLAB`` row only names it."""
+
+    def finished(tile: dict, rows: Iterable[dict]) -> dict:
+        blocks = (row for row in rows if row["slab"] != NO_SLAB)
+        return _finished_tile(tile, [_partial_tile(tile, blocks, arithmetic)], arithmetic)
+
+    tiles = groupby(iter_rows(batches), itemgetter(*TILE))
+    return to_batches(finished(dict(zip(TILE, key)), rows) for key, rows in tiles)
+
+
 def add_sorted_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add the float32 terms ``(pair_id, i, j, v)`` of each cell in the order they arrive."""
     unfinished = []

@@ -161,10 +161,12 @@ def _by_tiles(
     shapes = stored(_with_work_tiles(pairs, arithmetic, use_grid))
     bands = tiles.assign_bands(_with_work_tiles(cells, arithmetic, use_grid))
     blocks = tiles.pack_bands(bands, shapes, arithmetic)
-    if not shapes.where(f"greatest(m / h, p / w) > {MAX_COPIES_OF_PARTS}").isEmpty():
+    largest = shapes.selectExpr("max(greatest(m / h, p / w)) AS copies", "max(n) AS n")
+    copies, longest_n = largest.fillna(0).first()
+    if copies > MAX_COPIES_OF_PARTS:
         blocks = tiles.gather_blocks(blocks, arithmetic)
     wanted = tiles.list_tiles(shapes) if in_full else None
-    finished = tiles.multiply_tiles(tiles.pair_bands(blocks), arithmetic, wanted)
+    finished = tiles.multiply_tiles(tiles.pair_bands(blocks), longest_n, arithmetic, wanted)
     product = tiles.flatten_tiles(finished, keep)
     return product.withColumn("v", F.expr("float(v)")) if arithmetic.single_precision else product
 

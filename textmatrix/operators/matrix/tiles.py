@@ -32,6 +32,7 @@ MAX_LANES = 1024
 TILE_KEY = ["pair_id", "tile_row", "tile_col"]
 BAND_CELL = [*GEOMETRY, "tag", "band", "local_idx", "t"]
 _BLOCK_SCHEMA = "tag int, band long, slab long, places binary, values binary"
+_TILE_SCHEMA = "height long, width long, cells array<double>, reached array<boolean>"
 
 
 def with_grid_tiles(df: DataFrame) -> DataFrame:
@@ -107,27 +108,21 @@ def pair_bands(bands: DataFrame) -> DataFrame:
 
 
 def multiply_tiles(
-    blocks: DataFrame, arithmetic: Arithmetic = STANDARD, wanted: DataFrame | None = None
+    blocks: DataFrame,
+    longest_n: int,
+    arithmetic: Arithmetic = STANDARD,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """``(*geometry, tile_row, tile_col, height, width, cells)`` from paired blocks.
 
     ``cells`` lists a tile row by row, clipped at the edges of the product. Tiles listed in
     ``wanted`` appear even if no block reaches them. Without ``wanted``, a further array
-    ``reached`` tells which cells have a term.
+    ``reached`` tells which cells have a term. ``longest_n``, the largest inner dimension of the
+    pairs, only chooses the plan: if every tile has one lane, its sums need no second shuffle.
     """
     # A rounded sum depends on its order, so single precision keeps each tile in one lane.
-    lanes = 1 if arithmetic.single_precision else MAX_LANES
-    in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {lanes}"))
-    partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
-        _task(kernels.multiply_blocks, arithmetic),
-        f"{_longs(TILE)}, covered long, sums binary, reached binary",
-    )
-    if wanted is not None:
-        partials = partials.union(wanted.selectExpr(*TILE, "0L", "NULL", "NULL"))
-    tiles = _deal_out(partials).mapInArrow(
-        _task(kernels.add_partial_tiles, arithmetic),
-        f"{_longs(TILE)}, height long, width long, cells array<double>, reached array<boolean>",
-    )
+    one_lane = arithmetic.single_precision or longest_n <= SLAB * SLABS_PER_TURN
+    tiles = (_multiply_in_one_lane if one_lane else _multiply_in_lanes)(blocks, arithmetic, wanted)
     return tiles if wanted is None else tiles.drop("reached")
 
 
@@ -177,6 +172,30 @@ def tile_loads(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     return sum_by_key(loads.toDF(*TILE_KEY, *measures), TILE_KEY, *measures)
 
 
+def _multiply_in_one_lane(
+    blocks: DataFrame, arithmetic: Arithmetic, wanted: DataFrame | None
+) -> DataFrame:
+    rows = blocks.select(*TILE, "tag", "slab", "places", "values")
+    if wanted is not None:
+        rows = rows.union(wanted.selectExpr(*TILE, "0", f"{kernels.NO_SLAB}L", "NULL", "NULL"))
+    task = _task(kernels.multiply_blocks_to_tiles, arithmetic)
+    return _deal_out(rows, order=["slab"]).mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
+
+
+def _multiply_in_lanes(
+    blocks: DataFrame, arithmetic: Arithmetic, wanted: DataFrame | None
+) -> DataFrame:
+    in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {MAX_LANES}"))
+    partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
+        _task(kernels.multiply_blocks, arithmetic),
+        f"{_longs(TILE)}, covered long, sums binary, reached binary",
+    )
+    if wanted is not None:
+        partials = partials.union(wanted.selectExpr(*TILE, "0L", "NULL", "NULL"))
+    task = _task(kernels.add_partial_tiles, arithmetic)
+    return _deal_out(partials).mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
+
+
 def _task(kernel: Callable, arithmetic: Arithmetic) -> Callable:
     """A kernel with its arithmetic, under the name that query plans will show."""
     task = partial(kernel, arithmetic=arithmetic)
