@@ -1,12 +1,13 @@
 import math
 import random
 import re
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tests.llm.samples import ODD_DOCUMENTS, table, words
+from tests.llm.samples import ODD_DOCUMENTS, table, tuples, words
 from textmatrix.llm import hash_arrays, language_model
 from textmatrix.llm.arrays import mix
 
@@ -100,6 +101,26 @@ def test_training_without_words(spark, training):
     assert language_model.score(table(spark, []), model).count() == 0
 
 
+def test_a_stored_model_scores_alike_from_a_copy_and_from_a_folder_not_mounted(spark, tmp_path):
+    docs = table(spark, list(enumerate(zipf_texts(40, 1))))
+    trained = language_model.train(docs, order=2, folder=str(tmp_path / "a model"))
+    expected = tuples(language_model.score(docs, trained))
+    shutil.copytree(tmp_path / "a model", tmp_path / "copy")
+    # Only Hadoop can resolve this mount table, so the workers must be sent the files.
+    link = "fs.viewfs.mounttable.models.link./stored"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    for folder in (str(tmp_path / "copy"), "viewfs://models/stored/copy"):
+        assert tuples(language_model.score(docs, language_model.load(spark, folder))) == expected
+
+
+def test_a_taken_folder_is_refused_and_an_unfinished_one_is_not_loaded(spark, tmp_path):
+    (folder := tmp_path / "a model").mkdir()
+    with pytest.raises(FileExistsError):
+        language_model.train(table(spark, []), folder=str(folder))
+    with pytest.raises(FileNotFoundError):
+        language_model.load(spark, str(folder))
+
+
 @pytest.mark.parametrize("n", [1, 2, 17, 5000])
 def test_hash_arrays_round_trip(tmp_path, n):
     folder, hashes = (tmp_path / "a model").as_uri(), np.sort(mix(np.arange(n)))

@@ -6,20 +6,21 @@ worker maps those files into memory, where all workers of a machine share the pa
 Words are runs without ASCII white space, with A-Z in lower case. Each text ends in one end token.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.filesystem import require_absent
+from textmatrix.cluster.filesystem import create_file, exists, read_file, require_absent
 from textmatrix.cluster.scratch import Passes, releasing_shuffles, scratch_path
 from textmatrix.llm.arrays import by_text_size, mix, offsets_of, ranges
 from textmatrix.llm.corpus import id_and_text
-from textmatrix.llm.hash_arrays import make_mappable
+from textmatrix.llm.hash_arrays import HashArrays, make_mappable
 from textmatrix.llm.ngram_counts import (
     COUNT,
     END,
@@ -40,6 +41,8 @@ BATCH_BYTES = 2 << 20
 BASE_SMOOTHING = 0.1
 # For an order with too few n-grams to estimate its own discounts.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# Describes the tables. It is written last, so a folder that has it holds a whole model.
+MANIFEST = "model.json"
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -72,7 +75,7 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramMo
     if order < 1:
         raise ValueError(f"order must be positive, not {order}")
     spark = docs.sparkSession
-    folder = as_uri(spark, folder or scratch_path(spark, "ngrams"))
+    folder = folder or scratch_path(spark, "ngrams")
     require_absent(spark, folder)
     texts = id_and_text(docs).select("text")
     n_texts, n_bytes = docs.selectExpr("count(*)", "sum(octet_length(text))").first()
@@ -81,13 +84,24 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramMo
 
     orders, corrections, passes = [], None, Passes(spark)
     with releasing_shuffles(spark):
-        vocabulary = count_words(texts, folder, shard_bits)
+        vocabulary = count_words(texts, as_uri(spark, folder), shard_bits)
         for n in range(order, 0, -1):
             with passes.next():
                 counts, corrections = count_ngrams(texts, n, vocabulary, corrections)
             orders.insert(0, counts)
-    make_mappable(spark, folder)
-    return NgramModel(n_texts, vocabulary, tuple(orders))
+    manifest = {"n_texts": n_texts, "tables": [_describe(each) for each in (vocabulary, *orders)]}
+    create_file(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+    return load(spark, folder)
+
+
+def load(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that ``train`` wrote to ``folder``, in any session and wherever it was copied."""
+    if not exists(spark, f"{folder}/{MANIFEST}"):
+        raise FileNotFoundError(f"{folder} is not a complete model")
+    manifest, uri = json.loads(read_file(spark, f"{folder}/{MANIFEST}")), as_uri(spark, folder)
+    vocabulary, *orders = (_described(uri, **table) for table in manifest["tables"])
+    make_mappable(spark, uri)
+    return NgramModel(manifest["n_texts"], vocabulary, tuple(orders))
 
 
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -111,6 +125,17 @@ def discounts(spectrum: tuple[int, ...]) -> np.ndarray:
     return np.array([0, *DEFAULT_DISCOUNTS])
 
 
+def _describe(counts: Counts) -> dict:
+    table = counts.table
+    layout = {"name": table.name, "shard_bits": table.shard_bits, "n_fields": table.n_fields}
+    return {**counts._asdict(), "table": layout, "key_type": np.dtype(table.key_type).name}
+
+
+def _described(folder: str, table: dict, key_type: str, spectrum: list[int], **sizes) -> Counts:
+    arrays = HashArrays(folder, **table, key_type=np.dtype(key_type).type)
+    return Counts(arrays, **sizes, spectrum=tuple(spectrum))
+
+
 def _score(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, BATCH_BYTES):
         tokens = tokenize(batch["text"], model.vocabulary.table)
