@@ -9,10 +9,13 @@ never dropped as a copy of another id, and repeated rows share their fate except
 which keeps one. Ties go to the smallest id, and an empty table gives no rows.
 """
 
+import argparse
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from textmatrix.cluster.scratch import Passes, materialize, releasing_shuffles
-from textmatrix.llm import decontamination, exact_dedup, language_id, queries, simhash
+from textmatrix.llm import cli, decontamination, exact_dedup, language_id, queries, simhash
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with passes.next(), releasing_shuffles(spark):
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean documents and pack them into sequences.")
+    sys.exit(cli.write_result(run, **vars(cli.with_paths(parser).parse_args())))
