@@ -7,8 +7,8 @@ import pytest
 
 from tests import brute_force
 from tests.comparison import rows
-from textmatrix.cluster.scratch import materialize
-from textmatrix.operators.matrix import nearest
+from textmatrix.cluster.scratch import local_table, materialize
+from textmatrix.operators.matrix import best_products
 from textmatrix.operators.text import similarity, sketches
 from textmatrix.operators.text.weights import file_word_counts
 from textmatrix.plans import estimates, inputs, matrices
@@ -122,10 +122,29 @@ def test_similar_files(spark, data_dir):
     check_similar_files(estimates.approx_similar_files(spark, data_dir), data_dir, share=0.75)
 
 
-def test_the_audit_measures_a_search_over_many_stretches(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(nearest, "STRETCH", 32)
+def test_the_audit_measures_a_search_over_many_blocks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(best_products, "BLOCK_ROWS", 32)
     counts = file_word_counts(inputs.corpus(spark, small_dir))
     found = materialize(similarity.similar_files(counts))
-    quality = similarity.search_quality(counts, found, n_files=10_000)
+    assert similarity.search_quality(counts, found, n_files=10_000) == pytest.approx(1)
+    check_similar_files(found, small_dir, share=1 - 1e-9)
+
+    thinned = found.where("file_id % 10 != 0")
+    quality = similarity.search_quality(counts, thinned, n_files=10_000)
     assert 0.75 <= quality < 1
-    check_similar_files(found, small_dir, share=quality - 1e-9)
+    check_similar_files(thinned, small_dir, share=quality - 1e-9)
+
+
+def test_no_neighbour_is_missed_among_thousands_of_files(spark):
+    n_files, n_words = 4000, 1500
+    counts = np.random.default_rng(0).poisson(4 / np.arange(1, n_words + 1), (n_files, n_words))
+    file, word = np.nonzero(counts)
+    cells = {"file_id": file, "word": word.astype(str), "cnt": counts[file, word]}
+    table = local_table(spark, "file_id long, word string, cnt long", cells)
+    found = similarity.similar_files(table).toPandas().sort_values(["file_id", "cosine"])
+
+    weights = counts * (1 + np.log((1 + n_files) / (1 + np.count_nonzero(counts, axis=0))))
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+    cosines = weights @ weights.T - np.eye(n_files)
+    np.testing.assert_allclose(found.cosine, cosines[found.file_id, found.other_id])
+    np.testing.assert_allclose(found.cosine, np.sort(cosines)[:, -5:].ravel())
