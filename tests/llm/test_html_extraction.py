@@ -56,6 +56,25 @@ def test_repetition_alone_reveals_the_template(spark, shard_bytes):
     assert found == in_order([*expected, (999, prose(12, -1))])
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 30, 20_000, 1])
+def test_a_minority_template_is_counted_over_the_whole_host(spark, shard_bytes):
+    # Of 300 distinct pages, 30 just reach the threshold and 29 just miss it.
+    notice, rare = prose(12, -1), prose(12, -2)
+    own = {k: prose(40, 100 + k) for k in range(299)}
+    extra = dict.fromkeys(range(30), notice) | dict.fromkeys(range(30, 59), rare)
+    pages = {k: f"<p>{text}<p>{extra.get(k, '')}" for k, text in own.items()} | {299: ""}
+    expected = own | {k: f"{own[k]}\n\n{rare}" for k in range(30, 59)} | {299: ""}
+    for k in range(300, 360):
+        pages[k], expected[k] = f"<!-- copy {k} -->{pages[30]}", expected[30]
+    rows = [(k, f"http://a.example/{k}", html) for k, html in pages.items()]
+    assert texts(spark, rows, shard_bytes=shard_bytes) == in_order(expected.items())
+
+
+def test_large_hosts_of_empty_or_repeated_rows(spark):
+    rows = [(1, "http://a.example/", None), (2, "http://b.example/", f"<p>{prose(20, 1)}")] * 64
+    assert texts(spark, rows, shard_bytes=1) == in_order([(1, ""), (2, prose(20, 1))] * 64)
+
+
 def test_unmarked_comments_lie_outside_the_main_container(spark):
     parts = [prose(40, 1), prose(40, 2), "an item"]
     html = (

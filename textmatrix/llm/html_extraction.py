@@ -5,26 +5,31 @@ long substring that recurs on different pages. What those cover is the host's te
 removed; the unique runs stay. Markup adds what repetition cannot show: comments and adverts that
 differ on every page, and the template of a host with too few pages.
 
-A large host is dealt at random into shards with a suffix array each. Thresholds are shares of a
-shard's pages, so a template shows in every shard as it would in the whole host.
+A large host is dealt into shards with a suffix array each. Their counts are added up over the host
+and meet one threshold, so the texts do not depend on the number of shards.
 """
 
 import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.partitioning import shuffle_width
+from textmatrix.cluster.partitioning import shuffle_width, spread
+from textmatrix.cluster.scratch import materialize
+from textmatrix.functions.arrow import iter_rows, to_batches
 from textmatrix.llm import urls
 from textmatrix.llm.arrays import owners, runs
 from textmatrix.llm.corpus import whole_text
+from textmatrix.llm.host_repeats import frequent_substrings, locate, substring_hashes
 from textmatrix.llm.html_blocks import UNMARKED, Block, blocks, main_stretch
 from textmatrix.llm.suffix_array import covered, pages_sharing
-from textmatrix.llm.words import split_words
+from textmatrix.llm.words import Words, split_words
 from textmatrix.operators.joins import attach
 
 SHARD_BYTES = 2 << 20
@@ -61,6 +66,7 @@ class _Stream(NamedTuple):
     is_word: np.ndarray
     block: np.ndarray
     page: np.ndarray
+    words: Words
 
 
 def main_text(
@@ -83,7 +89,21 @@ def main_text(
     by_size = f"ceil(sum(octet_length(html)) / {shard_bytes})"
     by_count = f"count(*) div {MIN_SHARD_PAGES}"
     large = pages.groupBy("host").agg(F.expr(f"least({by_size}, {by_count}) AS shards"))
-    dealt = attach(pages, large.where("shards > 1"), ["host"], "left").selectExpr(
+    large = materialize(large.where("shards > 1 AND host != ''"))
+    outlines = attach(spread(pages, "page_id", "url"), large, ["host"]).mapInArrow(
+        lambda batches: to_batches(_outlines(batches)),
+        "host string, shards long, content long, text string",
+    )
+    least_share = min(template.min_share, template.article_share)
+    frequent = frequent_substrings(outlines, template.min_tokens, least_share)
+    totals = attach(frequent, large, ["host"]).selectExpr(
+        "host AS site",
+        "explode(sequence(0, shards - 1)) AS part",
+        "n_pages",
+        "substrings",
+        "counts",
+    )
+    dealt = attach(pages, large, ["host"], "left").selectExpr(
         "page_id",
         "url",
         "html",
@@ -92,21 +112,52 @@ def main_text(
         " AS shard",
     )
 
-    def extract(shard: pa.Table) -> pa.Table:
-        parsed = [tuple(blocks(html.as_py())) for html in shard["html"]]
+    def extract(shard: pa.Table, total: pa.Table) -> pa.Table:
+        if not shard:
+            return pa.table({})
+        host = next(iter_rows(total.to_batches())) if total else None
+        parsed = [_parse(html.as_py()) for html in shard["html"]]
         distinct = list(dict.fromkeys(parsed))
-        results = dict(zip(distinct, _remove_template(distinct, template)))
+        results = dict(zip(distinct, _remove_template(distinct, host, template)))
         texts, n_words = zip(*(results[page] for page in parsed))
         found = {"text": pa.array(texts), "n_template_words": pa.array(n_words)}
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
 
+    width = shuffle_width(pages.sparkSession)
     return (
-        dealt.repartition(shuffle_width(pages.sparkSession), "host", "shard")
+        dealt.repartition(width, "host", "shard")
         .groupBy("host", "shard")
+        .cogroup(totals.repartition(width, "site", "part").groupBy("site", "part"))
         .applyInArrow(extract, "page_id long, url string, text string, n_template_words long")
     )
 
 
+def _parse(html: str) -> tuple[Block, ...]:
+    """A page's blocks, with containers numbered so that copies are equal in every process."""
+    numbers = {}
+    return tuple(
+        block._replace(container=numbers.setdefault(block.container, len(numbers)))
+        for block in blocks(html)
+    )
+
+
+def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The tokens of each page, with a hash of its blocks. Copies within a batch are left out."""
+    for batch in batches:
+        seen = set()
+        for row in iter_rows([batch.select(["host", "shards", "html"])]):
+            page = _parse(row.pop("html"))
+            text, markup = " ".join(map(_tagged, page)), [(len(b.text), *b[1:]) for b in page]
+            content = xxhash.xxh3_64_intdigest(f"{markup}{text}".encode()) - (1 << 63)
+            if (row["host"], content) not in seen:
+                seen.add((row["host"], content))
+                yield row | {"content": content, "text": text}
+
+
+def _tagged(block: Block) -> str:
+    return f"<{block.tag}> {block.text}"
+
+
 def _candidates(page: tuple[Block, ...]) -> tuple[list[bool], bool]:
     """Which blocks the markup allows to be main text, and whether it declares them to be."""
     best = max((block.rank for block in page if not block.in_frame), default=UNMARKED)
@@ -115,13 +166,18 @@ def _candidates(page: tuple[Block, ...]) -> tuple[list[bool], bool]:
     return allowed, best != UNMARKED
 
 
-def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list[tuple[str, int]]:
-    """The text of each of a shard's distinct pages, and the number of its template words."""
+def _remove_template(
+    pages: list[tuple[Block, ...]], host: dict | None, template: Template
+) -> list[tuple[str, int]]:
+    """The text of each of a shard's distinct pages, and the number of its template words.
+
+    ``host`` is a row of ``frequent_substrings``, or None if the shard is the whole host.
+    """
     pages = [(*page, _PAGE_END) for page in pages]
     stream = _concatenate(pages)
     allowed, declared = zip(*map(_candidates, pages))
     candidate = np.concatenate(allowed)[stream.block] & stream.is_word
-    removed = _template_words(stream, candidate, np.array(declared), template)
+    removed = _template_words(stream, candidate, np.array(declared), host, template)
 
     kept_by_block = iter(np.split(candidate & ~removed, runs(stream.block)[0][1:]))
     texts = (
@@ -132,24 +188,35 @@ def _remove_template(pages: list[tuple[Block, ...]], template: Template) -> list
 
 
 def _concatenate(pages: list[tuple[Block, ...]]) -> _Stream:
-    words = split_words(pa.array([f"<{b.tag}> {b.text}" for b in itertools.chain(*pages)]))
+    words = split_words(pa.array([_tagged(block) for block in itertools.chain(*pages)]))
     n_blocks, block = np.array([len(page) for page in pages]), owners(words.lengths)
     tokens, is_word = words.codes.copy(), np.ones(len(block), bool)
     tokens[words.offsets[n_blocks.cumsum()] - 1] = -1 - np.arange(len(pages))
     is_word[words.offsets[:-1]] = False
-    return _Stream(tokens, is_word, block, owners(n_blocks)[block])
+    return _Stream(tokens, is_word, block, owners(n_blocks)[block], words)
+
+
+def _host_sharing(stream: _Stream, host: dict | None, length: int) -> np.ndarray:
+    """``pages_sharing`` over the whole host. A count that is too low to matter may be zero."""
+    if host is None:
+        return pages_sharing(stream.tokens, stream.page, length)
+    places, entries = locate(substring_hashes(stream.words, length), host["substrings"])
+    sharing = np.zeros(len(stream.tokens), np.int64)
+    sharing[places] = host["counts"][entries]
+    return sharing
 
 
 def _template_words(
-    stream: _Stream, candidate: np.ndarray, declared: np.ndarray, template: Template
+    stream: _Stream, candidate: np.ndarray, declared: np.ndarray, host: dict | None, template: Template
 ) -> np.ndarray:
     """Which tokens go, given those that may be main text and the pages that declare theirs."""
-    tokens, is_word, block, page = stream
-    sharing = pages_sharing(tokens, page, template.min_tokens)
+    is_word, block, page = stream.is_word, stream.block, stream.page
+    sharing = _host_sharing(stream, host, template.min_tokens)
+    n_pages = host["n_pages"] if host else len(declared)
     least_share = np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
 
     def repeated(min_pages: int, min_share: float) -> np.ndarray:
-        often = sharing >= max(min_pages, min_share * len(declared))
+        often = sharing >= max(min_pages, min_share * n_pages)
         words = covered(often, template.min_tokens) & is_word
         whole = np.bincount(block, words) >= WHOLE_BLOCK_SHARE * np.bincount(block, is_word)
         # A repeat that only reaches a few words into a block has met them by chance.
