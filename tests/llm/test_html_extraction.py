@@ -95,6 +95,23 @@ def test_copies_and_quotations_are_not_template(spark):
     assert texts(spark, rows) == in_order((copies | articles).items())
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 1])
+def test_notices_inside_articles_go_but_near_copies_stay(spark, shard_bytes):
+    own, story = [prose(30, 100 + k) for k in range(48)], prose(200, 1)
+    cases = {
+        "half": [(text + f"<p>{prose(15, 2)}" * (k % 2), text) for k, text in enumerate(own)],
+        "long": [(f"{text}<p>{prose(120, 3)}", text) for text in own],
+        "copies": [(f"{story} {k}",) * 2 for k in range(48)],
+        "mixed": [(f"{story} {k}" if k % 2 else text,) * 2 for k, text in enumerate(own)],
+    }
+    rows, expected = [], []
+    for host, articles in cases.items():
+        for body, text in articles:
+            expected.append((len(rows), text))
+            rows.append((len(rows), f"http://{host}.example/", f"<article>{body}</article>"))
+    assert texts(spark, rows, shard_bytes=shard_bytes) == in_order(expected)
+
+
 @given(
     st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 4)
 )

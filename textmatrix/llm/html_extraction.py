@@ -39,7 +39,7 @@ WHOLE_BLOCK_SHARE = 0.7
 # Outside a declared article, a block with more of its text in links is a menu.
 MAX_LINK_SHARE = 0.5
 # A page that would keep less of its text is a near copy of other pages, not an empty template.
-MIN_KEPT_SHARE, MIN_KEPT_ARTICLE_SHARE = 0.1, 0.5
+MIN_KEPT_SHARE = 0.1
 
 _PAGE_END = Block("", "end", UNMARKED, in_frame=True)
 
@@ -49,7 +49,8 @@ class Template:
     """Substrings of ``min_tokens`` on ``min_pages`` pages and ``min_share`` of all are template.
 
     Tokens are words and the tags that start blocks. Articles quote each other, so where markup
-    declares the main text, its words go only if ``article_pages`` and ``article_share`` hold them.
+    declares the main text, part of a block goes only if ``article_pages`` and ``article_share``
+    hold it. A whole block also goes, as a notice, if ``notice_pages`` and ``min_share`` hold it.
     """
 
     min_tokens: int = 8
@@ -57,6 +58,7 @@ class Template:
     min_share: float = 0.1
     article_pages: int = 8
     article_share: float = 0.8
+    notice_pages: int = 16
 
 
 class _Stream(NamedTuple):
@@ -213,23 +215,30 @@ def _template_words(
     is_word, block, page = stream.is_word, stream.block, stream.page
     sharing = _host_sharing(stream, host, template.min_tokens)
     n_pages = host["n_pages"] if host else len(declared)
-    least_share = np.where(declared, MIN_KEPT_ARTICLE_SHARE, MIN_KEPT_SHARE)
 
-    def repeated(min_pages: int, min_share: float) -> np.ndarray:
+    def repeated(min_pages: int, min_share: float, parts: bool = True) -> np.ndarray:
         often = sharing >= max(min_pages, min_share * n_pages)
         words = covered(often, template.min_tokens) & is_word
         whole = np.bincount(block, words) >= WHOLE_BLOCK_SHARE * np.bincount(block, is_word)
+        if not parts:
+            return is_word & whole[block]
         # A repeat that only reaches a few words into a block has met them by chance.
         _, lengths = runs(words)
         return is_word & (whole[block] | words & np.repeat(lengths >= template.min_tokens, lengths))
 
     def leaves_enough(removed: np.ndarray) -> np.ndarray:
-        return np.bincount(page, candidate & ~removed) >= least_share * np.bincount(page, candidate)
+        n_kept = np.bincount(page, candidate & ~removed)
+        return n_kept >= MIN_KEPT_SHARE * np.bincount(page, candidate)
 
     common = repeated(template.min_pages, template.min_share)
     everywhere = repeated(template.article_pages, template.article_share)
+    notices = everywhere | repeated(template.notice_pages, template.min_share, parts=False)
+    # Near copies keep the story that they share, but still lose what is all over the host.
+    in_article = np.where(
+        leaves_enough(notices)[page], notices, everywhere & leaves_enough(everywhere)[page]
+    )
     use_common = ~candidate | (leaves_enough(common) & ~declared)[page]
-    return np.where(use_common, common, everywhere & leaves_enough(everywhere)[page])
+    return np.where(use_common, common, in_article)
 
 
 def _join_runs(page: tuple[Block, ...], kept: list[np.ndarray], declared: bool) -> str:
