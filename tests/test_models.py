@@ -205,6 +205,18 @@ def test_a_small_vocabulary_gets_its_exact_nearest_words(spark, awkward_dir):
         assert [cosines[other] for other in row.related] == pytest.approx(best)
 
 
+def test_a_large_vocabulary_gets_its_exact_nearest_words(spark):
+    x = np.random.default_rng(0).normal(size=(20_000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(
+        [(str(k), vector) for k, vector in enumerate(x.tolist())],
+        "word string, vector array<double>",
+    )
+    found = related_words(vectors).toPandas().astype({"word": int, "related": int})
+    related = found.sort_values(["word", "pos"]).related.to_numpy().reshape(len(x), 5)
+    np.testing.assert_array_equal(related[::100], np.argsort(-x[::100] @ x.T)[:, 1:6])
+
+
 def test_related_words_are_nearly_the_nearest_under_any_partitioning(spark):
     x = np.random.default_rng(0).normal(size=(3000, 16))
     x /= np.linalg.norm(x, axis=1, keepdims=True)

@@ -37,10 +37,10 @@ def fit_word_vectors(files: DataFrame, size: int = 16, reach: int = 3, seed: int
     )
 
 
-def related_words(vectors: DataFrame, k: int = 5, orderings: int = 6, seed: int = 0) -> DataFrame:
-    """``(word, pos, related, cosine)``: about the ``k`` nearest words of each word vector.
+def related_words(vectors: DataFrame, k: int = 5) -> DataFrame:
+    """``(word, pos, related, cosine)``: the ``k`` nearest words of each word vector.
 
     A zero vector has no direction, so its word is related to none.
     """
     directed = vectors.where("exists(vector, x -> x != 0)").selectExpr("word AS i", "vector")
-    return nearest_vectors(directed, k, orderings, seed).toDF("word", "pos", "related", "cosine")
+    return nearest_vectors(directed, k).toDF("word", "pos", "related", "cosine")

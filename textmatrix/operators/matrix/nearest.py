@@ -1,77 +1,25 @@
-"""The nearest neighbours of every vector, with work linear in the number of vectors.
+"""The exact nearest neighbours of every dense vector."""
 
-The vectors are sorted by their sides of random planes (Charikar, 2002), which tends to put close
-ones close together. Each ordering is cut by rank into equal stretches, and a stretch is searched
-together with the nearer halves of the two beside it. However many vectors are alike, they just fill
-more stretches, and no stretch depends on partitions or batches.
-"""
-
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from textmatrix.cluster.partitioning import shuffle_width
-from textmatrix.cluster.scratch import materialize, stored
 from textmatrix.functions.arrow import to_matrix
-from textmatrix.operators.grouping import top_k
-from textmatrix.operators.ordering import number_rows
-
-CODE_BITS = 48
-STRETCH = 512
+from textmatrix.operators.matrix.best_products import PRODUCTS_PER_STEP, best_products
 
 
-def nearest_vectors(rows: DataFrame, k: int, orderings: int = 6, seed: int = 0) -> DataFrame:
-    """``(i, pos, j, v)``: for each ``(i, vector)``, about the ``k`` largest products with others.
+def nearest_vectors(rows: DataFrame, k: int) -> DataFrame:
+    """``(i, pos, j, v)``: for each ``(i, vector)``, the ``k`` largest products with others.
 
-    Ids may be of any type that sorts. More ``orderings`` miss fewer of the true neighbours.
+    Ids may be of any type that sorts. The work grows with the square of the number of vectors.
     """
-    rows, kind = stored(rows.select("i", "vector")), dict(rows.dtypes)["i"]
-    codes = rows.mapInArrow(partial(_codes, orderings=orderings, seed=seed), f"i {kind}, code long")
-    rank = f"(pos - 1) % {max(1, rows.count())}"
-    places = (
-        number_rows(materialize(codes), ["code", "i"])
-        .selectExpr(
-            "i",
-            f"shiftright(code, {CODE_BITS}) AS ordering",
-            f"{rank} div {STRETCH} AS home",
-            f"if({rank} % {STRETCH} < {STRETCH // 2}, -1, 1) AS side",
-        )
-        .selectExpr("i", "ordering", "home", "explode(array(home, home + side)) AS stretch")
-    )
-
-    def search(stretch: pa.Table) -> pa.Table:
-        return _search(stretch.sort_by("i"), k)
-
-    found = (
-        places.join(rows.hint("merge"), "i")
-        .repartition(shuffle_width(rows.sparkSession), "ordering", "stretch")
-        .groupBy("ordering", "stretch")
-        .applyInArrow(search, f"i {kind}, j {kind}, v double")
-    )
-    distinct = found.groupBy("i", "j").agg(F.max("v").alias("v"))
-    return top_k(distinct, k, ["i"], [F.desc("v"), "j"]).select("i", "pos", "j", "v")
-
-
-def _codes(batches, orderings: int, seed: int):
-    """Each id once per ordering, with the ordering's number above the bits of its code."""
-    for batch in batches:
-        x = to_matrix(batch["vector"])
-        for ordering in range(orderings):
-            planes = np.random.default_rng([seed, ordering]).normal(size=(x.shape[1], CODE_BITS))
-            codes = (x @ planes > 0) @ (1 << np.arange(CODE_BITS)) + (ordering << CODE_BITS)
-            yield pa.record_batch({"i": batch["i"], "code": codes})
+    return best_products(rows.select("i", "vector"), k, _products)
 
 
-def _search(stretch: pa.Table, k: int) -> pa.Table:
-    x, ids = to_matrix(stretch["vector"]), stretch["i"]
-    own = np.flatnonzero(stretch["home"].to_numpy() == stretch["stretch"].to_numpy())
-    products = x[own] @ x.T
-    products[np.arange(len(own)), own] = -np.inf
-    kept = min(k, len(x) - 1)
-    rows = np.repeat(np.arange(len(own)), kept)
-    columns = np.argpartition(-products, kept, axis=1)[:, :kept].ravel()
-    values = products[rows, columns].astype(float)
-    return pa.table({"i": ids.take(own[rows]), "j": ids.take(columns), "v": values})
+def _products(left: pa.Table, right: pa.Table) -> Iterator[np.ndarray]:
+    x, y = to_matrix(left["vector"]), to_matrix(right["vector"]).T.copy()
+    step = max(1, PRODUCTS_PER_STEP // len(right))
+    for start in range(0, len(x), step):
+        yield x[start : start + step] @ y
