@@ -115,7 +115,7 @@ def _find(model: SkipChain, texts: pa.Array) -> list[list[Span]]:
     scores = model.scores(pii_features.features(tokens))
     for _, inside in _tokens_in(tokens, spans):
         scores[1:, inside] = -np.inf
-    marginals, _ = model.beliefs(scores, pii_features.edges(tokens))
+    marginals, _ = model.beliefs(scores, pii_features.edges(tokens, scores))
 
     labels = marginals.argmax(axis=0)
     # Punctuation ends a mention, and the same word twice in a row is two of them.

@@ -142,11 +142,13 @@ def features(tokens: Tokens) -> Iterator[np.ndarray]:
         yield first + number
 
 
-def edges(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
+def edges(tokens: Tokens, scores: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
     """The two ends of the edges of each kind.
 
-    Skip edges lead from a token's first occurrence near a cue to all its others in the document,
-    however distant. So there are fewer of them than tokens.
+    Skip edges lead from one of a token's occurrences near a cue to all its others in the document,
+    however distant. So there are fewer of them than tokens. That anchor is the occurrence whose
+    ``scores[label, token]`` most favour an entity over label 0; among equals, or without scores as
+    before a model is trained, it is the first.
     """
     follows = np.flatnonzero(tokens.doc[1:] == tokens.doc[:-1])
     small = tokens.form == _SMALL
@@ -156,6 +158,8 @@ def edges(tokens: Tokens) -> list[tuple[np.ndarray, np.ndarray]]:
     near_cue |= tokens.at("cue", 1) == _CUE_KINDS["speech"]
     identity = tokens.doc << 32 | tokens.word
     cued = np.flatnonzero(stands_out & near_cue)
+    if scores is not None:
+        cued = cued[np.argsort(scores[0, cued] - scores[1:, cued].max(axis=0), kind="stable")]
     known, first = np.unique(identity[cued], return_index=True)
     repeat = np.flatnonzero(np.isin(identity, known))
     anchor = cued[first][np.searchsorted(known, identity[repeat])]
