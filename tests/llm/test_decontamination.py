@@ -57,6 +57,33 @@ def test_odd_rows_case_and_punctuation(spark):
     assert (clean.columns, clean.count()) == (docs.columns, len(ODD_DOCUMENTS) + 1)
 
 
+def test_short_items_match_whole_lines_and_documents(spark):
+    short, seven, long = prose(3, 1), words(7, 2), prose(20, 3)
+    items = [(1, short), (2, " ".join(seven)), (3, "solo"), (4, "Solo!"), (5, "?!"), (6, long)]
+    texts = [
+        short,
+        f"{prose(5, 4)}\r\n\n- {short.upper()}?\n{long}",
+        "\n".join(["before", *seven, "after"]),
+        "solo",
+        f"a {short}\n{short} b\nsolo solo\nc {' '.join(seven)}",
+        " ".join(seven[:4]),
+        " ".join(seven[4:]),
+        "?!",
+    ]
+    docs = table(spark, [*enumerate(texts), *ODD_DOCUMENTS])
+    benchmark = table(spark, items, BENCHMARK)
+    assert tuples(overlaps(docs, benchmark)) == [
+        (0, 1, 0, 3, 3),
+        (1, 1, 5, 8, 3),
+        (1, 6, 8, 28, 20),
+        (2, 2, 1, 8, 7),
+        (3, 3, 0, 1, 1),
+        (3, 4, 0, 1, 1),
+    ]
+    only_short = benchmark.where("item_id < 6")
+    assert drop_contaminated(docs, only_short).count() == len(ODD_DOCUMENTS) + 4
+
+
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     assert contamination(table(spark, []), table(spark, rows, BENCHMARK)).count() == 0

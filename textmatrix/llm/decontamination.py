@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
-from textmatrix.llm.arrays import GOLDEN, by_text_size, mix, offsets_of, ranges, stretches
+from textmatrix.llm.arrays import (
+    GOLDEN,
+    by_text_size,
+    list_array,
+    mix,
+    offsets_of,
+    ranges,
+    stretches,
+)
 from textmatrix.llm.corpus import id_and_text, materialize_in_batches, whole_text, without
 from textmatrix.llm.words import Words, split_words
 from textmatrix.operators.joins import attach
@@ -41,8 +49,8 @@ _OVERLAPS = "doc_id long, item_id long, first_word long, end_word long, n_words
 class Seeds:
     """An overlap is ``min_equal`` equal words among ``window`` aligned ones.
 
-    A shorter item must be there whole. One of under ``min_item_words`` is a common phrase rather
-    than evidence, and matches nothing. The default masks miss no such overlap.
+    A shorter item must be there whole. One of under ``min_item_words`` may be a common phrase, so
+    it must also fill one or more whole lines. The default masks miss no such overlap.
     """
 
     masks: tuple[str, ...] = ("111111", "11110011", "101010111", "1101001011", "110010001011")
@@ -79,7 +87,10 @@ class _Stream(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """A block of the benchmark, with the places of its seeds in the order of their hashes."""
+    """A block of the benchmark, with the places of its seeds in the order of their hashes.
+
+    Items that are too short for seeds are in ``short``, as ``(phrase, item, length)``.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.Array
@@ -87,6 +98,7 @@ class _Index(NamedTuple):
     needed: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
+    short: pa.Table
 
 
 def overlaps(
@@ -181,17 +193,28 @@ def _seed_hashes(stream: _Stream, seeds: Seeds) -> Iterator[tuple[np.ndarray, np
         yield hashes, usable
 
 
+def _phrases(
+    stream: _Stream, vocabulary: pa.Array, starts: np.ndarray, lengths: np.ndarray
+) -> pa.Array:
+    """Stretches of known words as strings."""
+    words = vocabulary.take(stream.words[ranges(starts, lengths)]).cast(pa.string())
+    return pc.binary_join(list_array(lengths, words), " ")
+
+
 def _build_index(items: pa.Table, seeds: Seeds) -> _Index:
-    lengths = _plain_words(items["text"].combine_chunks()).lengths
-    items = items.filter(lengths >= seeds.min_item_words)
     words = _plain_words(items["text"].combine_chunks())
-    vocabulary = pc.unique(words.distinct)
+    vocabulary, lengths = pc.unique(words.distinct), words.lengths
     stream = _stream(words, vocabulary, _BETWEEN_ITEMS, seeds.window)
+    item = np.flatnonzero((lengths > 0) & (lengths < seeds.min_item_words))
+    phrases = _phrases(stream, vocabulary, stream.starts[item], lengths[item])
+    short = pa.table({"phrase": phrases, "item": item, "length": lengths[item]})
+    stream.words[ranges(stream.starts[item], lengths[item])] = _BETWEEN_ITEMS
+
     seeded = [(hashes[ok], np.flatnonzero(ok)) for hashes, ok in _seed_hashes(stream, seeds)]
     hashes, places = map(np.concatenate, zip(*seeded))
-    order, needed = np.argsort(hashes), np.minimum(words.lengths, seeds.min_equal)
-    item_ids = items["item_id"].combine_chunks()
-    return _Index(item_ids, vocabulary, stream, needed, hashes[order], places[order].astype("i4"))
+    order, needed = np.argsort(hashes), np.minimum(lengths, seeds.min_equal)
+    item_ids, places = items["item_id"].combine_chunks(), places[order].astype("i4")
+    return _Index(item_ids, vocabulary, stream, needed, hashes[order], places, short)
 
 
 def _search(
@@ -203,7 +226,7 @@ def _search(
     for batch in by_text_size(batches, 2 * BATCH_BYTES):
         words = _plain_words(batch["text"])
         stream = _stream(words, index.vocabulary, _NOT_IN_BENCHMARK, seeds.window)
-        matches = []
+        matches = list(_whole_lines(batch["text"], stream, index)) if index.short else []
         for hashes, usable in _seed_hashes(stream, seeds):
             places = np.flatnonzero(usable)
             places = places[occupied[hashes[places] >> leading]]
@@ -217,6 +240,26 @@ def _search(
             yield _summarize(pa.concat_tables(matches), batch["doc_id"], index.item_ids)
 
 
+def _whole_lines(texts: pa.Array, stream: _Stream, index: _Index) -> Iterator[pa.Table]:
+    """As ``_verify``, the words of short items that run from a line's start to a line's end."""
+    lines = pc.split_pattern_regex(texts, r"[\n\v\f\r]")
+    n_words = _plain_words(lines.flatten()).lengths
+    doc, before = lines.value_parent_indices().to_numpy(), offsets_of(n_words)
+    starts = stream.starts[doc] + before[:-1] - before[lines.offsets.to_numpy()[doc]]
+    starts, ends = starts[n_words > 0], (starts + n_words)[n_words > 0]
+    for length in np.unique(index.short["length"]):
+        first = starts[np.isin(starts + length, ends)]
+        first = first[(stream.words[first[:, None] + np.arange(length)] >= 0).all(axis=1)]
+        phrases = _phrases(stream, index.vocabulary, first, np.full(len(first), length))
+        found = pa.table({"phrase": phrases, "first": first})
+        if hits := index.short.join(found, "phrase", join_type="inner", use_threads=False):
+            first, item = (np.repeat(hits[name].to_numpy(), length) for name in ("first", "item"))
+            doc, step = stream.text_at(first), np.tile(np.arange(length), len(hits))
+            word = first + step - stream.starts[doc]
+            keys = {"doc": doc, "item": item, "item_word": index.stream.starts[item] + step}
+            yield pa.table(keys | {"word_min": word, "word_max": word})
+
+
 def _verify(
     stream: _Stream, in_docs: np.ndarray, index: _Index, in_items: np.ndarray, window: int
 ) -> pa.Table:
