@@ -33,12 +33,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if stored_bytes(table) > threshold:
         return False
-    values = (_unpacked_bytes(table[field.name], field.dataType) for field in table.schema)
-    row_bytes = sum(values, F.lit(ROW_OVERHEAD_BYTES).cast("long"))
-    unpacked = table.coalesce(1).agg(F.sum(row_bytes)).collect()[0][0] or 0
+    unpacked = table.coalesce(1).agg(F.sum(row_bytes(table))).collect()[0][0] or 0
     return unpacked <= MAX_BROADCAST_EXPANSION * threshold
 
 
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory each row of ``table`` takes."""
+    values = (_unpacked_bytes(table[field.name], field.dataType) for field in table.schema)
+    return sum(values, F.lit(ROW_OVERHEAD_BYTES).cast("long"))
+
+
 def _unpacked_bytes(value: Column, kind: DataType) -> Column:
     slot = F.lit(8).cast("long")
     if isinstance(kind, (StringType, BinaryType)):

@@ -1,6 +1,7 @@
 """The Spark session of the command line. Library functions accept any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,14 @@ def build_session(
     """Start or fetch a session. The master and the resources come from ``spark-submit``."""
     conf = {**DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=conf).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one setting for the queries that run inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
