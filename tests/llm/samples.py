@@ -22,7 +22,7 @@ def table(spark, rows, schema: str = "doc_id long, text string"):
     """The rows in at most three partitions, beside columns with clashing names."""
     names = [field.split()[0] for field in schema.split(",")]
     columns = {name: [row[k] for row in rows] for k, name in enumerate(names)}
-    extras = (f"'clash' AS {name}" for name in CLASHING)
+    extras = (f"'clash' AS {name}" for name in CLASHING if name not in names)
     return local_table(spark, schema, columns).selectExpr("*", *extras).coalesce(3)
 
 

@@ -13,6 +13,13 @@ def test_a_command_writes_its_result_once(spark, tmp_path, capsys):
     assert tuples(written) == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_shuffling_writes_a_folder_for_each_shard(spark, tmp_path):
+    table(spark, [(k, "a") for k in range(6)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert cli.main(["shuffle", str(tmp_path), f"{tmp_path}/out", "--shards", "2"]) == 0
+    lengths = spark.read.parquet(f"{tmp_path}/out").groupBy("shard").count()
+    assert tuples(lengths) == [(0, 3), (1, 3)]
+
+
 def test_help_lists_every_command(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -11,6 +11,7 @@ from textmatrix.cluster.filesystem import require_absent
 from textmatrix.cluster.scratch import temporary_scratch
 from textmatrix.cluster.session import build_session
 from textmatrix.llm import queries
+from textmatrix.llm.sharding import write_shards
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +25,8 @@ JOBS: dict[str, Job] = {
     "find-contamination": queries.benchmark_contamination,
     "score": queries.document_scores,
     "pack": queries.sequence_packing,
+    "find-shared-prefixes": queries.conversation_prefixes,
+    "find-collocations": queries.best_collocations,
 }
 
 
@@ -33,8 +36,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(metavar="command", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(name, help=inspect.getdoc(job).replace("``", ""))
-        with_paths(command).set_defaults(job=job)
-    return write_result(**vars(parser.parse_args(argv)))
+        with_paths(command).set_defaults(run=write_result, job=job)
+    command = with_paths(commands.add_parser("shuffle", help=inspect.getdoc(shuffle_documents)))
+    command.add_argument("--shards", type=int, default=queries.N_SHARDS)
+    command.add_argument("--seed", type=int, default=0, help="another seed gives another order")
+    command.set_defaults(run=shuffle_documents)
+    arguments = vars(parser.parse_args(argv))
+    return arguments.pop("run")(**arguments)
 
 
 def with_paths(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -46,12 +54,29 @@ def with_paths(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
 
 def write_result(job: Job, data_dir: str, output_path: str) -> int:
     """Write the job's result, free its intermediate tables and return an exit code."""
-    spark = build_session(f"textmatrix {job.__name__}")
+
+    def write(spark: SparkSession) -> None:
+        job(spark, data_dir).write.parquet(output_path)
+
+    return _run(job.__name__, output_path, write)
+
+
+def shuffle_documents(data_dir: str, output_path: str, shards: int, seed: int) -> int:
+    """The documents in random order, as equally long shards in a folder each."""
+
+    def write(spark: SparkSession) -> None:
+        write_shards(queries.read(spark, data_dir, "documents"), output_path, shards, seed)
+
+    return _run("shuffle", output_path, write)
+
+
+def _run(name: str, output_path: str, write: Callable[[SparkSession], None]) -> int:
+    spark = build_session(f"textmatrix {name}")
     try:
         require_absent(spark, output_path)
     except FileExistsError as error:
         print(f"textmatrix: {error}", file=sys.stderr)
         return 1
     with temporary_scratch(spark):
-        job(spark, data_dir).write.parquet(output_path)
+        write(spark)
     return 0

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import fits_broadcast, spread
 from textmatrix.cluster.scratch import materialize, releasing_shuffles
+from textmatrix.cluster.session import configured
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -29,13 +30,8 @@ def materialize_in_batches(
 
     By default a batch has 10,000 rows, which for whole documents is tens of megabytes on each side.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(ARROW_BATCH_SETTING)
-    conf.set(ARROW_BATCH_SETTING, max_bytes)
-    try:
+    with configured(df.sparkSession, ARROW_BATCH_SETTING, max_bytes):
         return materialize(df, row_values)
-    finally:
-        conf.set(ARROW_BATCH_SETTING, before)
 
 
 def held_out(folds: int) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import scratch_path
 from textmatrix.llm import (
+    collocations,
+    conversation_trie,
     decontamination,
     exact_dedup,
     html_extraction,
@@ -15,6 +17,7 @@ from textmatrix.llm import (
     line_dedup,
     packing,
     pii,
+    sharding,
     simhash,
     warc,
 )
@@ -24,6 +27,7 @@ from textmatrix.sources.tables import table_path
 
 LANGUAGE_FOLDS, SCORING_FOLDS = 5, 10
 TOKENIZER_FILE, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 2, 4096
+N_SHARDS = 8
 
 # What `exact_copies` returns, in DuckDB's SQL.
 EXACT_COPIES = r"""
@@ -36,6 +40,42 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM normalized WINDOW copies AS (PARTITION BY text)
 """
 
+# What `best_collocations` returns, found by counting every phrase.
+BEST_COLLOCATIONS = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(
+        unnest(regexp_split_to_array(text, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM lowered
+), places AS (
+    SELECT lang, unnest(words) AS x, unnest(words[2:]) AS y, unnest(words[3:]) AS z FROM pieces
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (SELECT lang, unnest([x, x || ' ' || y, x || ' ' || y || ' ' || z]) AS phrase FROM places)
+    WHERE phrase IS NOT NULL GROUP BY lang, phrase HAVING a >= 10
+), cuts AS (
+    SELECT whole.lang, whole.phrase, whole.a, head.a AS l, rest.a AS r,
+           (1000000::HUGEINT * whole.a * whole.a // (head.a::HUGEINT * rest.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) AS whole
+    JOIN counts AS head ON head.lang = whole.lang AND head.words = whole.words[:k]
+    JOIN counts AS rest ON rest.lang = whole.lang AND rest.words = whole.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, k) = 1
+), held AS (
+    SELECT lang, array_to_string(unnest([words[:2], words[2:]]), ' ') AS phrase, a
+    FROM counts WHERE len(words) = 3
+)
+SELECT cuts.lang,
+       row_number() OVER (PARTITION BY cuts.lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM cuts
+JOIN (SELECT lang, count(*) AS n FROM places GROUP BY lang) AS totals ON totals.lang = cuts.lang
+ANTI JOIN held ON held.lang = cuts.lang AND held.phrase = cuts.phrase AND 2 * held.a >= cuts.a
+QUALIFY rank <= 2000
+"""
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with all its columns."""
@@ -139,3 +179,34 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the first document that has its text, apart from white space."""
     return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
+
+
+def shared_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the trie of ``turns``, with a digest of the conversations that end there."""
+    trie = conversation_trie.prefix_trie(turns, conv_ids)
+    return conversation_trie.with_ending_digests(trie).drop("n_tokens")
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of a conversation, with what computing it only once would save."""
+    return shared_prefixes(read(spark, data_dir, "conversations"))
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in eight shuffled shards of equal length, read back from them."""
+    docs, folder = read(spark, data_dir, "documents"), scratch_path(spark, "shards")
+    return sharding.write_shards(docs, folder, N_SHARDS).selectExpr(
+        "doc_id",
+        "octet_length(coalesce(text, '')) + 1L AS size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'rows' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def best_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two or three words that belong together most in each language."""
+    docs = read(spark, data_dir, "documents")
+    return collocations.best_phrases(docs, top=2000, min_count=10, max_words=3)
