@@ -6,6 +6,7 @@ from urllib.parse import unquote
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import conditions
 from tests.awkward_tables import BODIES, MARK
@@ -13,7 +14,7 @@ from tests.brute_force import output_lines, split_lines, split_words, write_file
 from tests.comparison import rows
 from textmatrix.operators.text.counts import tokenize
 from textmatrix.operators.text.lines import lines_with_offsets
-from textmatrix.sources import text_files
+from textmatrix.sources import positioned_lines, text_files
 from textmatrix.sources.hadoop_formats import read_counts_seqfile, write_counts_seqfile
 
 FILES = {f"f{k}": body.encode() for k, body in enumerate(BODIES) if body is not None} | {
@@ -62,6 +63,37 @@ def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, split_byt
     )
 
 
+def test_tasks_follow_the_bytes_among_files_of_very_different_sizes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(positioned_lines, "MAX_NAMED_FILES", 150)
+    texts = {f"tiny{k}": f"a {k}\r\né".encode() for k in range(5000)}
+    texts |= {f"packed {k}+[1].gz": b"one\ntwo %d" % k for k in range(200)}
+    texts |= {f"medium{k}": b"%d\r" % k + b"m" * 600_000 for k in range(12)} | {"tiny+ %41": b"x"}
+    texts["large"] = b"".join(b"%999d\n" % k for k in range(16_000))
+    stored = {name: gzip.compress(text) if ".gz" in name else text for name, text in texts.items()}
+    folder = write_files(tmp_path, stored)
+    lines = text_files.read_lines_with_offsets(spark, folder, split_bytes=4 << 20)
+    found = lines.selectExpr("*", "spark_partition_id() AS task").toArrow().to_pandas()
+    assert sorted(zip(found.file, found.byte_offset, found.line)) == sorted(
+        (f"file:{tmp_path}/{name}", *line) for name in texts for line in split_lines(texts[name])
+    )
+    assert found[found.file.str.endswith("large")].task.nunique() == 4
+    assert found.task.nunique() <= 20
+    assert found.line.str.len().groupby(found.task).sum().max() <= 1.1 * (4 << 20)
+
+
+def test_offsets_of_a_folder_without_text(spark, tmp_path):
+    assert rows(text_files.read_lines_with_offsets(spark, str(tmp_path))) == []
+    assert rows(text_files.read_lines_with_offsets(spark, write_files(tmp_path, {"a": ""}))) == []
+
+
+def test_sorted_files_are_joined_from_many_chunks(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "CHUNK_LINES", 7)
+    ranked = spark.range(5000).selectExpr("int(id % 2) AS odd", "id").orderBy("odd", F.desc("id"))
+    text_files.write_kv_files(ranked, str(tmp_path / "out"), "odd", 2)
+    expected = [*range(4998, -1, -2), *range(4999, 0, -2)]
+    assert output_lines(tmp_path / "out") == list(map(str, expected))
+
+
 def test_offsets_of_a_single_file(spark, tmp_path):
     write_files(tmp_path, {"wanted": "é b\r\n\r\nc", "other": "x"})
     lines = text_files.read_lines_with_offsets(spark, str(tmp_path / "wanted"))

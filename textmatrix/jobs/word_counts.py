@@ -8,12 +8,7 @@ table of files. Sorted output is cut into ranges, so the part files read in name
 from pyspark.sql import DataFrame, SparkSession
 
 from textmatrix.cluster import filesystem
-from textmatrix.operators.ordering import (
-    by_frequency,
-    sort_by_count,
-    sort_by_count_bucketed,
-    sort_by_key,
-)
+from textmatrix.operators.ordering import sort_by_count, sort_by_count_bucketed, sort_by_key
 from textmatrix.operators.text import lines
 from textmatrix.operators.text.counts import (
     invert_counts,
@@ -87,7 +82,7 @@ def words_by_frequency_bucketed(
         write_counts_seqfile(word_counts(read_texts(spark, input_path, input_format)), counts_path)
         ranking = sort_by_count_bucketed(read_counts_seqfile(spark, counts_path), buckets)
         with filesystem.publishing(spark, ranking_path) as attempt:
-            write_kv_files(ranking, attempt, "bucket", buckets, by_frequency())
+            write_kv_files(ranking, attempt, "bucket", buckets)
             _add_empty_parts(spark, attempt, buckets)
 
 

@@ -5,29 +5,20 @@ a table with one row ``(file_id, file_name, body)`` per file. In both, hidden fi
 and a leading byte-order mark is not part of the text.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
-from textmatrix.cluster.partitioning import MIN_SPLIT_BYTES, spread
+from textmatrix.cluster.partitioning import spread
 from textmatrix.cluster.scratch import local_table, materialize
-from textmatrix.functions.text import BYTE_ORDER_MARK, is_hidden
+from textmatrix.functions.text import BYTE_ORDER_MARK
 from textmatrix.operators.joins import attach
 from textmatrix.operators.text.lines import lines_with_offsets, visible_files
-from textmatrix.sources.hadoop_formats import read_split_lines
+from textmatrix.sources.positioned_lines import SPLIT_BYTES, read_positioned_lines, skip_hidden
 from textmatrix.sources.tables import SCHEMAS
 
 INPUT_FORMATS = ("text", "parquet")
-# If no file is larger than this, they are read whole, many to a task; otherwise all in splits.
-TINY_FILE_BYTES = 512 * 1024
-SPLIT_BYTES = 32 * 1024 * 1024
-# The stored size of these files says little about the size of their text.
-COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+CHUNK_LINES = 1 << 16
 
 
 def check_input_format(input_format: str) -> None:
@@ -43,11 +34,6 @@ def read_file_table(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def skip_hidden(scan: DataFrame) -> DataFrame:
-    """Drop hidden files from a file scan. Spark itself lets names such as ``_a=b`` through."""
-    return scan.where(~is_hidden(F.col("_metadata.file_name")))
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of a text file or folder. LF, CRLF and CR end a line."""
     return skip_hidden(spark.read.text(path)).select(F.col("value").alias("line"))
@@ -75,47 +61,26 @@ def read_lines_with_offsets(
     return read_positioned_lines(spark, [path], split_bytes)
 
 
-def read_positioned_lines(
-    spark: SparkSession, paths: Sequence[str], split_bytes: int = SPLIT_BYTES
-) -> DataFrame:
-    """``(file, byte_offset, line)`` of the text files that some paths or globs name."""
-    size, name = F.col("_metadata.file_size"), F.col("_metadata.file_name")
-    is_large = (size > min(split_bytes, TINY_FILE_BYTES)) | name.rlike(COMPRESSED_NAME)
-    listing = skip_hidden(spark.read.format("binaryFile").load(list(paths)))
-    any_large, n_bytes = listing.select(F.bool_or(is_large), F.sum(size)).first()
-    if any_large:
-        per_core = max(MIN_SPLIT_BYTES, n_bytes // spark.sparkContext.defaultParallelism)
-        return read_split_lines(spark, paths, min(split_bytes, per_core))
-    files = skip_hidden(spark.read.text(list(paths), wholetext=True))
-    return lines_with_offsets(files.selectExpr("_metadata.file_path file", "*"), "value", ["file"])
-
-
 def write_kv_text(df: DataFrame, path: str) -> None:
     """Write the columns as unquoted tab-separated lines in a new folder, keeping their order."""
     require_absent(df.sparkSession, path)
     df.select(F.concat_ws("\t", *df.columns)).write.text(path)
 
 
-def write_kv_files(
-    df: DataFrame, path: str, file: str, n_files: int, order: Sequence[Column]
-) -> None:
-    """``write_kv_text`` for rows sorted by ``file`` and ``order``, with one part for each ``file``.
+def write_kv_files(df: DataFrame, path: str, file: str, n_files: int) -> None:
+    """``write_kv_text`` for rows sorted by ``file`` and more, with one part for each ``file``.
 
-    The tasks of the sort join their lines into long chunks. A file's own task only has to put those
-    in the order of their first rows.
+    The sort must leave no ties. Its lines are joined into long chunks by many tasks, so that a
+    file's own task only has to put those in order.
     """
     require_absent(df.sparkSession, path)
-
-    def join_lines(batches):
-        for batch in batches:
-            starts = np.flatnonzero(np.diff(batch[file].to_numpy(), prepend=-1))
-            chunks = pa.ListArray.from_arrays([*starts, len(batch)], batch["_text"])
-            firsts = batch.drop_columns("_text").take(starts)
-            yield firsts.append_column("_text", pc.binary_join(chunks, "\n"))
-
-    lines = df.withColumn("_text", F.concat_ws("\t", *df.drop(file).columns))
-    chunks = lines.mapInArrow(join_lines, lines.schema.toNullable())
-    chunks.repartitionById(n_files, file).sortWithinPartitions(*order)[["_text"]].write.text(path)
+    line = F.concat_ws("\t", *df.drop(file).columns).alias("line")
+    chunks = (
+        df.select(F.col(file).alias("file"), F.monotonically_increasing_id().alias("place"), line)
+        .groupBy("file", F.expr(f"place div {CHUNK_LINES} AS chunk"))
+        .agg(F.expr("array_join(sort_array(collect_list(struct(place, line))).line, '\n') AS text"))
+    )
+    chunks.repartitionById(n_files, "file").sortWithinPartitions("chunk")[["text"]].write.text(path)
 
 
 def read_kv_text(spark: SparkSession, path: str, **types: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from textmatrix.cluster.filesystem import exists, is_file
 from textmatrix.cluster.partitioning import SHUFFLE_SETTING, shuffle_width
 from textmatrix.cluster.scratch import temporary_scratch
+from textmatrix.sources.positioned_lines import skip_hidden
 from textmatrix.sources.store import Commit, Store
-from textmatrix.sources.text_files import skip_hidden
 
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024

@@ -5,7 +5,6 @@ be delivered more than once. No job here has a watermark unless it is given one:
 not depend on the order of arrival, so no line can be too late.
 """
 
-import re
 from functools import partial
 
 import numpy as np
@@ -19,9 +18,9 @@ from textmatrix.operators.joins import attach
 from textmatrix.operators.ordering import by_frequency
 from textmatrix.operators.text.counts import occurrences, word_and_text_counts, word_counts
 from textmatrix.operators.text.lines import line_token_counts, lines_with_offsets, visible_files
+from textmatrix.sources.positioned_lines import as_glob, read_positioned_lines
 from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
-from textmatrix.sources.text_files import read_positioned_lines
 from textmatrix.streaming.runner import maintain
 
 WINDOW = ["window_start", "channel"]
@@ -183,9 +182,8 @@ def count_tokens_in_files(
 
     def update(batch: DataFrame, commit: Commit) -> None:
         # Spark repeats a batch's files if one name looks like a glob, and readers expand globs.
-        if files := sorted({row.path for row in batch.collect()}):
-            literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in files]
-            _add_offset_totals(commit, read_positioned_lines(store.spark, literal))
+        if files := sorted({as_glob(row.path) for row in batch.collect()}):
+            _add_offset_totals(commit, read_positioned_lines(store.spark, files))
 
     return maintain(paths, store, update, interval)
 
