@@ -125,7 +125,7 @@ def test_similar_files(spark, data_dir):
 def test_the_audit_measures_a_search_over_many_blocks(spark, small_dir, monkeypatch):
     monkeypatch.setattr(best_products, "BLOCK_ROWS", 32)
     counts = file_word_counts(inputs.corpus(spark, small_dir))
-    found = materialize(similarity.similar_files(counts))
+    found = materialize(similarity.similar_files(counts, recall=1))
     assert similarity.search_quality(counts, found, n_files=10_000) == pytest.approx(1)
     check_similar_files(found, small_dir, share=1 - 1e-9)
 
@@ -141,7 +141,7 @@ def test_no_neighbour_is_missed_among_thousands_of_files(spark):
     file, word = np.nonzero(counts)
     cells = {"file_id": file, "word": word.astype(str), "cnt": counts[file, word]}
     table = local_table(spark, "file_id long, word string, cnt long", cells)
-    found = similarity.similar_files(table).toPandas().sort_values(["file_id", "cosine"])
+    found = similarity.similar_files(table, recall=1).toPandas().sort_values(["file_id", "cosine"])
 
     weights = counts * (1 + np.log((1 + n_files) / (1 + np.count_nonzero(counts, axis=0))))
     weights /= np.linalg.norm(weights, axis=1, keepdims=True)

@@ -212,7 +212,7 @@ def test_a_large_vocabulary_gets_its_exact_nearest_words(spark):
         [(str(k), vector) for k, vector in enumerate(x.tolist())],
         "word string, vector array<double>",
     )
-    found = related_words(vectors).toPandas().astype({"word": int, "related": int})
+    found = related_words(vectors, recall=1).toPandas().astype({"word": int, "related": int})
     related = found.sort_values(["word", "pos"]).related.to_numpy().reshape(len(x), 5)
     np.testing.assert_array_equal(related[::100], np.argsort(-x[::100] @ x.T)[:, 1:6])
 

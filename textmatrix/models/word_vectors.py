@@ -37,10 +37,11 @@ def fit_word_vectors(files: DataFrame, size: int = 16, reach: int = 3, seed: int
     )
 
 
-def related_words(vectors: DataFrame, k: int = 5) -> DataFrame:
+def related_words(vectors: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
     """``(word, pos, related, cosine)``: the ``k`` nearest words of each word vector.
 
+    About the share ``recall`` of the truly nearest are found; with 1, every two words are compared.
     A zero vector has no direction, so its word is related to none.
     """
     directed = vectors.where("exists(vector, x -> x != 0)").selectExpr("word AS i", "vector")
-    return nearest_vectors(directed, k).toDF("word", "pos", "related", "cosine")
+    return nearest_vectors(directed, k, recall).found.toDF("word", "pos", "related", "cosine")

@@ -1,25 +1,112 @@
-"""The exact nearest neighbours of every dense vector."""
+"""The nearest neighbours of every unit vector, by an inverted file (Sivic and Zisserman, 2003).
 
+Each of n vectors is listed under the nearest of about √n centres, and is compared with the lists of
+the few centres nearest to it. How few is measured: as many as an audit sample needs to find the
+wanted share of its true neighbours. So recall holds at any size, and the work grows like n^1.5.
+"""
+
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from textmatrix.functions.arrow import to_matrix
-from textmatrix.operators.matrix.best_products import PRODUCTS_PER_STEP, best_products
+from textmatrix.cluster.partitioning import spread
+from textmatrix.cluster.scratch import materialize, stored
+from textmatrix.functions.arrow import from_matrix, to_matrix
+from textmatrix.operators.joins import attach
+from textmatrix.operators.matrix.best_products import (
+    AUDIT_ROWS,
+    PRODUCTS_PER_STEP,
+    Search,
+    best_among,
+    best_products,
+    check_recall,
+    hashed_sample,
+    without_spare_copies,
+)
+from textmatrix.operators.matrix.sparse import top_cells
+from textmatrix.operators.matrix.vectors import unit_length
+
+# Centres are fitted to this many sampled vectors each, but to no more than so many values in all.
+SAMPLE_PER_CENTRE, MAX_SAMPLE_VALUES = 32, 1 << 23
+FITTING_STEPS = 6
+# However well the audit does, a vector is compared with about this many others.
+MIN_COMPARED = 512
 
 
-def nearest_vectors(rows: DataFrame, k: int) -> DataFrame:
-    """``(i, pos, j, v)``: for each ``(i, vector)``, the ``k`` largest products with others.
+def nearest_vectors(rows: DataFrame, k: int, recall: float = 0.95) -> Search:
+    """For each ``(i, vector)``, ``k`` others with their exact products, largest first.
 
-    Ids may be of any type that sorts. The work grows with the square of the number of vectors.
+    About the share ``recall`` of them are among the truly largest; with 1, all vectors are
+    compared. Every vector is indexed and searched for. Ids may be of any type that sorts.
     """
-    return best_products(rows.select("i", "vector"), k, _products)
+    check_recall(recall)
+    rows = stored(rows.select("i", "vector"))
+    n_rows = rows.count()
+    if recall == 1 or n_rows < 2:
+        return best_products(rows, k, _products)
+
+    centres = _fit_centres(rows, n_rows)
+    members = materialize(_with_lists(without_spare_copies(rows, k), centres, 1))
+    probes = _probes_needed(hashed_sample(rows, n_rows, AUDIT_ROWS), members, centres, k, recall)
+    probes = min(len(centres), max(probes, math.ceil(MIN_COMPARED * len(centres) / n_rows)))
+    visitors = materialize(_with_lists(spread(rows, "i"), centres, probes))
+    listed = "i", "vector", "explode(lists) AS list"
+    met = best_among(visitors.selectExpr(*listed), members.selectExpr(*listed), k, _products)
+    return Search(top_cells(met.rows, k), met.n_pairs)
+
+
+def _fit_centres(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """Spherical k-means on a bounded sample, in which copies count once."""
+    n_centres, most = math.isqrt(n_rows), MAX_SAMPLE_VALUES // len(rows.first().vector)
+    sample = hashed_sample(rows, n_rows, min(SAMPLE_PER_CENTRE * n_centres, most))
+    points = np.unique(to_matrix(sample.toArrow()["vector"]), axis=0)
+    centres = unit_length(np.random.default_rng(0).permutation(points)[:n_centres])
+    for _ in range(FITTING_STEPS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest(points, centres, 1)[:, 0], points)
+        centres = np.where(sums.any(axis=1, keepdims=True), unit_length(sums), centres)
+    return centres
+
+
+def _probes_needed(
+    audited: DataFrame, members: DataFrame, centres: np.ndarray, k: int, recall: float
+) -> int:
+    """How many lists the ``audited`` vectors must visit to meet ``recall`` of their neighbours."""
+    truth = top_cells(best_among(audited, members.drop("lists"), k, _products).rows, k)
+    wanted_by = truth.groupBy("j").agg({"i": "collect_list"}).toDF("j", "seekers")
+    homes = attach(members.selectExpr("i AS j", "lists[0] AS home"), wanted_by, ["j"])
+    pairs = homes.selectExpr("explode(seekers) AS i", "home").join(audited, "i").toArrow()
+    places = [
+        np.count_nonzero((closeness := centres @ vector) >= closeness[home])
+        for vector, home in zip(to_matrix(pairs["vector"]), pairs["home"].to_numpy())
+    ]
+    return int(np.quantile(places, recall, method="higher"))
+
+
+def _with_lists(rows: DataFrame, centres: np.ndarray, n_lists: int) -> DataFrame:
+    def assign(batches):
+        for batch in batches:
+            nearest = _nearest(to_matrix(batch["vector"]), centres, n_lists)
+            yield batch.append_column("lists", from_matrix(nearest.astype(np.int32)))
+
+    kind = dict(rows.dtypes)["i"]
+    return rows.mapInArrow(assign, f"i {kind}, vector array<double>, lists array<int>")
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
+    """For each point, the ``n`` centres with which it has the largest products."""
+    steps = _stepwise(points, centres)
+    return np.concatenate([np.argpartition(step, -n, axis=1)[:, -n:].copy() for step in steps])
 
 
 def _products(left: pa.Table, right: pa.Table) -> Iterator[np.ndarray]:
-    x, y = to_matrix(left["vector"]), to_matrix(right["vector"]).T.copy()
-    step = max(1, PRODUCTS_PER_STEP // len(right))
+    return _stepwise(to_matrix(left["vector"]), to_matrix(right["vector"]))
+
+
+def _stepwise(x: np.ndarray, y: np.ndarray) -> Iterator[np.ndarray]:
+    step, columns = max(1, PRODUCTS_PER_STEP // len(y)), y.T.copy()
     for start in range(0, len(x), step):
-        yield x[start : start + step] @ y
+        yield x[start : start + step] @ columns
