@@ -11,11 +11,14 @@ from tests.conditions import settings, stop_before_commit
 from textmatrix.cluster import scratch
 from textmatrix.jobs import stored_counts, stored_matrices
 from textmatrix.jobs.stored_counts import COUNTS
+from textmatrix.operators import ranges
 from textmatrix.plans import inputs, matrices_sql, word_jobs_sql
 from textmatrix.sources import store as store_module
-from textmatrix.sources.store import Store
-from textmatrix.sources.tables import read_table
+from textmatrix.sources.store import Commit, Store
+from textmatrix.sources.tables import SCHEMAS, read_table
+from textmatrix.streaming import matrices as streamed
 from textmatrix.streaming.matrices import RECEIVED_CELLS, ROW_PRODUCTS
+from textmatrix.streaming.runner import watch
 
 
 @pytest.fixture
@@ -152,3 +155,59 @@ def test_correcting_a_huge_value_leaves_no_residue_and_no_other_cell_is_touched(
     correction = to_arrow("cell_updates", [(1, 0, 0, 0, 0.5, at(0))])
     stored_matrices.refresh_product(store, "correction", spark.createDataFrame(correction))
     assert rows(store.read(stored_matrices.PRODUCT)) == [(0, 0, 3.5, 2), (5, 0, 6.0, 1)]
+
+
+@pytest.fixture
+def rows_scanned(monkeypatch):
+    """How many rows each keyed read gets out of Parquet, with row groups of 500."""
+    counts, read_keys, joined = [], Commit.read_keys, store_module.attach
+
+    def measure(revisions, *arguments):
+        revisions.collect()
+        leaves = revisions._jdf.queryExecution().executedPlan().collectLeaves()
+        scans = (leaves.apply(k).metrics().apply("numOutputRows") for k in range(leaves.size()))
+        counts.append(sum(scan.value() for scan in scans))
+        return joined(revisions, *arguments)
+
+    def spy(*arguments):
+        with mock.patch.object(store_module, "attach", measure):
+            return read_keys(*arguments)
+
+    monkeypatch.setattr(store_module, "RANGE_ROWS", 500)
+    monkeypatch.setattr(Commit, "read_keys", spy)
+    return counts
+
+
+def scattered_pair(spark):
+    """40,000 cells in no order: A[i, 7i] and B[i, 7i] are 1, modulo 20,000."""
+    cells = spark.range(40_000).selectExpr("int(id div 20000) AS tag", "id * 7919 % 20000 AS i")
+    return cells.selectExpr("*", "i * 7 % 20000 AS j", "1D AS v")
+
+
+def one_update(spark):
+    return spark.createDataFrame([(1, 0, 5000, 3, 2.0, at(1))], SCHEMAS["cell_updates"])
+
+
+def test_one_changed_cell_reads_little_of_a_stored_pair(spark, store, rows_scanned):
+    stored_matrices.start_product(store, scattered_pair(spark))
+    stored_matrices.refresh_product(store, "one", one_update(spark))
+    assert rows(stored_matrices.product_changes(store, since=1)) == [(5000, 21, 0, 2)]
+    assert len(rows_scanned) == 4 and 0 < sum(rows_scanned) <= 2000
+
+
+def test_one_streamed_cell_reads_little_of_matrix_and_vector(spark, store, tmp_path, rows_scanned):
+    one_update(spark).write.parquet(f"{tmp_path}/updates")
+    updates = watch(spark, f"{tmp_path}/updates", SCHEMAS["cell_updates"])
+    x = spark.range(20_000).selectExpr("id AS i", "double(id) AS v")
+    query = streamed.follow_matrix_vector_product(updates, scattered_pair(spark), x, store)
+    query.awaitTermination()
+    assert rows(streamed.current_row_products(store).where("i = 5000")) == [(5000, 2, 15_006)]
+    assert rows_scanned[0] == 20_000 and 0 < sum(rows_scanned[1:]) <= 2000
+
+
+@pytest.mark.parametrize(("n_keys", "n_covered"), [(0, 0), (20, 20), (34, 36), (101, 10_001)])
+def test_a_covering_condition_leaves_out_the_widest_gaps(spark, monkeypatch, n_keys, n_covered):
+    monkeypatch.setattr(ranges, "MAX_LISTED_KEYS", 100)
+    keys = spark.range(n_keys).selectExpr("id * id - 50 AS id")
+    covered = rows(spark.range(-100, 20_000).where(ranges.covering(keys)))
+    assert set(rows(keys)) <= set(covered) and len(covered) == n_covered

@@ -1,5 +1,6 @@
 """A stored sparse matrix pair and its product, kept right under a log of cell updates."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,7 @@ from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.grouping import latest_by_key, sum_by_key
 from textmatrix.operators.joins import attach
-from textmatrix.operators.matrix.cells import (
-    inner_index,
-    is_usable,
-    merged_cells,
-    outer_index,
-    split_operands,
-)
+from textmatrix.operators.matrix.cells import is_usable, merged_cells, split_operands
 from textmatrix.operators.matrix.sparse import join_inner_index, masked_product, sparse_product
 from textmatrix.sources.reports import write_report
 from textmatrix.sources.store import Commit, Store, Table
@@ -27,7 +22,16 @@ CELL, UPDATE_ORDER = ["tag", "i", "j"], ["changed_at", "update_id"]
 
 # A removed cell stays as a row with a null value, so that a late older update cannot revive it.
 # Cells that were never updated have a null update_id.
-CELLS = Table("cells", SCHEMAS["cell_updates"], CELL, partial(latest_by_key, order=UPDATE_ORDER))
+CELLS = Table(
+    "cells",
+    SCHEMAS["cell_updates"],
+    CELL,
+    partial(latest_by_key, order=UPDATE_ORDER),
+    order=CELL,
+    ranged=True,
+)
+# A product needs single columns as well as single rows, so its store keeps the cells both ways.
+CELLS_BY_COLUMN = replace(CELLS, name="cells_by_column", order=["tag", "j", "i"])
 SKIPPED_UPDATES = Table("skipped_updates", f"{SCHEMAS['cell_updates']}, reason string")
 # A cell's revision is the version of the store that computed it.
 PRODUCT = Table(
@@ -63,6 +67,7 @@ def start_product(store: Store, pair: DataFrame) -> None:
     if not store.has("start"):
         with store.commit("start") as commit:
             a, b = split_operands(write_starting_cells(commit, pair))
+            _keep_by_column(commit)
             _write_product(commit, sparse_product(a, b))
 
 
@@ -78,19 +83,19 @@ def refresh_product(store: Store, batch: str, updates: DataFrame) -> None:
 
     Affected are the cells with a term from an updated cell. Adding differences instead would let
     rounding errors pile up, and leave a residue where a huge wrong value is corrected. Only
-    the rows and columns that those cells need are taken from the stored operands.
+    the rows and columns that those cells need are read from the stored operands.
     """
     if store.has(batch):
         return
     with store.commit(batch) as commit:
-        updated = write_updates(commit, updates)
-        other_tag = F.expr(f"if(tag = {TAG_A}, {TAG_B}, {TAG_A})")
-        a, b = _stored_lines(commit, inner_index(), updated.select(other_tag, inner_index()))
-        updated_a, updated_b = split_operands(updated)
+        _keep_by_column(commit)
+        updated_a, updated_b = split_operands(write_updates(commit, updates))
+        a = _stored_lines(commit, TAG_A, updated_b.selectExpr("i AS j"))
+        b = _stored_lines(commit, TAG_B, updated_a.selectExpr("j AS i"))
         terms = join_inner_index(updated_a, b).union(join_inner_index(a, updated_b))
         affected = materialize(terms.select("i", "j").distinct())
-        needed = affected.selectExpr(f"explode(map({TAG_A}, i, {TAG_B}, j))")
-        a, b = (cells.dropna(subset="v") for cells in _stored_lines(commit, outer_index(), needed))
+        a = _stored_lines(commit, TAG_A, affected.select("i")).dropna(subset="v")
+        b = _stored_lines(commit, TAG_B, affected.select("j")).dropna(subset="v")
         _write_product(commit, masked_product(affected, a, b))
 
 
@@ -119,15 +124,21 @@ def write_updates(commit: Commit, updates: DataFrame) -> DataFrame:
     """Within a commit, set unusable updates aside, and store and return the latest of each cell."""
     checked = updates.withColumn("reason", _reason_to_skip())
     commit.write(SKIPPED_UPDATES, checked.where("reason IS NOT NULL"))
-    return commit.write(CELLS, checked.where("reason IS NULL").drop("reason"))
+    updated = commit.write(CELLS, checked.where("reason IS NULL").drop("reason"))
+    if commit.holds(CELLS_BY_COLUMN):
+        commit.write(CELLS_BY_COLUMN, updated, merged=True)
+    return updated
+
+
+def _keep_by_column(commit: Commit) -> None:
+    if not commit.holds(CELLS_BY_COLUMN):
+        commit.write(CELLS_BY_COLUMN, commit.read(CELLS), merged=True)
 
 
-def _stored_lines(commit: Commit, index: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The cells of A and B, removed ones included, whose tag and ``index`` are ``wanted``."""
-    key = ["tag", "line"]
-    lines = commit.read_revisions(CELLS).withColumn("line", index)
-    found = attach(lines, wanted.toDF(*key).distinct(), key, "semi")
-    return split_operands(materialize(CELLS.merge(found).select(*CELL, "v")))
+def _stored_lines(commit: Commit, tag: int, wanted: DataFrame) -> DataFrame:
+    """An operand's cells, removed ones included, in the ``wanted`` rows ``i`` or columns ``j``."""
+    table = CELLS if wanted.columns == ["i"] else CELLS_BY_COLUMN
+    return materialize(commit.read_keys(table, wanted, f"tag = {tag}").select("i", "j", "v"))
 
 
 def _write_product(commit: Commit, cells: DataFrame) -> None:

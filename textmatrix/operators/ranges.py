@@ -1,11 +1,15 @@
 """Generating index ranges and cutting tables into ranges."""
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import shuffle_width
 
 MIN_STRETCH = 4096
+# A condition for a scan has so many ranges at most, and is fitted to no more than so many keys.
+MAX_RANGES, MAX_LISTED_KEYS = 32, 10_000
 
 
 def expand_range(df: DataFrame, size: Column | str, name: str) -> DataFrame:
@@ -36,3 +40,18 @@ def split_by_range(df: DataFrame, position: Column, parts: int) -> list[DataFram
     starts = [low + (high - low + 1) * part // parts for part in range(parts)]
     earlier = [df.where((position >= a) & (position < b)) for a, b in zip(starts, starts[1:])]
     return [*earlier, df.where(position >= starts[-1])]
+
+
+def covering(keys: DataFrame) -> Column:
+    """A condition that all values of one non-null integer column meet, and that a scan can use.
+
+    It is a few ranges that leave out the widest gaps, or for very many keys just their span.
+    """
+    name = keys.columns[0]
+    values = sorted(keys.limit(MAX_LISTED_KEYS + 1).toArrow()[name].to_pylist())
+    if len(values) > MAX_LISTED_KEYS:
+        return F.col(name).between(*keys.select(F.min(name), F.max(name)).first())
+    by_gap = sorted(range(1, len(values)), key=lambda k: values[k - 1] - values[k])
+    spans = itertools.pairwise(sorted({0, *by_gap[: MAX_RANGES - 1], len(values)}))
+    ranges = (f"{name} >= {values[a]}L AND {name} <= {values[b - 1]}L" for a, b in spans)
+    return F.expr(" OR ".join(ranges) or "false")

@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster import filesystem
 from textmatrix.cluster.partitioning import fits_broadcast, stored_bytes
-from textmatrix.cluster.scratch import local_table, write_table
+from textmatrix.cluster.scratch import ROW_GROUP_VALUES, local_table, materialize, write_table
+from textmatrix.operators.joins import attach
+from textmatrix.operators.ranges import covering
 
 # A table with more folders than this is compacted, which bounds the cost of a read.
 MAX_FOLDERS = 16
+# The rows of a ranged table that a reader can skip or must read together.
+RANGE_ROWS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,10 @@ class Table:
     ``reduce(rows, key)`` leaves at most one row per ``key``, and must give the same result however
     the rows are grouped into batches. Without a key the table is a log that only grows.
 
-    Files are sorted by ``order``, so that a filter on those columns skips most of them. Rows that
-    fail the SQL condition ``live`` only hide earlier ones, and go when all folders are compacted.
+    Files are sorted by ``order``, so that a filter on those columns skips most of them. If the
+    table is ``ranged``, each batch is also dealt to its files by ranges of that order, which suits
+    ``read_keys``. Rows that fail the SQL condition ``live`` only hide earlier ones, and go when all
+    folders are compacted.
     """
 
     name: str
@@ -42,6 +48,7 @@ class Table:
     reduce: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
     order: Sequence[str] = ()
     live: str = "true"
+    ranged: bool = False
 
     def merge(self, rows: DataFrame) -> DataFrame:
         """The given rows as this table would hold them."""
@@ -68,6 +75,8 @@ class Commit:
             self._compact(table, folders, row_values)
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows = rows if merged else table.merge(rows)
+        if table.ranged:
+            rows, row_values = rows.repartitionByRange(*table.order), ROW_GROUP_VALUES // RANGE_ROWS
         rows = rows.sortWithinPartitions(*table.order) if table.order else rows
         written = write_table(rows, f"{self._store.path}/{folder}", row_values)
         folders.append(folder)
@@ -77,9 +86,19 @@ class Commit:
         """A table including what this commit has written to it so far."""
         return _read_folders(self._store, table, self._folders.get(table.name, []))
 
-    def read_revisions(self, table: Table) -> DataFrame:
-        """``read`` without merging, so that a join can pick its few keys before they are merged."""
-        return self.read(replace(table, key=()))
+    def holds(self, table: Table) -> bool:
+        """Whether this or an earlier commit has written to the table."""
+        return bool(self._folders.get(table.name))
+
+    def read_keys(self, table: Table, keys: DataFrame, condition: str = "true") -> DataFrame:
+        """``read`` for the rows that meet ``condition`` and have one of some integer ``keys``.
+
+        Their one column is named like a part of the table's key, and only such may be in the
+        condition. Both reach the scan, so a few keys cost a few row groups of a ranged table.
+        """
+        keys = materialize(keys.distinct())
+        revisions = self.read(replace(table, key=())).where(condition).where(covering(keys))
+        return table.merge(attach(revisions, keys, keys.columns, "semi"))
 
     def _compact(self, table: Table, folders: list[str], row_values: int | None) -> None:
         """Rewrite as one all folders from the first that is no larger than those after it.

@@ -50,6 +50,7 @@ ROW_PRODUCTS = Table(
     partial(latest_by_key, order=["revision"]),
     live="n_cells > 0",
 )
+VECTOR = Table("vector", "i long, v double", order=["i"], ranged=True)
 
 
 def multiply_arriving(
@@ -102,20 +103,23 @@ def follow_matrix_vector_product(
 ) -> StreamingQuery:
     """Keep A·x current under a stream of cell updates; read it with ``current_row_products``.
 
-    A starts as the left operand of the raw ``pair``. A batch computes again the rows it touches.
+    A starts as the left operand of the raw ``pair``. A batch computes again the rows it touches,
+    and reads only those and the entries of x that they meet.
     """
     is_a = F.col("tag") == TAG_A
 
     def write_rows(commit: Commit, cells: DataFrame) -> None:
-        rows = matrix_vector_product(cells, x).selectExpr(
+        if not commit.holds(VECTOR):
+            commit.write(VECTOR, x.select("i", "v"))
+        entries = commit.read_keys(VECTOR, cells.selectExpr("j AS i"))
+        rows = matrix_vector_product(cells, entries).selectExpr(
             "i", "n_cells", "v", f"{commit.version}L AS revision"
         )
         commit.write(ROW_PRODUCTS, rows, merged=True)
 
     def update(batch: DataFrame, commit: Commit) -> None:
-        updated = write_updates(commit, batch)
-        earlier = attach(store.read(CELLS), updated.select("i").distinct(), ["i"], "semi")
-        write_rows(commit, CELLS.merge(updated.unionByName(earlier)))
+        touched = write_updates(commit, batch).select("i")
+        write_rows(commit, materialize(commit.read_keys(CELLS, touched)))
 
     if not store.has("start"):
         with store.commit("start") as commit:
