@@ -154,19 +154,3 @@ def _improve(rows: DataFrame, model: _Columns, floor: float) -> _Columns:
     mean = second[rank, :rank]
     spread = np.linalg.cholesky(second[:rank, :rank] - np.outer(mean, mean))
     return _Columns(offsets + factors @ mean, factors @ spread, max(noise, floor))
-
-
-def _fit_wide(cells: DataFrame, rank: int) -> LowRankModel:
-    known = cells.dropna()
-    rows, columns = (materialize(index_values(known, index, "id")) for index in "ij")
-    offsets = materialize(known.groupBy("j").agg(F.avg("v").alias("offset")).join(columns, "j"))
-    ratings = attach(attach(known, rows.toDF("i", "user"), ["i"]), offsets, ["j"]).selectExpr(
-        "user", "id AS item", "v - offset AS rating"
-    )
-    blocks = cells.sparkSession.sparkContext.defaultParallelism
-    als = ALS(rank=rank, regParam=0.05, seed=0).setNumBlocks(blocks).fit(materialize(ratings))
-    vector = "cast(features AS array<double>) AS vector"
-    return LowRankModel(
-        als.userFactors.join(rows, "id").selectExpr("i", vector),
-        als.itemFactors.join(offsets, "id").selectExpr("j", "offset", vector),
-    )
