@@ -1,9 +1,14 @@
+import re
+from collections import Counter
+from html.parser import HTMLParser
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.samples import in_order, prose, table, tuples
+from textmatrix.llm import queries
 from textmatrix.llm.html_extraction import main_text
 from textmatrix.llm.suffix_array import pages_sharing, suffix_array
 
@@ -17,6 +22,20 @@ MARKUP = {
     "<div class='has-sidebar'>a <span class=share>x</span>b<i>c</i><button>y</button>": "a bc",
     "<p class=cookie-notice>n<p>a<p hidden>h<ul><li><a href='/>'>menu</a><li>b</ul>": "a\n\nb",
     "<form><article>a</article></form>": "a",
+    "<div class=content-sidebar-wrap><article>a</article><div class=sidebar>s t</div></div>": "a",
+    "<div class=right-sidebar><h1>T</h1><p>a b<div class=widget-area>w x y</div></div>": "T\n\na b",
+    "<article class='post comments-open'>a<ol class=comment-list><li>c d e</ol></article>f": "a",
+    "<article>a<section id=related-work>b</section><h2 id=social-impact>c": "a\n\nb\n\nc",
+    "<article>a<section id=market-share>b</section><section id=comments>c</section>": "a\n\nb",
+    "<article>a<ul class=more-related-reading><li><a href=/>elsewhere</a></ul>": "a",
+    "<form><nav>n</nav><div><p>a b<p>c</div></form>": "a b\n\nc",
+    "<main><p>a b c</p><article>d e</article></main><article>f g</article>": "a b c",
+    "<main><h1>T</h1><p>a b c</main><article>a longer reader's comment</article>": "T\n\na b c",
+    "<main><header><h1>T</h1></header><p>a</main>": "T\n\na",
+    "<header><h1>Site</h1></header><main><h1>T</h1><article>a</article></main>": "T\n\na",
+    "<h1>T</h1><p>by me</p><article>a b c d e</article>": "T\n\nby me\n\na b c d e",
+    "<article>a b</article><article>c</article>": "a b\n\nc",
+    "<nav>n</nav><div class=ad>buy this</div><article></article><footer>f</footer>": "",
     "1 < 2 <svg/> ok <p title='unclosed": "1 < 2 ok",
     "<div>" * 20_000 + prose(40_000, 0) + "</b>" * 20_000: prose(40_000, 0),
     "<html><body></body></html>": "",
@@ -112,6 +131,63 @@ def test_notices_inside_articles_go_but_near_copies_stay(spark, shard_bytes):
     assert texts(spark, rows, shard_bytes=shard_bytes) == in_order(expected)
 
 
+def test_a_line_that_many_articles_have_in_different_places_stays(spark):
+    line, headline, expected = prose(12, 1), prose(10, 2), []
+    for k in range(48):
+        paragraphs = [prose(30, 100 + k), prose(30, 200 + k)]
+        paragraphs[k % 4 : k % 4] = [line] * (k % 4 < 3)
+        expected.append((k, "\n\n".join([headline, *paragraphs])))
+    pages = {k: "<article><h1>" + text.replace("\n\n", "</h1><p>") for k, text in expected}
+    rows = [(k, "http://a.example/", html) for k, html in pages.items()]
+    assert texts(spark, rows) == in_order(expected)
+
+
+def test_a_large_host_is_parsed_and_shuffled_once(spark):
+    rows = [(k, f"http://a.example/{k}", unmarked_page(k)) for k in range(64)]
+    found = main_text(table(spark, rows, PAGES), shard_bytes=1)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("MapInArrow") == 1 and plan.count("GroupsInArrow") >= 4
+
+
+class ArticleText(HTMLParser):
+    """The paragraphs and headline inside ``article``, by the standard library's parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.blocks = [""]
+        self.feed(re.search("(?s)<article>.*</article>", html)[0])
+        self.text = "\n\n".join(" ".join(block.split()) for block in self.blocks if block.strip())
+
+    def handle_starttag(self, tag, attributes):
+        self.blocks[-1] += " " * (tag == "br")
+        self.blocks += [""] * (tag in ("p", "h1"))
+
+    def handle_data(self, data):
+        self.blocks[-1] += data
+
+
+def test_every_stored_page_gives_its_whole_article(spark, data_root):
+    pages = queries.read(spark, f"{data_root}/sf0.1", "pages").collect()
+    found = queries.page_texts(spark, f"{data_root}/sf0.1").select("page_id", "text")
+    assert dict(found.collect()) == {page.page_id: ArticleText(page.html).text for page in pages}
+
+
+def test_stored_pages_lose_their_repeated_layouts_without_any_hint(spark, data_root):
+    def flattened(html):
+        html = re.sub("</?(nav|ul|a|article)( [^>]*)?>", "", html)
+        return re.sub("<(/?)(div|footer|h1|li)[^>]*>", r"<\1p>", html)
+
+    pages = queries.read(spark, f"{data_root}/sf0.1", "pages").collect()
+    layouts = [(page.url.split("/")[2], re.search("<nav>.*</nav>", page.html)[0]) for page in pages]
+    uses = Counter(layouts)
+    found = dict(texts(spark, [(page_id, url, flattened(html)) for page_id, url, html in pages]))
+    recurring = [page for page, layout in zip(pages, layouts) if uses[layout] >= 3]
+    clean = [found[page.page_id] in ArticleText(page.html).text for page in recurring]
+    whole = [found[page.page_id] == ArticleText(page.html).text for page in recurring]
+    assert len(recurring) > 400 and np.mean(clean) > 0.9 and np.mean(whole) > 0.8
+
+
 @given(
     st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 4)
 )

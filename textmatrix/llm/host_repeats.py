@@ -1,160 +1,149 @@
 """The substrings that many pages of a host share, counted exactly over all of its shards.
 
-Sending every substring would shuffle many times the text. So a shard first reports only those on
-more of its pages than its *floor*, which bounds the host's count of any substring from above. The
-few whose bound reaches the threshold are then counted in every shard.
+Sending every substring would shuffle many times the text. So a shard's suffix array first reports
+only those on more of its pages than a *floor*, and by how much. A substring that is frequent on the
+host must exceed the floors by a known amount in all, and the few that do are counted in every
+shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.partitioning import shuffle_width
-from textmatrix.cluster.scratch import (
-    materialize,
-    releasing_shuffles,
-    scratch_path,
-    temporary_scratch,
-    write_table,
-)
-from textmatrix.functions.arrow import iter_rows
-from textmatrix.llm.arrays import GOLDEN, list_array, owners, runs
-from textmatrix.llm.corpus import materialize_in_batches
+from textmatrix.llm.arrays import runs
+from textmatrix.llm.page_streams import Stream, concatenate, distinct_pages
 from textmatrix.llm.suffix_array import pages_sharing
-from textmatrix.llm.words import Words, split_words
-from textmatrix.operators.joins import attach
+from textmatrix.operators.grouping import sum_by_key
 
-BATCH_BYTES = 4 << 20
 # A floor is this part of the wanted share. It shifts work between the passes, never the result.
 FLOOR_PART = 0.75
 
-_SHARDS = (
-    "host string, n_pages long, floor long, packed binary, n_bytes long, "
-    "reported array<long>, excess array<long>"
-)
+_HOST = ["host", "shards", "n_pages"]
+_COUNTS = "host string, shards long, n_pages long, substring long, n double"
 
 
-def frequent_substrings(pages: DataFrame, length: int, share: float) -> DataFrame:
-    """``(host, n_pages, substrings, counts)`` for each host of ``(host, shards, content, text)``.
+class Shards:
+    """``PARSED`` pages with their ``shard`` among the ``shards`` of their host.
 
-    ``substrings`` are the ascending ``substring_hashes`` of all runs of ``length`` words that are
-    on ``share`` of the host's pages or more, and ``counts`` their numbers of pages. Pages of equal
-    ``content``, a hash, are one page. A text is a single line.
+    All passes are parts of one query and take all columns, so that Spark reads them from one and
+    the same shuffle, and no page is parsed, moved or stored twice.
     """
 
-    def report(shard: pa.Table) -> pa.Table:
-        return _report(shard, length, share)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_count(shard, length) for shard in iter_rows(batches))
-
-    spark = pages.sparkSession
-    result_path = scratch_path(spark, "substrings")
-    with temporary_scratch(spark), releasing_shuffles(spark):
-        shards = materialize_in_batches(
-            pages.selectExpr("host", "pmod(content, shards) AS shard", "content", "text")
-            .repartition(shuffle_width(spark), "host", "shard")
-            .dropDuplicates(["host", "shard", "content"])
-            .groupBy("host", "shard")
-            .applyInArrow(report, _SHARDS),
-            BATCH_BYTES,
-            row_values=BATCH_BYTES // 4,
-        )
-        hosts = materialize(
-            shards.groupBy("host").agg(*(F.sum(name).alias(name) for name in ("n_pages", "floor")))
-        )
-        reported = (
-            shards.selectExpr("host", "inline(arrays_zip(reported, excess))")
-            .groupBy("host", "reported")
-            .agg(F.sum("excess").alias("excess"))
-        )
-        candidates = (
-            attach(reported, hosts, ["host"])
-            .where(F.col("floor") + F.col("excess") >= share * F.col("n_pages"))
-            .groupBy("host")
-            .agg(F.expr("sort_array(collect_list(reported)) AS candidates"))
-        )
-        counted = (
-            attach(shards.select("host", "packed", "n_bytes"), candidates, ["host"])
-            .mapInArrow(count, "host string, substring long, n long")
-            .groupBy("host", "substring")
-            .agg(F.sum("n").alias("n"))
-        )
-        # A list is at most 1 / share times as long as the host's mean page.
-        frequent = (
-            attach(counted, hosts, ["host"])
-            .where(F.col("n") >= share * F.col("n_pages"))
-            .groupBy("host")
-            .agg(F.expr("sort_array(collect_list(struct(substring, n))) AS found"))
-        )
-        listed = hosts.join(frequent.hint("merge"), "host", "left").selectExpr(
-            "host",
-            "n_pages",
-            "coalesce(found.substring, array()) AS substrings",
-            "coalesce(found.n, array()) AS counts",
-        )
-        return write_table(listed, result_path)
-
-
-def substring_hashes(words: Words, length: int) -> np.ndarray:
-    """For each place, a hash of the ``length`` words from there that is the same in every task."""
-    encoded = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-    padded, n = np.pad(hashes[words.codes], (0, length)), len(words.codes)
-    combined = np.zeros(n, np.uint64)
-    for shift in range(length):
-        combined *= GOLDEN
-        combined += padded[shift : shift + n]
-    return combined.view(np.int64)
-
-
-def locate(hashes: np.ndarray, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of those ``hashes`` that are in an ascending list, and their places in it."""
-    entries = listed.searchsorted(hashes)
-    places = np.flatnonzero(entries < len(listed))
-    places = places[listed[entries[places]] == hashes[places]]
-    return places, entries[places]
+    def __init__(self, parsed: DataFrame, partitions: int):
+        self._partitions = partitions
+        self._dealt = parsed.repartition(partitions, "host", "shard")
+
+    def apply(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Call ``task`` with the pages of each shard."""
+        return self._grouped(self._dealt).applyInArrow(task, schema)
+
+    def apply_with(self, notes: DataFrame, task: Callable, schema: str) -> DataFrame:
+        """Call ``task`` with the pages of each shard and its ``(host, shard, ...)`` notes."""
+
+        def unless_empty(pages: pa.Table, noted: pa.Table) -> pa.Table:
+            return task(pages, noted) if pages else pa.table({})
+
+        notes = self._grouped(notes.repartition(self._partitions, "host", "shard"))
+        return self._grouped(self._dealt).cogroup(notes).applyInArrow(unless_empty, schema)
 
+    @staticmethod
+    def _grouped(rows: DataFrame):
+        return rows.toDF(*rows.columns).groupBy("host", "shard")
 
-def _within_page(words: Words, length: int) -> np.ndarray:
-    """Which places have ``length`` words before their page ends."""
-    return np.arange(len(words.codes)) + length <= np.repeat(words.offsets[1:], words.lengths)
-
-
-def _report(shard: pa.Table, length: int, share: float) -> pa.Table:
-    """One row with the shard's distinct pages, and the substrings that exceed its floor."""
-    texts = shard["text"].combine_chunks()
-    words, numbers = split_words(texts), np.arange(len(texts))
-    tokens = np.insert(words.codes, words.offsets[1:], -1 - numbers)
-    sharing = pages_sharing(tokens, owners(words.lengths + 1), length)[tokens >= 0]
-    floor = int(FLOOR_PART * share * len(texts))
-    places = np.flatnonzero((sharing > floor) & _within_page(words, length))
-    reported, first = np.unique(substring_hashes(words, length)[places], return_index=True)
-    lines = "\n".join(texts.to_pylist()).encode()
-    return pa.table(
-        {
-            "host": shard["host"][:1],
-            "n_pages": [len(texts)],
-            "floor": [floor],
-            "packed": [pa.compress(lines, "zstd", asbytes=True)],
-            "n_bytes": [len(lines)],
-            "reported": list_array([len(first)], reported),
-            "excess": list_array([len(first)], sharing[places[first]] - floor),
-        }
+
+def frequent_substrings(shards: Shards, length: int, min_pages: int, share: float) -> DataFrame:
+    """Notes ``(host, shard, n_pages, substrings, counts)`` for hosts of more than one shard.
+
+    ``substrings`` are the ascending hashes of all runs of ``length`` tokens that are on
+    ``min_pages`` and ``share`` of the host's distinct pages, and ``counts`` their numbers of pages.
+    A list is at most 1 / ``share`` times as long as the host's mean page. A host without any gets
+    no note.
+    """
+
+    def report(stream: Stream, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sharing = pages_sharing(stream.tokens, stream.page, length)
+        excess = sharing - FLOOR_PART * share * (stream.page[-1] + 1)
+        places = np.flatnonzero((excess > 0) & stream.within_page(length))
+        reported, first = np.unique(stream.substring_hashes(length)[places], return_index=True)
+        return reported, excess[places[first]]
+
+    def count(stream: Stream, notes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        places, entries = _locate(stream, length, candidates := _listed(notes, "substrings"))
+        seen = np.unique(entries << 32 | stream.page[places]) >> 32
+        starts, n_pages = runs(seen)
+        return candidates[seen[starts]], n_pages
+
+    needed, census = F.greatest(F.lit(min_pages), share * F.col("n_pages")), _census(shards)
+    # The thousandth of a page allows for rounding in the sum.
+    least_excess = needed - FLOOR_PART * share * F.col("n_pages") - 1e-3
+    candidates = _as_notes(_summed(shards, census, report).where(F.col("n") >= least_excess))
+    notes = census.unionByName(candidates.drop("counts"), allowMissingColumns=True)
+    return _as_notes(_summed(shards, notes, count).where(F.col("n") >= needed))
+
+
+def host_sharing(stream: Stream, length: int, notes: pa.Table) -> np.ndarray:
+    """``pages_sharing`` over the whole host, from its note. Counts too low to matter are zero."""
+    places, entries = _locate(stream, length, _listed(notes, "substrings"))
+    sharing = np.zeros(len(stream.tokens))
+    sharing[places] = _listed(notes, "counts")[entries]
+    return sharing
+
+
+def _census(shards: Shards) -> DataFrame:
+    """Notes of a host's distinct ``n_pages``, and of each ``copy`` that another shard counts."""
+
+    def contents(pages: pa.Table) -> pa.Table:
+        names = ["host", "shards", "content", "shard"]
+        return pages.filter(pc.field("shards") > 1).group_by(names, use_threads=False).aggregate([])
+
+    holders = (
+        shards.apply(contents, "host string, shards long, content long, shard long")
+        .groupBy("host", "shards", "content")
+        .agg(F.sort_array(F.collect_list("shard")).alias("holders"))
+    )
+    copies = holders.selectExpr(
+        "host", "content AS copy", "explode(slice(holders, 2, size(holders))) AS shard"
     )
+    sizes = holders.groupBy("host", "shards").agg(F.count("holders").alias("n_pages"))
+    return _to_every_shard(sizes).unionByName(copies, allowMissingColumns=True)
+
 
+def _summed(shards: Shards, notes: DataFrame, measure: Callable) -> DataFrame:
+    """The sums over each large host of what ``measure`` finds in the pages that a shard counts."""
 
-def _count(shard: dict, length: int) -> pa.RecordBatch:
-    """The number of the shard's pages that hold each of its host's candidates."""
-    lines = pa.decompress(shard["packed"], shard["n_bytes"], "zstd", asbytes=True).decode()
-    words = split_words(pa.array(lines.split("\n")))
-    places, entries = locate(substring_hashes(words, length), shard["candidates"])
-    sightings = entries << 32 | owners(words.lengths)[places]
-    seen = np.unique(sightings[_within_page(words, length)[places]]) >> 32
-    starts, n_pages = runs(seen)
-    host, substring = pa.repeat(shard["host"], len(starts)), shard["candidates"][seen[starts]]
-    return pa.record_batch({"host": host, "substring": substring, "n": n_pages})
+    def task(pages: pa.Table, noted: pa.Table) -> pa.Table:
+        if not noted or not (own := pages.filter(~pc.field("content").isin(noted["copy"]))):
+            return pa.table({})
+        substrings, n = measure(concatenate(list(distinct_pages(own).values())), noted)
+        host = own["host"][0], own["shards"][0], pc.max(noted["n_pages"])
+        columns = {name: pa.repeat(value, len(n)) for name, value in zip(_HOST, host)}
+        return pa.table(columns | {"substring": substrings, "n": n.astype(float)})
+
+    return sum_by_key(shards.apply_with(notes, task, _COUNTS), [*_HOST, "substring"])
+
+
+def _as_notes(counts: DataFrame) -> DataFrame:
+    found = F.expr("sort_array(collect_list(struct(substring, n))) AS found")
+    lists = counts.groupBy(*_HOST).agg(found)
+    return _to_every_shard(lists.selectExpr(*_HOST, "found.substring substrings", "found.n counts"))
+
+
+def _to_every_shard(hosts: DataFrame) -> DataFrame:
+    return hosts.withColumn("shard", F.expr("explode(sequence(0L, shards - 1))")).drop("shards")
+
+
+def _listed(notes: pa.Table, name: str) -> np.ndarray:
+    return pc.list_flatten(notes[name]).to_numpy()
+
+
+def _locate(stream: Stream, length: int, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the substrings that are in an ascending list, and their places in it."""
+    hashes = stream.substring_hashes(length)
+    entries = listed.searchsorted(hashes)
+    places = np.flatnonzero((entries < len(listed)) & stream.within_page(length))
+    places = places[listed[entries[places]] == hashes[places]]
+    return places, entries[places]

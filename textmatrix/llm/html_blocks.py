@@ -3,11 +3,11 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
-# How surely markup declares a block to be the main text.
-UNMARKED, IN_MAIN, IN_ARTICLE = range(3)
+# The kinds of region. A frame surrounds an article, and so does a header outside of one.
+PAGE, MAIN, ARTICLE, FORM, HEADER, FRAME = range(6)
 
 # Elements of the HTML standard: those that start a block, have no content, or hold no markup.
 BLOCK_TAGS = frozenset(
@@ -23,7 +23,7 @@ RAW_TEXT_TAGS = "iframe noembed noframes noscript script style textarea title".s
 SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 HIDDEN_TAGS = frozenset("audio button canvas object select svg template video".split())
 # Elements, and words in class, id and role attributes, that name what surrounds an article.
-FRAME_TAGS = frozenset("aside dialog footer form header menu nav".split())
+FRAME_TAGS = frozenset("aside dialog footer menu nav".split())
 FRAME_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
@@ -32,6 +32,13 @@ FRAME_WORDS = frozenset(
 )
 # In a class name, these mean that the element only has or concerns the thing named.
 RELATION_WORDS = frozenset("category has no tag with without".split())
+# After a word for a frame, these name a part or a place of it.
+PART_WORDS = frozenset(
+    "area articles bar block body bottom box buttons container content form icons inner item left "
+    "links list posts right section slot stories text thread top unit wrap wrapper".split()
+)
+# The id of these is usually made from the words of a heading.
+ANCHOR_TAGS = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -44,45 +51,61 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """Text with single spaces, its element, and the share of it that is in links.
+    """Text with single spaces, its element, its innermost region, and the share of it in links.
 
-    ``container`` is equal for blocks whose parents have the same tags and classes all the way up.
-    The parent lies at ``depth``, and ``shared_depth`` elements also enclose the block before.
+    It is ``doubted`` if a name around it has a frame's word among others. ``container`` is equal
+    for blocks whose parents have the same tags and classes all the way up. The parent lies at
+    ``depth``, and ``shared_depth`` elements also enclose the block before.
     """
 
     text: str
     tag: str
-    rank: int
-    in_frame: bool
-    link_share: float = 0.0
-    container: int = 0
-    depth: int = 0
-    shared_depth: int = 0
+    region: int
+    doubted: bool
+    link_share: float
+    container: int
+    depth: int
+    shared_depth: int
+
+
+class Region(NamedTuple):
+    """An element whose tag, role or name says what it is. Like elements have equal ``path``."""
+
+    kind: int
+    parent: int
+    path: int
+
+
+class Page(NamedTuple):
+    """The non-empty blocks in page order, and the regions, of which the first is the page."""
+
+    blocks: list[Block]
+    regions: list[Region]
 
 
 class _Element(NamedTuple):
-    """An open element with what it inherits. ``frame`` is the tag that made it a frame."""
+    """An open element with what it inherits."""
 
     tag: str = ""
     block: str = "body"
-    rank: int = UNMARKED
-    frame: str = ""
+    region: int = 0
+    doubted: bool = False
     hidden: bool = False
     path: int = 0
     container: int = 0
     depth: int = 0
 
 
-def blocks(page: str) -> list[Block]:
-    """The non-empty blocks in page order. Any string is accepted, in time linear in its length."""
+def parse(page: str) -> Page:
+    """Any string is accepted, in time linear in its length."""
     found, parts, link_chars, shared_depth = [], [], 0, 0
-    stack, n_open = [_Element()], Counter()
+    stack, n_open, regions, paths = [_Element()], Counter(), [Region(PAGE, 0, 0)], {}
 
     def end_block() -> None:
         nonlocal link_chars, shared_depth
         if text := " ".join("".join(parts).split()):
             top = stack[-1]
-            markup = top.block, top.rank, bool(top.frame), link_chars / len(text)
+            markup = top.block, top.region, top.doubted, round(link_chars / len(text), 2)
             found.append(Block(text, *markup, top.container, top.depth - 1, shared_depth))
             shared_depth = top.depth
         parts.clear()
@@ -112,31 +135,10 @@ def blocks(page: str) -> list[Block]:
                 close("p")
             if tag == "a" or tag in SELF_ENDING_TAGS and stack[-1].block == tag:
                 close(tag)
-            stack.append(_enter(stack[-1], tag, attributes))
+            stack.append(_enter(stack[-1], tag, attributes, regions, paths))
             n_open[tag] += 1
     end_block()
-    return found
-
-
-def main_stretch(page: Sequence[Block], n_words: Sequence[float]) -> range:
-    """The blocks of the container that has most of a page's words, from the title before it.
-
-    This sets an article apart from unmarked comments. Without such a container, it is all blocks.
-    """
-    weights = Counter()
-    for block, n in zip(page, n_words):
-        weights[block.container] += n
-    container, weight = weights.most_common(1)[0]
-    title = next((k for k, block in enumerate(page) if block.tag == "h1" and n_words[k]), None)
-    inside = [k for k, block in enumerate(page) if block.container == container]
-    if 2 * weight <= weights.total():
-        return range(len(page))
-    first, end, depth = inside[0], inside[-1] + 1, page[inside[0]].depth
-    while first and page[first].shared_depth >= depth:
-        first -= 1
-    while end < len(page) and page[end].shared_depth >= depth:
-        end += 1
-    return range(first if title is None else min(first, title), end)
+    return Page(found, regions)
 
 
 def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
@@ -152,26 +154,49 @@ def _scan(page: str) -> Iterator[tuple[str, str, str, str]]:
     yield page[at:], "/", "", ""
 
 
-def _enter(parent: _Element, tag: str, attributes: str) -> _Element:
-    _, block, rank, frame, hidden, path, container, depth = parent
+def _enter(
+    parent: _Element, tag: str, attributes: str, regions: list[Region], paths: dict[tuple, int]
+) -> _Element:
+    """The element that a start tag opens. A region or a path that it begins is added to those."""
+    _, block, region, doubted, hidden, path, container, depth = parent
     roles, values = {tag}, {}
     if attributes and tag not in ("html", "body"):
         pairs = _ATTRIBUTE.findall(attributes.lower())
         values = {name: value.strip("\"'") for name, value in pairs}
         hidden |= "hidden" in values or bool(_NOT_SHOWN.search(values.get("style", "")))
         roles.update(values.get("role", "").split())
-        for name in f"{values.get('class', '')} {values.get('id', '')}".split():
-            if RELATION_WORDS.isdisjoint(words := re.findall("[a-z]+", name)):
-                roles.update(word for word in words if word in FRAME_WORDS or word == "header")
-
-    # Within an article a header holds its title, and some sites wrap whole pages in a form.
-    if rank == IN_ARTICLE:
-        roles.discard("header")
-    if "main" in roles or "article" in roles and frame == "form":
-        frame = ""
-    if not (FRAME_TAGS.isdisjoint(roles) and FRAME_WORDS.isdisjoint(roles)):
-        frame, hidden = (frame or tag, hidden) if tag in BLOCK_TAGS else (frame, True)
-    rank = max(rank, IN_ARTICLE * ("article" in roles), IN_MAIN * ("main" in roles))
+        roles.update(map(_meaning, values.get("class", "").split()))
+        roles.add(_meaning(values.get("id", ""), is_anchor=tag in ANCHOR_TAGS))
+
+    kind = _kind(roles, regions[region].kind)
+    doubted = (doubted or "doubted" in roles) and kind not in (MAIN, ARTICLE)
     if tag in BLOCK_TAGS:
-        block, path, container, depth = tag, hash((path, tag, values.get("class"))), path, depth + 1
-    return _Element(tag, block, rank, frame, hidden or tag in HIDDEN_TAGS, path, container, depth)
+        block, container, depth = tag, path, depth + 1
+        path = paths.setdefault((path, tag, values.get("class")), len(paths) + 1)
+    elif kind in (HEADER, FRAME):
+        hidden = True
+    if kind is not None and not hidden:
+        regions.append(Region(kind, region, path))
+        region = len(regions) - 1
+    hidden |= tag in HIDDEN_TAGS
+    return _Element(tag, block, region, doubted, hidden, path, container, depth)
+
+
+def _meaning(name: str, is_anchor: bool = False) -> str:
+    """The frame's word that a class or id stands for; ``doubted`` if it merely has one."""
+    words = re.findall("[a-z]+", name)
+    telling = [word for word in words if word in FRAME_WORDS or word == "header"]
+    if not telling or not RELATION_WORDS.isdisjoint(words):
+        return ""
+    names_a_part = words[0] in telling and PART_WORDS.issuperset(set(words).difference(telling))
+    return telling[0] if names_a_part or words[-1] in telling and not is_anchor else "doubted"
+
+
+def _kind(roles: set[str], around: int) -> int | None:
+    if "main" in roles:
+        return MAIN
+    if not (FRAME_TAGS.isdisjoint(roles) and FRAME_WORDS.isdisjoint(roles)):
+        return FRAME
+    if "header" in roles and around not in (MAIN, ARTICLE):
+        return HEADER
+    return ARTICLE if "article" in roles else FORM if "form" in roles else None

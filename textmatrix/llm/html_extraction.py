@@ -1,74 +1,72 @@
 """The main text of web pages, found by what the pages of a host do not share.
 
 The token streams of a host's pages are concatenated and put in a suffix array, which shows every
-long substring that recurs on different pages. What those cover is the host's template and is
-removed; the unique runs stay. Markup adds what repetition cannot show: comments and adverts that
-differ on every page, and the template of a host with too few pages.
+long substring that recurs on different pages. What those cover is the host's template. The region
+with the most words outside it is the page's main text, from which the template is removed. Markup
+adds what repetition cannot show: comments and adverts that differ on every page, and the template
+of a host with too few pages.
 
 A large host is dealt into shards with a suffix array each. Their counts are added up over the host
 and meet one threshold, so the texts do not depend on the number of shards.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import shuffle_width, spread
 from textmatrix.cluster.scratch import materialize
-from textmatrix.functions.arrow import iter_rows, to_batches
 from textmatrix.llm import urls
-from textmatrix.llm.arrays import owners, runs
+from textmatrix.llm.arrays import offsets_of, owners, runs
 from textmatrix.llm.corpus import whole_text
-from textmatrix.llm.host_repeats import frequent_substrings, locate, substring_hashes
-from textmatrix.llm.html_blocks import UNMARKED, Block, blocks, main_stretch
+from textmatrix.llm.host_repeats import Shards, frequent_substrings, host_sharing
+from textmatrix.llm.html_blocks import Page
+from textmatrix.llm.page_layout import DECLARED, LOOSE, OUTSIDE, block_roles, main_stretch
+from textmatrix.llm.page_streams import PARSED, Stream, concatenate, distinct_pages, parse_batches
 from textmatrix.llm.suffix_array import covered, pages_sharing
-from textmatrix.llm.words import Words, split_words
 from textmatrix.operators.joins import attach
 
-SHARD_BYTES = 2 << 20
+# The html behind one suffix array, and behind one task.
+SHARD_BYTES, TASK_BYTES = 2 << 20, 16 << 20
 MIN_SHARD_PAGES = 16
 # A block with this share of its words covered goes whole, such as a byline with a changing date.
 WHOLE_BLOCK_SHARE = 0.7
-# Outside a declared article, a block with more of its text in links is a menu.
-MAX_LINK_SHARE = 0.5
 # A page that would keep less of its text is a near copy of other pages, not an empty template.
 MIN_KEPT_SHARE = 0.1
 
-_PAGE_END = Block("", "end", UNMARKED, in_frame=True)
-
 
 @dataclass(frozen=True)
 class Template:
     """Substrings of ``min_tokens`` on ``min_pages`` pages and ``min_share`` of all are template.
 
-    Tokens are words and the tags that start blocks. Articles quote each other, so where markup
-    declares the main text, part of a block goes only if ``article_pages`` and ``article_share``
-    hold it. A whole block also goes, as a notice, if ``notice_pages`` and ``min_share`` hold it.
+    Tokens are words and the tags that start blocks. A host may have many layouts, so blocks that
+    repeat both a page's start and its end need only ``layout_share``.
+
+    Articles quote each other, so where markup declares the main text, a repeat goes only if
+    ``article_pages`` and ``article_share`` hold it. Whole blocks also go, as a notice, if
+    ``notice_pages`` and ``notice_share`` hold them in the same place, at the article's start or
+    end.
     """
 
     min_tokens: int = 8
     min_pages: int = 3
     min_share: float = 0.1
+    layout_share: float = 0.01
     article_pages: int = 8
     article_share: float = 0.8
     notice_pages: int = 16
+    notice_share: float = 0.5
 
-
-class _Stream(NamedTuple):
-    """The tokens of a shard: each block's tag and words, and a unique token after each page."""
-
-    tokens: np.ndarray
-    is_word: np.ndarray
-    block: np.ndarray
-    page: np.ndarray
-    words: Words
+    def lowest_bar(self) -> tuple[int, float]:
+        """The pages and the share below which no rule cares about a repeat."""
+        shares = self.min_share, self.layout_share, self.article_share, self.notice_share
+        return min(self.min_pages, self.article_pages, self.notice_pages), min(shares)
 
 
 def main_text(
@@ -77,176 +75,136 @@ def main_text(
     """``(page_id, url, text, n_template_words)`` for every row of ``(page_id, url, html)``.
 
     ``text`` is the page's blocks in order, joined by blank lines, with character references decoded
-    and white space as single spaces. ``n_template_words`` counts the words that the suffix array
-    removed. Null or empty html gives an empty text; broken and very long html is read to its end.
-    Pages with the same blocks, such as repeated rows, count as one page and get the same text. A
-    page without a host is compared with no other. An empty table gives no rows.
+    and white space as single spaces. Its headline always stays. ``n_template_words`` counts the
+    words that only the suffix array removed, where markup would have kept them.
+
+    Null or empty html gives an empty text; broken and very long html is read to its end. Pages with
+    the same blocks, such as repeated rows, count as one page and get the same text. Of regions with
+    equal evidence the first is taken. A page without a host is compared with no other. An empty
+    table gives no rows.
     """
     pages = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("string"),
-        whole_text("html"),
         urls.host(F.col("url")).alias("host"),
+        whole_text("html"),
     )
-    by_size = f"ceil(sum(octet_length(html)) / {shard_bytes})"
-    by_count = f"count(*) div {MIN_SHARD_PAGES}"
-    large = pages.groupBy("host").agg(F.expr(f"least({by_size}, {by_count}) AS shards"))
-    large = materialize(large.where("shards > 1 AND host != ''"))
-    outlines = attach(spread(pages, "page_id", "url"), large, ["host"]).mapInArrow(
-        lambda batches: to_batches(_outlines(batches)),
-        "host string, shards long, content long, text string",
-    )
-    least_share = min(template.min_share, template.article_share)
-    frequent = frequent_substrings(outlines, template.min_tokens, least_share)
-    totals = attach(frequent, large, ["host"]).selectExpr(
-        "host AS site",
-        "explode(sequence(0, shards - 1)) AS part",
-        "n_pages",
-        "substrings",
-        "counts",
-    )
-    dealt = attach(pages, large, ["host"], "left").selectExpr(
-        "page_id",
-        "url",
-        "html",
-        "host",
-        "if(host = '', xxhash64(page_id, html), pmod(xxhash64(page_id, url), coalesce(shards, 1)))"
-        " AS shard",
+    hosts = materialize(
+        pages.groupBy("host").agg(F.expr("sum(octet_length(html)) n_bytes"), F.expr("count(*) n"))
     )
-
-    def extract(shard: pa.Table, total: pa.Table) -> pa.Table:
-        if not shard:
-            return pa.table({})
-        host = next(iter_rows(total.to_batches())) if total else None
-        parsed = [_parse(html.as_py()) for html in shard["html"]]
-        distinct = list(dict.fromkeys(parsed))
-        results = dict(zip(distinct, _remove_template(distinct, host, template)))
-        texts, n_words = zip(*(results[page] for page in parsed))
+    n_shards = F.expr(f"least(ceil(n_bytes / {shard_bytes}), n div {MIN_SHARD_PAGES}) AS shards")
+    large = hosts.select("host", n_shards).where("shards > 1 AND host != ''")
+    n_tasks = math.ceil((hosts.agg(F.sum("n_bytes")).first()[0] or 0) / TASK_BYTES)
+
+    parsed = spread(pages, "page_id", "url").mapInArrow(parse_batches, PARSED)
+    shard = "if(host = '', xxhash64(page_id, content), pmod(xxhash64(page_id, url), shards))"
+    dealt = attach(parsed, large, ["host"], "left").fillna({"shards": 1})
+    partitions = max(shuffle_width(pages.sparkSession), n_tasks)
+    shards = Shards(dealt.withColumn("shard", F.expr(shard)), partitions)
+
+    def extract(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        distinct = distinct_pages(shard)
+        stream, n_pages = concatenate(list(distinct.values())), len(distinct)
+        if shard["shards"][0].as_py() == 1:
+            sharing = pages_sharing(stream.tokens, stream.page, template.min_tokens)
+        else:
+            sharing = host_sharing(stream, template.min_tokens, notes)
+            n_pages = notes["n_pages"][0].as_py() if notes else n_pages
+        repeats = _Repeats(stream, sharing, n_pages, template)
+        results = dict(zip(distinct, _main_texts(list(distinct.values()), repeats)))
+        texts, n_words = zip(*map(results.get, shard["content"].to_pylist()))
         found = {"text": pa.array(texts), "n_template_words": pa.array(n_words)}
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], **found})
 
-    width = shuffle_width(pages.sparkSession)
-    return (
-        dealt.repartition(width, "host", "shard")
-        .groupBy("host", "shard")
-        .cogroup(totals.repartition(width, "site", "part").groupBy("site", "part"))
-        .applyInArrow(extract, "page_id long, url string, text string, n_template_words long")
-    )
-
-
-def _parse(html: str) -> tuple[Block, ...]:
-    """A page's blocks, with containers numbered so that copies are equal in every process."""
-    numbers = {}
-    return tuple(
-        block._replace(container=numbers.setdefault(block.container, len(numbers)))
-        for block in blocks(html)
-    )
+    frequent = frequent_substrings(shards, template.min_tokens, *template.lowest_bar())
+    columns = "page_id long, url string, text string, n_template_words long"
+    return shards.apply_with(frequent.limit(0) if large.isEmpty() else frequent, extract, columns)
 
 
-def _outlines(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The tokens of each page, with a hash of its blocks. Copies within a batch are left out."""
-    for batch in batches:
-        seen = set()
-        for row in iter_rows([batch.select(["host", "shards", "html"])]):
-            page = _parse(row.pop("html"))
-            text, markup = " ".join(map(_tagged, page)), [(len(b.text), *b[1:]) for b in page]
-            content = xxhash.xxh3_64_intdigest(f"{markup}{text}".encode()) - (1 << 63)
-            if (row["host"], content) not in seen:
-                seen.add((row["host"], content))
-                yield row | {"content": content, "text": text}
-
-
-def _tagged(block: Block) -> str:
-    return f"<{block.tag}> {block.text}"
-
-
-def _candidates(page: tuple[Block, ...]) -> tuple[list[bool], bool]:
-    """Which blocks the markup allows to be main text, and whether it declares them to be."""
-    best = max((block.rank for block in page if not block.in_frame), default=UNMARKED)
-    max_links = MAX_LINK_SHARE if best == UNMARKED else np.inf
-    allowed = [not b.in_frame and b.rank == best and b.link_share <= max_links for b in page]
-    return allowed, best != UNMARKED
-
-
-def _remove_template(
-    pages: list[tuple[Block, ...]], host: dict | None, template: Template
-) -> list[tuple[str, int]]:
-    """The text of each of a shard's distinct pages, and the number of its template words.
-
-    ``host`` is a row of ``frequent_substrings``, or None if the shard is the whole host.
-    """
-    pages = [(*page, _PAGE_END) for page in pages]
-    stream = _concatenate(pages)
-    allowed, declared = zip(*map(_candidates, pages))
-    candidate = np.concatenate(allowed)[stream.block] & stream.is_word
-    removed = _template_words(stream, candidate, np.array(declared), host, template)
-
-    kept_by_block = iter(np.split(candidate & ~removed, runs(stream.block)[0][1:]))
-    texts = (
-        _join_runs(page, [next(kept_by_block)[1:] for _ in page], is_declared)
-        for page, is_declared in zip(pages, declared)
-    )
-    return list(zip(texts, np.bincount(stream.page, removed).astype(int).tolist()))
-
-
-def _concatenate(pages: list[tuple[Block, ...]]) -> _Stream:
-    words = split_words(pa.array([_tagged(block) for block in itertools.chain(*pages)]))
-    n_blocks, block = np.array([len(page) for page in pages]), owners(words.lengths)
-    tokens, is_word = words.codes.copy(), np.ones(len(block), bool)
-    tokens[words.offsets[n_blocks.cumsum()] - 1] = -1 - np.arange(len(pages))
-    is_word[words.offsets[:-1]] = False
-    return _Stream(tokens, is_word, block, owners(n_blocks)[block], words)
-
-
-def _host_sharing(stream: _Stream, host: dict | None, length: int) -> np.ndarray:
-    """``pages_sharing`` over the whole host. A count that is too low to matter may be zero."""
-    if host is None:
-        return pages_sharing(stream.tokens, stream.page, length)
-    places, entries = locate(substring_hashes(stream.words, length), host["substrings"])
-    sharing = np.zeros(len(stream.tokens), np.int64)
-    sharing[places] = host["counts"][entries]
-    return sharing
-
-
-def _template_words(
-    stream: _Stream, candidate: np.ndarray, declared: np.ndarray, host: dict | None, template: Template
-) -> np.ndarray:
-    """Which tokens go, given those that may be main text and the pages that declare theirs."""
-    is_word, block, page = stream.is_word, stream.block, stream.page
-    sharing = _host_sharing(stream, host, template.min_tokens)
-    n_pages = host["n_pages"] if host else len(declared)
-
-    def repeated(min_pages: int, min_share: float, parts: bool = True) -> np.ndarray:
-        often = sharing >= max(min_pages, min_share * n_pages)
-        words = covered(often, template.min_tokens) & is_word
-        whole = np.bincount(block, words) >= WHOLE_BLOCK_SHARE * np.bincount(block, is_word)
-        if not parts:
-            return is_word & whole[block]
+@dataclass(frozen=True)
+class _Repeats:
+    """Which tokens each rule of a template covers, given the pages ``sharing`` each substring."""
+
+    stream: Stream
+    sharing: np.ndarray
+    n_pages: int
+    template: Template
+
+    def anywhere(self, min_pages: int, share: float) -> np.ndarray:
+        """The words of repeats on so many pages, wherever they are."""
+        length = self.template.min_tokens
+        words = covered(self._often(min_pages, share), length) & self.stream.is_word
         # A repeat that only reaches a few words into a block has met them by chance.
         _, lengths = runs(words)
-        return is_word & (whole[block] | words & np.repeat(lengths >= template.min_tokens, lengths))
-
-    def leaves_enough(removed: np.ndarray) -> np.ndarray:
-        n_kept = np.bincount(page, candidate & ~removed)
-        return n_kept >= MIN_KEPT_SHARE * np.bincount(page, candidate)
-
-    common = repeated(template.min_pages, template.min_share)
-    everywhere = repeated(template.article_pages, template.article_share)
-    notices = everywhere | repeated(template.notice_pages, template.min_share, parts=False)
-    # Near copies keep the story that they share, but still lose what is all over the host.
-    in_article = np.where(
-        leaves_enough(notices)[page], notices, everywhere & leaves_enough(everywhere)[page]
-    )
-    use_common = ~candidate | (leaves_enough(common) & ~declared)[page]
-    return np.where(use_common, common, in_article)
-
-
-def _join_runs(page: tuple[Block, ...], kept: list[np.ndarray], declared: bool) -> str:
+        return self._whole_blocks(words) | words & np.repeat(lengths >= length, lengths)
+
+    def layouts(self) -> np.ndarray:
+        """The words of the repeated blocks with which a page both starts and ends."""
+        often = self._often(self.template.min_pages, self.template.layout_share)
+        starts, lengths = runs(self.stream.page)
+        ends, anchors = np.array([starts, starts + lengths - 2]), np.zeros_like(often)
+        anchors[ends[:, covered(often, self.template.min_tokens)[ends].all(axis=0)]] = True
+        return self._anchored(often, anchors)
+
+    def notices(self) -> np.ndarray:
+        """The words of the blocks that most pages have at the same edge of a region."""
+        often = self._often(self.template.notice_pages, self.template.notice_share)
+        return self._anchored(often, self.stream.is_edge)
+
+    def _often(self, min_pages: int, share: float) -> np.ndarray:
+        return self.sharing >= max(min_pages, share * self.n_pages)
+
+    def _anchored(self, often: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+        """The blocks that one unbroken repeat connects with one of the ``anchors``."""
+        length, run = self.template.min_tokens, owners(runs(often)[1])
+        reaches = np.bincount(run, covered(anchors[::-1], length)[::-1]) > 0
+        return self._whole_blocks(covered(often & reaches[run], length))
+
+    def _whole_blocks(self, tokens: np.ndarray) -> np.ndarray:
+        is_word, block = self.stream.is_word, self.stream.block
+        least = WHOLE_BLOCK_SHARE * np.bincount(block, is_word)
+        return is_word & (np.bincount(block, tokens & is_word) >= least)[block]
+
+
+def _main_texts(pages: list[Page], repeats: _Repeats) -> Iterator[tuple[str, int]]:
+    """The text of each of a shard's distinct pages, and the number of its template words."""
+    stream, template = repeats.stream, repeats.template
+    everywhere = repeats.anywhere(template.article_pages, template.article_share)
+    common = repeats.anywhere(template.min_pages, template.min_share)
+    templated, notices = common | repeats.layouts(), everywhere | repeats.notices()
+
+    n_words = np.bincount(stream.block, stream.is_word).tolist()
+    n_own = np.bincount(stream.block, stream.is_word & ~templated).tolist()
+    has_template = (np.bincount(stream.page, templated) > 0).tolist()
+    bounds = offsets_of([len(page.blocks) + 1 for page in pages]).tolist()
+    roles = [
+        [*block_roles(page, n_words[start:end], n_own[start:end], shown), OUTSIDE]
+        for page, start, end, shown in zip(pages, bounds, bounds[1:], has_template)
+    ]
+    role = np.concatenate(roles)[stream.block]
+    main = stream.is_word & (role != OUTSIDE)
+
+    # Each page takes the strictest rules that leave it enough. So near copies keep the story that
+    # they share, but still lose what is all over the host.
+    removed, least = np.zeros_like(main), MIN_KEPT_SHARE * np.bincount(stream.page, main)
+    for loose, declared in (everywhere, everywhere), (common, notices), (templated, notices):
+        stricter = (role == LOOSE) & loose | (role == DECLARED) & declared
+        leaves_enough = np.bincount(stream.page, main & ~stricter) >= least
+        removed = np.where(leaves_enough[stream.page], stricter, removed)
+
+    flags = iter((main & ~removed)[stream.is_word].tolist())
+    n_removed = np.bincount(stream.page, removed)
+    for page, start, end, its_roles, n in zip(pages, bounds, bounds[1:], roles, n_removed):
+        kept = [list(itertools.islice(flags, int(size))) for size in n_words[start : end - 1]]
+        yield _join_runs(page, kept, DECLARED in its_roles), int(n)
+
+
+def _join_runs(page: Page, kept: list[list[bool]], declared: bool) -> str:
     """A page's text, given which words of each block are kept."""
-    n_kept = list(map(np.count_nonzero, kept))
-    stretch = range(len(page)) if declared else main_stretch(page, n_kept)
+    n_kept = list(map(sum, kept))
+    stretch = range(len(kept)) if declared else main_stretch(page.blocks, n_kept)
     return "\n\n".join(
-        " ".join(itertools.compress(page[k].text.split(" "), kept[k].tolist()))
+        " ".join(itertools.compress(page.blocks[k].text.split(" "), kept[k]))
         for k in stretch
         if n_kept[k]
     )
