@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pytest
 
 from tests.llm.graphs import smallest_reachable
 from tests.llm.samples import ODD_DOCUMENTS, in_order, prose, table, tuples, words
+from textmatrix.llm import line_buckets
 from textmatrix.llm.line_dedup import drop_similar_lines
 from textmatrix.llm.minhash import MinHash
 
@@ -67,6 +69,41 @@ def test_splitting_buckets_loses_no_link(spark, as_if_large):
     assert tuples(drop_similar_lines(table(spark, rows), block_bytes=500)) == by_comparing_all(rows)
 
 
+def templated_lines(endings, alphabet=string.ascii_lowercase):
+    rng = random.Random(len(endings))
+    return [prose(30, 0)[:100] + "".join(rng.choices(alphabet, k=n)) for n in endings]
+
+
+@pytest.mark.parametrize("shortest_ending", [0, 13])
+def test_prefix_filtering_loses_no_link_in_a_crowd(spark, shortest_ending):
+    lines = templated_lines([*range(shortest_ending, 60)] * 6, "abc") + drifting_lines(60, 4)
+    lines = sorted({*lines, *(line + "tail" for line in lines[::7])})
+    rows = [(k, line, len(line), k) for k, line in enumerate(lines)]
+    crowd = table(spark, rows, "line_hash long, line string, weight long, component long")
+    links = tuples(line_buckets._crowd_links(crowd, MinHash(), block_bytes=4000))
+    expected = smallest_reachable(similar_pairs(lines))
+    assert len(set(expected.values())) > 5 and len(expected) < len(lines)
+    assert smallest_reachable((lines[a], lines[b]) for a, b in links) == expected
+
+
+def test_templated_lines_cost_comparisons_in_proportion_to_their_number(spark, monkeypatch):
+    verify, n_pairs = line_buckets._verify, []
+
+    def counting(tiles, minhash):
+        n_pairs[-1] += sum(n * n for _, n in tiles.groupBy("tile").count().collect())
+        return verify(tiles, minhash)
+
+    monkeypatch.setattr(line_buckets, "_verify", counting)
+    monkeypatch.setattr(line_buckets, "BLOCK_LINES", 32)
+    for n in (1500, 6000):
+        n_pairs.append(0)
+        lines = templated_lines([20] * n)
+        rows = list(enumerate(lines + [line + "!" for line in lines[:50]]))
+        removed = drop_similar_lines(table(spark, rows)).where("n_removed > 0")
+        assert sorted(row.doc_id for row in removed.collect()) == list(range(n, n + 50))
+    assert n_pairs[1] < 4.5 * n_pairs[0]
+
+
 def test_empty_table(spark):
     assert drop_similar_lines(table(spark, [])).count() == 0
 

@@ -1,9 +1,9 @@
 """Groups of similar lines: MinHash buckets, exact verification, then a distributed union-find.
 
-A bucket is verified in blocks of bounded size. Where the blocks of a large bucket leave its lines
-in several components, the lines outside the largest are then compared with every block. So each two
-lines of a bucket are either compared or already united, and a bucket of near copies costs work in
-proportion to its size.
+A bucket is verified in blocks of bounded size, so a bucket of near copies costs work in proportion
+to its size. If a few lines stay outside its largest component, they are compared with every block.
+If many do, as when lines share a template but are not similar, the bucket is a *crowd*, in which
+only lines whose rarest shingles meet are compared. Either way no similar pair of a bucket is lost.
 """
 
 import math
@@ -19,14 +19,15 @@ from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import mix, runs, stretches, whole_groups
 from textmatrix.llm.blobs import BLOBS, deal, gather
+from textmatrix.llm.line_prefixes import open_tiles, pivot_pairs, prefix_lists
 from textmatrix.llm.minhash import SHINGLED_BYTES, MinHash
 from textmatrix.llm.union_find import components, spanning_links
 from textmatrix.operators.joins import attach
 
 ENTRIES_PER_PART = 1_000_000
-BLOCK_BYTES = 1 << 20
-# What a line weighs besides its bytes, which bounds the number of lines in a block.
-LINE_WEIGHT = 256
+BLOCK_BYTES, BLOCK_LINES = 1 << 20, 256
+# A bucket is a crowd if the lines outside its largest component fill more blocks than this.
+MAX_STRAY_BLOCKS = 2
 
 
 def line_components(
@@ -36,7 +37,9 @@ def line_components(
 
     ``n_lines`` is about the number of rows, and only sizes the work.
     """
-    members = materialize(_bucket_members(lines, n_lines, minhash))
+    # What a line weighs besides its bytes bounds the number of lines in a block.
+    weight = F.col("weight") + block_bytes // BLOCK_LINES
+    members = materialize(_bucket_members(lines, n_lines, minhash).withColumn("weight", weight))
     buckets = materialize(_distinct_buckets(members, block_bytes))
     texts = lines.dropDuplicates(["line_hash"])
     candidates = materialize(
@@ -60,12 +63,34 @@ def line_components(
     divided = materialize(_divided_buckets(split, block_bytes))
     if divided.isEmpty():
         return found
-    links = materialize(_verify(_stray_tiles(split, divided), minhash))
-    if links.isEmpty():
+    is_crowd = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+    links = _verify(_stray_tiles(split, divided.where(~is_crowd)), minhash)
+    if not (crowds := divided.where(is_crowd)).isEmpty():
+        crowded = attach(split, crowds, ["bucket"])[["line_hash", "line", "weight", "component"]]
+        crowded = materialize(crowded.dropDuplicates(["line_hash"]))
+        links = links.union(_crowd_links(crowded, minhash, block_bytes))
+    if (links := materialize(links)).isEmpty():
         return found
     return components(links.union(found)).toDF("line_hash", "component")
 
 
+def _crowd_links(lines: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
+    """Links between the components of all similar ``(line_hash, line, weight, component)``.
+
+    Each list is first compared with its smallest indexed line, which unites at once all lines that
+    are similar through their template alone. Only what is then still apart meets in tiles.
+    """
+    entries, texts = prefix_lists(lines, minhash), lines.select("line_hash", "line")
+
+    def verify(tiles: DataFrame) -> DataFrame:
+        return materialize(_verify(attach(tiles, texts, ["line_hash"]), minhash))
+
+    if not (first := verify(pivot_pairs(entries))).isEmpty():
+        united = attach(entries, components(first).toDF("component", "root"), ["component"], "left")
+        entries = materialize(united.withColumn("component", F.coalesce("root", "component")))
+    return first.union(verify(open_tiles(entries, block_bytes)))
+
+
 def _bucket_members(lines: DataFrame, n_lines: int, minhash: MinHash) -> DataFrame:
     """``(bucket, line_hash, weight)`` for the buckets that hold two or more different lines."""
     needed = math.ceil(n_lines * minhash.bands / ENTRIES_PER_PART)
@@ -89,7 +114,7 @@ def _band_entries(
     for batch in batches:
         hashes, first = np.unique(batch["line_hash"].to_numpy().view(np.uint64), return_index=True)
         distinct = batch["line"].take(first)
-        weights = pc.binary_length(distinct).to_numpy().astype(np.uint64) + np.uint64(LINE_WEIGHT)
+        weights = pc.binary_length(distinct).to_numpy().astype(np.uint64)
         keys = minhash.band_keys(distinct).ravel()
         order = np.argsort(keys)
         line = order // minhash.bands

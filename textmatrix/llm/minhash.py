@@ -36,6 +36,19 @@ class MinHash:
         """``code_points`` of the lines, where line feeds fill a short one up to a shingle."""
         return code_points(pc.utf8_rpad(lines, self.shingle_chars, "\n"))
 
+    def shingle_hashes(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of the shingle at each of the ``characters``, and the length of each line.
+
+        The last few of a line reach into the next.
+        """
+        characters, lengths = self.characters(lines)
+        n = len(characters) - self.shingle_chars + 1
+        hashes = characters[:n].astype(np.uint64)
+        for shift in range(1, self.shingle_chars):
+            hashes *= GOLDEN
+            hashes += characters[shift : shift + n]
+        return mix(hashes), lengths
+
     def band_keys(self, lines: pa.Array) -> np.ndarray:
         """``keys[line, band]``: a hash of the band's number and its part of the signature."""
         parts = [self._minima(lines[rows]) for rows in text_stretches(lines, SHINGLED_BYTES)]
@@ -84,13 +97,8 @@ class MinHash:
 
     def _minima(self, lines: pa.Array) -> np.ndarray:
         """One-permutation hashing: each shingle falls into one bin, which keeps its least value."""
-        characters, lengths = self.characters(lines)
-        bins, n = self.bands * self.band_rows, len(characters) - self.shingle_chars + 1
-        hashes = characters[:n].astype(np.uint64)
-        for shift in range(1, self.shingle_chars):
-            hashes *= GOLDEN
-            hashes += characters[shift : shift + n]
-        hashes = mix(hashes)
+        hashes, lengths = self.shingle_hashes(lines)
+        bins, n = self.bands * self.band_rows, len(hashes)
         values = hashes.astype(np.uint32) >> np.uint32(1)
         across_lines = offsets_of(lengths)[1:-1, None] - np.arange(1, self.shingle_chars)
         values[across_lines] = _EMPTY
