@@ -53,6 +53,19 @@ def test_the_index_loses_no_link(spark, monkeypatch, max_distance):
     assert smallest_reachable(tuples(links)) == expected
 
 
+@pytest.mark.parametrize(("max_distance", "varying_bits"), [(2, 32), (2, 17), (3, 24)])
+def test_a_hot_shard_is_split_and_loses_no_link(spark, max_distance, varying_bits):
+    rng = random.Random(varying_bits)
+    values = [rng.getrandbits(varying_bits) for _ in range(1000)]
+    values += [bits ^ 1 << rng.randrange(varying_bits) ^ 1 << rng.randrange(63) for bits in values]
+    prints = list(enumerate(set(values)))
+    df = table(spark, prints, "node long, bits long")
+    sizes = simhash._shards(df, max_distance, 200).groupBy("mask", "shard").count()
+    assert sizes.agg({"count": "max"}).first()[0] <= 200
+    links = tuples(simhash.close_links(df, max_distance, max_shard=200))
+    assert smallest_reachable(links) == smallest_reachable(close_pairs(prints, max_distance))
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = table(spark, [(2, "a b c d"), (1, "A B C D"), (3, "other words"), (None, "a b c d")])
     kept = simhash.drop_near_duplicates(docs)

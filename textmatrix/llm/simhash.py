@@ -6,9 +6,12 @@ that holds both, kept if it reaches 8 - d, and then verified bit by bit.
 
 One list would hold a 256th of the corpus, so the index is built in shards. The bytes form d + 2
 blocks, of which a close pair agrees in at least two. A shard holds the fingerprints that are equal
-in two given blocks, credits all its pairs with those bytes, and indexes the others.
+in two given blocks, credits all its pairs with those bytes, and indexes the others. A shard that is
+still too large is split again and again on those others, in a way that parts no close pair for
+good.
 """
 
+import functools
 import itertools
 from collections.abc import Iterable, Iterator
 
@@ -29,10 +32,14 @@ HASH_SEED = 42
 BATCH_BYTES = 4 << 20
 # With more differing bits, a close pair need not share any byte besides those of its shard.
 MAX_DISTANCE = 3
+# Within two bits, three splits bring any shard down to this many fingerprints.
+MAX_SHARD = 2048
 # A task unpacks this many shingle hashes, and tallies this many co-occurrences, at a time.
 SHINGLES_AT_ONCE = 1 << 15
 TALLIES_AT_ONCE = 1 << 20
 
+_SHARD = ["mask", "shard"]
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, bits)``: a bit is set if it is set in over half of the shingles' XXH64 hashes.
@@ -52,19 +59,17 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return id_and_text(docs).mapInArrow(task, "doc_id long, bits long")
 
 
-def close_links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
+def close_links(prints: DataFrame, max_distance: int = 2, max_shard: int = MAX_SHARD) -> DataFrame:
     """Links ``(a, b)`` that connect every two ``(node, bits)`` within ``max_distance`` bits.
 
     Each value of ``bits`` must occur once. Links that others already imply are left out.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}, not {max_distance}")
-    masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance)))
     return (
-        prints.select("node", "bits", F.explode(masks).alias("mask"))
-        .withColumn("shard", F.expr("bits & mask"))
-        .repartition(shuffle_width(prints.sparkSession), "mask", "shard")
-        .sortWithinPartitions("mask", "shard")
+        _shards(prints, max_distance, max_shard)
+        .repartition(shuffle_width(prints.sparkSession), *_SHARD)
+        .sortWithinPartitions(*_SHARD)
         .mapInArrow(lambda batches: _link_shards(batches, max_distance), "a long, b long")
     )
 
@@ -75,7 +80,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     ``fingerprint`` has 16 hex digits. ``component_id`` is the smallest id reachable over
     fingerprints within ``max_distance`` bits. Equal fingerprints are reduced to one before the
     search, so copies and repeated rows cost nothing there. A row with a null id joins a component
-    only through an equal fingerprint, and otherwise has none. An empty table gives no rows.
+    only through an equal fingerprint, and otherwise has none. A very long text is hashed whole, by
+    one task. An empty table gives no rows.
     """
     prints = materialize_in_batches(fingerprints(docs, shingle_words), BATCH_BYTES)
     distinct = materialize(
@@ -110,6 +116,35 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
+def _shards(prints: DataFrame, max_distance: int, max_shard: int) -> DataFrame:
+    """``(node, bits, mask, shard)``, where any two close fingerprints share some small shard.
+
+    The bits that vary within a large shard are dealt into d + 1 blocks. A close pair is equal in
+    one of them at least, so each value of each block becomes a shard.
+    """
+    masks = F.array(*(F.lit(mask).cast("long") for mask in _shard_masks(max_distance)))
+    entries = prints.select("node", "bits", F.explode(masks).alias("mask"))
+    entries, small = entries.withColumn("shard", F.expr("bits & mask")), []
+    places = "filter(sequence(0, 63), place -> bit_get(varying, place) = 1)"
+    dealt = f"filter({places}, (place, k) -> k % {max_distance + 1} = block)"
+    block = f"aggregate({dealt}, 0L, (bits, place) -> bits | shiftleft(1L, place))"
+    while True:
+        large = materialize(
+            entries.groupBy(*_SHARD)
+            .agg(F.count("*").alias("n"), F.expr("bit_or(bits) ^ bit_and(bits) AS varying"))
+            .where(f"n > {max_shard} AND bit_count(varying) > {max_distance}")
+            .selectExpr(*_SHARD, f"transform(sequence(0, {max_distance}), block -> {block}) blocks")
+        )
+        if large.isEmpty():
+            return functools.reduce(DataFrame.unionByName, small, entries)
+        small.append(attach(entries, large, _SHARD, "anti"))
+        entries = materialize(
+            attach(entries, large, _SHARD)
+            .withColumn("block", F.explode("blocks"))
+            .selectExpr("node", "bits", "mask", "xxhash64(shard, block, bits & block) AS shard")
+        )
+
+
 def _shard_masks(max_distance: int) -> list[int]:
     """For every two blocks of bytes, the signed 64-bit mask that covers them."""
     masks = []
@@ -121,9 +156,9 @@ def _shard_masks(max_distance: int) -> list[int]:
 
 
 def _link_shards(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, ["mask", "shard"]):
-        node, bits, mask = (table[name].to_numpy() for name in ("node", "bits", "mask"))
-        for left, right, shared in _tally_shared_bytes(bits, mask):
+    for table in whole_groups(batches, _SHARD):
+        node, bits, mask, shard = (table[name].to_numpy() for name in ("node", "bits", *_SHARD))
+        for left, right, shared in _tally_shared_bytes(bits, mask, owners(runs(mask, shard)[1])):
             enough = shared >= 8 - max_distance
             left, right = left[enough], right[enough]
             close = np.bitwise_count((bits[left] ^ bits[right]).view(np.uint64)) <= max_distance
@@ -131,10 +166,9 @@ def _link_shards(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterat
 
 
 def _tally_shared_bytes(
-    bits: np.ndarray, mask: np.ndarray
+    bits: np.ndarray, mask: np.ndarray, shard: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows that meet in a posting list of their shard, with their equal bytes counted."""
-    shard = owners(runs(mask, bits & mask)[1])
     indexed = mask.view(np.uint8).reshape(-1, 8) == 0
     row, position = np.nonzero(indexed)
     term = (shard[row] * 8 + position) * 256 + bits.view(np.uint8).reshape(-1, 8)[row, position]
