@@ -2,13 +2,15 @@ import math
 import random
 import re
 import shutil
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, table, tuples, words
-from textmatrix.llm import hash_arrays, language_model
+from textmatrix.llm import hash_arrays, language_model, queries, routed_lookups, task_files
 from textmatrix.llm.arrays import mix
 
 START, END = object(), object()
@@ -128,6 +130,54 @@ def test_hash_arrays_round_trip(tmp_path, n):
     stored = hash_arrays.HashArrays(folder, "pairs", shard_bits=2, n_fields=2)
     for k in range(4):
         stored.write_shard(k, hashes[shard == k], rows[shard == k])
-    numbers, found = stored.look_up(np.concatenate([hashes, mix(np.arange(n, n + 999))]))
-    assert len(set(numbers[:n]) - {-1}) == n and set(numbers[n:]) == {-1}
-    assert np.array_equal(found[:n], rows) and not found[n:].any()
+    absent = mix(np.arange(n, n + 999))
+    for k in range(4):
+        assert np.array_equal(stored.open_shard(k).look_up(hashes[shard == k]), rows[shard == k])
+        strangers = absent[hash_arrays.leading_bits(absent, 2) == k]
+        assert not stored.open_shard(k).look_up(strangers).any()
+
+
+def test_each_shard_is_answered_by_one_task_however_many_batches_ask(spark, tmp_path):
+    hashes = np.sort(mix(np.arange(30_000)))
+    rows, shard = (hashes % 1000).view(np.int64)[:, None], hash_arrays.leading_bits(hashes, 8)
+    stored = hash_arrays.HashArrays(tmp_path.as_uri(), "numbers", shard_bits=8, n_fields=1)
+    for k in range(256):
+        stored.write_shard(k, hashes[shard == k], rows[shard == k])
+    wanted = np.random.default_rng(0).choice(hashes, (12, 5000))
+    asked = [routed_lookups.questions(batch, 0, stored, own) for batch, own in enumerate(wanted)]
+    asked = spark.createDataFrame(pa.Table.from_batches(asked))
+    answers = routed_lookups.answer(asked, [stored]).selectExpr("*", "spark_partition_id() AS task")
+    answers = answers.toArrow()
+    tasks = answers.to_pandas().groupby("task").part.nunique()
+    assert tasks.sum() == 256 and len(tasks) > 1
+    for batch, own in enumerate(wanted):
+        received = answers.filter(answers["batch"].to_numpy() == batch)
+        found = routed_lookups.answered_rows(received, 0, stored, own)
+        assert np.array_equal(found[:, 0], own % 1000)
+
+
+def test_slices_and_many_shards_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "MIN_SLICE_BYTES", 8000)
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 500)
+    texts = zipf_texts(150, 1)
+    docs, textbook = table(spark, list(enumerate(texts))), TextbookKneserNey(texts, 3)
+    found = language_model.score(docs, language_model.train(docs)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(150))
+    for row in found:
+        assert row[1:5] == pytest.approx(textbook.row(texts[row.doc_id]), rel=1e-9)
+
+
+def test_the_query_learns_from_all_but_the_held_out_tenth(spark, tiny_dir):
+    texts = dict(queries.read(spark, tiny_dir, "documents").select("doc_id", "text").collect())
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in texts}
+    n_tokens = sum(len(tokens_of(text)) for doc_id, text in texts.items() if not held_out[doc_id])
+    found = queries.document_scores(spark, tiny_dir).select("doc_id", "held_out", "train_tokens")
+    assert sorted(tuples(found)) == sorted((*row, n_tokens) for row in held_out.items())
+
+
+def test_a_folder_that_tasks_cannot_write_is_refused_before_counting(spark, tmp_path):
+    assert task_files.resolve("s3a://bucket/models?region=eu-west-1")[1] == "bucket/models"
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.new.link./all", tmp_path.as_uri())
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    with pytest.raises(ValueError, match="cannot reach"):
+        language_model.train(unreadable, folder="viewfs://new/all/model")

@@ -1,4 +1,4 @@
-"""Shuffling many small records of integers as a few compressed byte strings.
+"""Shuffling many small records of integers as a few byte strings.
 
 A Spark row costs far more to move than a record of three or four numbers is worth. So a task sends
 all its records for one part as a single row, and the receiving side unpacks them into one matrix.
@@ -7,37 +7,57 @@ all its records for one part as a single row, and the receiving side unpacks the
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.llm.arrays import runs
+from textmatrix.functions.arrow import as_bytes
+from textmatrix.llm.arrays import list_array, offsets_of, runs
 
-BLOBS = "part long, n_bytes long, blob binary"
-_CODEC = "zstd"
+BLOBS = "part long, n_bytes long, packed boolean, blob binary"
+# Blobs that are smaller on average are cut from one array, so that many parts cost no more calls.
+MIN_PACKED_BYTES = 2048
+_CODEC, _SIZE_BYTES = "zstd", 8
 
 
 def deal(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     """``BLOBS`` rows for a matrix with one record in each row, given their ascending ``parts``."""
     starts, lengths = runs(parts)
     raw = np.ascontiguousarray(records).view(np.uint8)
-    # Transposed, the high bytes of small numbers form long runs of zeros.
-    blobs = [
-        pa.compress(raw[start : start + length].T.copy().ravel(), _CODEC, asbytes=True)
-        for start, length in zip(starts, lengths)
-    ]
-    return pa.record_batch(
-        {
-            "part": parts[starts].astype(np.int64),
-            "n_bytes": lengths * raw.shape[1],
-            "blob": pa.array(blobs, pa.binary()),
-        }
-    )
-
-
-def gather(blobs: pa.Table, dtype: type, n_fields: int) -> np.ndarray:
-    """The records of ``BLOBS`` rows, as one matrix. A null blob holds none."""
-    blobs = blobs.drop_null()
-    width, sizes = n_fields * np.dtype(dtype).itemsize, blobs["n_bytes"].to_pylist()
-    raw, start = np.empty((sum(sizes) // width, width), np.uint8), 0
-    for size, blob in zip(sizes, blobs["blob"]):
-        planes = np.frombuffer(pa.decompress(blob.as_buffer(), size, _CODEC), np.uint8)
-        raw[start : start + size // width] = planes.reshape(width, -1).T
-        start += size // width
+    sizes, packed = lengths * raw.shape[1], raw.size >= MIN_PACKED_BYTES * len(starts)
+    if packed:
+        blobs = pa.array([pack(raw[a : a + n]) for a, n in zip(starts, lengths)], pa.binary())
+    else:
+        blobs = as_bytes(list_array(sizes, raw.ravel()))
+    columns = [parts[starts].astype(np.int64), sizes, np.full(len(sizes), packed), blobs]
+    return pa.record_batch(columns, names=["part", "n_bytes", "packed", "blob"])
+
+
+def gather(blobs: pa.Table | pa.RecordBatch, dtype: type, n_fields: int) -> np.ndarray:
+    """The records of ``BLOBS`` rows in their order, as one matrix. A null blob holds none."""
+    blobs = blobs.select(["n_bytes", "packed", "blob"]).drop_null()
+    width, packed = n_fields * np.dtype(dtype).itemsize, np.array(blobs["packed"], bool)
+    lengths = blobs["n_bytes"].to_numpy() // width
+    offsets = offsets_of(lengths)
+    raw = np.empty((offsets[-1], width), np.uint8)
+    if not packed.all():
+        plain = b"".join(blobs["blob"].filter(~packed).to_numpy(zero_copy_only=False))
+        raw[np.repeat(~packed, lengths)] = np.frombuffer(plain, np.uint8).reshape(-1, width)
+    for k, blob in zip(np.flatnonzero(packed), blobs["blob"].filter(packed)):
+        raw[offsets[k] : offsets[k + 1]] = _planes(blob.as_buffer(), width).T
     return raw.view(dtype)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """A non-empty array of integers, or of rows of them, compressed."""
+    # Transposed, the high bytes of small numbers form long runs of zeros.
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1).T.copy().ravel()
+    return len(planes).to_bytes(_SIZE_BYTES, "little") + pa.compress(planes, _CODEC, asbytes=True)
+
+
+def unpack(blob: bytes, dtype: type) -> np.ndarray:
+    """The integers that ``pack`` was given."""
+    return _planes(blob, np.dtype(dtype).itemsize).T.copy().view(dtype).ravel()
+
+
+def _planes(blob: bytes | pa.Buffer, width: int) -> np.ndarray:
+    content = memoryview(blob)
+    size = int.from_bytes(content[:_SIZE_BYTES], "little")
+    planes = pa.decompress(content[_SIZE_BYTES:], size, _CODEC)
+    return np.frombuffer(planes, np.uint8).reshape(width, -1)

@@ -5,23 +5,17 @@ the bits after those are stored. Equal rows are stored once. An entry thus takes
 and a hash that was never added is mistaken for one that was in about 2 of a billion lookups.
 """
 
-import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
-from textmatrix.cluster.filesystem import locate
-from textmatrix.llm.arrays import hash_rows, list_array, offsets_of, runs
+from textmatrix.llm.arrays import hash_rows, list_array, offsets_of
 from textmatrix.llm.task_files import NewFile
 
 BUCKET_ENTRIES = 8
-MAX_MAPPED_FILES = 4096
-# The most that is copied to each executor from a folder that they cannot map in place.
-MAX_COPIED_BYTES = 32 << 30
 
 
 def leading_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
@@ -29,14 +23,22 @@ def leading_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
     return (hashes >> np.uint64(1) >> np.uint64(63 - n_bits)).view(np.int64)
 
 
-def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Have Spark copy the folder at this URI to the executors, unless they have it mounted."""
-    if urlparse(folder).scheme == "file":
-        return
-    fs, location = locate(spark, folder)
-    if fs.getContentSummary(location).getLength() > MAX_COPIED_BYTES:
-        raise ValueError(f"{folder} is too large to copy; keep it on a mounted file system")
-    spark.sparkContext.addFile(folder, recursive=True)
+class Shard(NamedTuple):
+    """The arrays of one file. The entry with ``keys[k]`` has the row ``rows[codes[k]]``."""
+
+    shard_bits: int
+    buckets: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    rows: np.ndarray
+
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """The row of each of some hashes that belong to this shard; zeros if it is absent."""
+        rows = np.zeros((len(hashes), self.rows.shape[1]), self.rows.dtype)
+        if len(self.keys):
+            found, place = _search(hashes, self.shard_bits, self.buckets, self.keys)
+            rows[found] = self.rows.take(self.codes[place], axis=0)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,13 @@ class HashArrays:
     name: str
     shard_bits: int
     n_fields: int
-    key_type: type = np.uint32
-    _mapped: dict = field(default_factory=dict, init=False, compare=False, repr=False)
+    key_type: str = "uint32"
+    field_type: str = "int64"
+
+    @property
+    def is_mounted(self) -> bool:
+        """Whether workers can map the files where they are."""
+        return urlparse(self.folder).scheme == "file"
 
     def write_shard(self, shard: int, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Store the ascending ``hashes`` of a shard. An empty one must be written too."""
@@ -60,7 +67,7 @@ class HashArrays:
         bucket, keys = _split(hashes, self.shard_bits, bucket_bits, np.dtype(self.key_type))
         encoded = pa.array(hash_rows(rows.T)).dictionary_encode()
         codes = encoded.indices.to_numpy()
-        distinct = np.zeros((len(encoded.dictionary), self.n_fields), np.int64)
+        distinct = np.zeros((len(encoded.dictionary), self.n_fields), self.field_type)
         distinct[codes] = rows
         arrays = {
             "buckets": offsets_of(np.bincount(bucket, minlength=1 << bucket_bits)).astype(np.int32),
@@ -76,34 +83,15 @@ class HashArrays:
         file.write(content.getvalue())
         file.publish(".arrow", f"{self.name}-{shard}")
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each hash's own number and its row; -1 and zeros if it is absent.
-
-        The numbers lie below the number of shards times the entries of the largest.
-        """
-        shards = leading_bits(hashes, self.shard_bits)
-        order = np.argsort(shards.astype(np.min_scalar_type(1 << self.shard_bits)), kind="stable")
-        numbers, rows = np.full(len(hashes), -1), np.zeros((len(hashes), self.n_fields), np.int64)
-        for start, length in zip(*runs(shards[order])):
-            asked, shard = order[start : start + length], int(shards[order[start]])
-            buckets, keys, codes, values = self._arrays(shard)
-            if len(keys):
-                found, place = _search(hashes[asked], self.shard_bits, buckets, keys)
-                numbers[asked[found]] = place.astype(np.int64) << self.shard_bits | shard
-                rows[asked[found]] = values.reshape(-1, self.n_fields).take(codes[place], axis=0)
-        return numbers, rows
-
-    def _arrays(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            if len(self._mapped) == MAX_MAPPED_FILES:
-                self._mapped.popitem()
-            uri = urlparse(self.folder)
-            path = unquote(uri.path)
-            folder = path if uri.scheme == "file" else SparkFiles.get(os.path.basename(path))
-            with pa.memory_map(os.path.join(folder, f"{self.name}-{shard}.arrow")) as file:
-                batch = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
-        return self._mapped[shard]
+    def open_shard(self, shard: int, content: pa.Buffer | None = None) -> Shard:
+        """A shard, mapped from its mounted file unless that file's ``content`` is given."""
+        if content is None:
+            folder = unquote(urlparse(self.folder).path)
+            with pa.memory_map(f"{folder}/{self.name}-{shard}.arrow") as file:
+                content = file.read_buffer()
+        batch = pa.ipc.open_file(content).get_batch(0)
+        *arrays, rows = (column.values.to_numpy() for column in batch.columns)
+        return Shard(self.shard_bits, *arrays, rows.reshape(-1, self.n_fields))
 
 
 def _split(

@@ -1,42 +1,60 @@
 """Scoring documents with an interpolated modified Kneser-Ney model (Chen and Goodman, 1998).
 
-Spark counts the n-grams into sorted hash arrays in a shared folder. Scoring needs no shuffle: each
-worker maps those files into memory, where all workers of a machine share the pages that they touch.
+Spark counts the n-grams into sorted hash arrays in a shared folder. To score, each batch of texts
+asks about its distinct n-grams, and the workers that map their shards answer. No worker needs more
+of the model than one shard at a time.
 
 Words are runs without ASCII white space, with A-Z in lower case. Each text ends in one end token.
 """
 
+import functools
 import json
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import create_file, exists, read_file, require_absent
-from textmatrix.cluster.scratch import Passes, releasing_shuffles, scratch_path
-from textmatrix.llm.arrays import by_text_size, mix, offsets_of, ranges
-from textmatrix.llm.corpus import id_and_text
-from textmatrix.llm.hash_arrays import HashArrays, make_mappable
+from textmatrix.cluster.scratch import (
+    Passes,
+    materialize,
+    releasing_shuffles,
+    scratch_path,
+    stored,
+    temporary_scratch,
+    write_table,
+)
+from textmatrix.cluster.session import configured
+from textmatrix.functions.arrow import iter_rows
+from textmatrix.llm.arrays import by_text_size, list_array, offsets_of
+from textmatrix.llm.blobs import pack, unpack
+from textmatrix.llm.corpus import ARROW_BATCH_SETTING, id_and_text
+from textmatrix.llm.hash_arrays import HashArrays
 from textmatrix.llm.ngram_counts import (
+    BATCH_BYTES,
     COUNT,
-    END,
+    N_FIELDS,
     ONCE,
+    START,
     TOTAL,
     Counts,
     Tokens,
     count_ngrams,
-    count_words,
     tokenize,
 )
-from textmatrix.llm.task_files import as_uri
+from textmatrix.llm.routed_lookups import MESSAGES, answer, answered_rows, questions
+from textmatrix.llm.task_files import as_uri, qualified
 
 # Each table has a shard for at most this much training text.
-SHARD_TEXT_BYTES = 8 << 20
-BATCH_BYTES = 2 << 20
+SHARD_TEXT_BYTES = 16 << 20
+# Hashes take more room than their text. So counting and scoring go in this many slices, whose
+# shuffles are on disk one at a time, unless a slice would have less than so much text.
+COUNTING_SLICES, SCORING_SLICES, MIN_SLICE_BYTES = 2, 5, 32 << 20
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 # For an order with too few n-grams to estimate its own discounts.
@@ -44,26 +62,25 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Describes the tables. It is written last, so a folder that has it holds a whole model.
 MANIFEST = "model.json"
 
+_BATCHES = "batch long, doc_ids array<long>, distinct binary, codes binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The ``vocabulary`` of ``n_texts`` training texts, and their n-grams from order 1 upwards."""
+    """The n-grams of the training texts, from order 1 upwards."""
 
-    n_texts: int
-    vocabulary: Counts
     orders: tuple[Counts, ...]
 
     @property
     def n_tokens(self) -> int:
         """All training tokens, ends included."""
-        return self.vocabulary.total + self.n_texts
+        return self.orders[0].occurrences
 
     @property
     def n_outcomes(self) -> int:
         """The distinct training tokens, and one more for all unknown words together."""
-        return sum(self.vocabulary.spectrum) + (self.n_texts > 0) + 1
+        return sum(self.orders[0].spectrum) + 1
 
 
 def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
@@ -77,20 +94,20 @@ def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramMo
     spark = docs.sparkSession
     folder = folder or scratch_path(spark, "ngrams")
     require_absent(spark, folder)
-    texts = id_and_text(docs).select("text")
-    n_texts, n_bytes = docs.selectExpr("count(*)", "sum(octet_length(text))").first()
-    shards = math.ceil((n_texts + (n_bytes or 0)) / SHARD_TEXT_BYTES)
-    shard_bits = (max(shards, spark.sparkContext.defaultParallelism) - 1).bit_length()
+    uri, texts, n_bytes = as_uri(spark, folder), id_and_text(docs).select("text"), _text_bytes(docs)
+    shards = max(math.ceil(n_bytes / SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism)
+    shard_bits, field_type = (shards - 1).bit_length(), "int32" if n_bytes < 2**31 else "int64"
+    slices = min(_slices(n_bytes, COUNTING_SLICES), shards)
 
     orders, corrections, passes = [], None, Passes(spark)
-    with releasing_shuffles(spark):
-        vocabulary = count_words(texts, as_uri(spark, folder), shard_bits)
-        for n in range(order, 0, -1):
-            with passes.next():
-                counts, corrections = count_ngrams(texts, n, vocabulary, corrections)
-            orders.insert(0, counts)
-    manifest = {"n_texts": n_texts, "tables": [_describe(each) for each in (vocabulary, *orders)]}
-    create_file(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
+    for n in range(order, 0, -1):
+        n_fields = 1 if n == order else N_FIELDS + (n == 1)
+        key_type = "uint64" if n == 1 else "uint32"
+        table = HashArrays(uri, f"order{n}", shard_bits, n_fields, key_type, field_type)
+        with passes.next(), releasing_shuffles(spark):
+            counts, corrections = count_ngrams(texts, n, table, corrections, slices)
+        orders.insert(0, counts._asdict() | {"table": asdict(table)})
+    create_file(spark, f"{folder}/{MANIFEST}", json.dumps({"orders": orders}))
     return load(spark, folder)
 
 
@@ -98,10 +115,8 @@ def load(spark: SparkSession, folder: str) -> NgramModel:
     """The model that ``train`` wrote to ``folder``, in any session and wherever it was copied."""
     if not exists(spark, f"{folder}/{MANIFEST}"):
         raise FileNotFoundError(f"{folder} is not a complete model")
-    manifest, uri = json.loads(read_file(spark, f"{folder}/{MANIFEST}")), as_uri(spark, folder)
-    vocabulary, *orders = (_described(uri, **table) for table in manifest["tables"])
-    make_mappable(spark, uri)
-    return NgramModel(manifest["n_texts"], vocabulary, tuple(orders))
+    manifest, uri = json.loads(read_file(spark, f"{folder}/{MANIFEST}")), qualified(spark, folder)
+    return NgramModel(tuple(_described(uri, **order) for order in manifest["orders"]))
 
 
 def score(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -111,7 +126,15 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     frequencies, for comparison. ``n_known`` counts the tokens seen in training. Each row is scored
     by itself, whatever its id; a null text is empty. An empty table gives no rows.
     """
-    scored = id_and_text(docs).mapInArrow(lambda batches: _score(batches, model), _SCORES)
+    spark, docs = docs.sparkSession, stored(docs.select("doc_id", "text"))
+    slices, parts = _slices(_text_bytes(docs), SCORING_SLICES), []
+    for number in range(slices):
+        texts = id_and_text(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == number))
+        path = scratch_path(spark, "scores")
+        with temporary_scratch(spark), releasing_shuffles(spark):
+            with configured(spark, ARROW_BATCH_SETTING, BATCH_BYTES):
+                parts.append(write_table(_scores(texts, model), path))
+    scored = functools.reduce(DataFrame.union, parts)
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -125,57 +148,96 @@ def discounts(spectrum: tuple[int, ...]) -> np.ndarray:
     return np.array([0, *DEFAULT_DISCOUNTS])
 
 
-def _describe(counts: Counts) -> dict:
-    table = counts.table
-    layout = {"name": table.name, "shard_bits": table.shard_bits, "n_fields": table.n_fields}
-    return {**counts._asdict(), "table": layout, "key_type": np.dtype(table.key_type).name}
+def _text_bytes(docs: DataFrame) -> int:
+    """The size of the texts with a byte for each of their marks, which bounds their tokens."""
+    return docs.selectExpr("2 * count(*) + coalesce(sum(octet_length(text)), 0)").first()[0]
+
+
+def _slices(n_bytes: int, most: int) -> int:
+    return max(1, min(most, n_bytes // MIN_SLICE_BYTES))
+
+
+def _described(uri: str, table: dict, spectrum: list[int], **sums: int) -> Counts:
+    return Counts(HashArrays(**table | {"folder": uri}), **sums, spectrum=tuple(spectrum))
+
+
+def _scores(texts: DataFrame, model: NgramModel) -> DataFrame:
+    tables = [counts.table for counts in model.orders]
+
+    def ask(batches):
+        for row in iter_rows(batches):
+            for number, (table, hashes) in enumerate(zip(tables, _needed(_tokens(row)))):
+                yield questions(row["batch"], number, table, hashes)
+
+    def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = _tokens(next(iter_rows(batch.to_batches())))
+        asked = enumerate(zip(tables, _needed(tokens)))
+        rows = (answered_rows(answers, number, *question) for number, question in asked)
+        return pa.table({"doc_id": batch["doc_ids"][0].values, **_text_scores(tokens, rows, model)})
+
+    # Stored, so that answers meet the very batch that asked, whichever tasks are run again.
+    batches = materialize(texts.mapInArrow(_tokenized, _BATCHES), row_values=BATCH_BYTES // 4)
+    answers = answer(batches.drop("doc_ids").mapInArrow(ask, MESSAGES), tables)
+    return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(finish, _SCORES)
+
+
+def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 32
+    for number, batch in enumerate(by_text_size(batches, 2 * BATCH_BYTES), first):
+        tokens = tokenize(batch["text"])
+        packed = {"distinct": [pack(tokens.distinct)], "codes": [pack(tokens.codes)]}
+        doc_ids = list_array([len(batch)], batch["doc_id"])
+        yield pa.record_batch({"batch": [number], "doc_ids": doc_ids, **packed})
+
+
+def _tokens(row: dict) -> Tokens:
+    codes = unpack(row["codes"], np.int32)
+    lengths = np.diff(np.flatnonzero(codes == START), append=len(codes))
+    return Tokens(unpack(row["distinct"], np.uint64), codes, lengths)
 
 
-def _described(folder: str, table: dict, key_type: str, spectrum: list[int], **sizes) -> Counts:
-    arrays = HashArrays(folder, **table, key_type=np.dtype(key_type).type)
-    return Counts(arrays, **sizes, spectrum=tuple(spectrum))
+def _needed(tokens: Tokens) -> Iterator[np.ndarray]:
+    """For each order, the hashes to look up: the distinct words, and then all n-grams in turn."""
+    for n, hashes in enumerate(tokens.ngram_hashes(), start=1):
+        yield tokens.distinct if n == 1 else hashes[tokens.ngram_ends(n)]
 
 
-def _score(batches: Iterable[pa.RecordBatch], model: NgramModel) -> Iterator[pa.RecordBatch]:
-    for batch in by_text_size(batches, BATCH_BYTES):
-        tokens = tokenize(batch["text"], model.vocabulary.table)
-        counts = tokens.counts.copy()
-        counts[END] = model.n_texts
-        base = (counts + BASE_SMOOTHING) / (model.n_tokens + BASE_SMOOTHING * model.n_outcomes)
-        per_token = {
-            "n_known": (counts > 0).astype(np.int64)[tokens.codes],
-            "base_score": np.log10(base)[tokens.codes],
-            "score": np.log10(_probabilities(tokens, model)),
-        }
-        starts = offsets_of(tokens.lengths)[:-1]
-        for values in per_token.values():
-            values[starts] = 0
-        sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.lengths - 1, **sums})
+def _text_scores(tokens: Tokens, rows: Iterator[np.ndarray], model: NgramModel) -> dict:
+    """The columns of each text's scores, given the table ``rows`` of all that is ``_needed``."""
+    words = next(rows)
+    base = (words[:, -1] + BASE_SMOOTHING) / (model.n_tokens + BASE_SMOOTHING * model.n_outcomes)
+    per_token = {
+        "n_known": (words[:, -1] > 0).astype(np.int64)[tokens.codes],
+        "base_score": np.log10(base)[tokens.codes],
+        "score": np.log10(_probabilities(tokens, words, rows, model)),
+    }
+    starts = offsets_of(tokens.lengths)[:-1]
+    for values in per_token.values():
+        values[starts] = 0
+    sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
+    return {"n_tokens": tokens.lengths - 1, **sums}
 
 
-def _probabilities(tokens: Tokens, model: NgramModel) -> np.ndarray:
+def _probabilities(
+    tokens: Tokens, words: np.ndarray, longer: Iterable[np.ndarray], model: NgramModel
+) -> np.ndarray:
     """Each token's probability after those before it in its text, refined order by order."""
     unigrams, *higher = model.orders
     if not unigrams.total:
         return np.ones(len(tokens.codes))
-    taken, hashes = discounts(unigrams.spectrum), mix(tokens.distinct)
-    _, fields = unigrams.table.look_up(hashes)
+    taken = discounts(unigrams.spectrum)
     freed = taken[[1, 2, 3, 3, 3]] @ unigrams.spectrum
-    kept = fields[:, COUNT] - taken.take(fields[:, COUNT], mode="clip")
+    kept = words[:, COUNT] - taken.take(words[:, COUNT], mode="clip")
     probability = ((kept + freed / model.n_outcomes) / unigrams.total)[tokens.codes]
 
-    # `hashes` and `fields` belong to the n-gram that ends at each place.
-    numbers, depth = tokens.distinct.astype(np.uint64)[tokens.codes], ranges(0, tokens.lengths)
-    hashes, fields = hashes[tokens.codes], fields.take(tokens.codes, axis=0)
-    for n, counts in enumerate(higher, start=2):
-        hashes[1:] = mix(hashes[:-1] ^ numbers[1:])
-        places = 1 + np.flatnonzero((fields[:-1, TOTAL] > 0) & (depth[1:] >= n - 1))
-        context, taken = fields.take(places - 1, axis=0), discounts(counts.spectrum)
-        _, found = counts.table.look_up(hashes[places])
-        kept = found[:, COUNT] - taken.take(found[:, COUNT], mode="clip")
-        freed = context[:, ONCE:] @ taken[1:]
+    # The n-gram that ends at a place has the row `fields[entry[place]]`.
+    fields, entry = words, tokens.codes.copy()
+    for n, (counts, found) in enumerate(zip(higher, longer), start=2):
+        ends, taken = tokens.ngram_ends(n), discounts(counts.spectrum)
+        seen = np.flatnonzero(fields[entry[ends - 1], TOTAL])
+        places, count = ends[seen], found[seen, COUNT]
+        context = fields.take(entry[places - 1], axis=0)
+        kept, freed = count - taken.take(count, mode="clip"), context[:, ONCE:N_FIELDS] @ taken[1:]
         probability[places] = (kept + freed * probability[places]) / context[:, TOTAL]
-        fields = np.zeros((len(hashes), found.shape[1]), np.int64)
-        fields[places] = found
+        fields, entry[ends] = found, np.arange(len(ends))
     return probability

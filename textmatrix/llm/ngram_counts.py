@@ -1,6 +1,7 @@
 """Counting the n-grams of a corpus into the tables of a Kneser-Ney model. Nothing is pruned.
 
-Each n-gram goes to the shard of its own hash, after being counted within its batch, so no word or
+An n-gram's hash is made from those of its prefix and its suffix, so counting needs no vocabulary.
+Each n-gram goes to the shard of its hash, after being counted within its batch, so no word or
 context is frequent enough to overload a task.
 
 Below the highest order, Kneser-Ney needs the number of *different* words before an n-gram, and
@@ -10,130 +11,106 @@ repeat send corrections down to their prefix and their suffix.
 """
 
 import functools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize
-from textmatrix.llm.arrays import by_text_size, hash_rows, offsets_of, ranges, runs
+from textmatrix.llm.arrays import GOLDEN, by_text_size, mix, offsets_of, ranges, runs
 from textmatrix.llm.blobs import BLOBS, deal, gather
 from textmatrix.llm.hash_arrays import HashArrays, leading_bits
-from textmatrix.llm.words import Words, split_words
+from textmatrix.llm.words import split_words, string_hashes
 
 BATCH_BYTES = 3 << 20
-# Token numbers. A word's is FIRST_WORD plus its number in the vocabulary.
-START, END, UNKNOWN, FIRST_WORD = range(4)
+# The codes of the two marks around each text. With their spaces, they can be no word.
+START, END = range(2)
+MARKS = string_hashes(pa.array([" start", " end"]))
 # The fields of an n-gram: its count; then, as a context, the sum of its continuations' counts and
-# how many of those are 1, 2, and 3 or more. The highest order has the first field only.
+# how many of those are 1, 2, and 3 or more. The highest order has the first field only, and single
+# words have their plain count last.
 COUNT, TOTAL, ONCE, TWICE, OFTEN = range(5)
 N_FIELDS = 5
 
-# A shard's task returns one row that describes its file, and its corrections as blobs.
-_RESULT = f"{BLOBS}, n_entries long, spectrum array<long>"
-_ARROW_RESULT = pa.schema(
-    {
-        "part": pa.int64(),
-        "n_bytes": pa.int64(),
-        "blob": pa.binary(),
-        "n_entries": pa.int64(),
-        "spectrum": pa.list_(pa.int64()),
-    }
-)
+# A shard's task returns one row of sums, and its corrections as blobs.
+_RESULT = f"{BLOBS}, sums array<long>"
+_N_SUMS = 7
 
 
 class Counts(NamedTuple):
-    """A table with the sum of its counts, and how many are 1, 2, 3, 4, and 5 or more."""
+    """A table, the sums of its plain counts and its counts, and how many are 1 to 4, or more."""
 
     table: HashArrays
-    largest_shard: int
+    occurrences: int
     total: int
     spectrum: tuple[int, ...]
 
 
 class Tokens(NamedTuple):
-    """Texts as ``distinct[codes]``, each between ``START`` and ``END``, with ``lengths`` in all.
-
-    ``counts`` says how often each of the distinct words occurs in the vocabulary's corpus.
-    """
+    """Texts as the word hashes ``distinct[codes]``, with ``lengths`` that include both marks."""
 
     distinct: np.ndarray
-    counts: np.ndarray
     codes: np.ndarray
     lengths: np.ndarray
 
+    def ngram_hashes(self) -> Iterator[np.ndarray]:
+        """For n = 1, 2 and so on, the hash of the n tokens that end at each place."""
+        hashes = self.distinct[self.codes]
+        while True:
+            yield hashes
+            hashes = joined(np.roll(hashes, 1), hashes)
 
-def tokenize(texts: pa.Array, vocabulary: HashArrays) -> Tokens:
-    """The words' numbers, with A-Z in lower case. ``START`` and ``END`` are their own codes."""
-    words, hashes = _hashed_words(texts)
-    listed, counts = vocabulary.look_up(hashes)
-    offsets = offsets_of(words.lengths + 2)
-    codes = np.full(offsets[-1], END, np.int32)
-    codes[offsets[:-1]] = START
-    codes[ranges(offsets[:-1] + 1, words.lengths)] = words.codes + 2
-    numbers = np.where(listed < 0, UNKNOWN, FIRST_WORD + listed)
-    return Tokens(np.r_[START, END, numbers], np.r_[0, 0, counts[:, 0]], codes, words.lengths + 2)
+    def ngram_ends(self, n: int) -> np.ndarray:
+        """The places at which ``n`` tokens of one text end."""
+        return ranges(offsets_of(self.lengths)[:-1] + n - 1, np.maximum(self.lengths - n + 1, 0))
 
 
-def count_words(texts: DataFrame, folder: str, shard_bits: int) -> Counts:
-    """The vocabulary of the ``text`` column: each word's full hash and its occurrences."""
-    table = HashArrays(folder, "words", shard_bits, 1, np.uint64)
+def joined(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those without their last token and those without their first."""
+    return mix(prefixes * GOLDEN + suffixes)
 
-    def count_batches(batches):
-        for batch in by_text_size(batches, BATCH_BYTES):
-            words, hashes = _hashed_words(batch["text"])
-            counts = np.bincount(words.codes, minlength=len(hashes)).astype(np.uint64)
-            records = np.column_stack([hashes, counts])[np.argsort(hashes)]
-            records = records[records[:, 1] > 0]
-            yield deal(records, leading_bits(records[:, 0], shard_bits))
 
-    def store(blobs: pa.Table) -> pa.Table:
-        hashes, _, counts = _sum_by_hash(*gather(blobs, np.uint64, 2).T)
-        return _write(table, blobs, hashes, counts[:, None], counts)
-
-    return _store_shards(texts.mapInArrow(count_batches, BLOBS), table, store)[0]
+def tokenize(texts: pa.Array) -> Tokens:
+    """The words with A-Z in lower case, each text's between ``START`` and ``END``."""
+    words = split_words(pc.ascii_lower(texts))
+    offsets = offsets_of(words.lengths + 2)
+    codes = np.full(offsets[-1], END, np.int32)
+    codes[offsets[:-1]] = START
+    codes[ranges(offsets[:-1] + 1, words.lengths)] = words.codes + len(MARKS)
+    return Tokens(np.r_[MARKS, string_hashes(words.distinct)], codes, words.lengths + 2)
 
 
 def count_ngrams(
-    texts: DataFrame, n: int, vocabulary: Counts, corrections: DataFrame | None
+    texts: DataFrame, n: int, table: HashArrays, corrections: DataFrame | None, slices: int
 ) -> tuple[Counts, DataFrame]:
-    """The table of order ``n``, and its corrections for the order below.
+    """Write the ``table`` of order ``n``, and return it with its corrections for the order below.
 
-    ``corrections`` are those of the order above; there are none for the highest.
+    ``corrections`` are those of the order above; there are none for the highest. The shards are
+    filled in so many ``slices``, each with a scan of its own and its part of the shuffle.
     """
-    words, highest = vocabulary.table, corrections is None
-    table = HashArrays(words.folder, f"order{n}", words.shard_bits, 1 if highest else N_FIELDS)
-    fits = FIRST_WORD + (vocabulary.largest_shard << words.shard_bits) < 2**32
-    number_type = np.uint32 if fits else np.uint64
-    count = functools.partial(_count_batches, n=n, vocabulary=words, number_type=number_type)
-    dealt = texts.mapInArrow(count, BLOBS).withColumn("corrects", F.lit(False))
-    if not highest:
-        dealt = dealt.union(corrections.withColumn("corrects", F.lit(True)))
-    return _store_shards(dealt, table, lambda blobs: _store_ngrams(blobs, n, table, number_type))
-
-
-def _store_shards(
-    dealt: DataFrame, table: HashArrays, store: Callable[[pa.Table], pa.Table]
-) -> tuple[Counts, DataFrame]:
-    """Call ``store`` with each shard's blobs, if only none, and add up what the shards report."""
-    shards = dealt.sparkSession.range(1 << table.shard_bits).toDF("part")
-    by_shard = dealt.unionByName(shards, allowMissingColumns=True).groupBy("part")
-    result = materialize(by_shard.applyInArrow(store, _RESULT))
-    sums = (f"sum(spectrum[{k}])" for k in range(6))
-    largest, total, *spectrum = result.selectExpr("max(n_entries)", *sums).first()
-    corrections = result.where("n_entries IS NULL").select("part", "n_bytes", "blob")
-    return Counts(table, largest, total, tuple(spectrum)), corrections
-
 
-def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    encoded = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return words, np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+    def store(blobs: pa.Table) -> pa.Table:
+        return _store(blobs, n, table)
+
+    results = []
+    for first in range(slices):
+        shards = range(first, 1 << table.shard_bits, slices)
+        count = functools.partial(_count_batches, n=n, shard_bits=table.shard_bits, shards=shards)
+        dealt = texts.mapInArrow(count, BLOBS).withColumn("corrects", F.lit(False))
+        if corrections is not None:
+            due = corrections.where(F.col("part") % slices == first)
+            dealt = dealt.union(due.withColumn("corrects", F.lit(True)))
+        # A shard without any n-gram must be written too.
+        every = texts.sparkSession.range(first, shards.stop, slices).toDF("part")
+        by_shard = dealt.unionByName(every, allowMissingColumns=True).groupBy("part")
+        results.append(materialize(by_shard.applyInArrow(store, _RESULT)))
+    result = functools.reduce(DataFrame.union, results)
+    sums = result.select([F.sum(F.col("sums")[k]) for k in range(_N_SUMS)]).first()
+    return Counts(table, *sums[:2], sums[2:]), result.where("sums IS NULL").drop("sums")
 
 
 def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -145,68 +122,57 @@ def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ..
 
 
 def _count_batches(
-    batches: Iterable[pa.RecordBatch], n: int, vocabulary: HashArrays, number_type: type
+    batches: Iterable[pa.RecordBatch], n: int, shard_bits: int, shards: range
 ) -> Iterator[pa.RecordBatch]:
+    """Records of a word's hash, or of the hashes of a prefix and a suffix, and then a count."""
     for batch in by_text_size(batches, BATCH_BYTES):
-        tokens = tokenize(batch["text"], vocabulary)
-        numbers = tokens.distinct.astype(number_type)[tokens.codes]
+        tokens = tokenize(batch["text"])
         if n == 1:
-            counts = np.bincount(tokens.codes)
-            columns, counts = [tokens.distinct[: len(counts)][counts > 0]], counts[counts > 0]
+            counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
+            halves, counts = [tokens.distinct[counts > 0]], counts[counts > 0]
         else:
-            starts = ranges(offsets_of(tokens.lengths)[:-1], np.maximum(tokens.lengths - n + 1, 0))
-            columns, counts = [numbers[k:][starts] for k in range(n)], np.ones(len(starts), np.int8)
-        hashes, places, counts = _sum_by_hash(hash_rows(columns), counts)
-        records = np.empty((len(places), n + 1), number_type)
-        records[:, :n], records[:, n] = np.column_stack(columns).take(places, axis=0), counts
-        yield deal(records, leading_bits(hashes, vocabulary.shard_bits))
-
-
-def _store_ngrams(blobs: pa.Table, n: int, table: HashArrays, number_type: type) -> pa.Table:
-    records = gather(blobs.filter(pc.invert(blobs["corrects"])), number_type, n + 1)
-    hashes, places, plain = _sum_by_hash(hash_rows(records.T[:n]), records[:, n])
-    grams = records.take(places, axis=0)[:, :n]
-    fields = plain[:, None]
+            *_, (_, shorter) = zip(range(1, n), tokens.ngram_hashes())
+            ends = tokens.ngram_ends(n)
+            halves, counts = [shorter[ends - 1], shorter[ends]], np.ones(len(ends), np.int8)
+        hashes = functools.reduce(joined, halves)
+        due = np.flatnonzero(leading_bits(hashes, shard_bits) % shards.step == shards.start)
+        hashes, places, counts = _sum_by_hash(hashes[due], counts[due])
+        records = np.column_stack([*(half[due[places]] for half in halves), counts.view(np.uint64)])
+        yield deal(records, leading_bits(hashes, shard_bits))
+
+
+def _store(blobs: pa.Table, n: int, table: HashArrays) -> pa.Table:
+    *halves, counts = gather(blobs.filter(pc.invert(blobs["corrects"])), np.uint64, min(n, 2) + 1).T
+    hashes, places, plain = _sum_by_hash(functools.reduce(joined, halves), counts)
+    fields = np.repeat(plain[:, None], table.n_fields, axis=1)
     if table.n_fields > 1:
-        fields = np.zeros((len(plain), N_FIELDS), np.int64)
-        fields[:, [COUNT, TOTAL, ONCE]] = plain[:, None]
-        corrections = gather(blobs.filter(blobs["corrects"]), np.int64, n + N_FIELDS)
-        np.add.at(fields, np.searchsorted(hashes, hash_rows(corrections.T[:n])), corrections[:, n:])
-
-    result = _write(table, blobs, hashes, fields, fields[grams[:, -1] != START, COUNT])
-    if n == 1:
-        return result
-    repeats = plain > 1
-    below = _corrections(grams[repeats], plain[repeats], fields[repeats, COUNT], table.shard_bits)
-    return pa.concat_tables([result, pa.table(below)], promote_options="default")
+        fields[:, [TWICE, OFTEN]] = 0
+        changes = gather(blobs.filter(blobs["corrects"]), np.int64, 1 + N_FIELDS)
+        changed = np.searchsorted(hashes, changes[:, 0].view(np.uint64))
+        np.add.at(fields[:, :N_FIELDS], changed, changes[:, 1:])
+    table.write_shard(blobs["part"][0].as_py(), hashes, fields)
+
+    predicted = hashes != MARKS[START]
+    counts = fields[predicted, COUNT]
+    spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
+    sums = pa.table({"sums": [[plain[predicted].sum(), counts.sum(), *spectrum]]})
+    repeats = np.flatnonzero((plain > 1) & (n > 1))
+    prefixes, suffixes = (halves[side][places[repeats]] for side in (0, -1))
+    below = _corrections(prefixes, suffixes, plain[repeats], fields[repeats, COUNT])
+    below = deal(below, leading_bits(below[:, 0].view(np.uint64), table.shard_bits))
+    return pa.concat_tables([pa.table(below), sums], promote_options="default")
 
 
 def _corrections(
-    grams: np.ndarray, plain: np.ndarray, counts: np.ndarray, shard_bits: int
-) -> pa.RecordBatch:
+    prefixes: np.ndarray, suffixes: np.ndarray, plain: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
     """What the order below must add, having taken each n-gram for ``plain`` different ones."""
-    changes = np.zeros((2, len(grams), N_FIELDS), np.int64)
-    of_suffix, of_prefix = changes
+    changes = np.zeros((2, len(plain), N_FIELDS), np.int64)
+    of_prefix, of_suffix = changes
     of_suffix[:, COUNT] = 1 - plain
     of_prefix[:, TOTAL] = counts - plain
     of_prefix[:, ONCE] = (counts == 1) - plain
     of_prefix[:, TWICE] = counts == 2
     of_prefix[:, OFTEN] = counts >= 3
-
-    shorter = np.concatenate([grams[:, 1:], grams[:, :-1]]).astype(np.int64)
-    hashes = hash_rows(shorter.T)
-    order = np.argsort(hashes)
-    starts, _ = runs(hashes[order])
-    summed = np.add.reduceat(changes.reshape(-1, N_FIELDS)[order], starts)
-    places = order[starts]
-    return deal(np.hstack([shorter[places], summed]), leading_bits(hashes[places], shard_bits))
-
-
-def _write(
-    table: HashArrays, blobs: pa.Table, hashes: np.ndarray, rows: np.ndarray, counts: np.ndarray
-) -> pa.Table:
-    """Write the blobs' shard, and report the sum of ``counts`` followed by their spectrum."""
-    table.write_shard(blobs["part"][0].as_py(), hashes, rows)
-    spectrum = np.bincount(np.minimum(counts, 5), minlength=6)
-    spectrum[0] = counts.sum()
-    return pa.Table.from_pylist([{"n_entries": len(hashes), "spectrum": spectrum}], _ARROW_RESULT)
+    hashes, _, summed = _sum_by_hash(np.r_[prefixes, suffixes], changes.reshape(-1, N_FIELDS))
+    return np.column_stack([hashes.view(np.int64), summed])

@@ -1,5 +1,6 @@
 """Files that tasks write and read themselves, on any shared file system that PyArrow reaches."""
 
+import re
 import uuid
 
 import pyarrow as pa
@@ -10,15 +11,29 @@ from pyspark.sql import SparkSession
 from textmatrix.cluster.filesystem import ATTEMPT_PREFIX, locate
 
 
-def as_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark resolves it, in a form that means the same on every executor."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark resolves it, as a URI that means the same on every executor."""
     fs, location = locate(spark, path)
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """``qualified``, but raising at once if tasks would not be able to reach the path."""
+    resolve(uri := qualified(spark, path))
+    return uri
+
+
+def resolve(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """PyArrow's file system and path for one of Hadoop's URIs, which name S3 differently."""
+    try:
+        return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"tasks cannot reach {uri} through PyArrow: {error}") from error
+
+
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A file of the folder at this URI, ready for range reads."""
-    fs, path = pyarrow.fs.FileSystem.from_uri(folder)
+    fs, path = resolve(folder)
     return fs.open_input_file(f"{path}/{name}")
 
 
@@ -30,7 +45,7 @@ class NewFile:
     """
 
     def __init__(self, folder: str):
-        self._fs, self._folder = pyarrow.fs.FileSystem.from_uri(folder)
+        self._fs, self._folder = resolve(folder)
         self._fs.create_dir(self._folder)
         self._attempt = f"{self._folder}/{ATTEMPT_PREFIX}{uuid.uuid4().hex}"
         self._stream = self._fs.open_output_stream(self._attempt, None, buffer_size=1 << 20)
