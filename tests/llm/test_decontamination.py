@@ -3,15 +3,17 @@ import random
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, prose, table, tuples, words
+from textmatrix.llm import decontamination
 from textmatrix.llm.decontamination import Seeds, contamination, drop_contaminated, overlaps
 
 BENCHMARK = "item_id long, text string"
 
 
 def overlap_by_sliding(doc: list[str], item: list[str]) -> bool:
+    needed = {8: 7, 9: 7, 10: 8, 11: 9}.get(len(item), 10)
     for shift in range(-len(item), len(doc)):
         equal = [0 <= k < len(doc) and doc[k] == word for k, word in enumerate(item, shift)]
-        if any(sum(equal[k : k + 13]) >= min(10, len(item)) for k in range(len(item))):
+        if any(sum(equal[k : k + 13]) >= needed for k in range(len(item))):
             return len(item) >= 8
     return False
 
@@ -48,9 +50,10 @@ def test_odd_rows_case_and_punctuation(spark):
     docs = table(spark, [*ODD_DOCUMENTS, *leaks, (3, " ".join(item[:9]))])
     items = [(8, " ".join(item)), (7, " ".join(item)), (9, None), (None, ""), (None, prose(9, 5))]
     benchmark = table(spark, items, BENCHMARK)
-    assert tuples(overlaps(docs, benchmark)) == [(1, 7, 30_000, 30_020, 20), (2, 7, 0, 20, 20)]
+    expected = [(1, 7, 30_000, 30_020, 20, False), (2, 7, 0, 20, 20, False)]
+    assert tuples(overlaps(docs, benchmark)) == expected
 
-    report = tuples(contamination(docs, benchmark))
+    report = tuples(contamination(docs, benchmark).drop("short_item_ids"))
     assert [row for row in report if row[1]] == [(1, True, [7], 20), (2, True, [7], 20)]
     assert [row[1:] for row in report if not row[1]] == [(False, [], 0)] * (len(ODD_DOCUMENTS) + 1)
     clean = drop_contaminated(docs, benchmark)
@@ -72,20 +75,50 @@ def test_short_items_match_whole_lines_and_documents(spark):
     ]
     docs = table(spark, [*enumerate(texts), *ODD_DOCUMENTS])
     benchmark = table(spark, items, BENCHMARK)
-    assert tuples(overlaps(docs, benchmark)) == [
-        (0, 1, 0, 3, 3),
-        (1, 1, 5, 8, 3),
-        (1, 6, 8, 28, 20),
-        (2, 2, 1, 8, 7),
-        (3, 3, 0, 1, 1),
-        (3, 4, 0, 1, 1),
+    for block_bytes in (1 << 20, 1):
+        assert tuples(overlaps(docs, benchmark, block_bytes=block_bytes)) == [
+            (0, 1, 0, 3, 3, True),
+            (1, 1, 5, 8, 3, True),
+            (1, 6, 8, 28, 20, False),
+            (2, 2, 1, 8, 7, True),
+            (3, 3, 0, 1, 1, True),
+            (3, 4, 0, 1, 1, True),
+        ]
+    assert tuples(contamination(docs, benchmark).where("doc_id IN (1, 3)")) == [
+        (1, True, [6], 20, [1]),
+        (3, False, [], 0, [3]),
     ]
     only_short = benchmark.where("item_id < 6")
-    assert drop_contaminated(docs, only_short).count() == len(ODD_DOCUMENTS) + 4
+    assert drop_contaminated(docs, only_short).count() == docs.count()
+    strict = drop_contaminated(docs, only_short, for_short_items=True)
+    assert strict.count() == len(ODD_DOCUMENTS) + 4
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 1])
+def test_a_shared_prompt_is_one_passage_and_the_corpus_one_scan(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "TILE_SEEDS", 2000)
+    prompt, n_read = prose(13, 0), spark.sparkContext.accumulator(0)
+    items = [(k, f"{prompt} item{k} {prose(150 if k == 77 else 5, k)}") for k in range(10, 310)]
+    texts = [(k, f"{prose(k, -k)} {prompt} doc{k} of ours") for k in range(1, 6)]
+    docs = table(spark, [*texts, (9, items[67][1])]).select("doc_id", "text")
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    arguments = docs.mapInArrow(counted, docs.schema), table(spark, items, BENCHMARK)
+    every = tuples(overlaps(*arguments, block_bytes=block_bytes).drop("short"))
+    assert n_read.value == 6
+    expected = {(k, item): (k, k + 13, 13) for k, _ in texts for item, _ in items}
+    expected |= {(9, item): (0, 13, 13) for item, _ in items} | {(9, 77): (0, 164, 164)}
+    assert {row[:2]: row[2:] for row in every} == expected
+    firsts = overlaps(*arguments, block_bytes=block_bytes, every_item=False)
+    assert tuples(firsts[["doc_id", "item_id"]]) == [*((k, 10) for k, _ in texts), (9, 10), (9, 77)]
 
 
 def test_empty_tables(spark):
     rows = [(1, prose(20, 1))]
     assert contamination(table(spark, []), table(spark, rows, BENCHMARK)).count() == 0
     no_items = table(spark, [], BENCHMARK)
-    assert tuples(contamination(table(spark, rows), no_items)) == [(1, False, [], 0)]
+    assert tuples(contamination(table(spark, rows), no_items)) == [(1, False, [], 0, [])]

@@ -1,17 +1,13 @@
 """Finding benchmark passages in training documents, even where some words were replaced.
 
-A *spaced seed* hashes the words under the ones of a mask and ignores those under its zeros. The
-documents' seeds are joined with the benchmark's, and around each hit the two texts are compared
-word by word. The benchmark's side of the join is broadcast in blocks of bounded size, so the corpus
-is never shuffled and no seed is too frequent; a benchmark of several blocks costs a scan for each.
+The documents' spaced seeds are joined with the benchmark's, and around each hit the two texts are
+compared word by word. The corpus is scanned once and its texts are never shuffled. A small
+benchmark is indexed and sent to that scan. Of a large one only a Bloom filter is sent, and the
+seeds that pass it travel with their few neighbouring words to meet the benchmark's, in tiles of
+bounded size.
 """
 
-import functools
-import itertools
-import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,120 +15,84 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmatrix.cluster.partitioning import shuffle_width, spread
 from textmatrix.cluster.scratch import materialize
-from textmatrix.llm.arrays import (
-    GOLDEN,
-    by_text_size,
-    list_array,
-    mix,
-    offsets_of,
-    ranges,
-    stretches,
-)
+from textmatrix.llm.arrays import by_text_size
 from textmatrix.llm.corpus import id_and_text, materialize_in_batches, whole_text, without
-from textmatrix.llm.words import Words, split_words
+from textmatrix.llm.hash_filter import HashFilter, build_filter
+from textmatrix.llm.spaced_seeds import (
+    HITS,
+    MATCHES,
+    SIGHTINGS,
+    Seeds,
+    Sightings,
+    document_seeds,
+    item_seeds,
+    matches,
+    verified_hits,
+)
+from textmatrix.operators.grouping import earliest_by_key
 from textmatrix.operators.joins import attach
+from textmatrix.operators.tiling import TILE, tiled
 
-# Bytes of benchmark text in one broadcast block, whose index is about fifteen times as large.
-BLOCK_BYTES = 8 << 20
+# The most benchmark text that is sent to the scan, as an index about twenty times as large.
+BLOCK_BYTES = 4 << 20
 BATCH_BYTES = 4 << 20
-HITS_AT_ONCE = 1 << 15
-# A table over this many leading hash bits rejects nearly all seeds before the sorted search.
-FILTER_BITS = 24
-
-# What stands for a document's unknown words and padding, and for the benchmark's padding.
-_NOT_IN_BENCHMARK, _BETWEEN_ITEMS = -1, -2
-_OVERLAPS = "doc_id long, item_id long, first_word long, end_word long, n_words long"
-
-
-@dataclass(frozen=True)
-class Seeds:
-    """An overlap is ``min_equal`` equal words among ``window`` aligned ones.
-
-    A shorter item must be there whole. One of under ``min_item_words`` may be a common phrase, so
-    it must also fill one or more whole lines. The default masks miss no such overlap.
-    """
-
-    masks: tuple[str, ...] = ("111111", "11110011", "101010111", "1101001011", "110010001011")
-    window: int = 13
-    min_equal: int = 10
-    min_item_words: int = 8
-
-    def __post_init__(self):
-        if not 1 <= self.min_item_words <= self.min_equal <= self.window:
-            raise ValueError("expected 1 <= min_item_words <= min_equal <= window")
-        for mask in self.masks:
-            if set(mask) - {"0", "1"} or not mask.startswith("1") or len(mask) > self.window:
-                raise ValueError(f"{mask!r} is not ones and zeros, from a one, within the window")
-
-    def is_lossless(self) -> bool:
-        """Whether some mask avoids the replaced words of a window, wherever they are."""
-        placed = [
-            {shift + k for k, bit in enumerate(mask) if bit == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        replaced = itertools.combinations(range(self.window), self.window - self.min_equal)
-        return all(any(seed.isdisjoint(words) for seed in placed) for words in replaced)
-
-
-class _Stream(NamedTuple):
-    """Texts as word numbers, with a window of padding before and after each."""
-
-    words: np.ndarray
-    starts: np.ndarray
-
-    def text_at(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.starts, places, "right") - 1
-
-
-class _Index(NamedTuple):
-    """A block of the benchmark, with the places of its seeds in the order of their hashes.
-
-    Items that are too short for seeds are in ``short``, as ``(phrase, item, length)``.
-    """
-
-    item_ids: pa.Array
-    vocabulary: pa.Array
-    stream: _Stream
-    needed: np.ndarray
-    hashes: np.ndarray
-    places: np.ndarray
-    short: pa.Table
+TILE_SEEDS = 1 << 18
 
 
 def overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: Seeds = Seeds(),
+    block_bytes: int = BLOCK_BYTES,
+    every_item: bool = True,
 ) -> DataFrame:
     """Which of ``(doc_id, text)`` overlap which of the benchmark's ``(item_id, text)``.
 
-    Returns ``(doc_id, item_id, first_word, end_word, n_words)``: the stretch of the document's
-    words that holds the overlap, and how many of the item's words were found in it. Words are
-    compared in lower case and by their letters and digits alone; those without any do not count.
+    Returns ``(doc_id, item_id, first_word, end_word, n_words, short)``: the stretch of the
+    document's words that holds the overlap, how many of the item's words were found in it, and
+    whether the item has fewer than ``min_item_words``. Words are compared in lower case and by
+    their letters and digits alone; those without any do not count.
+
+    A prompt that many items share overlaps them all. Unless ``every_item`` is wanted, each passage
+    is verified only once, and is put down to the smallest id among the items that have it.
 
-    Null and empty texts overlap nothing. Items with the same text go by their smallest id. Each
-    document row is searched whole and by itself, whatever its id. An empty table gives no rows.
+    Null and empty texts overlap nothing, and long ones are searched whole. Items with the same text
+    go by their smallest id. Rows with the same id, null included, are reported together. An empty
+    table gives no rows.
     """
-    texts, found = id_and_text(docs), []
-    for items in _blocks(benchmark, block_bytes):
-        search = functools.partial(_search, index=_build_index(items, seeds), seeds=seeds)
-        found.append(materialize_in_batches(texts.mapInArrow(search, _OVERLAPS), BATCH_BYTES))
-    return functools.reduce(DataFrame.union, found)
+    items = materialize(benchmark.groupBy(whole_text()).agg(F.expr("bigint(min(item_id)) AS id")))
+    n_bytes = items.selectExpr("sum(octet_length(text) + 1)").first()[0] or 0
+    search = _search_in_scan if n_bytes <= block_bytes else _search_by_join
+    keys, span = ["doc_id", "item_id", "short"], ["first_word", "end_word"]
+    extent = F.min("first_word").alias("first_word"), F.max("end_word").alias("end_word")
+    return (
+        materialize_in_batches(search(id_and_text(docs), items, seeds, every_item), BATCH_BYTES)
+        .groupBy(*keys, "chunk")
+        .agg(*extent, F.bit_or("found").alias("found"))
+        .groupBy(*keys)
+        .agg(*extent, F.sum(F.bit_count("found")).alias("n_words"))
+        .select("doc_id", "item_id", *span, "n_words", "short")
+    )
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """``(doc_id, contaminated, item_ids, n_words)`` for every row of ``docs``.
+    """``(doc_id, contaminated, item_ids, n_words, short_item_ids)`` for every row of ``docs``.
 
-    ``item_ids`` are the items that it ``overlaps``, ascending, and ``n_words`` is the largest
-    overlap. Rows with the same id, null included, share one verdict.
+    ``item_ids`` has, in ascending order, the first item of each passage that the document repeats,
+    and ``n_words`` is the largest overlap. ``overlaps`` lists all items instead. An item such as
+    "Yes" proves nothing, so ``short`` ones are only reported, in a column of their own. Rows with
+    the same id, null included, share one verdict.
     """
     key = F.to_json(F.array(F.col("doc_id").cast("long"))).alias("key")
     by_document = (
-        overlaps(docs, benchmark, seeds)
+        overlaps(docs, benchmark, seeds, every_item=False)
         .groupBy(key)
         .agg(
-            F.array_sort(F.collect_set("item_id")).alias("item_ids"),
-            F.max("n_words").alias("n_words"),
+            F.expr("array_sort(collect_set(item_id) FILTER (WHERE NOT short)) AS item_ids"),
+            F.expr("max(n_words) FILTER (WHERE NOT short) AS n_words"),
+            F.expr("array_sort(collect_set(item_id) FILTER (WHERE short)) AS short_item_ids"),
         )
     )
     return attach(docs.select("doc_id", key), by_document, ["key"], "left").selectExpr(
@@ -140,156 +100,78 @@ def contamination(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
         "n_words IS NOT NULL AS contaminated",
         "coalesce(item_ids, array()) AS item_ids",
         "coalesce(n_words, 0) AS n_words",
+        "coalesce(short_item_ids, array()) AS short_item_ids",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds(), for_short_items: bool = False
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``contamination`` finds clean."""
-    leaked = overlaps(docs, benchmark, seeds)
+    leaked = overlaps(docs, benchmark, seeds, every_item=False)
+    leaked = leaked if for_short_items else leaked.where("NOT short")
     if not leaked.where("doc_id IS NULL").isEmpty():
         docs = docs.where("doc_id IS NOT NULL")
     return without(docs, leaked)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in one or more measured blocks. Only a single item may exceed one."""
-    items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
-    pending, salts = [materialize(items)], itertools.count()
-    while pending:
-        block = pending.pop()
-        n_items, size = block.selectExpr("count(*)", "sum(octet_length(text))").first()
-        if n_items <= 1 or size <= block_bytes:
-            yield block.toArrow()
-        else:
-            n_parts = math.ceil(1.25 * size / block_bytes)
-            part = F.pmod(F.xxhash64(F.lit(next(salts)), "text"), F.lit(n_parts))
-            pending.extend(block.where(part == k) for k in range(n_parts))
-
-
-def _plain_words(texts: pa.Array) -> Words:
-    words = split_words(texts)
-    plain = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pN\pM]+", "")
-    return words._replace(distinct=plain).only(pc.not_equal(plain, ""))
-
-
-def _stream(words: Words, vocabulary: pa.Array, padding: int, window: int) -> _Stream:
-    number = pc.index_in(words.distinct, vocabulary).fill_null(_NOT_IN_BENCHMARK).to_numpy()
-    offsets = offsets_of(words.lengths + window) + window
-    padded = np.full(offsets[-1], padding, np.int32)
-    padded[ranges(offsets[:-1], words.lengths)] = number[words.codes]
-    return _Stream(padded, offsets[:-1])
-
-
-def _seed_hashes(stream: _Stream, seeds: Seeds) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the hash at every place, and whether all words under it are known there."""
-    mixed, known = mix(stream.words), stream.words >= 0
-    n_places = len(mixed) - seeds.window
-    for number, mask in enumerate(seeds.masks):
-        hashes, usable = np.full(n_places, number, np.uint64), np.ones(n_places, bool)
-        for shift in (k for k, bit in enumerate(mask) if bit == "1"):
-            hashes *= GOLDEN
-            hashes += mixed[shift : shift + n_places]
-            usable &= known[shift : shift + n_places]
-        yield hashes, usable
-
+def _search_in_scan(
+    texts: DataFrame, items: DataFrame, seeds: Seeds, every_item: bool
+) -> DataFrame:
+    columns = (column.combine_chunks() for column in items.select("id", "text").toArrow().columns)
+    index = item_seeds(*columns, seeds).as_index(every_item)
+    lengths, known = np.unique(index.lengths).tolist(), HashFilter.of(index.seeds)
 
-def _phrases(
-    stream: _Stream, vocabulary: pa.Array, starts: np.ndarray, lengths: np.ndarray
-) -> pa.Array:
-    """Stretches of known words as strings."""
-    words = vocabulary.take(stream.words[ranges(starts, lengths)]).cast(pa.string())
-    return pc.binary_join(list_array(lengths, words), " ")
+    def search(batches):
+        for found in _sightings(batches, seeds, lengths, known):
+            for hits in verified_hits(found, index, seeds, every_item):
+                yield matches(hits, seeds.window)
 
+    return texts.mapInArrow(search, MATCHES)
 
-def _build_index(items: pa.Table, seeds: Seeds) -> _Index:
-    words = _plain_words(items["text"].combine_chunks())
-    vocabulary, lengths = pc.unique(words.distinct), words.lengths
-    stream = _stream(words, vocabulary, _BETWEEN_ITEMS, seeds.window)
-    item = np.flatnonzero((lengths > 0) & (lengths < seeds.min_item_words))
-    phrases = _phrases(stream, vocabulary, stream.starts[item], lengths[item])
-    short = pa.table({"phrase": phrases, "item": item, "length": lengths[item]})
-    stream.words[ranges(stream.starts[item], lengths[item])] = _BETWEEN_ITEMS
 
-    seeded = [(hashes[ok], np.flatnonzero(ok)) for hashes, ok in _seed_hashes(stream, seeds)]
-    hashes, places = map(np.concatenate, zip(*seeded))
-    order, needed = np.argsort(hashes), np.minimum(lengths, seeds.min_equal)
-    item_ids, places = items["item_id"].combine_chunks(), places[order].astype("i4")
-    return _Index(item_ids, vocabulary, stream, needed, hashes[order], places, short)
+def _search_by_join(
+    texts: DataFrame, items: DataFrame, seeds: Seeds, every_item: bool
+) -> DataFrame:
+    def seed_items(batches):
+        for batch in by_text_size(batches, BATCH_BYTES // 4):
+            yield from item_seeds(batch["id"], batch["text"], seeds).to_rows()
+
+    def seed_documents(batches):
+        for found in _sightings(batches, seeds, lengths, known):
+            yield from found.to_rows()
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.Table.from_batches(batches)
+        sides = [tile.filter(pc.field("is_item") == is_item) for is_item in (False, True)]
+        if all(sides):
+            found, index = map(Sightings.from_rows, sides)
+            yield from verified_hits(found, index.as_index(every_item), seeds, every_item)
+
+    seeded = materialize(spread(items, "text").mapInArrow(seed_items, SIGHTINGS))
+    compared = F.least("length", F.lit(seeds.window))
+    lengths, n_seeds = seeded.select(F.collect_set(compared), F.count("*")).first()
+    known = build_filter(seeded.selectExpr("seed AS hash"), n_seeds)
+    sighted = materialize_in_batches(texts.mapInArrow(seed_documents, SIGHTINGS), BATCH_BYTES)
+
+    listed = "*", f"pmod(seed, {1 + 2 * n_seeds // TILE_SEEDS}) AS list", "1 AS load"
+    left, right, _ = tiled(sighted.selectExpr(*listed), seeded.selectExpr(*listed), TILE_SEEDS)
+    hits = (
+        left.withColumn("is_item", F.lit(False))
+        .unionByName(right.withColumn("is_item", F.lit(True)))
+        .repartition(shuffle_width(texts.sparkSession), *TILE)
+        .groupBy(*TILE)
+        .applyInArrow(meet, HITS)
+    )
+    if not every_item:
+        # The items with a very frequent seed lie in several tiles, each of which has a first one.
+        place = ["doc_id", "start", "seed", "bits"]
+        hits = earliest_by_key(hits, place, [F.isnull("item_id"), "item_id", "item_start"])
+    return hits.mapInArrow(lambda batches: (matches(b, seeds.window) for b in batches), MATCHES)
 
 
-def _search(
-    batches: Iterable[pa.RecordBatch], index: _Index, seeds: Seeds
-) -> Iterator[pa.RecordBatch]:
-    leading = np.uint64(64 - FILTER_BITS)
-    occupied = np.zeros(1 << FILTER_BITS, bool)
-    occupied[index.hashes >> leading] = True
+def _sightings(
+    batches: Iterable[pa.RecordBatch], seeds: Seeds, item_lengths: list[int], known: HashFilter
+) -> Iterator[Sightings]:
     for batch in by_text_size(batches, 2 * BATCH_BYTES):
-        words = _plain_words(batch["text"])
-        stream = _stream(words, index.vocabulary, _NOT_IN_BENCHMARK, seeds.window)
-        matches = list(_whole_lines(batch["text"], stream, index)) if index.short else []
-        for hashes, usable in _seed_hashes(stream, seeds):
-            places = np.flatnonzero(usable)
-            places = places[occupied[hashes[places] >> leading]]
-            first = np.searchsorted(index.hashes, hashes[places], "left")
-            n_hits = np.searchsorted(index.hashes, hashes[places], "right") - first
-            for part in stretches(n_hits, HITS_AT_ONCE):
-                in_docs = np.repeat(places[part], n_hits[part])
-                in_items = index.places[ranges(first[part], n_hits[part])]
-                matches.append(_verify(stream, in_docs, index, in_items, seeds.window))
-        if matches:
-            yield _summarize(pa.concat_tables(matches), batch["doc_id"], index.item_ids)
-
-
-def _whole_lines(texts: pa.Array, stream: _Stream, index: _Index) -> Iterator[pa.Table]:
-    """As ``_verify``, the words of short items that run from a line's start to a line's end."""
-    lines = pc.split_pattern_regex(texts, r"[\n\v\f\r]")
-    n_words = _plain_words(lines.flatten()).lengths
-    doc, before = lines.value_parent_indices().to_numpy(), offsets_of(n_words)
-    starts = stream.starts[doc] + before[:-1] - before[lines.offsets.to_numpy()[doc]]
-    starts, ends = starts[n_words > 0], (starts + n_words)[n_words > 0]
-    for length in np.unique(index.short["length"]):
-        first = starts[np.isin(starts + length, ends)]
-        first = first[(stream.words[first[:, None] + np.arange(length)] >= 0).all(axis=1)]
-        phrases = _phrases(stream, index.vocabulary, first, np.full(len(first), length))
-        found = pa.table({"phrase": phrases, "first": first})
-        if hits := index.short.join(found, "phrase", join_type="inner", use_threads=False):
-            first, item = (np.repeat(hits[name].to_numpy(), length) for name in ("first", "item"))
-            doc, step = stream.text_at(first), np.tile(np.arange(length), len(hits))
-            word = first + step - stream.starts[doc]
-            keys = {"doc": doc, "item": item, "item_word": index.stream.starts[item] + step}
-            yield pa.table(keys | {"word_min": word, "word_max": word})
-
-
-def _verify(
-    stream: _Stream, in_docs: np.ndarray, index: _Index, in_items: np.ndarray, window: int
-) -> pa.Table:
-    """The item words that are equal in those windows around a hit that have enough such."""
-    around = np.arange(1 - window, window)
-    quoted = index.stream.words[in_items[:, None] + around]
-    equal = stream.words[in_docs[:, None] + around] == quoted
-    totals = np.lib.stride_tricks.sliding_window_view(equal, window, axis=1).sum(axis=2)
-    item = index.stream.text_at(in_items)
-    confirmed = np.zeros_like(equal)
-    for start in range(window):
-        confirmed[totals[:, start] >= index.needed[item], start : start + window] = True
-    hit, step = np.nonzero(equal & confirmed)
-    doc = stream.text_at(in_docs)[hit]
-    word = in_docs[hit] + around[step] - stream.starts[doc]
-    words = {"doc": doc, "item": item[hit], "item_word": in_items[hit] + around[step], "word": word}
-    grouped = pa.table(words).group_by(["doc", "item", "item_word"], use_threads=False)
-    return grouped.aggregate([("word", "min"), ("word", "max")])
-
-
-def _summarize(matches: pa.Table, doc_ids: pa.Array, item_ids: pa.Array) -> pa.RecordBatch:
-    pairs = matches.group_by(["doc", "item"], use_threads=False).aggregate(
-        [("word_min", "min"), ("word_max", "max"), ("item_word", "count_distinct")]
-    )
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(pairs["doc"].to_numpy()),
-            "item_id": item_ids.take(pairs["item"].to_numpy()),
-            "first_word": pairs["word_min_min"].to_numpy(),
-            "end_word": pairs["word_max_max"].to_numpy() + 1,
-            "n_words": pairs["item_word_count_distinct"].to_numpy(),
-        }
-    )
+        yield document_seeds(batch["doc_id"], batch["text"], seeds, item_lengths, known)

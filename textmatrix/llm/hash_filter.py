@@ -21,6 +21,14 @@ class HashFilter:
 
     words: np.ndarray
 
+    @staticmethod
+    def of(members: np.ndarray) -> "HashFilter":
+        """The filter of hashes that are already at hand."""
+        words = np.zeros(_n_words(len(members), MAX_BYTES), np.uint64)
+        for shift in _SHIFTS:
+            np.bitwise_or.at(words, members & len(words) - 1, 1 << (members >> shift & 63))
+        return HashFilter(words)
+
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each of some evenly spread unsigned 64-bit hashes may be a member."""
         words = self.words.take(hashes.view(np.int64) & len(self.words) - 1)
@@ -34,7 +42,7 @@ class HashFilter:
 
 def build_filter(members: DataFrame, n_members: int, max_bytes: int = MAX_BYTES) -> HashFilter:
     """The filter of a long column ``hash`` that has about ``n_members`` values."""
-    n_words = 1 << (min(max(MIN_BYTES, 16 * n_members), max_bytes) // 8).bit_length() - 1
+    n_words = _n_words(n_members, max_bytes)
     bits = " | ".join(f"shiftleft(1L, int((hash >>> {shift}) & 63))" for shift in _SHIFTS)
     filled = (
         members.groupBy(F.expr(f"int(hash & {n_words - 1}) AS word"))
@@ -44,3 +52,8 @@ def build_filter(members: DataFrame, n_members: int, max_bytes: int = MAX_BYTES)
     words = np.zeros(n_words, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return HashFilter(words.view(np.uint64))
+
+
+def _n_words(n_members: int, max_bytes: int) -> int:
+    """A power of two, with one or two words for each member if the bounds allow."""
+    return 1 << (min(max(MIN_BYTES, 16 * n_members), max_bytes) // 8).bit_length() - 1
