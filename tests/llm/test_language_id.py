@@ -1,10 +1,14 @@
 import itertools
+import zlib
+from dataclasses import replace
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, prose, table, tuples
-from textmatrix.llm import language_id, queries
+from textmatrix.llm import chain_crf, language_id, queries
 from textmatrix.llm.chain_crf import forward_backward, potentials
 
 # Made-up languages, whose alphabets overlap.
@@ -33,6 +37,68 @@ def test_forward_backward_equals_enumeration():
         np.testing.assert_allclose(found, expected, rtol=1e-4)
 
 
+@pytest.mark.parametrize("chunk_places", [1, 3, 50])
+def test_chunks_give_the_marginals_of_whole_sequences(monkeypatch, chunk_places):
+    monkeypatch.setattr(chain_crf, "CHUNK_PLACES", chunk_places)
+    rng, lengths = np.random.default_rng(0), np.array([7, 0, 200, 1, 3, 51])
+    evidence = potentials(0.3 * rng.normal(size=(3, lengths.sum())))
+    moves = potentials(rng.normal(size=(3, 3)) + 6 * np.eye(3), None)
+    found = chain_crf.chunked_marginals(evidence, moves, lengths)
+    np.testing.assert_allclose(found, forward_backward(evidence, moves, lengths)[0], rtol=1e-3)
+
+
+def word_by_word(model, text):
+    """``(lang, score, segments)`` by a forward and a backward loop in logarithms."""
+    scores = [np.log(language_id._evidence(model, pa.array([word]))[0].T) for word in text.split()]
+    scores, moves = np.concatenate(scores).astype(float), model.transitions.astype(float)
+    forward, backward = [scores[0]], [np.zeros(len(moves))]
+    for ahead, behind in zip(scores[1:], scores[:0:-1]):
+        forward.append(np.logaddexp.reduce(forward[-1][:, None] + moves) + ahead)
+        backward.append(np.logaddexp.reduce(moves + behind + backward[-1], axis=1))
+    shares = np.exp(np.array(forward) + backward[::-1] - np.logaddexp.reduce(forward[-1]))
+    runs = itertools.groupby(range(len(shares)), lambda k: model.languages[shares[k].argmax()])
+    segments = [(places[0], places[-1] + 1, lang) for lang, (*places,) in runs]
+    mean = shares.mean(axis=0)
+    return model.languages[mean.argmax()], pytest.approx(mean.max(), abs=1e-4), segments
+
+
+@pytest.mark.parametrize("batch_cells", [1 << 20, 400])
+def test_predictions_equal_a_plain_loop_in_any_parts(spark, model, monkeypatch, batch_cells):
+    monkeypatch.setattr(language_id, "BATCH_CELLS", batch_cells)
+    monkeypatch.setattr(chain_crf, "CHUNK_PLACES", 7)
+    letters = [*ALPHABETS.values(), "ae", "ae", "123"]
+    texts = [" ".join(prose(9 * k % 50, k, letters[k % 6]) for k in range(n)) for n in (2, 9, 30)]
+    found = language_id.identify(table(spark, list(enumerate(texts))), model)
+    for k, lang, score, segments in found.collect():
+        assert (lang, score, list(map(tuple, segments))) == word_by_word(model, texts[k])
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    blank = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    row = language_id.identify(table(spark, [(1, "trus vurs")]), blank).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
+def test_training_reads_whole_texts_up_to_its_one_bound(spark):
+    texts = {"aa": prose(2000, 1), "bb": prose(100, 2)}
+    docs = table(spark, [(1, text, lang) for lang, text in texts.items()], LABELLED)
+    with mock.patch.object(language_id, "fit", lambda *sample: sample):
+        (whole, _), (_, labels) = language_id.train(docs), language_id.train(docs, 30)
+    assert sorted("".join(whole)) == sorted("".join(texts.values()))
+    assert 20 < len(labels) <= 30 and labels.count("bb") == -(-len(texts["bb"]) // 200)
+
+
+def test_held_out_labels_and_sources_change_no_prediction(spark, tiny_dir, tmp_path):
+    docs = queries.read(spark, tiny_dir, "documents")
+    held_out = [row.doc_id for row in docs.collect() if zlib.crc32(b"%d" % row.doc_id) % 5 == 0]
+    lang = f"if(doc_id IN {tuple(held_out)}, 'xx', lang) AS lang"
+    altered = docs.selectExpr("doc_id", "text", lang, "'elsewhere' AS source")
+    altered.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_languages(spark, tiny_dir)
+    assert tuples(queries.document_languages(spark, str(tmp_path))) == tuples(found)
+    assert sorted(row.doc_id for row in found.where("held_out").collect()) == sorted(held_out)
+
+
 def test_switches_are_found_and_shared_words_follow_their_context(spark, model):
     a, b = (f"{prose(10, -1, ALPHABETS[x])} ae {prose(10, -2, ALPHABETS[x])}" for x in ("aa", "bb"))
     docs = table(spark, [(1, f"{a} kilm 42 trus {b} vurs milk {a}")])

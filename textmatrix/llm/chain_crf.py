@@ -1,4 +1,8 @@
-"""Forward-backward for a linear-chain conditional random field, over many sequences at once."""
+"""Forward-backward for a linear-chain conditional random field, over many sequences at once.
+
+A long sequence is cut into chunks that advance side by side. Each chunk's *transfer matrix* sums
+its paths from every first label to every last one, which gives the exact messages at all the cuts.
+"""
 
 import numpy as np
 
@@ -6,6 +10,9 @@ from textmatrix.llm.arrays import offsets_of, owners, ranges
 
 # The least that a potential may be, relative to the largest, so that no product underflows.
 MIN_LOG_POTENTIAL = -25.0
+CHUNK_PLACES = 1024
+# With more labels, a transfer matrix costs more than the steps that cutting saves.
+MAX_CHUNKED_LABELS = 48
 
 
 def potentials(scores: np.ndarray, axis: int | None = 0) -> np.ndarray:
@@ -58,6 +65,66 @@ def forward_backward(
     return marginals.take(slot, axis=1), expected
 
 
+def chunked_marginals(
+    evidence: np.ndarray, transitions: np.ndarray, lengths: np.ndarray
+) -> np.ndarray:
+    """The probabilities of ``forward_backward``, in no more steps than a chunk has places."""
+    if len(transitions) > MAX_CHUNKED_LABELS:
+        return forward_backward(evidence, transitions, lengths)[0]
+    n_chunks, sizes = _chunks(lengths)
+    firsts, lasts = offsets_of(sizes)[:-1], offsets_of(sizes)[1:] - 1
+    cut = np.flatnonzero(np.repeat(n_chunks > 1, n_chunks))
+    transfers = _transfers(evidence, transitions, firsts[cut], sizes[cut])
+    evidence = evidence.copy()
+    for own in np.split(np.arange(len(cut)), offsets_of(n_chunks[n_chunks > 1])[1:-1]):
+        from_before, from_after = messages_at_cuts(transfers[own], transitions)
+        evidence[:, firsts[cut[own]]] *= from_before.T
+        evidence[:, lasts[cut[own]]] *= from_after.T
+    return forward_backward(evidence, transitions, sizes)[0]
+
+
+def transfer_matrix(evidence: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """``[first, last]``: the relative weight of the paths through one non-empty sequence."""
+    _, sizes = _chunks(np.array([evidence.shape[1]]))
+    whole, *later = _transfers(evidence, transitions, offsets_of(sizes)[:-1], sizes)
+    for transfer in later:
+        whole = whole @ transitions @ transfer
+        whole /= whole.max()
+    return whole
+
+
+def messages_at_cuts(transfers: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For consecutive chunks, what the others say of each one's first label and of its last."""
+    from_before, from_after = messages = np.ones((2, len(transfers), len(transitions)))
+    for k in range(1, len(transfers)):
+        onward = from_before[k - 1] @ transfers[k - 1] @ transitions
+        back = transitions @ (transfers[-k] @ from_after[-k])
+        from_before[k], from_after[-k - 1] = onward / onward.max(), back / back.max()
+    return messages
+
+
+def _chunks(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of chunks of each sequence, and the size of every chunk."""
+    n_chunks = -(-lengths // CHUNK_PLACES)
+    remaining = np.repeat(lengths, n_chunks) - CHUNK_PLACES * ranges(0, n_chunks)
+    return n_chunks, np.minimum(remaining, CHUNK_PLACES)
+
+
+def _transfers(
+    evidence: np.ndarray, transitions: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """``[chunk, first, last]``. One product advances all chunks that are still running."""
+    k, order = len(transitions), np.argsort(-sizes, kind="stable")
+    starts, moves = starts[order], transitions.astype(float)
+    paths = np.eye(k) * evidence.T[starts, None]
+    for step in range(1, sizes.max(initial=0)):
+        n = np.count_nonzero(sizes > step)
+        moved = (paths[:n].reshape(-1, k) @ moves).reshape(n, k, k)
+        scale = moved.reshape(n, -1) @ np.ones((k * k, 1))
+        paths[:n] = moved * (evidence.T[starts[:n] + step] / scale)[:, None]
+    return paths[np.argsort(order)]
+
+
 class Adagrad:
     """Gradient ascent on an array in place, with a step size for each of its elements."""
 

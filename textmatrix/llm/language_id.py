@@ -9,6 +9,8 @@ Documents have only one label each, so the field is trained on code-switched seq
 spliced from passages of a bounded sample.
 """
 
+import functools
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -28,9 +30,16 @@ from textmatrix.llm.arrays import (
     runs,
     struct_array,
 )
-from textmatrix.llm.chain_crf import Adagrad, forward_backward, potentials
+from textmatrix.llm.chain_crf import (
+    Adagrad,
+    chunked_marginals,
+    forward_backward,
+    messages_at_cuts,
+    potentials,
+    transfer_matrix,
+)
 from textmatrix.llm.corpus import id_and_text, whole_text
-from textmatrix.llm.words import Words, code_points, split_words
+from textmatrix.llm.words import Words, code_points, passages, split_words
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 200
@@ -39,11 +48,13 @@ LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 LEXICON_WORDS = 500
 # Bytes of text times languages that a task labels at a time.
 BATCH_CELLS = 10 << 20
+# A longer text is read twice, in parts of that size. So many are kept between the two readings.
+KEPT_PARTS = 8
 
 EPOCHS, LEARNING_RATE = 4, 0.1
 # A training sequence joins this many passages, and a gradient step takes this many sequences.
 SPLICED_PASSAGES, STEP_SEQUENCES = 4, 32
-MIN_STEPS = 60
+MIN_STEPS, PASSAGE_CHARS = 60, 200
 
 _PREDICTION = (
     "lang string, score double, segments array<struct<first_word: long, end_word: long, "
@@ -65,43 +76,47 @@ class LanguageModel:
     transitions: np.ndarray
 
 
-def train(docs: DataFrame, sample_docs: int = 8000, passage_chars: int = 200) -> LanguageModel:
+def train(docs: DataFrame, sample_passages: int = 8000) -> LanguageModel:
     """Learn from the rows of ``(text, lang)`` that have both.
 
-    At most ``sample_docs`` documents are used, about equally many per language, and of each one
-    passage of at most ``passage_chars`` from anywhere in it. Both are chosen by a hash of the text,
-    so copies count once and the model does not depend on ids or partitions. With no labelled
-    word, the model knows no language.
+    The whole texts are cut into passages, and at most ``sample_passages`` of those are used, as
+    evenly over the languages as their sizes allow. They are chosen by a hash of the text, so copies
+    count once and the model does not depend on ids or partitions. With no labelled word, the model
+    knows no language. More than ``MAX_LANGUAGES`` are refused.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", whole_text())
-    sizes = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    labelled = docs.where("lang IS NOT NULL AND text != ''").select("lang", whole_text())
+    labelled = labelled.withColumn("n", F.ceil(F.length("text") / PASSAGE_CHARS))
+    sizes = dict(labelled.groupBy("lang").sum("n").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not sizes:
         return fit([], [])
 
-    # A document's turn is its expected rank, by hash, within its language.
-    size = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
-    turn = (F.xxhash64("text") / 2.0**64 + 0.5) * size
-    start = f"int(pmod(xxhash64(1, text), greatest(length(text) - {passage_chars}, 0) + 1))"
+    # What the smaller languages leave unused is shared among the larger.
+    used = itertools.accumulate(sorted(sizes.values())[:-1], initial=0)
+    quota = max((sample_passages - n) / (len(sizes) - k) for k, n in enumerate(used))
+    # A passage's turn is its expected rank, by hash, within its language.
+    size = F.create_map(*map(F.lit, itertools.chain(*sizes.items())))[F.col("lang")]
+    turn = "(xxhash64(hash, k) / pow(2, 64) + 0.5) * size"
+    chosen = f"filter(sequence(0, int(n) - 1), k -> {turn} <= {quota})"
+    passage = f"substring(text, k * {PASSAGE_CHARS} + 1, {PASSAGE_CHARS})"
     sample = (
-        labelled.withColumn("turn", turn)
-        .where(F.col("turn") <= sample_docs / len(sizes))
-        .selectExpr("turn", "lang", f"substring(text, {start} + 1, {passage_chars}) AS passage")
+        labelled.withColumns({"size": size, "hash": F.xxhash64("text")})
+        .selectExpr("lang", f"inline(transform({chosen}, k -> ({turn} turn, {passage} passage)))")
         .distinct()
         .orderBy("turn", "lang")
-        .limit(sample_docs)
+        .limit(sample_passages)
         .toArrow()
     )
     return fit(sample["passage"].to_pylist(), sample["lang"].to_pylist())
 
 
-def fit(passages: Sequence[str], labels: Sequence[str]) -> LanguageModel:
+def fit(texts: Sequence[str], labels: Sequence[str]) -> LanguageModel:
     """Maximize the conditional likelihood of word labels in randomly spliced passages."""
-    words = _lettered_words(pa.array(passages, pa.string()))
+    words = _lettered_words(pa.array(texts, pa.string()))
     usable = np.flatnonzero(words.lengths)
     languages = tuple(sorted({labels[row] for row in usable}))
-    label = np.zeros(len(passages), np.int64)
+    label = np.zeros(len(texts), np.int64)
     label[usable] = [languages.index(labels[row]) for row in usable]
     k = len(languages)
     model = LanguageModel(
@@ -146,14 +161,15 @@ def prediction(model: LanguageModel) -> Column:
     ``score`` is the mean probability of ``lang`` over the words. ``segments`` are the runs of
     words with the same likeliest language; only words with a letter are counted. A text without
     any, null included, is ``und`` with score 0, as is every text if the model knows no language.
-    Ties go to the language that sorts first.
+    Ties go to the language that sorts first. A very long text gets the same result as any other, in
+    memory for a few batches and a byte per word.
     """
     max_bytes = BATCH_CELLS // max(4, len(model.languages))
 
     @F.arrow_udf(_PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
         parts = by_text_size([pa.record_batch({"text": texts})], max_bytes)
-        return pa.concat_arrays([_predict(model, part["text"]) for part in parts])
+        return pa.concat_arrays([_predict(model, part["text"], max_bytes) for part in parts])
 
     return predict(whole_text())
 
@@ -232,25 +248,62 @@ def _scores(model: LanguageModel, features, n_words: int) -> np.ndarray:
     return scores
 
 
-def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
-    names = pa.array([*model.languages, UNDETERMINED])
-    best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
-    doc = likeliest = np.zeros(0, np.int64)
+def _evidence(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The potentials ``[language, word]`` of all the texts' words, and how many each text has."""
     words = _lettered_words(texts)
-    if model.languages and len(words.codes):
-        evidence = potentials(_scores(model, _features(model, words.distinct), len(words.distinct)))
-        marginals, _ = forward_backward(
-            evidence.take(words.codes, axis=1), potentials(model.transitions, None), words.lengths
-        )
-        filled = np.flatnonzero(words.lengths)
-        sums = np.add.reduceat(marginals, words.offsets[filled], axis=1, dtype=np.float64)
-        best[filled], score[filled] = sums.argmax(axis=0), sums.max(axis=0) / sums.sum(axis=0)
-        doc, likeliest = owners(words.lengths), marginals.argmax(axis=0)
-
-    starts, lengths = runs(doc, likeliest)
-    first = starts - words.offsets[doc[starts]]
+    scores = _scores(model, _features(model, words.distinct), len(words.distinct))
+    return potentials(scores).take(words.codes, axis=1), words.lengths
+
+
+def _label(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's summed probabilities and number of words, and each word's likeliest language."""
+    evidence, lengths = _evidence(model, texts)
+    marginals = chunked_marginals(evidence, potentials(model.transitions, None), lengths)
+    sums, starts = np.zeros((len(evidence), len(texts))), offsets_of(lengths[lengths > 0])[:-1]
+    sums[:, lengths > 0] = np.add.reduceat(marginals, starts, axis=1, dtype=np.float64)
+    return sums, lengths, marginals.argmax(axis=0)
+
+
+def _label_in_parts(model: LanguageModel, text: str, n_chars: int) -> tuple[np.ndarray, ...]:
+    """``_label`` for one long text, whose parts hear of each other by their transfer matrices."""
+    moves = potentials(model.transitions, None)
+
+    @functools.lru_cache(KEPT_PARTS)
+    def evidence_of(start: int, end: int) -> np.ndarray:
+        return _evidence(model, pa.array([text[start:end]]))[0]
+
+    bounds = [(part.start, part.stop) for part in passages(text, n_chars)]
+    filled = (part for part in reversed(bounds) if evidence_of(*part).size)
+    transfers = {part: transfer_matrix(evidence_of(*part), moves) for part in filled}
+    parts, sums, likeliest = sorted(transfers), np.zeros((len(moves), 1)), [np.empty(0, np.uint8)]
+    for part, before, after in zip(parts, *messages_at_cuts([*map(transfers.get, parts)], moves)):
+        evidence = evidence_of(*part)
+        evidence[:, 0] *= before
+        evidence[:, -1] *= after
+        marginals = chunked_marginals(evidence, moves, np.array([evidence.shape[1]]))
+        sums += marginals.sum(axis=1, dtype=np.float64, keepdims=True)
+        likeliest.append(marginals.argmax(axis=0).astype(np.uint8))
+    return sums, np.array([sum(map(len, likeliest))]), np.concatenate(likeliest)
+
+
+def _predict(model: LanguageModel, texts: pa.Array, max_bytes: int) -> pa.StructArray:
+    if not model.languages:
+        sums, n_words = np.zeros((1, len(texts))), np.zeros(len(texts), int)
+        likeliest = np.arange(0)
+    elif pc.binary_length(texts)[0].as_py() > max_bytes:
+        sums, n_words, likeliest = _label_in_parts(model, texts[0].as_py(), max_bytes)
+    else:
+        sums, n_words, likeliest = _label(model, texts)
+    names, offsets = pa.array([*model.languages, UNDETERMINED]), offsets_of(n_words)
+    best = np.where(n_words > 0, sums.argmax(axis=0), len(model.languages))
+    score = sums.max(axis=0) / np.where(n_words > 0, sums.sum(axis=0), 1)
+
+    bounds = np.union1d(runs(likeliest)[0], offsets)
+    doc = np.searchsorted(offsets, starts := bounds[:-1], "right") - 1
     segments = struct_array(
-        first_word=first, end_word=first + lengths, lang=names.take(likeliest[starts])
+        first_word=starts - offsets[doc],
+        end_word=bounds[1:] - offsets[doc],
+        lang=names.take(likeliest[starts]),
     )
-    segments = list_array(np.bincount(doc[starts], minlength=len(texts)), segments)
+    segments = list_array(np.bincount(doc, minlength=len(texts)), segments)
     return struct_array(lang=names.take(best), score=score, segments=segments)

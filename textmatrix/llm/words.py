@@ -1,5 +1,7 @@
 """The words and characters of a batch of texts, as flat arrays."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +46,13 @@ def split_words(texts: pa.Array) -> Words:
     return words.only(pc.not_equal(words.distinct, ""))
 
 
+def passages(text: str, n_chars: int) -> Iterator[slice]:
+    """Consecutive parts of a text, each ending at the first white space after ``n_chars``."""
+    start, space = 0, re.compile(r"[ \t-\r]|\Z")
+    while start < len(text):
+        yield slice(start, start := space.search(text, start + n_chars).end())
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, which is the same in every task."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
