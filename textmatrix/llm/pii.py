@@ -2,8 +2,8 @@
 
 Patterns find what has a fixed form. A skip-chain conditional random field adds names, secrets and
 account identifiers: a cue such as "Dr." or "password:" gives one occurrence away, and skip edges
-carry that to the others, however far away in the document. Each row is handled by itself, so
-nothing is shuffled.
+carry that to the others and to other spellings, however far away in the document. Each row is
+handled by itself, so nothing is shuffled.
 """
 
 import functools
@@ -21,13 +21,18 @@ from textmatrix.llm.pii_examples import Span, starter_examples
 from textmatrix.llm.pii_features import N_EDGE_KINDS, N_FEATURES, SPACE_GAP, Tokens
 from textmatrix.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from textmatrix.llm.skip_chain import SkipChain
+from textmatrix.llm.words import passages, string_hashes
 
 LABELS = ("other", "name", "secret", "account")
 KINDS = (*PATTERN_KINDS, *LABELS[1:])
 BATCH_BYTES = 1 << 20
+# A longer text is labelled in passages, which see about this much on either side of themselves.
+CONTEXT_CHARS = 60
 STARTER_EXAMPLES, STEP_EXAMPLES, MIN_STEPS = 2000, 20, 200
 
+_BLOCK_CHARS = 1024
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_FOUND = pa.struct({"spans": pa.list_(_SPAN), "settled": pa.bool_()})
 
 
 def fit(examples: Sequence[tuple[str, Iterable[Span]]]) -> SkipChain:
@@ -62,36 +67,45 @@ def train(labelled: DataFrame, sample_rows: int = 5000, max_chars: int = 2000) -
 
 
 def find(docs: DataFrame, model: SkipChain | None = None) -> DataFrame:
-    """``(doc_id, text, spans)`` for every row of ``(doc_id, text)``, by default with the starter.
+    """``(doc_id, text, spans, settled)`` for each ``(doc_id, text)``, by default with the starter.
 
     Spans are ``(kind, start, end)`` in code points, ordered by start and then as in ``KINDS``.
-    Those of patterns may overlap each other; the field adds none that overlaps them. A null text is
-    empty and has none. Texts are searched whole, and each row by itself, whatever its id. An empty
-    table gives no rows.
+    Those of patterns may overlap each other; the field adds none that overlaps them. ``settled`` is
+    false if the messages were still moving after the last sweep, whose labels are then taken.
+
+    A null text is empty and has no spans. Texts are searched whole, a very long one in passages of
+    bounded size, and each row by itself, whatever its id. An empty table gives no rows.
     """
     model = model or starter_model()
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
-    def spans(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("spans array<struct<kind: string, start: long, end: long>>, settled boolean")
+    def search(texts: pa.Array) -> pa.Array:
         parts = (_find(model, texts[rows]) for rows in text_stretches(texts, BATCH_BYTES))
-        return pa.array([found for part in parts for found in part], pa.list_(_SPAN))
+        return pa.array([found for part in parts for found in part], _FOUND)
 
-    return id_and_text(docs).withColumn("spans", spans("text"))
+    return id_and_text(docs).withColumn("found", search("text")).select("doc_id", "text", "found.*")
 
 
 def redact(found: DataFrame) -> DataFrame:
     """``(doc_id, text)`` from ``find``, with ``[KIND]`` for each run of overlapping spans."""
-
-    @F.udf("string", useArrow=True)
-    def masked(text: str, spans: list) -> str:
-        parts, done = [], 0
-        for span in spans:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return "".join(parts) + text[done:]
-
-    return found.select("doc_id", masked("text", "spans").alias("text"))
+    # A span opens a run if all k earlier ones have ended, and those have the k smallest ends.
+    opens = "filter(sequence(0, size(spans)), k -> k = size(spans) OR spans[k].start >= ends[k])"
+    # Finding a character takes time in proportion to its place, so gaps are cut from blocks.
+    first, last = f"int(ends[k] div {_BLOCK_CHARS})", "coalesce(get(spans, k).start, n_chars)"
+    blocks = f"slice(blocks, {first} + 1, int({last} div {_BLOCK_CHARS}) - {first} + 1)"
+    skipped = f"int(ends[k] % {_BLOCK_CHARS})"
+    gap = f"substr(array_join({blocks}, ''), {skipped} + 1, int({last} - ends[k]))"
+    mask = "coalesce(concat('[', upper(get(spans, k).kind), ']'), '')"
+    prepared = F.struct(
+        "spans",
+        F.expr("array_prepend(sort_array(spans.end), 0L) AS ends"),
+        F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0).alias("blocks"),
+        F.length("text").alias("n_chars"),
+    )
+    # As a generator these are computed once; as plain columns, they might be for every span.
+    return found.select("doc_id", F.inline(F.array(prepared))).selectExpr(
+        "doc_id", f"array_join(transform({opens}, k -> concat({gap}, {mask})), '') AS text"
+    )
 
 
 def listing(spans: Column) -> Column:
@@ -109,19 +123,90 @@ def _tokens_in(tokens: Tokens, spans: Sequence[Iterable[Span]]) -> Iterator[tupl
             yield kind, slice(first, np.searchsorted(starts, doc << 32 | end))
 
 
-def _find(model: SkipChain, texts: pa.Array) -> list[list[Span]]:
-    spans = [list(pattern_spans(text)) for text in texts.to_pylist()]
+def _find(model: SkipChain, texts: pa.Array) -> list[dict]:
+    """The spans of each of some short texts, or of a single long one."""
+    plain = texts.to_pylist()
+    fixed = [list(pattern_spans(text)) for text in plain]
+    if len(plain[0]) > BATCH_BYTES:
+        labelled = [_label_in_passages(model, plain[0], fixed[0])]
+    else:
+        labelled = _label(model, texts, fixed)
+    return [
+        {"spans": sorted(base + added, key=lambda s: (s[1], KINDS.index(s[0]))), "settled": settled}
+        for base, (added, settled) in zip(fixed, labelled)
+    ]
+
+
+def _scored(
+    model: SkipChain, texts: pa.Array, fixed: Sequence[Iterable[Span]]
+) -> tuple[Tokens, np.ndarray]:
     tokens = pii_features.tokenize(texts)
     scores = model.scores(pii_features.features(tokens))
-    for _, inside in _tokens_in(tokens, spans):
+    for _, inside in _tokens_in(tokens, fixed):
         scores[1:, inside] = -np.inf
-    marginals, _ = model.beliefs(scores, pii_features.edges(tokens, scores))
+    return tokens, scores
 
-    labels = marginals.argmax(axis=0)
+
+def _label(
+    model: SkipChain, texts: pa.Array, fixed: Sequence[Iterable[Span]]
+) -> list[tuple[list[Span], bool]]:
+    """For each text, the spans that the field adds to the ``fixed`` ones, and if it settled."""
+    tokens, scores = _scored(model, texts, fixed)
+    beliefs = model.beliefs(scores, pii_features.edges(tokens, scores))
+    labels, spans = beliefs.marginals.argmax(axis=0), [[] for _ in fixed]
     # Punctuation ends a mention, and the same word twice in a row is two of them.
-    begins = (tokens.gap != SPACE_GAP) | (tokens.word == np.roll(tokens.word, 1))
+    begins = (tokens.gap != SPACE_GAP) | tokens.echoes
     starts, lengths = runs(labels, np.cumsum(begins))
     for first, length in zip(starts[labels[starts] > 0], lengths[labels[starts] > 0]):
         start, end = int(tokens.start[first]), int(tokens.end[first + length - 1])
         spans[tokens.doc[first]].append((LABELS[labels[first]], start, end))
-    return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
+    unsettled = set(tokens.doc[beliefs.moving].tolist())
+    return [(found, doc not in unsettled) for doc, found in enumerate(spans)]
+
+
+def _label_in_passages(model: SkipChain, text: str, fixed: list[Span]) -> tuple[list[Span], bool]:
+    """``_label`` for a text whose graph is too large to hold.
+
+    A first reading notes the strongest anchor of each spelling. Each passage is then labelled
+    together with the anchors of its words, each amid its own neighbours, so that skip edges still
+    span the whole text.
+    """
+    bounds = np.array([span[1:] for span in fixed]).reshape(-1, 2)
+
+    def excerpt(start: int, end: int) -> tuple[int, str]:
+        first = max(0, start - CONTEXT_CHARS)
+        return first, text[first : end + CONTEXT_CHARS]
+
+    def masked(first: int, length: int) -> list[Span]:
+        near = bounds[(bounds[:, 1] > first) & (bounds[:, 0] < first + length)]
+        return [("", *ends) for ends in (near - first).clip(0, length).tolist()]
+
+    parts, strongest, spellings = list(passages(text, BATCH_BYTES)), {}, []
+    for part in parts:
+        first, passage = excerpt(part.start, part.stop)
+        tokens, scores = _scored(model, pa.array([passage]), [masked(first, len(passage))])
+        places = pii_features.anchors(tokens, scores)
+        strengths = pii_features.strengths(scores, places)
+        for key, k in zip(*_hashed_keys(tokens, places)):
+            anchor = strengths[k], first + tokens.start[places[k]], first + tokens.end[places[k]]
+            if part.start <= anchor[1] < part.stop and strengths[k] > -np.inf:
+                strongest[key] = max(anchor, strongest.get(key, anchor))
+        _, distinct = np.unique(tokens.word << 3 | tokens.form, return_index=True)
+        spellings.append(_hashed_keys(tokens, distinct)[0])
+
+    spans, settled, anchored = [], True, np.fromiter(strongest, np.uint64)
+    for part, keys in zip(parts, spellings):
+        first, passage = excerpt(part.start, part.stop)
+        wanted = sorted({strongest[key][1:] for key in keys[np.isin(keys, anchored)]})
+        distant = (excerpt(*ends)[1] for ends in wanted if not part.start <= ends[0] < part.stop)
+        joined = pa.array(["\n".join([passage, *distant])])
+        found, has_settled = _label(model, joined, [masked(first, len(passage))])[0]
+        moved = ((kind, first + start, first + end) for kind, start, end in found)
+        spans += [span for span in moved if part.start <= span[1] < part.stop]
+        settled &= has_settled
+    return spans, settled
+
+
+def _hashed_keys(tokens: Tokens, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = pii_features.spelling_keys(tokens, places)
+    return string_hashes(keys["key"]), keys["number"].to_numpy()

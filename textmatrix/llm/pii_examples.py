@@ -10,10 +10,17 @@ import re
 import string
 from collections.abc import Iterator
 
-from textmatrix.llm.pii_features import CUE_WORDS, KEY_PREFIXES
+from textmatrix.llm.pii_features import CUE_WORDS, KEY_PREFIXES, SHORTEST_VARIANT
 
 Span = tuple[str, int, int]
 
+# Common endings of family names in several languages, and of English words for things.
+_FAMILY_ENDINGS = (
+    "son sen ski ska sky czyk ova ov ev enko vich escu ez etti elli ini berg stein mann qvist "
+    "poulos oglu yan ian wicz moto mura ford worth eau"
+).split()
+_THING_ENDINGS = "tion ment ing ity ness ance ence ure ware ics ogy ery ive ual ons ices".split()
+
 # In these phrases, <kind> is any cue word of that kind and [kind:value] is personal data.
 _INTRODUCTIONS = {
     "name": (
@@ -31,6 +38,10 @@ _INTRODUCTIONS = {
         "{word} [name:{first} {last}] <speech>",
         "[name:{given} {last}]",
         "[name:{given} {last}]",
+        "[name:{first} {last}] <living>",
+        "{word} <addressing> [name:{first} {last}]",
+        "{word} <calling> [name:{first} {family}]",
+        *["[name:{first} {family}]", "{word} [name:{first} {family}]"] * 2,
     ),
     "secret": (
         '<credential> = "[secret:{secret}]"',
@@ -40,6 +51,8 @@ _INTRODUCTIONS = {
         "<credential> <copula> [secret:{secret}]",
         "<credential> [secret:{secret}]",
         "[secret:{issued}]",
+        "<credential>: [secret:{passphrase}]",
+        "<credential>=[secret:{passphrase}]",
     ),
     "account": (
         "<account>: [account:{account}]",
@@ -51,14 +64,21 @@ _INTRODUCTIONS = {
     ),
 }
 _REPEATS = {
-    "name": (*["[name:{last}]"] * 2, "[name:{last}]'s", "[name:{shouted}]", "{word} {homonym}"),
+    "name": (
+        *["[name:{last}]"] * 2,
+        "[name:{last}]'s",
+        "[name:{shouted}]",
+        "[name:{variant}]",
+        "{word} {homonym}",
+    ),
     "secret": ("[secret:{secret}]", '"[secret:{secret}]"'),
     "account": ("[account:{account}]",),
 }
 _HARMLESS_REPEATS = ("{first}", "{word} {everyday}", "{word} {everyday}")
 _N_REPEATS = (0, 0, 1, 2, 4)
 _LOOK_ALIKES = (
-    *("{first}", "{first} {last}", "{last} {last} {last}", "{shouted}", "{word}: {first}") * 2,
+    *("{first}", "{first} {second}", "{first} {first} {first}", "{shouted}", "{word}: {first}") * 2,
+    *("{family}", "{word} {family}", "{first} " * 6 + "{first}") * 2,
     *("{secret}", '{word} = "{secret}"', "{word}: {account}", "{account}", "{word} {count}.0"),
     *("{word} <copula> {first}", "{word} <copula> {secret}", "{word}. {short} <speech>"),
     *("<number> {count}", "<number>. {first}", "<account> {count}", "<credential> {count}"),
@@ -66,6 +86,10 @@ _LOOK_ALIKES = (
     *(f"<{kind}> <copula> {{word}}" for kind in ("naming", "credential", "account")),
     *(f"<{kind}>. {{first}}" for kind in ("greeting", "naming", "speech", "credential", "account")),
     *(f"<{kind}> {{first}}" for kind in ("credential", "account", "number")),
+    *("<greeting> {thing}", "{first} {thing}", "{thing} {first}", "{first} {noun}") * 2,
+    *("<calling> {first} {second}", "<article> {first} {second}", "{noun} {second}") * 2,
+    *("{first}. {second}.\n{noun}", "{word}.\n{first}.\n{second}") * 2,
+    *("{family} {thing}", "{first} {noun} <speech>", "{first} {thing} <speech>", "{passphrase}"),
 )
 _GAPS = (" ",) * 36 + (", ", ". ", ". ", ".\n") * 3 + ("\n", ": ", ' "')
 _JUNK_GAPS = (" | ", "!! ", ",*** ", ".### ", "\n")
@@ -75,29 +99,40 @@ def starter_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """``n`` texts, each with its ``(kind, start, end)`` spans."""
     rng = random.Random(seed)
     for _ in range(n):
-        phrases = [_word(rng) for _ in range(40)]
-        for phrase in rng.sample(_LOOK_ALIKES, 6):
+        phrases, is_junk = [_word(rng) for _ in range(40)], rng.random() < 0.15
+        is_shouted = rng.random() < (0.5 if is_junk else 0.03)
+        for phrase in rng.sample(_LOOK_ALIKES, 8):
             phrases += _mentions(phrase, _HARMLESS_REPEATS if "<" in phrase else ("{word}",), rng)
         for kind in rng.choices(("name", "name", "secret", "account"), k=2):
-            phrases += _mentions(rng.choice(_INTRODUCTIONS[kind]), _REPEATS[kind], rng)
+            # A name that only its capitals and its ending give away cannot be told in shouting.
+            usable = [x for x in _INTRODUCTIONS[kind] if not (is_shouted and "{family}" in x)]
+            phrases += _mentions(rng.choice(usable), _REPEATS[kind], rng)
         rng.shuffle(phrases)
-        is_junk = rng.random() < 0.15
         text, spans = _annotated(_joined(phrases, _JUNK_GAPS if is_junk else _GAPS, rng))
-        yield text.upper() if rng.random() < (0.5 if is_junk else 0.03) else text, spans
+        yield text.upper() if is_shouted else text, spans
 
 
 def _mentions(first: str, repeats: tuple[str, ...], rng: random.Random) -> list[str]:
     """The phrase ``first`` and a few of ``repeats``, all filled in with the same values."""
-    values, phrases = _values(rng), [first, *rng.choices(repeats, k=rng.choice(_N_REPEATS))]
+    phrases = [first, *rng.choices(repeats, k=rng.choice(_N_REPEATS))]
+    values = _values(rng, "{family}" in first, "{passphrase}" in first)
     return [phrase.format(**values) for phrase in phrases]
 
 
+def _misspelt(word: str, rng: random.Random) -> str:
+    """The word with a letter added, replaced or left out."""
+    place, letter = rng.randint(1, len(word)), rng.choice(string.ascii_lowercase)
+    return word[:place] + rng.choice((letter, letter, "")) + word[place + rng.randint(0, 1) :]
+
+
 def _word(rng: random.Random, shortest: int = 1) -> str:
     return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(shortest, 10)))
 
 
-def _values(rng: random.Random) -> dict[str, str]:
-    first, last = _word(rng, 3).title(), _word(rng, 3).title()
+def _values(rng: random.Random, typical_name: bool, plain_secret: bool) -> dict[str, str]:
+    first, stem = _word(rng, 3).title(), _word(rng, 3)[:6].title()
+    family, passphrase = stem + rng.choice(_FAMILY_ENDINGS), _word(rng, 4) * rng.randint(2, 4)
+    last = family if typical_name or rng.random() < 0.3 else _word(rng, 3).title()
     alphabet = rng.choice((string.hexdigits.lower(), string.ascii_letters + string.digits))
     code = "".join(rng.choices(alphabet, k=rng.choice((5, 10, 30, 38))))
     digits = str(rng.randrange(10**6, 10**10))
@@ -110,9 +145,15 @@ def _values(rng: random.Random) -> dict[str, str]:
         "first": first,
         "everyday": first.lower(),
         "last": last,
+        "family": family,
+        "variant": _misspelt(last, rng) if len(last) > SHORTEST_VARIANT else last,
+        "second": _word(rng, 3).title(),
+        "noun": stem + rng.choice(_THING_ENDINGS),
+        "thing": rng.choice(CUE_WORDS["thing"]).title(),
         "shouted": last.upper(),
         "homonym": last.lower(),
-        "secret": f"a{code}{rng.randrange(10)}",
+        "passphrase": passphrase,
+        "secret": passphrase if plain_secret else f"a{code}{rng.randrange(10)}",
         "issued": rng.choice(KEY_PREFIXES) + f"{code:0>16}7",
         "account": rng.choice((*numbers, f"{_word(rng, 3)}{rng.randrange(100)}")),
     }

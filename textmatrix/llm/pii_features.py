@@ -1,7 +1,7 @@
 """Tokens, features and edges of the random field that labels personal data.
 
-Features never include a word itself, only its shape, the punctuation around it and the kind of cue
-word nearby. So a model carries over to names and secrets that it has not seen.
+Features never include a word itself, only its shape and last letters, the punctuation around it and
+the kind of cue word nearby. So a model carries over to names and secrets that it has not seen.
 """
 
 import math
@@ -12,15 +12,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from textmatrix.llm.arrays import offsets_of, owners, runs
+from textmatrix.llm.arrays import hash_rows, offsets_of, owners, runs
 from textmatrix.llm.words import code_points
 
 # Words that announce or follow personal data in English, German, French and Spanish, by kind.
 CUES = {
     "title": "mr mrs ms miss dr prof professor sir herr frau monsieur madame mme señor señora sra",
     "greeting": "dear hello hi regards sincerely thanks hallo lieber liebe bonjour cher chère hola",
-    "naming": "name named called author contact signed patient customer attn nom nombre llamo",
+    "naming": "name author contact signed patient customer attn nom nombre llamo",
+    "calling": "named called",
+    "addressing": "ask call email meet met pay paid tell thank",
     "speech": "said says wrote writes told asked replied sagte schrieb dijo",
+    "living": "lives lived born died married retired wohnt habite vive",
+    "article": "the a an this our your in at near",
+    "thing": (
+        "all airport association avenue bank building center centre church city club college "
+        "company council county court department everyone group hall hospital hotel house inc "
+        "institute island lake ltd market museum national new north office park river road school "
+        "south square state states station street team there united university valley west world"
+    ),
     "given": (
         "alice anna bob carlos david elizabeth emma hans james jane jean jennifer john josé juan "
         "laura linda maria marie mary michael paul peter pierre robert sarah thomas william"
@@ -41,6 +51,9 @@ _CUE_KINDS = {kind: number for number, kind in enumerate(CUES, 1)}
 _CUE_NUMBERS = {word: _CUE_KINDS[kind] for kind, words in CUE_WORDS.items() for word in words}
 # These everyday words are cues only after one of the others, as in "name is" and "passport no".
 _LINKING_CUES = _CUE_KINDS["copula"], _CUE_KINDS["number"]
+# These come after a name, and those speak against one.
+_FOLLOWING_CUES = _CUE_KINDS["speech"], _CUE_KINDS["living"]
+_HARMLESS_CUES = _CUE_KINDS["article"], _CUE_KINDS["thing"]
 
 # A character's bit. The first four make up tokens, and a space has none.
 _LOWER, _UPPER, _DIGIT, _JOINER, _QUOTE, _OTHER, _COMMA, _STOP, _COLON, _EQUALS, _NEWLINE = (
@@ -66,16 +79,30 @@ _TEMPLATES = (
     (("gap", 0), ("cue", -1)),
     (("gap", 0), ("cue", -2)),
     (("gap", 0), ("form", 0)),
+    (("shape", 0), ("gap", 0), ("cue", -1)),
+    (("form", 0), ("gap", 1), ("form", 1)),
+    (("form", 0), ("paired", 1), ("cue", -1)),
+    (("form", 1), ("paired", 1), ("cue", 2)),
+    (("ending", 0),),
+    (("ending", 1),),
+    (("echoes", 0), ("echoes", 1)),
 )
 _VALUES = {"form": 6, "shape": 6 * 4, "gap": 8, "cue": _KEY_CUE + 1}
+_VALUES |= {"paired": 2, "echoes": 2, "ending": 1 << 14}
 _FIRST_FEATURE = offsets_of([math.prod(_VALUES[name] for name, _ in each) for each in _TEMPLATES])
 N_FEATURES = int(_FIRST_FEATURE[-1])
-# Edges join neighbours, repeats of a token, and repeats that have lost their capitals.
-N_EDGE_KINDS = 3
+# Edges join neighbours, repeats of a token, repeats that have lost their capitals, and variants.
+N_EDGE_KINDS = 4
+# Capitalized words of these lengths are variants if they are equal but for one letter each.
+SHORTEST_VARIANT, LONGEST_VARIANT = 5, 24
 
 
 class Tokens(NamedTuple):
-    """Runs of letters, digits, ``_`` and ``-``. ``word`` is equal where they are, but for case."""
+    """Runs of letters, digits, ``_`` and ``-``. ``word`` is equal where they are, but for case.
+
+    It is a place in ``spellings``, which are in UTF-32. Only capitalized tokens have hashes of
+    their last letters.
+    """
 
     doc: np.ndarray
     start: np.ndarray
@@ -84,6 +111,23 @@ class Tokens(NamedTuple):
     shape: np.ndarray
     gap: np.ndarray
     cue: np.ndarray
+    last_three: np.ndarray
+    spellings: pa.Array
+
+    @property
+    def paired(self) -> np.ndarray:
+        """Whether a token follows right after another, capitalized word, as a family name does."""
+        return (self.gap == SPACE_GAP) & (np.roll(self.form, 1) == _CAPITALIZED) & ~self.echoes
+
+    @property
+    def ending(self) -> np.ndarray:
+        """The last letters of a ``paired`` token. Of a word by itself they say too little."""
+        return self.last_three * self.paired
+
+    @property
+    def echoes(self) -> np.ndarray:
+        """Whether a token repeats the one right before it."""
+        return (self.gap == SPACE_GAP) & (self.word == np.roll(self.word, 1))
 
     @property
     def form(self) -> np.ndarray:
@@ -128,8 +172,12 @@ def tokenize(texts: pa.Array) -> Tokens:
     long = np.flatnonzero(size >= len(_LENGTH_CLASS) - 1)
     prefixes = pc.binary_slice(words.dictionary.take(word[long]), 0, 4 * folded.itemsize)
     cue[long[np.flatnonzero(pc.is_in(prefixes, _folded(KEY_PREFIXES)))]] = _KEY_CUE
-    start = start - offsets[doc] - 1
-    return Tokens(doc, start, start + size, word, *(a.astype(np.int16) for a in (shape, gap, cue)))
+
+    capitalized = np.flatnonzero((shape >> 2 == _CAPITALIZED) & (size > 3))
+    last, last_three = (start + size - 1)[capitalized], np.zeros(len(start), np.int16)
+    last_three[capitalized] = hash_rows(folded[last - k] for k in range(3)) % _VALUES["ending"]
+    start, small = start - offsets[doc] - 1, (a.astype(np.int16) for a in (shape, gap, cue))
+    return Tokens(doc, start, start + size, word, *small, last_three, words.dictionary)
 
 
 def features(tokens: Tokens) -> Iterator[np.ndarray]:
@@ -145,27 +193,89 @@ def features(tokens: Tokens) -> Iterator[np.ndarray]:
 def edges(tokens: Tokens, scores: np.ndarray | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
     """The two ends of the edges of each kind.
 
-    Skip edges lead from one of a token's occurrences near a cue to all its others in the document,
-    however distant. So there are fewer of them than tokens. That anchor is the occurrence whose
-    ``scores[label, token]`` most favour an entity over label 0; among equals, or without scores as
-    before a model is trained, it is the first.
+    Skip edges lead from a word's anchor to all its other occurrences in the document, however
+    distant, and to those of its variants. A token has at most one edge of each kind to an anchor.
     """
     follows = np.flatnonzero(tokens.doc[1:] == tokens.doc[:-1])
-    small = tokens.form == _SMALL
-    stands_out = ~small | np.isin(tokens.gap, (_COLON_GAP, _EQUALS_GAP))
-    near_cue = (tokens.cue == _CUE_KINDS["given"]) | (tokens.at("cue", -1) > 0)
-    near_cue |= (tokens.at("cue", -2) > 0) & (tokens.gap == SPACE_GAP) & ~np.roll(small, 1)
-    near_cue |= tokens.at("cue", 1) == _CUE_KINDS["speech"]
-    identity = tokens.doc << 32 | tokens.word
-    cued = np.flatnonzero(stands_out & near_cue)
-    if scores is not None:
-        cued = cued[np.argsort(scores[0, cued] - scores[1:, cued].max(axis=0), kind="stable")]
-    known, first = np.unique(identity[cued], return_index=True)
-    repeat = np.flatnonzero(np.isin(identity, known))
-    anchor = cued[first][np.searchsorted(known, identity[repeat])]
+    small, identity = tokens.form == _SMALL, tokens.doc << 32 | tokens.word
+    leading = anchors(tokens, scores)
+
+    def star(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Edges to each token like one of ``targets``, from the first source of that target."""
+        known, first = np.unique(identity[targets], return_index=True)
+        reached = np.flatnonzero(np.isin(identity, known))
+        return sources[first][np.searchsorted(known, identity[reached])], reached
+
+    anchor, repeat = star(leading, leading)
     alike = small[anchor] | ~small[repeat]
     same = alike & (anchor != repeat)
-    return [(follows, follows + 1), (anchor[same], repeat[same]), (anchor[~alike], repeat[~alike])]
+    origin, variant = star(*_variants(tokens, leading))
+    return [
+        (follows, follows + 1),
+        (anchor[same], repeat[same]),
+        (anchor[~alike], repeat[~alike]),
+        (origin[~small[variant]], variant[~small[variant]]),
+    ]
+
+
+def anchors(tokens: Tokens, scores: np.ndarray | None = None) -> np.ndarray:
+    """For each word of a document that occurs near a cue, one such occurrence; strongest first.
+
+    It is the one whose ``scores[label, token]`` most favour an entity over label 0. Among equals,
+    or without scores as before a model is trained, it is the first.
+    """
+    small, before = tokens.form == _SMALL, (tokens.at("cue", -1), tokens.at("cue", -2))
+    announced = [(cue > 0) & ~np.isin(cue, _HARMLESS_CUES) for cue in before]
+    stands_out = ~small | np.isin(tokens.gap, (_COLON_GAP, _EQUALS_GAP))
+    near_cue = (tokens.cue == _CUE_KINDS["given"]) | announced[0]
+    near_cue |= announced[1] & (tokens.gap == SPACE_GAP) & ~np.roll(small, 1)
+    near_cue |= np.isin(tokens.at("cue", 1), _FOLLOWING_CUES)
+    # Two capitalized words in a row are a cue for each other.
+    second = tokens.paired & (tokens.form == _CAPITALIZED)
+    cued = np.flatnonzero(stands_out & near_cue | second | np.roll(second, -1))
+    if scores is not None:
+        cued = cued[np.argsort(-strengths(scores, cued), kind="stable")]
+    _, first = np.unique(tokens.doc[cued] << 32 | tokens.word[cued], return_index=True)
+    return cued[np.sort(first)]
+
+
+def strengths(scores: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """By how much the scores of some tokens favour an entity over label 0."""
+    return scores[1:, places].max(axis=0) - scores[0, places]
+
+
+def spelling_keys(tokens: Tokens, places: np.ndarray) -> pa.Table:
+    """``(key, number)``: two of the numbered ``places`` have like words if they share a key.
+
+    The keys are the spelling itself and, where it may have variants, that without any one letter
+    but the first.
+    """
+    spellings = tokens.spellings.take(tokens.word[places])
+    size = tokens.end[places] - tokens.start[places]
+    varies = np.isin(tokens.form[places], (_CAPITALIZED, _CAPITALS))
+    size = size * (varies & (size >= SHORTEST_VARIANT) & (size <= LONGEST_VARIANT))
+    keys = [pa.table({"key": spellings, "number": np.arange(len(places))})]
+    for letter in range(1, size.max(initial=0)):
+        number = np.flatnonzero(size > letter)
+        key = pc.binary_replace_slice(spellings.take(number), 4 * letter, 4 * letter + 4, b"")
+        keys.append(pa.table({"key": key, "number": number}))
+    return pa.concat_tables(keys).combine_chunks()
+
+
+def _variants(tokens: Tokens, leading: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one of the ``leading`` anchors and a token of a weaker, similar word; best first."""
+    others = np.flatnonzero((tokens.form != _SMALL) & np.isin(tokens.doc, tokens.doc[leading]))
+    places = np.r_[leading, others]
+    _, first = np.unique(tokens.doc[places] << 32 | tokens.word[places], return_index=True)
+    places = places[np.sort(first)]
+    keys = spelling_keys(tokens, places).sort_by("number")
+    number, key = keys["number"].to_numpy(), keys["key"].combine_chunks().dictionary_encode()
+    groups = tokens.doc[places[number]] << 32 | key.indices.to_numpy()
+    _, first, group = np.unique(groups, return_index=True, return_inverse=True)
+    best = number[first][group]
+    linked = np.flatnonzero((best < len(leading)) & (best != number))
+    linked = linked[np.argsort(best[linked], kind="stable")]
+    return places[best[linked]], places[number[linked]]
 
 
 def _folded(words: Iterable[str]) -> pa.Array:

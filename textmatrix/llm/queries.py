@@ -93,6 +93,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(pii.listing(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
         pii.listing(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        "settled",
     )
 
 

@@ -1,6 +1,6 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004).
 
-Besides the chain between neighbours, edges join distant occurrences of a token. The graph then has
+Besides the chain between neighbours, edges join distant tokens that are alike. The graph then has
 loops, so beliefs are found by passing messages along all edges until they settle.
 
 Repeats of a token are not independent witnesses. So a token with several edges of one kind hears
@@ -9,6 +9,7 @@ the mean of their messages, not the sum, and no word gets a label merely by bein
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,17 @@ LEARNING_RATE, WEIGHT_DECAY = 0.6, 0.005
 Edges = Sequence[tuple[np.ndarray, np.ndarray]]
 
 
+class Beliefs(NamedTuple):
+    """``marginals[label, token]``, and each edge kind's expected ``pairs`` of labels.
+
+    ``moving`` lists the tokens whose messages had not settled by the last sweep.
+    """
+
+    marginals: np.ndarray
+    pairs: np.ndarray
+    moving: np.ndarray
+
+
 @dataclass(frozen=True)
 class SkipChain:
     """Log-potentials: ``weights[feature, label]`` and ``couplings[edge kind, label, label]``."""
@@ -35,8 +47,8 @@ class SkipChain:
         """``scores[label, token]``, given one feature of every token at a time."""
         return sum(self.weights.take(feature, axis=0) for feature in features).T.copy()
 
-    def beliefs(self, scores: np.ndarray, edges: Edges) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's label probabilities, and each edge kind's expected pairs of labels."""
+    def beliefs(self, scores: np.ndarray, edges: Edges) -> Beliefs:
+        """Pass messages until they settle, or for ``MAX_SWEEPS``."""
         tables = [potentials(coupling, None) for coupling in self.couplings]
         # messages[kind][end] holds the logarithms of what arrives at that end of each edge.
         messages = [np.zeros((2, len(scores), len(a)), np.float32) for a, _ in edges]
@@ -47,7 +59,7 @@ class SkipChain:
             return potentials(totals.take(edges[kind][end], axis=1) - messages[kind][end])
 
         for sweep in range(MAX_SWEEPS):
-            largest = 0.0
+            moving = []
             for kind, table in enumerate(tables):
                 for end, passing in enumerate((table, table.T)):
                     arriving = np.log(passing @ without_edge(kind, 1 - end))
@@ -56,8 +68,8 @@ class SkipChain:
                     messages[kind][end] += change
                     for total, moved in zip(totals, change):
                         np.add.at(total, edges[kind][end], moved)
-                    largest = max(largest, np.abs(change).max(initial=0))
-            if largest < TOLERANCE:
+                    moving.append(edges[kind][end][np.abs(change).max(axis=0) >= TOLERANCE])
+            if not any(map(len, moving)):
                 break
 
         pairs = []
@@ -65,14 +77,14 @@ class SkipChain:
             at_a, at_b = without_edge(kind, 0), without_edge(kind, 1)
             pairs.append(table * (at_a / (at_a * (table @ at_b)).sum(axis=0) @ at_b.T))
         marginals = potentials(totals)
-        return marginals / marginals.sum(axis=0), np.array(pairs)
+        return Beliefs(marginals / marginals.sum(axis=0), np.array(pairs), np.concatenate(moving))
 
     def fit(self, batches: Iterable[tuple[list[np.ndarray], Edges, np.ndarray]]) -> None:
         """Take a step up the likelihood of the labels for each ``(features, edges, labels)``."""
         n_features, k = self.weights.shape
         weights, couplings = (Adagrad(a, LEARNING_RATE) for a in (self.weights, self.couplings))
         for features, edges, labels in batches:
-            marginals, expected = self.beliefs(self.scores(features), edges)
+            marginals, expected, _ = self.beliefs(self.scores(features), edges)
             errors = np.tile((labels == np.arange(k)[:, None]) - marginals, len(features))
             gradient = [np.bincount(np.concatenate(features), row, n_features) for row in errors]
             weights.step(np.transpose(gradient) - WEIGHT_DECAY * self.weights)
