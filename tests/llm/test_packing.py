@@ -5,6 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.samples import ODD_DOCUMENTS, in_order, prose, table
@@ -46,6 +48,24 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     assert windows == [([7, 2], False), ([10], False), ([6, 4], False), ([5, 3], True)]
 
 
+@given(st.lists(st.integers(1, 19), max_size=80), st.integers(1, 5))
+def test_best_fit_equals_a_search_through_all_open_windows(lengths, open_windows):
+    emitted, still_open = [], []
+    for length in lengths:
+        if fitting := [window for window in still_open if sum(window) + length <= 20]:
+            max(fitting, key=sum).append(length)
+        else:
+            if len(still_open) == open_windows:
+                emitted.append(max(still_open, key=sum))
+                still_open.remove(emitted[-1])
+            still_open.append([length])
+        emitted += [window for window in still_open if sum(window) == 20]
+        still_open = [window for window in still_open if sum(window) < 20]
+    pieces = [packing.Piece(k, 0, n, n, b"") for k, n in enumerate(lengths)]
+    found = [[p.length for p in held] for held, _ in packing.best_fit(pieces, 20, open_windows)]
+    assert found == emitted + sorted(still_open, key=sum, reverse=True)
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @pytest.mark.parametrize("cache_bytes", [0, 1 << 20])
 def test_the_word_cache_gives_the_tokenizers_own_ids(tokenizer_dir, monkeypatch, name, cache_bytes):

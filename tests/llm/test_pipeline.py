@@ -1,7 +1,11 @@
+import zlib
+
 import corpus_pipeline
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
-from tests.llm.samples import ODD_DOCUMENTS, prose, table, words
+from tests.llm.samples import ODD_DOCUMENTS, in_order, prose, table, tuples, words
 from textmatrix.cluster.scratch import materialize
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +57,15 @@ def test_each_filter_takes_odd_rows_by_itself(spark, tmp_path, name, dropped):
     assert sorted(row.doc_id for row in docs.exceptAll(kept).collect()) == dropped
 
 
+def test_packing_takes_odd_rows_by_itself(spark, tokenizer_dir):
+    tokenizer, expected = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json"), []
+    for doc_id, text in ODD_DOCUMENTS:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        expected += [(doc_id, k, zlib.crc32(ids[k : k + 4096])) for k in range(0, len(ids), 4096)]
+    pieces = corpus_pipeline.pack(spark, table(spark, ODD_DOCUMENTS), "")
+    assert tuples(pieces.select("doc_id", "start", "ids_crc32")) == in_order(expected)
+
+
 @pytest.mark.parametrize("texts, kept", [(TEXTS, set(range(21))), ([], set())])
 def test_whole_run(spark, tmp_path, texts, kept):
     pieces = corpus_pipeline.run(spark, write_folder(spark, tmp_path, texts))

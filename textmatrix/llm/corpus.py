@@ -44,7 +44,16 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     Rows with a null id always stay.
     """
+    return _by_id(docs, rejected, "anti")
+
+
+def among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that ``without`` drops."""
+    return _by_id(docs, wanted, "semi")
+
+
+def _by_id(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
-        ids = materialize(rejected.select("doc_id").where("doc_id IS NOT NULL"))
+        ids = materialize(listed.select("doc_id").where("doc_id IS NOT NULL"))
     ids = ids.hint("broadcast" if fits_broadcast(ids) else "merge")
-    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "anti")
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], how)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize, releasing_shuffles
 from textmatrix.llm.arrays import by_text_size, runs
-from textmatrix.llm.corpus import id_and_text, without
+from textmatrix.llm.corpus import among, id_and_text, without
 from textmatrix.llm.patricia import PatriciaTrie
 from textmatrix.operators.joins import attach
 
@@ -97,9 +97,11 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     )
     remaining = without(docs, verdicts.where("NOT stays"))
     # Only an id that stays although one of its rows goes can name the same text twice.
-    if verdicts.where("stays OR doc_id IS NULL").isEmpty():
+    if (repeated := verdicts.where("stays OR doc_id IS NULL")).isEmpty():
         return remaining
-    return remaining.dropDuplicates(["doc_id", "text"])
+    concerned = among(remaining, repeated).union(remaining.where("doc_id IS NULL"))
+    others = without(remaining, repeated).where("doc_id IS NOT NULL")
+    return others.union(concerned.dropDuplicates(["doc_id", "text"]))
 
 
 def _ask_owners(rows: DataFrame, tasks: int, seed: int, max_trie_bytes: int) -> DataFrame:
