@@ -6,7 +6,8 @@ the last return the documents that they keep, with their columns unchanged.
 Every stage takes any rows. A null text counts as empty: the first stage drops it, the two
 deduplications keep the first such document, and packing makes it one token. A row with a null id is
 never dropped as a copy of another id, and repeated rows share their fate except in ``exact_dedup``,
-which keeps one. Ties go to the smallest id, and an empty table gives no rows.
+which keeps one. Ties go to the smallest id. A very long text is read to its end by every stage, and
+packing cuts it into whole sequences and a rest. An empty table gives no rows.
 """
 
 import argparse
