@@ -8,10 +8,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_DOCUMENTS, table, tuples, words
 from textmatrix.llm import hash_arrays, language_model, queries, routed_lookups, task_files
 from textmatrix.llm.arrays import mix
+from textmatrix.llm.words import word_hashes
 
 START, END = object(), object()
 
@@ -87,6 +90,14 @@ def test_scores_equal_the_textbook_formulas(spark, order):
         assert row[1:5] == pytest.approx(textbook.row(dict(rows)[row.doc_id]), rel=1e-9)
 
 
+@given(st.lists(st.lists(st.sampled_from([*"a\0é \t\r\x0e", "b" * 7])).map("".join), min_size=1))
+def test_word_hashes_are_equal_just_where_the_words_are(texts):
+    hashes, lengths = word_hashes(pa.array(texts))
+    found = [text.encode().split() for text in texts]
+    assert lengths.tolist() == list(map(len, found))
+    assert len(set(hashes)) == len(set(sum(found, []))) == len(set(zip(hashes, sum(found, []))))
+
+
 def test_the_formulas_give_a_distribution():
     textbook = TextbookKneserNey(zipf_texts(150, 1), 3)
     for context in [(START,), (words(1, 0)[0],) * 2, ("never", "seen")]:

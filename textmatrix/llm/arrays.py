@@ -9,16 +9,21 @@ import pyarrow.compute as pc
 # 2^64 divided by the golden ratio, and the two multipliers of the SplitMix64 finalizer.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# So many numbers stay in the CPU's cache through all steps of the mixing.
+_MIXED_AT_ONCE = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Integers scrambled one-to-one into evenly spread unsigned 64-bit numbers."""
-    mixed = values.astype(np.uint64) + GOLDEN
-    mixed ^= mixed >> np.uint64(30)
-    mixed *= _MIX_FIRST
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MIX_SECOND
-    mixed ^= mixed >> np.uint64(31)
+    mixed = values.astype(np.uint64)
+    for start in range(0, len(mixed), _MIXED_AT_ONCE):
+        part = mixed[start : start + _MIXED_AT_ONCE]
+        part += GOLDEN
+        part ^= part >> np.uint64(30)
+        part *= _MIX_FIRST
+        part ^= part >> np.uint64(27)
+        part *= _MIX_SECOND
+        part ^= part >> np.uint64(31)
     return mixed
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from textmatrix.functions.arrow import as_bytes
-from textmatrix.llm.arrays import list_array, offsets_of, runs
+from textmatrix.llm.arrays import list_array, offsets_of, ranges, runs
 
 BLOBS = "part long, n_bytes long, packed boolean, blob binary"
 # Blobs that are smaller on average are cut from one array, so that many parts cost no more calls.
@@ -16,11 +16,11 @@ MIN_PACKED_BYTES = 2048
 _CODEC, _SIZE_BYTES = "zstd", 8
 
 
-def deal(records: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
+def deal(records: np.ndarray, parts: np.ndarray, compress: bool = True) -> pa.RecordBatch:
     """``BLOBS`` rows for a matrix with one record in each row, given their ascending ``parts``."""
     starts, lengths = runs(parts)
     raw = np.ascontiguousarray(records).view(np.uint8)
-    sizes, packed = lengths * raw.shape[1], raw.size >= MIN_PACKED_BYTES * len(starts)
+    sizes, packed = lengths * raw.shape[1], compress and raw.size >= MIN_PACKED_BYTES * len(starts)
     if packed:
         blobs = pa.array([pack(raw[a : a + n]) for a, n in zip(starts, lengths)], pa.binary())
     else:
@@ -34,11 +34,13 @@ def gather(blobs: pa.Table | pa.RecordBatch, dtype: type, n_fields: int) -> np.n
     blobs = blobs.select(["n_bytes", "packed", "blob"]).drop_null()
     width, packed = n_fields * np.dtype(dtype).itemsize, np.array(blobs["packed"], bool)
     lengths = blobs["n_bytes"].to_numpy() // width
+    plain = b"".join(blobs["blob"].filter(~packed).to_numpy(zero_copy_only=False))
+    if not packed.any():
+        return np.frombuffer(plain, dtype).reshape(-1, n_fields)
     offsets = offsets_of(lengths)
     raw = np.empty((offsets[-1], width), np.uint8)
-    if not packed.all():
-        plain = b"".join(blobs["blob"].filter(~packed).to_numpy(zero_copy_only=False))
-        raw[np.repeat(~packed, lengths)] = np.frombuffer(plain, np.uint8).reshape(-1, width)
+    unpacked = ranges(offsets[:-1][~packed], lengths[~packed])
+    raw[unpacked] = np.frombuffer(plain, np.uint8).reshape(-1, width)
     for k, blob in zip(np.flatnonzero(packed), blobs["blob"].filter(packed)):
         raw[offsets[k] : offsets[k + 1]] = _planes(blob.as_buffer(), width).T
     return raw.view(dtype)

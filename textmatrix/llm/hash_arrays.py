@@ -12,7 +12,7 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.llm.arrays import hash_rows, list_array, offsets_of
+from textmatrix.llm.arrays import list_array, mix, offsets_of
 from textmatrix.llm.task_files import NewFile
 
 BUCKET_ENTRIES = 8
@@ -65,10 +65,11 @@ class HashArrays:
         """Store the ascending ``hashes`` of a shard. An empty one must be written too."""
         bucket_bits = (len(hashes) // (2 * BUCKET_ENTRIES)).bit_length()
         bucket, keys = _split(hashes, self.shard_bits, bucket_bits, np.dtype(self.key_type))
-        encoded = pa.array(hash_rows(rows.T)).dictionary_encode()
-        codes = encoded.indices.to_numpy()
-        distinct = np.zeros((len(encoded.dictionary), self.n_fields), self.field_type)
-        distinct[codes] = rows
+        weights = mix(np.arange(self.n_fields)).view(np.int64) | 1
+        encoded = pa.array(rows @ weights).dictionary_encode()
+        codes, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        example[codes] = np.arange(len(codes))
+        distinct = rows[example].astype(self.field_type)
         arrays = {
             "buckets": offsets_of(np.bincount(bucket, minlength=1 << bucket_bits)).astype(np.int32),
             "keys": keys,

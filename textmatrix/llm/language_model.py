@@ -25,13 +25,12 @@ from textmatrix.cluster.scratch import (
     materialize,
     releasing_shuffles,
     scratch_path,
-    stored,
     temporary_scratch,
     write_table,
 )
 from textmatrix.cluster.session import configured
 from textmatrix.functions.arrow import iter_rows
-from textmatrix.llm.arrays import by_text_size, list_array, offsets_of
+from textmatrix.llm.arrays import by_text_size, list_array
 from textmatrix.llm.blobs import pack, unpack
 from textmatrix.llm.corpus import ARROW_BATCH_SETTING, id_and_text
 from textmatrix.llm.hash_arrays import HashArrays
@@ -54,7 +53,7 @@ from textmatrix.llm.task_files import as_uri, qualified
 SHARD_TEXT_BYTES = 16 << 20
 # Hashes take more room than their text. So counting and scoring go in this many slices, whose
 # shuffles are on disk one at a time, unless a slice would have less than so much text.
-COUNTING_SLICES, SCORING_SLICES, MIN_SLICE_BYTES = 2, 5, 32 << 20
+COUNTING_SLICES, SCORING_SLICES, MIN_SLICE_BYTES = 2, 6, 32 << 20
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 # For an order with too few n-grams to estimate its own discounts.
@@ -62,7 +61,7 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 # Describes the tables. It is written last, so a folder that has it holds a whole model.
 MANIFEST = "model.json"
 
-_BATCHES = "batch long, doc_ids array<long>, distinct binary, codes binary"
+_BATCHES = "batch long, n_bytes long, doc_ids array<long>, distinct binary, codes binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -126,14 +125,16 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     frequencies, for comparison. ``n_known`` counts the tokens seen in training. Each row is scored
     by itself, whatever its id; a null text is empty. An empty table gives no rows.
     """
-    spark, docs = docs.sparkSession, stored(docs.select("doc_id", "text"))
-    slices, parts = _slices(_text_bytes(docs), SCORING_SLICES), []
-    for number in range(slices):
-        texts = id_and_text(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == number))
-        path = scratch_path(spark, "scores")
-        with temporary_scratch(spark), releasing_shuffles(spark):
-            with configured(spark, ARROW_BATCH_SETTING, BATCH_BYTES):
-                parts.append(write_table(_scores(texts, model), path))
+    spark, folder, parts = docs.sparkSession, scratch_path(docs.sparkSession, "scores"), []
+    short_batches = configured(spark, ARROW_BATCH_SETTING, BATCH_BYTES)
+    with temporary_scratch(spark), releasing_shuffles(spark), short_batches:
+        # Stored, so that answers meet the very batch that asked, whichever tasks are run again.
+        batches = id_and_text(docs).mapInArrow(_tokenized, _BATCHES)
+        batches = materialize(batches, row_values=BATCH_BYTES // 4)
+        slices = _slices(batches.agg(F.sum("n_bytes")).first()[0] or 0, SCORING_SLICES)
+        for number in range(slices):
+            due = batches.where(f"(batch % {1 << 32} + (batch >> 32)) % {slices} = {number}")
+            parts.append(write_table(_scores(due, model), f"{folder}/{number}"))
     scored = functools.reduce(DataFrame.union, parts)
     return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
@@ -161,83 +162,92 @@ def _described(uri: str, table: dict, spectrum: list[int], **sums: int) -> Count
     return Counts(HashArrays(**table | {"folder": uri}), **sums, spectrum=tuple(spectrum))
 
 
-def _scores(texts: DataFrame, model: NgramModel) -> DataFrame:
+def _scores(batches: DataFrame, model: NgramModel) -> DataFrame:
     tables = [counts.table for counts in model.orders]
 
-    def ask(batches):
-        for row in iter_rows(batches):
-            for number, (table, hashes) in enumerate(zip(tables, _needed(_tokens(row)))):
+    def ask(rows):
+        for row in iter_rows(rows):
+            for number, (table, hashes) in enumerate(zip(tables, _Batch(row).needed())):
                 yield questions(row["batch"], number, table, hashes)
 
     def finish(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = _tokens(next(iter_rows(batch.to_batches())))
-        asked = enumerate(zip(tables, _needed(tokens)))
+        texts = _Batch(next(iter_rows(batch.to_batches())))
+        asked = enumerate(zip(tables, texts.needed()))
         rows = (answered_rows(answers, number, *question) for number, question in asked)
-        return pa.table({"doc_id": batch["doc_ids"][0].values, **_text_scores(tokens, rows, model)})
+        return pa.table({"doc_id": batch["doc_ids"][0].values, **_text_scores(texts, rows, model)})
 
-    # Stored, so that answers meet the very batch that asked, whichever tasks are run again.
-    batches = materialize(texts.mapInArrow(_tokenized, _BATCHES), row_values=BATCH_BYTES // 4)
     answers = answer(batches.drop("doc_ids").mapInArrow(ask, MESSAGES), tables)
     return batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(finish, _SCORES)
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A ``_BATCHES`` row for each batch of texts, numbered by its partition and its place there."""
     first = TaskContext.get().partitionId() << 32
     for number, batch in enumerate(by_text_size(batches, 2 * BATCH_BYTES), first):
-        tokens = tokenize(batch["text"])
-        packed = {"distinct": [pack(tokens.distinct)], "codes": [pack(tokens.codes)]}
-        doc_ids = list_array([len(batch)], batch["doc_id"])
-        yield pa.record_batch({"batch": [number], "doc_ids": doc_ids, **packed})
-
-
-def _tokens(row: dict) -> Tokens:
-    codes = unpack(row["codes"], np.int32)
-    lengths = np.diff(np.flatnonzero(codes == START), append=len(codes))
-    return Tokens(unpack(row["distinct"], np.uint64), codes, lengths)
-
-
-def _needed(tokens: Tokens) -> Iterator[np.ndarray]:
-    """For each order, the hashes to look up: the distinct words, and then all n-grams in turn."""
-    for n, hashes in enumerate(tokens.ngram_hashes(), start=1):
-        yield tokens.distinct if n == 1 else hashes[tokens.ngram_ends(n)]
-
-
-def _text_scores(tokens: Tokens, rows: Iterator[np.ndarray], model: NgramModel) -> dict:
-    """The columns of each text's scores, given the table ``rows`` of all that is ``_needed``."""
+        tokens = pa.array(tokenize(batch["text"]).hashes).dictionary_encode()
+        yield pa.record_batch(
+            {
+                "batch": [number],
+                "n_bytes": [batch["text"].nbytes],
+                "doc_ids": list_array([len(batch)], batch["doc_id"]),
+                "distinct": [pack(tokens.dictionary.to_numpy())],
+                "codes": [pack(tokens.indices.to_numpy())],
+            }
+        )
+
+
+class _Batch:
+    """The ``tokens`` of a ``_BATCHES`` row, which are ``distinct[codes]``."""
+
+    def __init__(self, row: dict):
+        self.distinct = unpack(row["distinct"], np.uint64)
+        self.codes = unpack(row["codes"], np.int32)
+        hashes = self.distinct.take(self.codes)
+        self.starts = np.flatnonzero(hashes == START)
+        self.tokens = Tokens(hashes, np.diff(self.starts, append=len(hashes)))
+
+    def needed(self) -> Iterator[np.ndarray]:
+        """For each order, the hashes to look up: the distinct words, then all n-grams in turn."""
+        for n, hashes in enumerate(self.tokens.ngram_hashes(), start=1):
+            yield self.distinct if n == 1 else hashes[self.tokens.ends_ngram(n)]
+
+
+def _text_scores(batch: _Batch, rows: Iterator[np.ndarray], model: NgramModel) -> dict:
+    """The columns of each text's scores, given the table ``rows`` of all that is ``needed``."""
     words = next(rows)
     base = (words[:, -1] + BASE_SMOOTHING) / (model.n_tokens + BASE_SMOOTHING * model.n_outcomes)
     per_token = {
-        "n_known": (words[:, -1] > 0).astype(np.int64)[tokens.codes],
-        "base_score": np.log10(base)[tokens.codes],
-        "score": np.log10(_probabilities(tokens, words, rows, model)),
+        "n_known": (words[:, -1] > 0).astype(np.int64).take(batch.codes),
+        "base_score": np.log10(base).take(batch.codes),
+        "score": np.log10(_probabilities(batch, words, rows, model)),
     }
-    starts = offsets_of(tokens.lengths)[:-1]
     for values in per_token.values():
-        values[starts] = 0
-    sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-    return {"n_tokens": tokens.lengths - 1, **sums}
+        values[batch.starts] = 0
+    sums = {name: np.add.reduceat(values, batch.starts) for name, values in per_token.items()}
+    return {"n_tokens": batch.tokens.lengths - 1, **sums}
 
 
 def _probabilities(
-    tokens: Tokens, words: np.ndarray, longer: Iterable[np.ndarray], model: NgramModel
+    batch: _Batch, words: np.ndarray, longer: Iterable[np.ndarray], model: NgramModel
 ) -> np.ndarray:
     """Each token's probability after those before it in its text, refined order by order."""
     unigrams, *higher = model.orders
     if not unigrams.total:
-        return np.ones(len(tokens.codes))
+        return np.ones(len(batch.codes))
     taken = discounts(unigrams.spectrum)
     freed = taken[[1, 2, 3, 3, 3]] @ unigrams.spectrum
     kept = words[:, COUNT] - taken.take(words[:, COUNT], mode="clip")
-    probability = ((kept + freed / model.n_outcomes) / unigrams.total)[tokens.codes]
+    probability = ((kept + freed / model.n_outcomes) / unigrams.total).take(batch.codes)
 
-    # The n-gram that ends at a place has the row `fields[entry[place]]`.
-    fields, entry = words, tokens.codes.copy()
+    # The context that ends at a place has the row `contexts[entry[place]]`. One that was never seen
+    # passes the shorter context's probability on.
+    contexts, entry = words, batch.codes
     for n, (counts, found) in enumerate(zip(higher, longer), start=2):
-        ends, taken = tokens.ngram_ends(n), discounts(counts.spectrum)
-        seen = np.flatnonzero(fields[entry[ends - 1], TOTAL])
-        places, count = ends[seen], found[seen, COUNT]
-        context = fields.take(entry[places - 1], axis=0)
-        kept, freed = count - taken.take(count, mode="clip"), context[:, ONCE:N_FIELDS] @ taken[1:]
-        probability[places] = (kept + freed * probability[places]) / context[:, TOTAL]
-        fields, entry[ends] = found, np.arange(len(ends))
+        ends, taken = batch.tokens.ends_ngram(n), discounts(counts.spectrum)
+        context, unseen = entry[:-1][ends[1:]], contexts[:, TOTAL] == 0
+        freed = unseen + sum(contexts[:, ONCE + k] * taken[1 + k] for k in range(3))
+        kept = found[:, COUNT] - taken.take(found[:, COUNT], mode="clip")
+        total = (contexts[:, TOTAL] + unseen).take(context)
+        probability[ends] = (kept + freed.take(context) * probability[ends]) / total
+        contexts, entry = found, np.cumsum(ends) - 1
     return probability

@@ -11,6 +11,7 @@ repeat send corrections down to their prefix and their suffix.
 """
 
 import functools
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -20,22 +21,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import materialize
 from textmatrix.llm.arrays import GOLDEN, by_text_size, mix, offsets_of, ranges, runs
 from textmatrix.llm.blobs import BLOBS, deal, gather
+from textmatrix.llm.corpus import materialize_in_batches
 from textmatrix.llm.hash_arrays import HashArrays, leading_bits
-from textmatrix.llm.words import split_words, string_hashes
+from textmatrix.llm.words import string_hashes, word_hashes
 
 BATCH_BYTES = 3 << 20
-# The codes of the two marks around each text. With their spaces, they can be no word.
-START, END = range(2)
-MARKS = string_hashes(pa.array([" start", " end"]))
+# The hashes of the two marks around each text.
+START, END = string_hashes(pa.array([" start", " end"]))
 # The fields of an n-gram: its count; then, as a context, the sum of its continuations' counts and
 # how many of those are 1, 2, and 3 or more. The highest order has the first field only, and single
 # words have their plain count last.
 COUNT, TOTAL, ONCE, TWICE, OFTEN = range(5)
 N_FIELDS = 5
 
+# What a shard receives. Hashes do not compress, so the many that a batch has once go without
+# counts.
+_SINGLE, _COUNTED, _CORRECTIONS = range(3)
 # A shard's task returns one row of sums, and its corrections as blobs.
 _RESULT = f"{BLOBS}, sums array<long>"
 _N_SUMS = 7
@@ -51,22 +54,23 @@ class Counts(NamedTuple):
 
 
 class Tokens(NamedTuple):
-    """Texts as the word hashes ``distinct[codes]``, with ``lengths`` that include both marks."""
+    """Texts as the ``hashes`` of their tokens, with ``lengths`` that include both marks."""
 
-    distinct: np.ndarray
-    codes: np.ndarray
+    hashes: np.ndarray
     lengths: np.ndarray
 
     def ngram_hashes(self) -> Iterator[np.ndarray]:
         """For n = 1, 2 and so on, the hash of the n tokens that end at each place."""
-        hashes = self.distinct[self.codes]
+        hashes = self.hashes
         while True:
             yield hashes
             hashes = joined(np.roll(hashes, 1), hashes)
 
-    def ngram_ends(self, n: int) -> np.ndarray:
-        """The places at which ``n`` tokens of one text end."""
-        return ranges(offsets_of(self.lengths)[:-1] + n - 1, np.maximum(self.lengths - n + 1, 0))
+    def ends_ngram(self, n: int) -> np.ndarray:
+        """For each place, whether ``n`` tokens of one text end there."""
+        ends = np.ones(len(self.hashes), bool)
+        ends[ranges(offsets_of(self.lengths)[:-1], np.minimum(self.lengths, n - 1))] = False
+        return ends
 
 
 def joined(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -76,12 +80,9 @@ def joined(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 def tokenize(texts: pa.Array) -> Tokens:
     """The words with A-Z in lower case, each text's between ``START`` and ``END``."""
-    words = split_words(pc.ascii_lower(texts))
-    offsets = offsets_of(words.lengths + 2)
-    codes = np.full(offsets[-1], END, np.int32)
-    codes[offsets[:-1]] = START
-    codes[ranges(offsets[:-1] + 1, words.lengths)] = words.codes + len(MARKS)
-    return Tokens(np.r_[MARKS, string_hashes(words.distinct)], codes, words.lengths + 2)
+    words, n_words = word_hashes(pc.ascii_lower(texts))
+    marks = np.repeat(offsets_of(n_words), 2)[1:-1]
+    return Tokens(np.insert(words, marks, np.tile([START, END], len(texts))), n_words + 2)
 
 
 def count_ngrams(
@@ -89,25 +90,26 @@ def count_ngrams(
 ) -> tuple[Counts, DataFrame]:
     """Write the ``table`` of order ``n``, and return it with its corrections for the order below.
 
-    ``corrections`` are those of the order above; there are none for the highest. The shards are
-    filled in so many ``slices``, each with a scan of its own and its part of the shuffle.
+    ``corrections`` are those of the order above; there are none for the highest. Above order 1, the
+    shards are filled in so many ``slices``, each with a scan of its own and its part of the
+    shuffle.
     """
 
     def store(blobs: pa.Table) -> pa.Table:
         return _store(blobs, n, table)
 
-    results = []
-    for first in range(slices):
-        shards = range(first, 1 << table.shard_bits, slices)
+    slices = slices if n > 1 else 1
+    results, cuts = [], [(k << table.shard_bits) // slices for k in range(slices + 1)]
+    for shards in itertools.starmap(range, itertools.pairwise(cuts)):
         count = functools.partial(_count_batches, n=n, shard_bits=table.shard_bits, shards=shards)
-        dealt = texts.mapInArrow(count, BLOBS).withColumn("corrects", F.lit(False))
+        dealt = texts.mapInArrow(count, f"{BLOBS}, kind long")
         if corrections is not None:
-            due = corrections.where(F.col("part") % slices == first)
-            dealt = dealt.union(due.withColumn("corrects", F.lit(True)))
+            due = corrections.where(F.col("part").between(shards[0], shards[-1]))
+            dealt = dealt.union(due.withColumn("kind", F.lit(_CORRECTIONS)))
         # A shard without any n-gram must be written too.
-        every = texts.sparkSession.range(first, shards.stop, slices).toDF("part")
+        every = texts.sparkSession.range(shards.start, shards.stop).toDF("part")
         by_shard = dealt.unionByName(every, allowMissingColumns=True).groupBy("part")
-        results.append(materialize(by_shard.applyInArrow(store, _RESULT)))
+        results.append(materialize_in_batches(by_shard.applyInArrow(store, _RESULT), BATCH_BYTES))
     result = functools.reduce(DataFrame.union, results)
     sums = result.select([F.sum(F.col("sums")[k]) for k in range(_N_SUMS)]).first()
     return Counts(table, *sums[:2], sums[2:]), result.where("sums IS NULL").drop("sums")
@@ -116,43 +118,53 @@ def count_ngrams(
 def _sum_by_hash(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct hashes in ascending order, a place where each occurs, and its summed count."""
     order = np.argsort(hashes)
-    starts, _ = runs(hashes[order])
-    places = order[starts]
-    return hashes[places], places, np.add.reduceat(counts[order].astype(np.int64), starts)
+    starts, _ = runs(hashes := hashes.take(order))
+    return hashes[starts], order[starts], np.add.reduceat(counts.take(order, axis=0), starts)
 
 
 def _count_batches(
     batches: Iterable[pa.RecordBatch], n: int, shard_bits: int, shards: range
 ) -> Iterator[pa.RecordBatch]:
     """Records of a word's hash, or of the hashes of a prefix and a suffix, and then a count."""
-    for batch in by_text_size(batches, BATCH_BYTES):
+    for batch in by_text_size(batches, 2 * BATCH_BYTES):
         tokens = tokenize(batch["text"])
         if n == 1:
-            counts = np.bincount(tokens.codes, minlength=len(tokens.distinct))
-            halves, counts = [tokens.distinct[counts > 0]], counts[counts > 0]
+            hashes = np.sort(tokens.hashes)
+            starts, counts = runs(hashes)
+            halves = [hashes[starts]]
         else:
-            *_, (_, shorter) = zip(range(1, n), tokens.ngram_hashes())
-            ends = tokens.ngram_ends(n)
-            halves, counts = [shorter[ends - 1], shorter[ends]], np.ones(len(ends), np.int8)
-        hashes = functools.reduce(joined, halves)
-        due = np.flatnonzero(leading_bits(hashes, shard_bits) % shards.step == shards.start)
-        hashes, places, counts = _sum_by_hash(hashes[due], counts[due])
-        records = np.column_stack([*(half[due[places]] for half in halves), counts.view(np.uint64)])
-        yield deal(records, leading_bits(hashes, shard_bits))
+            shorter, hashes = itertools.islice(tokens.ngram_hashes(), n - 2, n)
+            shard = leading_bits(hashes, shard_bits)
+            is_due = (shard >= shards.start) & (shard < shards.stop)
+            ends = np.flatnonzero(tokens.ends_ngram(n) & is_due)
+            ends = ends[np.argsort(hashes[ends])]
+            starts, counts = runs(hashes := hashes[ends])
+            halves = [shorter[ends[starts] - 1], shorter[ends[starts]]]
+        shard = leading_bits(hashes[starts], shard_bits)
+        for kind, columns in (_SINGLE, halves), (_COUNTED, [*halves, counts.view(np.uint64)]):
+            rows = np.flatnonzero((counts > 1) == (kind == _COUNTED))
+            records = np.column_stack([column.take(rows) for column in columns])
+            dealt = deal(records, shard.take(rows), compress=kind == _COUNTED)
+            yield dealt.append_column("kind", pa.repeat(kind, len(dealt)))
 
 
 def _store(blobs: pa.Table, n: int, table: HashArrays) -> pa.Table:
-    *halves, counts = gather(blobs.filter(pc.invert(blobs["corrects"])), np.uint64, min(n, 2) + 1).T
+    def received(kind: int, width: int) -> np.ndarray:
+        return gather(blobs.filter(blobs["kind"].to_numpy() == kind), np.uint64, width)
+
+    counted = received(_COUNTED, min(n, 2) + 1)
+    halves = np.concatenate([counted[:, :-1], received(_SINGLE, min(n, 2))]).T
+    counts = np.ones(halves.shape[1], np.int64)
+    counts[: len(counted)] = counted[:, -1]
     hashes, places, plain = _sum_by_hash(functools.reduce(joined, halves), counts)
-    fields = np.repeat(plain[:, None], table.n_fields, axis=1)
+    fields = plain[:, None] * ~np.isin(np.arange(table.n_fields), (TWICE, OFTEN))
     if table.n_fields > 1:
-        fields[:, [TWICE, OFTEN]] = 0
-        changes = gather(blobs.filter(blobs["corrects"]), np.int64, 1 + N_FIELDS)
-        changed = np.searchsorted(hashes, changes[:, 0].view(np.uint64))
-        np.add.at(fields[:, :N_FIELDS], changed, changes[:, 1:])
+        changes = received(_CORRECTIONS, 1 + N_FIELDS)
+        changed, _, changes = _sum_by_hash(changes[:, 0], changes[:, 1:].view(np.int64))
+        fields[hashes.searchsorted(changed), :N_FIELDS] += changes
     table.write_shard(blobs["part"][0].as_py(), hashes, fields)
 
-    predicted = hashes != MARKS[START]
+    predicted = hashes != START
     counts = fields[predicted, COUNT]
     spectrum = np.bincount(np.minimum(counts, 5), minlength=6)[1:]
     sums = pa.table({"sums": [[plain[predicted].sum(), counts.sum(), *spectrum]]})

@@ -59,7 +59,8 @@ def answered_rows(
     """The row for each of the ``hashes`` of a batch's ``questions``, from all answers to it."""
     own = answers.filter(pc.field("table") == number).sort_by("part")
     order, entry = np.argsort(hashes), np.empty(len(hashes), np.int64)
-    entry[order] = owners(runs(hashes[order])[1])
+    ascending = hashes.take(order)
+    entry[order[:1]], entry[order[1:]] = 0, np.cumsum(ascending[1:] != ascending[:-1])
     return gather(own, table.field_type, table.n_fields).take(entry, axis=0)
 
 

@@ -9,7 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from textmatrix.llm.arrays import offsets_of
+from textmatrix.llm.arrays import mix, offsets_of, ranges, text_stretches
+
+# Words are hashed for this much text at a time, which keeps the arrays in the CPU's cache.
+HASHED_BYTES = 1 << 17
+# Eight spaces as one number, and the masks that keep its first 0 to 8 bytes.
+_SPACES = np.frombuffer(b" " * 8, "<u8")[0]
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -59,7 +65,35 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of ``split_words`` in turn, and each text's number of them.
+
+    They are computed from the bytes in place, several times faster than the words can be listed.
+    """
+    parts = (_word_hashes(texts[rows]) for rows in text_stretches(texts, HASHED_BYTES))
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The characters of all texts in one array, and the number of them in each text."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
     return np.frombuffer(joined.encode("utf-32-le"), np.uint32), pc.utf8_length(texts).to_numpy()
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    plain = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    content = np.frombuffer(b" ".join([b"", *plain, b" " * 8]), np.uint8)
+    is_space = (content == ord(" ")) | (content - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2).T + 1
+    eights = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+    def hashed(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The next eight bytes, where those after a word's end count as spaces."""
+        return mix((eights[first] ^ _SPACES) & _FIRST_BYTES.take(end - first, mode="clip"))
+
+    hashes, long = hashed(starts, ends), np.flatnonzero(ends - starts > 8)
+    n_more = (ends[long] - starts[long] - 1) // 8
+    word, step = np.repeat(long, n_more), ranges(1, n_more)
+    np.add.at(hashes, word, mix(hashed(starts[word] + 8 * step, ends[word]) + step.view(np.uint64)))
+    bounds = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+    return hashes, np.diff(starts.searchsorted(bounds))
