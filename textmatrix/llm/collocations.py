@@ -12,20 +12,17 @@ from pyspark.sql import functions as F
 
 from textmatrix.cluster.partitioning import spread
 from textmatrix.cluster.scratch import Passes, local_table, materialize, releasing_shuffles, stored
-from textmatrix.cluster.session import configured
 from textmatrix.llm.corpus import whole_text
 from textmatrix.llm.phrase_counts import PHRASE, count_around, count_short, phrase_filter
-from textmatrix.operators.grouping import top_k
 from textmatrix.operators.joins import attach
+from textmatrix.operators.ordering import number_rows
 
 UNDETERMINED = "und"
 SCALE = 1_000_000
 # The first wave takes this many phrases for each wanted one, and each wave so many times the last.
 WAVE_GROWTH = 16
-# Up to this number of places, Spark ranks within each task before it shuffles.
-EARLY_RANKING_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-_RANKED = "lang string, phrase string, a long, l long, r long, score long, pos int"
+_RANKED = "lang string, phrase string, a long, l long, r long, score long, pos long"
 _N_WORDS = "size(split(phrase, ' '))"
 _WITHOUT_LAST = f"substring_index(phrase, ' ', {_N_WORDS} - 1)"
 _WITHOUT_FIRST = f"substring_index(phrase, ' ', 1 - {_N_WORDS})"
@@ -55,7 +52,7 @@ def best_phrases(
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts = spread(stored(docs.select(lang.alias("lang"), whole_text())))
 
-    with releasing_shuffles(spark), configured(spark, EARLY_RANKING_SETTING, top):
+    with releasing_shuffles(spark):
         counts = count_short(texts, min_count)
         words, pairs = (counts.where(f"phrase != '' AND {_N_WORDS} = {size}") for size in (1, 2))
         frequent_pairs = phrase_filter(pairs)
@@ -76,7 +73,7 @@ def best_phrases(
 
     totals = counts.where("phrase = ''").selectExpr("lang", "a AS n")
     return attach(ranked, materialize(totals), ["lang"]).selectExpr(
-        "lang", "bigint(pos) AS rank", "phrase", "a", "l", "r", "n", "score"
+        "lang", "pos AS rank", "phrase", "a", "l", "r", "n", "score"
     )
 
 
@@ -150,7 +147,11 @@ def _scored(phrases: DataFrame, short: DataFrame, longer: DataFrame) -> DataFram
 
 
 def _ranked(scored: DataFrame, top: int) -> DataFrame:
-    return top_k(scored, top, ["lang"], [F.desc("score"), F.desc("a"), "phrase"])
+    """The first ``top`` of each language with their ``pos``, from one sort over many tasks."""
+    numbered = number_rows(materialize(scored), ["lang", F.desc("score"), F.desc("a"), "phrase"])
+    starts = numbered.groupBy("lang").agg((F.min("pos") - 1).alias("before"))
+    placed = attach(numbered, starts, ["lang"]).withColumn("pos", F.col("pos") - F.col("before"))
+    return placed.where(F.col("pos") <= top).drop("before")
 
 
 def _promising(frontier: DataFrame, last_places: DataFrame) -> DataFrame:
