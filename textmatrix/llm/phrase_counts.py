@@ -1,7 +1,8 @@
 """Counting the phrases of each language: all short ones, and longer ones around chosen phrases.
 
 A phrase is consecutive words of a piece of text, joined by spaces, with A-Z in lower case. Phrases
-are counted within each batch before the shuffle, so a frequent one overloads no task.
+are counted within each batch before the shuffle, so a frequent one overloads no task. Most occur
+just once there, and a row each would cost more than their text, so they travel as lists.
 """
 
 import functools
@@ -14,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textmatrix.llm.arrays import mix, owners, text_stretches
+from textmatrix.cluster.partitioning import shuffle_width
+from textmatrix.llm.arrays import hash_rows, list_array, mix, owners, runs, text_stretches
 from textmatrix.llm.corpus import materialize_in_batches
 from textmatrix.llm.hash_filter import HashFilter, build_filter
 from textmatrix.llm.words import Words, split_words, string_hashes
@@ -42,24 +44,38 @@ class _Pieces:
         """For each place, whether its piece has ``size`` words from there."""
         return np.arange(size, len(self.piece) + size) <= self.words.offsets[1:][self.piece]
 
+    @functools.cached_property
+    def word_hashes(self) -> np.ndarray:
+        return string_hashes(self.words.distinct)
+
     def hashes(self) -> Iterator[np.ndarray]:
         """For each place, a hash of its language and the next 2 words; then of 3, and so on."""
-        of_word = string_hashes(self.words.distinct)[self.words.codes]
+        of_word = self.word_hashes[self.words.codes]
         hashes = mix(string_hashes(self.languages)[self.language][self.piece] ^ of_word)
         while True:
             of_word = np.roll(of_word, -1)
             yield (hashes := mix(hashes ^ of_word))
 
-    def counted(self, size: int, wanted: np.ndarray) -> list[pa.RecordBatch]:
-        """``(lang, phrase, a)`` for the phrases of ``size`` words at the ``wanted`` places."""
+    def counted(self, size: int, wanted: np.ndarray, parts: int) -> pa.RecordBatch:
+        """The phrases of ``size`` words at the ``wanted`` places, dealt by their hashes to parts.
+
+        A row ``(part, lang, a, phrases)`` has a line for each phrase that occurs ``a`` times.
+        """
         places = np.flatnonzero(wanted)
         columns = {f"word{k}": self.words.codes[places + k] for k in range(size)}
         keys = pa.table({"lang": self.language[self.piece[places]], **columns})
         groups = keys.group_by(keys.column_names, use_threads=False).aggregate([([], "count_all")])
-        words = [self.words.distinct.take(groups[name]) for name in columns]
-        phrases = pc.binary_join_element_wise(*words, " ") if size else pa.repeat("", len(groups))
-        lang, counts = self.languages.take(groups["lang"]), groups["count_all"]
-        return pa.table({"lang": lang, "phrase": phrases, "a": counts}).to_batches(1 << 16)
+        lang, counts, *codes = (groups[name].to_numpy() for name in ("lang", "count_all", *columns))
+
+        hashes = [string_hashes(self.languages)[lang], *(self.word_hashes[code] for code in codes)]
+        part = (hash_rows(hashes) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort((counts * len(self.languages) + lang) * parts + part)
+        starts, lengths = runs(part[order], lang[order], counts[order])
+        words = [self.words.distinct.take(code[order]) for code in codes]
+        phrases = pc.binary_join_element_wise(*words, " ") if size else pa.repeat("", len(order))
+        lists, first = pc.binary_join(list_array(lengths, phrases), "\n"), order[starts]
+        row = {"part": part[first], "lang": self.languages.take(lang[first]), "a": counts[first]}
+        return pa.record_batch(row | {"phrases": lists})
 
 
 # Given some pieces, each size of phrase to count with the places at which to count it.
@@ -113,14 +129,19 @@ def phrase_filter(phrases: DataFrame) -> HashFilter:
 
 
 def _count(texts: DataFrame, select: _Selection, min_count: int) -> DataFrame:
+    parts = shuffle_width(texts.sparkSession)
+
     def count_batches(batches):
         for pieces in _pieces(batches):
-            for size, wanted in select(pieces):
-                yield from pieces.counted(size, wanted)
-
-    partial = texts.mapInArrow(count_batches, "lang string, phrase string, a long")
-    frequent = sum_by_key(partial, PHRASE).where(F.col("a") >= min_count)
-    return materialize_in_batches(frequent, BATCH_BYTES)
+            yield from (pieces.counted(size, wanted, parts) for size, wanted in select(pieces))
+
+    partial = (
+        texts.mapInArrow(count_batches, "part int, lang string, a long, phrases string")
+        .repartitionById(parts, "part")
+        .selectExpr("part", "lang", "explode(split(phrases, '\n')) AS phrase", "a")
+    )
+    frequent = sum_by_key(partial, ["part", *PHRASE]).where(F.col("a") >= min_count)
+    return materialize_in_batches(frequent.drop("part"), BATCH_BYTES)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[_Pieces]:
