@@ -53,7 +53,7 @@ def as_if_wide(monkeypatch):
 
 @pytest.fixture(scope="session")
 def data_root():
-    hint = "set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01"
+    hint = "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
     return os.environ.get("TEST_DATA_DIR") or pytest.fail(hint, pytrace=False)
 
 
