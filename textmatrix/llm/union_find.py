@@ -54,7 +54,10 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     links = stored(links.selectExpr("bigint(a) AS a", "bigint(b) AS b").where("a != b"))
-    parts = max(shuffle_width(spark), math.ceil(links.count() / LINKS_PER_PART))
+    n_links = links.count()
+    # A root hears from every part, which with √n parts at most is no more than a part's own share.
+    wanted = max(shuffle_width(spark), math.ceil(n_links / LINKS_PER_PART))
+    parts = max(1, min(wanted, math.isqrt(n_links)))
 
     def start(batches):
         for chunk in in_chunks(batches, LINKS_PER_PART):
