@@ -1,6 +1,9 @@
 """Removing lines that occur elsewhere in the corpus, exactly or nearly."""
 
-from pyspark.sql import DataFrame
+import functools
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.scratch import materialize, releasing_shuffles
@@ -11,6 +14,7 @@ from textmatrix.operators.joins import attach
 
 # A document's place in the corpus: by id with null last, then by a hash of its text.
 _DOCUMENT = ["doc_order", "text_hash"]
+_SPACES = " \t\v\f\r"
 
 
 def drop_similar_lines(
@@ -34,7 +38,7 @@ def drop_similar_lines(
     split = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
     lines = (
         docs.select(*_DOCUMENT, F.posexplode(split).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\v\f\r")))
+        .withColumn("line", _trimmed(F.col("line")))
         .withColumn("line_hash", F.when(F.col("line") != "", F.xxhash64("line")))
     )
     with releasing_shuffles(docs.sparkSession):
@@ -55,6 +59,13 @@ def drop_similar_lines(
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Trimming walks through all of a line's characters, so only lines that need it are trimmed."""
+    padded = (test(space) for test in (line.startswith, line.endswith) for space in _SPACES)
+    is_padded = functools.reduce(operator.or_, padded)
+    return F.when(is_padded, F.btrim(line, F.lit(_SPACES))).otherwise(line)
+
+
 def _kept_lines(places: DataFrame, similar: DataFrame) -> DataFrame:
     """For each document that keeps any line, their ascending numbers."""
     first = (
