@@ -53,11 +53,11 @@ def fit_themes(
     for _ in range(MAX_PASSES):
         with passes.next():
             weights = _word_weights(terms, n_themes)
-            shares = materialize(_file_shares(counts, weights))
+            shares, terms = _explain_files(counts, weights)
             (likelihood,) = shares.selectExpr("sum(likelihood)").first()
             if before is not None and likelihood - before <= min_gain * abs(likelihood):
                 return _as_themes(shares, weights)
-            before, terms = likelihood, _split_counts(counts, weights, shares, n_themes)
+            before = likelihood
     raise NotConverged(f"the themes still improve after {MAX_PASSES} passes")
 
 
@@ -78,17 +78,6 @@ def _clusters(counts: DataFrame, n_themes: int, seed: int) -> DataFrame:
     return map_vectors(coordinates, lambda x: memberships(x, centres)).toDF("file_id", "vector")
 
 
-def _split_counts(
-    counts: DataFrame, weights: DataFrame, shares: DataFrame, n_themes: int
-) -> DataFrame:
-    """``(word, v, vector)``, where ``v * vector`` shares a count out among the themes."""
-    both = attach(attach(counts, weights, ["word"]), shares, ["file_id"])
-    parts = [f"shares[{k}] * vector[{k}]" for k in range(n_themes)]
-    return both.selectExpr(
-        "word", f"cnt / ({' + '.join(parts)}) AS v", f"array({', '.join(parts)}) AS vector"
-    )
-
-
 def _word_weights(terms: DataFrame, n_themes: int) -> DataFrame:
     """``(word, vector)`` with the word's probability under each theme."""
     sums = materialize(weighted_sums(terms, "word", n_themes))
@@ -98,27 +87,44 @@ def _word_weights(terms: DataFrame, n_themes: int) -> DataFrame:
     return sums.withColumn("totals", totals).selectExpr("word", f"array({shares}) AS vector")
 
 
-def _file_shares(counts: DataFrame, weights: DataFrame) -> DataFrame:
-    """``(file_id, shares, likelihood)``: the mixture of themes that best explains each file."""
+def _explain_files(counts: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mixture of themes that best explains each file, and its counts shared out among them.
+
+    The first is ``(file_id, shares, likelihood)``. The second is ``(word, v, vector)``, already
+    added up over each batch of files. One join gives both.
+    """
     # A list holds the distinct words of one file, which came out of a single row.
     per_file = (
         attach(counts, weights, ["word"])
         .groupBy("file_id")
-        .agg(F.expr("collect_list(array_append(vector, double(cnt))) AS words"))
+        .agg(F.expr("collect_list(struct(word, cnt, vector)) AS words"))
+    )
+    schema = "file_id long, likelihood double, word string, vector array<double>"
+    fitted = materialize(per_file.mapInArrow(_fit_shares, schema))
+    return (
+        fitted.where("word IS NULL").selectExpr("file_id", "vector AS shares", "likelihood"),
+        fitted.where("word IS NOT NULL").selectExpr("word", "1D AS v", "vector"),
     )
-    return per_file.mapInArrow(_fit_shares, "file_id long, shares array<double>, likelihood double")
 
 
 def _fit_shares(batches):
+    """For each batch, rows for its files and then rows for its distinct words."""
+    names = ["file_id", "likelihood", "word", "vector"]
     for batch in batches:
-        words = to_matrix(batch["words"].flatten())
-        by_theme, counts = words[:, :-1], words[:, -1]
+        words, counts, vectors = batch["words"].flatten().flatten()
+        by_theme, counts = to_matrix(vectors), counts.to_numpy()
         lengths = batch["words"].value_lengths().to_numpy()
         shares = _best_mixtures(by_theme, counts, lengths)
-        chances = np.einsum("wk,wk->w", by_theme, shares.repeat(lengths, axis=0))
+        joint = by_theme * shares.repeat(lengths, axis=0)
+        chances = np.einsum("wk->w", joint)
         likelihood = np.add.reduceat(counts * np.log(chances), lengths.cumsum() - lengths)
-        fitted = {"shares": from_matrix(shares), "likelihood": likelihood}
-        yield pa.record_batch({"file_id": batch["file_id"], **fitted})
+        no_words = pa.nulls(len(shares), words.type)
+        yield pa.record_batch([batch["file_id"], likelihood, no_words, from_matrix(shares)], names)
+
+        coded, scale = words.dictionary_encode(), counts / chances
+        split = np.column_stack([np.bincount(coded.indices, part * scale) for part in joint.T])
+        no_files = [pa.nulls(len(split), kind) for kind in (pa.int64(), pa.float64())]
+        yield pa.record_batch([*no_files, coded.dictionary, from_matrix(split)], names)
 
 
 def _best_mixtures(by_theme: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
