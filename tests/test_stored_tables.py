@@ -14,7 +14,7 @@ from textmatrix.jobs.stored_counts import COUNTS
 from textmatrix.operators import ranges
 from textmatrix.plans import inputs, matrices_sql, word_jobs_sql
 from textmatrix.sources import store as store_module
-from textmatrix.sources.store import Commit, Store
+from textmatrix.sources.store import Store
 from textmatrix.sources.tables import SCHEMAS, read_table
 from textmatrix.streaming import matrices as streamed
 from textmatrix.streaming.matrices import RECEIVED_CELLS, ROW_PRODUCTS
@@ -160,7 +160,7 @@ def test_correcting_a_huge_value_leaves_no_residue_and_no_other_cell_is_touched(
 @pytest.fixture
 def rows_scanned(monkeypatch):
     """How many rows each keyed read gets out of Parquet, with row groups of 500."""
-    counts, read_keys, joined = [], Commit.read_keys, store_module.attach
+    counts, read_keys, joined = [], store_module._merge_keys, store_module.attach
 
     def measure(revisions, *arguments):
         revisions.collect()
@@ -174,7 +174,7 @@ def rows_scanned(monkeypatch):
             return read_keys(*arguments)
 
     monkeypatch.setattr(store_module, "RANGE_ROWS", 500)
-    monkeypatch.setattr(Commit, "read_keys", spy)
+    monkeypatch.setattr(store_module, "_merge_keys", spy)
     return counts
 
 
@@ -191,8 +191,9 @@ def one_update(spark):
 def test_one_changed_cell_reads_little_of_a_stored_pair(spark, store, rows_scanned):
     stored_matrices.start_product(store, scattered_pair(spark))
     stored_matrices.refresh_product(store, "one", one_update(spark))
-    assert rows(stored_matrices.product_changes(store, since=1)) == [(5000, 21, 0, 2)]
     assert len(rows_scanned) == 4 and 0 < sum(rows_scanned) <= 2000
+    assert rows(stored_matrices.product_changes(store, since=1)) == [(5000, 21, 0, 2)]
+    assert len(rows_scanned) == 5 and 0 < rows_scanned[-1] <= 500
 
 
 def test_one_streamed_cell_reads_little_of_matrix_and_vector(spark, store, tmp_path, rows_scanned):
@@ -205,9 +206,17 @@ def test_one_streamed_cell_reads_little_of_matrix_and_vector(spark, store, tmp_p
     assert rows_scanned[0] == 20_000 and 0 < sum(rows_scanned[1:]) <= 2000
 
 
-@pytest.mark.parametrize(("n_keys", "n_covered"), [(0, 0), (20, 20), (34, 36), (101, 10_001)])
+@pytest.mark.parametrize(("n_keys", "n_covered"), [(0, 0), (20, 20), (34, 36), (101, 4793)])
 def test_a_covering_condition_leaves_out_the_widest_gaps(spark, monkeypatch, n_keys, n_covered):
     monkeypatch.setattr(ranges, "MAX_LISTED_KEYS", 100)
     keys = spark.range(n_keys).selectExpr("id * id - 50 AS id")
     covered = rows(spark.range(-100, 20_000).where(ranges.covering(keys)))
     assert set(rows(keys)) <= set(covered) and len(covered) == n_covered
+
+
+def test_very_many_keys_in_distant_clusters_cover_only_those(spark):
+    starts = f"explode(array({-(2**63)}L, 0L, {2**63 - 20_000}L)) AS start"
+    keys = spark.range(20_000).selectExpr("id", starts).selectExpr("start + id AS id")
+    condition = ranges.covering(keys)
+    assert keys.where(condition).count() == 60_000
+    assert spark.range(-50_000, 50_000).where(condition).count() == 20_000

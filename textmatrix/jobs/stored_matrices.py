@@ -11,7 +11,6 @@ from textmatrix.cluster.scratch import materialize, write_table
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.functions.numeric import is_finite
 from textmatrix.operators.grouping import latest_by_key, sum_by_key
-from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.cells import is_usable, merged_cells, split_operands
 from textmatrix.operators.matrix.sparse import join_inner_index, masked_product, sparse_product
 from textmatrix.sources.reports import write_report
@@ -39,6 +38,8 @@ PRODUCT = Table(
     "i long, j long, v double, revision long",
     ["i", "j"],
     partial(latest_by_key, order=["revision"]),
+    order=["i", "j"],
+    ranged=True,
 )
 
 
@@ -105,9 +106,12 @@ def current_cells(store: Store) -> DataFrame:
 
 
 def product_changes(store: Store, since: int, tolerance: float = 1e-6) -> DataFrame:
-    """``(i, j, old_v, new_v)`` where the product has moved since version ``since`` of the store."""
+    """``(i, j, old_v, new_v)`` where the product has moved since version ``since`` of the store.
+
+    Of the old product, only the ranges of rows that were computed again are read.
+    """
     new = store.read_since(PRODUCT, since)
-    old = attach(store.read(PRODUCT, since), new.select("i", "j"), ["i", "j"], "semi")
+    old = store.read_keys(PRODUCT, new.select("i", "j"), since)
     both = old.selectExpr("i", "j", "v AS old_v", "0D AS new_v").union(
         new.selectExpr("i", "j", "0D", "v")
     )

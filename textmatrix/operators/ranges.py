@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.partitioning import shuffle_width
 
 MIN_STRETCH = 4096
-# A condition for a scan has so many ranges at most, and is fitted to no more than so many keys.
+# A condition for a scan has so many ranges at most, and is fitted to so many keys or bins.
 MAX_RANGES, MAX_LISTED_KEYS = 32, 10_000
 
 
@@ -43,15 +43,28 @@ def split_by_range(df: DataFrame, position: Column, parts: int) -> list[DataFram
 
 
 def covering(keys: DataFrame) -> Column:
-    """A condition that all values of one non-null integer column meet, and that a scan can use.
+    """A condition that all values of the first column meet, and that a scan can use.
 
-    It is a few ranges that leave out the widest gaps, or for very many keys just their span.
+    The values are non-null integers. The condition is a few ranges that leave out the widest gaps.
     """
     name = keys.columns[0]
-    values = sorted(keys.limit(MAX_LISTED_KEYS + 1).toArrow()[name].to_pylist())
-    if len(values) > MAX_LISTED_KEYS:
-        return F.col(name).between(*keys.select(F.min(name), F.max(name)).first())
-    by_gap = sorted(range(1, len(values)), key=lambda k: values[k - 1] - values[k])
-    spans = itertools.pairwise(sorted({0, *by_gap[: MAX_RANGES - 1], len(values)}))
-    ranges = (f"{name} >= {values[a]}L AND {name} <= {values[b - 1]}L" for a, b in spans)
+    runs = _occupied(keys.select(name))
+    by_gap = sorted(range(1, len(runs)), key=lambda k: runs[k - 1][1] - runs[k][0])
+    spans = itertools.pairwise(sorted({0, *by_gap[: MAX_RANGES - 1], len(runs)}))
+    ranges = (f"{name} >= {runs[a][0]}L AND {name} <= {runs[b - 1][1]}L" for a, b in spans)
     return F.expr(" OR ".join(ranges) or "false")
+
+
+def _occupied(keys: DataFrame) -> list[tuple[int, int]]:
+    """A bounded number of ascending ``(first, last)`` ranges that hold all the keys.
+
+    A few keys are a range each. More are dealt to equally wide bins, which give their extremes.
+    """
+    values = keys.limit(MAX_LISTED_KEYS + 1).toArrow().column(0).to_pylist()
+    if len(values) <= MAX_LISTED_KEYS:
+        return sorted({(value, value) for value in values})
+    key = F.col(keys.columns[0]).cast("long")
+    low, high = keys.select(F.min(key), F.max(key)).first()
+    width_bits = ((high - low) // MAX_LISTED_KEYS).bit_length()
+    bins = keys.groupBy(F.shiftright(key, width_bits)).agg(F.min(key), F.max(key))
+    return sorted((first, last) for _, first, last in bins.collect())

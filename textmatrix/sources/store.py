@@ -93,12 +93,11 @@ class Commit:
     def read_keys(self, table: Table, keys: DataFrame, condition: str = "true") -> DataFrame:
         """``read`` for the rows that meet ``condition`` and have one of some integer ``keys``.
 
-        Their one column is named like a part of the table's key, and only such may be in the
-        condition. Both reach the scan, so a few keys cost a few row groups of a ranged table.
+        Their columns are named like parts of the table's key, and only such may be in the
+        condition. That and the first column reach the scan, so a few keys cost a few row groups of
+        a ranged table.
         """
-        keys = materialize(keys.distinct())
-        revisions = self.read(replace(table, key=())).where(condition).where(covering(keys))
-        return table.merge(attach(revisions, keys, keys.columns, "semi"))
+        return _merge_keys(table, self.read(replace(table, key=())).where(condition), keys)
 
     def _compact(self, table: Table, folders: list[str], row_values: int | None) -> None:
         """Rewrite as one all folders from the first that is no larger than those after it.
@@ -143,6 +142,10 @@ class Store:
         """A table as it is now, or as it was after commit number ``version``."""
         return _read_folders(self, table, self._folders(table, version))
 
+    def read_keys(self, table: Table, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """``read`` for the rows with one of some ``keys``, at the cost of ``Commit.read_keys``."""
+        return _merge_keys(table, self.read(replace(table, key=()), version), keys)
+
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The rows written after commit number ``version``; after a compaction, more."""
         earlier = set(self._folders(table, version))
@@ -182,6 +185,11 @@ class Store:
         return state["tables"].get(table.name, [])
 
 
+def _merge_keys(table: Table, revisions: DataFrame, keys: DataFrame) -> DataFrame:
+    keys = materialize(keys.distinct())
+    return table.merge(attach(revisions.where(covering(keys)), keys, keys.columns, "semi"))
+
+
 def _read_folders(store: Store, table: Table, folders: Sequence[str]) -> DataFrame:
     if not folders:
         return local_table(store.spark, table.schema)
