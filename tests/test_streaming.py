@@ -13,7 +13,7 @@ from textmatrix.operators.text.counts import usable_records
 from textmatrix.plans import inputs, streams_sql
 from textmatrix.sources.store import Store
 from textmatrix.sources.tables import SCHEMAS, read_table
-from textmatrix.streaming import matrices, words
+from textmatrix.streaming import deliveries, matrices, words
 from textmatrix.streaming.runner import BATCH_NAME, watch, watch_text_files
 
 
@@ -166,3 +166,29 @@ def test_a_batch_that_spark_replays_after_its_commit_counts_once(spark, store, i
         entry.unlink()
     deliver("second.parquet", 2, 3)
     assert rows(store.read(words.WORD_COUNTS)) == [("a", 3, 3)]
+
+
+def test_each_id_is_taken_once_whatever_its_sign_and_batch(spark, store, as_if_large):
+    ids, seen = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 127, 2**63 - 1], set()
+    for number, chosen in enumerate([ids[::3], [], ids[::2] * 2, ids]):
+        batch = spark.createDataFrame([(line_id,) for line_id in chosen], "line_id long")
+        with store.commit(BATCH_NAME, number) as commit:
+            taken = rows(deliveries.take_unseen(batch, commit))
+        assert sorted(taken) == [(line_id,) for line_id in sorted(set(chosen) - seen)]
+        seen.update(chosen)
+
+
+def test_a_flood_of_copies_is_thinned_in_the_jvm_and_a_line_costs_a_bit(spark, store):
+    batch = spark.range(96_000).selectExpr("if(id < 64000, id, 7) AS line_id", "'a b' AS line")
+    with store.commit(BATCH_NAME) as commit:
+        taken = deliveries.take_unseen(batch, commit)
+    plan = taken._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan.partition("Exchange")[2] and "Arrow" not in plan
+    assert taken.count() == 64_000 and store.read(deliveries.SEEN_LINES).count() == 1000
+
+
+def test_a_line_without_an_id_fails_the_query_and_commits_nothing(spark, store, inbox):
+    pq.write_table(to_arrow("feed_lines", [(None, "north", "a", at(0), at(0))]), inbox / "lines")
+    with pytest.raises(Exception, match="no line_id"):
+        words.count_words(watch(spark, str(inbox), SCHEMAS["feed_lines"]), store).awaitTermination()
+    assert store.version() == 0

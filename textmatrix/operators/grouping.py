@@ -12,6 +12,11 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], *values: str) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.sum(value).alias(value) for value in values])
 
 
+def bits_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key with all the ``bits`` that are set in any of its rows."""
+    return df.groupBy(*keys).agg(F.bit_or("bits").alias("bits"))
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last by ``order``. Null comes before any value."""
     return _pick(df, keys, order, F.max_by)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from textmatrix.cluster.scratch import materialize
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 from textmatrix.jobs.stored_matrices import CELLS, write_starting_cells, write_updates
-from textmatrix.operators.grouping import latest_by_key, sum_by_key
+from textmatrix.operators.grouping import bits_by_key, latest_by_key, sum_by_key
 from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix import validation
 from textmatrix.operators.matrix.cells import as_pair, inner_index, split_operands
@@ -34,7 +34,7 @@ SEEN_CELLS = Table(
     "seen_cells",
     f"{_SHAPE_SCHEMA}, tag int, i long, stretch long, bits long",
     [*SHAPE, "tag", "i", "stretch"],
-    lambda rows, key: rows.groupBy(*key).agg(F.bit_or("bits").alias("bits")),
+    bits_by_key,
 )
 READINESS = Table(
     "readiness",

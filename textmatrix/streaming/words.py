@@ -7,7 +7,6 @@ not depend on the order of arrival, so no line can be too late.
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from textmatrix.operators.text.lines import line_token_counts, lines_with_offset
 from textmatrix.sources.positioned_lines import as_glob, read_positioned_lines
 from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.sources.tables import SCHEMAS
+from textmatrix.streaming.deliveries import maintain_from_feed
 from textmatrix.streaming.runner import maintain
 
 WINDOW = ["window_start", "channel"]
@@ -57,22 +57,6 @@ OFFSET_TOTALS = Table(
 )
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each ``line_id`` of a feed once.
-
-    The state has a key per line. Where delays are known to be bounded, give the feed a watermark
-    on ``received_at``, and Spark forgets the lines behind it.
-    """
-
-    def drop_nearby_copies(batches):
-        for batch in batches:
-            yield batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-
-    # The stateful step has no map-side part, so one line resent en masse would flood one task.
-    thinned = feed.mapInArrow(drop_nearby_copies, feed.schema)
-    return thinned.dropDuplicates(["line_id", "received_at"])
-
-
 def count_words(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``WORD_COUNTS``: each word's occurrences and the lines that hold it."""
 
@@ -80,7 +64,7 @@ def count_words(feed: DataFrame, store: Store, interval: str | None = None) -> S
         counts = word_and_text_counts(lines, "line").withColumnRenamed("n_texts", "n_lines")
         commit.write(WORD_COUNTS, counts, merged=True)
 
-    return maintain(first_deliveries(feed), store, update, interval)
+    return maintain_from_feed(feed, store, update, interval)
 
 
 def count_words_hourly(
@@ -101,7 +85,7 @@ def count_words_hourly(
             )
             commit.write(HOURLY_COUNTS, word_counts(timely, "line", by=["hour_start"]), merged=True)
 
-    return maintain(first_deliveries(feed), store, update, interval)
+    return maintain_from_feed(feed, store, update, interval)
 
 
 def rank_words(
@@ -137,7 +121,7 @@ def rank_words(
         top = top_k(sum_by_key(revised, [*WINDOW, "word"]), k, WINDOW, by_frequency())
         commit.write(TOP_WORDS, top.selectExpr("*", f"{commit.version}L AS revision"), merged=True)
 
-    return maintain(first_deliveries(feed.where("written_at IS NOT NULL")), store, update, interval)
+    return maintain_from_feed(feed.where("written_at IS NOT NULL"), store, update, interval)
 
 
 def report_new_words(
