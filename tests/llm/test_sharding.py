@@ -71,6 +71,17 @@ def test_copies_of_one_row_are_spread_over_all_buckets(spark, as_if_large, tmp_p
     assert len(singles) == 4 and min(singles.values()) > 200
 
 
+def test_rows_that_differ_only_in_the_places_of_their_nulls_are_scattered(spark, tmp_path):
+    flags = [f"if(bit_get(id, {k}) = 1, 'x', NULL) AS flag{k}" for k in range(12)]
+    patterns = (spark.range(0, 4096, 1, partitions) for partitions in (1, 5))
+    tables = [ids.where("bit_count(id) = 6").selectExpr(flags) for ids in patterns]
+    first, again = (write_shards(rows, f"{tmp_path}/{k}", 4) for k, rows in enumerate(tables))
+    assert tuples(first.drop("shard", "slot")) == tuples(tables[0])
+    assert tuples(first) == tuples(again)
+    shuffled, n_rows = sharding._shuffled(tables[0], 4, 0, 1 << 20)
+    assert max(Counter(tuples(shuffled.select(F.spark_partition_id()))).values()) < n_rows / 3
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_fewer_records_than_shards(spark, tmp_path, n_rows):
     placed = write_shards(table(spark, [(k, "a") for k in range(n_rows)]), f"{tmp_path}/out", 5)

@@ -132,8 +132,13 @@ def _record_hash(records: DataFrame) -> Column:
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copy``, which tells equal rows apart. They are counted and made anew, not gathered."""
-    distinct = materialize(rows.groupBy(*rows.columns).count())
+    """Add ``copy``, which tells equal rows apart. They are counted and made anew, not gathered.
+
+    Spark's hash passes over nulls, so any number of different rows may have come here with one
+    hash. Each gets another from its text, in which nulls show.
+    """
+    other_hash = F.xxhash64(F.struct(*rows.columns).cast("string"))
+    distinct = materialize(rows.groupBy(*rows.columns).count().withColumn("hash", other_hash))
     return expand_range(distinct, "count", "copy").drop("count")
 
 
