@@ -7,6 +7,7 @@ Repeats of a token are not independent witnesses. So a token with several edges
 the mean of their messages, not the sum, and no word gets a label merely by being frequent.
 """
 
+import itertools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,8 @@ from textmatrix.llm.chain_crf import Adagrad, potentials
 # Messages have settled when none moves by more than this. Loops may keep them moving, and
 # the beliefs after the last sweep are then the answer.
 TOLERANCE, MAX_SWEEPS = 0.02, 30
+# A message that moves by less than this is no news to the token that hears it.
+NEWS = TOLERANCE / 10
 # From this sweep on, messages move only half way, which calms most such loops.
 DAMPED_FROM = 8
 LEARNING_RATE, WEIGHT_DECAY = 0.6, 0.005
@@ -48,33 +51,48 @@ class SkipChain:
         return sum(self.weights.take(feature, axis=0) for feature in features).T.copy()
 
     def beliefs(self, scores: np.ndarray, edges: Edges) -> Beliefs:
-        """Pass messages until they settle, or for ``MAX_SWEEPS``."""
+        """Pass messages until they settle, or for ``MAX_SWEEPS``.
+
+        After the first sweep, a message is sent again only if an end of its edge has had news
+        since. So a few restless loops cost little, however large the graph around them is.
+        """
         tables = [potentials(coupling, None) for coupling in self.couplings]
         # messages[kind][end] holds the logarithms of what arrives at that end of each edge.
         messages = [np.zeros((2, len(scores), len(a)), np.float32) for a, _ in edges]
         shares = [[np.float32(1 / np.bincount(end)[end]) for end in ends] for ends in edges]
         totals = scores.copy()
 
-        def without_edge(kind: int, end: int) -> np.ndarray:
-            return potentials(totals.take(edges[kind][end], axis=1) - messages[kind][end])
+        def without_edge(kind: int, end: int, among: np.ndarray) -> np.ndarray:
+            heard = messages[kind][end].take(among, axis=1)
+            return potentials(totals.take(edges[kind][end][among], axis=1) - heard)
 
+        turns = list(itertools.product(range(len(tables)), (0, 1)))
+        last_news = np.full(scores.shape[1], -1, np.int32)
         for sweep in range(MAX_SWEEPS):
             moving = []
-            for kind, table in enumerate(tables):
-                for end, passing in enumerate((table, table.T)):
-                    arriving = np.log(passing @ without_edge(kind, 1 - end))
-                    change = shares[kind][end] * (arriving - arriving[0]) - messages[kind][end]
-                    change *= 1 if sweep < DAMPED_FROM else 0.5
-                    messages[kind][end] += change
-                    for total, moved in zip(totals, change):
-                        np.add.at(total, edges[kind][end], moved)
-                    moving.append(edges[kind][end][np.abs(change).max(axis=0) >= TOLERANCE])
+            for turn, (kind, end) in enumerate(turns, sweep * len(turns)):
+                has_news = last_news >= turn - len(turns)
+                live = np.flatnonzero(has_news[edges[kind][0]] | has_news[edges[kind][1]])
+                hearers, share = edges[kind][end][live], shares[kind][end][live]
+                passing = tables[kind].T if end else tables[kind]
+                arriving = np.log(passing @ without_edge(kind, 1 - end, live))
+                before = messages[kind][end].take(live, axis=1)
+                change = share * (arriving - arriving[0]) - before
+                change *= 1 if sweep < DAMPED_FROM else 0.5
+                # Messages are relative to label 0, whose own entry thus never moves.
+                for label in range(1, len(scores)):
+                    messages[kind][end][label][live] = before[label] + change[label]
+                    np.add.at(totals[label], hearers, change[label])
+                moved = np.abs(change).max(axis=0)
+                last_news[hearers[moved >= NEWS * share]] = turn
+                moving.append(hearers[moved >= TOLERANCE])
             if not any(map(len, moving)):
                 break
 
         pairs = []
         for kind, table in enumerate(tables):
-            at_a, at_b = without_edge(kind, 0), without_edge(kind, 1)
+            every = np.arange(len(edges[kind][0]))
+            at_a, at_b = without_edge(kind, 0, every), without_edge(kind, 1, every)
             pairs.append(table * (at_a / (at_a * (table @ at_b)).sum(axis=0) @ at_b.T))
         marginals = potentials(totals)
         return Beliefs(marginals / marginals.sum(axis=0), np.array(pairs), np.concatenate(moving))
