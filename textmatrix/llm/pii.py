@@ -152,7 +152,7 @@ def _label(
 ) -> list[tuple[list[Span], bool]]:
     """For each text, the spans that the field adds to the ``fixed`` ones, and if it settled."""
     tokens, scores = _scored(model, texts, fixed)
-    beliefs = model.beliefs(scores, pii_features.edges(tokens, scores))
+    beliefs = model.beliefs(scores, pii_features.edges(tokens, scores), with_pairs=False)
     labels, spans = beliefs.marginals.argmax(axis=0), [[] for _ in fixed]
     # Punctuation ends a mention, and the same word twice in a row is two of them.
     begins = (tokens.gap != SPACE_GAP) | tokens.echoes

@@ -26,6 +26,7 @@ DAMPED_FROM = 8
 LEARNING_RATE, WEIGHT_DECAY = 0.6, 0.005
 
 Edges = Sequence[tuple[np.ndarray, np.ndarray]]
+_ALL = slice(None)
 
 
 class Beliefs(NamedTuple):
@@ -50,11 +51,12 @@ class SkipChain:
         """``scores[label, token]``, given one feature of every token at a time."""
         return sum(self.weights.take(feature, axis=0) for feature in features).T.copy()
 
-    def beliefs(self, scores: np.ndarray, edges: Edges) -> Beliefs:
+    def beliefs(self, scores: np.ndarray, edges: Edges, with_pairs: bool = True) -> Beliefs:
         """Pass messages until they settle, or for ``MAX_SWEEPS``.
 
         After the first sweep, a message is sent again only if an end of its edge has had news
-        since. So a few restless loops cost little, however large the graph around them is.
+        since. So a few restless loops cost little, however large the graph around them is. Only
+        training needs the ``pairs``; without ``with_pairs`` they are empty.
         """
         tables = [potentials(coupling, None) for coupling in self.couplings]
         # messages[kind][end] holds the logarithms of what arrives at that end of each edge.
@@ -62,8 +64,8 @@ class SkipChain:
         shares = [[np.float32(1 / np.bincount(end)[end]) for end in ends] for ends in edges]
         totals = scores.copy()
 
-        def without_edge(kind: int, end: int, among: np.ndarray) -> np.ndarray:
-            heard = messages[kind][end].take(among, axis=1)
+        def without_edge(kind: int, end: int, among: np.ndarray | slice = _ALL) -> np.ndarray:
+            heard = _columns(messages[kind][end], among)
             return potentials(totals.take(edges[kind][end][among], axis=1) - heard)
 
         turns = list(itertools.product(range(len(tables)), (0, 1)))
@@ -71,12 +73,11 @@ class SkipChain:
         for sweep in range(MAX_SWEEPS):
             moving = []
             for turn, (kind, end) in enumerate(turns, sweep * len(turns)):
-                has_news = last_news >= turn - len(turns)
-                live = np.flatnonzero(has_news[edges[kind][0]] | has_news[edges[kind][1]])
+                live = _touching(last_news >= turn - len(turns), *edges[kind]) if sweep else _ALL
                 hearers, share = edges[kind][end][live], shares[kind][end][live]
                 passing = tables[kind].T if end else tables[kind]
                 arriving = np.log(passing @ without_edge(kind, 1 - end, live))
-                before = messages[kind][end].take(live, axis=1)
+                before = _columns(messages[kind][end], live)
                 change = share * (arriving - arriving[0]) - before
                 change *= 1 if sweep < DAMPED_FROM else 0.5
                 # Messages are relative to label 0, whose own entry thus never moves.
@@ -90,9 +91,8 @@ class SkipChain:
                 break
 
         pairs = []
-        for kind, table in enumerate(tables):
-            every = np.arange(len(edges[kind][0]))
-            at_a, at_b = without_edge(kind, 0, every), without_edge(kind, 1, every)
+        for kind, table in enumerate(tables if with_pairs else ()):
+            at_a, at_b = without_edge(kind, 0), without_edge(kind, 1)
             pairs.append(table * (at_a / (at_a * (table @ at_b)).sum(axis=0) @ at_b.T))
         marginals = potentials(totals)
         return Beliefs(marginals / marginals.sum(axis=0), np.array(pairs), np.concatenate(moving))
@@ -108,3 +108,12 @@ class SkipChain:
             weights.step(np.transpose(gradient) - WEIGHT_DECAY * self.weights)
             seen = [np.bincount(labels[a] * k + labels[b], minlength=k * k) for a, b in edges]
             couplings.step(np.reshape(seen, expected.shape) - expected)
+
+
+def _touching(marked: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The numbers of the edges ``a``-``b`` that have a marked token at either end."""
+    return np.flatnonzero(marked.take(a) | marked.take(b))
+
+
+def _columns(values: np.ndarray, among: np.ndarray | slice) -> np.ndarray:
+    return values[:, among] if isinstance(among, slice) else values.take(among, axis=1)
