@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import local_table, materialize
+from textmatrix.cluster.scratch import local_table, materialize, stored
 from textmatrix.operators.joins import attach
 
+# A group of more rows than this is not sorted by one task.
+WINDOW_ROWS = 100_000
+
 
 def by_frequency() -> list[Column]:
     """Most frequent first; equal counts by the word's UTF-8 bytes."""
@@ -45,6 +48,28 @@ def number_rows(
     return number_sorted(df.orderBy(*order), running)
 
 
+def number_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], window_rows: int = WINDOW_ROWS
+) -> DataFrame:
+    """Add ``pos``, each row's 1-based place by ``order`` among those with its non-null ``keys``.
+
+    Only rows that are equal throughout may tie. A group of more than ``window_rows`` rows is cut
+    into ranges for many tasks, even if all its rows are equal.
+    """
+    df, place = stored(df), F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_size"))
+    large = materialize(sizes.where(F.col("_size") > window_rows))
+    if large.isEmpty():
+        return df.withColumn("pos", place.cast("long"))
+
+    large = number_rows(large, keys, running="_size")
+    large = materialize(large.selectExpr(*keys, "running__size - _size AS _before"))
+    rows = attach(df.withColumn("_task", F.spark_partition_id()), large, keys)
+    ranged = number_rows(rows, [*keys, *order, "_task"]).withColumn("pos", F.expr("pos - _before"))
+    windowed = attach(df, large, keys, "anti").withColumn("pos", place)
+    return ranged.select(*df.columns, "pos").unionByName(windowed)
+
+
 def number_sorted(df: DataFrame, running: str | None = None) -> DataFrame:
     """``number_rows`` for a DataFrame that is already sorted.
 
