@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textmatrix.cluster.concurrency import concurrently
 from textmatrix.cluster.filesystem import new_output
 from textmatrix.cluster.scratch import materialize, write_table
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
@@ -91,12 +92,12 @@ def refresh_product(store: Store, batch: str, updates: DataFrame) -> None:
     with store.commit(batch) as commit:
         _keep_by_column(commit)
         updated_a, updated_b = split_operands(write_updates(commit, updates))
-        a = _stored_lines(commit, TAG_A, updated_b.selectExpr("i AS j"))
-        b = _stored_lines(commit, TAG_B, updated_a.selectExpr("j AS i"))
-        terms = join_inner_index(updated_a, b).union(join_inner_index(a, updated_b))
-        affected = materialize(terms.select("i", "j").distinct())
-        a = _stored_lines(commit, TAG_A, affected.select("i")).dropna(subset="v")
-        b = _stored_lines(commit, TAG_B, affected.select("j")).dropna(subset="v")
+        a, b = _stored_lines(commit, updated_b.selectExpr("i AS j"), updated_a.selectExpr("j AS i"))
+        joins = partial(join_inner_index, updated_a, b), partial(join_inner_index, a, updated_b)
+        from_a, from_b = concurrently(store.spark, *joins)
+        affected = materialize(from_a.union(from_b).select("i", "j").distinct())
+        lines = _stored_lines(commit, affected.select("i"), affected.select("j"))
+        a, b = (cells.dropna(subset="v") for cells in lines)
         _write_product(commit, masked_product(affected, a, b))
 
 
@@ -139,10 +140,14 @@ def _keep_by_column(commit: Commit) -> None:
         commit.write(CELLS_BY_COLUMN, commit.read(CELLS), merged=True)
 
 
-def _stored_lines(commit: Commit, tag: int, wanted: DataFrame) -> DataFrame:
-    """An operand's cells, removed ones included, in the ``wanted`` rows ``i`` or columns ``j``."""
-    table = CELLS if wanted.columns == ["i"] else CELLS_BY_COLUMN
-    return materialize(commit.read_keys(table, wanted, f"tag = {tag}").select("i", "j", "v"))
+def _stored_lines(commit: Commit, of_a: DataFrame, of_b: DataFrame) -> list[DataFrame]:
+    """Each operand's cells, removed ones included, in its wanted rows ``i`` or columns ``j``."""
+
+    def read(tag: int, wanted: DataFrame) -> DataFrame:
+        table = CELLS if wanted.columns == ["i"] else CELLS_BY_COLUMN
+        return materialize(commit.read_keys(table, wanted, f"tag = {tag}").select("i", "j", "v"))
+
+    return concurrently(of_a.sparkSession, partial(read, TAG_A, of_a), partial(read, TAG_B, of_b))
 
 
 def _write_product(commit: Commit, cells: DataFrame) -> None:
