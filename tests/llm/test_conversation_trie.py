@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import in_order, prose, table, tuples
 from textmatrix.llm import queries
+from textmatrix.llm.conversation_legs import LEG_TURNS, cut_into_legs
 from textmatrix.llm.conversation_trie import prefix_trie, with_ending_digests
 from textmatrix.llm.turn_matrix import shard_nodes
 
@@ -63,6 +64,30 @@ def test_nodes_do_not_depend_on_the_shards(spark, shard_turns):
     assert trie.endings.selectExpr("max(size(ending))").first()[0] <= shard_turns
 
 
+@pytest.mark.parametrize("leg_turns, shard_turns", [(1, 10**6), (5, 40)])
+def test_nodes_do_not_depend_on_the_legs(spark, leg_turns, shard_turns):
+    conversations = branching(150, leg_turns)
+    # These have equal legs after different openings, and end on every side of a cut.
+    conversations |= {-100 + n: [SAYINGS[n % 2], *[SAYINGS[2]] * (n // 2)] for n in range(26)}
+    ids = table(spark, [(k,) for k in conversations], "conv_id long")
+    trie = prefix_trie(turn_table(spark, conversations), ids, None, shard_turns, leg_turns)
+    assert tuples(with_ending_digests(trie)) == in_order(by_dictionary(conversations))
+
+
+def test_a_conversation_with_most_of_the_turns_is_never_one_row(spark):
+    n, shared = 120_000, 5000
+    ids = spark.range(n).selectExpr("2L AS conv_id", "id AS turn")
+    ids = ids.union(spark.range(shared).selectExpr("1L", "id"))
+    steps = ids.selectExpr("conv_id", "struct(turn, md5('a') AS digest, 1L AS size) AS step")
+    assert cut_into_legs(steps, LEG_TURNS).agg(F.max(F.size("sizes"))).first()[0] == LEG_TURNS + 2
+
+    nodes = prefix_trie(ids.selectExpr("*", "'user' AS role", "string(turn % 7) AS text")).nodes
+    found = [tuple(row.values()) for row in nodes.toArrow().sort_by("depth").to_pylist()]
+    both = [(1, d, 1, 2, 1, 1, shared - d + 1, 1) for d in range(1, shared + 1)]
+    alone = [(2, d, 1 + (d > shared + 1), 1, int(d < n), 1, 0, 1) for d in range(shared + 1, n + 1)]
+    assert found == [(1, 0, None, 2, 1, 1, shared, 0), *both, *alone]
+
+
 def test_odd_rows_without_broadcasts(spark, as_if_large):
     long_text, many = prose(40_000, 1), [("user", str(k)) for k in range(1500)]
     rows = [(1, 5, "user", long_text), (1, None, None, "a"), (None, 0, "user", "lost")]
@@ -102,6 +127,7 @@ def test_one_shard_equals_a_dictionary_of_prefixes(letters):
         "path": [b"".join(c.encode().ljust(16, b"\0") for c in text) for text in letters],
         "sizes": pa.array([[1] * len(text) for text in letters], pa.list_(pa.int64())),
     }
-    found = shard_nodes(pa.table(shard)).drop_columns(["shard", "node", "parent", "ending"])
+    shard |= dict.fromkeys(["leg", "leaves_below", "saved_below"], [0] * len(letters))
+    found = shard_nodes(pa.table(shard)).drop_columns(["shard", "node", "parent", "ending", "leg"])
     expected = [node[:-1] for node in by_dictionary(conversations)]
     assert in_order(tuple(row.values()) for row in found.to_pylist()) == in_order(expected)

@@ -3,7 +3,7 @@
 Texts are reduced to digests where they are read. The conversations are then cut into ranges of
 their sorted order, and each range finds its own nodes with ``turn_matrix``. A common opening, or a
 conversation with very many copies, simply spans many ranges; only the few nodes on their boundaries
-have to be put together again.
+have to be put together again. A very long conversation is first cut by ``conversation_legs``.
 """
 
 import hashlib
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from textmatrix.cluster.partitioning import shuffle_width
 from textmatrix.cluster.scratch import materialize, releasing_shuffles
 from textmatrix.functions.arrow import iter_rows, to_batches
+from textmatrix.llm.conversation_legs import LEG_TURNS, cut_into_legs, end_to_end, with_totals_below
 from textmatrix.llm.corpus import whole_text
 from textmatrix.llm.turn_matrix import DIGEST_BYTES, PIECES, shard_nodes
 from textmatrix.operators.joins import attach
@@ -26,6 +27,7 @@ from textmatrix.operators.ordering import number_rows
 
 SHARD_TURNS = 500_000
 NODE = ["conv_id", "depth"]
+_LEAST = [*NODE, "leg", "parent", "parent_conv_id", "n_tokens"]
 _TOTALS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 _DIGEST_BATCH_BYTES = 1 << 18
 
@@ -50,35 +52,29 @@ def prefix_trie(
     conv_ids: DataFrame | None = None,
     n_tokens: Column | None = None,
     shard_turns: int = SHARD_TURNS,
+    leg_turns: int = LEG_TURNS,
 ) -> Trie:
     """The ``Trie`` of the conversations in ``(conv_id, turn, role, text)``.
 
     ``conv_ids`` may name further conversations without turns, which end at the root. ``n_tokens``
     measures a turn by its role and text; the default counts the text's code points. Turns are equal
-    if 128 bits of the SHA-256 of both are. A task holds ``shard_turns`` turns and one conversation
-    at most, without their texts, so those may have any length.
+    if 128 bits of the SHA-256 of both are. A task holds about ``shard_turns`` plus ``leg_turns``
+    turns at most, without their texts, so both texts and conversations may have any length.
 
     A null role or text is empty, and a null ``turn`` comes first. Rows with the same ``turn`` all
     stay, repeated ones too, in the order of their digests. Rows without a ``conv_id`` belong to no
     conversation. Without any conversation there are no nodes, not even the root.
     """
-    if shard_turns < 1:
-        raise ValueError(f"shard_turns must be positive, not {shard_turns}")
+    if min(shard_turns, leg_turns) < 1:
+        raise ValueError("shard_turns and leg_turns must be positive")
     with releasing_shuffles(turns.sparkSession):
-        shards = _range_shards(materialize(_paths(turns, conv_ids, n_tokens)), shard_turns)
-        pieces = materialize(shards.groupBy("shard").applyInArrow(shard_nodes, PIECES))
-        boundary = materialize(_recombine(pieces.where("node IS NOT NULL")))
-
-    def named(rows: DataFrame, name: str, conv_id: str) -> DataFrame:
-        """The rows, with ``conv_id`` corrected wherever ``name`` is that of a boundary node."""
-        smallest = boundary.select("node", "conv_id").toDF(name, conv_id)
-        corrected = attach(rows.where(F.isnotnull(name)).drop(conv_id), smallest, [name])
-        return rows.where(F.isnull(name)).unionByName(corrected)
-
-    nodes = pieces.where("node IS NULL").select(boundary.columns).union(boundary)
-    nodes = named(nodes, "parent", "parent_conv_id")
-    endings = named(pieces.where("size(ending) > 0")[["node", *NODE, "ending"]], "node", "conv_id")
-    return Trie(nodes.select(*NODE, "parent_conv_id", *_TOTALS, "n_tokens"), endings.drop("node"))
+        legs = materialize(cut_into_legs(_steps(turns, conv_ids, n_tokens), leg_turns))
+        if legs.where("leg > 0").isEmpty():
+            return Trie(*(rows.drop("leg") for rows in _trie_of_legs(legs, shard_turns)))
+        later = _trie_of_legs(legs.where("leg > 0"), shard_turns)
+        legs = materialize(with_totals_below(legs, later.nodes))
+        tries = [_trie_of_legs(legs.where(part), shard_turns) for part in ("leg = 0", "leg > 0")]
+    return Trie(*(end_to_end(*rows, leg_turns) for rows in zip(*tries)))
 
 
 def with_ending_digests(trie: Trie) -> DataFrame:
@@ -99,8 +95,8 @@ def with_ending_digests(trie: Trie) -> DataFrame:
     return joined.fillna({"ends_sha256": hashlib.sha256().hexdigest()})
 
 
-def _paths(turns: DataFrame, conv_ids: DataFrame | None, n_tokens: Column | None) -> DataFrame:
-    """``(conv_id, path, sizes, cells)``: each conversation's turn digests and sizes in order."""
+def _steps(turns: DataFrame, conv_ids: DataFrame | None, n_tokens: Column | None) -> DataFrame:
+    """``(conv_id, step)``: each turn with its digest and size in place of its role and text."""
     conv_id, role, text = F.col("conv_id").cast("long"), whole_text("role"), whole_text("text")
     digest = F.sha2(F.concat_ws(":", F.length(role), role, text), 256).substr(1, 2 * DIGEST_BYTES)
     size = F.coalesce(F.length(text) if n_tokens is None else n_tokens, F.lit(0)).cast("long")
@@ -108,16 +104,27 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None, n_tokens: Column | None
     steps = turns.select(conv_id, step.alias("step"))
     if conv_ids is not None:
         steps = steps.unionByName(conv_ids.select(conv_id), allowMissingColumns=True)
-    return (
-        steps.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-        .selectExpr(
-            "conv_id",
-            "unhex(array_join(steps.digest, '')) AS path",
-            "steps.size AS sizes",
-            "size(steps) + 1 AS cells",
-        )
+    return steps.where("conv_id IS NOT NULL")
+
+
+def _trie_of_legs(legs: DataFrame, shard_turns: int) -> Trie:
+    """The ``Trie`` that some legs would have as conversations, with the ``leg`` of each node."""
+    shards = _range_shards(legs, shard_turns)
+    pieces = materialize(shards.groupBy("shard").applyInArrow(shard_nodes, PIECES))
+    boundary = materialize(_recombine(pieces.where("node IS NOT NULL")))
+
+    def named(rows: DataFrame, name: str, conv_id: str) -> DataFrame:
+        """The rows, with ``conv_id`` corrected wherever ``name`` is that of a boundary node."""
+        smallest = boundary.select("node", "conv_id").toDF(name, conv_id)
+        corrected = attach(rows.where(F.isnotnull(name)).drop(conv_id), smallest, [name])
+        return rows.where(F.isnull(name)).unionByName(corrected)
+
+    nodes = pieces.where("node IS NULL").select(boundary.columns).union(boundary)
+    nodes = named(nodes, "parent", "parent_conv_id")
+    endings = pieces.where("size(ending) > 0").select("node", *NODE, "ending", "leg")
+    return Trie(
+        nodes.select(*NODE, "parent_conv_id", *_TOTALS, "n_tokens", "leg"),
+        named(endings, "node", "conv_id").drop("node"),
     )
 
 
@@ -127,7 +134,7 @@ def _range_shards(paths: DataFrame, shard_turns: int) -> DataFrame:
     cells = min(shard_turns, math.ceil(n_cells / width))
     return (
         number_rows(paths, ["path", "conv_id"], running="cells")
-        .selectExpr(f"(running_cells - 1) div {cells} AS shard", "conv_id", "path", "sizes")
+        .selectExpr(f"(running_cells - 1) div {cells} AS shard", *paths.drop("cells").columns)
         .repartition(width, "shard")
     )
 
@@ -158,7 +165,7 @@ def _recombine(pieces: DataFrame) -> DataFrame:
         pieces.unionByName(corrections, allowMissingColumns=True)
         .groupBy("node")
         .agg(
-            *(F.min(name).alias(name) for name in (*NODE, "parent", "parent_conv_id", "n_tokens")),
+            *(F.min(name).alias(name) for name in _LEAST),
             *(F.sum(name).alias(name) for name in _TOTALS),
         )
     )

@@ -24,7 +24,7 @@ _PADDING = 0
 PIECES = (
     "shard long, node string, parent string, conv_id long, depth long, parent_conv_id long, "
     "n_convs long, n_children long, n_leaves long, saved_tokens long, n_tokens long, "
-    "ending array<long>"
+    "ending array<long>, leg long"
 )
 
 
@@ -46,7 +46,7 @@ class _Rows(NamedTuple):
 
 
 def shard_nodes(shard: pa.Table) -> pa.Table:
-    """``PIECES``: every node of some ``(shard, conv_id, path, sizes)``, as if those were all.
+    """``PIECES``: every node of a ``shard`` of the legs of conversations, as if those were all.
 
     Only a node that holds the first or the last row can go on in another shard. It is named in
     ``node`` by a hash of its turns, and its children have that name as their ``parent``.
@@ -90,10 +90,11 @@ def shard_nodes(shard: pa.Table) -> pa.Table:
             "parent_conv_id": smallest.take(parent),
             "n_convs": np.diff(starts, append=len(row)),
             "n_children": total(~ends & (depth + 1 >= n_shared[row])),
-            "n_leaves": total(is_leaf[row]),
-            "saved_tokens": total(saved.clip(0)),
+            "n_leaves": total((is_leaf + shard["leaves_below"].to_numpy())[row]),
+            "saved_tokens": total(saved.clip(0) + shard["saved_below"].to_numpy()[row]),
             "n_tokens": sizes[place[starts]],
             "ending": list_array(total(ends), ids[row[ends]]),
+            "leg": shard["leg"].take(row[starts]),
         }
     )
 
