@@ -1,12 +1,14 @@
 """Truncated singular value decomposition of a sparse matrix that is large both ways."""
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from textmatrix.cluster.concurrency import concurrently
 from textmatrix.cluster.scratch import Passes, materialize, stored
-from textmatrix.operators.joins import attach
+from textmatrix.operators.joins import repeated_attach
 from textmatrix.operators.matrix.krylov import NotConverged
 from textmatrix.operators.matrix.vectors import gram_of_rows, map_vectors, weighted_sums
 
@@ -30,23 +32,27 @@ def truncated_svd(cells: DataFrame, rank: int, min_gain: float = 0.02, seed: int
 
     This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It stops once a pass
     adds less than ``min_gain`` to the captured sum of squares. Both factors stay distributed; only
-    their small Gram matrices are collected.
+    their small Gram matrices are collected. The cells are partitioned once by row and once by
+    column, so a pass moves only vectors.
     """
     cells, width = stored(cells), rank + EXTRA_DIRECTIONS
     basis, captured = weighted_sums(_with_random_vectors(cells, width, seed), "i", width), 0.0
-    passes = Passes(cells.sparkSession)
-    for _ in range(MAX_PASSES):
-        with passes.next():
-            basis = materialize(basis)
-            image = materialize(weighted_sums(attach(cells, basis, ["i"]), "j", width))
-        whitening = _whitening(gram_of_rows(basis, width))
-        squares, axes = np.linalg.eigh(whitening.T @ gram_of_rows(image, width) @ whitening)
-        squares, axes = squares[::-1][:rank].clip(0), axes[:, ::-1][:, :rank]
-        if squares.sum() - captured <= min_gain * squares.sum():
-            rotation = whitening @ axes
-            return Factors(_times(basis, rotation), _times(image, rotation), np.sqrt(squares))
-        captured = squares.sum()
-        basis = _times(weighted_sums(attach(cells, image, ["j"]), "i", width), whitening)
+    spark, passes = cells.sparkSession, Passes(cells.sparkSession)
+    with repeated_attach(cells, ["i"]) as by_row, repeated_attach(cells, ["j"]) as by_column:
+        for _ in range(MAX_PASSES):
+            with passes.next():
+                basis = materialize(basis)
+                image = materialize(weighted_sums(by_row(basis), "j", width))
+            grams = (partial(gram_of_rows, rows, width) for rows in (basis, image))
+            basis_gram, image_gram = concurrently(spark, *grams)
+            whitening = _whitening(basis_gram)
+            squares, axes = np.linalg.eigh(whitening.T @ image_gram @ whitening)
+            squares, axes = squares[::-1][:rank].clip(0), axes[:, ::-1][:, :rank]
+            if squares.sum() - captured <= min_gain * squares.sum():
+                rotation = whitening @ axes
+                return Factors(_times(basis, rotation), _times(image, rotation), np.sqrt(squares))
+            captured = squares.sum()
+            basis = _times(weighted_sums(by_column(image), "i", width), whitening)
     raise NotConverged(f"the singular values still move after {MAX_PASSES} passes")
 
 
