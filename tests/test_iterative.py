@@ -6,6 +6,7 @@ import pytest
 from tests import brute_force
 from tests.brute_force import ends, square, to_cells
 from tests.comparison import rows
+from textmatrix.cluster.session import configured
 from textmatrix.operators.matrix import graph, krylov
 from textmatrix.plans import matrices
 
@@ -44,6 +45,16 @@ def check_singular_vectors(result, matrix):
     assert w.sum() >= 0
 
 
+def test_the_factors_of_many_tasks_are_merged_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr(krylov, "MAX_COLLECTED_FACTORS", 2)
+    start = spark.range(500).selectExpr("id AS i", "sin(id) AS v")
+    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        basis, r = krylov._krylov_basis(lambda x: x.selectExpr("i", "v * cos(i) AS v"), start, 2)
+    vectors = np.array(basis.toArrow()["vector"].to_pylist())
+    assert basis.rdd.getNumPartitions() > 2
+    np.testing.assert_allclose(r.T @ r, vectors.T @ vectors, atol=1e-9)
+
+
 def test_stationary_rank(spark, data_dir, a):
     nodes = ends(a[a > 0])
     links = square(a[a > 0], nodes)

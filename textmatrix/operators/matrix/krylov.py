@@ -24,6 +24,8 @@ from textmatrix.operators.joins import attach, repeated_attach
 from textmatrix.operators.matrix.cells import indices, transpose
 
 MAX_CYCLES = 200
+# The triangular factors of more tasks than this are merged on the executors first.
+MAX_COLLECTED_FACTORS = 64
 
 Operator = Callable[[DataFrame], DataFrame]
 
@@ -195,8 +197,11 @@ def _krylov_basis(operator: Operator, start: DataFrame, depth: int) -> tuple[Dat
             r = np.linalg.qr(np.vstack([r, to_matrix(batch["vector"])]), mode="r")
         yield pa.record_batch({"vector": from_matrix(r)})
 
-    factors = basis.select("vector").mapInArrow(factor_of_task, "vector array<double>").toArrow()
-    return basis, np.linalg.qr(to_matrix(factors["vector"]), mode="r")
+    factors = basis.select("vector").mapInArrow(factor_of_task, "vector array<double>")
+    if basis.rdd.getNumPartitions() > MAX_COLLECTED_FACTORS:
+        dealt = factors.repartition(MAX_COLLECTED_FACTORS, "vector")
+        factors = dealt.mapInArrow(factor_of_task, factors.schema)
+    return basis, np.linalg.qr(to_matrix(factors.toArrow()["vector"]), mode="r")
 
 
 def _orthonormal_part(columns: np.ndarray, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
