@@ -1,6 +1,7 @@
 import hashlib
 import re
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from hypothesis import given
@@ -8,7 +9,8 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import ODD_DOCUMENTS, in_order, prose, table, tuples
-from textmatrix.llm import queries
+from textmatrix.cluster.partitioning import shuffle_width
+from textmatrix.llm import exact_dedup, queries
 from textmatrix.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from textmatrix.llm.patricia import PatriciaTrie
 
@@ -44,6 +46,27 @@ def test_spilling_and_salting_change_nothing(spark, as_if_large):
     assert tuples(found) == in_order(by_grouping(ROWS))
 
 
+def test_more_text_than_the_usual_tasks_hold_is_dealt_out_only_once(spark):
+    rows = [(k, f"{k} " + "x" * 2000) for k in range(100 * shuffle_width(spark))]
+    with mock.patch.object(exact_dedup, "_ask_owners", wraps=exact_dedup._ask_owners) as passes:
+        found = exact_duplicates(table(spark, rows), max_trie_bytes=250_000)
+    assert passes.call_count == 1
+    assert tuples(found) == in_order(by_grouping(rows))
+
+
+def test_texts_that_overfill_their_owners_are_answered_in_further_passes(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_owners_needed", lambda rows, max_trie_bytes: 2)
+    with mock.patch.object(exact_dedup, "_ask_owners", wraps=exact_dedup._ask_owners) as passes:
+        found = exact_duplicates(table(spark, ROWS), max_trie_bytes=10_000)
+    assert passes.call_count > 1
+    assert tuples(found) == in_order(by_grouping(ROWS))
+
+
+@given(st.text("a \t\n\v\f\r\x1c\x85\xa0"))
+def test_each_run_of_ascii_white_space_becomes_one_space(text):
+    assert exact_dedup._single_spaced(text.encode()).decode() == re.sub(r"[ \t-\r]+", " ", text)
+
+
 def test_dropping_keeps_all_columns_and_one_of_a_repeated_row(spark):
     docs = table(spark, [(3, "a b"), (2, "a  b"), (5, "c"), (5, "c"), (6, None), (7, "")])
     kept = drop_exact_duplicates(docs)
