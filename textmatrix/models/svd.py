@@ -6,11 +6,10 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from textmatrix.cluster.concurrency import concurrently
-from textmatrix.cluster.scratch import Passes, materialize, stored
-from textmatrix.operators.joins import repeated_attach
+from textmatrix.cluster.scratch import stored
+from textmatrix.operators.matrix.cells import indices
 from textmatrix.operators.matrix.krylov import NotConverged
-from textmatrix.operators.matrix.vectors import gram_of_rows, map_vectors, weighted_sums
+from textmatrix.operators.matrix.resident import COLUMNS, resident_matrix
 
 # Directions tracked beyond the wanted rank, which speeds up convergence.
 EXTRA_DIRECTIONS = 16
@@ -27,40 +26,43 @@ class Factors(NamedTuple):
     singular_values: np.ndarray
 
 
-def truncated_svd(cells: DataFrame, rank: int, min_gain: float = 0.02, seed: int = 0) -> Factors:
+def truncated_svd(
+    cells: DataFrame, rank: int, min_gain: float = 0.02, seed: int = 0, symmetric: bool = False
+) -> Factors:
     """The ``rank`` strongest directions of cells ``(i, j, v)``, whose indices may be of any type.
 
     This is randomized subspace iteration (Halko, Martinsson and Tropp, 2011). It stops once a pass
     adds less than ``min_gain`` to the captured sum of squares. Both factors stay distributed; only
-    their small Gram matrices are collected. The cells are partitioned once by row and once by
-    column, so a pass moves only vectors.
+    their small Gram matrices are collected. The cells are partitioned once, and a pass moves only
+    the vectors that another partition needs. A ``symmetric`` matrix is given by one triangle.
     """
     cells, width = stored(cells), rank + EXTRA_DIRECTIONS
-    basis, captured = weighted_sums(_with_random_vectors(cells, width, seed), "i", width), 0.0
-    spark, passes = cells.sparkSession, Passes(cells.sparkSession)
-    with repeated_attach(cells, ["i"]) as by_row, repeated_attach(cells, ["j"]) as by_column:
+    columns = indices(cells).toDF("j") if symmetric else cells.select("j").distinct()
+    with resident_matrix(cells, symmetric) as matrix:
+        image = matrix.load(COLUMNS, _with_random_vectors(columns, width, seed))
+        whitening, captured = None, 0.0
         for _ in range(MAX_PASSES):
-            with passes.next():
-                basis = materialize(basis)
-                image = materialize(weighted_sums(by_row(basis), "j", width))
-            grams = (partial(gram_of_rows, rows, width) for rows in (basis, image))
-            basis_gram, image_gram = concurrently(spark, *grams)
+            basis = matrix.times(image, whitening)
+            image = matrix.times(basis)
+            basis_gram, image_gram = (
+                side.total(lambda x: x.T @ x, np.zeros((width, width))) for side in (basis, image)
+            )
             whitening = _whitening(basis_gram)
             squares, axes = np.linalg.eigh(whitening.T @ image_gram @ whitening)
             squares, axes = squares[::-1][:rank].clip(0), axes[:, ::-1][:, :rank]
             if squares.sum() - captured <= min_gain * squares.sum():
-                rotation = whitening @ axes
-                return Factors(_times(basis, rotation), _times(image, rotation), np.sqrt(squares))
+                rotate = partial(_times, matrix=whitening @ axes)
+                left, right = (matrix.table(side, rotate) for side in (basis, image))
+                return Factors(left, right, np.sqrt(squares))
             captured = squares.sum()
-            basis = _times(weighted_sums(by_column(image), "i", width), whitening)
     raise NotConverged(f"the singular values still move after {MAX_PASSES} passes")
 
 
-def _with_random_vectors(cells: DataFrame, width: int, seed: int) -> DataFrame:
-    """Give each column a vector derived from its hash, so the random matrix is never stored."""
+def _with_random_vectors(columns: DataFrame, width: int, seed: int) -> DataFrame:
+    """Give each column a vector derived from its hash, which no partitioning changes."""
     entries = ", ".join(f"xxhash64(column_hash, {k}) / 9e18" for k in range(width))
-    hashed = cells.selectExpr("i", "v", f"xxhash64({seed}, j) AS column_hash")
-    return hashed.selectExpr("i", "v", f"array({entries}) AS vector")
+    hashed = columns.selectExpr("j", f"xxhash64({seed}, j) AS column_hash")
+    return hashed.selectExpr("j", f"array({entries}) AS vector")
 
 
 def _whitening(gram: np.ndarray) -> np.ndarray:
@@ -69,5 +71,5 @@ def _whitening(gram: np.ndarray) -> np.ndarray:
     return axes / np.sqrt(np.where(squares > NOISE * squares[-1], squares, np.inf))
 
 
-def _times(rows: DataFrame, matrix: np.ndarray) -> DataFrame:
-    return map_vectors(rows, lambda x: x @ matrix)
+def _times(x: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return x @ matrix

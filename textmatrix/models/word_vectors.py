@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 
 from textmatrix.cluster.scratch import materialize
 from textmatrix.models.svd import truncated_svd
-from textmatrix.operators.matrix.cells import transpose
 from textmatrix.operators.matrix.nearest import nearest_vectors
 from textmatrix.operators.matrix.vectors import map_vectors, unit_length
 from textmatrix.operators.text.counts import word_counts
@@ -27,8 +26,7 @@ def fit_word_vectors(files: DataFrame, size: int = 16, reach: int = 3, seed: int
         "word_a AS i", "word_b AS j", f"ln(lift / {2 * reach}) AS v"
     )
     upper = materialize(attraction.where("v > 0"))
-    symmetric = upper.union(transpose(upper).where("i != j"))
-    left, _, strengths = truncated_svd(symmetric, size, seed=seed)
+    left, _, strengths = truncated_svd(upper, size, seed=seed, symmetric=True)
     fitted = map_vectors(left, lambda u: unit_length(u * np.sqrt(strengths)).round(DECIMALS))
     return (
         word_counts(files)
