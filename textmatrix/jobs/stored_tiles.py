@@ -11,7 +11,7 @@ from textmatrix.functions.arrow import iter_rows
 from textmatrix.functions.matrix_text import TAG_A
 from textmatrix.functions.numeric import ceil_div
 from textmatrix.operators.matrix import products, tiles
-from textmatrix.operators.matrix.kernels import SLAB, TILE
+from textmatrix.operators.matrix.kernels import PART_CELLS, TILE
 from textmatrix.operators.matrix.tiles import TILE_KEY
 from textmatrix.sources.store import Store, Table
 
@@ -53,7 +53,7 @@ def compute_missing_tiles(
         commits = min(n_missing, 1 + int(work / cores / MULTIPLICATIONS_PER_CORE_AND_COMMIT))
     blocks = tiles.pack_bands(_cut_bands(bands), _cut_geometry(shapes))
     if commits > 1:
-        blocks = materialize(tiles.gather_blocks(blocks), row_values=products.MAX_TILE_SIDE * SLAB)
+        blocks = materialize(tiles.gather_blocks(blocks), row_values=PART_CELLS)
     for portion in range(commits):
         parts = _cut_tiles(missing.where(F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion))
         paired = tiles.pair_bands(blocks)

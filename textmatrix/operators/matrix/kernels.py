@@ -2,7 +2,7 @@
 
 Spark routes, shuffles and sorts; each step here streams through its sorted rows and holds one
 output tile and two operand blocks at a time, however long the inner dimension is. Between the
-steps, arrays travel as raw bytes.
+steps, arrays travel as raw bytes, in parts of bounded size.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,13 +13,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.functions.arrow import as_bytes, in_chunks, iter_rows, to_batches
+from textmatrix.functions.arrow import as_bytes, cut_arrays, in_chunks, iter_rows, to_batches
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
 SLAB = 256
 NO_SLAB = -1
 PACK_ROWS = 200_000
+# Spark hands a task 10,000 rows at once, so it is the cells in a row that bound the task's memory.
+PART_CELLS = 256
 # A pair, its shape, and the height and width of its tiles.
 GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
 TILE = [*GEOMETRY, "tile_row", "tile_col"]
@@ -44,7 +46,7 @@ STANDARD = Arithmetic()
 
 
 def pack_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
-    """Gather a task's cells into one row of ``places`` and ``values`` per block, repeats merged."""
+    """Gather a task's cells into rows of ``places`` and ``values`` by block, repeats merged."""
     merge = "product" if arithmetic.missing_as_one else "sum"
     for cells in in_chunks(batches, PACK_ROWS):
         merged = cells.group_by([*BLOCK, "place"], use_threads=False).aggregate([("v", merge)])
@@ -52,35 +54,40 @@ def pack_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordB
         packed = merged.group_by(BLOCK, use_threads=False).aggregate(lists)
         for batch in packed.to_batches():
             *key, places, values = batch.columns
-            columns = [*key, as_bytes(places), as_bytes(values)]
+            (rows, places), (_, values) = (cut_arrays(x, PART_CELLS) for x in (places, values))
+            columns = [*(column.take(rows) for column in key), as_bytes(places), as_bytes(values)]
             yield pa.record_batch(columns, names=[*BLOCK, "places", "values"])
 
 
 def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
-    """One row from each run of rows that hold parts of the same block."""
+    """As few parts as hold the cells of each run of rows with parts of the same block."""
 
-    def merged(block: dict, parts: Iterable[dict]) -> dict:
+    def merged(block: dict, parts: Iterable[dict]) -> Iterator[dict]:
         size = max(block["h"], block["w"]) * min(SLAB, block["n"])
         values, present = _scatter(parts, {block["tag"]: size}, arithmetic)[block["tag"]]
         places = np.flatnonzero(present).astype(np.int32)
-        content = {"places": places.tobytes(), "values": values[places].tobytes()}
-        return {**block, "tag": np.int32(block["tag"]), **content}
+        for start in range(0, len(places), PART_CELLS):
+            part = places[start : start + PART_CELLS]
+            content = {"places": part.tobytes(), "values": values[part].tobytes()}
+            yield {**block, "tag": np.int32(block["tag"]), **content}
 
     names = [*GEOMETRY, *BLOCK[1:]]
     runs = groupby(iter_rows(batches), itemgetter(*names))
-    return to_batches(merged(dict(zip(names, key)), parts) for key, parts in runs)
+    return to_batches(row for key, parts in runs for row in merged(dict(zip(names, key)), parts))
 
 
 def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
-    """One partial tile per tile and lane, from blocks sorted by tile, lane and slab."""
+    """The parts of one partial tile per tile and lane, from blocks sorted by those and by slab."""
+
+    def parts(tile: dict, blocks: Iterable[dict]) -> Iterator[dict]:
+        return _partial_tile(tile, blocks, arithmetic, PART_CELLS)
+
     lanes = groupby(iter_rows(batches), itemgetter(*TILE, "lane"))
-    return to_batches(
-        _partial_tile(dict(zip(TILE, key)), blocks, arithmetic) for key, blocks in lanes
-    )
+    return to_batches(row for key, blocks in lanes for row in parts(dict(zip(TILE, key)), blocks))
 
 
 def add_partial_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
-    """One finished tile from each run of partial tiles."""
+    """One finished tile from each run of parts of partial tiles."""
     tiles = groupby(iter_rows(batches), itemgetter(*TILE))
     return to_batches(
         _finished_tile(dict(zip(TILE, key)), partials, arithmetic) for key, partials in tiles
@@ -92,7 +99,8 @@ def multiply_blocks_to_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterat
 
     def finished(tile: dict, rows: Iterable[dict]) -> dict:
         blocks = (row for row in rows if row["slab"] != NO_SLAB)
-        return _finished_tile(tile, [_partial_tile(tile, blocks, arithmetic)], arithmetic)
+        whole = _partial_tile(tile, blocks, arithmetic, tile["h"] * tile["w"])
+        return _finished_tile(tile, whole, arithmetic)
 
     tiles = groupby(iter_rows(batches), itemgetter(*TILE))
     return to_batches(finished(dict(zip(TILE, key)), rows) for key, rows in tiles)
@@ -122,8 +130,13 @@ def _blank_tile(tile: dict, arithmetic: Arithmetic) -> tuple[np.ndarray, np.ndar
     return np.zeros((height, width), dtype), np.zeros((height, width), bool)
 
 
-def _partial_tile(tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic) -> dict:
-    """The sums over some slabs, the cells that those reach and the inner indices they cover."""
+def _partial_tile(
+    tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic, part_cells: int
+) -> Iterator[dict]:
+    """The sums over some slabs and the cells that those reach, in parts that begin at ``start``.
+
+    The first part also counts the inner indices that the slabs have ``covered``.
+    """
     sums, reached = _blank_tile(tile, arithmetic)
     covered = 0
     for slab, parts in groupby(blocks, itemgetter("slab")):
@@ -134,7 +147,10 @@ def _partial_tile(tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic) ->
         with np.errstate(over="ignore", invalid="ignore"):
             _add_slab(sums, reached, depth, parts, arithmetic)
         covered += depth
-    return {**tile, "covered": covered, "sums": sums.tobytes(), "reached": reached.tobytes()}
+    for start in range(0, sums.size, part_cells):
+        part = slice(start, start + part_cells)
+        content = {"sums": sums.ravel()[part].tobytes(), "reached": reached.ravel()[part].tobytes()}
+        yield {**tile, "covered": 0 if start else covered, "start": start, **content}
 
 
 def _scatter(
@@ -188,9 +204,10 @@ def _finished_tile(tile: dict, partials: Iterable[dict], arithmetic: Arithmetic)
     sums, reached = _blank_tile(tile, arithmetic)
     covered = 0
     for partial in partials:
-        if partial["covered"]:
-            sums += np.frombuffer(partial["sums"], sums.dtype).reshape(sums.shape)
-            reached |= np.frombuffer(partial["reached"], bool).reshape(sums.shape)
+        if partial["sums"] is not None:
+            part = slice(partial["start"], partial["start"] + len(partial["reached"]))
+            sums.ravel()[part] += np.frombuffer(partial["sums"], sums.dtype)
+            reached.ravel()[part] |= np.frombuffer(partial["reached"], bool)
             covered += partial["covered"]
     if arithmetic.missing_as_one:
         _add_ones(sums, tile["n"] - covered)

@@ -68,7 +68,7 @@ def merged_bands(bands: DataFrame) -> DataFrame:
 def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
     """Pack the banded cells of the pairs in ``shapes`` into blocks, without shuffling them.
 
-    Each task packs the cells that it has, so a block may come in several parts.
+    Each task packs its own cells into rows of bounded size, so a block may come in many parts.
     """
     depth = f"least({SLAB}, n - t + t % {SLAB})"
     cells = bands.selectExpr(
@@ -89,7 +89,7 @@ def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STA
 
 
 def gather_blocks(blocks: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
-    """Merge the parts of each block, which is worth a shuffle before making many copies."""
+    """Merge the small parts of each block, which is worth a shuffle before making many copies."""
     return (
         blocks.repartition(*BLOCK)
         .sortWithinPartitions(*BLOCK)
@@ -185,13 +185,15 @@ def _multiply_in_one_lane(
 def _multiply_in_lanes(
     blocks: DataFrame, arithmetic: Arithmetic, wanted: DataFrame | None
 ) -> DataFrame:
-    in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {MAX_LANES}"))
+    # Every lane gives a partial tile, so a tile gets no more lanes than there are tasks.
+    n_lanes = min(MAX_LANES, shuffle_width(blocks.sparkSession))
+    in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {n_lanes}"))
     partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
         _task(kernels.multiply_blocks, arithmetic),
-        f"{_longs(TILE)}, covered long, sums binary, reached binary",
+        f"{_longs(TILE)}, covered long, start long, sums binary, reached binary",
     )
     if wanted is not None:
-        partials = partials.union(wanted.selectExpr(*TILE, "0L", "NULL", "NULL"))
+        partials = partials.union(wanted.selectExpr(*TILE, "0L", "0L", "NULL", "NULL"))
     task = _task(kernels.add_partial_tiles, arithmetic)
     return _deal_out(partials).mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
 
