@@ -5,21 +5,18 @@ dozens of passes and often merges two themes, so it starts instead from clusters
 singular vectors. Both factors are tables, and every word takes part.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from textmatrix.cluster.scratch import Passes, local_table, materialize
-from textmatrix.functions.arrow import from_matrix, to_matrix
+from textmatrix.cluster.scratch import local_table
 from textmatrix.models.clustering import cluster_centres, memberships
 from textmatrix.models.svd import truncated_svd
-from textmatrix.operators.grouping import grand_total
-from textmatrix.operators.joins import attach
 from textmatrix.operators.matrix.krylov import NotConverged
-from textmatrix.operators.matrix.vectors import map_vectors, weighted_sums
+from textmatrix.operators.matrix.resident import COLUMNS, ROWS, Part, resident_matrix
+from textmatrix.operators.matrix.vectors import map_vectors
 from textmatrix.operators.text.weights import unit_rows
 
 # Added to every word's count in every theme, so that no theme rules a word out.
@@ -27,6 +24,8 @@ SMOOTHING = 0.1
 # A file's mixture is final once a step moves none of its shares by this much.
 SHARE_TOLERANCE = 1e-3
 MAX_PASSES = 200
+# Files with about so many distinct words between them are fitted together.
+WORDS_PER_STEP = 1 << 15
 
 
 class Themes(NamedTuple):
@@ -48,16 +47,20 @@ def fit_themes(
             local_table(counts.sparkSession, "file_id long, theme int, shares array<double>"),
             local_table(counts.sparkSession, "theme int, word string, weight double"),
         )
-    terms = attach(counts, _clusters(counts, n_themes, seed), ["file_id"])
-    terms, passes, before = terms.withColumnRenamed("cnt", "v"), Passes(counts.sparkSession), None
-    for _ in range(MAX_PASSES):
-        with passes.next():
-            weights = _word_weights(terms, n_themes)
-            shares, terms = _explain_files(counts, weights)
-            (likelihood,) = shares.selectExpr("sum(likelihood)").first()
+    clusters, before = _clusters(counts, n_themes, seed), None
+    cells = counts.selectExpr("file_id AS i", "word AS j", "cnt AS v")
+    # A row holds the distinct words of one file, which came out of a single row of text.
+    with resident_matrix(cells, whole_rows=True) as matrix:
+        sums = matrix.times(matrix.load(ROWS, clusters))
+        for _ in range(MAX_PASSES):
+            totals = sums.total(lambda x: (x + SMOOTHING).sum(axis=0))
+            files, split = matrix.apply(partial(_explain_files, totals), sums, [ROWS, COLUMNS])
+            likelihood = files.total(lambda x: x[:, -1].sum())
             if before is not None and likelihood - before <= min_gain * abs(likelihood):
+                shares = matrix.table(files, lambda x: x[:, :-1]).toDF("file_id", "shares")
+                weights = matrix.table(sums, partial(_word_weights, totals)).toDF("word", "vector")
                 return _as_themes(shares, weights)
-            before = likelihood
+            sums, before = split, likelihood
     raise NotConverged(f"the themes still improve after {MAX_PASSES} passes")
 
 
@@ -73,58 +76,34 @@ def _clusters(counts: DataFrame, n_themes: int, seed: int) -> DataFrame:
     """``(file_id, vector)`` with a 1 at the file's cluster."""
     cells = unit_rows(counts).selectExpr("file_id AS i", "word AS j", "weight AS v")
     # The strongest direction holds the words that all themes share, hence one more.
-    coordinates = materialize(truncated_svd(cells, n_themes + 1, seed=seed).left)
+    coordinates = truncated_svd(cells, n_themes + 1, seed=seed).left
     centres = cluster_centres(coordinates, n_themes, seed=seed)
     return map_vectors(coordinates, lambda x: memberships(x, centres)).toDF("file_id", "vector")
 
 
-def _word_weights(terms: DataFrame, n_themes: int) -> DataFrame:
-    """``(word, vector)`` with the word's probability under each theme."""
-    sums = materialize(weighted_sums(terms, "word", n_themes))
-    smoothed = [f"(vector[{k}] + {SMOOTHING}D)" for k in range(n_themes)]
-    totals = grand_total(sums, f"array({', '.join(f'sum{count}' for count in smoothed)})")
-    shares = ", ".join(f"{count} / totals[{k}]" for k, count in enumerate(smoothed))
-    return sums.withColumn("totals", totals).selectExpr("word", f"array({shares}) AS vector")
+def _word_weights(totals: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Each word's probability under each theme, from its counts and the themes' smoothed totals."""
+    return (sums + SMOOTHING) / totals
 
 
-def _explain_files(counts: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _explain_files(totals: np.ndarray, part: Part, sums: np.ndarray) -> list[np.ndarray]:
     """The mixture of themes that best explains each file, and its counts shared out among them.
 
-    The first is ``(file_id, shares, likelihood)``. The second is ``(word, v, vector)``, already
-    added up over each batch of files. One join gives both.
+    The first has each file's shares and then its log-likelihood. The second is added up by word.
     """
-    # A list holds the distinct words of one file, which came out of a single row.
-    per_file = (
-        attach(counts, weights, ["word"])
-        .groupBy("file_id")
-        .agg(F.expr("collect_list(struct(word, cnt, vector)) AS words"))
-    )
-    schema = "file_id long, likelihood double, word string, vector array<double>"
-    fitted = materialize(per_file.mapInArrow(_fit_shares, schema))
-    return (
-        fitted.where("word IS NULL").selectExpr("file_id", "vector AS shares", "likelihood"),
-        fitted.where("word IS NOT NULL").selectExpr("word", "1D AS v", "vector"),
-    )
-
-
-def _fit_shares(batches):
-    """For each batch, rows for its files and then rows for its distinct words."""
-    names = ["file_id", "likelihood", "word", "vector"]
-    for batch in batches:
-        words, counts, vectors = batch["words"].flatten().flatten()
-        by_theme, counts = to_matrix(vectors), counts.to_numpy()
-        lengths = batch["words"].value_lengths().to_numpy()
-        shares = _best_mixtures(by_theme, counts, lengths)
-        joint = by_theme * shares.repeat(lengths, axis=0)
+    weights, lengths = _word_weights(totals, sums), np.bincount(part.i.places)
+    fitted, split = [], np.zeros_like(weights)
+    cuts = np.flatnonzero(np.diff(lengths.cumsum() // WORDS_PER_STEP)) + 1
+    by_file = np.split(np.argsort(part.i.places), lengths.cumsum()[cuts - 1])
+    for cells, sizes in zip(by_file, np.split(lengths, cuts)):
+        words, counts = part.j.places[cells], part.v[cells]
+        shares = _best_mixtures(weights[words], counts, sizes)
+        joint = weights[words] * shares.repeat(sizes, axis=0)
         chances = np.einsum("wk->w", joint)
-        likelihood = np.add.reduceat(counts * np.log(chances), lengths.cumsum() - lengths)
-        no_words = pa.nulls(len(shares), words.type)
-        yield pa.record_batch([batch["file_id"], likelihood, no_words, from_matrix(shares)], names)
-
-        coded, scale = words.dictionary_encode(), counts / chances
-        split = np.column_stack([np.bincount(coded.indices, part * scale) for part in joint.T])
-        no_files = [pa.nulls(len(split), kind) for kind in (pa.int64(), pa.float64())]
-        yield pa.record_batch([*no_files, coded.dictionary, from_matrix(split)], names)
+        likelihood = np.add.reduceat(counts * np.log(chances), sizes.cumsum() - sizes)
+        fitted.append(np.column_stack([shares, likelihood]))
+        np.add.at(split, words, joint * (counts / chances)[:, None])
+    return [np.concatenate(fitted), split]
 
 
 def _best_mixtures(by_theme: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
