@@ -22,6 +22,7 @@ from textmatrix.operators.matrix import kernels
 from textmatrix.operators.matrix.cells import inner_index, split_operands
 from textmatrix.operators.matrix.kernels import BLOCK, GEOMETRY, SLAB, STANDARD, TILE, Arithmetic
 from textmatrix.operators.matrix.sparse import term_products
+from textmatrix.operators.ordering import in_bounded_ranges
 from textmatrix.operators.ranges import expand_range
 
 # A long inner dimension is dealt out to lanes, this many slabs at a time. Each lane of a tile is
@@ -146,9 +147,9 @@ def tile_loads(cells: DataFrame, pairs: DataFrame) -> DataFrame:
     The terms of a tile are the product of its two bands' cell counts per inner index, so they are
     found without forming any.
     """
+    cell = ["pair_id", "tag", "band", "t", "local_idx"]
     per_index = materialize(
-        assign_bands(with_grid_tiles(cells))
-        .select("pair_id", "tag", "band", "local_idx", "t")
+        in_bounded_ranges(assign_bands(with_grid_tiles(cells)).select(*cell), cell)
         .distinct()
         .groupBy("pair_id", "tag", "band", "t")
         .agg(F.count("*").alias("v"))
