@@ -22,7 +22,9 @@ def longest_row(batches):
     return max(sum(len(x) for x in row.values() if isinstance(x, bytes)) for row in rows)
 
 
-@pytest.mark.parametrize("arithmetic", [STANDARD, Arithmetic(single_precision=True)])
+@pytest.mark.parametrize(
+    "arithmetic", [STANDARD, Arithmetic(single_precision=True), Arithmetic(missing_as_one=True)]
+)
 def test_ten_thousand_rows_of_any_step_stay_under_32_megabytes(arithmetic):
     operands = np.random.default_rng(0).integers(16, size=(2, SIDE * SIDE)).astype(float)
     tag, place = np.indices(operands.shape, np.int32).reshape(2, -1)
