@@ -1,11 +1,13 @@
 """Jobs that sort or group single cells give each task a bounded number of them."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from tests.test_multiplication import pair_of
+from textmatrix.jobs import stored_tiles
 from textmatrix.operators import ordering
 from textmatrix.operators.matrix import tiles
 
@@ -30,3 +32,14 @@ def test_tile_loads_are_counted_in_bounded_tasks(spark, monkeypatch):
     loads = tiles.tile_loads(cells.union(cells.where("i = 0")), pair)
     assert rows(loads) == [(0, 0, column, 900, 450, 13_500) for column in (0, 1)]
     assert sum(sizes) == 1860 and max(sizes) <= 2 * RANGE_ROWS
+
+
+def file_sizes(folder):
+    return [pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet")]
+
+
+def test_bands_are_merged_and_sorted_in_bounded_tasks(spark, tmp_path):
+    cells, _ = pair_of(spark, ONES, ONES, grid=(1, 1))
+    bands = stored_tiles.store_bands(cells.union(cells.where("i = 0")), str(tmp_path / "bands"))
+    assert rows(bands.groupBy("v").count()) == [(1, 1740), (2, 60)]
+    assert max(file_sizes(tmp_path / "bands")) <= 2 * RANGE_ROWS

@@ -62,8 +62,9 @@ def assign_bands(cells: DataFrame) -> DataFrame:
 
 
 def merged_bands(bands: DataFrame) -> DataFrame:
-    """Banded cells with repeats added up."""
-    return sum_by_key(bands, BAND_CELL, "v")
+    """Banded cells with repeats added up, in partitions of bounded size."""
+    ranges = in_bounded_ranges(bands.select(*BAND_CELL, "v"), BAND_CELL)
+    return sum_by_key(ranges, BAND_CELL, "v")
 
 
 def pack_bands(bands: DataFrame, shapes: DataFrame, arithmetic: Arithmetic = STANDARD) -> DataFrame:
