@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.comparison import rows
 from tests.test_multiplication import pair_of
-from textmatrix.jobs import stored_tiles
+from textmatrix.jobs import multiplication, stored_tiles
 from textmatrix.operators import ordering
 from textmatrix.operators.matrix import tiles
+from textmatrix.sources.store import Store
+from textmatrix.streaming import matrices
+from textmatrix.streaming.runner import watch
 
 RANGE_ROWS = 100
 ONES = np.ones((30, 30))
@@ -43,3 +46,13 @@ def test_bands_are_merged_and_sorted_in_bounded_tasks(spark, tmp_path):
     bands = stored_tiles.store_bands(cells.union(cells.where("i = 0")), str(tmp_path / "bands"))
     assert rows(bands.groupBy("v").count()) == [(1, 1740), (2, 60)]
     assert max(file_sizes(tmp_path / "bands")) <= 2 * RANGE_ROWS
+
+
+def test_a_large_batch_of_arriving_cells_is_sorted_in_bounded_tasks(spark, tmp_path):
+    line = "concat_ws(',', id div 900, id div 30 % 30, id % 30, 1) AS line"
+    spark.range(1800).selectExpr("0L AS pair_id", line).coalesce(1).write.parquet(f"{tmp_path}/in")
+    store, pair = Store(spark, f"{tmp_path}/store"), multiplication.single_pair(spark, 30, 30, 30)
+    lines = watch(spark, f"{tmp_path}/in", "pair_id long, line string")
+    matrices.multiply_arriving(lines, pair, store).awaitTermination()
+    assert rows(store.read(matrices.PRODUCTS)) == [(0, i, j, 30) for i, j in np.ndindex(30, 30)]
+    assert max(file_sizes(tmp_path / "store" / matrices.RECEIVED_CELLS.name)) <= 2 * RANGE_ROWS

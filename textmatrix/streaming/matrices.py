@@ -15,6 +15,7 @@ from textmatrix.operators.matrix import validation
 from textmatrix.operators.matrix.cells import as_pair, inner_index, split_operands
 from textmatrix.operators.matrix.products import SHAPE, multiply
 from textmatrix.operators.matrix.sparse import matrix_vector_product
+from textmatrix.operators.ordering import in_bounded_ranges
 from textmatrix.sources.store import Commit, Store, Table
 from textmatrix.streaming.runner import maintain
 
@@ -65,7 +66,8 @@ def multiply_arriving(
         classified = validation.stored_classification(batch, pairs)
         commit.write(QUARANTINE, validation.rejected(classified))
         cells = validation.accepted(classified).select(*SHAPE, "tag", "i", "j", "v")
-        new = commit.write(RECEIVED_CELLS, cells.withColumn("t", inner_index()))
+        cells, order = cells.withColumn("t", inner_index()), [*RECEIVED_CELLS.order, "i", "j"]
+        new = commit.write(RECEIVED_CELLS, in_bounded_ranges(cells, order))
         if store.version():
             commit.write(PRODUCTS, _added_terms(store.read(RECEIVED_CELLS), new))
         else:
