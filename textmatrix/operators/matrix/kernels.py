@@ -13,7 +13,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.functions.arrow import as_bytes, cut_arrays, in_chunks, iter_rows, to_batches
+from textmatrix.functions.arrow import (
+    as_bytes,
+    cut_arrays,
+    in_chunks,
+    iter_rows,
+    iter_runs,
+    to_batches,
+)
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
@@ -21,7 +28,7 @@ SLAB = 256
 NO_SLAB = -1
 PACK_ROWS = 200_000
 # Spark hands a task 10,000 rows at once, so it is the cells in a row that bound the task's memory.
-PART_CELLS = 256
+PART_CELLS = 64
 # A pair, its shape, and the height and width of its tiles.
 GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
 TILE = [*GEOMETRY, "tile_row", "tile_col"]
@@ -52,28 +59,21 @@ def pack_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordB
         merged = cells.group_by([*BLOCK, "place"], use_threads=False).aggregate([("v", merge)])
         lists = [("place", "list"), (f"v_{merge}", "list")]
         packed = merged.group_by(BLOCK, use_threads=False).aggregate(lists)
-        for batch in packed.to_batches():
-            *key, places, values = batch.columns
-            (rows, places), (_, values) = (cut_arrays(x, PART_CELLS) for x in (places, values))
-            columns = [*(column.take(rows) for column in key), as_bytes(places), as_bytes(values)]
-            yield pa.record_batch(columns, names=[*BLOCK, "places", "values"])
+        yield from map(_in_parts, packed.rename_columns([*BLOCK, "places", "values"]).to_batches())
 
 
 def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
     """As few parts as hold the cells of each run of rows with parts of the same block."""
 
-    def merged(block: dict, parts: Iterable[dict]) -> Iterator[dict]:
+    def merged(block: dict, parts: Iterable[dict]) -> dict:
         size = max(block["h"], block["w"]) * min(SLAB, block["n"])
         values, present = _scatter(parts, {block["tag"]: size}, arithmetic)[block["tag"]]
         places = np.flatnonzero(present).astype(np.int32)
-        for start in range(0, len(places), PART_CELLS):
-            part = places[start : start + PART_CELLS]
-            content = {"places": part.tobytes(), "values": values[part].tobytes()}
-            yield {**block, "tag": np.int32(block["tag"]), **content}
+        return {**block, "tag": np.int32(block["tag"]), "places": places, "values": values[places]}
 
     names = [*GEOMETRY, *BLOCK[1:]]
-    runs = groupby(iter_rows(batches), itemgetter(*names))
-    return to_batches(row for key, parts in runs for row in merged(dict(zip(names, key)), parts))
+    runs = groupby(iter_runs(batches, names), itemgetter(*names))
+    return map(_in_parts, to_batches(merged(dict(zip(names, key)), parts) for key, parts in runs))
 
 
 def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
@@ -82,7 +82,7 @@ def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.Rec
     def parts(tile: dict, blocks: Iterable[dict]) -> Iterator[dict]:
         return _partial_tile(tile, blocks, arithmetic, PART_CELLS)
 
-    lanes = groupby(iter_rows(batches), itemgetter(*TILE, "lane"))
+    lanes = groupby(iter_runs(batches, [*TILE, "lane", "slab", "tag"]), itemgetter(*TILE, "lane"))
     return to_batches(row for key, blocks in lanes for row in parts(dict(zip(TILE, key)), blocks))
 
 
@@ -102,7 +102,7 @@ def multiply_blocks_to_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterat
         whole = _partial_tile(tile, blocks, arithmetic, tile["h"] * tile["w"])
         return _finished_tile(tile, whole, arithmetic)
 
-    tiles = groupby(iter_rows(batches), itemgetter(*TILE))
+    tiles = groupby(iter_runs(batches, [*TILE, "slab", "tag"]), itemgetter(*TILE))
     return to_batches(finished(dict(zip(TILE, key)), rows) for key, rows in tiles)
 
 
@@ -122,6 +122,14 @@ def add_sorted_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
+def _in_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Cut the two arrays that end each row into rows with the bytes of ``PART_CELLS`` cells."""
+    *key, first, second = batch.columns
+    (rows, first), (_, second) = (cut_arrays(x, PART_CELLS) for x in (first, second))
+    columns = [*(column.take(rows) for column in key), as_bytes(first), as_bytes(second)]
+    return pa.record_batch(columns, names=batch.schema.names)
+
+
 def _blank_tile(tile: dict, arithmetic: Arithmetic) -> tuple[np.ndarray, np.ndarray]:
     """Zero sums and an empty mask, clipped at the edges of the product."""
     height = min(tile["h"], tile["m"] - tile["tile_row"] * tile["h"])
