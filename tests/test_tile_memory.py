@@ -4,13 +4,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.conditions import settings
+from tests.test_multiplication import pair_of, random_operands, to_array
 from tests.test_tile_parts import longest_row, with_columns
 from textmatrix.functions import arrow
-from textmatrix.operators.matrix import kernels
+from textmatrix.operators.matrix import kernels, products
 from textmatrix.operators.matrix.kernels import STANDARD
 
 SIDE = 50
 BATCH_ROWS = 10_000
+SHORT_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
 
 
 def in_batches(batches, n_rows):
@@ -45,3 +48,22 @@ def test_a_full_batch_of_blocks_holds_under_eight_megabytes_of_cells(n_rows):
 
     np.testing.assert_array_equal(tiles["cells"][0].as_py(), product)
     assert BATCH_ROWS * max(longest_row(packed), longest_row(merged)) < 8e6
+
+
+def test_a_full_batch_of_partial_tiles_holds_under_eight_megabytes_of_cells():
+    packed, product = packed_pair()
+    paired = with_columns(packed, tile_row=0, tile_col=0)
+    lanes = [batch for lane in range(3) for batch in with_columns(paired, lane=lane)]
+    partials = list(kernels.multiply_blocks(lanes, STANDARD))
+    (tiles,) = kernels.add_partial_tiles(in_batches(partials, 7), STANDARD)
+
+    np.testing.assert_array_equal(tiles["cells"][0].as_py(), 3 * product)
+    assert BATCH_ROWS * longest_row(partials) < 8e6
+
+
+def test_lanes_add_up_over_a_grid_when_batches_cut_their_partial_tiles(spark):
+    a, b = random_operands(130, 4500, 9, fill=0.01)
+    with settings(spark, SHORT_BATCHES):
+        product = products.multiply_dense(*pair_of(spark, a, b, grid=(2, 1)), use_grid=True)
+        found = to_array(product, (130, 9))
+    np.testing.assert_allclose(found, np.nan_to_num(a) @ np.nan_to_num(b), rtol=0, atol=1e-12)

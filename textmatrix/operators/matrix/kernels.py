@@ -13,25 +13,19 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 
-from textmatrix.functions.arrow import (
-    as_bytes,
-    cut_arrays,
-    in_chunks,
-    iter_rows,
-    iter_runs,
-    to_batches,
-)
+from textmatrix.functions.arrow import as_bytes, cut_arrays, in_chunks, iter_runs, to_batches
 from textmatrix.functions.matrix_text import TAG_A, TAG_B
 
 # A slab is this many consecutive inner indices; a block is the part of a band within one slab.
 SLAB = 256
-NO_SLAB = -1
+NO_SLAB = NO_LANE = -1
 PACK_ROWS = 200_000
 # Spark hands a task 10,000 rows at once, so it is the cells in a row that bound the task's memory.
 PART_CELLS = 64
 # A pair, its shape, and the height and width of its tiles.
 GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
 TILE = [*GEOMETRY, "tile_row", "tile_col"]
+LANE = [*TILE, "lane"]
 BLOCK = ["pair_id", "tag", "band", "slab"]
 
 Batches = Iterable[pa.RecordBatch]
@@ -78,17 +72,14 @@ def merge_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.Record
 
 def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
     """The parts of one partial tile per tile and lane, from blocks sorted by those and by slab."""
-
-    def parts(tile: dict, blocks: Iterable[dict]) -> Iterator[dict]:
-        return _partial_tile(tile, blocks, arithmetic, PART_CELLS)
-
-    lanes = groupby(iter_runs(batches, [*TILE, "lane", "slab", "tag"]), itemgetter(*TILE, "lane"))
-    return to_batches(row for key, blocks in lanes for row in parts(dict(zip(TILE, key)), blocks))
+    lanes = groupby(iter_runs(batches, [*LANE, "slab", "tag"]), itemgetter(*LANE))
+    tiles = (_partial_tile(dict(zip(LANE, key)), blocks, arithmetic) for key, blocks in lanes)
+    return map(_in_parts, to_batches(tiles))
 
 
 def add_partial_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
-    """One finished tile from each run of parts of partial tiles."""
-    tiles = groupby(iter_rows(batches), itemgetter(*TILE))
+    """One finished tile from parts sorted by lane and start. A ``NO_LANE`` row only names it."""
+    tiles = groupby(iter_runs(batches, LANE), itemgetter(*TILE))
     return to_batches(
         _finished_tile(dict(zip(TILE, key)), partials, arithmetic) for key, partials in tiles
     )
@@ -99,8 +90,7 @@ def multiply_blocks_to_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterat
 
     def finished(tile: dict, rows: Iterable[dict]) -> dict:
         blocks = (row for row in rows if row["slab"] != NO_SLAB)
-        whole = _partial_tile(tile, blocks, arithmetic, tile["h"] * tile["w"])
-        return _finished_tile(tile, whole, arithmetic)
+        return _finished_tile(tile, [_partial_tile(tile, blocks, arithmetic)], arithmetic)
 
     tiles = groupby(iter_runs(batches, [*TILE, "slab", "tag"]), itemgetter(*TILE))
     return to_batches(finished(dict(zip(TILE, key)), rows) for key, rows in tiles)
@@ -123,11 +113,17 @@ def add_sorted_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _in_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Cut the two arrays that end each row into rows with the bytes of ``PART_CELLS`` cells."""
+    """Cut the two arrays that end each row into rows with the bytes of ``PART_CELLS`` cells.
+
+    A column ``start`` comes to tell where in the arrays each part begins.
+    """
     *key, first, second = batch.columns
     (rows, first), (_, second) = (cut_arrays(x, PART_CELLS) for x in (first, second))
     columns = [*(column.take(rows) for column in key), as_bytes(first), as_bytes(second)]
-    return pa.record_batch(columns, names=batch.schema.names)
+    parts = dict(zip(batch.schema.names, columns))
+    if "start" in parts:
+        parts["start"] = PART_CELLS * (np.arange(len(rows)) - np.searchsorted(rows, rows))
+    return pa.record_batch(parts)
 
 
 def _blank_tile(tile: dict, arithmetic: Arithmetic) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +134,8 @@ def _blank_tile(tile: dict, arithmetic: Arithmetic) -> tuple[np.ndarray, np.ndar
     return np.zeros((height, width), dtype), np.zeros((height, width), bool)
 
 
-def _partial_tile(
-    tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic, part_cells: int
-) -> Iterator[dict]:
-    """The sums over some slabs and the cells that those reach, in parts that begin at ``start``.
-
-    The first part also counts the inner indices that the slabs have ``covered``.
-    """
+def _partial_tile(tile: dict, blocks: Iterable[dict], arithmetic: Arithmetic) -> dict:
+    """The sums over some slabs, the cells that those reach and the inner indices ``covered``."""
     sums, reached = _blank_tile(tile, arithmetic)
     covered = 0
     for slab, parts in groupby(blocks, itemgetter("slab")):
@@ -155,10 +146,8 @@ def _partial_tile(
         with np.errstate(over="ignore", invalid="ignore"):
             _add_slab(sums, reached, depth, parts, arithmetic)
         covered += depth
-    for start in range(0, sums.size, part_cells):
-        part = slice(start, start + part_cells)
-        content = {"sums": sums.ravel()[part].tobytes(), "reached": reached.ravel()[part].tobytes()}
-        yield {**tile, "covered": 0 if start else covered, "start": start, **content}
+    content = {"sums": sums.ravel(), "reached": reached.ravel().view(np.uint8)}
+    return {**tile, "covered": covered, "start": 0, **content}
 
 
 def _scatter(
@@ -212,11 +201,10 @@ def _finished_tile(tile: dict, partials: Iterable[dict], arithmetic: Arithmetic)
     sums, reached = _blank_tile(tile, arithmetic)
     covered = 0
     for partial in partials:
-        if partial["sums"] is not None:
-            part = slice(partial["start"], partial["start"] + len(partial["reached"]))
-            sums.ravel()[part] += np.frombuffer(partial["sums"], sums.dtype)
-            reached.ravel()[part] |= np.frombuffer(partial["reached"], bool)
-            covered += partial["covered"]
+        part = slice(partial["start"], partial["start"] + len(partial["reached"]))
+        sums.ravel()[part] += np.frombuffer(partial["sums"], sums.dtype)
+        reached.ravel()[part] |= np.frombuffer(partial["reached"], bool)
+        covered += 0 if partial["start"] else partial["covered"]
     if arithmetic.missing_as_one:
         _add_ones(sums, tile["n"] - covered)
     height, width = sums.shape

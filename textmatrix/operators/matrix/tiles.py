@@ -192,12 +192,14 @@ def _multiply_in_lanes(
     in_lanes = blocks.withColumn("lane", F.expr(f"slab div {SLABS_PER_TURN} % {n_lanes}"))
     partials = _deal_out(in_lanes, "lane", order=["lane", "slab"]).mapInArrow(
         _task(kernels.multiply_blocks, arithmetic),
-        f"{_longs(TILE)}, covered long, start long, sums binary, reached binary",
+        f"{_longs(kernels.LANE)}, covered long, start long, sums binary, reached binary",
     )
     if wanted is not None:
-        partials = partials.union(wanted.selectExpr(*TILE, "0L", "0L", "NULL", "NULL"))
+        blank = wanted.selectExpr(*TILE, f"{kernels.NO_LANE}L", "0L", "0L", "X''", "X''")
+        partials = partials.union(blank)
     task = _task(kernels.add_partial_tiles, arithmetic)
-    return _deal_out(partials).mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
+    in_order = _deal_out(partials, order=["lane", "start"])
+    return in_order.mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
 
 
 def _task(kernel: Callable, arithmetic: Arithmetic) -> Callable:
