@@ -1,5 +1,7 @@
 """What a task of a tiled product holds does not grow with the work that it is given."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,6 +32,25 @@ def packed_pair():
     return with_columns(packed, **dict.fromkeys(kernels.GEOMETRY[1:], SIDE)), (a @ b.T).ravel()
 
 
+def tiny_pairs(n_pairs, n):
+    """The paired blocks of products of one cell, whose operands have one cell each: 2 and 3."""
+    pair_id, tag = np.indices((n_pairs, 2)).reshape(2, -1)
+    cells = [pa.record_batch({"pair_id": pair_id, "tag": tag, "v": tag + 2.0})]
+    packed = kernels.pack_blocks(with_columns(cells, band=0, slab=0, place=np.int32(0)), STANDARD)
+    paired = with_columns(packed, m=1, n=n, p=1, h=1, w=1, tile_row=0, tile_col=0, lane=0)
+    return pa.Table.from_batches(paired).sort_by("pair_id").to_batches(BATCH_ROWS)
+
+
+def total_and_peak(tiles):
+    """The sum of all cells, and the most bytes of Python objects while they were computed."""
+    tracemalloc.start()
+    try:
+        total = sum(batch["cells"].flatten().to_numpy().sum() for batch in tiles)
+        return total, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("kind", [pa.binary(), pa.large_binary()])
 def test_runs_join_their_bytes_and_end_with_their_batch(kind):
     content = pa.array([b"skipped", b"a", b"bc", None, b"d", b"e"], kind)
@@ -67,3 +88,9 @@ def test_lanes_add_up_over_a_grid_when_batches_cut_their_partial_tiles(spark):
         product = products.multiply_dense(*pair_of(spark, a, b, grid=(2, 1)), use_grid=True)
         found = to_array(product, (130, 9))
     np.testing.assert_allclose(found, np.nan_to_num(a) @ np.nan_to_num(b), rtol=0, atol=1e-12)
+
+
+def test_many_tiny_tiles_do_not_pile_up_in_a_task():
+    total, peak = total_and_peak(kernels.multiply_blocks_to_tiles(tiny_pairs(20_000, 1), STANDARD))
+    assert total == 20_000 * 6
+    assert peak < 12e6
