@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.conditions import settings
-from tests.test_multiplication import pair_of, random_operands, to_array
+from tests.test_multiplication import ONES, pair_of, random_operands, to_array
 from tests.test_tile_parts import longest_row, with_columns
 from textmatrix.functions import arrow
 from textmatrix.operators.matrix import kernels, products
@@ -94,3 +94,18 @@ def test_many_tiny_tiles_do_not_pile_up_in_a_task():
     total, peak = total_and_peak(kernels.multiply_blocks_to_tiles(tiny_pairs(20_000, 1), STANDARD))
     assert total == 20_000 * 6
     assert peak < 12e6
+
+
+def test_tiny_tiles_in_lanes_do_not_pile_up_where_missing_cells_count_as_one():
+    partials = in_batches(kernels.multiply_blocks(tiny_pairs(20_000, 5000), ONES), BATCH_ROWS)
+    total, peak = total_and_peak(kernels.add_partial_tiles(partials, ONES))
+    assert total == 20_000 * (6 + 4999)
+    assert peak < 12e6
+
+
+def test_missing_cells_count_once_when_batches_cut_partial_tiles(spark):
+    a, b = random_operands(30, 6500, 20, fill=0.01)
+    a[:, 2000:4100] = b[2000:4100] = np.nan
+    with settings(spark, SHORT_BATCHES):
+        found = to_array(products.multiply(pair_of(spark, a, b)[0], ONES), (30, 20))
+    np.testing.assert_allclose(found, np.nan_to_num(a, nan=1) @ np.nan_to_num(b, nan=1), rtol=1e-12)
