product_tiles: multiply small neighbouring tiles as one group

Symptom: product_tiles shuffled 200 MB to multiply 30 MB of input.
Evidence: 177 MB of that were operand blocks, copied to every tile of their band even where a whole product fits one task (600,966 rows).
Fix: Compute and commit small tiles in groups of at most 512x512 cells, fewer for a long inner dimension, and split a group in the task that finishes it. A restart still computes only missing tiles.
Effect: at 1 GB of input CPU 2476 -> 2359 s, shuffle 2.22 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 148 -> 162 s, peak JVM execution memory of a task 386 -> 273 MB; at 6 GB of input CPU 13892 -> 13071 s, shuffle 14.76 -> 6.85 GB, spill 8.95 -> 0.00 GB, read 6.48 -> 6.48 GB, longest task 508 -> 502 s, peak JVM execution memory of a task 839 -> 587 MB; with hot keys, at 1 GB of input CPU 2322 -> 2345 s, shuffle 2.01 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 146 -> 156 s, peak JVM execution memory of a task 386 -> 273 MB.

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textmatrix.cluster.filesystem import require_absent
@@ -22,6 +22,14 @@ TILES = Table(
 )
 # The most work that a stop can lose: some minutes on each core.
 MULTIPLICATIONS_PER_CORE_AND_COMMIT = 2e11
+# Small tiles are computed in groups of at most so many cells, a quarter of what a task may hold.
+GROUP_CELLS = 512 * 512
+# The groups of a long pair are smaller, because all lanes of a group are added up by one task.
+MULTIPLICATIONS_PER_GROUP = 2**33
+# Groups are dealt to the commits by a hash, which takes several for each to come out even.
+MIN_GROUPS_PER_COMMIT = 8
+
+_GROUP_KEY = ["pair_id", "tile_row div group_rows", "tile_col div group_cols"]
 
 
 def store_bands(cells: DataFrame, output_path: str) -> DataFrame:
@@ -38,7 +46,8 @@ def compute_missing_tiles(
 
     The tiles are committed in portions, by default as many as the amount of arithmetic calls for.
     After a stop, the same call computes only what is still missing. A tile too large for one task
-    is computed in parts, which meet only to form its row.
+    is computed in parts, which meet only to form its row. Small neighbouring tiles are computed and
+    committed as a group, which gets one copy of the bands that they share.
     """
     shapes = tiles.with_grid_tiles(pairs)
     wanted = tiles.list_tiles(shapes)
@@ -51,15 +60,18 @@ def compute_missing_tiles(
     if commits is None:
         cores = store.spark.sparkContext.defaultParallelism
         commits = min(n_missing, 1 + int(work / cores / MULTIPLICATIONS_PER_CORE_AND_COMMIT))
-    blocks = tiles.pack_bands(_cut_bands(bands), _cut_geometry(shapes))
+    group_work = _group_work(store, missing, work, commits)
+    bands, shapes, missing = (_with_group_size(df, group_work) for df in (bands, shapes, missing))
+    blocks = tiles.pack_bands(_group_bands(_cut_bands(bands)), _grouped(_cut_geometry(shapes)))
     if commits > 1:
         blocks = materialize(tiles.gather_blocks(blocks), row_values=PART_CELLS)
     for portion in range(commits):
-        parts = _cut_tiles(missing.where(F.pmod(F.xxhash64(*TILE_KEY), F.lit(commits)) == portion))
-        paired = tiles.pair_bands(blocks)
+        due = F.pmod(F.xxhash64(*map(F.expr, _GROUP_KEY)), F.lit(commits)) == portion
+        parts = _cut_tiles(missing.where(due))
+        groups, paired = _group_tiles(parts), tiles.pair_bands(blocks)
         if commits > 1 or store.version():
-            paired = paired.join(parts.select(*TILE_KEY), TILE_KEY, "semi")
-        finished = tiles.multiply_tiles(paired, longest_n, wanted=parts)
+            paired = paired.join(groups.select(*TILE_KEY), TILE_KEY, "semi")
+        finished = tiles.multiply_tiles(paired, longest_n, wanted=groups)
         if longest_side > products.MAX_TILE_SIDE:
             placed = finished.join(parts.select(*TILE_KEY, "whole", "top", "left"), TILE_KEY)
             finished = placed.groupBy("whole").applyInArrow(_join_parts, TILES.schema)
@@ -72,6 +84,48 @@ def stored_product(store: Store) -> DataFrame:
     return tiles.flatten_tiles(store.read(TILES))
 
 
+def _group_work(store: Store, missing: DataFrame, work: float, commits: int) -> float:
+    """The most multiplications for a group. It is 0 if a group would hold a stored tile."""
+    most = MULTIPLICATIONS_PER_GROUP
+    if commits > 1:
+        most = min(most, work / commits / MIN_GROUPS_PER_COMMIT)
+    if not store.version():
+        return most
+    begun, unfinished = (
+        _with_group_size(listed, most).selectExpr(*_GROUP_KEY)
+        for listed in (store.read(TILES), missing)
+    )
+    return most if begun.intersect(unfinished).isEmpty() else 0
+
+
+def _with_group_size(df: DataFrame, most_work: float) -> DataFrame:
+    """Add ``group_rows`` and ``group_cols``: the tiles down and across a near-square group."""
+    cells = F.least(F.lit(min(GROUP_CELLS, products.MAX_TILE_SIDE**2)), most_work / F.col("n"))
+
+    def n_tiles(side: str, other: str) -> Column:
+        return F.greatest(F.floor(cells / F.greatest(other, F.sqrt(cells)) / F.col(side)), F.lit(1))
+
+    return df.withColumns({"group_rows": n_tiles("h", "w"), "group_cols": n_tiles("w", "h")})
+
+
+def _grouped(df: DataFrame) -> DataFrame:
+    """The geometry in which each group is one tile, to be split when it is finished."""
+    sides = {"h": "h * group_rows", "w": "w * group_cols", "split_h": "h", "split_w": "w"}
+    return df.withColumns({name: F.expr(side) for name, side in sides.items()})
+
+
+def _group_bands(bands: DataFrame) -> DataFrame:
+    size, side = f"if(tag = {TAG_A}, group_rows, group_cols)", f"if(tag = {TAG_A}, h, w)"
+    band, local_idx = f"band div {size}", f"band % {size} * {side} + local_idx"
+    return _grouped(bands.withColumns({"band": F.expr(band), "local_idx": F.expr(local_idx)}))
+
+
+def _group_tiles(listed: DataFrame) -> DataFrame:
+    """One row for each group whose tiles are listed."""
+    firsts = listed.where("tile_row % group_rows = 0 AND tile_col % group_cols = 0")
+    return _grouped(firsts).withColumns(dict(zip(TILE_KEY, map(F.expr, _GROUP_KEY))))
+
+
 def _cut_geometry(df: DataFrame) -> DataFrame:
     """The geometry in which each tile is ``down`` by ``across`` parts, padded where it is cut."""
     for length, side, cuts in (("m", "h", "down"), ("p", "w", "across")):

@@ -5,9 +5,9 @@ output tile and two operand blocks at a time, however long the inner dimension i
 steps, arrays travel as raw bytes, in parts of bounded size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -27,6 +27,8 @@ GEOMETRY = ["pair_id", "m", "n", "p", "h", "w"]
 TILE = [*GEOMETRY, "tile_row", "tile_col"]
 LANE = [*TILE, "lane"]
 BLOCK = ["pair_id", "tag", "band", "slab"]
+# The height and width of the smaller tiles, if any, that a finished tile is split into.
+SPLIT = ["split_h", "split_w"]
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -79,21 +81,18 @@ def multiply_blocks(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.Rec
 
 def add_partial_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
     """One finished tile from parts sorted by lane and start. A ``NO_LANE`` row only names it."""
-    tiles = groupby(iter_runs(batches, LANE), itemgetter(*TILE))
-    return to_batches(
-        _finished_tile(dict(zip(TILE, key)), partials, arithmetic) for key, partials in tiles
-    )
+    return to_batches(_finish_each(iter_runs(batches, LANE), _finished_tile, arithmetic))
 
 
 def multiply_blocks_to_tiles(batches: Batches, arithmetic: Arithmetic) -> Iterator[pa.RecordBatch]:
     """One finished tile from all its blocks, sorted by slab. A ``NO_SLAB`` row only names it."""
 
-    def finished(tile: dict, rows: Iterable[dict]) -> dict:
+    def finished(tile: dict, rows: Iterable[dict], arithmetic: Arithmetic) -> dict:
         blocks = (row for row in rows if row["slab"] != NO_SLAB)
         return _finished_tile(tile, [_partial_tile(tile, blocks, arithmetic)], arithmetic)
 
-    tiles = groupby(iter_runs(batches, [*TILE, "slab", "tag"]), itemgetter(*TILE))
-    return to_batches(finished(dict(zip(TILE, key)), rows) for key, rows in tiles)
+    runs = iter_runs(batches, [*TILE, "slab", "tag"])
+    return to_batches(_finish_each(runs, finished, arithmetic))
 
 
 def add_sorted_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -112,6 +111,33 @@ def add_sorted_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
+def _finish_each(rows: Iterable[dict], finish: Callable, arithmetic: Arithmetic) -> Iterator[dict]:
+    """What ``finish`` makes of each tile's rows, split if the first of them has ``SPLIT``."""
+    for key, its_rows in groupby(rows, itemgetter(*TILE)):
+        first = next(its_rows)
+        tile = finish(dict(zip(TILE, key)), chain([first], its_rows), arithmetic)
+        h, w = map(first.get, SPLIT)
+        yield from _split_tile(tile, h, w) if h else [tile]
+
+
+def _split_tile(tile: dict, h: int, w: int) -> Iterator[dict]:
+    """A finished tile as tiles of ``h`` by ``w``, of which its own sides are multiples."""
+    cells, reached = (tile[name].reshape(-1, tile["width"]) for name in ("cells", "reached"))
+    for top in range(0, tile["height"], h):
+        for left in range(0, tile["width"], w):
+            inside = np.s_[top : top + h, left : left + w]
+            yield tile | {
+                "h": h,
+                "w": w,
+                "tile_row": (tile["tile_row"] * tile["h"] + top) // h,
+                "tile_col": (tile["tile_col"] * tile["w"] + left) // w,
+                "height": min(h, tile["height"] - top),
+                "width": min(w, tile["width"] - left),
+                "cells": cells[inside].ravel(),
+                "reached": reached[inside].ravel(),
+            }
+
+
 def _in_parts(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Cut the two arrays that end each row into rows with the bytes of ``PART_CELLS`` cells.
 

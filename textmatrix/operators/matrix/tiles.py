@@ -121,6 +121,9 @@ def multiply_tiles(
     ``wanted`` appear even if no block reaches them. Without ``wanted``, a further array
     ``reached`` tells which cells have a term. ``longest_n``, the largest inner dimension of the
     pairs, only chooses the plan: if every tile has one lane, its sums need no second shuffle.
+
+    If ``wanted`` has the columns ``split_h`` and ``split_w``, which must divide ``h`` and ``w``,
+    each tile is split into tiles of that size by the task that finishes it.
     """
     # A rounded sum depends on its order, so single precision keeps each tile in one lane.
     one_lane = arithmetic.single_precision or longest_n <= SLAB * SLABS_PER_TURN
@@ -179,7 +182,7 @@ def _multiply_in_one_lane(
 ) -> DataFrame:
     rows = blocks.select(*TILE, "tag", "slab", "places", "values")
     if wanted is not None:
-        rows = rows.union(wanted.selectExpr(*TILE, "0", f"{kernels.NO_SLAB}L", "NULL", "NULL"))
+        rows = _with_wanted(rows, wanted, "0 AS tag", f"{kernels.NO_SLAB}L AS slab")
     task = _task(kernels.multiply_blocks_to_tiles, arithmetic)
     return _deal_out(rows, order=["slab"]).mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
 
@@ -195,13 +198,19 @@ def _multiply_in_lanes(
         f"{_longs(kernels.LANE)}, covered long, start long, sums binary, reached binary",
     )
     if wanted is not None:
-        blank = wanted.selectExpr(*TILE, f"{kernels.NO_LANE}L", "0L", "0L", "X''", "X''")
-        partials = partials.union(blank)
+        blank = "0L AS covered", "0L AS start", "X'' AS sums", "X'' AS reached"
+        partials = _with_wanted(partials, wanted, f"{kernels.NO_LANE}L AS lane", *blank)
     task = _task(kernels.add_partial_tiles, arithmetic)
     in_order = _deal_out(partials, order=["lane", "start"])
     return in_order.mapInArrow(task, f"{_longs(TILE)}, {_TILE_SCHEMA}")
 
 
+def _with_wanted(rows: DataFrame, wanted: DataFrame, *blank: str) -> DataFrame:
+    """Add a ``blank`` row for each wanted tile, which also tells how to split it."""
+    split = [name for name in kernels.SPLIT if name in wanted.columns]
+    return rows.unionByName(wanted.selectExpr(*TILE, *blank, *split), allowMissingColumns=True)
+
+
 def _task(kernel: Callable, arithmetic: Arithmetic) -> Callable:
     """A kernel with its arithmetic, under the name that query plans will show."""
     task = partial(kernel, arithmetic=arithmetic)
