word_cooccurrence: shuffle a pair again only for its rare words

Symptom: word_cooccurrence shuffled 432 MB for 14 MB of input.
Evidence: 254 MB of that were two joins that moved all 5.6 million pairs just to fetch the counts of their two words.
Fix: Broadcast the counts of the 50,000 commonest short words, a fixed size for any corpus, and send a pair through the salted join once for each word outside them.
Effect: at 1 GB of input CPU 528 -> 485 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 3716 -> 3455 s, shuffle 12.78 -> 8.01 GB, spill 4.64 -> 4.64 GB, read 5.70 -> 7.61 GB, longest task 118 -> 118 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 523 -> 509 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.31 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textmatrix.cluster.partitioning import fits_broadcast
 from textmatrix.cluster.scratch import materialize
 from textmatrix.functions.text import terminated_lines, words
 from textmatrix.operators.grouping import grand_total
 from textmatrix.operators.joins import attach
 from textmatrix.operators.text.counts import with_share, word_counts
 
+# Together these keep the broadcast part of a large vocabulary at a few MB, whatever the corpus.
+MAX_COMMON_WORDS, MAX_COMMON_WORD_BYTES = 50_000, 32
+
 
 def following_words(df: DataFrame, reach: int, text: str = "text") -> DataFrame:
     """``(word, next_word)`` for every two occurrences 1 to ``reach`` places apart on a line.
@@ -48,7 +52,48 @@ def word_cooccurrence(df: DataFrame, reach: int = 3, text: str = "text") -> Data
         .agg(F.count("*").alias("cnt"))
     )
     counts = materialize(word_counts(df, text))
-    for side in "ab":
-        meetings = attach(meetings, counts.toDF(f"word_{side}", side), [f"word_{side}"])
     lift = F.col("cnt") * grand_total(counts, "double(sum(cnt))") / F.expr("double(a) * b")
-    return meetings.select("word_a", "word_b", "cnt", lift.alias("lift"))
+    return _with_word_counts(meetings, counts).select("word_a", "word_b", "cnt", lift.alias("lift"))
+
+
+def _with_word_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``a`` and ``b``, the ``counts`` of ``word_a`` and ``word_b``.
+
+    Of a vocabulary that is too large to broadcast, the commonest words are broadcast all the same.
+    A pair is then shuffled only for its rare words, once for each.
+    """
+    if fits_broadcast(counts):
+        for side in "ab":
+            pairs = attach(pairs, counts.toDF(f"word_{side}", side), [f"word_{side}"])
+        return pairs
+
+    pairs, common = materialize(pairs), materialize(_common_words(counts))
+    for side in "ab":
+        pairs = pairs.join(F.broadcast(common.toDF(f"word_{side}", side)), f"word_{side}", "left")
+    complete = F.expr("a IS NOT NULL AND b IS NOT NULL")
+    once = materialize(_fill_one_count(pairs.where(~complete), counts))
+    twice = _fill_one_count(once.where(~complete), counts)
+    return pairs.where(complete).unionByName(once.where(complete)).unionByName(twice)
+
+
+def _common_words(counts: DataFrame) -> DataFrame:
+    short = counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
+    return short.orderBy(F.desc("cnt"), "word").limit(MAX_COMMON_WORDS)
+
+
+def _fill_one_count(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Look up ``a`` where it is missing, and otherwise ``b``."""
+    # Turning the pair round spares the shuffle a second copy of the word as its key.
+    turned = pairs.selectExpr(
+        "if(a IS NULL, word_a, word_b) AS word",
+        "if(a IS NULL, word_b, word_a) AS other",
+        "cnt",
+        "coalesce(a, b) AS n_other",
+    )
+    return attach(turned, counts.toDF("word", "n"), ["word"]).selectExpr(
+        "least(word, other) AS word_a",
+        "greatest(word, other) AS word_b",
+        "cnt",
+        "if(word <= other, n, n_other) AS a",
+        "if(word >= other, n, n_other) AS b",
+    )
